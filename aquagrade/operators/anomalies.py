@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquagrade.functions.grades import anomaly_code, final_grade
-from aquagrade.operators.relational import aggregate, derive
+from aquagrade.functions.grades import anomaly_code, final_grade, review_reason
+from aquagrade.operators.relational import aggregate, derive, join_on
 from aquagrade.rules import ANOMALY_COUNTS
 from aquagrade.schemas import REVIEW
 
@@ -14,6 +14,19 @@ def classify_anomalies(anomalies: DataFrame) -> DataFrame:
     return anomalies.withColumn("anomaly_code", anomaly_code())
 
 
+def list_flags(results: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Each result once per flag, with the flag's code, or once with `flagged` false.
+
+    A left join would give this too, but Spark cannot split a hot key on its right side.
+    """
+    flagged = join_on(anomalies, results, ["result_id"], "inner")
+    unflagged = results.join(anomalies.select("result_id").distinct(), "result_id", "left_anti")
+    listed = derive(flagged, flagged="true").unionByName(
+        derive(unflagged, flagged="false"), allowMissingColumns=True
+    )
+    return classify_anomalies(listed.select(*results.columns, "flagged", "anomaly_type"))
+
+
 def tally_flags(anomalies: DataFrame) -> DataFrame:
     """Per flagged result: `n_flags`, `unknown_flags` and the five counts. Works on streams too."""
     return aggregate(
@@ -42,6 +55,22 @@ def finalize_grades(preliminary: DataFrame, anomalies: DataFrame) -> DataFrame:
     return flagged.withColumn("final_dql", final_grade())
 
 
-def review_columns(graded: DataFrame) -> DataFrame:
+def hidden_by_unknown_flags(preliminary: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """The results whose known flags would call for review if an unknown one did not void them."""
+    voided = tally_flags(anomalies).where("unknown_flags > 0")
+    return (
+        preliminary.join(voided, "result_id")
+        .where("prelim_dql < 'C'")
+        .where(review_reason().isNotNull())
+        .selectExpr(
+            "result_id",
+            "prelim_dql AS final_dql",
+            "unknown_flags",
+            *(name for name in ANOMALY_COUNTS if name != "anom_below_loq"),
+        )
+    )
+
+
+def review_columns(graded: DataFrame, *further: str) -> DataFrame:
     """The columns of the review table, with an empty comment for people to fill in."""
-    return derive(graded, dql_cmt="''").selectExpr(*REVIEW.names)
+    return derive(graded, dql_cmt="''").selectExpr(*REVIEW.names, *further)

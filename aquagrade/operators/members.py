@@ -16,6 +16,8 @@ from aquagrade.rules import GradingRules
 
 COHORT = ("group_set", "char_id", "sub_id")
 
+_KEYS = {"actgrp_char": ("group_id", "char_id"), "sub_char": ("sub_id", "char_id")}
+
 
 def pending_results(results: DataFrame, rules: GradingRules) -> DataFrame:
     """The results that are to be graded."""
@@ -68,12 +70,18 @@ def place_results(results: DataFrame, placed_activities: DataFrame) -> DataFrame
 
 
 def attach_groups(rows: DataFrame, groups: DataFrame, rules: GradingRules) -> DataFrame:
-    """Repeat placed results or cohorts for each of their `set_groups`.
+    """Repeat rows that have a `group_set` for each of its `set_groups`.
 
-    Adds the group key `actgrp_char` and, if the rows have a sub_id, the submission key `sub_char`.
+    Also adds the group key `actgrp_char` and the submission key `sub_char`, as far as the rows
+    have the columns that those are made of.
     """
-    keys = {"actgrp_char": composite_key("group_id", "char_id")}
-    if "sub_id" in rows.columns:
-        keys["sub_char"] = composite_key("sub_id", "char_id")
     grouped = join_on(rows, groups, ["group_set"])
+    present = set(grouped.columns)
+    keys = {key: composite_key(*parts) for key, parts in _KEYS.items() if present.issuperset(parts)}
     return grouped.fillna({"group_id": rules.ungrouped_id, "copies": 1}).withColumns(keys)
+
+
+def cohorts_in(seats: DataFrame, groups: DataFrame) -> DataFrame:
+    """The distinct cohorts with a seat in any of the group keys that occur in `groups`."""
+    keys = groups.select("actgrp_char").distinct()
+    return join_on(seats, keys, ["actgrp_char"], "left_semi").select(*COHORT).distinct()

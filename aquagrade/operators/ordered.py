@@ -77,6 +77,40 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return derive(counted, **{name: f"{name} + 1"})
 
 
+def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, **ranks: str) -> DataFrame:
+    """Per group: its `population`, and exactly the `value` at each named rank, counting from 1.
+
+    A rank is SQL in terms of `population`. Equal values are counted before they are sorted.
+    """
+    counted = aggregate(rows, [*keys, value], _equal="count(*)")
+    scanned = scan_groups(
+        counted, keys, [value], _below=sum_before("_equal"), population=whole_group("sum", "_equal")
+    )
+    at_rank = {
+        name: f"max(if(({rank}) - _below BETWEEN 1 AND _equal, {value}, NULL))"
+        for name, rank in ranks.items()
+    }
+    return aggregate(scanned, keys, population="max(population)", **at_rank)
+
+
+def surrounding_marks(
+    probes: DataFrame, marks: DataFrame, keys: Sequence[str], time: str, probe_id: str
+) -> DataFrame:
+    """An as-of join in both directions, by sorting the two sides together instead of pairing them.
+
+    `marks` has one row per keys and time, with its payload in `mark`. Each probe gets `before` and
+    `after`, the nearest marks at or before and at or after its time; none if that time is null.
+    """
+    # A mark stands on both sides of the probes of its own time, so that both scans find it.
+    posts = marks.selectExpr(*keys, time, "mark", "explode(array(-1, 1)) AS _side")
+    merged = derive(probes, _side="0").unionByName(posts, allowMissingColumns=True)
+    scanned = scan_groups(
+        merged, keys, [time, "_side", probe_id], before=previous("mark"), after=following("mark")
+    )
+    found = scanned.where("_side = 0").drop("_side", "mark")
+    return derive(found, after=f"if({time} IS NULL, NULL, after)")
+
+
 def scan_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
 ) -> DataFrame:

@@ -114,25 +114,34 @@ def cell_evidence(seats: DataFrame, submissions: DataFrame | None = None) -> Dat
 def grade_cells(
     evidence: DataFrame, rules: GradingRules, percent_column: str | None = None
 ) -> DataFrame:
-    """Add `group_dql` to `cell_evidence`.
+    """Per row of `cell_evidence`: its coverage, its `group_dql` and whether that is `by_fallback`.
 
     A cell with too few duplicates gets its coverage label. Any other takes the grade that its
-    group's quality control agrees on, or Mixed. If that has no A, B or C at all, the record of the
-    submission decides between B and E. A cell whose coverage is unknown stays ungraded.
+    group's quality control agrees on, or Mixed. If that has no A, B or C at all, the fallback lets
+    the record of the submission decide between B and E. A cell of unknown coverage stays ungraded.
     `percent_column` names a column to use in place of the rules' minimum duplicate percentage.
     """
+    known = "duplicates + non_duplicates > 0"
+    by_fallback = "share_a + share_b + share_c = 0"
     on_merit = F.expr(f"""
-        CASE WHEN duplicates + non_duplicates = 0 THEN NULL
+        CASE WHEN NOT ({known}) THEN NULL
              WHEN share_a = 1 THEN 'A'
              WHEN share_b = 1 THEN 'B'
              WHEN share_c = 1 THEN 'C'
-             WHEN share_a + share_b + share_c > 0 THEN '{MIXED}'
+             WHEN NOT ({by_fallback}) THEN '{MIXED}'
              WHEN sub_duplicates > {rules.fallback_duplicates}
                   AND sub_share_a >= {rules.fallback_share_a}D
                   AND sub_share_a + sub_share_b = 1 THEN 'B'
              ELSE 'E' END""")
     too_few = coverage_label(percent_column or rules.min_duplicate_percent)
-    return evidence.withColumn("group_dql", F.coalesce(too_few, on_merit))
+    return evidence.withColumn("group_dql", F.coalesce(too_few, on_merit)).selectExpr(
+        *CELL,
+        *([percent_column] if percent_column else []),
+        f"if({known}, duplicates, NULL) AS duplicates",
+        f"if({known}, non_duplicates, NULL) AS non_duplicates",
+        "group_dql",
+        f"({by_fallback} AND group_dql IN ('B', 'E')) IS TRUE AS by_fallback",
+    )
 
 
 def only_mixed(cell_grades: DataFrame) -> DataFrame:

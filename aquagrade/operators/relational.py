@@ -1,6 +1,7 @@
 """General joins and reductions that stay parallel when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,11 @@ def derive(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.selectExpr(*(kept | added).values())
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, with columns matched by name."""
+    return reduce(DataFrame.unionByName, frames)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by `order`. Unlike a window, it shrinks hot keys before shuffling."""
     rest = ", ".join(name for name in rows.columns if name not in keys)
@@ -62,6 +68,19 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.selectExpr(*keys, "_latest.*")
 
 
+def pair_for_merge(stored: DataFrame, edits: DataFrame, key: str) -> DataFrame:
+    """A full join on a unique key, as the stored columns, the struct `edit` and `is_new`.
+
+    It is made of two one-sided joins, so that Spark can broadcast a small set of edits and leave
+    the stored table unshuffled. `edits` is read twice.
+    """
+    packed = edits.selectExpr(key, "struct(*) AS edit")
+    known = derive(stored.join(packed, key, "left"), is_new="false")
+    matched = stored.select(key).join(packed, key, "left_semi")
+    new = derive(packed.join(matched, key, "left_anti"), is_new="true")
+    return known.unionByName(new, allowMissingColumns=True)
+
+
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The edits that turn `old` into `new`: rows to store, and keys with `_removed` set."""
     rest = [name for name in new.columns if name not in keys]
@@ -87,7 +106,7 @@ def repeat_rows(rows: DataFrame) -> DataFrame:
     long_runs = derive(
         rows.where(f"copies > {COPIES_PER_CHUNK}"),
         _start=f"explode(sequence(1L, copies, {COPIES_PER_CHUNK}))",
-    ).repartition(spread, F.xxhash64("*"))
+    ).repartition(spread)
     return derive(
         short_runs.unionByName(long_runs),
         copy_no=f"explode(sequence(_start, least(_start + {COPIES_PER_CHUNK - 1}, copies)))",

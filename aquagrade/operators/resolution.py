@@ -17,10 +17,13 @@ from aquagrade.operators.relational import aggregate, derive, join_on
 OWN_GRADE = "nullif(prec_grade, '')"
 
 
-def push_group_grades(members: DataFrame, cell_grades: DataFrame) -> DataFrame:
+def push_group_grades(placed: DataFrame, seats: DataFrame, cell_grades: DataFrame) -> DataFrame:
     """One row per member and distinct grade of its group; `copies` says how often it arrives."""
     grades = aggregate(cell_grades, ["actgrp_char", "group_dql"], n_cells="count(*)")
-    return derive(join_on(members, grades, ["actgrp_char"]), copies="copies * n_cells")
+    received = join_on(seats, grades, ["actgrp_char"]).selectExpr(
+        *COHORT, "actgrp_char", "group_dql", "copies * n_cells AS copies"
+    )
+    return join_on(placed, received, COHORT)
 
 
 def group_offers(
@@ -32,7 +35,6 @@ def group_offers(
         derive(cell_grades, basis="'group'", grade="group_dql"),
         [*group, "basis", "grade"],
         n_cells="count(*)",
-        first_cell="min(sub_char)",
     )
     spread = derive(periods, basis="'spread'").withColumnRenamed("spread_dql", "grade")
     return earned.unionByName(spread, allowMissingColumns=True)
@@ -109,6 +111,20 @@ def decide(placed: DataFrame, ballots: DataFrame) -> DataFrame:
     ).drop("periods", "spread_dqls", "group_dqls", "group_choice")
 
 
+def contested(preliminary: DataFrame) -> DataFrame:
+    """The results with several candidates: their range, and whether a better than the worst won."""
+    return preliminary.where("size(candidates) > 1").selectExpr(
+        "result_id",
+        "group_count",
+        "basis",
+        "bigint(size(candidates)) AS n_candidates",
+        "array_min(candidates) AS best_dql",
+        "array_max(candidates) AS worst_dql",
+        "prelim_dql",
+        "(prelim_dql < array_max(candidates)) IS TRUE AS lenient",
+    )
+
+
 def _second_worst(grades: str) -> str:
     """SQL for the last but one of a sorted array, or its only element."""
     return f"get({grades}, greatest(size({grades}) - 2, 0))"

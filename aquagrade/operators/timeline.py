@@ -9,7 +9,7 @@ kept as *runs*: one row per duplicate, with its number of consecutive `copies`.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from aquagrade.functions.grades import is_duplicate
 from aquagrade.operators.members import COHORT
@@ -24,16 +24,19 @@ from aquagrade.operators.ordered import (
 from aquagrade.operators.quality_control import only_mixed
 from aquagrade.operators.relational import aggregate, derive, join_on, repeat_rows
 from aquagrade.rules import GradingRules
-from aquagrade.sources.scratch import materialize
-
-# Whether a member's start_time lies in a row of `grade_periods`.
-IN_PERIOD = "start_time <= applies_until OR start_time > applies_after"
 
 
 def mixed_seats(seats: DataFrame, cell_grades: DataFrame, scenario: Sequence[str] = ()) -> DataFrame:
     """The seats in groups that have a mixed cell, with the group's number of `mixed_cells`."""
     groups = aggregate(only_mixed(cell_grades), ["actgrp_char", *scenario], mixed_cells="count(*)")
-    return join_on(seats, groups, ["actgrp_char"], "inner")
+    needed = seats.select(*COHORT, "actgrp_char", "copies", "n_duplicates")
+    return join_on(needed, groups, ["actgrp_char"], "inner")
+
+
+def longest_timeline(seats: DataFrame) -> Column:
+    """The least of the group keys of `mixed_seats` with the most timeline rows, as a subquery."""
+    lengths = aggregate(seats, ["actgrp_char"], n="sum(n_duplicates * copies * mixed_cells)")
+    return aggregate(lengths, [], longest="min(struct(-n, actgrp_char)).actgrp_char").scalar()
 
 
 def duplicate_runs(
@@ -91,8 +94,8 @@ def list_timeline(runs: DataFrame, rules: GradingRules) -> DataFrame:
     """The timeline row by row, with the worst grade among the duplicates of the same time.
 
     That worst grade is shown for information; spreading uses each duplicate's own grade.
+    `runs` is read several times.
     """
-    runs = materialize(runs)
     moment = ["actgrp_char", "start_time"]
     worst = aggregate(runs, moment, worst_same_time="max(prec_grade)")
     return _place_copies(repeat_rows(join_on(runs, worst, moment)), rules)
@@ -124,6 +127,8 @@ def grade_periods(runs: DataFrame, rules: GradingRules, scenario: Sequence[str]
     )
 
 
-def spread_over_members(members: DataFrame, periods: DataFrame) -> DataFrame:
+def spread_over_results(placed: DataFrame, seats: DataFrame, periods: DataFrame) -> DataFrame:
     """One row per member and grade that is spread to it. Periods may overlap or leave gaps."""
-    return join_on(members, periods, ["actgrp_char"], "inner", where=IN_PERIOD)
+    offered = join_on(seats.select(*COHORT, "actgrp_char"), periods, ["actgrp_char"], "inner")
+    in_period = "start_time <= applies_until OR start_time > applies_after"
+    return join_on(placed, offered, COHORT, "inner", where=in_period)

@@ -13,11 +13,11 @@ from aquagrade.operators.members import (
     place_results,
     set_groups,
 )
-from aquagrade.operators.quality_control import CELL, cell_evidence, grade_cells, tally_cohorts
+from aquagrade.operators.quality_control import cell_evidence, grade_cells, tally_cohorts
 from aquagrade.operators.resolution import cast_ballots, decide, group_offers
 from aquagrade.operators.timeline import duplicate_runs, grade_periods, mixed_seats
 from aquagrade.rules import DEFAULT_RULES, GradingRules
-from aquagrade.schemas import GRADING_COLUMNS
+from aquagrade.schemas import GRADING_COLUMNS, TABLES
 from aquagrade.sources.readers import Source, read_table
 from aquagrade.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ class GradingRun:
     Steps that several others read are computed once into scratch tables.
 
     Args:
-        carry: Columns of the results, beyond those that grading needs, to keep in the output.
+        carry: Further columns of the results or activities to keep with each result.
         tables: Frames to use in place of the source's tables, such as `results=frame`.
     """
 
@@ -45,14 +45,26 @@ class GradingRun:
         self.source = source
         self.rules = rules
         self.carry = tuple(carry)
-        self._tables = tables
+        self._tables = {name: rows.select(self._columns(name)) for name, rows in tables.items()}
+
+    def _columns(self, table: str) -> list[str]:
+        return [*GRADING_COLUMNS[table], *(name for name in self.carry if _home_of(name) == table)]
 
     def table(self, name: str) -> DataFrame:
         """One of the four input tables, with the columns that this run needs."""
-        columns = GRADING_COLUMNS[name] + (self.carry if name == "results" else ())
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.source, name, columns)
-        return self._tables[name].selectExpr(*columns)
+            self._tables[name] = read_table(self.spark, self.source, name, self._columns(name))
+        return self._tables[name]
+
+    def check_inputs(self) -> None:
+        """Open all four tables, so that a faulty schema stops the run before any step starts."""
+        for name in GRADING_COLUMNS:
+            self.table(name)
+
+    def store(self, *steps: str) -> None:
+        """Compute further steps once, ahead of a job that reads them several times."""
+        for step in steps:
+            setattr(self, step, materialize(getattr(self, step)))
 
     @cached_property
     def pending(self) -> DataFrame:
@@ -94,13 +106,17 @@ class GradingRun:
     @cached_property
     def cell_grades(self) -> DataFrame:
         """Per cell: its `group_dql`."""
-        graded = grade_cells(cell_evidence(self.seats), self.rules)
-        return materialize(graded.selectExpr(*CELL, "duplicates", "non_duplicates", "group_dql"))
+        return materialize(grade_cells(cell_evidence(self.seats), self.rules))
+
+    @cached_property
+    def mixed_seats(self) -> DataFrame:
+        """The seats in groups whose quality control disagrees."""
+        return mixed_seats(self.seats, self.cell_grades)
 
     @cached_property
     def runs(self) -> DataFrame:
         """The duplicates of the mixed groups in sequence."""
-        return duplicate_runs(self.placed, mixed_seats(self.seats, self.cell_grades), self.rules)
+        return duplicate_runs(self.placed, self.mixed_seats, self.rules)
 
     @cached_property
     def periods(self) -> DataFrame:
@@ -120,11 +136,14 @@ class GradingRun:
     @cached_property
     def graded(self) -> DataFrame:
         """The rows of `preliminary` with their flag counts and `final_dql`."""
-        # Opened first, so that a faulty schema stops the run before any step is computed.
-        anomalies = self.table("anomalies")
-        return finalize_grades(self.preliminary, anomalies)
+        self.check_inputs()
+        return finalize_grades(self.preliminary, self.table("anomalies"))
 
     @cached_property
     def review(self) -> DataFrame:
         """The review table. The run must carry `schemas.REVIEW_CARRY`."""
         return review_columns(self.graded)
+
+
+def _home_of(column: str) -> str:
+    return "results" if column in TABLES["results"].names else "activities"

@@ -26,9 +26,12 @@ class Location:
         """Create an empty file, and fail if there already is one."""
         self._file_system.create(self._path, False).close()
 
-    def delete(self) -> None:
-        self._file_system.cancelDeleteOnExit(self._path)
-        self._file_system.delete(self._path, True)
-
-    def delete_on_exit(self) -> None:
+    def create_temporary_folder(self) -> None:
+        """Create a folder that is deleted when the application ends."""
+        self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
+
+    def delete(self) -> None:
+        """Delete a folder from `create_temporary_folder` now. Any other location is left alone."""
+        if self._file_system.cancelDeleteOnExit(self._path):
+            self._file_system.delete(self._path, True)

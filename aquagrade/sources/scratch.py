@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aquagrade.sources.files import Location
 
-_scoped_tables: ContextVar[list[Location] | None] = ContextVar("scoped_tables", default=None)
+_scoped_folders: ContextVar[list[Location] | None] = ContextVar("scoped_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,29 +34,32 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/aquagrade/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `frame` once into a scratch table and return that table, read with `spark`.
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a folder that is removed when the enclosing `scratch_scope` or the application ends."""
+    path = fresh_folder(spark, "scratch")
+    folder = Location(spark, path)
+    folder.create_temporary_folder()
+    if (scope := _scoped_folders.get()) is not None:
+        scope.append(folder)
+    return path
+
 
-    The table is removed when the enclosing `scratch_scope` ends, or else with the application.
-    """
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `frame` once into a `scratch_folder` and return that table, read with `spark`."""
     spark = spark or frame.sparkSession
-    path = fresh_folder(spark, "scratch")
-    frame.write.parquet(path)
-    table = Location(spark, path)
-    table.delete_on_exit()
-    if (scope := _scoped_tables.get()) is not None:
-        scope.append(table)
+    path = scratch_folder(spark)
+    frame.write.parquet(path, mode="append")
     return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends, as long streams must."""
-    tables: list[Location] = []
-    token = _scoped_tables.set(tables)
+    """Remove the scratch folders made inside the block when it ends, as long streams must."""
+    folders: list[Location] = []
+    token = _scoped_folders.set(folders)
     try:
         yield
     finally:
-        _scoped_tables.reset(token)
-        for table in tables:
-            table.delete()
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.delete()

@@ -1,12 +1,11 @@
 """A keyed Parquet table that takes upserts and deletes without being rewritten each time."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquagrade.operators.relational import differences, join_on, latest_per_key
+from aquagrade.operators.relational import differences, join_on, latest_per_key, union_all
 from aquagrade.sources.versions import VersionedFolder
 
 MAX_DELTAS = 12
@@ -38,7 +37,7 @@ class StoredTable:
         edits = deltas[0]
         if len(deltas) > 1:
             numbered = (delta.withColumn("_delta", F.lit(i)) for i, delta in enumerate(deltas))
-            edits = latest_per_key(reduce(DataFrame.unionByName, numbered), self.keys, ["_delta"])
+            edits = latest_per_key(union_all(numbered), self.keys, ["_delta"])
         untouched = join_on(full, edits.select(self.keys), self.keys, "left_anti")
         return untouched.unionByName(edits.where("NOT _removed").select(full.columns))
 
