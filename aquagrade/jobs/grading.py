@@ -1,6 +1,5 @@
 """The grading run and the files that it delivers."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +20,6 @@ from aquagrade.sources.readers import CsvSource, Source, read_table
 from aquagrade.sources.scratch import materialize
 from aquagrade.sources.target import Target
 
-log = logging.getLogger(__name__)
-
 
 def grade_results_for_review(
     spark: SparkSession,
@@ -38,10 +35,10 @@ def grade_results_for_review(
     """
     run = GradingRun(spark, source, rules, carry=REVIEW_CARRY)
     review = materialize(run.review)
-    outputs = Target(spark, target)
-    log.info("review file written to %s", outputs.publish_csv("review", review))
-    outputs.publish_csv("grade_totals", grade_totals(review))
-    outputs.publish_csv("reconciliation", reconcile(run.pending, grade_totals(review)))
+    totals = grade_totals(review)
+    Target(spark, target).publish_csvs(
+        review=review, grade_totals=totals, reconciliation=reconcile(run.pending, totals)
+    )
     return review
 
 
@@ -144,12 +141,12 @@ def export_check_tables(
         "submission_review_rate": submission_summary(run.graded),
         "clean_group_results": listings.list_clean_results(run),
     }
-    outputs = Target(spark, target)
-    counts = []
-    for name, table in tables.items():
-        written = read_csv(spark, outputs.publish_csv(name, table), table.schema)
-        counts.append(aggregate(written, [], table_name=f"'{name}'", row_count="count(*)"))
-    return union_all(counts)
+    paths = Target(spark, target).publish_csvs(**tables)
+    written = {name: read_csv(spark, paths[name], table.schema) for name, table in tables.items()}
+    return union_all(
+        aggregate(records, [], table_name=f"'{name}'", row_count="count(*)")
+        for name, records in written.items()
+    )
 
 
 def final_grade_totals(

@@ -7,10 +7,9 @@ from aquagrade.functions.grades import is_routine
 from aquagrade.functions.measurements import is_settled_and_usable
 from aquagrade.operators import reports
 from aquagrade.operators.members import attach_activities
-from aquagrade.operators.relational import repeat_rows
 from aquagrade.operators.screening import attach_limits
 from aquagrade.plans.grading import GradingRun
-from aquagrade.plans.listings import list_clean_results
+from aquagrade.plans.listings import list_clean_results, list_graded_members
 from aquagrade.rules import DEFAULT_RULES, USABLE_GRADES, GradingRules
 from aquagrade.sources.readers import Source, read_table
 from aquagrade.sources.scratch import materialize
@@ -21,11 +20,7 @@ def final_grades_by_membership(
     spark: SparkSession, source: Source, *, rules: GradingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Show each result's final grade under every group that it belongs to."""
-    run = GradingRun(spark, source, rules)
-    result = ("result_id", "activity_id", "char_id", "sub_id")
-    graded = materialize(run.graded.select(*result, "group_set", "final_dql"))
-    run.store("groups")
-    return repeat_rows(run.by_group(graded)).select(*result, "group_id", "final_dql")
+    return list_graded_members(GradingRun(spark, source, rules))
 
 
 def group_review_summary(
@@ -58,7 +53,8 @@ def clean_group_results(
 ) -> DataFrame:
     """Release as CSV the results of all groups in which nothing is ungraded or needs review."""
     run = GradingRun(spark, source, rules, carry=("result_value", "unit"))
-    run.store("graded", "groups")
+    run.check_inputs()
+    run.store("groups", "graded")
     released = list_clean_results(run)
     Target(spark, target).publish_csv("clean_group_results", released)
     return released

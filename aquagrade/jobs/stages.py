@@ -10,7 +10,6 @@ from aquagrade.operators.anomalies import (
     void_unknown,
 )
 from aquagrade.operators.members import pending_results
-from aquagrade.operators.relational import repeat_rows
 from aquagrade.operators.reports import describe_mixed_cells
 from aquagrade.operators.timeline import list_timeline
 from aquagrade.plans import listings
@@ -25,9 +24,7 @@ def member_rows(
     spark: SparkSession, source: Source, *, rules: GradingRules = DEFAULT_RULES
 ) -> DataFrame:
     """List each result to grade once per membership, with its group key and submission key."""
-    run = GradingRun(spark, source, rules)
-    run.store("groups")
-    return repeat_rows(run.by_group(run.place())).select(
+    return listings.list_members(GradingRun(spark, source, rules)).select(
         "result_id",
         "activity_id",
         "char_id",
@@ -47,9 +44,8 @@ def qc_samples(
 ) -> DataFrame:
     """List the quality-control samples of every group, once per membership, with their grades."""
     run = GradingRun(spark, source, rules, carry=("qc_orig_dql", "storet_qual"))
-    run.store("groups")
-    samples = quality_control.mark_quality_control(run.place(), rules).where("is_qc")
-    return repeat_rows(run.by_group(samples)).select(
+    members = quality_control.mark_quality_control(listings.list_members(run), rules)
+    return members.where("is_qc").select(
         "result_id",
         "char_id",
         "sub_id",

@@ -1,6 +1,5 @@
 """Logistic regression on hashed categories, whose size does not grow with the data."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -14,8 +13,6 @@ from aquagrade.operators.relational import aggregate, derive
 from aquagrade.sources.scratch import materialize
 from aquagrade.sources.target import Target
 
-log = logging.getLogger(__name__)
-
 HASHED_FEATURES = 2**16
 MAX_ITERATIONS = 25
 
@@ -30,7 +27,6 @@ def learn_and_score(examples: DataFrame, features: Sequence[str], target: Target
     """
     examples = materialize(examples)
     path = target.folder("model").publish(train(examples.where("is_training"), features).save)
-    log.info("model written to %s", path)
     scored = materialize(score(PipelineModel.load(path), examples.where("NOT is_training")))
     target.publish_csv("evaluation", evaluate(scored))
     return scored

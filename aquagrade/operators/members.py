@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.functions.text import composite_key
-from aquagrade.operators.relational import aggregate, join_on
+from aquagrade.operators.relational import aggregate, derive, join_on
 from aquagrade.rules import GradingRules
 
-COHORT = ("group_set", "char_id", "sub_id")
+# A very large cohort can be split into several by `salt`, which keeps every join on cohorts even.
+COHORT = ("group_set", "char_id", "sub_id", "salt")
 
 _KEYS = {"actgrp_char": ("group_id", "char_id"), "sub_char": ("sub_id", "char_id")}
 
@@ -66,19 +67,30 @@ def place_activities(
 
 def place_results(results: DataFrame, placed_activities: DataFrame) -> DataFrame:
     """Results with their activity and group set. An ungrouped result counts as in one group."""
-    return attach_activities(results, placed_activities).fillna({"group_count": 1})
+    placed = attach_activities(results, placed_activities)
+    return derive(placed, group_count="coalesce(group_count, 1)", salt="0")
 
 
-def attach_groups(rows: DataFrame, groups: DataFrame, rules: GradingRules) -> DataFrame:
-    """Repeat rows that have a `group_set` for each of its `set_groups`.
+def name_groups(rows: DataFrame, rules: GradingRules) -> DataFrame:
+    """Put rows that were joined to no group into the shared one, and add their keys.
 
-    Also adds the group key `actgrp_char` and the submission key `sub_char`, as far as the rows
-    have the columns that those are made of.
+    The group key `actgrp_char` and the submission key `sub_char` are added as far as the rows
+    have the columns that they are made of.
     """
-    grouped = join_on(rows, groups, ["group_set"])
-    present = set(grouped.columns)
+    present = set(rows.columns)
     keys = {key: composite_key(*parts) for key, parts in _KEYS.items() if present.issuperset(parts)}
-    return grouped.fillna({"group_id": rules.ungrouped_id, "copies": 1}).withColumns(keys)
+    return rows.fillna({"group_id": rules.ungrouped_id, "copies": 1}).withColumns(keys)
+
+
+def attach_groups(cohorts: DataFrame, groups: DataFrame, rules: GradingRules) -> DataFrame:
+    """Repeat cohorts, or other counts per `group_set`, for each of their `set_groups`."""
+    return name_groups(join_on(cohorts, groups, ["group_set"]), rules)
+
+
+def attach_memberships(rows: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Repeat rows that have an `activity_id` for each of its distinct memberships, if any."""
+    links = aggregate(memberships, ["activity_id", "group_id"], copies="count(*)")
+    return join_on(rows, links, ["activity_id"])
 
 
 def cohorts_in(seats: DataFrame, groups: DataFrame) -> DataFrame:

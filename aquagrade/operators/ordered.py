@@ -11,13 +11,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from aquagrade.operators.relational import aggregate, derive, join_on
-from aquagrade.session import hot_group_rows, shuffle_partitions
+from aquagrade.session import MAX_PIECES, rows_per_piece
 from aquagrade.sources.scratch import materialize
 
-MAX_SLICES = 20_000
-_SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 8
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -118,9 +117,9 @@ def scan_groups(
 
     `order` lists SQL expressions, ascending with nulls first, that tell a group's rows apart.
     """
-    rows = materialize(rows.withColumn("_slice", F.lit(0)))
-    place = f"struct(struct({', '.join(keys) or 0}) AS key, struct({', '.join(order)}) AS rank)"
-    placed = derive(rows, _place=place)
+    rows = materialize(derive(rows, _slice="0"))
+    key_hash = f"xxhash64({', '.join(keys) or 0})"
+    placed = derive(rows, _place=f"struct({key_hash} AS key, {', '.join(order)})")
     cuts = _sample_cuts(placed)
 
     slice_keys = [*keys, "_slice"]
@@ -129,52 +128,53 @@ def scan_groups(
     if cuts is None:
         return derive(rows, **within).drop("_slice")
 
-    sliced = _assign_slices(placed, *cuts)
-    # Only slices that touch a cut are summarised, so at most 2 * MAX_SLICES rows are broadcast.
-    carried = F.broadcast(_carry_across_slices(sliced.where("_is_cut"), keys, scans))
-    scanned = derive(sliced.drop("_place", "_is_cut"), **within)
+    is_cut = F.expr(f"{key_hash} IN ({cuts.key_hashes})")
+    sliced = placed.withColumn("_slice", F.when(is_cut, _cuts_passed(cuts)).otherwise(0))
+    # Only groups with cuts are summarised, so at most 2 * MAX_PIECES rows are broadcast.
+    carried = F.broadcast(_carry_across_slices(sliced.where(is_cut), keys, scans))
+    scanned = derive(sliced.drop("_place"), **within)
     merged = {name: s.merge.format(own=name, carried=f"_{name}") for name, s in scans.items()}
     stitched = derive(join_on(scanned, carried, slice_keys), **merged)
     return stitched.drop("_slice", *(f"_{name}" for name in scans))
 
 
-def _sample_cuts(placed: DataFrame) -> tuple[Column, int] | None:
-    """A sorted constant array of places inside the large groups, and its length; or None."""
-    spark = placed.sparkSession
+class _Cuts(NamedTuple):
+    places: Column
+    count: int
+    key_hashes: str
+
+
+def _sample_cuts(placed: DataFrame) -> _Cuts | None:
+    """A sorted constant array of at most MAX_PIECES places inside the large groups, if any."""
     n_rows = placed.count()
-    n_slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
-    slice_rows = max(hot_group_rows(spark), n_rows // n_slices)
+    slice_rows = rows_per_piece(placed.sparkSession, n_rows)
     if n_rows <= slice_rows:
         return None
 
     step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = placed.where(f"pmod(xxhash64(_place), {slice_rows}) < {step}")
-    text, n_cuts = (
-        aggregate(sample, [], places="sort_array(collect_set(_place))")
-        .selectExpr(f"""
-            slice(filter(places, (place, i) ->
-                i % {step} = 0 AND place.key = get(places, i - {step}).key), 1, {MAX_SLICES})
-            AS cuts""")
-        .selectExpr("to_json(cuts)", "size(cuts)")
+    sample = placed.sample(step / slice_rows, seed=0)
+    a_slice_into_group = f"(place, i) -> i % {step} = 0 AND place.key = get(places, i - {step}).key"
+    text, count, key_hashes = (
+        aggregate(sample, [], places="sort_array(collect_list(_place))")
+        .selectExpr(f"slice(filter(places, {a_slice_into_group}), 1, {MAX_PIECES}) AS cuts")
+        .selectExpr("to_json(cuts)", "size(cuts)", "array_join(array_distinct(cuts.key), ', ')")
         .first()
     )
-    if n_cuts == 0:
+    if count == 0:
         return None
-    layout = f"array<{placed.schema['_place'].dataType.simpleString()}>"
-    return F.sort_array(F.from_json(F.lit(text), layout)), n_cuts
+    layout = ArrayType(placed.schema["_place"].dataType)
+    return _Cuts(F.sort_array(F.from_json(F.lit(text), layout)), count, key_hashes)
 
 
-def _assign_slices(placed: DataFrame, cuts: Column, n_cuts: int) -> DataFrame:
-    """Set `_slice` to the number of cuts up to a row, and `_is_cut` if its group has a cut."""
+def _cuts_passed(cuts: _Cuts) -> Column:
+    """The number of cuts at or before `_place`, by binary search."""
 
     def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(cuts, passed + stride - 1) <= F.col("_place")
+        reached = F.get(cuts.places, passed + stride - 1) <= F.col("_place")
         return F.when(reached, passed + stride).otherwise(passed)
 
-    strides = [2**power for power in reversed(range(n_cuts.bit_length()))]
-    sliced = placed.withColumn("_slice", F.aggregate(F.lit(strides), F.lit(0), advance))
-    below, above = (F.get(cuts, F.col("_slice") + offset)["key"] for offset in (-1, 0))
-    return sliced.withColumn("_is_cut", F.col("_place.key").isin(below, above))
+    strides = [2**power for power in reversed(range(cuts.count.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
 def _carry_across_slices(
@@ -187,7 +187,7 @@ def _carry_across_slices(
         _key="any_value(_place.key)",
         **{f"_{name}": s.summary.format(value=f"({s.value})") for name, s in scans.items()},
     )
-    window = "PARTITION BY _key ORDER BY _slice"
+    window = f"PARTITION BY {', '.join(['_key', *keys])} ORDER BY _slice"
     across = {
         f"_{name}": s.over.format(value=f"_{name}", window=window) for name, s in scans.items()
     }

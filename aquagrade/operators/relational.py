@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquagrade.session import shuffle_partitions
+from aquagrade.session import MAX_PIECES, rows_per_piece, shuffle_partitions
 
 COPIES_PER_CHUNK = 1000
+_SAMPLES_PER_PIECE = 20
 
 
 def join_on(
@@ -44,6 +45,26 @@ def join_on(
     return joined.drop("_hash", "_right_hash", *renamed.values())
 
 
+def salt_hot_keys(stored: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Set `salt` so that it splits the hot keys into even pieces, and is 0 for all other keys.
+
+    The hot keys are found in a sample of bounded size, so `stored` is read more than once.
+    """
+    n_rows = stored.count()
+    piece_rows = rows_per_piece(stored.sparkSession, n_rows)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot = []
+    if n_rows > piece_rows:
+        per_piece = min(_SAMPLES_PER_PIECE, piece_rows)
+        sample = stored.sample(per_piece / piece_rows, seed=0).selectExpr(f"{key_hash} AS key")
+        sizes = aggregate(sample, ["key"], pieces=f"ceil(count(*) / {per_piece})")
+        hot = sizes.where("pieces > 1").orderBy(F.desc("pieces")).take(MAX_PIECES)
+    if not hot:
+        return derive(stored, salt="0")
+    is_hot = f"{key_hash} IN ({', '.join(f'{row.key}L' for row in hot)})"
+    return derive(stored, salt=f"if({is_hot}, pmod(hash({row_id}), {hot[0].pieces}), 0)")
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], **figures: str) -> DataFrame:
     """One row per key, with a column for each named SQL aggregate."""
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aquagrade.operators.anomalies import finalize_grades, review_columns
 from aquagrade.operators.members import (
+    COHORT,
     attach_groups,
     pending_results,
     place_activities,
@@ -14,6 +15,7 @@ from aquagrade.operators.members import (
     set_groups,
 )
 from aquagrade.operators.quality_control import cell_evidence, grade_cells, tally_cohorts
+from aquagrade.operators.relational import salt_hot_keys
 from aquagrade.operators.resolution import cast_ballots, decide, group_offers
 from aquagrade.operators.timeline import duplicate_runs, grade_periods, mixed_seats
 from aquagrade.rules import DEFAULT_RULES, GradingRules
@@ -85,9 +87,9 @@ class GradingRun:
         """The rows of `placed` without storing them, for a job that reads them only once."""
         return place_results(self.pending, self.activities)
 
-    def by_group(self, rows: DataFrame) -> DataFrame:
-        """Placed results or cohorts, once for each of their distinct groups."""
-        return attach_groups(rows, self.groups, self.rules)
+    def by_group(self, cohorts: DataFrame) -> DataFrame:
+        """Cohorts, once for each of their distinct groups."""
+        return attach_groups(cohorts, self.groups, self.rules)
 
     def seat(self, placed: DataFrame) -> DataFrame:
         """The seats of the cohorts of `placed`, with their tallies."""
@@ -96,7 +98,7 @@ class GradingRun:
     @cached_property
     def placed(self) -> DataFrame:
         """The pending results with their activity and group set."""
-        return materialize(self.place())
+        return salt_hot_keys(materialize(self.place()), COHORT, "result_id")
 
     @cached_property
     def seats(self) -> DataFrame:

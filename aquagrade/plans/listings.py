@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from aquagrade.operators.members import attach_memberships, name_groups, place_results
 from aquagrade.operators.relational import join_on, repeat_rows
 from aquagrade.operators.reports import group_summary
 from aquagrade.operators.resolution import push_group_grades
@@ -14,6 +15,23 @@ TIMELINE_COLUMNS = (*_TIMELINE_ROW, "latest_time", "is_latest", "worst_same_time
 APPLICABILITY_COLUMNS = (*_TIMELINE_ROW, "is_latest", "applicable_after")
 
 
+def list_members(run: GradingRun) -> DataFrame:
+    """The pending results with their activity, once per membership."""
+    grouped = materialize(attach_memberships(run.activities, run.table("memberships")))
+    return repeat_rows(name_groups(place_results(run.pending, grouped), run.rules))
+
+
+def _graded_members(run: GradingRun, graded: DataFrame) -> DataFrame:
+    return name_groups(attach_memberships(graded, run.table("memberships")), run.rules)
+
+
+def list_graded_members(run: GradingRun) -> DataFrame:
+    """The final grade of each result, once per membership."""
+    result = ("result_id", "activity_id", "char_id", "sub_id")
+    graded = materialize(run.graded.select(*result, "final_dql"))
+    return repeat_rows(_graded_members(run, graded)).select(*result, "group_id", "final_dql")
+
+
 def list_pushed(run: GradingRun) -> DataFrame:
     """Per result, group key and grade of any of that key's cells: how often it is received."""
     pushed = push_group_grades(run.placed, run.seats, run.cell_grades)
@@ -48,11 +66,11 @@ def list_preliminary(preliminary: DataFrame) -> DataFrame:
 def list_clean_results(run: GradingRun) -> DataFrame:
     """Per result and membership in a group where nothing needs review.
 
-    The run must carry result_value and unit, and should have stored `graded` and `groups`.
+    The run must carry result_value and unit, and should have stored `graded`.
     """
     clean = group_summary(run.graded, run.groups, run.rules).where("is_clean").select("group_id")
-    members = join_on(run.by_group(run.graded), materialize(clean), ["group_id"], "left_semi")
-    return repeat_rows(members).select(
+    members = _graded_members(run, run.graded)
+    return repeat_rows(join_on(members, materialize(clean), ["group_id"], "left_semi")).select(
         "group_id",
         "result_id",
         "activity_id",

@@ -10,7 +10,7 @@ from aquagrade.functions.grades import final_grade
 from aquagrade.operators.anomalies import finalize_grades
 from aquagrade.operators.members import COHORT, cohorts_in
 from aquagrade.operators.quality_control import cell_evidence, grade_cells
-from aquagrade.operators.relational import aggregate, differences, join_on
+from aquagrade.operators.relational import aggregate, derive, differences, join_on
 from aquagrade.operators.resolution import cast_ballots, decide, group_offers
 from aquagrade.operators.timeline import duplicate_runs, grade_periods, mixed_seats
 from aquagrade.plans.grading import GradingRun
@@ -70,9 +70,21 @@ def sweep_coverage(run: GradingRun, percents: Sequence[int]) -> DataFrame:
 
     standard = ballots.where(f"min_percent = {rules.min_duplicate_percent}").drop("min_percent")
     graded = finalize_grades(decide(run.placed, standard), run.table("anomalies"))
+    # Most cohorts have the same ballot at several percentages, and are graded once for all those.
+    distinct_ballots = aggregate(
+        ballots.where(F.col("min_percent").isin(*percents)),
+        standard.columns,
+        percents="sort_array(collect_list(min_percent))",
+    )
+    counts = aggregate(
+        _grade_again(graded, distinct_ballots),
+        ["percents", "final_dql"],
+        n="count(*)",
+        moved="count_if(NOT (final_dql <=> standard_final))",
+    )
     return aggregate(
-        _grade_again(graded, ballots.where(F.col("min_percent").isin(*percents))),
+        derive(counts, min_percent="explode(percents)"),
         ["min_percent", "final_dql"],
-        n_results="count(*)",
-        n_moved="count_if(NOT (final_dql <=> standard_final))",
+        n_results="sum(n)",
+        n_moved="sum(moved)",
     )

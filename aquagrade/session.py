@@ -1,20 +1,35 @@
-"""A Spark session with the settings that suit these jobs. The jobs run on any session."""
+"""The Spark session, and how work is sized to it. The jobs run on any session."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+MAX_PIECES = 20_000
+_PIECES_PER_PARTITION = 8
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Joins leave hot keys to adaptive execution, which splits their partitions.
+    # Joins that are not salted leave hot keys to adaptive execution, which splits them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins whose smaller side proves to have small partitions hash it instead of sorting both.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A run generates several hundred classes, and every micro-batch needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "3000",
     # No stream drops late rows, so state never expires and has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Recording the Python call site of every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,6 +41,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("aquagrade").config(map=merged).getOrCreate()
 
 
+def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side, so that one fills the cores another leaves."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+        return [outcome.result() for outcome in started]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -34,3 +59,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def hot_group_rows(spark: SparkSession) -> int:
     """The size up to which a group is always left to one task; larger ones may be split."""
     return int(spark.conf.get("spark.aquagrade.hotGroupRows", "50000"))
+
+
+def rows_per_piece(spark: SparkSession, n_rows: int) -> int:
+    """The size of the pieces that the hot groups among `n_rows` rows are split into.
+
+    It grows with the data, so that there are a few pieces per partition and MAX_PIECES at most.
+    """
+    n_pieces = min(_PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
+    return max(hot_group_rows(spark), math.ceil(n_rows / n_pieces))

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aquagrade.session import in_parallel
 from aquagrade.sources.csv_files import write_csv
 from aquagrade.sources.scratch import fresh_folder
 from aquagrade.sources.stored_table import StoredTable
@@ -27,3 +28,8 @@ class Target:
     def publish_csv(self, name: str, frame: DataFrame) -> str:
         """Replace the CSV output `name`, and return the folder that holds its files."""
         return self.folder(name).publish(partial(write_csv, frame))
+
+    def publish_csvs(self, **frames: DataFrame) -> dict[str, str]:
+        """Replace several CSV outputs side by side, and return their folders by name."""
+        writes = (partial(self.publish_csv, name, frame) for name, frame in frames.items())
+        return dict(zip(frames, in_parallel(self.spark, *writes), strict=True))

@@ -6,6 +6,7 @@ safe, and expiring superseded versions is left to the storage's retention policy
 one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable
 from typing import NamedTuple
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 
 from aquagrade.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_PUBLISHED"
 _DELTA_SUFFIX = "-delta"
 _VERSION_NAME = re.compile(rf"v(\d+)({_DELTA_SUFFIX})?")
@@ -38,6 +41,7 @@ class VersionedFolder:
         path = f"{self.path}/v{number:06d}{_DELTA_SUFFIX if delta else ''}"
         write(path)
         Location(self.spark, f"{path}/{_MARKER}").create_empty()
+        log.info("published %s", path)
         return path
 
     def current(self) -> list[Version]:
