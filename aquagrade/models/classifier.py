@@ -8,6 +8,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from aquagrade.models.layout import in_fixed_order
 from aquagrade.operators.ordered import scan_groups, sum_before
 from aquagrade.operators.relational import aggregate, derive
 from aquagrade.sources.scratch import materialize
@@ -35,10 +36,12 @@ def learn_and_score(examples: DataFrame, features: Sequence[str], target: Target
 def train(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Fit the model. One featureless example of each outcome keeps it defined on any input."""
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS outcome")
-    labelled = derive(examples.unionByName(prior, allowMissingColumns=True), label="double(outcome)")
+    padded = examples.unionByName(prior, allowMissingColumns=True)
+    n_rows = padded.count()
+    labelled = derive(in_fixed_order(padded, n_rows, ["result_id"]), label="double(outcome)")
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(
-        maxIter=MAX_ITERATIONS, regParam=PENALTY / labelled.count(), standardization=False
+        maxIter=MAX_ITERATIONS, regParam=PENALTY / n_rows, standardization=False
     )
     return Pipeline(stages=[hasher, regression]).fit(labelled)
 

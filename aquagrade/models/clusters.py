@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.functions.grades import is_duplicate
+from aquagrade.models.layout import in_fixed_order
 from aquagrade.operators.relational import aggregate, derive
 from aquagrade.rules import LETTER_GRADES, GradingRules
 from aquagrade.sources.scratch import materialize
@@ -15,7 +16,6 @@ from aquagrade.sources.scratch import materialize
 PRACTICE = ("duplicate_share", "share_a", "share_b", "share_poor")
 
 _SEEDS = (1, 2, 3)
-_POINTS_PER_TASK = 200_000
 
 Point = tuple[float, ...]
 
@@ -45,8 +45,7 @@ def assign_clusters(rows: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
     if n_points <= k or k == 1:
         centres = [tuple(point) for point in points.select(*axes).take(k)]
     else:
-        laid_out = points.repartition(n_points // _POINTS_PER_TASK + 1, *axes)
-        centres = _best_centres(laid_out.sortWithinPartitions(*axes), axes, k)
+        centres = _best_centres(in_fixed_order(points, n_points, axes), axes, k)
         centres = _fill_empty_clusters(points, axes, centres, k)
     return _to_nearest(rows, axes, sorted(centres) or [(0.0,) * len(axes)]).drop("distance")
 

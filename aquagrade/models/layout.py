@@ -1,0 +1,13 @@
+"""Repeatable input for Spark ML, whose fits depend on the order and partitioning of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from aquagrade.session import rows_per_piece
+
+
+def in_fixed_order(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
+    """The rows, which `keys` tell apart, laid out the same way however they arrive."""
+    n_partitions = n_rows // rows_per_piece(rows.sparkSession, n_rows) + 1
+    return rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aquagrade.functions.grades import anomaly_code, final_grade, review_reason
 from aquagrade.operators.relational import aggregate, derive, join_on
-from aquagrade.rules import ANOMALY_COUNTS
+from aquagrade.rules import ANOMALY_COUNTS, NEEDS_REVIEW
 from aquagrade.schemas import REVIEW
 
 
@@ -60,7 +60,7 @@ def hidden_by_unknown_flags(preliminary: DataFrame, anomalies: DataFrame) -> Dat
     voided = tally_flags(anomalies).where("unknown_flags > 0")
     return (
         preliminary.join(voided, "result_id")
-        .where("prelim_dql < 'C'")
+        .where(f"prelim_dql < 'C' AND prelim_dql != '{NEEDS_REVIEW}'")
         .where(review_reason().isNotNull())
         .selectExpr(
             "result_id",

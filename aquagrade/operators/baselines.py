@@ -124,10 +124,14 @@ def fit_yearly_cycle(measurements: DataFrame) -> DataFrame:
         **{f"mean_{x}": f"avg({x})" for x in "csy"},
         **{pair: f"covar_pop({pair[0]}, {pair[1]})" for pair in ("cc", "cs", "ss", "cy", "sy", "yy")},
     ).where(f"n_months >= {MIN_MONTHS}")
+    # With leap years, four months can be just two days of the year. Many curves then fit equally
+    # well, and the flattest is taken.
+    determinant = "(cc * ss - cs * cs)"
+    is_unique = f"{determinant} > 1E-13 * pow(cc + ss, 2)"
     solved = derive(
         moments,
-        cos_term="(cy * ss - sy * cs) / (cc * ss - cs * cs)",
-        sin_term="(sy * cc - cy * cs) / (cc * ss - cs * cs)",
+        cos_term=f"if({is_unique}, (cy * ss - sy * cs) / {determinant}, cy / (cc + ss))",
+        sin_term=f"if({is_unique}, (sy * cc - cy * cs) / {determinant}, sy / (cc + ss))",
     )
     return solved.selectExpr(
         *SERIES,

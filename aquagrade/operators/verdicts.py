@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aquagrade.functions.grades import review_reason
 from aquagrade.operators.ordered import nulls_last, number_rows
 from aquagrade.operators.relational import aggregate, derive, join_on
-from aquagrade.rules import LETTER_GRADES
+from aquagrade.rules import LETTER_GRADES, NEEDS_REVIEW
 
 _LETTERS = "".join(LETTER_GRADES)
 
@@ -45,11 +45,10 @@ def latest_verdicts(checked: DataFrame) -> DataFrame:
 
 def open_reviews(graded: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The results that need review and have no verdict, numbered oldest first per submission."""
+    reason = F.coalesce(review_reason(), F.lit("standard"))
     waiting = (
-        graded.select(
-            "result_id", "sub_id", "start_time", "prelim_dql", review_reason().alias("reason")
-        )
-        .where("reason IS NOT NULL")
+        graded.where(F.col("final_dql") == NEEDS_REVIEW)
+        .select("result_id", "sub_id", "start_time", "prelim_dql", reason.alias("reason"))
         .join(verdicts, "result_id", "left_anti")
     )
     queued = number_rows(waiting, ["sub_id"], [*nulls_last("start_time"), "result_id"], "queue_no")

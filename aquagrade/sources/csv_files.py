@@ -58,7 +58,7 @@ def read_csv(
     Spark's reader takes a quoted `null_text` for null as well. Files that must come back
     unchanged are therefore written and read with an empty `null_text`.
     """
-    options = {**_DIALECT, "multiLine": True, "lineSep": line_end}
+    options = {**_DIALECT, "multiLine": True, "lineSep": line_end, "charToEscapeQuoteEscaping": '"'}
     header = spark.read.options(**options).csv(path).columns
     declared = {field.name: field for field in schema}
     layout = StructType(

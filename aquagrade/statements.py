@@ -9,13 +9,13 @@ import re
 from collections.abc import Mapping
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+STATEMENT_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _PLACEHOLDER = re.compile(r"\$\{(\w+)(?: with (\w+)=([^}]+))?\}")
 
 
 def statement(name: str, **replaced: str) -> str:
     """The complete statement `name`. A replacement is SQL, or the name of another statement."""
-    return expand(_FILES[name].read_text(), replaced)
+    return expand(STATEMENT_FILES[name].read_text(), replaced)
 
 
 def expand(sql: str, replaced: Mapping[str, str] | None = None) -> str:
@@ -29,7 +29,7 @@ def expand(sql: str, replaced: Mapping[str, str] | None = None) -> str:
             return f"({statement(name, **{**replaced, part: replacement})})"
         if name not in steps:
             text = replaced.get(name, name)
-            text = _FILES[text].read_text() if text.isidentifier() else text
+            text = STATEMENT_FILES[text].read_text() if text.isidentifier() else text
             steps[name] = _PLACEHOLDER.sub(resolve, text)
         return name
 

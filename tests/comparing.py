@@ -1,12 +1,16 @@
 """Comparing Spark's rows with expected ones, and running the SQL statements in DuckDB."""
 
+import csv
+import io
 import math
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from aquagrade.schemas import TABLES
+from aquagrade.sources.versions import VersionedFolder
 
 
 def rows_of(frame: DataFrame) -> list[dict]:
@@ -17,13 +21,24 @@ def lookup(frame: DataFrame, key: str, value: str) -> dict:
     return {row[key]: row[value] for row in rows_of(frame)}
 
 
+def published_texts(spark: SparkSession, output: Path) -> list[str]:
+    """The content of each file in the current version of an output."""
+    (version,) = VersionedFolder(spark, str(output)).current()
+    return [part.read_bytes().decode() for part in sorted(Path(version.path).glob("part-*"))]
+
+
+def published_csv(spark: SparkSession, output: Path) -> list[dict]:
+    files = (io.StringIO(text, newline="") for text in published_texts(spark, output))
+    return [record for file in files for record in csv.DictReader(file)]
+
+
 def run_sql(folder: Path | str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+                # Read through Arrow, because DuckDB takes Parquet statistics to rule out NaN.
+                connection.from_arrow(pq.read_table(path)).create(name)
         found = connection.sql(sql)
         return [dict(zip(found.columns, row, strict=True)) for row in found.fetchall()]
 
