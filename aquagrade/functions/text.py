@@ -37,7 +37,7 @@ def plain_decimal(column: str) -> Column:
 
 def rounded_decimal(column: str) -> Column:
     """A double without an exponent, rounded to 15 significant digits; null for NaN."""
-    # format_number rounds the exact binary value, except for large whole numbers held as doubles.
+    # format_number goes by the exact binary value, but not for large whole numbers held as doubles.
     whole = f"try_cast({column} AS BIGINT)"
     scientific = f"""
         if(abs({column}) < 9.223372036854775E18 AND {whole} = {column},

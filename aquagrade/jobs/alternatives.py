@@ -46,7 +46,7 @@ def bracketing_duplicate_grades(
 def cautious_grades(
     spark: SparkSession, source: Source, *, rules: GradingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Set next to each preliminary grade a stricter one: the worst of its own cells other than E."""
+    """Set beside each preliminary grade a stricter one: the worst of its own cells but E."""
     run = GradingRun(spark, source, rules)
     brackets = bracket_grades(run.placed, run.mixed_seats, rules)
     offers = worst_offers(run.placed, run.seats, run.cell_grades, brackets)

@@ -8,11 +8,10 @@ from aquagrade.operators import group_links
 from aquagrade.operators.anomalies import hidden_by_unknown_flags
 from aquagrade.operators.explanation import explain
 from aquagrade.operators.integrity import count_faults, find_faults
-from aquagrade.operators.members import activity_sets, place_results
+from aquagrade.operators.members import activity_sets, per_group_set, place_results
 from aquagrade.operators.ordered import nulls_last, number_rows
-from aquagrade.operators.relational import aggregate
 from aquagrade.operators.resolution import contested
-from aquagrade.operators.timeline import duplicate_runs, list_timeline, longest_timeline
+from aquagrade.operators.timeline import duplicate_runs, longest_timeline, spell_out_runs
 from aquagrade.plans.grading import GradingRun
 from aquagrade.rules import DEFAULT_RULES, POOR_GRADES, GradingRules
 from aquagrade.schemas import GRADING_COLUMNS
@@ -34,6 +33,17 @@ def input_integrity_report(
     return count_faults(quarantine.replace(find_faults(tables, rules)), tables, rules)
 
 
+def voiding_samples(
+    spark: SparkSession, source: Source, *, rules: GradingRules = DEFAULT_RULES
+) -> DataFrame:
+    """List the samples whose missing type or grade voids their groups' evidence, to fix first.
+
+    `n_members` adds up the results of those groups, so it ranks the fixes by their reach.
+    """
+    run = GradingRun(spark, source, rules)
+    return group_links.voiding_results(run.placed, run.seats, rules)
+
+
 def inspect_group_timeline(
     spark: SparkSession,
     source: Source,
@@ -45,7 +55,7 @@ def inspect_group_timeline(
     run = GradingRun(spark, source, rules)
     chosen = longest_timeline(run.mixed_seats) if group_key is None else F.lit(group_key)
     seats = run.mixed_seats.where(F.col("actgrp_char") == chosen)
-    timeline = list_timeline(materialize(duplicate_runs(run.placed, seats, rules)), rules)
+    timeline = spell_out_runs(materialize(duplicate_runs(run.placed, seats, rules)), rules)
     return timeline.select(
         "result_id",
         "start_time",
@@ -123,8 +133,8 @@ def heavy_group_keys(
 ) -> DataFrame:
     """Find the group keys so large that one odd sample would change a big share of all grades."""
     run = GradingRun(spark, source, rules)
-    placed = place_results(run.pending, activity_sets(run.table("memberships"), rules))
-    cohorts = aggregate(placed, ["group_set", "char_id"], n_results="count(*)")
+    placed = place_results(run.pending, activity_sets(run.table("memberships")))
+    cohorts = per_group_set(placed, ["char_id"], n_results="count(*)")
     return group_links.heavy_keys(run.by_group(cohorts), min_share)
 
 
@@ -140,9 +150,9 @@ def failed_duplicate_reach(
     """Trace how far doubt from a duplicate graded C or E reaches through overlapping groups."""
     run = GradingRun(spark, source, rules)
     failed = is_duplicate(rules) & F.col("prec_grade").isin(*POOR_GRADES)
-    cohorts = aggregate(
+    cohorts = per_group_set(
         run.place().withColumn("failed", failed),
-        ["group_set", "char_id", "group_count"],
+        ["char_id", "group_count"],
         n_results="count(*)",
         has_failed="any(failed)",
     )

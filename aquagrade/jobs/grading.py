@@ -10,7 +10,6 @@ from aquagrade.operators.anomalies import review_columns
 from aquagrade.operators.members import attach_activities, pending_results
 from aquagrade.operators.relational import aggregate, derive, union_all
 from aquagrade.operators.reports import grade_totals, reconcile, submission_summary
-from aquagrade.operators.timeline import list_timeline
 from aquagrade.plans import listings
 from aquagrade.plans.grading import GradingRun
 from aquagrade.rules import DEFAULT_RULES, GradingRules
@@ -55,7 +54,7 @@ def grade_csv_exports(
     which is returned as `start_text`.
     """
     files = source if isinstance(source, CsvSource) else CsvSource(str(source))
-    as_text = StructType([StructField(name, StringType()) for name in GRADING_COLUMNS["activities"]])
+    as_text = StructType([StructField(x, StringType()) for x in GRADING_COLUMNS["activities"]])
     activities = derive(files.load(spark, "activities", as_text), start_text="start_time")
     run = GradingRun(
         spark,
@@ -124,12 +123,16 @@ def export_check_tables(
 ) -> DataFrame:
     """Write seven intermediate tables and two reports of one run as CSV, to check the work by.
 
-    All nine come from the same stored steps. Returns the records found on reading each back.
+    Each input is read once, so all nine show the same snapshot. Returns the number of records
+    found on reading each back.
     """
-    run = GradingRun(spark, source, rules, carry=("result_value", "unit"))
+    memberships = materialize(
+        read_table(spark, source, "memberships", GRADING_COLUMNS["memberships"])
+    )
+    run = GradingRun(spark, source, rules, carry=("result_value", "unit"), memberships=memberships)
     run.check_inputs()
-    run.store("groups", "runs", "graded")
-    timeline = materialize(list_timeline(run.runs, rules))
+    timeline = listings.list_timeline(run)
+    run.store("graded")
     tables = {
         "pushed_group_grades": listings.list_pushed(run),
         "duplicate_timeline": timeline.select(*listings.TIMELINE_COLUMNS),

@@ -30,10 +30,9 @@ def predict_review_downgrade(
     """
     verdicts = latest_verdicts(check_returns(read_table(spark, source, "review_returns")))
     judged = read_table(spark, source, "results").join(verdicts, "result_id")
-    flags = features.flag_codes(read_table(spark, source, "anomalies", GRADING_COLUMNS["anomalies"]))
-    examples = attach_activities(
-        judged.join(flags, "result_id", "left"), read_table(spark, source, "activities")
-    ).select(
+    anomalies = read_table(spark, source, "anomalies", GRADING_COLUMNS["anomalies"])
+    flagged = judged.join(features.flag_codes(anomalies), "result_id", "left")
+    examples = attach_activities(flagged, read_table(spark, source, "activities")).select(
         "result_id",
         F.col("reviewed_dql").isin(*POOR_GRADES).alias("outcome"),
         (F.col("decided_at") < learn_before).alias("is_training"),
@@ -70,7 +69,7 @@ def predict_duplicate_failure(
 def cluster_submission_quality(
     spark: SparkSession, source: Source, *, kinds: int = 4, rules: GradingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Sort submissions into kinds of quality-control practice, to aim training at the right crews."""
+    """Sort submissions by their quality-control practice, to aim training at the right crews."""
     results = read_table(spark, source, "results", ("activity_id", "prec_grade"))
     activities = read_table(spark, source, "activities", ("activity_id", "sub_id", "activity_type"))
     practice = submission_practice(attach_activities(results, activities, "inner"), rules)

@@ -28,7 +28,7 @@ def group_review_summary(
 ) -> DataFrame:
     """Count final grades per activity group, and tell which groups need no review."""
     run = GradingRun(spark, source, rules)
-    return reports.group_summary(run.graded, run.groups, rules)
+    return reports.group_summary(run.by_group(reports.count_by_group_set(run.graded)))
 
 
 def submission_review_rate(
@@ -53,8 +53,7 @@ def clean_group_results(
 ) -> DataFrame:
     """Release as CSV the results of all groups in which nothing is ungraded or needs review."""
     run = GradingRun(spark, source, rules, carry=("result_value", "unit"))
-    run.check_inputs()
-    run.store("groups", "graded")
+    run.store("graded")
     released = list_clean_results(run)
     Target(spark, target).publish_csv("clean_group_results", released)
     return released

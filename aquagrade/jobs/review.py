@@ -2,8 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aquagrade.operators.relational import join_on
-from aquagrade.operators.verdicts import check_returns, latest_verdicts, open_reviews, settle_grades
+from aquagrade.operators.relational import keep_matching
+from aquagrade.operators.verdicts import (
+    check_returns,
+    latest_verdicts,
+    open_reviews,
+    outcomes_by_reason,
+    settle_grades,
+)
 from aquagrade.plans.grading import GradingRun
 from aquagrade.rules import DEFAULT_RULES, GradingRules
 from aquagrade.sources.readers import Source, read_table
@@ -23,7 +29,9 @@ def review_queue(
     return open_reviews(GradingRun(spark, source, rules).graded, verdicts)
 
 
-def load_review_returns(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def load_review_returns(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Load verdicts, quarantine the invalid ones, and keep the latest per result in `verdicts`.
 
     All valid returns are kept in `accepted_returns`, so that loads may overlap, come in any order
@@ -39,11 +47,18 @@ def load_review_returns(spark: SparkSession, source: Source, target: str | None
     verdicts = outputs.table("verdicts", ["result_id"])
     quarantine.upsert(checked.where("reject_reason IS NOT NULL"))
     accepted.upsert(valid)
-    judged = valid.select("result_id").distinct()
-    verdicts.upsert(latest_verdicts(join_on(accepted.read(), judged, ["result_id"], "left_semi")))
+    verdicts.upsert(latest_verdicts(keep_matching(accepted.read(), valid, ["result_id"])))
     return verdicts.read()
 
 
+def review_reason_outcomes(
+    spark: SparkSession, source: Source, *, rules: GradingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Show per reason for review how often verdicts end in C or E, to see which rules pay off."""
+    verdicts = _verdicts(spark, source)
+    return outcomes_by_reason(GradingRun(spark, source, rules).graded, verdicts)
+
+
 def write_back_final_grades(
     spark: SparkSession,
     source: Source,

@@ -19,5 +19,6 @@ WITH measured AS (
 SELECT result_id, sample_result_id, difference,
        CASE WHEN difference <= limit_a + 1e-9 THEN 'A' WHEN difference <= limit_b + 1e-9 THEN 'B'
             ELSE 'C' END AS computed_grade,
-       (prec_grade = computed_grade OR (prec_grade = 'E' AND computed_grade = 'C')) IS TRUE AS agrees
+       (prec_grade = computed_grade OR (prec_grade = 'E' AND computed_grade = 'C')) IS TRUE
+           AS agrees
 FROM pairs

@@ -3,7 +3,8 @@ WITH RECURSIVE links AS (
     FROM memberships
     WHERE activity_id IS NOT NULL AND group_id IS NOT NULL
 ), pairs AS (
-    SELECT DISTINCT a.group_id AS near, b.group_id AS far FROM links a JOIN links b USING (activity_id)
+    SELECT DISTINCT a.group_id AS near, b.group_id AS far
+    FROM links a JOIN links b USING (activity_id)
 ), reached(group_id, other) AS (
     SELECT near, far FROM pairs
     UNION

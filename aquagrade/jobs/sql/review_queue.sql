@@ -1,5 +1,6 @@
 SELECT result_id, sub_id,
-       row_number() OVER (PARTITION BY sub_id ORDER BY g.start_time NULLS LAST, result_id) AS queue_no,
+       row_number() OVER (PARTITION BY sub_id ORDER BY g.start_time NULLS LAST, result_id)
+           AS queue_no,
        g.start_time, prelim_dql,
        CASE WHEN starts_with(prelim_dql, 'QC ') THEN 'low_coverage'
             WHEN prelim_dql = 'Mixed' THEN 'unresolved_mixed'

@@ -3,15 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aquagrade.operators import quality_control
-from aquagrade.operators.anomalies import (
-    attach_flags,
-    list_flags,
-    tally_flags,
-    void_unknown,
-)
+from aquagrade.operators.anomalies import attach_flags, list_flags, tally_flags, void_unknown
 from aquagrade.operators.members import pending_results
 from aquagrade.operators.reports import describe_mixed_cells
-from aquagrade.operators.timeline import list_timeline
 from aquagrade.plans import listings
 from aquagrade.plans.grading import GradingRun
 from aquagrade.rules import ANOMALY_COUNTS, DEFAULT_RULES, GradingRules
@@ -119,25 +113,27 @@ def pushed_group_grades(
     return listings.list_pushed(GradingRun(spark, source, rules))
 
 
-def full_timeline(
+def mixed_group_results(
     spark: SparkSession, source: Source, *, rules: GradingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Line up the duplicates of each mixed group, with all that is worked out about them."""
-    return list_timeline(materialize(GradingRun(spark, source, rules).runs), rules)
+    """List group by group the results that spreading has to settle, with the duplicates marked."""
+    return listings.list_mixed_members(GradingRun(spark, source, rules))
 
 
 def duplicate_timeline(
     spark: SparkSession, source: Source, *, rules: GradingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Line up the duplicates of each mixed group, with the latest time and worst grade per time."""
-    return full_timeline(spark, source, rules=rules).select(*listings.TIMELINE_COLUMNS)
+    timeline = listings.list_timeline(GradingRun(spark, source, rules))
+    return timeline.select(*listings.TIMELINE_COLUMNS)
 
 
 def duplicate_applicability(
     spark: SparkSession, source: Source, *, rules: GradingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Show after which time each duplicate's grade applies to the rest of its mixed group."""
-    return full_timeline(spark, source, rules=rules).select(*listings.APPLICABILITY_COLUMNS)
+    timeline = listings.list_timeline(GradingRun(spark, source, rules))
+    return timeline.select(*listings.APPLICABILITY_COLUMNS)
 
 
 def spread_grades(

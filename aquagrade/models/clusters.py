@@ -23,8 +23,9 @@ Point = tuple[float, ...]
 def submission_practice(results: DataFrame, rules: GradingRules) -> DataFrame:
     """Per submission with graded duplicates: their share of its results, and their grade shares."""
     counted = is_duplicate(rules) & F.col("prec_grade").isin(*LETTER_GRADES)
+    marked = results.withColumn("grade", F.when(counted, F.col("prec_grade")))
     return aggregate(
-        results.where("sub_id IS NOT NULL").withColumn("grade", F.when(counted, F.col("prec_grade"))),
+        marked.where("sub_id IS NOT NULL"),
         ["sub_id"],
         duplicate_share="count(grade) / count(*)",
         share_a="try_divide(count_if(grade = 'A'), count(grade))",

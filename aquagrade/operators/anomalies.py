@@ -1,7 +1,6 @@
 """Screening flags, and the final grade that follows from them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aquagrade.functions.grades import anomaly_code, final_grade, review_reason
 from aquagrade.operators.relational import aggregate, derive, join_on
@@ -46,7 +45,7 @@ def void_unknown(tallies: DataFrame) -> DataFrame:
 def attach_flags(results: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add the columns of `tally_flags` to the results, with 0 for those without flags."""
     counts = [name for name in tallies.columns if name != "result_id"]
-    return results.join(tallies, "result_id", "left").fillna(0, counts)
+    return join_on(results, tallies, ["result_id"]).fillna(0, counts)
 
 
 def finalize_grades(preliminary: DataFrame, anomalies: DataFrame) -> DataFrame:

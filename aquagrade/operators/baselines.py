@@ -40,9 +40,9 @@ def trim_outliers(measurements: DataFrame) -> DataFrame:
     n_long = long_series.count()
     if n_long == 0:
         return _trim_in_rows(values)
-    short_values = join_on(values, long_series, SERIES, "left_anti")
+    short = _trim_in_rows(join_on(values, long_series, SERIES, "left_anti"))
     long_values = join_on(values, long_series, SERIES, "left_semi")
-    return _trim_in_rows(short_values).unionByName(_trim_in_passes(long_values, long_series, n_long))
+    return short.unionByName(_trim_in_passes(long_values, long_series, n_long))
 
 
 def _trim_in_rows(values: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def fit_yearly_cycle(measurements: DataFrame) -> DataFrame:
         n_values="count(*)",
         n_months="bit_count(bit_or(shiftleft(1, month(start_time))))",
         **{f"mean_{x}": f"avg({x})" for x in "csy"},
-        **{pair: f"covar_pop({pair[0]}, {pair[1]})" for pair in ("cc", "cs", "ss", "cy", "sy", "yy")},
+        **{a + b: f"covar_pop({a}, {b})" for a, b in ("cc", "cs", "ss", "cy", "sy", "yy")},
     ).where(f"n_months >= {MIN_MONTHS}")
     # With leap years, four months can be just two days of the year. Many curves then fit equally
     # well, and the flattest is taken.

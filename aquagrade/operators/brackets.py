@@ -40,7 +40,7 @@ def bracket_grades(placed: DataFrame, mixed_seats: DataFrame, rules: GradingRule
 def worst_offers(
     placed: DataFrame, seats: DataFrame, cell_grades: DataFrame, brackets: DataFrame
 ) -> DataFrame:
-    """Per result without an own grade: the worst grade of its own cells, E only as a last resort."""
+    """Per result without an own grade: the worst of its own cells, E only as a last resort."""
     graded_seats = join_on(
         seats.select(*COHORT, *CELL), cell_grades.where("group_dql IS NOT NULL"), CELL, "inner"
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from aquagrade.operators.ordered import following, previous, scan_groups, sum_before
-from aquagrade.operators.relational import derive, latest_per_key, pair_for_merge
+from aquagrade.operators.relational import derive, keep_matching, latest_per_key, pair_for_merge
 
 # The columns of a result that a change sets.
 EDITED_FIELDS = (
@@ -81,7 +81,7 @@ def version_history(results: DataFrame, changes: DataFrame) -> DataFrame:
         "change_op = 'D' AS deleted",
         *(f"if(change_op = 'D', NULL, {name}) AS {name}" for name in tracked),
     ).dropDuplicates(["change_id"])
-    originals = results.join(valid.select("result_id").distinct(), "result_id", "left_semi")
+    originals = keep_matching(results, valid, ["result_id"])
     states = originals.selectExpr("result_id", "false AS deleted", *tracked).unionByName(
         edits, allowMissingColumns=True
     )

@@ -26,7 +26,8 @@ _ORIGIN = f"""
         WHEN 'spread' THEN 'the quality control of group ' || deciding_group || ' disagrees, and '
             || 'duplicate ' || deciding_duplicate || ' spreads its grade to this sampling time'
         ELSE 'in group ' || deciding_group || ', '
-            || if(earned.is_own, 'its submission', 'another submission, ' || other_submission || ',')
+            || if(earned.is_own, 'its submission',
+                  'another submission, ' || other_submission || ',')
             || ' has '
             || CASE WHEN prelim_dql IS NULL THEN 'a sample of unknown activity type'
                     ELSE 'duplicates and other samples in the ratio ' || earned.cell.duplicates
@@ -44,7 +45,8 @@ def explain(
     graded: DataFrame, seats: DataFrame, cell_grades: DataFrame, offers: DataFrame
 ) -> DataFrame:
     """Per result: the group, duplicate, submission and flags behind its grade, and a sentence."""
-    traced = join_on(graded, _witnesses(seats, cell_grades, offers), [*COHORT, "basis", "prelim_dql"])
+    witnesses = _witnesses(seats, cell_grades, offers)
+    traced = join_on(graded, witnesses, [*COHORT, "basis", "prelim_dql"])
     covering = "if(start_time <= up_to.bound, up_to, past)"
     named = derive(
         traced.withColumn("review_reason", review_reason()),
@@ -78,7 +80,7 @@ def explain(
 
 
 def _spoken(grade: str) -> str:
-    return f"CASE WHEN {grade} IS NULL THEN 'missing' WHEN {grade} = '' THEN 'blank' ELSE {grade} END"
+    return f"if({grade} = '', 'blank', coalesce({grade}, 'missing'))"
 
 
 def _witnesses(seats: DataFrame, cell_grades: DataFrame, offers: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def assemble_trips(stops: DataFrame) -> DataFrame:
 def tally_worst_precision(
     pending: DataFrame, activities: DataFrame, rules: GradingRules
 ) -> DataFrame:
-    """Per submission, characteristic and sampling time: the worst letter grade of its duplicates."""
+    """Per submission, characteristic and time: the worst letter grade of its duplicates."""
     graded = pending.where(F.col("prec_grade").isin(*LETTER_GRADES)).dropna(subset=["char_id"])
     duplicates = activities.where(is_duplicate(rules)).dropna(subset=["sub_id", "start_time"])
     return aggregate(

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.operators.graph import connected_components, nearest_sources
+from aquagrade.operators.members import COHORT
+from aquagrade.operators.quality_control import mark_quality_control
 from aquagrade.operators.relational import aggregate, derive, join_on
-from aquagrade.rules import GradingRules
+from aquagrade.rules import MIXED, GradingRules
 from aquagrade.sources.scratch import materialize
 
 
@@ -66,12 +68,33 @@ def shared_groups(cell_grades: DataFrame, seats: DataFrame) -> DataFrame:
         ["actgrp_char"],
         n_cells="sum(cells)",
         n_grades="count(*)",
-        n_mixed="sum(if(group_dql = 'Mixed', cells, 0))",
+        n_mixed=f"sum(if(group_dql = '{MIXED}', cells, 0))",
         n_ungraded="sum(if(group_dql IS NULL, cells, 0))",
         best_grade="min(group_dql)",
         worst_grade="max(group_dql)",
     ).where("n_cells > 1")
-    return spanning.join(aggregate(seats, ["actgrp_char"], n_results="sum(n_results)"), "actgrp_char")
+    sizes = aggregate(seats, ["actgrp_char"], n_results="sum(n_results)")
+    return spanning.join(sizes, "actgrp_char")
+
+
+def voiding_results(placed: DataFrame, seats: DataFrame, rules: GradingRules) -> DataFrame:
+    """The results whose missing value voids a figure of their groups, and those groups' sizes."""
+    sizes = aggregate(seats, ["actgrp_char"], members="sum(n_results)")
+    reach = aggregate(
+        join_on(seats.where("n_untyped + n_qc_ungraded > 0"), sizes, ["actgrp_char"]),
+        COHORT,
+        n_groups="count(*)",
+        n_members="sum(members)",
+    )
+    faulty = derive(
+        mark_quality_control(placed, rules),
+        fault="""
+            CASE WHEN is_qc IS NULL THEN 'no_activity_type'
+                 WHEN is_qc AND prec_grade IS NULL THEN 'ungraded_quality_control' END""",
+    ).where("fault IS NOT NULL")
+    return join_on(faulty, reach, COHORT).select(
+        "result_id", "activity_id", "sub_id", "char_id", "fault", "n_groups", "n_members"
+    )
 
 
 def heavy_keys(seats: DataFrame, min_share: float) -> DataFrame:

@@ -7,11 +7,13 @@ their groups only in listings that ask for it. A *member* is a result in one of
 *seat* is a cohort in one of its groups; `copies` counts repeated memberships in both.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.functions.text import composite_key
-from aquagrade.operators.relational import aggregate, derive, join_on
+from aquagrade.operators.relational import aggregate, derive, join_on, keep_matching
 from aquagrade.rules import GradingRules
 
 # A very large cohort can be split into several by `salt`, which keeps every join on cohorts even.
@@ -30,7 +32,7 @@ def attach_activities(results: DataFrame, activities: DataFrame, how: str = "lef
     return join_on(results, activities, ["activity_id"], how)
 
 
-def activity_sets(memberships: DataFrame, rules: GradingRules) -> DataFrame:
+def activity_sets(memberships: DataFrame) -> DataFrame:
     """Per activity with memberships: their number, `group_count`, and its `group_set`.
 
     A set is named by a 128-bit fingerprint. That is a sum of hashes, which unlike a collected
@@ -38,31 +40,20 @@ def activity_sets(memberships: DataFrame, rules: GradingRules) -> DataFrame:
     """
     sums = ", ".join(f"sum(CAST(xxhash64({seed}, group_id) AS DECIMAL(20)))" for seed in (1, 2))
     return aggregate(
-        memberships.fillna({"group_id": rules.ungrouped_id}),
+        memberships,
         ["activity_id"],
         group_set=f"unhex(md5(concat_ws(' ', {sums})))",
         group_count="count(*)",
     )
 
 
-def set_groups(memberships: DataFrame, rules: GradingRules) -> DataFrame:
-    """The distinct groups of each group set, with their `copies`."""
-    sets = activity_sets(memberships, rules)
-    examples = aggregate(sets, ["group_set"], activity_id="min(activity_id)")
-    named = memberships.fillna({"group_id": rules.ungrouped_id})
-    listed = join_on(named, examples, ["activity_id"], "inner")
-    return aggregate(listed, ["group_set", "group_id"], copies="count(*)")
-
-
-def place_activities(
-    activities: DataFrame, memberships: DataFrame, rules: GradingRules
-) -> DataFrame:
+def place_activities(activities: DataFrame, memberships: DataFrame) -> DataFrame:
     """Activities with their group sets, so that the far larger results need only one join.
 
     Unknown and null activity ids that have memberships get a row too, since their results
     belong to those groups all the same.
     """
-    return activities.join(activity_sets(memberships, rules), "activity_id", "full")
+    return activities.join(activity_sets(memberships), "activity_id", "full")
 
 
 def place_results(results: DataFrame, placed_activities: DataFrame) -> DataFrame:
@@ -71,29 +62,33 @@ def place_results(results: DataFrame, placed_activities: DataFrame) -> DataFrame
     return derive(placed, group_count="coalesce(group_count, 1)", salt="0")
 
 
-def name_groups(rows: DataFrame, rules: GradingRules) -> DataFrame:
-    """Put rows that were joined to no group into the shared one, and add their keys.
+def per_group_set(placed: DataFrame, keys: Sequence[str], **figures: str) -> DataFrame:
+    """Aggregate placed results by group set and `keys`, ready for `attach_groups`.
 
-    The group key `actgrp_char` and the submission key `sub_char` are added as far as the rows
-    have the columns that they are made of.
+    Any one activity of a set has the groups of all, so each row keeps its least `activity_id`.
     """
-    present = set(rows.columns)
-    keys = {key: composite_key(*parts) for key, parts in _KEYS.items() if present.issuperset(parts)}
-    return rows.fillna({"group_id": rules.ungrouped_id, "copies": 1}).withColumns(keys)
+    by_set = list(dict.fromkeys(["group_set", *keys]))
+    return aggregate(placed, by_set, activity_id="min(activity_id)", **figures)
 
 
-def attach_groups(cohorts: DataFrame, groups: DataFrame, rules: GradingRules) -> DataFrame:
-    """Repeat cohorts, or other counts per `group_set`, for each of their `set_groups`."""
-    return name_groups(join_on(cohorts, groups, ["group_set"]), rules)
+def attach_groups(rows: DataFrame, memberships: DataFrame, rules: GradingRules) -> DataFrame:
+    """Repeat rows for each distinct group of their `activity_id`, with the number of `copies`."""
+    named = memberships.fillna({"group_id": rules.ungrouped_id})
+    links = aggregate(named, ["activity_id", "group_id"], copies="count(*)")
+    return join_on(rows, links, ["activity_id"])
 
 
-def attach_memberships(rows: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Repeat rows that have an `activity_id` for each of its distinct memberships, if any."""
-    links = aggregate(memberships, ["activity_id", "group_id"], copies="count(*)")
-    return join_on(rows, links, ["activity_id"])
+def add_keys(grouped: DataFrame, rules: GradingRules) -> DataFrame:
+    """Put the rows that got no group into the shared one, and add the keys of grading.
+
+    The group key `actgrp_char` and the submission key `sub_char` are added as far as the rows
+    have the columns that they are made of.
+    """
+    present = set(grouped.columns)
+    keys = {key: composite_key(*parts) for key, parts in _KEYS.items() if present.issuperset(parts)}
+    return grouped.fillna({"group_id": rules.ungrouped_id, "copies": 1}).withColumns(keys)
 
 
 def cohorts_in(seats: DataFrame, groups: DataFrame) -> DataFrame:
     """The distinct cohorts with a seat in any of the group keys that occur in `groups`."""
-    keys = groups.select("actgrp_char").distinct()
-    return join_on(seats, keys, ["actgrp_char"], "left_semi").select(*COHORT).distinct()
+    return keep_matching(seats, groups, ["actgrp_char"]).select(*COHORT).distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from aquagrade.operators.members import attach_activities
 from aquagrade.operators.ordered import surrounding_marks
-from aquagrade.operators.relational import aggregate, derive, join_on
+from aquagrade.operators.relational import aggregate, derive, keep_matching
 
 # The duplicate activity types, each with the routine types that it repeats.
 REPEATED_TYPES = {"QFQMR": ("FM", "FMC", "FMDL"), "QLQD": ("LSR",)}
@@ -16,7 +16,7 @@ _VISIT = ("sub_id", "station_id", "day", "duplicate_type")
 
 
 def pair_duplicates(measured: DataFrame, activities: DataFrame) -> DataFrame:
-    """Each duplicate result with the `sample` nearest in time of its day, site and characteristic."""
+    """Each duplicate with the nearest `sample` in time of its day, site and characteristic."""
     cases = " ".join(
         f"WHEN '{activity_type}' THEN '{duplicate_type}'"
         for duplicate_type, routine_types in REPEATED_TYPES.items()
@@ -26,12 +26,7 @@ def pair_duplicates(measured: DataFrame, activities: DataFrame) -> DataFrame:
         activities, day="date(start_time)", duplicate_type=f"CASE activity_type {cases} END"
     ).dropna(subset=_VISIT)
     repeats = visits.where("activity_type = duplicate_type")
-    repeated = join_on(
-        visits.where("activity_type != duplicate_type"),
-        repeats.select(*_VISIT).distinct(),
-        _VISIT,
-        "left_semi",
-    )
+    repeated = keep_matching(visits.where("activity_type != duplicate_type"), repeats, _VISIT)
 
     keys = [*_VISIT, "char_id"]
     samples = aggregate(

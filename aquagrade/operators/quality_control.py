@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.functions.grades import coverage_label, is_duplicate, is_routine
-from aquagrade.operators.members import COHORT
+from aquagrade.operators.members import COHORT, per_group_set
 from aquagrade.operators.relational import aggregate, derive, join_on
 from aquagrade.rules import LETTER_GRADES, MIXED, GradingRules
 
@@ -36,7 +36,7 @@ def mark_quality_control(placed: DataFrame, rules: GradingRules) -> DataFrame:
 
 def tally_cohorts(placed: DataFrame, rules: GradingRules) -> DataFrame:
     """Per cohort: `n_results` and the counts that grades rest on. Works on streams as well."""
-    return aggregate(
+    return per_group_set(
         mark_quality_control(placed, rules),
         [*COHORT, "group_count"],
         n_results="count(*)",

@@ -21,10 +21,10 @@ def join_on(
 ) -> DataFrame:
     """An equi-join in which null matches null and Spark can split a hot key of the left side.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
-    and a side that was just aggregated by the join keys does not. Leading the condition with a
-    hash of the keys gives both sides a shuffle of their own. It also lets them sort by a number
-    instead of by ids that share long prefixes.
+    Rows are shuffled and sorted by a hash of the keys, and the keys themselves are compared on
+    matching. One number is radix-sorted far faster than ids with long common prefixes. It also
+    gives both sides a shuffle of their own, without which adaptive execution cannot split a
+    skewed partition: a side that was just aggregated by the keys would otherwise have none.
 
     The keys must have the same types on both sides. `where` is a further SQL join condition.
     """
@@ -34,7 +34,9 @@ def join_on(
         f"{key_hash} AS _right_hash",
         *(f"{name} AS {renamed[name]}" if name in renamed else name for name in right.columns),
     )
-    conditions = ["_hash = _right_hash", *(f"{key} <=> {other}" for key, other in renamed.items())]
+    # least() is an AND that the optimizer does not take apart into further sort keys.
+    equal_keys = ", ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    conditions = ["_hash = _right_hash", f"least({equal_keys}, true)"]
     if where:
         conditions.append(f"({where})")
     joined = left.selectExpr("*", f"{key_hash} AS _hash").join(
@@ -45,6 +47,11 @@ def join_on(
     return joined.drop("_hash", "_right_hash", *renamed.values())
 
 
+def keep_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in `others`, however often."""
+    return join_on(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def salt_hot_keys(stored: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Set `salt` so that it splits the hot keys into even pieces, and is 0 for all other keys.
 
@@ -83,7 +90,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key by `order`. Unlike a window, it shrinks hot keys before shuffling."""
+    """The last row of each key by `order`. Hot keys shrink before they are shuffled."""
     rest = ", ".join(name for name in rows.columns if name not in keys)
     latest = aggregate(rows, keys, _latest=f"max_by(struct({rest}), struct({', '.join(order)}))")
     return latest.selectExpr(*keys, "_latest.*")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aquagrade.functions.grades import is_duplicate
 from aquagrade.functions.measurements import is_outside
-from aquagrade.operators.members import COHORT, attach_groups
+from aquagrade.operators.members import COHORT, per_group_set
 from aquagrade.operators.ordered import order_statistics, scan_groups, sum_before, whole_group
 from aquagrade.operators.quality_control import CELL, only_mixed
 from aquagrade.operators.relational import aggregate, derive, join_on
@@ -52,19 +52,22 @@ def submission_summary(graded: DataFrame) -> DataFrame:
     return derive(_void_if_ungraded(counts), pct_anom="try_divide(100 * n_anom, n_total)")
 
 
-def group_summary(graded: DataFrame, groups: DataFrame, rules: GradingRules) -> DataFrame:
-    """Per group: the submission of its first activity, its final grades and whether it is clean."""
-    per_set = aggregate(
-        graded,
-        ["group_set", "sub_id"],
-        first_activity="min(activity_id)",
-        **_count_grades("1"),
-        has_ungraded="any(final_dql IS NULL)",
+def count_by_group_set(graded: DataFrame) -> DataFrame:
+    """Final grades per group set and submission, which `group_summary` adds up."""
+    return per_group_set(
+        graded, ["sub_id"], **_count_grades("1"), has_ungraded="any(final_dql IS NULL)"
     )
+
+
+def group_summary(set_counts: DataFrame) -> DataFrame:
+    """Per group: the submission of its first activity, its final grades and whether it is clean.
+
+    `set_counts` are the rows of `count_by_group_set` with their groups attached.
+    """
     counts = aggregate(
-        attach_groups(per_set, groups, rules),
+        set_counts,
         ["group_id"],
-        sub_id="min_by(sub_id, first_activity)",
+        sub_id="min_by(sub_id, activity_id)",
         **{name: f"sum(copies * {name})" for name in _GRADE_COUNTS},
         has_ungraded="any(has_ungraded)",
     )

@@ -26,7 +26,9 @@ from aquagrade.operators.relational import aggregate, derive, join_on, repeat_ro
 from aquagrade.rules import GradingRules
 
 
-def mixed_seats(seats: DataFrame, cell_grades: DataFrame, scenario: Sequence[str] = ()) -> DataFrame:
+def mixed_seats(
+    seats: DataFrame, cell_grades: DataFrame, scenario: Sequence[str] = ()
+) -> DataFrame:
     """The seats in groups that have a mixed cell, with the group's number of `mixed_cells`."""
     groups = aggregate(only_mixed(cell_grades), ["actgrp_char", *scenario], mixed_cells="count(*)")
     needed = seats.select(*COHORT, "actgrp_char", "copies", "n_duplicates")
@@ -90,7 +92,7 @@ def _place_copies(copies: DataFrame, rules: GradingRules) -> DataFrame:
     )
 
 
-def list_timeline(runs: DataFrame, rules: GradingRules) -> DataFrame:
+def spell_out_runs(runs: DataFrame, rules: GradingRules) -> DataFrame:
     """The timeline row by row, with the worst grade among the duplicates of the same time.
 
     That worst grade is shown for information; spreading uses each duplicate's own grade.

@@ -61,7 +61,6 @@ def count_lines(parsed: DataFrame) -> DataFrame:
     return aggregate(
         parsed,
         ["file_name"],
-        first_line_id="min(line_id)",
         **{f"n_{status}": f"count_if(line_status = '{status}')" for status in ("ok", *REJECTED)},
         n_skipped="count_if(line_status IN ('blank', 'header'))",
         first_time="min(start_time)",

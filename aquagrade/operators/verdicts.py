@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aquagrade.functions.grades import review_reason
 from aquagrade.operators.ordered import nulls_last, number_rows
 from aquagrade.operators.relational import aggregate, derive, join_on
-from aquagrade.rules import LETTER_GRADES, NEEDS_REVIEW
+from aquagrade.rules import LETTER_GRADES, NEEDS_REVIEW, POOR_GRADES
 
 _LETTERS = "".join(LETTER_GRADES)
 
@@ -55,6 +55,25 @@ def open_reviews(graded: DataFrame, verdicts: DataFrame) -> DataFrame:
     return queued.select("result_id", "sub_id", "queue_no", "start_time", "prelim_dql", "reason")
 
 
+def outcomes_by_reason(graded: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per reason for review, or none: its results, their verdicts, and how many were poor."""
+    judged = join_on(graded, verdicts, ["result_id"]).withColumns(
+        {
+            "reason": F.coalesce(review_reason(), F.lit("none")),
+            "is_poor": F.col("reviewed_dql").isin(*POOR_GRADES),
+        }
+    )
+    return aggregate(
+        judged,
+        ["reason"],
+        n_results="count(*)",
+        n_verdicts="count(is_poor)",
+        n_confirmed="count_if(reviewed_dql = prelim_dql)",
+        n_poor="count_if(is_poor)",
+        poor_share="try_divide(count_if(is_poor), count(is_poor))",
+    )
+
+
 def settle_grades(results: DataFrame, graded: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The results with the verdict or else the letter grade of the graded ones in agency_dql."""
     automatic = F.when(F.col("final_dql").isin(*LETTER_GRADES), F.col("final_dql"))

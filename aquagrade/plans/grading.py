@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from aquagrade.operators.anomalies import finalize_grades, review_columns
 from aquagrade.operators.members import (
     COHORT,
+    add_keys,
     attach_groups,
     pending_results,
     place_activities,
     place_results,
-    set_groups,
 )
 from aquagrade.operators.quality_control import cell_evidence, grade_cells, tally_cohorts
-from aquagrade.operators.relational import salt_hot_keys
+from aquagrade.operators.relational import keep_matching, salt_hot_keys
 from aquagrade.operators.resolution import cast_ballots, decide, group_offers
 from aquagrade.operators.timeline import duplicate_runs, grade_periods, mixed_seats
 from aquagrade.rules import DEFAULT_RULES, GradingRules
@@ -68,6 +68,19 @@ class GradingRun:
         for step in steps:
             setattr(self, step, materialize(getattr(self, step)))
 
+    def for_activities(self, rows: DataFrame, **tables: DataFrame) -> "GradingRun":
+        """A run that knows only the activities of some stored rows.
+
+        When those rows are few, the full tables are then scanned but never shuffled.
+        """
+        for name in ("activities", "memberships"):
+            tables[name] = keep_matching(self.table(name), rows, ["activity_id"])
+        return GradingRun(self.spark, self.source, self.rules, self.carry, **tables)
+
+    def for_results(self, results: DataFrame) -> "GradingRun":
+        """A run on a stored batch of results in place of the source's."""
+        return self.for_activities(results, results=results)
+
     @cached_property
     def pending(self) -> DataFrame:
         """The results that are to be graded."""
@@ -76,20 +89,15 @@ class GradingRun:
     @cached_property
     def activities(self) -> DataFrame:
         """The activities with their group sets."""
-        return place_activities(self.table("activities"), self.table("memberships"), self.rules)
-
-    @cached_property
-    def groups(self) -> DataFrame:
-        """The groups of each group set."""
-        return set_groups(self.table("memberships"), self.rules)
+        return place_activities(self.table("activities"), self.table("memberships"))
 
     def place(self) -> DataFrame:
         """The rows of `placed` without storing them, for a job that reads them only once."""
         return place_results(self.pending, self.activities)
 
-    def by_group(self, cohorts: DataFrame) -> DataFrame:
-        """Cohorts, once for each of their distinct groups."""
-        return attach_groups(cohorts, self.groups, self.rules)
+    def by_group(self, rows: DataFrame) -> DataFrame:
+        """Results or cohorts once for each of their distinct groups, with the keys of grading."""
+        return add_keys(attach_groups(rows, self.table("memberships"), self.rules), self.rules)
 
     def seat(self, placed: DataFrame) -> DataFrame:
         """The seats of the cohorts of `placed`, with their tallies."""

@@ -1,12 +1,14 @@
 """The steps of a grading run spelled out row by row, for people who check the work."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from aquagrade.operators.members import attach_memberships, name_groups, place_results
+from aquagrade.operators.members import COHORT, add_keys, attach_groups, place_results
+from aquagrade.operators.quality_control import mark_quality_control
 from aquagrade.operators.relational import join_on, repeat_rows
-from aquagrade.operators.reports import group_summary
+from aquagrade.operators.reports import count_by_group_set, group_summary
 from aquagrade.operators.resolution import push_group_grades
-from aquagrade.operators.timeline import spread_over_results
+from aquagrade.operators.timeline import spell_out_runs, spread_over_results
 from aquagrade.plans.grading import GradingRun
 from aquagrade.sources.scratch import materialize
 
@@ -17,19 +19,15 @@ APPLICABILITY_COLUMNS = (*_TIMELINE_ROW, "is_latest", "applicable_after")
 
 def list_members(run: GradingRun) -> DataFrame:
     """The pending results with their activity, once per membership."""
-    grouped = materialize(attach_memberships(run.activities, run.table("memberships")))
-    return repeat_rows(name_groups(place_results(run.pending, grouped), run.rules))
-
-
-def _graded_members(run: GradingRun, graded: DataFrame) -> DataFrame:
-    return name_groups(attach_memberships(graded, run.table("memberships")), run.rules)
+    grouped = materialize(attach_groups(run.activities, run.table("memberships"), run.rules))
+    return repeat_rows(add_keys(place_results(run.pending, grouped), run.rules))
 
 
 def list_graded_members(run: GradingRun) -> DataFrame:
     """The final grade of each result, once per membership."""
     result = ("result_id", "activity_id", "char_id", "sub_id")
     graded = materialize(run.graded.select(*result, "final_dql"))
-    return repeat_rows(_graded_members(run, graded)).select(*result, "group_id", "final_dql")
+    return repeat_rows(run.by_group(graded)).select(*result, "group_id", "final_dql")
 
 
 def list_pushed(run: GradingRun) -> DataFrame:
@@ -38,6 +36,22 @@ def list_pushed(run: GradingRun) -> DataFrame:
     return pushed.select("result_id", "actgrp_char", "group_dql", "copies")
 
 
+def list_mixed_members(run: GradingRun) -> DataFrame:
+    """Per mixed group and result: how often the grade Mixed reaches it, in timeline order."""
+    members = join_on(run.placed, run.mixed_seats, COHORT, "inner")
+    order = ("actgrp_char", "activity_id", "result_id")
+    listed = mark_quality_control(members, run.rules).selectExpr(
+        *order, "start_time", "prec_grade", "is_duplicate", "copies * mixed_cells AS copies"
+    )
+    return materialize(listed).orderBy(*map(F.asc_nulls_last, order))
+
+
+def list_timeline(run: GradingRun) -> DataFrame:
+    """The duplicates of each mixed group in sequence, with all that is worked out about them."""
+    run.store("runs")
+    return spell_out_runs(run.runs, run.rules)
+
+
 def list_spread(run: GradingRun) -> DataFrame:
     """Per mixed group, result and grade spread to it. The run must carry result_value."""
     spread = spread_over_results(run.placed, run.seats, run.periods)
@@ -68,9 +82,9 @@ def list_clean_results(run: GradingRun) -> DataFrame:
 
     The run must carry result_value and unit, and should have stored `graded`.
     """
-    clean = group_summary(run.graded, run.groups, run.rules).where("is_clean").select("group_id")
-    members = _graded_members(run, run.graded)
-    return repeat_rows(join_on(members, materialize(clean), ["group_id"], "left_semi")).select(
+    summary = group_summary(run.by_group(count_by_group_set(run.graded)))
+    clean = materialize(summary.where("is_clean").select("group_id"))
+    return repeat_rows(join_on(run.by_group(run.graded), clean, ["group_id"], "left_semi")).select(
         "group_id",
         "result_id",
         "activity_id",

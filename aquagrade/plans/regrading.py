@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 
 from aquagrade.operators.anomalies import finalize_grades, review_columns
 from aquagrade.operators.changes import invalid_changes, winning_changes
-from aquagrade.operators.members import COHORT, cohorts_in, pending_results, place_results
-from aquagrade.operators.quality_control import CELL, cell_evidence, grade_cells
-from aquagrade.operators.relational import join_on
+from aquagrade.operators.members import COHORT, cohorts_in, per_group_set
+from aquagrade.operators.quality_control import CELL, cell_evidence, grade_cells, tally_cohorts
+from aquagrade.operators.relational import join_on, keep_matching
 from aquagrade.operators.resolution import cast_ballots, decide, group_offers
 from aquagrade.operators.timeline import duplicate_runs, grade_periods, mixed_seats
 from aquagrade.plans.grading import GradingRun
+from aquagrade.session import in_parallel
 from aquagrade.sources.scratch import materialize
 from aquagrade.sources.target import Target
 
@@ -17,10 +18,10 @@ from aquagrade.sources.target import Target
 class LiveReview:
     """The review table of a run, with what is needed to update it from a log of changes.
 
-    An update regrades only the results that a change can reach: those that share a group key with
-    the changed result, before or after, or with a cell that falls back on its submission key.
-    Cells are regraded from cohort counts; no other result is sorted, resolved or written.
-    Activities, memberships and flags are taken to stand still.
+    An update recounts the cohorts that changed results leave or join, and grades the cells from
+    the stored counts. It then regrades the results that a change can reach: those that share a
+    group key with it, or with a cell that falls back on its submission key. All other results are
+    only scanned. Activities, memberships and flags are taken to stand still.
     """
 
     def __init__(self, run: GradingRun, target: Target) -> None:
@@ -29,14 +30,22 @@ class LiveReview:
         self.review = target.table("review_table", ["result_id"])
         self.first_grades = target.table("first_grades", ["result_id"])
         self.placed = target.table("placed_results", ["result_id"])
+        self.seats = target.table("review_seats", [*COHORT, "group_id"])
         self.applied = target.table("applied_changes", ["result_id"])
         self.quarantine = target.table("quarantined_changes", ["change_id"])
         run.check_inputs()
-        run.store("activities", "groups")
-        if not self.placed.exists():
-            graded = self.review.replace(run.review)
-            self.first_grades.replace(graded.select("result_id", "prelim_dql", "final_dql"))
-            self.placed.replace(run.placed)
+        if not self.first_grades.exists():
+            self._fill()
+
+    def _fill(self) -> None:
+        review = self.run.review
+        stored, *_ = in_parallel(
+            self.run.spark,
+            lambda: self.review.replace(review),
+            lambda: self.placed.replace(self.run.placed),
+            lambda: self.seats.replace(self.run.seats),
+        )
+        self.first_grades.replace(stored.select("result_id", "prelim_dql", "final_dql"))
 
     def apply(self, changes: DataFrame) -> None:
         """Apply any part of the log. Repeated changes and those older than applied ones do nothing.
@@ -44,48 +53,65 @@ class LiveReview:
         Each table is written before the one that tells what is still to do, so applying the same
         changes again after a stop ends in the same tables.
         """
-        self.quarantine.upsert(invalid_changes(changes))
-        winners = materialize(self._unapplied(winning_changes(changes)))
+        winners, _ = in_parallel(
+            self.run.spark,
+            lambda: materialize(self._unapplied(winning_changes(changes))),
+            lambda: self.quarantine.upsert(invalid_changes(changes)),
+        )
         if not winners.isEmpty():
             self._update_grades(winners)
         self.applied.upsert(winners.select("result_id", "changed_at", "change_id"))
 
+    def _unapplied(self, winners: DataFrame) -> DataFrame:
+        if not self.applied.exists():
+            return winners
+        applied = self.applied.read().selectExpr("result_id", "(changed_at, change_id) AS applied")
+        outdated = "(changed_at, change_id) <= applied"
+        relevant = applied.join(winners, "result_id", "left_semi")
+        return join_on(winners, relevant, ["result_id"], "left_anti", where=outdated)
+
     def _update_grades(self, winners: DataFrame) -> None:
         edited = winners.select("result_id")
-        surviving = pending_results(winners.where("change_op != 'D'"), self.run.rules)
-        arrived = materialize(
-            place_results(surviving.select(self.run.pending.columns), self.run.activities)
-        )
+        surviving = winners.where("change_op != 'D'")
         before = self.placed.read()
+        departed, arrived = in_parallel(
+            self.run.spark,
+            lambda: materialize(before.join(edited, "result_id", "left_semi")),
+            lambda: materialize(self.run.for_results(surviving).place()),
+        )
         after = before.join(edited, "result_id", "left_anti").unionByName(arrived)
-        moved = before.join(edited, "result_id", "left_semi").unionByName(arrived)
 
-        regraded = materialize(self._regrade_around(moved, after))
+        touched = materialize(self._seats_of(departed.unionByName(arrived)))
+        seats = self.seats.replace(self._recount(touched, after))
+        regraded = materialize(self._regrade_around(touched, after, seats))
         self.review.replace_within(edited.union(regraded.select("result_id")), regraded)
         self.placed.replace_within(edited, arrived)
 
-    def _unapplied(self, winners: DataFrame) -> DataFrame:
-        if not self.applied.exists():
-            return winners
-        applied = self.applied.read().selectExpr("result_id", "(changed_at, change_id) AS applied")
-        outdated = "(changed_at, change_id) <= applied"
-        return join_on(winners, applied, ["result_id"], "left_anti", where=outdated)
+    def _seats_of(self, moved: DataFrame) -> DataFrame:
+        """The seats, without their tallies, of the cohorts that the `moved` rows belong to."""
+        return self.run.for_activities(moved).by_group(per_group_set(moved, COHORT))
 
-    def _regrade_around(self, moved: DataFrame, placed: DataFrame) -> DataFrame:
-        """The review rows of all results of `placed` that the `moved` rows have a bearing on."""
-        run, rules = self.run, self.run.rules
-        seats = materialize(run.seat(placed))
-        cells = materialize(grade_cells(cell_evidence(seats), rules))
+    def _recount(self, touched: DataFrame, placed: DataFrame) -> DataFrame:
+        """All seats, with the `touched` ones counted afresh or, if they are now empty, left out."""
+        tallies = tally_cohorts(keep_matching(placed, touched, COHORT), self.run.rules)
+        recounted = join_on(touched, tallies.drop("activity_id"), COHORT, "inner")
+        untouched = join_on(self.seats.read(), touched, self.seats.keys, "left_anti")
+        return untouched.unionByName(recounted)
 
-        touched = materialize(run.by_group(moved.select(*COHORT).distinct()).select(*CELL))
-        submissions = touched.select("sub_char").distinct()
-        swayed = join_on(cells.where("by_fallback"), submissions, ["sub_char"], "left_semi")
-        cohorts = materialize(cohorts_in(seats, touched.union(swayed.select(*CELL))))
+    def _regrade_around(self, touched: DataFrame, placed: DataFrame, seats: DataFrame) -> DataFrame:
+        """The review rows of all results that the `touched` seats have a bearing on."""
+        rules = self.run.rules
+        cells = materialize(grade_cells(cell_evidence(seats), rules))
+        swayed = keep_matching(cells.where("by_fallback"), touched, ["sub_char"])
+        cohorts = materialize(cohorts_in(seats, touched.select(*CELL).union(swayed.select(*CELL))))
 
         voting = join_on(seats, cohorts, COHORT, "left_semi")
-        groups = voting.select("actgrp_char").distinct()
-        cells = materialize(join_on(cells, groups, ["actgrp_char"], "left_semi"))
-        periods = grade_periods(duplicate_runs(placed, mixed_seats(seats, cells), rules), rules)
-        ballots = cast_ballots(voting, group_offers(cells, periods))
-        preliminary = decide(join_on(placed, cohorts, COHORT, "left_semi"), ballots)
-        return review_columns(finalize_grades(preliminary, run.table("anomalies")))
+        reached, offering = in_parallel(
+            self.run.spark,
+            lambda: materialize(join_on(placed, cohorts, COHORT, "left_semi")),
+            lambda: materialize(keep_matching(cells, voting, ["actgrp_char"])),
+        )
+        periods = grade_periods(duplicate_runs(placed, mixed_seats(seats, offering), rules), rules)
+        preliminary = decide(reached, cast_ballots(voting, group_offers(offering, periods)))
+        flags = join_on(self.run.table("anomalies"), reached, ["result_id"], "left_semi")
+        return review_columns(finalize_grades(preliminary, flags))

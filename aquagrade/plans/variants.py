@@ -37,7 +37,8 @@ def compare_with_time_order(run: GradingRun) -> DataFrame:
     )
     shifted = differences(standard, timed, ["actgrp_char", "spread_dql"])
     cohorts = materialize(cohorts_in(run.seats, shifted))
-    placed, seats = (join_on(rows, cohorts, COHORT, "left_semi") for rows in (run.placed, run.seats))
+    placed = join_on(run.placed, cohorts, COHORT, "left_semi")
+    seats = join_on(run.seats, cohorts, COHORT, "left_semi")
     standard_ballots, timed_ballots = (
         cast_ballots(seats, group_offers(run.cell_grades, periods)) for periods in (standard, timed)
     )

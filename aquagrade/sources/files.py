@@ -1,5 +1,7 @@
 """Folder operations on any file system that the session's Hadoop configuration reaches."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -16,18 +18,20 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._path))
+    def names(self) -> Iterator[str]:
+        """The names in this folder, or a file's own name; none if it does not exist."""
+        if self.exists():
+            for entry in self._file_system.listStatus(self._path):
+                yield entry.getPath().getName()
 
     def create_empty(self) -> None:
         """Create an empty file, and fail if there already is one."""
         self._file_system.create(self._path, False).close()
 
     def create_temporary_folder(self) -> None:
-        """Create a folder that is deleted when the application ends."""
+        """Create a new folder that is deleted when the application ends."""
+        if self.exists():
+            raise FileExistsError(self._path.toString())
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
 

@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquagrade.operators.relational import differences, join_on, latest_per_key, union_all
+from aquagrade.operators.relational import (
+    differences,
+    join_on,
+    keep_matching,
+    latest_per_key,
+    union_all,
+)
 from aquagrade.sources.versions import VersionedFolder
 
 MAX_DELTAS = 12
@@ -59,7 +65,7 @@ class StoredTable:
         Only the differences are written: new and changed rows, and the keys that are gone.
         """
         if self.exists():
-            stored = join_on(self.read(), scope, scope.columns, "left_semi")
+            stored = keep_matching(self.read(), scope, scope.columns)
             self._add_delta(differences(stored, rows, self.keys))
         else:
             self.replace(rows)

@@ -1,9 +1,10 @@
 """Streams that watch sampling activities and their uploads."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aquagrade.operators import field_work, uploads
-from aquagrade.operators.relational import join_on
+from aquagrade.operators.relational import keep_matching
 from aquagrade.rules import DEFAULT_RULES, GradingRules
 from aquagrade.sources.target import Target
 from aquagrade.streaming.runner import CATCH_UP, Pacing, first_deliveries, read_stream, run_batches
@@ -17,11 +18,11 @@ def stream_weekly_duplicate_rate(
     pacing: Pacing = CATCH_UP,
     rules: GradingRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Keep each submission's duplicate rate in `weekly_rates`, so that gaps show within a season."""
+    """Keep each submission's duplicate rate in `weekly_rates`, to see gaps within a season."""
     weeks = field_work.tally_weeks(read_stream(spark, source, "activities", pacing), rules)
     outputs = Target(spark, target)
     table = outputs.table("weekly_rates", field_work.WEEK)
-    run_batches(weeks, table.upsert, "weekly_rates", outputs, pacing)
+    run_batches(weeks, lambda changed, _: table.upsert(changed), "weekly_rates", outputs, pacing)
     return table.read()
 
 
@@ -42,11 +43,10 @@ def stream_sampling_trips(
     stops = outputs.table("shift_stops", field_work.SHIFT_STOP)
     trips = outputs.table("trips", ["sub_id", "trip_start"])
 
-    def reassemble(changed: DataFrame) -> None:
+    def reassemble(changed: DataFrame, _batch_no: int) -> None:
         stops.upsert(changed)
-        touched = changed.select("sub_id").distinct()
-        history = join_on(stops.read(), touched, ["sub_id"], "left_semi")
-        trips.replace_within(touched, field_work.assemble_trips(history))
+        history = keep_matching(stops.read(), changed, ["sub_id"])
+        trips.replace_within(changed.select("sub_id"), field_work.assemble_trips(history))
 
     tallies = field_work.tally_shift_stops(activities, rules)
     run_batches(tallies, reassemble, "trips", outputs, pacing)
@@ -58,19 +58,18 @@ def stream_upload_receipts(
 ) -> DataFrame:
     """Sort landing lines into `accepted_lines` and `quarantined_lines`; give a receipt per file.
 
-    Each batch adds a partial receipt per file to `receipt_parts`. A line is in one batch only, so
-    a part's least line id identifies it when the batch is repeated.
+    Each batch adds a partial receipt per file to `receipt_parts`. A receipt is their sum.
     """
     lines = first_deliveries(read_stream(spark, source, "activity_uploads", pacing), ["line_id"])
     outputs = Target(spark, target)
     accepted = outputs.table("accepted_lines", ["line_id"])
     quarantine = outputs.table("quarantined_lines", ["line_id"])
-    parts = outputs.table("receipt_parts", ["first_line_id"])
+    parts = outputs.table("receipt_parts", ["batch_no", "file_name"])
 
-    def take_in(parsed: DataFrame) -> None:
+    def take_in(parsed: DataFrame, batch_no: int) -> None:
         accepted.upsert(uploads.accepted_lines(parsed))
         quarantine.upsert(uploads.rejected_lines(parsed))
-        parts.upsert(uploads.count_lines(parsed))
+        parts.upsert(uploads.count_lines(parsed).withColumn("batch_no", F.lit(batch_no)))
 
     run_batches(uploads.parse_lines(lines), take_in, "upload_receipts", outputs, pacing)
     return uploads.merge_receipts(parts.read())

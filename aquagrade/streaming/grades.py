@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from aquagrade.operators import field_work, quality_control
 from aquagrade.operators.anomalies import tally_flags, void_unknown
-from aquagrade.operators.members import COHORT, pending_results, place_results
-from aquagrade.operators.relational import join_on
+from aquagrade.operators.members import COHORT, pending_results
+from aquagrade.operators.relational import keep_matching
 from aquagrade.plans.grading import GradingRun
 from aquagrade.plans.regrading import LiveReview
 from aquagrade.rules import ANOMALY_CODES, ANOMALY_COUNTS, DEFAULT_RULES, GradingRules
@@ -33,7 +33,7 @@ def stream_review_table(
     changes = read_stream(spark, source, "result_changes", pacing)
     outputs = Target(spark, target)
     live = LiveReview(GradingRun(spark, source, rules, carry=REVIEW_CARRY), outputs)
-    run_batches(changes, live.apply, "review_table", outputs, pacing)
+    run_batches(changes, lambda batch, _: live.apply(batch), "review_table", outputs, pacing)
     return live.review.read()
 
 
@@ -47,32 +47,30 @@ def stream_group_grades(
 ) -> DataFrame:
     """Keep each cell's grade and duplicate counts in `group_grades` current while results arrive.
 
-    The stream's state is the tallies per cohort. A batch regrades the groups in which one of its
-    submission keys has a cell, since a new result can change no other.
+    Each batch adds its own tallies to `seat_parts`, where they are only ever summed. It regrades
+    the groups in which one of its submission keys has a cell, since it can change no other.
     """
     results = read_stream(spark, source, "results", pacing, GRADING_COLUMNS["results"])
     run = GradingRun(spark, source, rules)
-    run.store("activities", "groups")
     outputs = Target(spark, target)
-    seats = outputs.table("seats", [*COHORT, "group_id"])
+    seats = outputs.table("seat_parts", ["batch_no", *COHORT, "group_id"])
     grades = outputs.table("group_grades", quality_control.CELL)
 
-    def regrade(cohorts: DataFrame) -> None:
-        changed = run.by_group(cohorts)
-        seats.upsert(changed)
+    def regrade(arrived: DataFrame, batch_no: int) -> None:
+        batch = run.for_results(arrived)
+        added = materialize(batch.seat(batch.place()).withColumn("batch_no", F.lit(batch_no)))
+        seats.upsert(added)
         stored = seats.read()
-        reached = join_on(stored, changed.select("sub_char").distinct(), ["sub_char"], "left_semi")
+        reached = keep_matching(stored, added, ["sub_char"])
         groups = materialize(reached.select("actgrp_char").distinct())
         evidence = quality_control.cell_evidence(
-            join_on(stored, groups, ["actgrp_char"], "left_semi"),
+            keep_matching(stored, groups, ["actgrp_char"]),
             quality_control.submission_profile(stored),
         )
         regraded = quality_control.grade_cells(evidence, rules).drop("by_fallback")
         grades.replace_within(groups, regraded)
 
-    placed = place_results(pending_results(results, rules), run.activities)
-    tallies = quality_control.tally_cohorts(placed, rules)
-    run_batches(tallies, regrade, "group_grades", outputs, pacing)
+    run_batches(pending_results(results, rules), regrade, "group_grades", outputs, pacing)
     return grades.read()
 
 
@@ -86,7 +84,7 @@ def stream_anomaly_counts(
     )
     outputs = Target(spark, target)
     table = outputs.table("anomaly_counts", ["result_id"])
-    run_batches(counts, table.upsert, "anomaly_counts", outputs, pacing)
+    run_batches(counts, lambda changed, _: table.upsert(changed), "anomaly_counts", outputs, pacing)
     return table.read()
 
 
@@ -134,11 +132,10 @@ def stream_precision_drops(
     worst = outputs.table("worst_precision", [*series, "start_time"])
     drops = outputs.table("precision_drops", [*series, "start_time"])
 
-    def revise(changed: DataFrame) -> None:
+    def revise(changed: DataFrame, _batch_no: int) -> None:
         worst.upsert(changed)
-        touched = changed.select(*series).distinct()
-        history = join_on(worst.read(), touched, series, "left_semi")
-        drops.replace_within(touched, field_work.find_precision_drops(history))
+        history = keep_matching(worst.read(), changed, series)
+        drops.replace_within(changed.select(*series), field_work.find_precision_drops(history))
 
     tallies = field_work.tally_worst_precision(pending_results(results, rules), activities, rules)
     run_batches(tallies, revise, "precision_drops", outputs, pacing)

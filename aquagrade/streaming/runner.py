@@ -38,9 +38,10 @@ def read_stream(
     pacing: Pacing,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """A stream of the table `<folder>/<name>.parquet`, a single file or a folder that files join."""
+    """A stream of `<folder>/<name>.parquet`, which is one file or a folder that files join."""
     location = Location(spark, f"{folder}/{name}.parquet")
-    if not all(file.startswith(("_", ".")) for file in location.names()):
+    if any(not file.startswith(("_", ".")) for file in location.names()):
+        # A stream would read a missing column as null, so the files already there are checked.
         read_table(spark, folder, name, columns)
     # A file stream accepts a single file only as a pattern, which the braces make it.
     table = f"{{{name}.parquet}}" if location.is_file() else f"{name}.parquet"
@@ -54,8 +55,8 @@ def read_stream(
 
 def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key once. Copies are first dropped per input split, so a flood of them is shared out."""
-    per_split = stream.withColumn("_split", F.spark_partition_id()).dropDuplicates([*keys, "_split"])
-    return per_split.drop("_split").dropDuplicates(list(keys))
+    in_splits = stream.withColumn("_split", F.spark_partition_id())
+    return in_splits.dropDuplicates([*keys, "_split"]).drop("_split").dropDuplicates(list(keys))
 
 
 def run(writer: DataStreamWriter, name: str, target: Target, pacing: Pacing) -> None:
@@ -67,19 +68,19 @@ def run(writer: DataStreamWriter, name: str, target: Target, pacing: Pacing) ->
 
 def run_batches(
     stream: DataFrame,
-    apply: Callable[[DataFrame], None],
+    apply: Callable[[DataFrame, int], None],
     name: str,
     target: Target,
     pacing: Pacing,
 ) -> None:
-    """Pass the new or changed rows of each micro-batch to `apply`, which must be safe to repeat.
+    """Pass each batch's new or changed rows and its number to `apply`, which may be repeated.
 
     A batch is stored first, so that its state is updated once and `apply` works on an ordinary
     table of the job's session, with adaptive execution.
     """
 
-    def apply_stored(batch: DataFrame, _batch_id: int) -> None:
+    def apply_stored(batch: DataFrame, batch_no: int) -> None:
         with scratch_scope():
-            apply(materialize(batch, target.spark))
+            apply(materialize(batch, target.spark), batch_no)
 
     run(stream.writeStream.outputMode("update").foreachBatch(apply_stored), name, target, pacing)

@@ -17,7 +17,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
-            # A zone with daylight saving shows up any step that treats wall-clock times as instants.
+            # Daylight saving shows up any step that treats wall-clock times as instants.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
         }

@@ -31,9 +31,18 @@ AWKWARD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -9999.0, 1.2e-9, 9e
 # Hyphens and NA make different ids spell the same key: g + x-ec, g-x + ec; NA and null.
 _CHARS = ("ec", "ec", "ec", "do", "do", "x-ec", "NA", None)
 _SUBMISSIONS = ("0050", "0050", "0050", "0050-x", "01", "02", "03", "04", "NA", None, "～", "💧")
+_OTHER_STATUSES = ("Final",) * 6 + (None, "preliminary", " Preliminary", "Prelımınary")
+_ODD_VERDICTS = (None, "", " a ", "e", "\tA", "D", "AB")
 _FLAG_TYPES = tuple(kind for kinds in ANOMALY_CODES.values() for kind in kinds)
 _DATES = ("8/3/2019", "08/13/2019 10:30", "2/29/2020", "12/31/20190", "1/1/0001", "10/10/1582")
-_BAD_DATES = ("2/29/2019", "13/1/2019", "1/1/0000", "1/1/19", "2019-08-03", " 8/3/2019", "٨/٣/٢٠١٩", "")
+_BAD_DATES = ("2/29/2019", "13/1/2019", "1/1/0000", "1/1/19", " 8/3/2019", "٨/٣/٢٠١٩", "")
+_TABLES_WITH_REPEATS = (
+    "memberships",
+    "anomalies",
+    "result_changes",
+    "review_returns",
+    "activity_uploads",
+)
 
 # Half past two does not exist on this day in zones with North American daylight saving.
 _START = datetime(2020, 3, 8, 2, 30)
@@ -67,12 +76,13 @@ def messy_tables(seed: int, n_activities: int = 500) -> Tables:
     ids += [None, "new1", "new2", ids[0], ids[0], ids[0]] * (len(ids) // 40)
     for _ in range(2 * n_activities):
         kind = dice.rarely((None, "belowloq", "BelowLOQ ", "Other"), dice.choice(_FLAG_TYPES), 0.1)
-        tables.add("anomalies", result_id=dice.choice(ids), anomaly_type=kind, flagged_at=dice.time())
+        flagged = dice.choice(ids)
+        tables.add("anomalies", result_id=flagged, anomaly_type=kind, flagged_at=dice.time())
     for number in range(n_activities // 2):
         _add_feed_rows(tables, dice, number, ids, f"a{dice.randrange(n_activities + 50)}")
     _add_limits(tables)
 
-    for feed in ("memberships", "anomalies", "result_changes", "review_returns", "activity_uploads"):
+    for feed in _TABLES_WITH_REPEATS:
         tables.rows[feed] += dice.choices(tables.rows[feed], k=n_activities // 10)
     for rows in tables.rows.values():
         dice.shuffle(rows)
@@ -90,9 +100,7 @@ def _edited_fields(dice: _Dice, activity_id: str | None, is_qc: bool = False) ->
         "unit": dice.choice(AWKWARD_TEXT),
         "qc_orig_dql": dice.choice(("A", "A", "B", "C", "E", "", None)),
         "prec_grade": dice.rarely((None, "", "", "D", "N/A", "B ", "Anom", "a"), usual_grade),
-        "rslt_status": dice.rarely(
-            ("Final",) * 6 + (None, "preliminary", " Preliminary", "Prelımınary"), "Preliminary", 0.2
-        ),
+        "rslt_status": dice.rarely(_OTHER_STATUSES, "Preliminary", 0.2),
     }
 
 
@@ -141,7 +149,7 @@ def _add_feed_rows(tables: Tables, dice: _Dice, number: int, ids: list, activity
         result_id=dice.choice(ids),
         reviewer_id=dice.choice((1, 2, None)),
         decided_at=dice.time(),
-        reviewed_dql=dice.rarely((None, "", " a ", "e", "\tA", "D", "AB"), dice.choice("ABCE"), 0.3),
+        reviewed_dql=dice.rarely(_ODD_VERDICTS, dice.choice("ABCE"), 0.3),
         dql_cmt=dice.choice(AWKWARD_TEXT),
     )
     fields = [
@@ -163,7 +171,7 @@ def _add_feed_rows(tables: Tables, dice: _Dice, number: int, ids: list, activity
 
 
 def _add_limits(tables: Tables) -> None:
-    names = ("range_low", "range_high", "standard_low", "standard_high", "lenient_low", "lenient_high")
+    names = [f"{of}_{end}" for of in ("range", "standard", "lenient") for end in ("low", "high")]
     for char_id, kind, limit_a, limit_b, limits in (
         ("ec", "rel", 20.0, 50.0, (0.0, 15.0, 7.0, 12.0, 5.0, 14.0)),
         ("do", "abs", 1.0, 3.0, (None, math.nan, math.nan, 11.0, None, None)),

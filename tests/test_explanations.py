@@ -20,12 +20,14 @@ def test_every_named_cause_holds(spark, messy_dir):
     matches, received = (
         {tuple(row.values()) for row in run_sql(messy_dir, sql)} for sql in (MATCHES, RECEIVED)
     )
-    review = {row["result_id"]: row for row in run_sql(messy_dir, statement("grade_results_for_review"))}
+    stated = run_sql(messy_dir, statement("grade_results_for_review"))
+    review = {row["result_id"]: row for row in stated}
     explained = rows_of(explain_grades(spark, messy_dir))
     assert sorted(row["result_id"] for row in explained) == sorted(review)
     for row in explained:
         result, group, grade = row["result_id"], row["deciding_group"], row["prelim_dql"]
-        assert (grade, row["final_dql"]) == (review[result]["prelim_dql"], review[result]["final_dql"])
+        assert grade == review[result]["prelim_dql"]
+        assert row["final_dql"] == review[result]["final_dql"]
         assert row["explanation"].startswith("The preliminary grade is ")
         if row["basis"] == "own":
             assert (group, grade) == (None, review[result]["prec_grade"])

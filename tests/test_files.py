@@ -4,6 +4,7 @@ import csv
 import io
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from aquagrade.jobs import grading, stages
 from aquagrade.schemas import GRADING_COLUMNS, REVIEW, SchemaError
 from aquagrade.sources.csv_files import read_csv, write_csv, write_records
-from aquagrade.sources.readers import CatalogSource, CsvSource, FileSource, read_table
+from aquagrade.sources.readers import CatalogSource, CsvSource, FileSource, JdbcSource, read_table
 from aquagrade.statements import statement
 from tests.building import Tables
 from tests.comparing import assert_same_rows, published_csv, published_texts, rows_of, run_sql
@@ -30,7 +31,8 @@ def test_awkward_text_survives_csv(spark, tmp_path):
 def test_a_whole_table_survives_csv(spark, messy_dir, tmp_path):
     results = read_table(spark, messy_dir, "results")
     write_csv(results, str(tmp_path / "results.csv"), null_text="")
-    assert_same_rows(rows_of(read_table(spark, CsvSource(str(tmp_path)), "results")), rows_of(results))
+    back = read_table(spark, CsvSource(str(tmp_path)), "results")
+    assert_same_rows(rows_of(back), rows_of(results))
 
 
 def test_null_is_a_bare_na_and_numbers_have_no_exponent(spark, tmp_path):
@@ -51,7 +53,7 @@ def test_every_file_of_records_begins_with_the_header(spark, tmp_path, single_fi
     assert sorted(int(line) for lines in files for line in lines[1:]) == [*range(n_records)]
 
 
-def test_the_review_run_writes_its_three_files_and_a_rerun_replaces_them(spark, messy_dir, tmp_path):
+def test_grading_writes_its_three_files_and_a_rerun_replaces_them(spark, messy_dir, tmp_path):
     earlier = Tables()
     earlier.sample()
     grading.grade_results_for_review(spark, earlier.write(tmp_path / "earlier"), tmp_path)
@@ -111,8 +113,9 @@ def test_exports_are_graded_by_the_day_and_keep_their_time_text(spark, tmp_path)
 
 
 def test_an_export_without_a_required_column_stops_the_run(spark, tmp_path):
+    exports = write_exports(tmp_path, memberships_header="activity_id,team")
     with pytest.raises(SchemaError, match="group_id is missing"):
-        grading.grade_csv_exports(spark, write_exports(tmp_path, "activity_id,team"), tmp_path / "out")
+        grading.grade_csv_exports(spark, exports, tmp_path / "out")
     assert not (tmp_path / "out").exists()
 
 
@@ -122,7 +125,8 @@ def test_a_faulty_schema_stops_the_run_before_it_writes(spark, messy_dir, tmp_pa
         if name == "anomalies":
             table = table.drop("anomaly_type").withColumn("result_id", F.lit(1))
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
-    with pytest.raises(SchemaError, match="result_id is int, expected string; anomaly_type is missing"):
+    faults = "result_id is int, expected string; anomaly_type is missing"
+    with pytest.raises(SchemaError, match=faults):
         grading.grade_results_for_review(spark, tmp_path, tmp_path / "out")
     assert not (tmp_path / "out").exists()
 
@@ -135,3 +139,18 @@ def test_orc_files_and_catalog_tables_serve_as_sources(spark, messy_dir, tmp_pat
     expected = run_sql(messy_dir, statement("anomaly_counts"))
     for source in (FileSource(str(tmp_path), "orc"), CatalogSource("global_temp")):
         assert_same_rows(rows_of(stages.anomaly_counts(spark, source)), expected)
+
+
+def test_a_database_table_is_asked_for_in_its_slices(spark, messy_dir):
+    # The address is made up, and the mock stands in for the database.
+    session = Mock()
+    session.read.jdbc.return_value = read_table(spark, messy_dir, "results")
+    slices = ["result_id < '5'", "result_id >= '5'"]
+    source = JdbcSource("jdbc:example:monitoring", {"user": "grader"}, {"results": slices})
+    assert read_table(session, source, "results", ["char_id"]).columns == ["char_id"]
+    session.read.jdbc.assert_called_once_with(
+        "jdbc:example:monitoring",
+        "results",
+        predicates=slices,
+        properties={"preferTimestampNTZ": "true", "user": "grader"},
+    )

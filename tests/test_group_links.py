@@ -70,7 +70,8 @@ def check_reach(spark, folder: str) -> None:
             if row["activity_type"] in ("QFQMR", "QLQD") and row["prec_grade"] in ("C", "E"):
                 sources.add(row["actgrp_char"])
     links = [pair for keys in keys_of.values() for pair in combinations(keys, 2)]
-    expected = [(key, *label, len(results_of[key])) for key, label in search(links, sources).items()]
+    reached = search(links, sources)
+    expected = [(key, *label, len(results_of[key])) for key, label in reached.items()]
     found = [tuple(row.values()) for row in rows_of(failed_duplicate_reach(spark, folder))]
     assert max(row[1] for row in expected) > 1
     assert sorted(found) == sorted(expected)

@@ -31,10 +31,9 @@ def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
         (predict_duplicate_failure, "sf0.1", 0.6),
     ],
 )
-def test_held_out_accuracy_is_reached_and_reported(spark, data_dir, tmp_path, job, scale, least_area):
+def test_held_out_accuracy_is_met_and_reported(spark, data_dir, tmp_path, job, scale, least_area):
     scored = job(spark, data_dir / scale, tmp_path).toArrow().to_pandas()
     area = area_under_roc(scored.iloc[:, 1], scored["score"])
-    print(job.__name__, scale, area)
     assert scored["result_id"].is_unique
     assert scored["score"].between(0, 1).all()
     assert area >= least_area
@@ -60,7 +59,7 @@ def test_scores_do_not_depend_on_the_grades_being_predicted(spark, tmp_path, job
     before, after = in_parallel(spark, lambda: job(spark, original), lambda: job(spark, swapped))
     outcome = before.columns[1]
     assert lookup(before, "result_id", outcome) != lookup(after, "result_id", outcome)
-    assert lookup(before, "result_id", "score") == pytest.approx(lookup(after, "result_id", "score"))
+    assert lookup(before, "result_id", "score") == lookup(after, "result_id", "score")
 
 
 def test_without_training_examples_the_score_is_even(spark, tmp_path):
@@ -82,15 +81,16 @@ def test_clusters_explain_most_of_the_variation(spark, data_dir, scale):
     rows = cluster_submission_quality(spark, data_dir / scale).toArrow().to_pandas()
     points = rows[list(PRACTICE)]
     within = ((points - points.groupby(rows["cluster_no"]).transform("mean")) ** 2).sum().sum()
-    print(scale, within / ((points - points.mean()) ** 2).sum().sum())
     assert set(rows["cluster_no"]) == {0, 1, 2, 3}
     assert within <= 0.25 * ((points - points.mean()) ** 2).sum().sum()
 
 
 def test_a_submission_is_described_by_its_graded_duplicates(spark, tmp_path):
     tables = Tables()
-    for kind, grade in [*(("QLQD", x) for x in ("A", "B", "C", "E", "D", None)), ("FM", "A"), (None, "")]:
-        tables.sample(kind=kind, grade=grade, status="Final")
+    for grade in ("A", "B", "C", "E", "D", None):
+        tables.sample(kind="QLQD", grade=grade, status="Final")
+    tables.sample(kind="FM", grade="A")
+    tables.sample(kind=None)
     tables.sample(sub="no duplicates")
     tables.sample(kind="QLQD", grade="A", sub=None)
     (row,) = rows_of(cluster_submission_quality(spark, tables.write(tmp_path)))

@@ -56,7 +56,8 @@ def test_upserts_match_null_keys_and_are_folded_in_time(spark, table, monkeypatc
 
 
 def test_replacing_a_part_writes_only_its_differences(spark, table):
-    table.replace(frame(spark, "('a', 1, 'same'), ('a', 2, 'old'), ('a', 3, 'gone'), ('b', 1, 'far')"))
+    before = "('a', 1, 'same'), ('a', 2, 'old'), ('a', 3, 'gone'), ('b', 1, 'far')"
+    table.replace(frame(spark, before))
     rows = frame(spark, "('a', 1, 'same'), ('a', 2, NULL), ('a', 4, 'new')")
     table.replace_within(rows.select("site"), rows)
     assert content(table) == [("a", 1, "same"), ("a", 2, None), ("a", 4, "new"), ("b", 1, "far")]

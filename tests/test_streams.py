@@ -20,7 +20,7 @@ from tests.messy import messy_tables
 # Per stream: the tables that it follows, and the output after whose second write it crashes.
 STREAMS = {
     "stream_review_table": (["result_changes"], "review_table"),
-    "stream_group_grades": (["results"], "seats"),
+    "stream_group_grades": (["results"], "seat_parts"),
     "stream_anomaly_counts": (["anomalies"], "anomaly_counts"),
     "stream_review_alerts": (["results", "anomalies"], None),
     "stream_precision_drops": (["results"], "worst_precision"),

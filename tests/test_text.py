@@ -22,8 +22,8 @@ def numbers(spark) -> list[dict]:
     values += [round(dice.uniform(-1e4, 1e4), dice.randrange(-3, 5)) for _ in range(3000)]
     values += [1e-3, 1e7, 1e15, 2.0**63, 1e23, 0.9999999999999999, 1234567890123445.0]
     normal = [(x,) for x in values if math.isfinite(x) and abs(x) >= sys.float_info.min]
-    frame = spark.createDataFrame(normal, "x double")
-    return rows_of(frame.withColumns({"plain": plain_decimal("x"), "rounded": rounded_decimal("x")}))
+    texts = {"plain": plain_decimal("x"), "rounded": rounded_decimal("x")}
+    return rows_of(spark.createDataFrame(normal, "x double").withColumns(texts))
 
 
 def test_plain_decimals_read_back_exactly(numbers):
@@ -39,8 +39,9 @@ def test_rounded_decimals_have_fifteen_correctly_rounded_digits(numbers):
 
 def test_special_numbers(spark):
     values = [(x,) for x in (None, math.nan, math.inf, -math.inf, 0.0, -0.0)]
-    frame = spark.createDataFrame(values, "x double").select(plain_decimal("x"), rounded_decimal("x"))
-    plain, rounded = zip(*frame.collect(), strict=True)
+    frame = spark.createDataFrame(values, "x double")
+    texts = frame.select(plain_decimal("x"), rounded_decimal("x"))
+    plain, rounded = zip(*texts.collect(), strict=True)
     assert plain == (None, "NaN", "Inf", "-Inf", "0", "-0")
     assert rounded == (None, None, "Inf", "-Inf", "0", "0")
 
@@ -60,5 +61,5 @@ def test_start_times_keep_the_date_only(spark):
 def test_very_long_upload_lines_are_parsed_whole(spark):
     text = 'x",' * 200_000
     line = '"{}",s,FM,8/3/2013,7'.format(text.replace('"', '""'))
-    lines = spark.createDataFrame([(line,), (line[1:],)], "raw_line string")
-    assert lookup(parse_lines(lines), "line_status", "activity_id") == {"ok": text, "malformed": None}
+    parsed = parse_lines(spark.createDataFrame([(line,), (line[1:],)], "raw_line string"))
+    assert lookup(parsed, "line_status", "activity_id") == {"ok": text, "malformed": None}

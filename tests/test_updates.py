@@ -1,4 +1,4 @@
-"""Jobs that keep stored tables: loads in pieces, in any order and repeated, end in the same rows."""
+"""Stored tables end the same when loads come in pieces, in any order or repeated."""
 
 from functools import partial
 
