@@ -18,7 +18,7 @@ HASHED_FEATURES = 2**16
 MAX_ITERATIONS = 25
 
 # The ridge penalty on the summed loss. It pulls categories with few examples towards no effect.
-PENALTY = 3.0
+PENALTY = 10.0
 
 
 def learn_and_score(examples: DataFrame, features: Sequence[str], target: Target) -> DataFrame:

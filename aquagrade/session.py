@@ -22,14 +22,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Joins whose smaller side proves to have small partitions hash it instead of sorting both.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Parquet is far smaller on disk than in memory, which would let large tables be broadcast.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # A run generates several hundred classes, and every micro-batch needs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "3000",
-    # No stream drops late rows, so state never expires and has to live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Recording the Python call site of every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -51,6 +47,11 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [outcome.result() for outcome in started]
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,8 @@
 """Opening input tables as streams, and running a stream into stored tables."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aquagrade.schemas import declared_schema
+from aquagrade.session import is_local
 from aquagrade.sources.files import Location
 from aquagrade.sources.readers import read_table
 from aquagrade.sources.scratch import materialize, scratch_scope
 from aquagrade.sources.target import Target
 
+# No stream drops late rows, so state never expires and has to live off the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pacing:
@@ -62,8 +76,31 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 def run(writer: DataStreamWriter, name: str, target: Target, pacing: Pacing) -> None:
     """Run a stream to its end, keeping its progress and state under `name` in `target`."""
     trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
-    checkpoint = f"{target.path}/checkpoints/{name}"
-    writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
+    writer = writer.option("checkpointLocation", f"{target.path}/checkpoints/{name}")
+    with _state_settings(target.spark):
+        query = writer.trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open; a starting stream copies them."""
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def run_batches(

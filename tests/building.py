@@ -20,7 +20,9 @@ def add_file(folder: Path | str, table: str, rows: list[dict]) -> None:
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table]))
-    pq.write_table(content, path / f"{uuid.uuid4().hex}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(content, path / ".arriving")
+    (path / ".arriving").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 class Tables:

@@ -5,22 +5,9 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from aquagrade.jobs.screening import approx_ambient_percentiles, approx_flagged_results
-from aquagrade.statements import expand
+from aquagrade.statements import statement
 from tests.comparing import rows_of, run_sql
 
-AMBIENT_VALUES = expand("""
-    SELECT char_id, list(result_value ORDER BY result_value) AS ambient
-    FROM ${routine_measurements}
-    WHERE rslt_status = 'Final' AND agency_dql IN ('A', 'B')
-    GROUP BY char_id""")
-
-FLAGGED_RESULTS = """
-    SELECT ['type_year', 'type', 'year', 'all'][grouping(anomaly_type, flag_year) + 1] AS grain,
-           anomaly_type, flag_year, count(*) AS n_flags, count(DISTINCT result_id) AS n_results
-    FROM (SELECT *, year(flagged_at) AS flag_year FROM anomalies)
-    WHERE result_id IS NOT NULL AND anomaly_type IS NOT NULL AND flagged_at IS NOT NULL
-    GROUP BY CUBE (anomaly_type, flag_year)"""
-
 
 @pytest.fixture(params=["supplied", "messy"])
 def folder(request, data_dir, messy_dir) -> str:
@@ -28,7 +15,8 @@ def folder(request, data_dir, messy_dir) -> str:
 
 
 def test_ambient_cutoffs_are_values_of_about_the_right_rank(spark, folder):
-    ambient = {row["char_id"]: row["ambient"] for row in run_sql(folder, AMBIENT_VALUES)}
+    stated = run_sql(folder, statement("ambient_values"))
+    ambient = {row["char_id"]: row["ambient"] for row in stated}
     rows = rows_of(approx_ambient_percentiles(spark, folder))
     assert sorted((row["char_id"], row["pct"]) for row in rows) == [
         (char_id, pct) for char_id in sorted(ambient) for pct in (1, 5, 50, 95, 99)
@@ -45,6 +33,6 @@ def test_flagged_results_are_within_five_percent(spark, folder):
     def by_subtotal(rows: list[dict]) -> dict[tuple, int]:
         return {tuple(row.values())[:-1]: tuple(row.values())[-1] for row in rows}
 
-    exact = by_subtotal(run_sql(folder, FLAGGED_RESULTS))
+    exact = by_subtotal(run_sql(folder, statement("exact_flagged_results")))
     estimated = by_subtotal(rows_of(approx_flagged_results(spark, folder)))
     assert estimated == pytest.approx(exact, rel=0.05, abs=2)

@@ -1,24 +1,15 @@
 """Explanations name groups, duplicates and submissions that really decided the grade."""
 
 from aquagrade.jobs.diagnostics import explain_grades
-from aquagrade.statements import expand, statement
+from aquagrade.statements import statement
 from tests.building import Tables, day
 from tests.comparing import lookup, rows_of, run_sql
 
-MATCHES = expand("""
-    SELECT DISTINCT m.result_id, group_id, d.result_id AS duplicate, d.prec_grade
-    FROM ${member_rows} m JOIN ${duplicate_applicability} d USING (actgrp_char)
-    WHERE (m.start_time <= d.start_time AND (position_no = 1 OR applicable_after IS NULL))
-       OR m.start_time > applicable_after OR (m.start_time > d.start_time AND is_latest)""")
-
-RECEIVED = expand("""
-    SELECT DISTINCT result_id, group_id, nullif(g.sub_char, m.sub_char) AS other, group_dql
-    FROM ${member_rows} m JOIN ${group_grades} g USING (actgrp_char)""")
-
 
 def test_every_named_cause_holds(spark, messy_dir):
     matches, received = (
-        {tuple(row.values()) for row in run_sql(messy_dir, sql)} for sql in (MATCHES, RECEIVED)
+        {tuple(row.values()) for row in run_sql(messy_dir, statement(name))}
+        for name in ("covering_duplicates", "received_cell_grades")
     )
     stated = run_sql(messy_dir, statement("grade_results_for_review"))
     review = {row["result_id"]: row for row in stated}

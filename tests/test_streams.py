@@ -1,6 +1,8 @@
 """Streams end in the stated rows however their input is cut up, and wherever they are stopped."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -86,3 +88,31 @@ def test_each_uploaded_line_is_stored_once(followed, messy_dir, table, statuses)
     assert sorted(row["line_id"] for row in stored) == sorted(
         line["line_id"] for line in lines if line["line_status"] in statuses
     )
+
+
+def test_state_defaults_apply_to_the_stream_and_leave_the_session_as_it_was(
+    spark, messy_dir, tmp_path
+):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    before = session.conf.getAll
+    JOBS["stream_anomaly_counts"](session, messy_dir, tmp_path)
+    assert session.conf.getAll == before
+    state = tmp_path / "checkpoints/anomaly_counts/state/0"
+    assert len(list(state.glob("*/1.changelog"))) == spark.sparkContext.defaultParallelism
+
+
+def test_a_paced_stream_waits_for_files_until_it_is_stopped(spark, tmp_path):
+    (tmp_path / "anomalies.parquet").mkdir()
+    table = Target(spark, tmp_path).table("anomaly_counts", ["result_id"])
+    with ThreadPoolExecutor(1) as pool:
+        pacing = Pacing(interval="1 second")
+        job = pool.submit(JOBS["stream_anomaly_counts"], spark, tmp_path, tmp_path, pacing=pacing)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            add_file(tmp_path, "anomalies", [{"result_id": "r", "anomaly_type": "BelowLOQ"}])
+            while query.isActive and not table.exists():
+                query.processAllAvailable()
+            query.stop()
+        assert [row["anom_below_loq"] for row in rows_of(job.result())] == [1]
