@@ -59,17 +59,19 @@ def salt_hot_keys(stored: DataFrame, keys: Sequence[str], row_id: str) -> DataFr
     """
     n_rows = stored.count()
     piece_rows = rows_per_piece(stored.sparkSession, n_rows)
+    if n_rows <= piece_rows:
+        return derive(stored, salt="0")
+
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot = []
-    if n_rows > piece_rows:
-        per_piece = min(_SAMPLES_PER_PIECE, piece_rows)
-        sample = stored.sample(per_piece / piece_rows, seed=0).selectExpr(f"{key_hash} AS key")
-        sizes = aggregate(sample, ["key"], pieces=f"ceil(count(*) / {per_piece})")
-        hot = sizes.where("pieces > 1").orderBy(F.desc("pieces")).take(MAX_PIECES)
+    per_piece = min(_SAMPLES_PER_PIECE, piece_rows)
+    sample = stored.sample(per_piece / piece_rows, seed=0).selectExpr(f"{key_hash} AS key")
+    sizes = aggregate(sample, ["key"], pieces=f"ceil(count(*) / {per_piece})")
+    hot = sizes.where("pieces > 1").orderBy(F.desc("pieces")).take(MAX_PIECES)
     if not hot:
         return derive(stored, salt="0")
-    is_hot = f"{key_hash} IN ({', '.join(f'{row.key}L' for row in hot)})"
-    return derive(stored, salt=f"if({is_hot}, pmod(hash({row_id}), {hot[0].pieces}), 0)")
+    is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key, _ in hot)})"
+    pieces = f"map({', '.join(f'{key}L, {n}' for key, n in hot)})[{key_hash}]"
+    return derive(stored, salt=f"if({is_hot}, pmod(hash({row_id}), {pieces}), 0)")
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], **figures: str) -> DataFrame:

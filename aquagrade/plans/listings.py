@@ -1,5 +1,7 @@
 """The steps of a grading run spelled out row by row, for people who check the work."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,17 @@ from aquagrade.sources.scratch import materialize
 _TIMELINE_ROW = ("actgrp_char", "position_no", "result_id", "start_time", "prec_grade")
 TIMELINE_COLUMNS = (*_TIMELINE_ROW, "latest_time", "is_latest", "worst_same_time")
 APPLICABILITY_COLUMNS = (*_TIMELINE_ROW, "is_latest", "applicable_after")
+_RELEASED_COLUMNS = (
+    "group_id",
+    "result_id",
+    "activity_id",
+    "char_id",
+    "sub_id",
+    "start_time",
+    "result_value",
+    "unit",
+    "final_dql",
+)
 
 
 def list_members(run: GradingRun) -> DataFrame:
@@ -25,9 +38,8 @@ def list_members(run: GradingRun) -> DataFrame:
 
 def list_graded_members(run: GradingRun) -> DataFrame:
     """The final grade of each result, once per membership."""
-    result = ("result_id", "activity_id", "char_id", "sub_id")
-    graded = materialize(run.graded.select(*result, "final_dql"))
-    return repeat_rows(run.by_group(graded)).select(*result, "group_id", "final_dql")
+    shown = ("result_id", "activity_id", "char_id", "sub_id", "group_id", "final_dql")
+    return _once_per_membership(run.by_group(run.graded), shown)
 
 
 def list_pushed(run: GradingRun) -> DataFrame:
@@ -84,14 +96,9 @@ def list_clean_results(run: GradingRun) -> DataFrame:
     """
     summary = group_summary(run.by_group(count_by_group_set(run.graded)))
     clean = materialize(summary.where("is_clean").select("group_id"))
-    return repeat_rows(join_on(run.by_group(run.graded), clean, ["group_id"], "left_semi")).select(
-        "group_id",
-        "result_id",
-        "activity_id",
-        "char_id",
-        "sub_id",
-        "start_time",
-        "result_value",
-        "unit",
-        "final_dql",
-    )
+    released = join_on(run.by_group(run.graded), clean, ["group_id"], "left_semi")
+    return _once_per_membership(released, _RELEASED_COLUMNS)
+
+
+def _once_per_membership(members: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return repeat_rows(materialize(members.select(*columns, "copies"))).select(*columns)

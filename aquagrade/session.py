@@ -14,27 +14,44 @@ T = TypeVar("T")
 MAX_PIECES = 20_000
 _PIECES_PER_PARTITION = 8
 
-RECOMMENDED_SETTINGS = {
+# Settings that Spark only takes when the application starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A run generates several hundred classes, and every micro-batch needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    # Recording the Python call site of every expression makes building a plan much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has made another choice.
+QUERY_DEFAULTS = {
     # Joins that are not salted leave hot keys to adaptive execution, which splits them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Joins whose smaller side proves to have small partitions hash it instead of sorting both.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Parquet is far smaller on disk than in memory, which would let large tables be broadcast.
     "spark.sql.sources.fileCompressionFactor": "8",
-    # A run generates several hundred classes, and every micro-batch needs the same ones again.
-    "spark.sql.codegen.cache.maxEntries": "3000",
-    # Recording the Python call site of every expression makes building a plan much slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session; `settings` add to and override the recommended ones."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("aquagrade").config(map=merged).getOrCreate()
+    """Get or create a session that suits these jobs; `settings` go before all others."""
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("aquagrade").config(map=chosen).getOrCreate()
+    fill_in_settings(spark, QUERY_DEFAULTS)
+    return spark
+
+
+def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the defaults whose settings the session leaves open, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aquagrade.schemas import declared_schema
-from aquagrade.session import is_local
+from aquagrade.session import fill_in_settings, is_local
 from aquagrade.sources.files import Location
 from aquagrade.sources.readers import read_table
 from aquagrade.sources.scratch import materialize, scratch_scope
@@ -93,13 +93,11 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
         # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+        filled_in = fill_in_settings(spark, defaults)
         try:
             yield
         finally:
-            for name in unset:
+            for name in filled_in:
                 spark.conf.unset(name)
 
 
