@@ -48,10 +48,22 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# Jobs that write outputs, but return a report that is not among those.
+_RETURN_A_REPORT = (
+    grading.export_check_tables,
+    grading.row_reconciliation,
+    diagnostics.input_integrity_report,
+    updates.regrade_after_changes,
+    screening.screen_and_grade,
+)
+
 
 def _read_rules(path: str) -> GradingRules:
-    settings = json.loads(Path(path).read_text())
-    return GradingRules(**{k: tuple(v) if isinstance(v, list) else v for k, v in settings.items()})
+    try:
+        given = dict(json.loads(Path(path).read_text()))
+        return GradingRules(**{k: tuple(v) if isinstance(v, list) else v for k, v in given.items()})
+    except (OSError, TypeError, ValueError) as fault:
+        raise argparse.ArgumentTypeError(str(fault)) from fault
 
 
 # How a job's keyword parameter is given on the command line, by the parameter's type.
@@ -87,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. One that has no outputs of its own gets its rows written as CSV."""
+    """Run one job. Rows that it returns without storing them are written as CSV under its name."""
     options = vars(_parser().parse_args(argv))
     name, source, target = (options.pop(key) for key in ("job", "source", "target"))
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -95,6 +107,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job, spark = JOBS[name], build_session()
     if "target" in inspect.signature(job).parameters:
-        job(spark, source, target, **options)
-    else:
-        Target(spark, target).publish_csv(name, job(spark, source, **options))
+        options["target"] = target
+    rows = job(spark, source, **options)
+    if "target" not in options or job in _RETURN_A_REPORT:
+        Target(spark, target).publish_csv(name, rows)

@@ -26,7 +26,7 @@ def predict_review_downgrade(
 ) -> DataFrame:
     """Learn from earlier verdicts which results get graded C or E, and score the later verdicts.
 
-    Stores the `model`, and its area under the ROC curve in `evaluation`.
+    Stores the `model`, its `scores`, and their area under the ROC curve in `evaluation`.
     """
     verdicts = latest_verdicts(check_returns(read_table(spark, source, "review_returns")))
     judged = read_table(spark, source, "results").join(verdicts, "result_id")
@@ -52,7 +52,7 @@ def predict_duplicate_failure(
 ) -> DataFrame:
     """Learn from earlier duplicates under which conditions they miss A, and score the later ones.
 
-    Stores the `model`, and its area under the ROC curve in `evaluation`.
+    Stores the `model`, its `scores`, and their area under the ROC curve in `evaluation`.
     """
     graded = read_table(spark, source, "results").where(F.col("prec_grade").isin(*LETTER_GRADES))
     dated = read_table(spark, source, "activities").where("start_time IS NOT NULL")

@@ -28,7 +28,8 @@ def learn_and_score(examples: DataFrame, features: Sequence[str], target: Target
     """
     examples = materialize(examples)
     path = target.folder("model").publish(train(examples.where("is_training"), features).save)
-    scored = materialize(score(PipelineModel.load(path), examples.where("NOT is_training")))
+    scores = score(PipelineModel.load(path), examples.where("NOT is_training"))
+    scored = target.table("scores", ["result_id"]).replace(scores)
     target.publish_csv("evaluation", evaluate(scored))
     return scored
 

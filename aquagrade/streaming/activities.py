@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aquagrade.operators import field_work, uploads
 from aquagrade.operators.relational import keep_matching
 from aquagrade.rules import DEFAULT_RULES, GradingRules
+from aquagrade.session import in_parallel
 from aquagrade.sources.target import Target
 from aquagrade.streaming.runner import CATCH_UP, Pacing, first_deliveries, read_stream, run_batches
 
@@ -56,7 +57,7 @@ def stream_sampling_trips(
 def stream_upload_receipts(
     spark: SparkSession, source: str, target: str | None = None, *, pacing: Pacing = CATCH_UP
 ) -> DataFrame:
-    """Sort landing lines into `accepted_lines` and `quarantined_lines`; give a receipt per file.
+    """Sort landing lines into `accepted_lines` and `quarantined_lines`, with `receipts` by file.
 
     Each batch adds a partial receipt per file to `receipt_parts`. A receipt is their sum.
     """
@@ -65,11 +66,17 @@ def stream_upload_receipts(
     accepted = outputs.table("accepted_lines", ["line_id"])
     quarantine = outputs.table("quarantined_lines", ["line_id"])
     parts = outputs.table("receipt_parts", ["batch_no", "file_name"])
+    receipts = outputs.table("receipts", ["file_name"])
 
     def take_in(parsed: DataFrame, batch_no: int) -> None:
-        accepted.upsert(uploads.accepted_lines(parsed))
-        quarantine.upsert(uploads.rejected_lines(parsed))
-        parts.upsert(uploads.count_lines(parsed).withColumn("batch_no", F.lit(batch_no)))
+        counts = uploads.count_lines(parsed).withColumn("batch_no", F.lit(batch_no))
+        in_parallel(
+            spark,
+            lambda: accepted.upsert(uploads.accepted_lines(parsed)),
+            lambda: quarantine.upsert(uploads.rejected_lines(parsed)),
+            lambda: parts.upsert(counts),
+        )
+        receipts.upsert(uploads.merge_receipts(keep_matching(parts.read(), parsed, ["file_name"])))
 
     run_batches(uploads.parse_lines(lines), take_in, "upload_receipts", outputs, pacing)
-    return uploads.merge_receipts(parts.read())
+    return receipts.read()
