@@ -28,6 +28,8 @@ def join_on(
 
     The keys must have the same types on both sides. `where` is a further SQL join condition.
     """
+    if unlike := [key for key in keys if left.schema[key].dataType != right.schema[key].dataType]:
+        raise TypeError(f"keys of different types would hash differently: {', '.join(unlike)}")
     key_hash = f"xxhash64({', '.join(keys)})"
     renamed = {key: f"_right_{key}" for key in keys}
     right = right.selectExpr(

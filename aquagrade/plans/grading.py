@@ -1,7 +1,7 @@
 """One grading run, from the four input tables to the review table."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,8 @@ from aquagrade.operators.relational import keep_matching, salt_hot_keys
 from aquagrade.operators.resolution import cast_ballots, decide, group_offers
 from aquagrade.operators.timeline import duplicate_runs, grade_periods, mixed_seats
 from aquagrade.rules import DEFAULT_RULES, GradingRules
-from aquagrade.schemas import GRADING_COLUMNS, TABLES
+from aquagrade.schemas import GRADING_COLUMNS, REVIEW_CARRY, TABLES
+from aquagrade.session import in_parallel
 from aquagrade.sources.readers import Source, read_table
 from aquagrade.sources.scratch import materialize
 
@@ -60,8 +61,8 @@ class GradingRun:
 
     def check_inputs(self) -> None:
         """Open all four tables, so that a faulty schema stops the run before any step starts."""
-        for name in GRADING_COLUMNS:
-            self.table(name)
+        if unopened := [name for name in GRADING_COLUMNS if name not in self._tables]:
+            in_parallel(self.spark, *(partial(self.table, name) for name in unopened))
 
     def store(self, *steps: str) -> None:
         """Compute further steps once, ahead of a job that reads them several times."""
@@ -151,7 +152,9 @@ class GradingRun:
 
     @cached_property
     def review(self) -> DataFrame:
-        """The review table. The run must carry `schemas.REVIEW_CARRY`."""
+        """The review table."""
+        if not set(REVIEW_CARRY) <= set(self.carry):
+            raise ValueError("the review table needs a run with carry=schemas.REVIEW_CARRY")
         return review_columns(self.graded)
 
 

@@ -21,7 +21,7 @@ class LiveReview:
     An update recounts the cohorts that changed results leave or join, and grades the cells from
     the stored counts. It then regrades the results that a change can reach: those that share a
     group key with it, or with a cell that falls back on its submission key. All other results are
-    only scanned. Activities, memberships and flags are taken to stand still.
+    only scanned. The rules, activities, memberships and flags are taken to stand still.
     """
 
     def __init__(self, run: GradingRun, target: Target) -> None:

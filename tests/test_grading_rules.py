@@ -7,8 +7,11 @@ import pytest
 
 from aquagrade import GradingRules
 from aquagrade.plans.grading import GradingRun
-from tests.building import Tables, day
-from tests.comparing import lookup, rows_of
+from aquagrade.schemas import REVIEW_CARRY
+from aquagrade.statements import statement
+from tests.building import Tables, add_file, day
+from tests.comparing import assert_same_rows, lookup, rows_of, run_sql
+from tests.messy import messy_tables
 
 # The duplicates' grades, the number of ordinary samples, and the group grade.
 GROUP_CASES = {
@@ -152,6 +155,15 @@ def test_final_grade(cases, case):
     assert (row["prelim_dql"], row["final_dql"]) == (case[0], REVIEW_CASES[case])
 
 
+def test_order_files_and_results_of_other_statuses_change_no_grade(spark, messy_dir, tmp_path):
+    for name, rows in messy_tables(seed=1).rows.items():
+        kept = [row for row in rows if name != "results" or row["rslt_status"] == "Preliminary"]
+        for third in range(3):
+            add_file(tmp_path, name, kept[::-1][third::3])
+    rearranged = GradingRun(spark, tmp_path, carry=REVIEW_CARRY).review
+    assert_same_rows(rows_of(rearranged), run_sql(messy_dir, statement("grade_results_for_review")))
+
+
 def test_other_rules_are_followed(spark, tmp_path):
     rules = GradingRules(
         status="Open",

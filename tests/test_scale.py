@@ -1,5 +1,7 @@
 """Properties of the plans that only matter on large or skewed data."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 
@@ -36,6 +38,20 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(shuffling_spark):
     assert "skew=true" in final_plan(joined)
 
 
+def test_a_join_sorts_by_one_number_and_still_compares_the_keys(shuffling_spark):
+    """The hash skips nulls, so these two rows share it."""
+    rows = shuffling_spark.sql("SELECT * FROM VALUES ('x', NULL, 1), (NULL, 'x', 2) AS t(a, b, id)")
+    joined = join_on(rows, rows.withColumnRenamed("id", "partner"), ["a", "b"])
+    assert lookup(joined, "id", "partner") == {1: 1, 2: 2}
+    assert joined.count() == 2
+    assert re.search(r"Join \[_hash#\d+L\], \[_right_hash#\d+L\]", final_plan(joined))
+
+
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="id"):
+        join_on(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_only_hot_keys_are_salted(splitting_spark):
     rows = splitting_spark.range(6000).selectExpr("if(id % 3 = 0, NULL, id) AS key", "id")
     pieces = rows_of(aggregate(salt_hot_keys(rows, ["key"], "id"), ["key", "salt"], n="count(*)"))
