@@ -1,11 +1,15 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from aquagrade.cli import JOBS
 from aquagrade.session import build_session
+from tests.building import Tables
+from tests.comparing import rows_of
 from tests.messy import messy_tables
 
 
@@ -15,7 +19,9 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.shuffle.partitions": "8",
             # Daylight saving shows up any step that treats wall-clock times as instants.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -48,3 +54,36 @@ def data_dir() -> Path:
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return messy_tables(seed=1).write(tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(scope="session")
+def inputs(spark, splitting_spark, data_dir, messy_dir, tmp_path_factory) -> dict:
+    """The session and the source for each kind of data that whole jobs are run on."""
+    return {
+        "supplied": (spark, str(data_dir / "sf0.01")),
+        "messy": (splitting_spark, messy_dir),
+        "empty": (spark, Tables().write(tmp_path_factory.mktemp("empty"))),
+    }
+
+
+def _job_and_data(item: pytest.Item) -> tuple[str, str] | None:
+    params = item.callspec.params if hasattr(item, "callspec") else {}
+    return (params["job"], params["data"]) if params.keys() == {"job", "data"} else None
+
+
+@pytest.fixture(scope="session", autouse=True)
+def outcomes(request, inputs) -> Iterator[dict[tuple[str, str], Future]]:
+    """The rows for each test that has the parameters `job` and `data`.
+
+    One small job leaves most cores idle, so these run in the background during the other tests.
+    """
+    pool = ThreadPoolExecutor(4)
+    yield {
+        case: pool.submit(lambda job, data: rows_of(JOBS[job](*inputs[data])), *case)
+        for case in filter(None, map(_job_and_data, request.session.items))
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=lambda item: _job_and_data(item) is not None)

@@ -1,44 +1,15 @@
 """Every job that has a SQL statement returns exactly the rows of that statement."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from aquagrade.cli import JOBS
 from aquagrade.statements import STATEMENT_FILES, statement
-from tests.building import Tables
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, run_sql
 
 STATED_JOBS = [name for name in JOBS if name in STATEMENT_FILES]
 OTHER_JOBS = [name for name in JOBS if name not in (*STATED_JOBS, "grade_csv_exports")]
 
 
-@pytest.fixture(scope="module")
-def inputs(spark, splitting_spark, data_dir, messy_dir, tmp_path_factory) -> dict:
-    return {
-        "supplied": (spark, str(data_dir / "sf0.01")),
-        "messy": (splitting_spark, messy_dir),
-        "empty": (spark, Tables().write(tmp_path_factory.mktemp("empty"))),
-    }
-
-
-@pytest.fixture(scope="module")
-def outcomes(request, inputs) -> Iterator[dict[tuple[str, str], Future]]:
-    """The rows of the selected jobs. They run side by side, since one alone leaves cores idle."""
-    cases = [
-        (item.callspec.params["job"], item.callspec.params["data"])
-        for item in request.session.items
-        if item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        case: pool.submit(lambda job, data: rows_of(JOBS[job](*inputs[data])), *case)
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("data", ["supplied", "messy", "empty"])
 @pytest.mark.parametrize("job", STATED_JOBS)
 def test_job_returns_the_stated_rows(outcomes, inputs, job, data):

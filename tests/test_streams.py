@@ -58,18 +58,19 @@ def follow(spark, job: str, folder: Path) -> tuple[Target, list[dict]]:
 @pytest.fixture(scope="module")
 def followed(spark, tmp_path_factory) -> dict:
     publish, writes = VersionedFolder.publish, Counter()
-    crash_points = {crash_point for _, crash_point in STREAMS.values()}
+    folders = {job: tmp_path_factory.mktemp(job) for job in STREAMS}
+    crash_points = {f"{folders[job]}/target/{output}" for job, (_, output) in STREAMS.items()}
 
     def publish_then_crash(folder: VersionedFolder, write, **options) -> str:
         path = publish(folder, write, **options)
         writes[folder.path] += 1
-        if Path(folder.path).name in crash_points and writes[folder.path] == 2:
+        if folder.path in crash_points and writes[folder.path] == 2:
             raise RuntimeError("made-up crash")
         return path
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(VersionedFolder, "publish", publish_then_crash)
-        runs = [partial(follow, spark, job, tmp_path_factory.mktemp(job)) for job in STREAMS]
+        runs = [partial(follow, spark, job, folders[job]) for job in STREAMS]
         return dict(zip(STREAMS, in_parallel(spark, *runs), strict=True))
 
 
@@ -103,6 +104,7 @@ def test_state_defaults_apply_to_the_stream_and_leave_the_session_as_it_was(
 
 
 def test_a_paced_stream_waits_for_files_until_it_is_stopped(spark, tmp_path):
+    spark = spark.newSession()
     (tmp_path / "anomalies.parquet").mkdir()
     table = Target(spark, tmp_path).table("anomaly_counts", ["result_id"])
     with ThreadPoolExecutor(1) as pool:
