@@ -40,12 +40,13 @@ def load_review_returns(
     results = read_table(spark, source, "results", ["result_id"])
     checked = materialize(check_returns(read_table(spark, source, "review_returns"), results))
     valid = checked.where("reject_reason IS NULL")
+    rejected = checked.where("reject_reason IS NOT NULL")
 
     outputs = Target(spark, target)
     quarantine = outputs.table("quarantined_returns", ["return_id"])
     accepted = outputs.table("accepted_returns", ["return_id"])
     verdicts = outputs.table("verdicts", ["result_id"])
-    quarantine.upsert(checked.where("reject_reason IS NOT NULL"))
+    quarantine.replace_within(checked.select("return_id"), rejected)
     accepted.upsert(valid)
     verdicts.upsert(latest_verdicts(keep_matching(accepted.read(), valid, ["result_id"])))
     return verdicts.read()

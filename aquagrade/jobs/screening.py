@@ -12,6 +12,7 @@ from aquagrade.operators.relational import union_all
 from aquagrade.plans.grading import GradingRun
 from aquagrade.rules import ANOMALY_COUNTS, DEFAULT_RULES, GradingRules
 from aquagrade.schemas import GRADING_COLUMNS, REVIEW, REVIEW_CARRY
+from aquagrade.session import in_parallel
 from aquagrade.sources.readers import Source, read_table
 from aquagrade.sources.scratch import materialize
 from aquagrade.sources.target import Target
@@ -75,15 +76,18 @@ def screen_and_grade(
     """
     run = GradingRun(spark, source, rules, carry=REVIEW_CARRY)
     run.check_inputs()
-    found = [
-        screening.flag_against_limits(_pending_with_limits(spark, source, rules)),
-        submission_percentile_flags(spark, source, rules=rules).drop("population"),
-        ambient_percentile_flags(spark, source, rules=rules).drop("population"),
-    ]
+    limited = _pending_with_limits(spark, source, rules)
+    review, *found = in_parallel(
+        spark,
+        lambda: run.review,
+        lambda: screening.flag_against_limits(limited),
+        lambda: submission_percentile_flags(spark, source, rules=rules).drop("population"),
+        lambda: ambient_percentile_flags(spark, source, rules=rules).drop("population"),
+    )
     outputs = Target(spark, target)
     flags = outputs.table("fresh_flags", ["result_id", "anomaly_type"]).replace(union_all(found))
 
-    unflagged = run.review.drop(*ANOMALY_COUNTS).withColumnRenamed("final_dql", "stored_final_dql")
+    unflagged = review.drop(*ANOMALY_COUNTS).withColumnRenamed("final_dql", "stored_final_dql")
     regraded = finalize_grades(unflagged, flags)
     both = materialize(review_columns(regraded, "stored_final_dql", "n_flags"))
     outputs.publish_csv("review", both.select(REVIEW.names))

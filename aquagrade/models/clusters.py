@@ -1,6 +1,7 @@
 """Kinds of quality-control practice, found by k-means."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +12,7 @@ from aquagrade.functions.grades import is_duplicate
 from aquagrade.models.layout import in_fixed_order
 from aquagrade.operators.relational import aggregate, derive
 from aquagrade.rules import LETTER_GRADES, GradingRules
+from aquagrade.session import in_parallel
 from aquagrade.sources.scratch import materialize
 
 PRACTICE = ("duplicate_share", "share_a", "share_b", "share_poor")
@@ -53,7 +55,8 @@ def assign_clusters(rows: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
 
 def _best_centres(points: DataFrame, axes: Sequence[str], k: int) -> list[Point]:
     vectors = points.withColumn("features", array_to_vector(F.array(*axes)))
-    fits = (KMeans(k=k, seed=seed, weightCol="weight").fit(vectors) for seed in _SEEDS)
+    starts = (KMeans(k=k, seed=seed, weightCol="weight") for seed in _SEEDS)
+    fits = in_parallel(points.sparkSession, *(partial(start.fit, vectors) for start in starts))
     # Rounding removes the last digits, which depend on the order in which tasks finish.
     best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 9))
     return [tuple(centre.round(12).tolist()) for centre in best.clusterCenters()]

@@ -35,7 +35,7 @@ def mark_quality_control(placed: DataFrame, rules: GradingRules) -> DataFrame:
 
 
 def tally_cohorts(placed: DataFrame, rules: GradingRules) -> DataFrame:
-    """Per cohort: `n_results` and the counts that grades rest on. Works on streams as well."""
+    """Per cohort: `n_results` and the counts that grades rest on."""
     return per_group_set(
         mark_quality_control(placed, rules),
         [*COHORT, "group_count"],

@@ -15,8 +15,9 @@ from aquagrade.functions.measurements import (
 )
 from aquagrade.operators.members import attach_activities
 from aquagrade.operators.ordered import order_statistics
-from aquagrade.operators.relational import aggregate, derive, join_on
+from aquagrade.operators.relational import aggregate, derive, join_on, union_all
 from aquagrade.rules import GradingRules
+from aquagrade.session import in_parallel
 from aquagrade.sources.scratch import materialize
 
 # Per kind of population: percentages, each with the flag types of a value that is above and of
@@ -79,9 +80,12 @@ def flag_within_submissions(measurements: DataFrame) -> DataFrame:
         measurements.where("sub_id IS NOT NULL").select("result_id", "result_value", *station)
     )
     sited = values.where("station_id IS NOT NULL")
-    return _flag_extremes(values, values, submission, SUBMISSION_FLAGS).unionByName(
-        _flag_extremes(sited, sited, station, STATION_FLAGS)
+    flags = in_parallel(
+        values.sparkSession,
+        lambda: _flag_extremes(values, values, submission, SUBMISSION_FLAGS),
+        lambda: _flag_extremes(sited, sited, station, STATION_FLAGS),
     )
+    return union_all(flags)
 
 
 def flag_against_ambient(screened: DataFrame, measurements: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from aquagrade.operators.relational import aggregate, derive, differences, join_
 from aquagrade.operators.resolution import cast_ballots, decide, group_offers
 from aquagrade.operators.timeline import duplicate_runs, grade_periods, mixed_seats
 from aquagrade.plans.grading import GradingRun
+from aquagrade.rules import GradingRules
+from aquagrade.session import in_parallel
 from aquagrade.sources.scratch import materialize
 
 
@@ -30,10 +33,15 @@ def compare_with_time_order(run: GradingRun) -> DataFrame:
 
     Only the cohorts of groups whose spread periods differ are graded at all.
     """
-    in_time = duplicate_runs(run.placed, run.mixed_seats, replace(run.rules, chronological=True))
-    standard, timed = (
-        materialize(grade_periods(runs, run.rules).drop("until_by", "after_by"))
-        for runs in (run.runs, in_time)
+    line_up = partial(duplicate_runs, run.placed, run.mixed_seats)
+
+    def periods_under(rules: GradingRules) -> DataFrame:
+        return materialize(grade_periods(line_up(rules), rules).drop("until_by", "after_by"))
+
+    standard, timed = in_parallel(
+        run.spark,
+        lambda: periods_under(run.rules),
+        lambda: periods_under(replace(run.rules, chronological=True)),
     )
     shifted = differences(standard, timed, ["actgrp_char", "spread_dql"])
     cohorts = materialize(cohorts_in(run.seats, shifted))

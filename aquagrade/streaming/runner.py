@@ -62,6 +62,7 @@ def read_stream(
     return (
         spark.readStream.schema(declared_schema(name, columns))
         .option("maxFilesPerTrigger", pacing.files_per_batch)
+        # By default, a file is skipped if it is dated a week before the newest one.
         .option("maxFileAge", "36500d")
         .parquet(f"{folder}/{table}")
     )

@@ -87,3 +87,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work/"}, sparkContext=context)
     assert shared_folder(named) == "hdfs:///work"
+
+
+def test_a_local_session_may_do_without_a_shared_folder():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]",
+        setCheckpointDir=chosen.append,
+        getCheckpointDir=lambda: chosen[-1] if chosen else None,
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert [shared_folder(session)] == [shared_folder(session)] == chosen

@@ -6,7 +6,7 @@ import pytest
 
 from aquagrade.cli import JOBS
 from aquagrade.jobs.diagnostics import input_integrity_report
-from aquagrade.jobs.review import write_back_final_grades
+from aquagrade.jobs.review import load_review_returns, write_back_final_grades
 from aquagrade.jobs.updates import regrade_after_changes
 from aquagrade.schemas import TABLES
 from aquagrade.session import in_parallel
@@ -59,6 +59,18 @@ def test_every_return_is_either_accepted_or_quarantined(loaded_in_pieces, messy_
     assert set(quarantined.values()) == {"invalid_grade", "no_time", "unknown_result"}
 
 
+def test_a_return_leaves_the_quarantine_once_its_result_is_known(spark, tmp_path):
+    tables = Tables()
+    tables.add("review_returns", return_id=1, result_id="late", decided_at=day(1), reviewed_dql="b")
+    quarantine = Target(spark, tmp_path).table("quarantined_returns", ["return_id"])
+    assert load_review_returns(spark, tables.write(tmp_path / "first"), tmp_path).isEmpty()
+    assert quarantine.read().count() == 1
+    tables.add("results", result_id="late")
+    verdicts = load_review_returns(spark, tables.write(tmp_path / "second"), tmp_path)
+    assert lookup(verdicts, "result_id", "reviewed_dql") == {"late": "B"}
+    assert quarantine.read().isEmpty()
+
+
 def test_changes_keep_other_columns_and_invalid_ones_are_quarantined(loaded_in_pieces, messy_dir):
     target = loaded_in_pieces["apply_result_changes"][0]
     comments = lookup(target.table("results", ["result_id"]).read(), "result_id", "org_comment")
