@@ -11,7 +11,12 @@ from aquagrade.operators.integrity import count_faults, find_faults
 from aquagrade.operators.members import activity_sets, per_group_set, place_results
 from aquagrade.operators.ordered import nulls_last, number_rows
 from aquagrade.operators.resolution import contested
-from aquagrade.operators.timeline import duplicate_runs, longest_timeline, spell_out_runs
+from aquagrade.operators.timeline import (
+    add_worst_same_time,
+    duplicate_runs,
+    longest_timeline,
+    spell_out_runs,
+)
 from aquagrade.plans.grading import GradingRun
 from aquagrade.rules import DEFAULT_RULES, POOR_GRADES, GradingRules
 from aquagrade.schemas import GRADING_COLUMNS
@@ -55,7 +60,8 @@ def inspect_group_timeline(
     run = GradingRun(spark, source, rules)
     chosen = longest_timeline(run.mixed_seats) if group_key is None else F.lit(group_key)
     seats = run.mixed_seats.where(F.col("actgrp_char") == chosen)
-    timeline = spell_out_runs(materialize(duplicate_runs(run.placed, seats, rules)), rules)
+    runs = materialize(duplicate_runs(run.placed, seats, rules))
+    timeline = spell_out_runs(add_worst_same_time(runs), rules)
     return timeline.select(
         "result_id",
         "start_time",

@@ -131,12 +131,11 @@ def export_check_tables(
     )
     run = GradingRun(spark, source, rules, carry=("result_value", "unit"), memberships=memberships)
     run.check_inputs()
-    timeline = listings.list_timeline(run)
-    run.store("graded")
+    run.store("runs", "graded")
     tables = {
         "pushed_group_grades": listings.list_pushed(run),
-        "duplicate_timeline": timeline.select(*listings.TIMELINE_COLUMNS),
-        "duplicate_applicability": timeline.select(*listings.APPLICABILITY_COLUMNS),
+        "duplicate_timeline": listings.list_timeline(run),
+        "duplicate_applicability": listings.list_applicability(run),
         "spread_grades": listings.list_spread(run),
         "candidate_grades": listings.list_candidates(run.graded),
         "preliminary_grades": listings.list_preliminary(run.graded),

@@ -124,16 +124,18 @@ def duplicate_timeline(
     spark: SparkSession, source: Source, *, rules: GradingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Line up the duplicates of each mixed group, with the latest time and worst grade per time."""
-    timeline = listings.list_timeline(GradingRun(spark, source, rules))
-    return timeline.select(*listings.TIMELINE_COLUMNS)
+    run = GradingRun(spark, source, rules)
+    run.store("runs")
+    return listings.list_timeline(run)
 
 
 def duplicate_applicability(
     spark: SparkSession, source: Source, *, rules: GradingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Show after which time each duplicate's grade applies to the rest of its mixed group."""
-    timeline = listings.list_timeline(GradingRun(spark, source, rules))
-    return timeline.select(*listings.APPLICABILITY_COLUMNS)
+    run = GradingRun(spark, source, rules)
+    run.store("runs")
+    return listings.list_applicability(run)
 
 
 def spread_grades(

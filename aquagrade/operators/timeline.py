@@ -92,15 +92,18 @@ def _place_copies(copies: DataFrame, rules: GradingRules) -> DataFrame:
     )
 
 
-def spell_out_runs(runs: DataFrame, rules: GradingRules) -> DataFrame:
-    """The timeline row by row, with the worst grade among the duplicates of the same time.
+def add_worst_same_time(runs: DataFrame) -> DataFrame:
+    """Add the worst grade among the group's duplicates of the same time. `runs` is read twice.
 
-    That worst grade is shown for information; spreading uses each duplicate's own grade.
-    `runs` is read several times.
+    It is shown for information only; spreading uses each duplicate's own grade.
     """
     moment = ["actgrp_char", "start_time"]
-    worst = aggregate(runs, moment, worst_same_time="max(prec_grade)")
-    return _place_copies(repeat_rows(join_on(runs, worst, moment)), rules)
+    return join_on(runs, aggregate(runs, moment, worst_same_time="max(prec_grade)"), moment)
+
+
+def spell_out_runs(runs: DataFrame, rules: GradingRules) -> DataFrame:
+    """The timeline row by row, with `position_no` and `applicable_after`. `runs` is read twice."""
+    return _place_copies(repeat_rows(runs), rules)
 
 
 def grade_periods(runs: DataFrame, rules: GradingRules, scenario: Sequence[str] = ()) -> DataFrame:

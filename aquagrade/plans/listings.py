@@ -10,13 +10,11 @@ from aquagrade.operators.quality_control import mark_quality_control
 from aquagrade.operators.relational import join_on, repeat_rows
 from aquagrade.operators.reports import count_by_group_set, group_summary
 from aquagrade.operators.resolution import push_group_grades
-from aquagrade.operators.timeline import spell_out_runs, spread_over_results
+from aquagrade.operators.timeline import add_worst_same_time, spell_out_runs, spread_over_results
 from aquagrade.plans.grading import GradingRun
 from aquagrade.sources.scratch import materialize
 
 _TIMELINE_ROW = ("actgrp_char", "position_no", "result_id", "start_time", "prec_grade")
-TIMELINE_COLUMNS = (*_TIMELINE_ROW, "latest_time", "is_latest", "worst_same_time")
-APPLICABILITY_COLUMNS = (*_TIMELINE_ROW, "is_latest", "applicable_after")
 _RELEASED_COLUMNS = (
     "group_id",
     "result_id",
@@ -59,9 +57,15 @@ def list_mixed_members(run: GradingRun) -> DataFrame:
 
 
 def list_timeline(run: GradingRun) -> DataFrame:
-    """The duplicates of each mixed group in sequence, with all that is worked out about them."""
-    run.store("runs")
-    return spell_out_runs(run.runs, run.rules)
+    """The duplicates of each mixed group in sequence. The run should have stored `runs`."""
+    timeline = spell_out_runs(add_worst_same_time(run.runs), run.rules)
+    return timeline.select(*_TIMELINE_ROW, "latest_time", "is_latest", "worst_same_time")
+
+
+def list_applicability(run: GradingRun) -> DataFrame:
+    """The rows of `list_timeline`, each with the time after which its grade applies."""
+    timeline = spell_out_runs(run.runs, run.rules)
+    return timeline.select(*_TIMELINE_ROW, "is_latest", "applicable_after")
 
 
 def list_spread(run: GradingRun) -> DataFrame:
