@@ -24,7 +24,8 @@ def _in_blocks(edges: DataFrame, n_edges: int, order: Sequence[str]) -> DataFram
     """The edges in ranges of `order`: one per core if they are worth it, and none too large."""
     spark = edges.sparkSession
     fair_share = max(hot_group_rows(spark), n_edges // spark.sparkContext.defaultParallelism)
-    return edges.repartitionByRange(n_edges // min(fair_share, MAX_BLOCK_EDGES) + 1, *order)
+    n_blocks = n_edges // min(fair_share, MAX_BLOCK_EDGES) + 1
+    return edges.coalesce(1) if n_blocks == 1 else edges.repartitionByRange(n_blocks, *order)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
