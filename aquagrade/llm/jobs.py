@@ -11,13 +11,22 @@ from pyspark.sql import functions as F
 from aquagrade.llm.byte_pairs import Vocabulary, encode_and_decode
 from aquagrade.llm.exact_copies import mark_exact_copies
 from aquagrade.llm.frames import whole_text
+from aquagrade.llm.jaccard_join import near_duplicate_groups
+from aquagrade.llm.language_id import tag_languages, train_language_tagger
+from aquagrade.llm.line_dedup import drop_similar_lines
 from aquagrade.llm.mixing import mix_sources
+from aquagrade.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
+from aquagrade.llm.quality_classifier import score_quality, train_quality_classifier
 from aquagrade.llm.quality_rules import judge_documents
 from aquagrade.llm.sharding import assign_shards
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 N_SHARDS = 24
+QUALITY_THRESHOLD = 0.3
+
+# A fifth of the documents, and any without an id, are kept out of training to measure accuracy.
+HELD_OUT = "nvl(crc32(string(doc_id)) % 5 = 0, true)"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,11 +57,23 @@ def token_round_trip(
     )
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language and its spans by language, learned from those not held out."""
+    docs = read_documents(spark, folder).withColumn("held_out", F.expr(HELD_OUT))
+    tagger = train_language_tagger(docs.where("NOT held_out"))
+    return tag_languages(docs, tagger).select("doc_id", "held_out", "lang_pred", "score", "spans")
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """One shuffled epoch in which each source has a share in proportion to the root of its size."""
     return mix_sources(read_documents(spark, folder))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.75 or more on five-word shingles."""
+    return near_duplicate_groups(read_documents(spark, folder))
+
+
 def balanced_shards(spark: SparkSession, folder: str, n_shards: int = N_SHARDS) -> DataFrame:
     """Each document's shard and slot, with near equal bytes per shard and equal texts together.
 
@@ -76,3 +97,28 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder).withColumn("text_sha256", F.sha2(whole_text(), 256))
     marked = mark_exact_copies(docs, keep="largest")
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def pseudo_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a masked model of the whole corpus predicts the words of each document."""
+    docs = read_documents(spark, folder)
+    scored = score_pseudo_likelihood(docs, train_masked_model(docs))
+    return scored.select("doc_id", "n_tokens", "log_probability", "pseudo_perplexity")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of good quality, learned from the labels not held out."""
+    docs = read_documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(f"NOT {HELD_OUT}")
+    return score_quality(docs, train_quality_classifier(docs, labels)).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {QUALITY_THRESHOLD}D) AS predicted",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without lines whose words are 0.75 or more like those of an earlier line."""
+    shortened = drop_similar_lines(read_documents(spark, folder))
+    return shortened.withColumn("n_chars", F.length("text").cast("long"))
