@@ -8,14 +8,16 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from aquagrade.models.layout import in_fixed_order
+from aquagrade.models.fitting import SAFETY_LIMIT, in_fixed_order, require_convergence
 from aquagrade.operators.ordered import scan_groups, sum_before
 from aquagrade.operators.relational import aggregate, derive
 from aquagrade.sources.scratch import materialize
 from aquagrade.sources.target import Target
 
 HASHED_FEATURES = 2**16
-MAX_ITERATIONS = 25
+
+# A fit ends when its loss and gradient have settled to within this relative tolerance.
+TOLERANCE = 1e-6
 
 # The ridge penalty on the summed loss. It pulls categories with few examples towards no effect.
 PENALTY = 10.0
@@ -34,7 +36,9 @@ def learn_and_score(examples: DataFrame, features: Sequence[str], target: Target
     return scored
 
 
-def train(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
+def train(
+    examples: DataFrame, features: Sequence[str], safety_limit: int = SAFETY_LIMIT
+) -> PipelineModel:
     """Fit the model. One featureless example of each outcome keeps it defined on any input."""
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS outcome")
     padded = examples.unionByName(prior, allowMissingColumns=True)
@@ -42,9 +46,11 @@ def train(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     labelled = derive(in_fixed_order(padded, n_rows, ["result_id"]), label="double(outcome)")
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(
-        maxIter=MAX_ITERATIONS, regParam=PENALTY / n_rows, standardization=False
+        maxIter=safety_limit, tol=TOLERANCE, regParam=PENALTY / n_rows, standardization=False
     )
-    return Pipeline(stages=[hasher, regression]).fit(labelled)
+    model = Pipeline(stages=[hasher, regression]).fit(labelled)
+    require_convergence("the classifier", model.stages[-1].summary.totalIterations, safety_limit)
+    return model
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:

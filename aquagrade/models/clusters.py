@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.functions.grades import is_duplicate
-from aquagrade.models.layout import in_fixed_order
+from aquagrade.models.fitting import SAFETY_LIMIT, in_fixed_order, require_convergence
 from aquagrade.operators.relational import aggregate, derive
 from aquagrade.rules import LETTER_GRADES, GradingRules
 from aquagrade.session import in_parallel
@@ -17,6 +17,9 @@ from aquagrade.sources.scratch import materialize
 
 PRACTICE = ("duplicate_share", "share_a", "share_b", "share_poor")
 
+# A fit ends when no centre moves any further than this.
+TOLERANCE = 1e-4
+
 _SEEDS = (1, 2, 3)
 
 Point = tuple[float, ...]
@@ -36,7 +39,9 @@ def submission_practice(results: DataFrame, rules: GradingRules) -> DataFrame:
     ).where("duplicate_share > 0")
 
 
-def assign_clusters(rows: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
+def assign_clusters(
+    rows: DataFrame, axes: Sequence[str], k: int, safety_limit: int = SAFETY_LIMIT
+) -> DataFrame:
     """Add `cluster_no`, 0 to k-1. All are used unless there are fewer distinct points.
 
     The distinct points are laid out in a fixed order, so the same rows give the same clusters
@@ -48,15 +53,17 @@ def assign_clusters(rows: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
     if n_points <= k or k == 1:
         centres = [tuple(point) for point in points.select(*axes).take(k)]
     else:
-        centres = _best_centres(in_fixed_order(points, n_points, axes), axes, k)
+        centres = _best_centres(in_fixed_order(points, n_points, axes), axes, k, safety_limit)
         centres = _fill_empty_clusters(points, axes, centres, k)
     return _to_nearest(rows, axes, sorted(centres) or [(0.0,) * len(axes)]).drop("distance")
 
 
-def _best_centres(points: DataFrame, axes: Sequence[str], k: int) -> list[Point]:
+def _best_centres(points: DataFrame, axes: Sequence[str], k: int, safety_limit: int) -> list[Point]:
     vectors = points.withColumn("features", array_to_vector(F.array(*axes)))
-    starts = (KMeans(k=k, seed=seed, weightCol="weight") for seed in _SEEDS)
+    settings = {"k": k, "weightCol": "weight", "tol": TOLERANCE, "maxIter": safety_limit}
+    starts = (KMeans(seed=seed, **settings) for seed in _SEEDS)
     fits = in_parallel(points.sparkSession, *(partial(start.fit, vectors) for start in starts))
+    require_convergence("k-means", max(fit.summary.numIter for fit in fits), safety_limit)
     # Rounding removes the last digits, which depend on the order in which tasks finish.
     best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 9))
     return [tuple(centre.round(12).tolist()) for centre in best.clusterCenters()]

@@ -1,7 +1,9 @@
 """Held-out accuracy of the classifiers, and the quality and stability of the clusters."""
 
+import logging
 from datetime import datetime
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -10,6 +12,7 @@ from aquagrade.jobs.learning import (
     predict_duplicate_failure,
     predict_review_downgrade,
 )
+from aquagrade.models import classifier, fitting
 from aquagrade.models.clusters import PRACTICE, assign_clusters
 from aquagrade.session import in_parallel
 from tests.building import Tables
@@ -107,3 +110,37 @@ def test_clusters_are_all_used_and_do_not_depend_on_row_order(spark, n_points):
     assert first == second
     assert set(first.values()) == set(range(min(n_points, 4)))
     assert len({first[n] for n in range(n_points, 600)}) == 1
+
+
+def slow_to_fit(spark):
+    """Overlapping categories of very uneven sizes."""
+    return spark.range(20_000).selectExpr(
+        "string(id) AS result_id",
+        *(f"string(int(log2(id % {cycle} + 1))) AS f{cycle}" for cycle in (1000, 2000, 4000)),
+        "string(id % 700) AS rare",
+        "pmod(hash(id), 12) < log2(id % 1000 + 1) AS outcome",
+    )
+
+
+def test_the_classifier_ends_at_its_optimum(spark, caplog):
+    """There, a category's summed residuals just balance the penalty on its coefficient."""
+    examples = slow_to_fit(spark)
+    with caplog.at_level(logging.INFO, "aquagrade"):
+        model = classifier.train(examples, examples.columns[1:-1])
+    regression = model.stages[-1]
+    assert 25 < regression.summary.totalIterations < fitting.SAFETY_LIMIT
+    assert "the classifier converged" in caplog.text
+
+    gradient = classifier.PENALTY * regression.coefficients.toArray()
+    for row in model.transform(examples).select("features", "probability", "outcome").collect():
+        gradient[row.features.indices] += row.features.values * (row.probability[1] - row.outcome)
+    assert np.abs(gradient).max() < 0.5
+
+
+def test_a_fit_that_is_cut_off_is_an_error(spark):
+    examples = slow_to_fit(spark)
+    with pytest.raises(fitting.ConvergenceError, match="classifier"):
+        classifier.train(examples, examples.columns[1:-1], safety_limit=3)
+    points = spark.range(300).selectExpr("sqrt(id) AS x")
+    with pytest.raises(fitting.ConvergenceError, match="k-means"):
+        assign_clusters(points, ["x"], 4, safety_limit=1)
