@@ -14,6 +14,9 @@ MAX_DEVIATIONS = 3.000001
 MIN_MONTHS = 4
 DAYS_PER_YEAR = 365.25
 
+# By the least magnitude of a series' greatest value: the factor under which it is fitted.
+_SCALES = {1e100: 2.0**-600, 1e-100: 1.0, 0.0: 2.0**600}
+
 _MAX_BROADCAST_SERIES = 100_000
 
 
@@ -113,17 +116,31 @@ def _trim_in_passes(values: DataFrame, series: DataFrame, n_series: int) -> Data
 def fit_yearly_cycle(measurements: DataFrame) -> DataFrame:
     """Per series that covers enough months: the least-squares level, cosine and sine terms.
 
-    The fit follows in closed form from means and covariances, which one aggregation provides.
+    The fit follows in closed form from means and covariances, which one aggregation provides. It
+    takes them at each of the _SCALES, so that every series has one at which its squares neither
+    overflow nor vanish.
     """
     angle = f"2 * pi() * dayofyear(start_time) / {DAYS_PER_YEAR}D"
+
+    def at_scale(scale: float) -> str:
+        y = f"result_value * {scale}D"
+        products = f"covar_pop(c, {y}) cy, covar_pop(s, {y}) sy, var_pop({y}) yy"
+        return f"struct({scale}D scale, avg({y}) mean_y, {products})"
+
+    suitable = " ".join(
+        f"WHEN max(abs(result_value)) >= {least}D THEN {at_scale(scale)}"
+        for least, scale in _SCALES.items()
+    )
     moments = aggregate(
-        derive(measurements, c=f"cos({angle})", s=f"sin({angle})", y="result_value"),
+        derive(measurements, c=f"cos({angle})", s=f"sin({angle})"),
         SERIES,
         n_values="count(*)",
         n_months="bit_count(bit_or(shiftleft(1, month(start_time))))",
-        **{f"mean_{x}": f"avg({x})" for x in "csy"},
-        **{a + b: f"covar_pop({a}, {b})" for a, b in ("cc", "cs", "ss", "cy", "sy", "yy")},
-    ).where(f"n_months >= {MIN_MONTHS}")
+        **{f"mean_{x}": f"avg({x})" for x in "cs"},
+        **{a + b: f"covar_pop({a}, {b})" for a, b in ("cc", "cs", "ss")},
+        scaled=f"CASE {suitable} END",
+    )
+    moments = moments.where(f"n_months >= {MIN_MONTHS}").select("*", "scaled.*")
     # With leap years, four months can be just two days of the year. Many curves then fit equally
     # well, and the flattest is taken.
     determinant = "(cc * ss - cs * cs)"
@@ -136,8 +153,8 @@ def fit_yearly_cycle(measurements: DataFrame) -> DataFrame:
     return solved.selectExpr(
         *SERIES,
         "n_values",
-        "mean_y - cos_term * mean_c - sin_term * mean_s AS base_level",
-        "cos_term",
-        "sin_term",
-        "sqrt(greatest(yy - cos_term * cy - sin_term * sy, 0)) AS rmse",
+        "(mean_y - cos_term * mean_c - sin_term * mean_s) / scale AS base_level",
+        "cos_term / scale AS cos_term",
+        "sin_term / scale AS sin_term",
+        "sqrt(greatest(yy - cos_term * cy - sin_term * sy, 0)) / scale AS rmse",
     )

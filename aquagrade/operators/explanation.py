@@ -27,7 +27,7 @@ _ORIGIN = f"""
             || 'duplicate ' || deciding_duplicate || ' spreads its grade to this sampling time'
         ELSE 'in group ' || deciding_group || ', '
             || if(earned.is_own, 'its submission',
-                  'another submission, ' || other_submission || ',')
+                  'another submission, ' || coalesce(other_submission, 'which has no id') || ',')
             || ' has '
             || CASE WHEN prelim_dql IS NULL THEN 'a sample of unknown activity type'
                     ELSE 'duplicates and other samples in the ratio ' || earned.cell.duplicates
@@ -52,7 +52,7 @@ def explain(
         traced.withColumn("review_reason", review_reason()),
         deciding_group=f"if(basis = 'spread', {covering}.group_id, earned.group_id)",
         deciding_duplicate=f"{covering}.duplicate",
-        other_submission="if(earned.is_own, NULL, earned.cell.sub_char)",
+        other_submission="if(earned.is_own, NULL, earned.cell.sub_id)",
     )
     reasons = " ".join(f"WHEN '{reason}' THEN '{text}'" for reason, text in _REVIEW_REASONS.items())
     rivals = f"array_join(transform(candidates, grade -> {_spoken('grade')}), ', ')"
@@ -88,7 +88,9 @@ def _witnesses(seats: DataFrame, cell_grades: DataFrame, offers: DataFrame) -> D
 
     The cohort's own cell is named in preference to that of another submission.
     """
-    cells = derive(cell_grades, cell="struct(sub_char, duplicates, non_duplicates, by_fallback)")
+    cells = cell_grades.join(aggregate(seats, CELL, owner="min(sub_id)"), list(CELL))
+    facts = "sub_char, owner AS sub_id, duplicates, non_duplicates, by_fallback"
+    cells = derive(cells, cell=f"struct({facts})")
     examples = aggregate(
         derive(cells, basis="'group'", grade="group_dql"),
         ["actgrp_char", "basis", "grade"],

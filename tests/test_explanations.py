@@ -42,7 +42,7 @@ def test_the_wording(spark, tmp_path):
         "It needs review because it is flagged as violating a water standard."
     )
     assert words[borrowed] == (
-        "The preliminary grade is A: in group g, another submission, t-do, has duplicates and "
+        "The preliminary grade is A: in group g, another submission, t, has duplicates and "
         "other samples in the ratio 1:0, and all quality control of the group is graded A. "
         "The grades A, QC 0% competed across 1 membership. "
         "Its flags are ignored because 1 of 2 cannot be classified."
