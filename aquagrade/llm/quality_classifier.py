@@ -32,7 +32,9 @@ MAX_SAMPLE_SIZE = 2_000_000
 _BIAS = 2**FEATURE_BITS
 _BIAS_VALUE = 0.1
 _SAME_WORD_AGAIN = 0
-_ALPHA, _BETA, _L1, _L2 = 2.0, 0.1, 0.02, 0.001
+# The learning rate is _ALPHA / (_BETA + the root of a feature's summed squared gradients).
+_ALPHA, _BETA = 20.0, 1.0
+_L1, _L2 = 0.1, 0.001
 
 
 def train_quality_classifier(
