@@ -1,8 +1,8 @@
-"""An exact Jaccard self-join on word shingles, by partitioning the universe (Deng and others, 2015).
+"""An exact Jaccard self-join on word shingles, by partitioning the universe.
 
 Shingles are hashed into segments, the more the larger a set's size band. Two linked sets differ in
 so few shingles that, by the pigeonhole principle, their subsets in some segment are equal or one
-deletion apart. The steps:
+deletion apart (Deng and others, 2015). The steps:
 
 1. Set aside the texts that have too many shingles of their own to link, and merge equal texts.
 2. Index the segment subsets and their one-deletion neighbourhoods, and count each index list.
@@ -108,8 +108,8 @@ def _count_own_shingles(
         sets = [hashes[hashes <= limit] for hashes in shingle_sets(block, similarity)]
         return list_array(np.array([*map(len, sets)]), np.concatenate(sets).view(np.int64))
 
-    listed = texts.withColumn("hashes", map_texts(texts.sparkSession, chosen_shingles, "array<long>"))
-    shingles = listed.select(*keys, F.explode("hashes").alias("shingle"))
+    hashes = map_texts(texts.sparkSession, chosen_shingles, "array<long>")
+    shingles = texts.withColumn("hashes", hashes).select(*keys, F.explode("hashes").alias("shingle"))
     holders = aggregate(shingles, ["shingle"], n="count(*)", **{key: f"max({key})" for key in keys})
     return aggregate(holders.where("n = 1"), keys, n_own="count(*)")
 
@@ -152,10 +152,8 @@ def _distinct_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _matching_signatures(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The signatures that another set has too, with their key's `n_whole` and `n_deleted`."""
-    listed = sets.withColumn("entries", map_texts(
-        sets.sparkSession, lambda block: signatures(block, similarity), SIGNATURES
-    ))
-    entries = store(listed.select("set_id", F.inline("entries")))
+    listed = map_texts(sets.sparkSession, lambda block: signatures(block, similarity), SIGNATURES)
+    entries = store(sets.withColumn("entries", listed).select("set_id", F.inline("entries")))
     lists = aggregate(
         entries, ["key"], n_whole="count_if(NOT deleted)", n_deleted="count_if(deleted)"
     )
@@ -209,9 +207,8 @@ def _probed_seats(sets: DataFrame, similarity: Similarity) -> DataFrame:
         high="bit_xor(xxhash64(1, set_id, probing))",
         low="bit_xor(xxhash64(2, set_id, probing))",
     )
-    needed = aggregate(
-        buckets.where("pivot IS NOT NULL"), ["high", "low", "pivot", "oddness"], bucket="min(bucket)"
-    )
+    probed = buckets.where("pivot IS NOT NULL")
+    needed = aggregate(probed, ["high", "low", "pivot", "oddness"], bucket="min(bucket)")
     return seats.drop("oddness").join(needed.drop("high", "low"), "bucket")
 
 
@@ -229,7 +226,7 @@ def _build_index(rows: DataFrame, similarity: Similarity, block_shingles: int) -
             "set_id", "xxhash64(anchor, pmod(xxhash64(set_id), n_blocks)) AS block"
         )
     )
-    seats = seats.selectExpr("bucket", "set_id", "probing", "probing AND set_id = pivot AS is_pivot")
+    seats = derive(seats, is_pivot="probing AND set_id = pivot").drop("pivot", "oddness")
     homes = sets.select("set_id", "text").join(blocks, "set_id")
     return _Index(sets, store(seats.join(blocks, "set_id")), store(homes))
 

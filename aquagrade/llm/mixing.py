@@ -37,7 +37,8 @@ def mix_sources(
     drawn = rated.withColumn("copies", poisson_quantile(uniform_draw("identity"), F.col("rate")))
 
     n_partitions = shuffle_partitions(spark)
-    runs = derive(drawn, run=f"explode(if(copies > 0, sequence(1, copies, {_COPIES_PER_RUN}), NULL))")
+    first_copies = f"if(copies > 0, sequence(1, copies, {_COPIES_PER_RUN}), NULL)"
+    runs = derive(drawn, run=f"explode({first_copies})")
     if not rates.where(F.col("rate") > _COPIES_PER_RUN).isEmpty():
         # The few tasks that read a small, heavily repeated source must not write all its copies.
         runs = runs.repartition(n_partitions, "identity", "run")

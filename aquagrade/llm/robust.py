@@ -30,7 +30,10 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 100.0 + 10 * degrees
     while high - low > 1e-9:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        if chi_square_cdf(middle, degrees) < probability:
+            low = middle
+        else:
+            high = middle
     return high
 
 
