@@ -109,7 +109,7 @@ def _count_own_shingles(
         return list_array(np.array([*map(len, sets)]), np.concatenate(sets).view(np.int64))
 
     hashes = map_texts(texts.sparkSession, chosen_shingles, "array<long>")
-    shingles = texts.withColumn("hashes", hashes).select(*keys, F.explode("hashes").alias("shingle"))
+    shingles = texts.withColumn("hashes", hashes).selectExpr(*keys, "explode(hashes) AS shingle")
     holders = aggregate(shingles, ["shingle"], n="count(*)", **{key: f"max({key})" for key in keys})
     return aggregate(holders.where("n = 1"), keys, n_own="count(*)")
 
