@@ -17,22 +17,22 @@ from pyspark.sql import functions as F
 
 from aquagrade.llm.frames import store, with_fields
 from aquagrade.llm.texts import (
-    BATCH_BYTES,
     Words,
-    blocks,
     hash_strings,
-    limit_batches,
     map_texts,
+    offsets_of,
+    spaced,
     split_words,
     struct_array,
-    valid_text,
 )
 from aquagrade.llm.window_network import BOUNDARY, N_SYMBOLS, N_WEIGHTS, REACH, WindowNetwork
+from aquagrade.sources.scratch import scratch_scope
 
 _N_SHAPES = 384
 _SLOTS_PER_SHAPE = 4096
 N_SLOTS = _N_SHAPES * _SLOTS_PER_SHAPE
 
+_SLOT = np.dtype("<i4")
 _UNSEEN_COUNT = 0.01
 _WAVE_GROWTH = 8
 
@@ -45,24 +45,31 @@ class MaskedModel(NamedTuple):
     weights: np.ndarray
 
 
-def train_masked_model(docs: DataFrame, shard_bytes: int = BATCH_BYTES) -> MaskedModel:
+def train_masked_model(docs: DataFrame, shard_tokens: int = 1_300_000) -> MaskedModel:
     """Train on every document by local steps and model averaging.
 
-    Documents are dealt by hash into shards of about `shard_bytes`, and the shards into waves that
+    Documents are dealt by hash into shards of about `shard_tokens`, and the shards into waves that
     grow eightfold. Each task of a wave trains a copy of the current network on one shard, and the
     copies are averaged by their numbers of tokens. Repeated rows count each time. Without any word
     to learn from, all symbols are equally likely.
     """
-    limit_batches(docs.sparkSession)
-    texts = docs.select(valid_text().alias("text"), F.xxhash64("doc_id", "text").alias("turn"))
-    model = _unigram_model(_count_slots(texts.select("text")))
-
-    n_shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
-    dealt = texts.withColumn("shard", F.pmod("turn", F.lit(n_shards)))
-    first, n_in_wave = 0, 1
-    while first < n_shards:
-        model = _train_wave(dealt.where(F.col("shard").between(first, first + n_in_wave - 1)), model)
-        first, n_in_wave = first + n_in_wave, n_in_wave * _WAVE_GROWTH
+
+    def pack_slots(texts: pa.Array) -> pa.BinaryArray:
+        words = split_words(texts)
+        parts = np.split(_slots(words), offsets_of(words.counts)[1:-1])
+        return pa.array([part.tobytes() for part in parts], pa.binary())
+
+    slots = map_texts(docs.sparkSession, pack_slots, "binary").alias("slots")
+    with scratch_scope():
+        corpus = store(docs.select(slots, F.xxhash64("doc_id", "text").alias("turn")))
+        counts = _count_slots(corpus.select("slots"))
+        model, n_shards = _unigram_model(counts), int(counts.sum()) // shard_tokens + 1
+
+        dealt = corpus.withColumn("shard", F.pmod("turn", F.lit(n_shards)))
+        first, size = 0, 1
+        while first < n_shards:
+            model = _train_wave(dealt.where(F.col("shard").between(first, first + size - 1)), model)
+            first, size = first + size, size * _WAVE_GROWTH
     return model
 
 
@@ -75,9 +82,9 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.StructArray:
         words = split_words(texts)
         slots = _slots(words)
-        stream, places = words.spaced(model.symbol[slots][words.codes], REACH, BOUNDARY)
+        stream, places = spaced(model.symbol[slots], words.counts, REACH, BOUNDARY)
         predicted = WindowNetwork(model.weights).log_probabilities(stream, places)
-        total = words.total(predicted + model.log_share[slots][words.codes])
+        total = words.total(predicted + model.log_share[slots])
         perplexity = np.exp(-total / np.maximum(words.counts, 1))
         return struct_array(
             n_tokens=words.counts,
@@ -90,24 +97,29 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
 
 def _slots(words: Words) -> np.ndarray:
-    """The slot of each distinct word, which lies in the range of slots of its shape."""
+    """The slot of each running word, which lies in the range of slots of its shape."""
     first = pc.utf8_slice_codeunits(words.distinct, 0, 1)
     last = pc.utf8_slice_codeunits(words.distinct, -1)
     ends = pc.binary_join_element_wise(first, last, pa.scalar("", first.type)).dictionary_encode()
     shapes = (hash_strings(ends.dictionary) % _N_SHAPES)[ends.indices.to_numpy()]
-    return (shapes * _SLOTS_PER_SHAPE + hash_strings(words.distinct) % _SLOTS_PER_SHAPE).astype(int)
+    slots = shapes * _SLOTS_PER_SHAPE + hash_strings(words.distinct) % _SLOTS_PER_SHAPE
+    return slots.astype(_SLOT)[words.codes]
+
 
+def _unpack_slots(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of the running words, and how many each document has."""
+    lengths = pc.binary_length(packed).to_numpy() // _SLOT.itemsize
+    return np.frombuffer(b"".join(packed.to_pylist()), _SLOT), lengths
 
-def _count_slots(texts: DataFrame) -> np.ndarray:
+
+def _count_slots(corpus: DataFrame) -> np.ndarray:
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(N_SLOTS, np.int64)
         for batch in batches:
-            for rows in blocks(batch["text"]):
-                words = split_words(batch["text"][rows])
-                np.add.at(counts, _slots(words), np.bincount(words.codes))
+            np.add.at(counts, _unpack_slots(batch["slots"])[0], 1)
         yield pa.record_batch({"slot": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    partial = texts.mapInArrow(count_partition, "slot long, n long")
+    partial = corpus.mapInArrow(count_partition, "slot long, n long")
     summed = store(partial.groupBy("slot").agg(F.sum("n").alias("n"))).toArrow()
     return np.bincount(summed["slot"].to_numpy(), summed["n"].to_numpy(), N_SLOTS)
 
@@ -126,12 +138,8 @@ def _train_wave(wave: DataFrame, model: MaskedModel) -> MaskedModel:
     symbol, start = model.symbol, model.weights
 
     def train_shard(shard: pa.Table) -> pa.Table:
-        texts = shard.sort_by("turn")["text"].combine_chunks()
-        split = (split_words(texts[rows]) for rows in blocks(texts))
-        stream = np.concatenate(
-            [words.spaced(symbol[_slots(words)][words.codes], REACH, BOUNDARY)[0] for words in split]
-        )
-        places = np.flatnonzero(stream != BOUNDARY)
+        slots, lengths = _unpack_slots(shard.sort_by("turn")["slots"])
+        stream, places = spaced(symbol[slots], lengths, REACH, BOUNDARY)
         network = WindowNetwork(start)
         network.train(stream, places)
         n_tokens = np.full(N_WEIGHTS, len(places))

@@ -18,6 +18,7 @@ from aquagrade.llm.texts import (
     ranges,
     run_starts,
     scramble,
+    spaced,
     split_words,
     struct_array,
 )
@@ -61,7 +62,7 @@ def shingle_sets(texts: pa.Array, similarity: Similarity) -> list[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its distinct shingles."""
     gap = similarity.shingle_words - 1
     words = split_words(pc.ascii_lower(texts))
-    stream, _ = words.spaced(hash_strings(words.distinct)[words.codes], gap, 0)
+    stream, _ = spaced(hash_strings(words.distinct)[words.codes], words.counts, gap, 0)
     windows = np.zeros(len(stream) - gap, np.uint64)
     for step in range(gap + 1):
         windows = extend_hashes(windows, stream[step : step + len(windows)])

@@ -72,6 +72,16 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def spaced(
+    values: np.ndarray, lengths: np.ndarray, gap: int, filler: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of values with `gap` fillers around each run, and the new place of each value."""
+    places = ranges(offsets_of(lengths + gap)[:-1] + gap, lengths)
+    stream = np.full(len(values) + gap * (len(lengths) + 1), filler, values.dtype)
+    stream[places] = values
+    return stream, places
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The positions at which any of the equally long columns takes a new value."""
     changed = np.zeros(len(columns[0]), bool)
@@ -117,13 +127,6 @@ class Words(NamedTuple):
         """For each text, the sum over its running words, as a float."""
         return np.bincount(self.owners, per_word, len(self.counts)).astype(np.float64)
 
-    def spaced(self, per_word: np.ndarray, gap: int, filler: int) -> tuple[np.ndarray, np.ndarray]:
-        """The values with `gap` fillers around each text, and the place of each word among them."""
-        places = np.arange(len(per_word)) + gap * (self.owners + 1)
-        stream = np.full(len(per_word) + gap * (len(self.counts) + 1), filler, per_word.dtype)
-        stream[places] = per_word
-        return stream, places
-
 
 def split_words(texts: pa.Array) -> Words:
     pieces = pc.ascii_split_whitespace(texts)

@@ -29,7 +29,8 @@ _SHAPES = (
 _BOUNDS = offsets_of(np.array([math.prod(shape) for shape in _SHAPES]))
 N_WEIGHTS = int(_BOUNDS[-1])
 
-_BATCH = 4096
+# Not a power of two, whose rows would compete for the same cache lines.
+_BATCH = 4000
 _MIN_STEPS = 100
 _LEARNING_RATE, _MOMENTUM, _MEMORY = 0.01, 0.9, 0.99
 
@@ -102,10 +103,11 @@ class WindowNetwork:
         at_hidden *= hidden > 0
         np.matmul(at_hidden[:-1], inputs, out=slope.mixer)
 
-        at_inputs = (self.mixer.T @ at_hidden[:-1]).reshape(len(_NEIGHBOURS), _EMBEDDING, -1)
-        symbols = context.T.astype(np.intp).ravel()
-        for axis in range(_EMBEDDING):
-            slope.embeddings[:, axis] = np.bincount(symbols, at_inputs[:, axis].ravel(), BOUNDARY + 1)
+        # Seen as complex numbers, two coordinates are scattered at a time.
+        at_inputs = (at_hidden[:-1].T @ self.mixer).reshape(-1, _EMBEDDING).view(np.complex64)
+        symbols = context.ravel().astype(np.intp)
+        for totals, values in zip(slope.embeddings.view(np.complex64).T, at_inputs.T, strict=True):
+            np.add.at(totals, symbols, values)
         return slope.weights
 
     def _forward(self, stream: np.ndarray, batch: np.ndarray) -> tuple:
