@@ -35,6 +35,9 @@ from aquagrade.llm.texts import (
 # The published pattern that cuts a text into the words within which tokens merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Larger blocks repeat fewer words and merges, but take more memory: some 20 times their size.
+_BLOCK_BYTES = BATCH_BYTES // 2
+_PAIRS_AT_A_TIME = 2**17
 _NONE = -1
 
 
@@ -77,7 +80,7 @@ class Vocabulary:
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row with the `token_ids` of its text."""
     ids = map_texts(
-        docs.sparkSession, lambda texts: _encode(texts, vocabulary), "array<int>", BATCH_BYTES
+        docs.sparkSession, lambda texts: _encode(texts, vocabulary), "array<int>", _BLOCK_BYTES
     )
     return docs.withColumn("token_ids", ids)
 
@@ -103,7 +106,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return struct_array(token_ids=token_ids, decoded=_decode(token_ids, vocabulary))
 
     layout = "token_ids array<int>, decoded binary"
-    return with_fields(docs, map_texts(docs.sparkSession, round_trip, layout, BATCH_BYTES))
+    return with_fields(docs, map_texts(docs.sparkSession, round_trip, layout, _BLOCK_BYTES))
 
 
 def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
@@ -151,7 +154,9 @@ class _MergeReplay:
         self._due = np.full_like(positions, _NONE)
         self._index: dict[int, list[np.ndarray]] = {}
         self._pending: list[int] = []
-        self._file_pairs(positions[self._after != _NONE])
+        followed = positions[self._after != _NONE]
+        for start in range(0, len(followed), _PAIRS_AT_A_TIME):
+            self._file_pairs(followed[start : start + _PAIRS_AT_A_TIME])
 
     def run(self) -> pa.ListArray:
         """Apply every merge, and return the tokens of each word."""

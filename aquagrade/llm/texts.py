@@ -40,7 +40,12 @@ def map_texts(
     limit_batches(spark)
 
     def by_block(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[rows]) for rows in blocks(texts, block_bytes)])
+        values = []
+        for rows in blocks(texts, block_bytes):
+            values.append(kernel(texts[rows]))
+            # Arrow would keep the kernel's working memory, which NumPy cannot reuse.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(values)
 
     # The optimizer may repeat a deterministic function for each use of its result.
     return F.arrow_udf(by_block, returns).asNondeterministic()(valid_text())
