@@ -1,6 +1,7 @@
 """Folder operations on any file system that the session's Hadoop configuration reaches."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -24,9 +25,26 @@ class Location:
             for entry in self._file_system.listStatus(self._path):
                 yield entry.getPath().getName()
 
-    def create_empty(self) -> None:
-        """Create an empty file, and fail if there already is one."""
-        self._file_system.create(self._path, False).close()
+    def in_full(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._path).toString()
+
+    def n_bytes(self) -> int:
+        """The size of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def read(self) -> str:
+        """The text of a small file."""
+        with closing(self._file_system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create(self, text: str) -> None:
+        """Create a small file that is never seen half written, and fail if there already is one."""
+        draft = self._path.suffix(".draft")
+        with closing(self._file_system.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if self.exists() or not self._file_system.rename(draft, self._path):
+            raise FileExistsError(self._path.toString())
 
     def create_temporary_folder(self) -> None:
         """Create a new folder that is deleted when the application ends."""

@@ -6,50 +6,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.operators.relational import (
+    derive,
     differences,
     join_on,
     keep_matching,
     latest_per_key,
     union_all,
 )
-from aquagrade.sources.versions import VersionedFolder
+from aquagrade.sources.versions import Version, VersionedFolder
 
 MAX_DELTAS = 12
+MAX_DELTA_SHARE = 0.25
+
+# Below this size, scanning a table is quicker than finding out which parts of it to skip.
+SKIPPING_FROM_BYTES = 64 * 2**20
+
+_BUCKET_BITS = 16
+_MAX_SOUGHT_BUCKETS = 2000
 
 
 class StoredTable:
     """A full version plus the deltas since. All writes are atomic and safe to repeat.
 
-    A delta costs only its own size, which keeps micro-batches cheap against a large table.
-    Deltas are folded into a new full version once there are MAX_DELTAS of them.
+    A delta costs only its own size, which keeps micro-batches cheap against a large table. Once
+    there are MAX_DELTAS they are merged into one, or into a new full version if they have reached
+    MAX_DELTA_SHARE of its size.
+
+    Args:
+        lookups: The lists of columns by which rows are sought. Full versions are clustered by a
+            hash bucket of each, so that Parquet statistics let `matching` skip the other buckets.
     """
 
-    def __init__(self, folder: VersionedFolder, keys: Sequence[str]) -> None:
+    def __init__(
+        self, folder: VersionedFolder, keys: Sequence[str], lookups: Sequence[Sequence[str]] = ()
+    ) -> None:
         self.folder = folder
         self.keys = list(keys)
+        self._lookups = {f"_bucket{number}": list(own) for number, own in enumerate(lookups)}
 
     def exists(self) -> bool:
         return bool(self.folder.current())
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
-        versions = self.folder.current()
-        if not versions:
-            raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
-        spark = self.folder.spark
-        full, *deltas = (spark.read.parquet(version.path) for version in versions)
-        if not deltas:
-            return full
-        edits = deltas[0]
-        if len(deltas) > 1:
-            numbered = (delta.withColumn("_delta", F.lit(i)) for i, delta in enumerate(deltas))
-            edits = latest_per_key(union_all(numbered), self.keys, ["_delta"])
-        untouched = join_on(full, edits.select(self.keys), self.keys, "left_anti")
-        return untouched.unionByName(edits.where("NOT _removed").select(full.columns))
+        return self._merge(self._versions(), "true")
+
+    def matching(self, sought: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows that equal any of the stored rows `sought` in these columns."""
+        versions = self._versions()
+        is_large = versions[0].n_bytes >= SKIPPING_FROM_BYTES
+        in_buckets = self._in_buckets_of(sought, columns) if is_large else "true"
+        return keep_matching(self._merge(versions, in_buckets), sought, columns)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        path = self.folder.publish(rows.write.parquet)
+        laid_out = rows
+        if buckets := {name: self._bucket(name) for name in self._lookups}:
+            laid_out = derive(rows, **buckets).hint("rebalance", *buckets)
+            laid_out = laid_out.sortWithinPartitions(*buckets)
+        path = self.folder.publish(laid_out.write.parquet)
         return self.folder.spark.read.schema(rows.schema).parquet(path)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -65,12 +80,50 @@ class StoredTable:
         Only the differences are written: new and changed rows, and the keys that are gone.
         """
         if self.exists():
-            stored = keep_matching(self.read(), scope, scope.columns)
-            self._add_delta(differences(stored, rows, self.keys))
+            self._add_delta(differences(self.matching(scope, scope.columns), rows, self.keys))
         else:
             self.replace(rows)
 
+    def _versions(self) -> list[Version]:
+        if not (versions := self.folder.current()):
+            raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
+        return versions
+
+    def _merge(self, versions: Sequence[Version], in_buckets: str) -> DataFrame:
+        full = self.folder.spark.read.parquet(versions[0].path)
+        full = full.where(in_buckets).select(full.colRegex(r"`(?!_bucket\d).*`"))
+        if len(versions) == 1:
+            return full
+        edits = self._edits(full, versions[1:])
+        untouched = join_on(full, edits.select(self.keys), self.keys, "left_anti")
+        return untouched.unionByName(edits.where("NOT _removed").select(full.columns))
+
+    def _edits(self, full: DataFrame, deltas: Sequence[Version]) -> DataFrame:
+        reader = self.folder.spark.read.schema(derive(full, _removed="true").schema)
+        if len(deltas) == 1:
+            return reader.parquet(deltas[0].path)
+        numbered = (derive(reader.parquet(own.path), _delta=str(own.number)) for own in deltas)
+        return latest_per_key(union_all(numbered), self.keys, ["_delta"]).drop("_delta")
+
     def _add_delta(self, edits: DataFrame) -> None:
-        self.folder.publish(edits.write.parquet, delta=True)
-        if len(self.folder.current()) > MAX_DELTAS:
+        self.folder.publish(edits.write.parquet, amends=self._versions()[-1].number)
+        full, *deltas = self._versions()
+        if len(deltas) < MAX_DELTAS:
+            return
+        if sum(delta.n_bytes for delta in deltas) >= MAX_DELTA_SHARE * full.n_bytes:
             self.replace(self.read())
+        else:
+            merged = self._edits(self._merge([full], "true"), deltas)
+            self.folder.publish(merged.write.parquet, amends=full.number)
+
+    def _bucket(self, name: str) -> str:
+        n_buckets = 2 ** (_BUCKET_BITS // len(self._lookups))
+        return f"pmod(hash({', '.join(self._lookups[name])}), {n_buckets})"
+
+    def _in_buckets_of(self, sought: DataFrame, columns: Sequence[str]) -> str:
+        for name, lookup in self._lookups.items():
+            if set(lookup) <= set(columns):
+                found = sought.selectExpr(self._bucket(name)).distinct().take(_MAX_SOUGHT_BUCKETS)
+                if len(found) < _MAX_SOUGHT_BUCKETS:
+                    return f"{name} IN ({', '.join(str(row[0]) for row in found) or 'NULL'})"
+        return "true"

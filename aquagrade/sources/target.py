@@ -1,12 +1,17 @@
 """The folder that a job writes its named outputs to."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aquagrade.rules import GradingRules
+from aquagrade.schemas import SchemaError
 from aquagrade.session import in_parallel
 from aquagrade.sources.csv_files import write_csv
+from aquagrade.sources.files import Location
 from aquagrade.sources.scratch import fresh_folder
 from aquagrade.sources.stored_table import StoredTable
 from aquagrade.sources.versions import VersionedFolder
@@ -22,8 +27,15 @@ class Target:
     def folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.path}/{name}")
 
-    def table(self, name: str, keys: Sequence[str]) -> StoredTable:
-        return StoredTable(self.folder(name), keys)
+    def table(
+        self, name: str, keys: Sequence[str], lookups: Sequence[Sequence[str]] = ()
+    ) -> StoredTable:
+        return StoredTable(self.folder(name), keys, lookups)
+
+    def superseded(self) -> list[str]:
+        """The folders of all outputs that may be expired once no reader is at work on them."""
+        names = sorted(Location(self.spark, self.path).names())
+        return [path for name in names for path in self.folder(name).superseded()]
 
     def publish_csv(self, name: str, frame: DataFrame) -> str:
         """Replace the CSV output `name`, and return the folder that holds its files."""
@@ -33,3 +45,43 @@ class Target:
         """Replace several CSV outputs side by side, and return their folders by name."""
         writes = (partial(self.publish_csv, name, frame) for name, frame in frames.items())
         return dict(zip(frames, in_parallel(self.spark, *writes), strict=True))
+
+    def publish_in_catalog(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the output `name`, point the catalog table of that name at it, and read that.
+
+        The table changes in one step, after all files are written. One with other columns is
+        someone else's, and is refused.
+        """
+        catalog, columns = self.spark.catalog, rows.schema.simpleString()
+        exists = catalog.tableExists(name)
+        if exists and self.spark.table(name).schema.simpleString() != columns:
+            raise SchemaError(f"{name} is a table with other columns than {columns}")
+        path = Location(self.spark, self.folder(name).publish(rows.write.parquet)).in_full()
+        if exists:
+            self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, path])
+        else:
+            catalog.createTable(name, path, "parquet")
+        return self.spark.table(name)
+
+    def note(self, name: str, facts: Mapping) -> None:
+        """Replace the output `name` by one small JSON file."""
+        self.folder(name).publish(lambda path: self._note_in(path).create(json.dumps(facts)))
+
+    def has_note(self, name: str, facts: Mapping) -> bool:
+        """Whether the output `name` is a `note` of just these facts."""
+        notes = [self._note_in(version.path).read() for version in self.folder(name).current()]
+        return notes == [json.dumps(facts)]
+
+    def _note_in(self, folder: str) -> Location:
+        return Location(self.spark, f"{folder}/note.json")
+
+    def insist_on_rules(self, output: str, rules: GradingRules) -> None:
+        """Note the rules of an output that cannot be redone, and refuse to go on under others."""
+        name = f"{output}_rules"
+        if not self.folder(name).current():
+            self.note(name, asdict(rules))
+        elif not self.has_note(name, asdict(rules)):
+            raise ValueError(
+                f"{output} was begun under the rules in {self.path}/{name}; "
+                "go on with those, or use a new target"
+            )

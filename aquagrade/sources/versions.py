@@ -2,10 +2,10 @@
 
 Every write goes to a new numbered folder and counts only once its marker file exists, so a stop
 leaves the old output or the new one. Nothing is overwritten or removed: readers in flight are
-safe, and expiring superseded versions is left to the storage's retention policy. An output has
-one writer at a time.
+safe, and `superseded` tells which folders may be expired. An output has one writer at a time.
 """
 
+import json
 import logging
 import re
 from collections.abc import Callable
@@ -18,46 +18,80 @@ from aquagrade.sources.files import Location
 log = logging.getLogger(__name__)
 
 _MARKER = "_PUBLISHED"
-_DELTA_SUFFIX = "-delta"
-_VERSION_NAME = re.compile(rf"v(\d+)({_DELTA_SUFFIX})?")
+_VERSION_NAME = re.compile(r"v(\d+)")
+
+
+class DamagedOutputError(OSError):
+    """Files that the current state of an output rests on are gone."""
 
 
 class Version(NamedTuple):
+    """A published folder. A delta `amends` the version of that number; a full version, none."""
+
     number: int
     path: str
-    is_delta: bool
+    amends: int | None
+    n_bytes: int
 
 
 class VersionedFolder:
-    """One output: full versions `v000001`, `v000002`, ... and deltas `v000003-delta`, ..."""
+    """One output, as the versions `v000001`, `v000002`, ..."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._own_delta: int | None = None
 
-    def publish(self, write: Callable[[str], None], *, delta: bool = False) -> str:
+    def publish(self, write: Callable[[str], None], *, amends: int | None = None) -> str:
         """Have `write` fill a new folder, make that folder count, and return its path."""
-        number = max((version.number for version in self._started()), default=0) + 1
-        path = f"{self.path}/v{number:06d}{_DELTA_SUFFIX if delta else ''}"
+        number = self._last_started() + 1
+        path = self._path_of(number)
         write(path)
-        Location(self.spark, f"{path}/{_MARKER}").create_empty()
+        facts = {"amends": amends, "n_bytes": Location(self.spark, path).n_bytes()}
+        Location(self.spark, f"{path}/{_MARKER}").create(json.dumps(facts))
         log.info("published %s", path)
+        self._own_delta = None if amends is None else number
         return path
 
     def current(self) -> list[Version]:
-        """The newest published full version, followed by the deltas published since."""
-        versions = []
-        for version in sorted(self._started(), reverse=True):
-            if Location(self.spark, f"{version.path}/{_MARKER}").exists():
-                versions.append(version)
-                if not version.is_delta:
-                    break
-        return versions[::-1]
-
-    def _started(self) -> list[Version]:
+        """The full version and the deltas that make up the newest published state, oldest first."""
+        newest_first = map(self._published, range(self._last_started(), 0, -1))
+        if not (newest := next(filter(None, newest_first), None)):
+            return []
+        versions = [newest]
+        while (needed := versions[0].amends) is not None:
+            if not (amended := self._published(needed)):
+                raise DamagedOutputError(f"{self._path_of(needed)} is gone, but still needed")
+            versions.insert(0, amended)
+        return versions
+
+    def superseded(self) -> list[str]:
+        """The folders that the current state does not need. Age alone does not tell."""
+        needed = [version.number for version in self.current()]
+        older = (number for number in self._started() if number < max(needed, default=0))
+        return [self._path_of(number) for number in older if number not in needed]
+
+    def _path_of(self, number: int) -> str:
+        return f"{self.path}/v{number:06d}"
+
+    def _published(self, number: int) -> Version | None:
+        path = self._path_of(number)
+        marker = Location(self.spark, f"{path}/{_MARKER}")
+        if not marker.exists():
+            return None
+        version = Version(number, path, **json.loads(marker.read()))
+        if Location(self.spark, path).n_bytes() < version.n_bytes + marker.n_bytes():
+            raise DamagedOutputError(f"{path} has lost files")
+        return version
+
+    def _started(self) -> list[int]:
         matches = map(_VERSION_NAME.fullmatch, Location(self.spark, self.path).names())
-        return [
-            Version(int(match[1]), f"{self.path}/{match[0]}", is_delta=bool(match[2]))
-            for match in matches
-            if match
-        ]
+        return sorted(int(match[1]) for match in matches if match)
+
+    def _last_started(self) -> int:
+        """A stream goes on from the delta that it wrote, without listing all earlier versions."""
+        if own := self._own_delta:
+            this, following = (Location(self.spark, self._path_of(n)) for n in (own, own + 1))
+            if this.exists() and not following.exists():
+                return own
+        return max(self._started(), default=0)

@@ -10,7 +10,8 @@ from aquagrade.sources import stored_table
 from aquagrade.sources.files import Location
 from aquagrade.sources.scratch import materialize, scratch_scope, shared_folder
 from aquagrade.sources.target import Target
-from tests.comparing import rows_of
+from aquagrade.sources.versions import DamagedOutputError
+from tests.comparing import lookup, rows_of
 
 
 @pytest.fixture
@@ -52,7 +53,44 @@ def test_upserts_match_null_keys_and_are_folded_in_time(spark, table, monkeypatc
     for number in range(1, 5):
         table.upsert(frame(spark, f"(NULL, 1, '{number}')"))
         assert content(table) == [("a", 1, "kept"), (None, 1, str(number))]
-    assert [version.is_delta for version in table.folder.current()] == [False, True]
+    assert [version.amends for version in table.folder.current()] == [None, 5]
+
+
+def test_small_deltas_are_merged_without_rewriting_a_large_table(spark, table, tmp_path):
+    table.replace(spark.range(50_000).selectExpr("md5(string(id)) site", "int(id) day", "'' grade"))
+    for number in range(stored_table.MAX_DELTAS - 1):
+        table.upsert(frame(spark, f"('a', 1, '{number}')"))
+    table.replace_within(spark.sql("SELECT 7 AS day"), frame(spark, "('b', 7, 'new')"))
+
+    assert [version.number for version in table.folder.current()] == [1, 14]
+    assert lookup(table.read().where("grade != '' OR day = 7"), "site", "grade") == {
+        "a": "10",
+        "b": "new",
+    }
+    expirable = Target(spark, tmp_path).superseded()
+    assert expirable == [f"{tmp_path}/table/v{number:06d}" for number in range(2, 14)]
+
+
+@pytest.mark.parametrize("lost", ["v000001/*", "v000001/*.parquet", "v000002/*"])
+def test_a_table_that_has_lost_files_is_refused(spark, table, tmp_path, lost):
+    for grade in ("first", "second", "third"):
+        table.upsert(frame(spark, f"('{grade}', 1, '{grade}')"))
+    for file in (tmp_path / "table").glob(lost):
+        file.unlink()
+    for action in (table.read, lambda: table.upsert(frame(spark, "('a', 1, 'more')"))):
+        with pytest.raises(DamagedOutputError, match=lost[:7]):
+            action()
+
+
+def test_a_lookup_skips_the_other_buckets_and_sees_rows_that_moved(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "SKIPPING_FROM_BYTES", 2**20)
+    table = Target(spark, tmp_path).table("table", ["day"], [["site"]])
+    rows = spark.range(1_000_000).selectExpr("string(id DIV 2) site", "int(id) day", "'' grade")
+    table.replace(rows)
+    table.upsert(frame(spark, "('elsewhere', 10, 'left'), ('5', 99, 'came')"))
+    found = table.matching(spark.sql("SELECT '5' AS site"), ["site"])
+    assert lookup(found, "day", "grade") == {11: "", 99: "came"}
+    assert "EqualTo(_bucket0" in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_replacing_a_part_writes_only_its_differences(spark, table):
