@@ -1,110 +1,115 @@
-"""Faults in the grading inputs that change grades without causing any error."""
+"""Faults in the grading inputs that change grades without causing any error.
+
+Faults of a single row are found on the scan. Dangling and repeated keys are found from the key
+columns alone, and only then are the few rows that have them fetched whole.
+"""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.functions.grades import anomaly_code
-from aquagrade.operators.relational import aggregate, derive, join_on, union_all
+from aquagrade.operators.relational import aggregate, join_on, probably_among, union_all
 from aquagrade.rules import LETTER_GRADES, GradingRules
-
-
-def _checks(rules: GradingRules) -> dict[str, dict[str, Column]]:
-    """Per table and check: how many faulty rows a row of `_annotate` stands for."""
-
-    def rows_if(fault: str | Column) -> Column:
-        return F.when(F.expr(fault) if isinstance(fault, str) else fault, F.col("copies"))
-
+from aquagrade.session import in_parallel
+from aquagrade.sources.scratch import materialize
+
+# Per table: the check for a key without a partner, that key, and the table of the partners.
+_DANGLING = {
+    "results": ("result_without_activity", "activity_id", "activities"),
+    "activities": ("activity_without_group", "activity_id", "named_memberships"),
+    "memberships": ("membership_without_activity", "activity_id", "activities"),
+    "anomalies": ("anomaly_without_result", "result_id", "results"),
+}
+
+# Per table: the check for rows beyond the first with the same keys, and those keys.
+_REPEATED = {
+    "memberships": ("membership_repeated", ("activity_id", "group_id")),
+    "anomalies": ("anomaly_repeated", ("result_id", "anomaly_type")),
+}
+
+
+def _row_checks(rules: GradingRules) -> dict[str, dict[str, Column]]:
+    """Per table and check: what makes a row faulty on its own."""
     status = F.col("rslt_status")
     resembles_status = status.rlike(rf"(?i)\A *{re.escape(rules.status)} *\z")
     return {
         "results": {
-            "result_without_activity": rows_if("has_partner IS NULL"),
-            "result_odd_grade": rows_if(~F.col("prec_grade").isin("", *LETTER_GRADES)),
-            "result_odd_status": rows_if((status != rules.status) & resembles_status),
+            "result_odd_grade": ~F.col("prec_grade").isin("", *LETTER_GRADES),
+            "result_odd_status": (status != rules.status) & resembles_status,
         },
         "activities": {
-            "activity_null_type": rows_if("activity_type IS NULL"),
-            "activity_null_time": rows_if("start_time IS NULL"),
-            "activity_null_submission": rows_if("sub_id IS NULL"),
-            "activity_without_group": rows_if("has_partner IS NULL"),
-        },
-        "memberships": {
-            "membership_without_activity": rows_if("has_partner IS NULL"),
-            "membership_repeated": F.col("surplus"),
-        },
-        "anomalies": {
-            "anomaly_without_result": rows_if("has_partner IS NULL"),
-            "anomaly_unknown_type": rows_if(anomaly_code().isNull()),
-            "anomaly_repeated": F.col("surplus"),
+            "activity_null_type": F.isnull("activity_type"),
+            "activity_null_time": F.isnull("start_time"),
+            "activity_null_submission": F.isnull("sub_id"),
         },
+        "anomalies": {"anomaly_unknown_type": anomaly_code().isNull()},
     }
 
 
-def _with_partner(rows: DataFrame, unique_partners: DataFrame, key: str) -> DataFrame:
-    known = unique_partners.where(f"{key} IS NOT NULL").selectExpr(key, "true AS has_partner")
-    return join_on(rows, known, [key])
+def find_faults(tables: Mapping[str, DataFrame], rules: GradingRules) -> DataFrame:
+    """Per distinct faulty row and `check_name`: how many rows are like it, and the row as JSON."""
+    partners = {**tables, "named_memberships": tables["memberships"].where("group_id IS NOT NULL")}
+    searches: list[Callable[[], DataFrame]] = [
+        *(partial(_failing, tables[table], checks) for table, checks in _row_checks(rules).items()),
+        *(
+            partial(_dangling, tables[table], name, key, partners[partner])
+            for table, (name, key, partner) in _DANGLING.items()
+        ),
+        *(partial(_repeated, tables[table], *check) for table, check in _REPEATED.items()),
+    ]
+    found = union_all(in_parallel(tables["results"].sparkSession, *searches))
+    counted = aggregate(found, ["check_name", "record"], bad_rows="sum(bad_rows)")
+    return counted.where("bad_rows > 0").select("check_name", "bad_rows", "record")
 
 
-def _with_surplus(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct rows with their `copies`, and the `surplus` of those beyond the key's first row."""
-    whole_row = f"struct({', '.join(rows.columns)})"
-    distinct = aggregate(rows, rows.columns, copies="count(*)")
-    repeated = aggregate(rows, keys, n="count(*)", first_row=f"min({whole_row})").where("n > 1")
-    return derive(
-        join_on(distinct, repeated, keys),
-        surplus=f"if(first_row IS NULL, 0, copies - int(first_row = {whole_row}))",
-    )
+def _as_faults(rows: DataFrame, check_name: Column, *further: str) -> DataFrame:
+    record = F.to_json(F.struct("*")).alias("record")
+    return rows.select(check_name.alias("check_name"), F.lit(1).alias("bad_rows"), record, *further)
 
 
-def _annotate(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    results, activities = tables["results"], tables["activities"]
-    grouped = tables["memberships"].where("group_id IS NOT NULL").select("activity_id").distinct()
-    memberships = _with_surplus(tables["memberships"], ["activity_id", "group_id"])
-    anomalies = _with_surplus(tables["anomalies"], ["result_id", "anomaly_type"])
-    return {
-        "results": _with_partner(derive(results, copies="1L"), activities, "activity_id"),
-        "activities": _with_partner(derive(activities, copies="1L"), grouped, "activity_id"),
-        "memberships": _with_partner(memberships, activities, "activity_id"),
-        "anomalies": _with_partner(anomalies, results, "result_id"),
-    }
+def _failing(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+    failed = [F.when(fault, name) for name, fault in checks.items()]
+    faulty = rows.where(F.coalesce(*failed).isNotNull())
+    return _as_faults(faulty, F.explode(F.array(*failed))).where("check_name IS NOT NULL")
 
 
-def find_faults(tables: Mapping[str, DataFrame], rules: GradingRules) -> DataFrame:
-    """Per distinct faulty row and `check_name`: the row as JSON, and how many are like it."""
-    annotated = _annotate(tables)
-    found = []
-    for table, checks in _checks(rules).items():
-        outcomes = (
-            F.struct(F.lit(name).alias("check_name"), bad_rows.alias("bad_rows"))
-            for name, bad_rows in checks.items()
-        )
-        columns = tables[table].columns
-        found.append(
-            annotated[table]
-            .where(F.greatest(*checks.values()) > 0)
-            .select(*columns, F.inline(F.array(*outcomes)))
-            .where("bad_rows > 0")
-            .select("check_name", "bad_rows", F.to_json(F.struct(*columns)).alias("record"))
-        )
-    return union_all(found)
+def _dangling(rows: DataFrame, name: str, key: str, partners: DataFrame) -> DataFrame:
+    sides = rows.selectExpr(key, "false AS is_partner").union(partners.selectExpr(key, "true"))
+    marked = aggregate(sides, [key], has_partner=f"any(is_partner) AND {key} IS NOT NULL")
+    return _as_faults(_having(rows, marked.where("NOT has_partner").select(key)), F.lit(name))
+
+
+def _repeated(rows: DataFrame, name: str, keys: tuple[str, ...]) -> DataFrame:
+    """All rows of each repeated key, less one for the row that counts as its first."""
+    repeated = aggregate(rows, keys, n="count(*)").where("n > 1").select(*keys)
+    faults = _as_faults(_having(rows, repeated), F.lit(name), *keys)
+    firsts = aggregate(faults, ["check_name", *keys], bad_rows="-1", record="min(record)")
+    return faults.unionByName(firsts).drop(*keys)
+
+
+def _having(rows: DataFrame, distinct_keys: DataFrame) -> DataFrame:
+    stored, keys = materialize(distinct_keys), distinct_keys.columns
+    return join_on(rows.where(probably_among(stored, keys)), stored, keys, "left_semi")
 
 
 def count_faults(
     faults: DataFrame, tables: Mapping[str, DataFrame], rules: GradingRules
 ) -> DataFrame:
     """Per check, passed ones included: its `bad_rows` and the size of its table."""
-    sizes = (
-        aggregate(tables[table], [], table_rows="count(*)").withColumn(
-            "check_name", F.explode(F.lit(list(checks)))
-        )
-        for table, checks in _checks(rules).items()
-    )
+
+    def sizes(table: str) -> DataFrame:
+        by_key = [checks[table][0] for checks in (_DANGLING, _REPEATED) if table in checks]
+        names = F.lit([*by_key, *_row_checks(rules).get(table, ())])
+        counted = aggregate(tables[table], [], table_rows="count(*)")
+        return counted.withColumn("check_name", F.explode(names))
+
     totals = aggregate(faults, ["check_name"], bad_rows="sum(bad_rows)")
     return (
-        union_all(sizes)
+        union_all(map(sizes, tables))
         .join(totals, "check_name", "left")
         .selectExpr("check_name", "coalesce(bad_rows, 0) AS bad_rows", "table_rows")
     )

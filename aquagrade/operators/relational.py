@@ -3,13 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.session import MAX_PIECES, rows_per_piece, shuffle_partitions
+from aquagrade.sources.scratch import materialize
 
 COPIES_PER_CHUNK = 1000
 _SAMPLES_PER_PIECE = 20
+_MAX_BITMAP_WORDS = 2**21
 
 
 def join_on(
@@ -54,6 +56,27 @@ def keep_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return join_on(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def probably_among(stored: DataFrame, keys: Sequence[str]) -> Column:
+    """A test that needs no shuffle, and holds for all keys that occur in `stored` and a few others.
+
+    The keys' hashes are marked in a bitmap of bounded size, which every task consults. Beyond some
+    ten million keys it fills up, and lets more and more of the others through.
+    """
+    n_words = min(stored.count() // 2 + 1, _MAX_BITMAP_WORDS)
+    slot = f"pmod(xxhash64({', '.join(keys)}), {64 * n_words})"
+    marks = stored.selectExpr(f"{slot} DIV 64 AS place", f"shiftleft(1L, int({slot})) AS bits")
+    word = F.get(bit_array(marks, n_words), F.expr(f"int({slot} DIV 64)"))
+    return F.getbit(word, F.expr(f"int({slot} % 64)")) == 1
+
+
+def bit_array(marks: DataFrame, n_words: int) -> Column:
+    """A constant array of `n_words` numbers, with all the `bits` marked at each `place`."""
+    zeros = marks.sparkSession.range(n_words).selectExpr("id AS place", "0L AS bits")
+    words = aggregate(marks.unionByName(zeros), ["place"], bits="bit_or(bits)")
+    in_order = "sort_array(collect_list(struct(place, bits))).bits AS words"
+    return materialize(words.selectExpr(in_order)).scalar()
+
+
 def salt_hot_keys(stored: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Set `salt` so that it splits the hot keys into even pieces, and is 0 for all other keys.
 
@@ -76,6 +99,14 @@ def salt_hot_keys(stored: DataFrame, keys: Sequence[str], row_id: str) -> DataFr
     return derive(stored, salt=f"if({is_hot}, pmod(hash({row_id}), {pieces}), 0)")
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A short text that changes with any value of the rows, but not with their order."""
+    # The hash skips nulls, so they are spelled out.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
+    n_rows, total = rows.selectExpr("count(*)", f"sum(xxhash64({values})::DECIMAL(20))").first()
+    return f"{n_rows} rows, hash sum {total}"
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], **figures: str) -> DataFrame:
     """One row per key, with a column for each named SQL aggregate."""
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
