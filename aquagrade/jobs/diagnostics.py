@@ -43,7 +43,8 @@ def voiding_samples(
 ) -> DataFrame:
     """List the samples whose missing type or grade voids their groups' evidence, to fix first.
 
-    `n_members` adds up the results of those groups, so it ranks the fixes by their reach.
+    `n_affected` counts the distinct results in those groups. `rank_no` numbers the samples from
+    the greatest such reach down, and by result id within a tie.
     """
     run = GradingRun(spark, source, rules)
     return group_links.voiding_results(run.placed, run.seats, rules)
@@ -58,7 +59,10 @@ def inspect_group_timeline(
 ) -> DataFrame:
     """Show the duplicate timeline of one mixed group key, by default the one with the longest."""
     run = GradingRun(spark, source, rules)
-    chosen = longest_timeline(run.mixed_seats) if group_key is None else F.lit(group_key)
+    if group_key is None:
+        chosen = longest_timeline(run.mixed_seats)
+    else:
+        run, chosen = run.around(group_key), F.lit(group_key)
     seats = run.mixed_seats.where(F.col("actgrp_char") == chosen)
     runs = materialize(duplicate_runs(run.placed, seats, rules))
     timeline = spell_out_runs(add_worst_same_time(runs), rules)
@@ -86,7 +90,7 @@ def inspect_results(
 
     `id_pattern` is a Java regular expression, and may match anywhere in the result id.
     """
-    run = GradingRun(spark, source, rules, carry=("result_value",))
+    run = GradingRun(spark, source, rules, carry=("result_value",)).around(char_id)
     matching = run.preliminary.where(
         F.col("result_id").rlike(id_pattern) & (F.col("char_id") == char_id)
     )

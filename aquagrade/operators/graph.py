@@ -6,36 +6,65 @@ thus takes a few passes, not one pass per link. The block functions are nested s
 with their tasks, and executors need no copy of this package.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from aquagrade.operators.relational import aggregate, derive, join_on
+from aquagrade.operators.ordered import scan_groups, sum_before
+from aquagrade.operators.relational import aggregate, derive, join_on, keep_matching
 from aquagrade.session import hot_group_rows
-from aquagrade.sources.scratch import materialize
+from aquagrade.sources.scratch import materialize, scratch_folder
 
 MAX_BLOCK_EDGES = 2_000_000
 
+_ROOTS = "node string, root string, position long"
+_LABELS = "block long, node string, distance long, source string, is_news boolean"
 
-def _in_blocks(edges: DataFrame, n_edges: int, order: Sequence[str]) -> DataFrame:
-    """The edges in ranges of `order`: one per core if they are worth it, and none too large."""
-    spark = edges.sparkSession
+
+def _block_edges(spark: SparkSession, n_edges: int) -> int:
+    """The size of a block: one block per core if the edges are worth it, and none too large."""
     fair_share = max(hot_group_rows(spark), n_edges // spark.sparkContext.defaultParallelism)
-    n_blocks = n_edges // min(fair_share, MAX_BLOCK_EDGES) + 1
-    return edges.coalesce(1) if n_blocks == 1 else edges.repartitionByRange(n_blocks, *order)
+    return min(fair_share, MAX_BLOCK_EDGES)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` of the edges with its `component`, named after an arbitrary node in it.
+    """Each `node` of the edges with its `component`, named after an arbitrary node in it."""
+    *levels, components = _contraction_levels(materialize(edges))
+    for level in reversed(levels):
+        components = materialize(_one_level_up(level, components))
+    return components.select("node", "component")
+
+
+def _one_level_up(rows: DataFrame, level: DataFrame, *further: str) -> DataFrame:
+    coarser = level.selectExpr("node AS component", "component AS merged", *further)
+    joined = join_on(rows, coarser, ["component"])
+    return derive(joined, component="coalesce(merged, component)").drop("merged")
+
+
+def _contraction_levels(edges: DataFrame, ordered: bool = False) -> list[DataFrame]:
+    """For each pass over stored edges, the `component` that it puts each remaining `node` in.
 
     A pass contracts the components within each block. A node that several blocks gave different
     roots links those roots in the next, smaller graph. Roots are chosen by hash, so the graph
-    shrinks by a constant factor on average however its nodes are named.
+    shrinks by a constant factor on average however its nodes are named. If `ordered`, the nodes'
+    `position` follows a depth-first walk through their block.
     """
 
+    def walk_order(src: np.ndarray, dst: np.ndarray, n_nodes: int) -> np.ndarray:
+        tails = np.concatenate([src, dst])
+        heads = np.concatenate([dst, src])[np.argsort(tails)]
+        bounds = np.append(0, np.cumsum(np.bincount(tails)))
+        position, turns, stack = np.full(n_nodes, -1), count(), list(range(n_nodes))
+        while stack:
+            if position[node := stack.pop()] < 0:
+                position[node] = next(turns)
+                stack += heads[bounds[node] : bounds[node + 1]].tolist()
+        return position
+
     def contract_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
             return
@@ -52,36 +81,64 @@ def connected_components(edges: DataFrame) -> DataFrame:
             np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
             while (root != root[root]).any():
                 root = root[root]
-        yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
+        position = walk_order(src, dst, len(nodes)) if ordered else np.zeros_like(root)
+        yield pa.record_batch({"node": nodes, "root": nodes.take(root), "position": position})
 
     levels = []
-    edges = materialize(edges)
     n_edges = edges.count()
     while n_edges or not levels:
+        n_blocks = n_edges // _block_edges(edges.sparkSession, n_edges) + 1
         drawn = derive(
-            _in_blocks(edges, n_edges, ["src", "dst"]),
+            edges.repartitionByRange(n_blocks, "src", "dst") if n_blocks > 1 else edges.coalesce(1),
             src_draw=f"xxhash64({len(levels)}, src)",
             dst_draw=f"xxhash64({len(levels)}, dst)",
         )
-        roots = materialize(drawn.mapInArrow(contract_block, "node string, root string"))
-        levels.append(materialize(aggregate(roots, ["node"], component="min(root)")))
+        roots = materialize(drawn.mapInArrow(contract_block, _ROOTS))
+        least_root = {"component": "min(root)", "position": "min_by(position, root)"}
+        levels.append(materialize(aggregate(roots, ["node"], **least_root)))
         conflicts = join_on(roots, levels[-1], ["node"], "inner", where="root != component")
         edges = materialize(conflicts.selectExpr("component AS src", "root AS dst").distinct())
         n_edges = edges.count()
+    return levels
 
-    components = levels.pop()
-    for level in reversed(levels):
-        coarser = components.selectExpr("node AS component", "component AS merged")
-        joined = join_on(level, coarser, ["component"])
-        components = materialize(joined.selectExpr("node", "coalesce(merged, component) component"))
-    return components
 
+def _connected_blocks(edges: DataFrame) -> DataFrame:
+    """The edges, each with its `block`. How well a block hangs together does not depend on names.
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, order: Sequence[str]) -> DataFrame:
+    Contraction grows ever larger connected clusters. An edge goes with the largest one around its
+    `src` that fits a block, which for all but huge components is the whole component. The `route`
+    of such a piece is its position in each cluster above it, so packing pieces in that order keeps
+    neighbours together. Only the edges of one very hot node are ever dealt out by hash.
+    """
+    edges = materialize(edges)
+    n_edges = edges.count()
+    limit = _block_edges(edges.sparkSession, n_edges)
+    if n_edges <= limit:
+        return derive(edges, block="0L")
+
+    no_route = "CAST(array() AS ARRAY<STRUCT<position: BIGINT, part: STRING>>)"
+    nodes = derive(aggregate(edges, ["src"], degree="count(*)"), component="src", route=no_route)
+    for level in _contraction_levels(edges, ordered=True):
+        merged = _one_level_up(derive(nodes, part="component"), level, "position")
+        sizes = aggregate(merged, ["component"], n_edges="sum(degree)")
+        route = f"if(n_edges <= {limit}, {no_route}, array_prepend(route, struct(position, part)))"
+        routed = derive(join_on(merged, sizes, ["component"]), route=route)
+        nodes = materialize(routed.select(nodes.columns))
+
+    piece = ["component", "route"]
+    pieces = aggregate(nodes, piece, n_edges="sum(degree)")
+    packed = scan_groups(pieces, [], piece, before=sum_before("n_edges"))
+    placed = join_on(edges, join_on(nodes, packed, piece), ["src"])
+    block = f"(before + if(n_edges > {limit}, pmod(xxhash64(dst), n_edges), 0)) DIV {limit}"
+    return materialize(placed.selectExpr("src", "dst", f"{block} AS block"))
+
+
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `node` that the `sources` reach, with its `distance` and the least `source` that near.
 
-    `order` sorts the edges so that linked ones lie close together. It decides how often a
-    shortest path leaves its block, and so the number of passes, but not the result.
+    In each pass, the blocks that have news spread it as far as they can, and append the labels
+    that improved. Those of nodes that other blocks share are the next news. So a path takes one
+    pass for each time that it changes blocks.
     """
 
     def improve_block(block: pa.Table, known: pa.Table) -> pa.Table:
@@ -95,12 +152,15 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, order: Sequence[str])
         # One integer per node orders by distance first and by source second.
         names = pc.unique(known["source"]).sort()
         hop = len(names)
-        label = np.full(len(degree), np.iinfo(np.int64).max)
-        frontier = pc.index_in(known["node"], ends.dictionary).to_numpy()
-        source_rank = pc.index_in(known["source"], names).to_numpy()
-        label[frontier] = known["distance"].to_numpy() * hop + source_rank
-        given = label.copy()
-
+        nodes = pc.index_in(known["node"], ends.dictionary).to_numpy()
+        offers = known["distance"].to_numpy() * hop + pc.index_in(known["source"], names).to_numpy()
+        is_old = ~known["is_news"].to_numpy()
+        old = np.full(len(degree), np.iinfo(np.int64).max)
+        np.minimum.at(old, nodes[is_old], offers[is_old])
+        told = old.copy()
+        np.minimum.at(told, nodes, offers)
+
+        label, frontier = told.copy(), np.flatnonzero(told < old)
         while frontier.size:
             fan = degree[frontier]
             offsets = np.repeat(first_edge[frontier] - (np.cumsum(fan) - fan), fan)
@@ -109,31 +169,41 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, order: Sequence[str])
             np.minimum.at(label, reached, np.repeat(label[frontier], fan) + hop)
             frontier = np.unique(reached[label[reached] < before])
 
-        better = np.flatnonzero(label < given)
+        better = np.flatnonzero(label < old)
         distance, source_rank = np.divmod(label[better], hop)
-        found = [ends.dictionary.take(better), distance, names.take(source_rank)]
-        return pa.table(found, names=["node", "distance", "source"])
-
-    edges = materialize(edges)
-    blocks = materialize(
-        _in_blocks(edges, edges.count(), order).selectExpr(
-            "spark_partition_id() AS block", "src", "dst"
+        return pa.table(
+            {
+                "block": pa.repeat(block["block"][0], len(better)),
+                "node": ends.dictionary.take(better),
+                "distance": distance,
+                "source": names.take(source_rank),
+                "is_news": label[better] < told[better],
+            }
         )
-    )
+
+    def best_of(labels: DataFrame) -> DataFrame:
+        best = aggregate(labels, ["node"], best="min(struct(distance, source, block AS found_in))")
+        return best.select("node", "best.*")
+
+    spark = edges.sparkSession
+    blocks = _connected_blocks(edges)
     homes = materialize(blocks.selectExpr("block", "explode(array(src, dst)) AS node").distinct())
-    borders = materialize(aggregate(homes, ["node"], n_blocks="count(*)").where("n_blocks > 1"))
-
-    labels = news = materialize(sources.selectExpr("node", "0L AS distance", "node AS source"))
-    while not news.isEmpty():
-        active = materialize(homes.join(news, "node", "left_semi").select("block").distinct())
-        known = homes.join(active, "block", "left_semi").join(labels, "node")
-        improved = materialize(
-            blocks.join(active, "block", "left_semi")
-            .groupBy("block")
-            .cogroup(known.groupBy("block"))
-            .applyInArrow(improve_block, "node string, distance long, source string")
-        )
-        best = aggregate(labels.union(improved), ["node"], best="min(struct(distance, source))")
-        labels = materialize(best.selectExpr("node", "best.*"))
-        news = improved.join(borders, "node", "left_semi")
-    return labels
+    shared = aggregate(homes, ["node"], n_blocks="count(*)").where("n_blocks > 1")
+    borders = materialize(homes.join(shared, "node", "left_semi"))
+
+    own = materialize(sources.selectExpr("node", "0L AS distance", "node AS source"))
+    news, folder = homes.join(own, "node"), scratch_folder(spark)
+    found = spark.read.schema(_LABELS).option("recursiveFileLookup", True)
+    for number in count():
+        old = derive(keep_matching(found.parquet(folder), news, ["block"]), is_news="false")
+        known = old.unionByName(derive(news, is_news="true"))
+        active = keep_matching(blocks, news, ["block"]).groupBy("block")
+        improved = active.cogroup(known.groupBy("block")).applyInArrow(improve_block, _LABELS)
+        improved.write.parquet(f"{folder}/{number}")
+
+        told = best_of(found.parquet(f"{folder}/{number}").where("is_news"))
+        news = join_on(borders, told, ["node"], "inner", where="block != found_in")
+        if (news := materialize(news.drop("found_in"))).isEmpty():
+            break
+    labels = found.parquet(folder).unionByName(own, allowMissingColumns=True)
+    return best_of(labels).drop("found_in")

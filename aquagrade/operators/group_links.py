@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from aquagrade.operators.graph import connected_components, nearest_sources
 from aquagrade.operators.members import COHORT
+from aquagrade.operators.ordered import number_rows
 from aquagrade.operators.quality_control import mark_quality_control
-from aquagrade.operators.relational import aggregate, derive, join_on
+from aquagrade.operators.relational import aggregate, derive, join_on, union_all
 from aquagrade.rules import MIXED, GradingRules
 from aquagrade.sources.scratch import materialize
 
+_FEW_GROUPS = 5
+
 
 def bundle_groups(memberships: DataFrame) -> DataFrame:
     """Per group: the bundle of all groups linked to it by shared activities, and its size.
@@ -47,10 +50,10 @@ def trace_failures(seats: DataFrame, rules: GradingRules) -> DataFrame:
     seats = materialize(seats.where(F.col("group_id") != rules.ungrouped_id))
     key_node = "'key ' || actgrp_char"
     edges = seats.where("group_count > copies").selectExpr(
-        "char_id", f"{key_node} AS src", "concat_ws(' ', 'set', hex(group_set), char_id) AS dst"
+        f"{key_node} AS src", "concat_ws(' ', 'set', hex(group_set), char_id) AS dst"
     )
     failed = seats.where("has_failed").selectExpr(f"{key_node} AS node").distinct()
-    reached = nearest_sources(edges, failed, order=["char_id", "src", "dst"])
+    reached = nearest_sources(edges, failed)
     keys = derive(aggregate(seats, ["actgrp_char"], n_results="sum(n_results)"), node=key_node)
     return keys.join(reached, "node").selectExpr(
         "actgrp_char",
@@ -78,23 +81,47 @@ def shared_groups(cell_grades: DataFrame, seats: DataFrame) -> DataFrame:
 
 
 def voiding_results(placed: DataFrame, seats: DataFrame, rules: GradingRules) -> DataFrame:
-    """The results whose missing value voids a figure of their groups, and those groups' sizes."""
-    sizes = aggregate(seats, ["actgrp_char"], members="sum(n_results)")
-    reach = aggregate(
-        join_on(seats.where("n_untyped + n_qc_ungraded > 0"), sizes, ["actgrp_char"]),
-        COHORT,
-        n_groups="count(*)",
-        n_members="sum(members)",
-    )
+    """The results whose missing value voids a figure of their groups, by falling `n_affected`."""
     faulty = derive(
         mark_quality_control(placed, rules),
         fault="""
             CASE WHEN is_qc IS NULL THEN 'no_activity_type'
                  WHEN is_qc AND prec_grade IS NULL THEN 'ungraded_quality_control' END""",
     ).where("fault IS NOT NULL")
-    return join_on(faulty, reach, COHORT).select(
-        "result_id", "activity_id", "sub_id", "char_id", "fault", "n_groups", "n_members"
+    shown = ("result_id", "activity_id", "sub_id", "char_id", "fault", "n_groups", "n_affected")
+    reach = count_neighbours(derive(seats, is_asked="n_untyped + n_qc_ungraded > 0"))
+    listed = join_on(faulty, reach, COHORT).select(*shown)
+    ranked = number_rows(listed, [], ["-n_affected", "result_id"], "rank_no")
+    return ranked.select("rank_no", *shown)
+
+
+def count_neighbours(seats: DataFrame) -> DataFrame:
+    """Per cohort that `is_asked`: `n_groups`, and as `n_affected` the distinct results in them.
+
+    Among cohorts with few groups, inclusion and exclusion give the count from the number of
+    results that each subset of groups has in common. Only the rare cohorts with more than
+    _FEW_GROUPS are paired with their neighbours.
+    """
+    sizes = aggregate(seats, COHORT, n_groups="count(*)")
+    seats = seats.select(*COHORT, "actgrp_char", "n_results", "is_asked")
+    seats = materialize(join_on(seats, sizes, COHORT, "inner"))
+    narrow, wide = (seats.where(f"n_groups {sign} {_FEW_GROUPS}") for sign in ("<=", ">"))
+    cohort = [*COHORT, "n_groups"]
+
+    listed = aggregate(
+        narrow, [*cohort, "n_results", "is_asked"], own="sort_array(collect_list(actgrp_char))"
     )
+    choices = derive(listed, choice="explode(sequence(1, shiftleft(1, size(own)) - 1))")
+    subsets = derive(choices, subset="filter(own, (key, place) -> getbit(choice, place) = 1)")
+    in_common = aggregate(subsets, ["subset"], n="sum(n_results) * if(size(subset) % 2 = 1, 1, -1)")
+    terms = [join_on(subsets.where("is_asked"), in_common, ["subset"], "inner")]
+
+    for askers, others in ((seats, wide), (wide, narrow)):
+        named = others.selectExpr("actgrp_char", f"({', '.join(COHORT)}) other", "n_results n")
+        met = join_on(askers.where("is_asked"), named, ["actgrp_char"], "inner")
+        terms.append(met.select(*cohort, "other", "n").distinct())
+    terms = union_all(own.select(*cohort, "n") for own in terms)
+    return aggregate(terms, cohort, n_affected="sum(n)")
 
 
 def heavy_keys(seats: DataFrame, min_share: float) -> DataFrame:

@@ -9,15 +9,16 @@ their groups only in listings that ask for it. A *member* is a result in one of
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquagrade.functions.text import composite_key
+from aquagrade.functions.text import NULL_TEXT, composite_key
 from aquagrade.operators.relational import aggregate, derive, join_on, keep_matching
 from aquagrade.rules import GradingRules
 
 # A very large cohort can be split into several by `salt`, which keeps every join on cohorts even.
-COHORT = ("group_set", "char_id", "sub_id", "salt")
+WHOLE_COHORT = ("group_set", "char_id", "sub_id")
+COHORT = (*WHOLE_COHORT, "salt")
 
 _KEYS = {"actgrp_char": ("group_id", "char_id"), "sub_char": ("sub_id", "char_id")}
 
@@ -71,22 +72,42 @@ def per_group_set(placed: DataFrame, keys: Sequence[str], **figures: str) -> Dat
     return aggregate(placed, by_set, activity_id="min(activity_id)", **figures)
 
 
-def attach_groups(rows: DataFrame, memberships: DataFrame, rules: GradingRules) -> DataFrame:
-    """Repeat rows for each distinct group of their `activity_id`, with the number of `copies`."""
+def group_links(memberships: DataFrame, rules: GradingRules) -> DataFrame:
+    """The distinct memberships with their `copies`, and one for all that are not `is_grouped`."""
     named = memberships.fillna({"group_id": rules.ungrouped_id})
-    links = aggregate(named, ["activity_id", "group_id"], copies="count(*)")
-    return join_on(rows, links, ["activity_id"])
+    links = aggregate(named, ["activity_id", "group_id"], copies="count(*)", is_grouped="true")
+    shared = "SELECT string(NULL), ?, 1L, false"
+    return links.union(memberships.sparkSession.sql(shared, [rules.ungrouped_id]))
 
 
-def add_keys(grouped: DataFrame, rules: GradingRules) -> DataFrame:
-    """Put the rows that got no group into the shared one, and add the keys of grading.
+def attach_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Repeat rows that have a `group_set` column for each of the `group_links` of their activity.
 
-    The group key `actgrp_char` and the submission key `sub_char` are added as far as the rows
-    have the columns that they are made of.
+    Unlike an outer join, this inner one lets Spark also split an activity with very many groups.
     """
+    keyed = derive(
+        rows, is_grouped="group_set IS NOT NULL", member="nvl2(group_set, activity_id, NULL)"
+    )
+    links = links.withColumnRenamed("activity_id", "member")
+    return join_on(keyed, links, ["is_grouped", "member"], "inner").drop("is_grouped", "member")
+
+
+def add_keys(grouped: DataFrame) -> DataFrame:
+    """Add the group key `actgrp_char` and the submission key `sub_char`, as far as possible."""
     present = set(grouped.columns)
     keys = {key: composite_key(*parts) for key, parts in _KEYS.items() if present.issuperset(parts)}
-    return grouped.fillna({"group_id": rules.ungrouped_id, "copies": 1}).withColumns(keys)
+    return grouped.withColumns(keys)
+
+
+def may_share_keys(key: str) -> Column:
+    """Whether a result's keys can equal those of a characteristic, or a key that ends in one.
+
+    Keys are equal if their text is, so `a-b` with `c` meets `a` with `b-c`. All that such keys
+    must have in common is the piece after the last hyphen.
+    """
+    piece, char_id = key.rpartition("-")[2], F.col("char_id")
+    related = (char_id == piece) | char_id.endswith(f"-{piece}")
+    return related | char_id.isNull() if piece == NULL_TEXT else related
 
 
 def cohorts_in(seats: DataFrame, groups: DataFrame) -> DataFrame:

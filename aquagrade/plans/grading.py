@@ -10,6 +10,8 @@ from aquagrade.operators.members import (
     COHORT,
     add_keys,
     attach_groups,
+    group_links,
+    may_share_keys,
     pending_results,
     place_activities,
     place_results,
@@ -82,6 +84,11 @@ class GradingRun:
         """A run on a stored batch of results in place of the source's."""
         return self.for_activities(results, results=results)
 
+    def around(self, key: str) -> "GradingRun":
+        """A run on just the results that bear on the grades of one characteristic or group key."""
+        tables = self._tables | {"results": self.table("results").where(may_share_keys(key))}
+        return GradingRun(self.spark, self.source, self.rules, self.carry, **tables)
+
     @cached_property
     def pending(self) -> DataFrame:
         """The results that are to be graded."""
@@ -92,13 +99,18 @@ class GradingRun:
         """The activities with their group sets."""
         return place_activities(self.table("activities"), self.table("memberships"))
 
+    @cached_property
+    def links(self) -> DataFrame:
+        """The distinct memberships, and that of the ungrouped in the group that they share."""
+        return group_links(self.table("memberships"), self.rules)
+
     def place(self) -> DataFrame:
         """The rows of `placed` without storing them, for a job that reads them only once."""
         return place_results(self.pending, self.activities)
 
     def by_group(self, rows: DataFrame) -> DataFrame:
         """Results or cohorts once for each of their distinct groups, with the keys of grading."""
-        return add_keys(attach_groups(rows, self.table("memberships"), self.rules), self.rules)
+        return add_keys(attach_groups(rows, self.links))
 
     def seat(self, placed: DataFrame) -> DataFrame:
         """The seats of the cohorts of `placed`, with their tallies."""

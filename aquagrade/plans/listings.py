@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquagrade.operators.members import COHORT, add_keys, attach_groups, place_results
+from aquagrade.operators.members import COHORT, attach_groups
 from aquagrade.operators.quality_control import mark_quality_control
 from aquagrade.operators.relational import join_on, repeat_rows
 from aquagrade.operators.reports import count_by_group_set, group_summary
@@ -30,8 +30,7 @@ _RELEASED_COLUMNS = (
 
 def list_members(run: GradingRun) -> DataFrame:
     """The pending results with their activity, once per membership."""
-    grouped = materialize(attach_groups(run.activities, run.table("memberships"), run.rules))
-    return repeat_rows(add_keys(place_results(run.pending, grouped), run.rules))
+    return repeat_rows(materialize(run.by_group(run.place()).drop("group_set")))
 
 
 def list_graded_members(run: GradingRun) -> DataFrame:
@@ -99,9 +98,8 @@ def list_clean_results(run: GradingRun) -> DataFrame:
     The run must carry result_value and unit, and should have stored `graded`.
     """
     summary = group_summary(run.by_group(count_by_group_set(run.graded)))
-    clean = materialize(summary.where("is_clean").select("group_id"))
-    released = join_on(run.by_group(run.graded), clean, ["group_id"], "left_semi")
-    return _once_per_membership(released, _RELEASED_COLUMNS)
+    clean_links = join_on(run.links, summary.where("is_clean"), ["group_id"], "left_semi")
+    return _once_per_membership(attach_groups(run.graded, clean_links), _RELEASED_COLUMNS)
 
 
 def _once_per_membership(members: DataFrame, columns: Sequence[str]) -> DataFrame:

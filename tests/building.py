@@ -45,10 +45,11 @@ class Tables:
         station: int | None = 1,
         status: str = "Preliminary",
         flags: tuple[str | None, ...] = (),
+        name: str | None = None,
     ) -> str:
         """Add a result with an activity of its own, and return its id. Ids rise call by call."""
         number = f"{len(self.rows['results']):06d}"
-        result, activity = f"r{number}", f"a{number}"
+        result, activity = name or f"r{number}", f"a{number}"
         self.add(
             "results",
             result_id=result,

@@ -4,8 +4,10 @@ import random
 from collections import defaultdict
 from itertools import combinations, pairwise
 
-from aquagrade.jobs.diagnostics import failed_duplicate_reach
+from aquagrade.jobs.diagnostics import failed_duplicate_reach, voiding_samples
+from aquagrade.operators import graph
 from aquagrade.operators.graph import connected_components, nearest_sources
+from aquagrade.operators.relational import keep_matching
 from aquagrade.statements import statement
 from tests.building import Tables
 from tests.comparing import lookup, rows_of, run_sql
@@ -55,12 +57,50 @@ def test_nearest_sources_along_a_long_chain_and_in_a_random_graph(either_spark):
     found = nearest_sources(
         either_spark.createDataFrame(edges, "src string, dst string"),
         either_spark.createDataFrame([(node,) for node in sources], "node string"),
-        order=["src", "dst"],
     )
     labels = {row["node"]: (row["distance"], row["source"]) for row in rows_of(found)}
     assert labels == search(edges, sources)
 
 
+def test_the_passes_do_not_depend_on_the_order_of_the_ids(spark, monkeypatch):
+    session, passes = spark.newSession(), []
+    session.conf.set("spark.aquagrade.hotGroupRows", "500")
+
+    def counting(rows, others, keys):
+        if rows.sparkSession is session and "src" in rows.columns:
+            passes.append(keys)
+            assert len(passes) <= 7
+        return keep_matching(rows, others, keys)
+
+    monkeypatch.setattr(graph, "keep_matching", counting)
+    chain = [f"n{number}" for number in random.Random(3).sample(range(2001), 2001)]
+    edges = list(pairwise(chain))
+    found = nearest_sources(
+        session.createDataFrame(edges, "src string, dst string"),
+        session.createDataFrame([(chain[0],)], "node string"),
+    )
+    assert lookup(found, "node", "distance") == {node: hops for hops, node in enumerate(chain)}
+    assert len(passes) > 1
+
+
+def test_a_voiding_sample_affects_each_neighbour_once(either_spark, tmp_path):
+    tables = Tables()
+    many = tuple(f"w{number}" for number in range(7))
+    tables.sample(kind=None, groups=("day", "kit"), name="untyped")
+    tables.sample(kind="QLQD", groups=("kit", "lab", *many), name="ungraded")
+    tables.sample(kind=None, groups=("alone", "alone"), name="lonely")
+    for groups in ("day kit", "day kit lab", "day", "lab", "w0", " ".join(many), "far"):
+        tables.sample(groups=tuple(groups.split()))
+    tables.sample("do", groups=("day",))
+    ranked = voiding_samples(either_spark, tables.write(tmp_path))
+    shown = ranked.select("rank_no", "result_id", "fault", "n_groups", "n_affected")
+    assert sorted(tuple(row.values()) for row in rows_of(shown)) == [
+        (1, "ungraded", "ungraded_quality_control", 9, 7),
+        (2, "untyped", "no_activity_type", 2, 5),
+        (3, "lonely", "no_activity_type", 1, 1),
+    ]
+
+
 def check_reach(spark, folder: str) -> None:
     keys_of, results_of, sources = defaultdict(set), defaultdict(set), set()
     for row in run_sql(folder, statement("member_rows")):
