@@ -48,6 +48,11 @@ def _add_up(seats: DataFrame, *keys: str) -> DataFrame:
     return aggregate(seats, keys, **{name: f"sum(copies * {name})" for name in _TALLIES})
 
 
+def tally_cells(seats: DataFrame) -> DataFrame:
+    """Per cell: the sums of its seats' tallies. Such rows can stand in for the seats."""
+    return derive(_add_up(seats, *CELL), copies="1L")
+
+
 def _if_typed(count: str) -> str:
     return f"if(n_untyped = 0, {count}, NULL)"
 

@@ -1,51 +1,78 @@
 """A stored review table that is kept equal to a full regrading while results change."""
 
+from dataclasses import asdict
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from aquagrade.operators.anomalies import finalize_grades, review_columns
 from aquagrade.operators.changes import invalid_changes, winning_changes
-from aquagrade.operators.members import COHORT, cohorts_in, per_group_set
-from aquagrade.operators.quality_control import CELL, cell_evidence, grade_cells, tally_cohorts
-from aquagrade.operators.relational import join_on, keep_matching
+from aquagrade.operators.members import COHORT, WHOLE_COHORT, per_group_set
+from aquagrade.operators.quality_control import CELL, only_mixed, tally_cells, tally_cohorts
+from aquagrade.operators.relational import (
+    content_digest,
+    derive,
+    join_on,
+    keep_matching,
+    salt_hot_keys,
+)
 from aquagrade.operators.resolution import cast_ballots, decide, group_offers
 from aquagrade.operators.timeline import duplicate_runs, grade_periods, mixed_seats
 from aquagrade.plans.grading import GradingRun
+from aquagrade.plans.live_cells import LiveCells
+from aquagrade.schemas import GRADING_COLUMNS
 from aquagrade.session import in_parallel
 from aquagrade.sources.scratch import materialize
 from aquagrade.sources.target import Target
 
+_RESULT, _GROUP = ["result_id"], ["actgrp_char"]
+_BASIS = "review_basis"
+
 
 class LiveReview:
     """The review table of a run, with what is needed to update it from a log of changes.
 
-    An update recounts the cohorts that changed results leave or join, and grades the cells from
-    the stored counts. It then regrades the results that a change can reach: those that share a
-    group key with it, or with a cell that falls back on its submission key. All other results are
-    only scanned. The rules, activities, memberships and flags are taken to stand still.
+    An update recounts the cohorts that changed results leave or join, and then their cells. It
+    regrades the results that a change can reach: those that share a group key with it, or with a
+    cell that falls back on its submission key. Every stored table is looked up by the keys
+    concerned, and takes only the rows that differ.
     """
 
     def __init__(self, run: GradingRun, target: Target) -> None:
-        """Open the tables in `target`; the first time, fill them by grading all of `run`."""
+        """Open the tables in `target`.
+
+        If they do not rest on the rules and the inputs of `run`, as in a new target, they are
+        rebuilt from those, together with all changes that were applied before.
+        """
         self.run = run
-        self.review = target.table("review_table", ["result_id"])
-        self.first_grades = target.table("first_grades", ["result_id"])
-        self.placed = target.table("placed_results", ["result_id"])
-        self.seats = target.table("review_seats", [*COHORT, "group_id"])
-        self.applied = target.table("applied_changes", ["result_id"])
+        self.review = target.table("review_table", _RESULT, [_RESULT])
+        self.first_grades = target.table("first_grades", _RESULT)
+        self.placed = target.table("placed_results", _RESULT, [_RESULT, WHOLE_COHORT])
+        self.seats = target.table("review_seats", [*COHORT, "group_id"], [_GROUP, WHOLE_COHORT])
+        self.grades = LiveCells(target, "review", run.rules)
+        self.applied = target.table("applied_changes", _RESULT, [_RESULT])
         self.quarantine = target.table("quarantined_changes", ["change_id"])
-        run.check_inputs()
-        if not self.first_grades.exists():
-            self._fill()
 
-    def _fill(self) -> None:
-        review = self.run.review
-        stored, *_ = in_parallel(
+        run.check_inputs()
+        digests = (partial(content_digest, run.table(name)) for name in GRADING_COLUMNS)
+        basis = {"rules": asdict(run.rules), "inputs": in_parallel(run.spark, *digests)}
+        if not target.has_note(_BASIS, basis):
+            target.note(_BASIS, {"unfinished": basis})
+            self._rebuild()
+            target.note(_BASIS, basis)
+
+    def _rebuild(self) -> None:
+        review, seats = self.run.review, self.run.seats
+        grades = ("result_id", "prelim_dql", "final_dql")
+        in_parallel(
             self.run.spark,
-            lambda: self.review.replace(review),
+            lambda: self.first_grades.replace(self.review.replace(review).select(*grades)),
             lambda: self.placed.replace(self.run.placed),
-            lambda: self.seats.replace(self.run.seats),
+            lambda: self.seats.replace(seats),
+            lambda: self.grades.fill(materialize(tally_cells(seats))),
         )
-        self.first_grades.replace(stored.select("result_id", "prelim_dql", "final_dql"))
+        if self.applied.exists():
+            self._update_grades(self.applied.read())
 
     def apply(self, changes: DataFrame) -> None:
         """Apply any part of the log. Repeated changes and those older than applied ones do nothing.
@@ -60,58 +87,77 @@ class LiveReview:
         )
         if not winners.isEmpty():
             self._update_grades(winners)
-        self.applied.upsert(winners.select("result_id", "changed_at", "change_id"))
+        self.applied.upsert(winners)
 
     def _unapplied(self, winners: DataFrame) -> DataFrame:
         if not self.applied.exists():
             return winners
-        applied = self.applied.read().selectExpr("result_id", "(changed_at, change_id) AS applied")
+        applied = self.applied.matching(winners, _RESULT)
+        applied = applied.selectExpr("result_id", "(changed_at, change_id) AS applied")
         outdated = "(changed_at, change_id) <= applied"
-        relevant = applied.join(winners, "result_id", "left_semi")
-        return join_on(winners, relevant, ["result_id"], "left_anti", where=outdated)
+        return join_on(winners, applied, _RESULT, "left_anti", where=outdated)
 
     def _update_grades(self, winners: DataFrame) -> None:
         edited = winners.select("result_id")
         surviving = winners.where("change_op != 'D'")
-        before = self.placed.read()
         departed, arrived = in_parallel(
             self.run.spark,
-            lambda: materialize(before.join(edited, "result_id", "left_semi")),
+            lambda: materialize(self.placed.matching(edited, _RESULT)),
             lambda: materialize(self.run.for_results(surviving).place()),
         )
-        after = before.join(edited, "result_id", "left_anti").unionByName(arrived)
-
-        touched = materialize(self._seats_of(departed.unionByName(arrived)))
-        seats = self.seats.replace(self._recount(touched, after))
-        regraded = materialize(self._regrade_around(touched, after, seats))
+        moved = departed.unionByName(arrived)
+        touched, members = in_parallel(
+            self.run.spark,
+            lambda: materialize(self._seats_of(moved)),
+            lambda: self._members_after(moved, edited, arrived),
+        )
+        groups = self._recount(touched, members)
+        regraded = materialize(self._regrade(groups, touched, members))
         self.review.replace_within(edited.union(regraded.select("result_id")), regraded)
-        self.placed.replace_within(edited, arrived)
+        self.placed.replace_within(edited, keep_matching(members, edited, _RESULT))
 
     def _seats_of(self, moved: DataFrame) -> DataFrame:
         """The seats, without their tallies, of the cohorts that the `moved` rows belong to."""
-        return self.run.for_activities(moved).by_group(per_group_set(moved, COHORT))
-
-    def _recount(self, touched: DataFrame, placed: DataFrame) -> DataFrame:
-        """All seats, with the `touched` ones counted afresh or, if they are now empty, left out."""
-        tallies = tally_cohorts(keep_matching(placed, touched, COHORT), self.run.rules)
-        recounted = join_on(touched, tallies.drop("activity_id"), COHORT, "inner")
-        untouched = join_on(self.seats.read(), touched, self.seats.keys, "left_anti")
-        return untouched.unionByName(recounted)
-
-    def _regrade_around(self, touched: DataFrame, placed: DataFrame, seats: DataFrame) -> DataFrame:
-        """The review rows of all results that the `touched` seats have a bearing on."""
-        rules = self.run.rules
-        cells = materialize(grade_cells(cell_evidence(seats), rules))
-        swayed = keep_matching(cells.where("by_fallback"), touched, ["sub_char"])
-        cohorts = materialize(cohorts_in(seats, touched.select(*CELL).union(swayed.select(*CELL))))
-
-        voting = join_on(seats, cohorts, COHORT, "left_semi")
-        reached, offering = in_parallel(
-            self.run.spark,
-            lambda: materialize(join_on(placed, cohorts, COHORT, "left_semi")),
-            lambda: materialize(keep_matching(cells, voting, ["actgrp_char"])),
+        return self.run.for_activities(moved).by_group(per_group_set(moved, WHOLE_COHORT))
+
+    def _members_after(self, moved: DataFrame, edited: DataFrame, arrived: DataFrame) -> DataFrame:
+        """All results that are now in the cohorts of the `moved` rows.
+
+        Those that arrive are salted by the size that their cohort has reached; the rest stay put.
+        """
+        staying = self.placed.matching(moved, WHOLE_COHORT).join(edited, _RESULT, "left_anti")
+        members = derive(staying, old_salt="salt").unionByName(arrived, allowMissingColumns=True)
+        salted = salt_hot_keys(materialize(members), WHOLE_COHORT, "result_id")
+        return derive(salted, salt="coalesce(old_salt, salt)").drop("old_salt")
+
+    def _recount(self, touched: DataFrame, members: DataFrame) -> DataFrame:
+        """Update the `touched` seats and their cells, and return the group keys affected."""
+        tallies = tally_cohorts(members, self.run.rules)
+        recounted = join_on(tallies, touched.drop("activity_id"), WHOLE_COHORT, "inner")
+        self.seats.replace_within(touched.select(*WHOLE_COHORT), recounted)
+        cells = materialize(tally_cells(self.seats.matching(touched, CELL)))
+        return self.grades.update(touched, cells).select(_GROUP).union(touched.select(_GROUP))
+
+    def _regrade(self, groups: DataFrame, touched: DataFrame, members: DataFrame) -> DataFrame:
+        """The review rows of all results in these groups."""
+        spark, rules = self.run.spark, self.run.rules
+
+        def placed_now(seats: DataFrame) -> DataFrame:
+            stored = self.placed.matching(seats, WHOLE_COHORT)
+            untouched = join_on(stored, touched.select(*WHOLE_COHORT), WHOLE_COHORT, "left_anti")
+            return untouched.unionByName(keep_matching(members, seats, WHOLE_COHORT))
+
+        def ballots_of(cohorts: DataFrame) -> DataFrame:
+            voting = materialize(self.seats.matching(cohorts, WHOLE_COHORT))
+            offering = materialize(self.grades.cells.matching(voting, _GROUP))
+            mixed = mixed_seats(self.seats.matching(only_mixed(offering), _GROUP), offering)
+            mixed = materialize(mixed.where("n_duplicates > 0"))
+            periods = grade_periods(duplicate_runs(placed_now(mixed), mixed, rules), rules)
+            return cast_ballots(voting, group_offers(offering, periods))
+
+        cohorts = materialize(self.seats.matching(groups, _GROUP).select(*WHOLE_COHORT).distinct())
+        reached, ballots = in_parallel(
+            spark, lambda: materialize(placed_now(cohorts)), lambda: ballots_of(cohorts)
         )
-        periods = grade_periods(duplicate_runs(placed, mixed_seats(seats, offering), rules), rules)
-        preliminary = decide(reached, cast_ballots(voting, group_offers(offering, periods)))
-        flags = join_on(self.run.table("anomalies"), reached, ["result_id"], "left_semi")
-        return review_columns(finalize_grades(preliminary, flags))
+        flags = join_on(self.run.table("anomalies"), reached, _RESULT, "left_semi")
+        return review_columns(finalize_grades(decide(reached, ballots), flags))

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquagrade.operators import field_work, uploads
-from aquagrade.operators.relational import keep_matching
 from aquagrade.rules import DEFAULT_RULES, GradingRules
 from aquagrade.session import in_parallel
 from aquagrade.sources.target import Target
-from aquagrade.streaming.runner import CATCH_UP, Pacing, first_deliveries, read_stream, run_batches
+from aquagrade.streaming.runner import CATCH_UP, Pacing, first_deliveries, keep_current, read_stream
 
 
 def stream_weekly_duplicate_rate(
@@ -22,9 +21,9 @@ def stream_weekly_duplicate_rate(
     """Keep each submission's duplicate rate in `weekly_rates`, to see gaps within a season."""
     weeks = field_work.tally_weeks(read_stream(spark, source, "activities", pacing), rules)
     outputs = Target(spark, target)
+    outputs.insist_on_rules("weekly_rates", rules)
     table = outputs.table("weekly_rates", field_work.WEEK)
-    run_batches(weeks, lambda changed, _: table.upsert(changed), "weekly_rates", outputs, pacing)
-    return table.read()
+    return keep_current(table, weeks, lambda changed, _: table.upsert(changed), outputs, pacing)
 
 
 def stream_sampling_trips(
@@ -41,17 +40,17 @@ def stream_sampling_trips(
     """
     activities = read_stream(spark, source, "activities", pacing)
     outputs = Target(spark, target)
-    stops = outputs.table("shift_stops", field_work.SHIFT_STOP)
-    trips = outputs.table("trips", ["sub_id", "trip_start"])
+    outputs.insist_on_rules("trips", rules)
+    stops = outputs.table("shift_stops", field_work.SHIFT_STOP, [["sub_id"]])
+    trips = outputs.table("trips", ["sub_id", "trip_start"], [["sub_id"]])
 
     def reassemble(changed: DataFrame, _batch_no: int) -> None:
         stops.upsert(changed)
-        history = keep_matching(stops.read(), changed, ["sub_id"])
+        history = stops.matching(changed, ["sub_id"])
         trips.replace_within(changed.select("sub_id"), field_work.assemble_trips(history))
 
     tallies = field_work.tally_shift_stops(activities, rules)
-    run_batches(tallies, reassemble, "trips", outputs, pacing)
-    return trips.read()
+    return keep_current(trips, tallies, reassemble, outputs, pacing)
 
 
 def stream_upload_receipts(
@@ -65,7 +64,7 @@ def stream_upload_receipts(
     outputs = Target(spark, target)
     accepted = outputs.table("accepted_lines", ["line_id"])
     quarantine = outputs.table("quarantined_lines", ["line_id"])
-    parts = outputs.table("receipt_parts", ["batch_no", "file_name"])
+    parts = outputs.table("receipt_parts", ["batch_no", "file_name"], [["file_name"]])
     receipts = outputs.table("receipts", ["file_name"])
 
     def take_in(parsed: DataFrame, batch_no: int) -> None:
@@ -76,7 +75,6 @@ def stream_upload_receipts(
             lambda: quarantine.upsert(uploads.rejected_lines(parsed)),
             lambda: parts.upsert(counts),
         )
-        receipts.upsert(uploads.merge_receipts(keep_matching(parts.read(), parsed, ["file_name"])))
+        receipts.upsert(uploads.merge_receipts(parts.matching(parsed, ["file_name"])))
 
-    run_batches(uploads.parse_lines(lines), take_in, "upload_receipts", outputs, pacing)
-    return receipts.read()
+    return keep_current(receipts, uploads.parse_lines(lines), take_in, outputs, pacing)

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquagrade.operators import field_work, quality_control
+from aquagrade.operators import field_work
 from aquagrade.operators.anomalies import tally_flags, void_unknown
-from aquagrade.operators.members import COHORT, pending_results
-from aquagrade.operators.relational import keep_matching
+from aquagrade.operators.members import pending_results
+from aquagrade.operators.quality_control import CELL, tally_cells
+from aquagrade.operators.relational import derive
 from aquagrade.plans.grading import GradingRun
+from aquagrade.plans.live_cells import LiveCells
 from aquagrade.plans.regrading import LiveReview
 from aquagrade.rules import ANOMALY_CODES, ANOMALY_COUNTS, DEFAULT_RULES, GradingRules
 from aquagrade.schemas import GRADING_COLUMNS, REVIEW_CARRY
@@ -15,7 +17,7 @@ from aquagrade.sources.readers import read_table
 from aquagrade.sources.scratch import materialize
 from aquagrade.sources.target import Target
 from aquagrade.streaming import runner
-from aquagrade.streaming.runner import CATCH_UP, Pacing, read_stream, run_batches
+from aquagrade.streaming.runner import CATCH_UP, Pacing, keep_current, read_stream
 
 # The flag types that send a usable result to review on their own.
 SERIOUS_FLAGS = (*ANOMALY_CODES["ambient_99"], *ANOMALY_CODES["ViolateWQS"])
@@ -33,8 +35,7 @@ def stream_review_table(
     changes = read_stream(spark, source, "result_changes", pacing)
     outputs = Target(spark, target)
     live = LiveReview(GradingRun(spark, source, rules, carry=REVIEW_CARRY), outputs)
-    run_batches(changes, lambda batch, _: live.apply(batch), "review_table", outputs, pacing)
-    return live.review.read()
+    return keep_current(live.review, changes, lambda batch, _: live.apply(batch), outputs, pacing)
 
 
 def stream_group_grades(
@@ -47,31 +48,32 @@ def stream_group_grades(
 ) -> DataFrame:
     """Keep each cell's grade and duplicate counts in `group_grades` current while results arrive.
 
-    Each batch adds its own tallies to `seat_parts`, where they are only ever summed. It regrades
-    the groups in which one of its submission keys has a cell, since it can change no other.
+    Each batch adds to the running tallies of its own cells. A cell remembers the last batch that
+    it has counted, so a batch that is repeated after a stop counts once.
     """
     results = read_stream(spark, source, "results", pacing, GRADING_COLUMNS["results"])
     run = GradingRun(spark, source, rules)
     outputs = Target(spark, target)
-    seats = outputs.table("seat_parts", ["batch_no", *COHORT, "group_id"])
-    grades = outputs.table("group_grades", quality_control.CELL)
+    outputs.insist_on_rules("group_grades", rules)
+    live = LiveCells(outputs, "running", rules)
+    grades = outputs.table("group_grades", CELL, [["actgrp_char"]])
 
     def regrade(arrived: DataFrame, batch_no: int) -> None:
+        def tallies_of(seats: DataFrame) -> DataFrame:
+            return materialize(derive(tally_cells(seats), batch_no=f"{batch_no}L"))
+
         batch = run.for_results(arrived)
-        added = materialize(batch.seat(batch.place()).withColumn("batch_no", F.lit(batch_no)))
-        seats.upsert(added)
-        stored = seats.read()
-        reached = keep_matching(stored, added, ["sub_char"])
-        groups = materialize(reached.select("actgrp_char").distinct())
-        evidence = quality_control.cell_evidence(
-            keep_matching(stored, groups, ["actgrp_char"]),
-            quality_control.submission_profile(stored),
-        )
-        regraded = quality_control.grade_cells(evidence, rules).drop("by_fallback")
-        grades.replace_within(groups, regraded)
-
-    run_batches(pending_results(results, rules), regrade, "group_grades", outputs, pacing)
-    return grades.read()
+        added = tallies_of(batch.seat(batch.place()))
+        if live.cells.exists():
+            before = materialize(live.cells.matching(added, CELL).select(added.columns))
+            uncounted = added.join(before, [*CELL, "batch_no"], "left_anti")
+            regraded = live.update(added, tallies_of(before.unionByName(uncounted)))
+        else:
+            regraded = live.fill(added)
+        shown = regraded.select(*CELL, "duplicates", "non_duplicates", "group_dql")
+        grades.replace_within(regraded.select("actgrp_char"), shown)
+
+    return keep_current(grades, pending_results(results, rules), regrade, outputs, pacing)
 
 
 def stream_anomaly_counts(
@@ -84,8 +86,7 @@ def stream_anomaly_counts(
     )
     outputs = Target(spark, target)
     table = outputs.table("anomaly_counts", ["result_id"])
-    run_batches(counts, lambda changed, _: table.upsert(changed), "anomaly_counts", outputs, pacing)
-    return table.read()
+    return keep_current(table, counts, lambda changed, _: table.upsert(changed), outputs, pacing)
 
 
 def stream_review_alerts(
@@ -108,6 +109,7 @@ def stream_review_alerts(
         .select(*alert, *shown)
     )
     outputs = Target(spark, target)
+    outputs.insist_on_rules("alerts", rules)
     path = f"{outputs.path}/alerts"
     runner.run(alerts.writeStream.format("parquet").option("path", path), "alerts", outputs, pacing)
     return spark.read.schema(alerts.schema).parquet(path)
@@ -129,14 +131,14 @@ def stream_precision_drops(
     activities = read_table(spark, source, "activities", GRADING_COLUMNS["activities"])
     series = field_work.PRECISION_SERIES
     outputs = Target(spark, target)
-    worst = outputs.table("worst_precision", [*series, "start_time"])
-    drops = outputs.table("precision_drops", [*series, "start_time"])
+    outputs.insist_on_rules("precision_drops", rules)
+    worst = outputs.table("worst_precision", [*series, "start_time"], [series])
+    drops = outputs.table("precision_drops", [*series, "start_time"], [series])
 
     def revise(changed: DataFrame, _batch_no: int) -> None:
         worst.upsert(changed)
-        history = keep_matching(worst.read(), changed, series)
+        history = worst.matching(changed, series)
         drops.replace_within(changed.select(*series), field_work.find_precision_drops(history))
 
     tallies = field_work.tally_worst_precision(pending_results(results, rules), activities, rules)
-    run_batches(tallies, revise, "precision_drops", outputs, pacing)
-    return drops.read()
+    return keep_current(drops, tallies, revise, outputs, pacing)

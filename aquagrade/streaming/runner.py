@@ -5,8 +5,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aquagrade.schemas import declared_schema
@@ -14,6 +14,7 @@ from aquagrade.session import fill_in_settings, is_local
 from aquagrade.sources.files import Location
 from aquagrade.sources.readers import read_table
 from aquagrade.sources.scratch import materialize, scratch_scope
+from aquagrade.sources.stored_table import StoredTable
 from aquagrade.sources.target import Target
 
 # No stream drops late rows, so state never expires and has to live off the heap.
@@ -69,9 +70,18 @@ def read_stream(
 
 
 def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key once. Copies are first dropped per input split, so a flood of them is shared out."""
-    in_splits = stream.withColumn("_split", F.spark_partition_id())
-    return in_splits.dropDuplicates([*keys, "_split"]).drop("_split").dropDuplicates(list(keys))
+    """Each key once, where rows of equal keys are copies.
+
+    A stream's deduplication sends all copies to one task. So each task first drops the copies
+    within its own Arrow batches, which thins out a flood of them without keeping any state.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
 
 
 def run(writer: DataStreamWriter, name: str, target: Target, pacing: Pacing) -> None:
@@ -102,21 +112,26 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(name)
 
 
-def run_batches(
+def keep_current(
+    table: StoredTable,
     stream: DataFrame,
     apply: Callable[[DataFrame, int], None],
-    name: str,
     target: Target,
     pacing: Pacing,
-) -> None:
-    """Pass each batch's new or changed rows and its number to `apply`, which may be repeated.
+) -> DataFrame:
+    """Pass each batch's new or changed rows and its number to `apply`, and then read `table`.
 
-    A batch is stored first, so that its state is updated once and `apply` works on an ordinary
-    table of the job's session, with adaptive execution.
+    A batch may be repeated after a stop. It is stored first, so that its state is updated once and
+    `apply` works on an ordinary table of the job's session, with adaptive execution. If no file
+    has ever arrived, an empty batch numbered -1 brings the tables into being.
     """
 
     def apply_stored(batch: DataFrame, batch_no: int) -> None:
         with scratch_scope():
             apply(materialize(batch, target.spark), batch_no)
 
+    name = table.folder.path.rpartition("/")[2]
     run(stream.writeStream.outputMode("update").foreachBatch(apply_stored), name, target, pacing)
+    if not table.exists():
+        apply_stored(target.spark.createDataFrame([], stream.schema), -1)
+    return table.read()

@@ -10,19 +10,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aquagrade.cli import JOBS
+from aquagrade.rules import GradingRules
 from aquagrade.session import in_parallel
 from aquagrade.sources.target import Target
 from aquagrade.sources.versions import VersionedFolder
 from aquagrade.statements import statement
 from aquagrade.streaming.runner import Pacing
-from tests.building import add_file
+from tests.building import Tables, add_file
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.messy import messy_tables
 
 # Per stream: the tables that it follows, and the output after whose second write it crashes.
 STREAMS = {
     "stream_review_table": (["result_changes"], "review_table"),
-    "stream_group_grades": (["results"], "seat_parts"),
+    "stream_group_grades": (["results"], "running_cells"),
     "stream_anomaly_counts": (["anomalies"], "anomaly_counts"),
     "stream_review_alerts": (["results", "anomalies"], None),
     "stream_precision_drops": (["results"], "worst_precision"),
@@ -118,3 +119,19 @@ def test_a_paced_stream_waits_for_files_until_it_is_stopped(spark, tmp_path):
                 query.processAllAvailable()
             query.stop()
         assert [row["anom_below_loq"] for row in rows_of(job.result())] == [1]
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_folder_without_files_gives_an_empty_table(spark, followed, tmp_path, job):
+    tables = Tables()
+    for name in STREAMS[job][0]:
+        del tables.rows[name]
+        (tmp_path / f"{name}.parquet").mkdir()
+    returned = JOBS[job](spark, tables.write(tmp_path))
+    assert (rows_of(returned), returned.columns) == ([], list(followed[job][1][0]))
+
+
+def test_a_stream_refuses_to_go_on_under_other_rules(spark, followed, messy_dir):
+    target = followed["stream_group_grades"][0].path
+    with pytest.raises(ValueError, match="begun under the rules"):
+        JOBS["stream_group_grades"](spark, messy_dir, target, rules=GradingRules(status="Final"))
