@@ -1,5 +1,7 @@
 """Keys, dates and numbers as text."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
@@ -10,6 +12,10 @@ NULL_TEXT = "NA"
 _MONTH_DAY_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
 _FIFTEEN_DIGITS = "0.00000000000000E0"
 
+# A CSV field is wholly in quotes with inner ones doubled, or has neither quotes nor commas. The
+# quantifiers are possessive, so records of any length match in linear time and constant stack.
+_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
+
 
 def composite_key(*columns: str) -> Column:
     """The values joined by hyphens, with NA for null. Keys with equal text are the same key."""
@@ -26,6 +32,24 @@ def parse_start_time(column: str) -> Column:
     return F.expr(f"try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0)")
 
 
+def csv_fields(column: str) -> Column:
+    """The fields of a CSV record with their quotes. A last one is empty if the record is malformed.
+
+    Each field keeps the comma that follows it, and `csv_value` removes that.
+    """
+    each_field = F.lit(rf"\G(?:({_CSV_FIELD},)|(?s:.+))")
+    return F.regexp_extract_all(F.concat(column, F.lit(",")), each_field, 1)
+
+
+def csv_value(field: str, null_text: str) -> str:
+    """SQL for the text of one of the `csv_fields`; null if it is a bare `null_text` or nothing."""
+    quoted = f"""replace(substring({field}, 2, length({field}) - 3), '""', '"')"""
+    return f"""
+        CASE WHEN startswith({field}, '"') THEN {quoted}
+             WHEN {field} NOT IN (',', string(X'{null_text.encode().hex()}2C'))
+                 THEN substring_index({field}, ',', 1) END"""
+
+
 def plain_decimal(column: str) -> Column:
     """A double without an exponent, with all the digits needed to read the same value back."""
     text = f"CAST({column} AS STRING)"
@@ -47,12 +71,28 @@ def rounded_decimal(column: str) -> Column:
     return F.expr(f"""
         CASE WHEN isnan({column}) THEN NULL
              WHEN {column} = 0 THEN '0'
+             WHEN abs({column}) < {sys.float_info.min}D THEN {_rounded_subnormal(column)}
              WHEN contains({text}, 'E') OR length({text}) > 16
                  THEN {_without_exponent(column, scientific)}
              WHEN endswith({text}, '.0') THEN substring_index({text}, '.', 1)
              ELSE replace({text}, 'Infinity', 'Inf') END""")
 
 
+def _rounded_subnormal(column: str) -> str:
+    """SQL for the doubles so close to 0 that the JVM spells them with too few digits.
+
+    Each is a whole multiple of 2^-1074, whose digits are those of 5^1074. The first 42 of them are
+    multiplied in two halves, to stay within a decimal's precision.
+    """
+    multiple = f"bigint(abs({column}) * {2.0**537}D * {2.0**537}D)::DECIMAL(16)"
+    digits = str(5**1074)
+    product = f"{multiple} * {digits[:21]}BD + {multiple} * {digits[21:42]}BD DIV {10**21}BD"
+    scientific = f"format_number({product}, '{_FIFTEEN_DIGITS}')"
+    zeros = f"{1074 - len(digits) + 20} - int(substring_index({scientific}, 'E', -1))"
+    rounded = f"trim(TRAILING '0' FROM replace(substring_index({scientific}, 'E', 1), '.'))"
+    return f"if({column} < 0, '-0.', '0.') || repeat('0', {zeros}) || {rounded}"
+
+
 def _without_exponent(column: str, scientific: str) -> str:
     """SQL that moves the point of `scientific`, which spells the non-zero `column` like 1.2E-7."""
     digits = f"trim(TRAILING '0' FROM translate(substring_index({scientific}, 'E', 1), '-.', ''))"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aquagrade.operators.relational import keep_matching
+from aquagrade.operators.relational import latest_per_key
 from aquagrade.operators.verdicts import (
     check_returns,
     latest_verdicts,
@@ -44,11 +44,11 @@ def load_review_returns(
 
     outputs = Target(spark, target)
     quarantine = outputs.table("quarantined_returns", ["return_id"])
-    accepted = outputs.table("accepted_returns", ["return_id"])
+    accepted = outputs.table("accepted_returns", ["return_id"], [["result_id"]])
     verdicts = outputs.table("verdicts", ["result_id"])
     quarantine.replace_within(checked.select("return_id"), rejected)
     accepted.upsert(valid)
-    verdicts.upsert(latest_verdicts(keep_matching(accepted.read(), valid, ["result_id"])))
+    verdicts.upsert(latest_verdicts(accepted.matching(valid, ["result_id"])))
     return verdicts.read()
 
 
@@ -69,12 +69,17 @@ def write_back_final_grades(
 ) -> DataFrame:
     """Merge verdicts and automatic grades into `graded_results`, a stored copy of the results.
 
-    The first run takes the copy from the source. A verdict goes before the automatic grade, and a
-    result with neither keeps the grade that it had.
+    Every run starts from the source's results as they are now. A verdict goes before the
+    automatic grade, and a result with neither keeps the grade that it has in the source. A verdict
+    that an earlier run stored stands until the returns bring another.
     """
     table = Target(spark, target).table("graded_results", ["result_id"])
-    results = table.read() if table.exists() else read_table(spark, source, "results")
-    verdicts = _verdicts(spark, source)
+    results = read_table(spark, source, "results")
+    verdicts = _verdicts(spark, source).selectExpr("result_id", "reviewed_dql", "true AS is_new")
+    if table.exists():
+        earlier = table.read().where("graded_by = 'reviewer'")
+        verdicts = verdicts.union(earlier.selectExpr("result_id", "agency_dql", "false"))
+        verdicts = latest_per_key(verdicts, ["result_id"], ["is_new"])
     graded = GradingRun(spark, source, rules, results=results).graded
     merged = table.replace(settle_grades(results, graded, verdicts))
     return merged.select("result_id", "rslt_status", "agency_dql", "graded_by")

@@ -1,13 +1,18 @@
 """Bringing stored activities, results and grades up to date."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aquagrade.operators import changes, uploads
-from aquagrade.operators.relational import latest_per_key
+from aquagrade.operators.anomalies import review_columns
+from aquagrade.operators.verdicts import release_grades
+from aquagrade.plans import feeds
 from aquagrade.plans.grading import GradingRun
 from aquagrade.plans.regrading import LiveReview
 from aquagrade.rules import DEFAULT_RULES, GradingRules
-from aquagrade.schemas import REVIEW_CARRY
+from aquagrade.schemas import GRADING_COLUMNS, REVIEW, REVIEW_CARRY
+from aquagrade.session import in_parallel
 from aquagrade.sources.readers import Source, read_table
 from aquagrade.sources.scratch import materialize
 from aquagrade.sources.target import Target
@@ -31,18 +36,11 @@ def load_activity_uploads(
 def upsert_activities(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Merge submitted activities into `activities`, a stored copy; the latest line for each wins.
 
-    The first run takes the copy from the source. Returns the whole table, with each activity's
-    `outcome`: inserted, updated or kept.
+    Lines of earlier runs stay applied. Returns the whole table, with each activity's `outcome`:
+    inserted, updated or kept.
     """
-    table = Target(spark, target).table("activities", ["activity_id"])
-    if table.exists():
-        stored = table.read()
-    else:
-        stored = uploads.track_activities(read_table(spark, source, "activities"))
-    parsed = materialize(uploads.parse_lines(read_table(spark, source, "activity_uploads")))
-    accepted = uploads.accepted_lines(parsed)
-    winners = materialize(latest_per_key(accepted, ["activity_id"], ["received_at", "line_id"]))
-    return table.replace(uploads.merge_activities(stored, winners)).drop("line_id")
+    activities, lines = (read_table(spark, source, x) for x in ("activities", "activity_uploads"))
+    return feeds.take_in_uploads(activities, lines, Target(spark, target)).drop("line_id")
 
 
 def apply_result_changes(
@@ -50,19 +48,47 @@ def apply_result_changes(
 ) -> DataFrame:
     """Merge the change log into `results`, a stored copy; the latest change of each result wins.
 
-    The first run takes the copy from the source. Invalid changes go to `quarantined_changes`.
-    Returns the results that remain.
+    Changes of earlier runs stay applied. Invalid changes go to `quarantined_changes`. Returns the
+    results that remain.
+    """
+    results, log = (read_table(spark, source, name) for name in ("results", "result_changes"))
+    merged = feeds.take_in_changes(results, log, Target(spark, target))
+    return merged.select("result_id", *changes.EDITED_FIELDS, "last_change_id")
+
+
+def run_grading_cycle(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    rules: GradingRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Take in uploads, changes and verdicts, regrade, and release the grades that stand.
+
+    Stores and returns `released_grades`, with each result's `outcome`: reviewer or rules for a
+    grade that is released, reopened if the result was changed after its verdict, or else pending.
+    The last two kinds are written to the CSV output `review`. Each feed has its own quarantine.
     """
     outputs = Target(spark, target)
-    table = outputs.table("results", ["result_id"])
-    if table.exists():
-        stored = table.read()
-    else:
-        stored = changes.track_results(read_table(spark, source, "results"))
-    log = read_table(spark, source, "result_changes")
-    outputs.table("quarantined_changes", ["change_id"]).upsert(changes.invalid_changes(log))
-    merged = table.replace(changes.merge_changes(stored, materialize(changes.winning_changes(log))))
-    return merged.where("NOT deleted").select("result_id", *changes.EDITED_FIELDS, "last_change_id")
+    needed = (*GRADING_COLUMNS, "activity_uploads", "result_changes", "review_returns")
+    tables = {name: read_table(spark, source, name) for name in needed}
+    lines, log, returns = (tables.pop(name) for name in needed[-3:])
+
+    tables["activities"], tables["results"] = in_parallel(
+        spark,
+        partial(feeds.take_in_uploads, tables["activities"], lines, outputs),
+        partial(feeds.take_in_changes, tables["results"], log, outputs),
+    )
+    run = GradingRun(spark, None, rules, carry=REVIEW_CARRY, **tables)
+    review, verdicts = in_parallel(
+        spark,
+        lambda: review_columns(run.graded, "sub_id"),
+        partial(feeds.recheck_returns, tables["results"], returns, outputs),
+    )
+    decided = materialize(release_grades(review, verdicts, tables["results"]))
+    outputs.publish_csv("review", decided.where("released_dql IS NULL").select(REVIEW.names))
+    shown = ("result_id", "sub_id", "prelim_dql", "final_dql", "outcome", "released_dql")
+    return outputs.table("released_grades", ["result_id"]).replace(decided.select(*shown))
 
 
 def regrade_after_changes(
@@ -74,8 +100,8 @@ def regrade_after_changes(
 ) -> DataFrame:
     """Update the stored `review_table` from the change log, and list every grade that has moved.
 
-    The list compares with the table as it was first graded, and includes results that only the
-    changes of their neighbours moved.
+    The list compares with the grades of the source's results, and includes results that only the
+    changes of their neighbours moved. Other rules or source tables than before rebuild the table.
     """
     log = read_table(spark, source, "result_changes")
     live = LiveReview(GradingRun(spark, source, rules, carry=REVIEW_CARRY), Target(spark, target))

@@ -42,33 +42,32 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(valid_changes(changes), ["result_id"], _LOG_ORDER)
 
 
-def track_results(results: DataFrame) -> DataFrame:
-    """Add the columns in which `merge_changes` records the last change of a result."""
-    return derive(
-        results,
-        last_changed_at="CAST(NULL AS TIMESTAMP_NTZ)",
-        last_change_id="CAST(NULL AS BIGINT)",
-        deleted="false",
+def applied_changes(merged: DataFrame) -> DataFrame:
+    """The changes that shaped the rows of `merge_changes`."""
+    return merged.where("last_change_id IS NOT NULL").selectExpr(
+        "last_change_id AS change_id",
+        "if(deleted, 'D', 'U') AS change_op",
+        "last_changed_at AS changed_at",
+        "result_id",
+        *EDITED_FIELDS,
     )
 
 
-def merge_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Apply one change per result, unless a later change has been applied before.
+def merge_changes(results: DataFrame, winners: DataFrame) -> DataFrame:
+    """The results after one change each, with its `last_changed_at` and `last_change_id`.
 
     A deleted result stays as a row marked `deleted`, so that an older update cannot revive it.
     """
-    paired = derive(
-        pair_for_merge(stored, winners, "result_id"),
-        wins="""edit IS NOT NULL AND (last_change_id IS NULL
-            OR (edit.changed_at, edit.change_id) > (last_changed_at, last_change_id))""",
+    merged = derive(
+        pair_for_merge(results, winners, "result_id"),
+        **{name: f"if(edit IS NULL, {name}, edit.{name})" for name in EDITED_FIELDS},
+    )
+    return merged.selectExpr(
+        *results.columns,
+        "edit.changed_at AS last_changed_at",
+        "edit.change_id AS last_change_id",
+        "edit.change_op <=> 'D' AS deleted",
     )
-    updates = {name: f"edit.{name}" for name in EDITED_FIELDS} | {
-        "last_changed_at": "edit.changed_at",
-        "last_change_id": "edit.change_id",
-        "deleted": "edit.change_op = 'D'",
-    }
-    merged = derive(paired, **{name: f"if(wins, {sql}, {name})" for name, sql in updates.items()})
-    return merged.selectExpr(*stored.columns)
 
 
 def version_history(results: DataFrame, changes: DataFrame) -> DataFrame:

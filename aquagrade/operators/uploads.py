@@ -3,31 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquagrade.functions.text import parse_start_time
-from aquagrade.operators.relational import aggregate, derive, pair_for_merge
+from aquagrade.functions.text import csv_fields, csv_value, parse_start_time
+from aquagrade.operators.relational import aggregate, derive, latest_per_key, pair_for_merge
 
 PARSED_FIELDS = ("activity_id", "sub_id", "activity_type", "start_time", "station_id")
 REJECTED = ("malformed", "no_id", "bad_date")
 
-# A field is wholly in quotes with inner ones doubled, or has neither quotes nor commas. The
-# quantifiers are possessive, so lines of any length match in linear time and constant stack.
-_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
-_LINE = rf"\A{','.join([_FIELD] * len(PARSED_FIELDS))}\z"
-
 
 def parse_lines(uploads: DataFrame) -> DataFrame:
     """Add `line_status` and, for lines that are ok, the parsed fields. Works on streams too."""
-    line = F.col("raw_line")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_FIELD},"))
-    split = uploads.withColumn("fields", F.when(line.rlike(_LINE), fields))
-    texts = derive(split, **{name: _unquoted(i) for i, name in enumerate(PARSED_FIELDS)})
+    texts = {
+        name: f"nullif({csv_value(f'get(fields, {place})', '')}, '')"
+        for place, name in enumerate(PARSED_FIELDS)
+    }
+    texts = derive(uploads.withColumn("fields", csv_fields("raw_line")), **texts)
     judged = derive(
         texts.withColumn("start_time", parse_start_time("start_time")),
         station_id=r"if(station_id RLIKE r'\A[0-9]{1,18}\z', try_cast(station_id AS BIGINT), NULL)",
-        line_status="""
+        line_status=f"""
             CASE WHEN coalesce(raw_line, '') = '' THEN 'blank'
                  WHEN startswith(raw_line, 'activity_id,') THEN 'header'
-                 WHEN fields IS NULL THEN 'malformed'
+                 WHEN size(fields) != {len(PARSED_FIELDS)} OR array_contains(fields, '')
+                     THEN 'malformed'
                  WHEN activity_id IS NULL THEN 'no_id'
                  WHEN start_time IS NULL THEN 'bad_date'
                  ELSE 'ok' END""",
@@ -36,12 +33,6 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
     return derive(judged, **if_ok).drop("fields")
 
 
-def _unquoted(index: int) -> str:
-    field = f"fields[{index}]"
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')"""
-
-
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The usable lines, typed."""
     return parsed.where("line_status = 'ok'").select(
@@ -79,21 +70,24 @@ def merge_receipts(receipts: DataFrame) -> DataFrame:
     )
 
 
-def track_activities(activities: DataFrame) -> DataFrame:
-    """Add the columns in which `merge_activities` records what uploads did to an activity."""
-    return derive(activities, outcome="'kept'", line_id="CAST(NULL AS BIGINT)")
+def applied_lines(merged: DataFrame) -> DataFrame:
+    """The lines that shaped the rows of `merge_activities`."""
+    return merged.where("line_id IS NOT NULL").selectExpr(
+        "line_id", "loaded_at AS received_at", *PARSED_FIELDS
+    )
+
 
+def winning_lines(accepted: DataFrame) -> DataFrame:
+    """The latest accepted line of each activity."""
+    return latest_per_key(accepted, ["activity_id"], ["received_at", "line_id"])
 
-def merge_activities(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Apply one accepted line per activity, unless a later line has been applied before."""
-    paired = derive(
-        pair_for_merge(stored, winners, "activity_id"),
-        wins="""edit IS NOT NULL
-            AND (line_id IS NULL OR (edit.received_at, edit.line_id) > (loaded_at, line_id))""",
+
+def merge_activities(activities: DataFrame, winners: DataFrame) -> DataFrame:
+    """The activities after one line each, with its `line_id` and the `outcome`."""
+    updates = {name: name for name in PARSED_FIELDS} | {"loaded_at": "received_at"}
+    merged = derive(
+        pair_for_merge(activities, winners, "activity_id"),
+        **{name: f"if(edit IS NULL, {name}, edit.{field})" for name, field in updates.items()},
+        outcome="CASE WHEN is_new THEN 'inserted' WHEN edit IS NULL THEN 'kept' ELSE 'updated' END",
     )
-    updates = {name: f"edit.{name}" for name in (*PARSED_FIELDS, "line_id")} | {
-        "loaded_at": "edit.received_at",
-        "outcome": "if(is_new OR outcome = 'inserted', 'inserted', 'updated')",
-    }
-    merged = derive(paired, **{name: f"if(wins, {sql}, {name})" for name, sql in updates.items()})
-    return merged.selectExpr(*stored.columns)
+    return merged.selectExpr(*activities.columns, "outcome", "edit.line_id")

@@ -57,7 +57,7 @@ def open_reviews(graded: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def outcomes_by_reason(graded: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per reason for review, or none: its results, their verdicts, and how many were poor."""
-    judged = join_on(graded, verdicts, ["result_id"]).withColumns(
+    judged = graded.join(verdicts, "result_id", "left").withColumns(
         {
             "reason": F.coalesce(review_reason(), F.lit("none")),
             "is_poor": F.col("reviewed_dql").isin(*POOR_GRADES),
@@ -88,3 +88,25 @@ def settle_grades(results: DataFrame, graded: DataFrame, verdicts: DataFrame) ->
                  WHEN automatic_dql IS NOT NULL THEN 'rules'
                  ELSE 'kept' END""",
     ).drop("reviewed_dql", "automatic_dql")
+
+
+def release_grades(graded: DataFrame, verdicts: DataFrame, results: DataFrame) -> DataFrame:
+    """Add the `outcome`, and the `released_dql` of the grades that stand.
+
+    A verdict is outdated if its result, as `merge_changes` gives it, was changed after it.
+    """
+    changed = results.where("last_changed_at IS NOT NULL").select("result_id", "last_changed_at")
+    dated = verdicts.join(changed, "result_id", "left").selectExpr(
+        "result_id", "reviewed_dql", "last_changed_at > decided_at AS is_outdated"
+    )
+    outcome = (
+        F.when(F.col("is_outdated"), "reopened")
+        .when(F.col("reviewed_dql").isNotNull(), "reviewer")
+        .when(F.col("final_dql").isin(*LETTER_GRADES), "rules")
+        .otherwise("pending")
+    )
+    return derive(
+        graded.join(dated, "result_id", "left").withColumn("outcome", outcome),
+        released_dql="""
+            CASE outcome WHEN 'reviewer' THEN reviewed_dql WHEN 'rules' THEN final_dql END""",
+    ).drop("reviewed_dql", "is_outdated")

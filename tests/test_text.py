@@ -3,7 +3,6 @@
 import math
 import random
 import struct
-import sys
 from datetime import datetime
 from decimal import Decimal
 
@@ -21,9 +20,10 @@ def numbers(spark) -> list[dict]:
     values += [dice.uniform(-1, 1) * 10.0 ** dice.randrange(-12, 22) for _ in range(20_000)]
     values += [round(dice.uniform(-1e4, 1e4), dice.randrange(-3, 5)) for _ in range(3000)]
     values += [1e-3, 1e7, 1e15, 2.0**63, 1e23, 0.9999999999999999, 1234567890123445.0]
-    normal = [(x,) for x in values if math.isfinite(x) and abs(x) >= sys.float_info.min]
+    values += [5e-324 * dice.randrange(1, 2**bits) for bits in range(1, 54) for _ in range(40)]
+    finite = [(x,) for x in (*values, -5e-324) if math.isfinite(x) and x != 0]
     texts = {"plain": plain_decimal("x"), "rounded": rounded_decimal("x")}
-    return rows_of(spark.createDataFrame(normal, "x double").withColumns(texts))
+    return rows_of(spark.createDataFrame(finite, "x double").withColumns(texts))
 
 
 def test_plain_decimals_read_back_exactly(numbers):
@@ -37,6 +37,11 @@ def test_rounded_decimals_have_fifteen_correctly_rounded_digits(numbers):
         assert row["rounded"] == format(Decimal(f"{row['x']:.14e}").normalize(), "f")
 
 
+def test_the_least_double_has_all_fifteen_digits(numbers):
+    spelled = {row["x"]: row["rounded"] for row in numbers}
+    assert spelled[5e-324] == f"0.{'0' * 323}494065645841247"
+
+
 def test_special_numbers(spark):
     values = [(x,) for x in (None, math.nan, math.inf, -math.inf, 0.0, -0.0)]
     frame = spark.createDataFrame(values, "x double")

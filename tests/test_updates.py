@@ -7,13 +7,15 @@ import pytest
 from aquagrade.cli import JOBS
 from aquagrade.jobs.diagnostics import input_integrity_report
 from aquagrade.jobs.review import load_review_returns, write_back_final_grades
-from aquagrade.jobs.updates import regrade_after_changes
+from aquagrade.jobs.updates import regrade_after_changes, run_grading_cycle
+from aquagrade.rules import GradingRules
 from aquagrade.schemas import TABLES
 from aquagrade.session import in_parallel
 from aquagrade.sources.target import Target
 from aquagrade.statements import statement
-from tests.building import Tables, day
-from tests.comparing import assert_same_rows, lookup, rows_of, run_sql
+from aquagrade.streaming.grades import stream_group_grades
+from tests.building import Tables, add_file, day
+from tests.comparing import assert_same_rows, lookup, published_csv, rows_of, run_sql
 from tests.messy import messy_tables
 
 FEEDS = {
@@ -124,3 +126,148 @@ def test_faulty_input_rows_are_quarantined_under_each_check_they_fail(spark, tmp
         ("anomaly_without_result", 1, '{"result_id":"gone","anomaly_type":"Other"}'),
         ("membership_repeated", 2, '{"activity_id":"a000000","group_id":"g"}'),
     ]
+
+
+def change(tables: Tables, result: str, when: float, **fields: object) -> None:
+    """Log an update of a result, which keeps its other fields if it exists."""
+    known = next((row for row in tables.rows["results"] if row["result_id"] == result), {})
+    number = len(tables.rows["result_changes"])
+    entry = {"change_id": number, "change_op": "U", "changed_at": day(when), "result_id": result}
+    tables.add("result_changes", **(known | entry | fields))
+
+
+def verdict(tables: Tables, result: str, when: float, grade: str) -> None:
+    number = len(tables.rows["review_returns"])
+    entry = {"result_id": result, "decided_at": day(when), "reviewed_dql": grade}
+    tables.add("review_returns", return_id=number, **entry)
+
+
+def last_delta(spark, target, name: str, column: str) -> list:
+    newest = Target(spark, target).folder(name).current()[-1]
+    assert newest.amends is not None
+    return sorted(row[column] for row in rows_of(spark.read.parquet(newest.path)))
+
+
+def separate_groups() -> Tables:
+    tables = Tables()
+    for number in range(20):
+        place = {"groups": (f"g{number}",), "sub": f"s{number // 2}"}
+        tables.sample("ec", "QLQD", "A", name=f"duplicate{number}", **place)
+        tables.sample("ec", name=f"routine{number}", **place)
+    return tables
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "write_back_final_grades",
+        "upsert_activities",
+        "apply_result_changes",
+        "regrade_after_changes",
+        "run_grading_cycle",
+    ],
+)
+def test_a_rerun_on_grown_tables_equals_a_fresh_run(spark, messy_dir, tmp_path, name):
+    smaller = messy_tables(seed=1)
+    smaller.rows = {table: rows[::2] for table, rows in smaller.rows.items()}
+    JOBS[name](spark, smaller.write(tmp_path / "smaller"), tmp_path / "target")
+    returned = JOBS[name](spark, messy_dir, tmp_path / "target")
+    assert_same_rows(rows_of(returned), run_sql(messy_dir, statement(name)))
+
+
+def test_other_rules_rebuild_the_review_table_with_the_changes_so_far(spark, tmp_path):
+    tables = Tables()
+    duplicate = tables.sample("ec", "QLQD", "A")
+    routine = tables.sample("ec", groups=("g",) * 5)
+    without_log = tables.write(tmp_path / "without log")
+    change(tables, duplicate, 9, prec_grade="B")
+    review = Target(spark, tmp_path / "target").table("review_table", ["result_id"])
+
+    regrade_after_changes(spark, tables.write(tmp_path / "with log"), tmp_path / "target")
+    assert lookup(review.read(), "result_id", "prelim_dql") == {duplicate: "B", routine: "B"}
+    stricter = GradingRules(min_duplicate_percent=25)
+    regrade_after_changes(spark, without_log, tmp_path / "target", rules=stricter)
+    assert lookup(review.read(), "result_id", "prelim_dql") == {duplicate: "B", routine: "QC 20%"}
+
+
+def test_one_change_writes_only_the_keys_that_it_reaches(spark, tmp_path):
+    tables = separate_groups()
+    change(tables, "duplicate7", 9, prec_grade="C")
+    regrade_after_changes(spark, tables.write(tmp_path / "source"), tmp_path)
+    written = partial(last_delta, spark, tmp_path)
+    assert written("review_seats", "actgrp_char") == ["g7-ec"]
+    assert written("review_cells", "actgrp_char") == ["g7-ec"]
+    assert written("review_submissions", "sub_char") == ["s3-ec"]
+    assert written("placed_results", "result_id") == ["duplicate7"]
+    assert written("review_table", "result_id") == ["duplicate7", "routine7"]
+
+
+def test_one_streamed_result_writes_only_the_keys_that_it_reaches(spark, tmp_path):
+    tables = separate_groups()
+    late = tables.rows["results"].pop(14)
+    source = tables.write(tmp_path / "source")
+    stream_group_grades(spark, source, tmp_path)
+    add_file(source, "results", [late])
+    grades = stream_group_grades(spark, source, tmp_path)
+    assert set(lookup(grades, "actgrp_char", "group_dql").values()) == {"A"}
+    written = partial(last_delta, spark, tmp_path)
+    assert written("running_cells", "actgrp_char") == ["g7-ec"]
+    assert written("running_submissions", "sub_char") == ["s3-ec"]
+    assert written("group_grades", "actgrp_char") == ["g7-ec"]
+
+
+def test_a_cohort_that_grows_through_changes_is_split(splitting_spark, tmp_path):
+    tables = Tables()
+    original = tables.sample("ec", "QLQD", "A")
+    for number in range(300):
+        change(tables, original, 9, result_id=f"new{number}")
+    moved = regrade_after_changes(splitting_spark, tables.write(tmp_path / "source"), tmp_path)
+    assert [row["new_final_dql"] for row in rows_of(moved)] == ["A"] * 300
+    seats = Target(splitting_spark, tmp_path).table("review_seats", ["salt"]).read()
+    sizes = lookup(seats, "salt", "n_results").values()
+    assert (sum(sizes), max(sizes) < 30) == (301, True)
+
+
+def test_a_stored_verdict_outlasts_its_delivery_but_an_automatic_grade_does_not(spark, tmp_path):
+    tables = Tables()
+    judged, automatic = (tables.sample("ec", "QLQD", "A") for _ in range(2))
+    verdict(tables, judged, 5, "C")
+    write_back_final_grades(spark, tables.write(tmp_path / "first"), tmp_path)
+    tables.rows["review_returns"].clear()
+    tables.add("anomalies", result_id=automatic, anomaly_type="ViolatesWQStandard")
+    merged = write_back_final_grades(spark, tables.write(tmp_path / "second"), tmp_path)
+    assert lookup(merged, "result_id", "agency_dql") == {judged: "C", automatic: None}
+
+
+def test_a_cycle_worked_by_hand(spark, tmp_path):
+    tables = Tables()
+    for name in ("by rule", "judged", "changed after", "changed at once"):
+        tables.sample("ec", "QLQD", "A", name=name)
+    tables.sample("do", name="unchecked")
+    for name in ("judged", "changed after", "changed at once", "inserted", "nobody"):
+        verdict(tables, name, 5, " b")
+    change(tables, "changed after", 6)
+    change(tables, "changed at once", 5)
+    change(tables, "inserted", 4, activity_id="uploaded", rslt_status="Preliminary")
+    change(tables, "judged", 7, change_op="?")
+    for number, line in enumerate(("uploaded,late,FM,8/3/2019,1", "undated,late,FM,soon,1")):
+        upload = {"file_name": "f", "received_at": day(1), "raw_line": line}
+        tables.add("activity_uploads", line_id=number, **upload)
+
+    released = run_grading_cycle(spark, tables.write(tmp_path / "source"), tmp_path)
+    assert sorted(tuple(row.values()) for row in rows_of(released)) == [
+        ("by rule", "s", "A", "A", "rules", "A"),
+        ("changed after", "s", "A", "A", "reopened", None),
+        ("changed at once", "s", "A", "A", "reviewer", "B"),
+        ("inserted", "late", "QC 0%", "Anom", "reviewer", "B"),
+        ("judged", "s", "A", "A", "reviewer", "B"),
+        ("unchecked", "s", "QC 0%", "Anom", "pending", None),
+    ]
+    to_review = published_csv(spark, tmp_path / "review")
+    assert sorted(record["result_id"] for record in to_review) == ["changed after", "unchecked"]
+    for name, key, reason, expected in (
+        ("quarantined_lines", "line_id", "line_status", {1: "bad_date"}),
+        ("quarantined_changes", "change_id", "reject_reason", {3: "unknown_operation"}),
+        ("quarantined_returns", "return_id", "reject_reason", {4: "unknown_result"}),
+    ):
+        assert lookup(Target(spark, tmp_path).table(name, [key]).read(), key, reason) == expected
