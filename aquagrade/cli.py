@@ -1,12 +1,13 @@
-"""The command line: `python -m aquagrade JOB --source FOLDER --target FOLDER`."""
+"""The command line: `python -m aquagrade JOB --source SOURCE --target FOLDER`."""
 
 import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,14 @@ from aquagrade.jobs import (
 )
 from aquagrade.rules import GradingRules
 from aquagrade.session import build_session
+from aquagrade.sources.readers import (
+    CatalogSource,
+    CsvSource,
+    FileSource,
+    JdbcSource,
+    RenamedSource,
+    Source,
+)
 from aquagrade.sources.target import Target
 from aquagrade.streaming import activities, grades
 from aquagrade.streaming.runner import Pacing
@@ -58,14 +67,43 @@ _RETURN_A_REPORT = (
 )
 
 
+_LIST_SUPERSEDED = "superseded_versions"
+
+_SOURCE_HELP = "a folder of input tables, catalog:NAMESPACE, or the jdbc: address of a database"
+_SETTINGS_HELP = (
+    "JSON with the source's own table and column `names`; for a folder its `format` (parquet, orc "
+    "or csv) and `null_text`; for a database its `properties` and `slices`"
+)
+
+
+def _read_json(path: str) -> dict:
+    try:
+        return dict(json.loads(Path(path).read_text()))
+    except (OSError, TypeError, ValueError) as fault:
+        raise argparse.ArgumentTypeError(str(fault)) from fault
+
+
 def _read_rules(path: str) -> GradingRules:
+    given = _read_json(path)
     try:
-        given = dict(json.loads(Path(path).read_text()))
         return GradingRules(**{k: tuple(v) if isinstance(v, list) else v for k, v in given.items()})
-    except (OSError, TypeError, ValueError) as fault:
+    except (TypeError, ValueError) as fault:
         raise argparse.ArgumentTypeError(str(fault)) from fault
 
 
+def open_source(address: str, names: Mapping[str, str] | None = None, **settings: Any) -> Source:
+    """The source that the options --source and --source-settings describe."""
+    if address.startswith("catalog:"):
+        source = CatalogSource(address.removeprefix("catalog:"), **settings)
+    elif address.startswith("jdbc:"):
+        source = JdbcSource(address, **settings)
+    elif settings.get("format") == "csv":
+        source = CsvSource(address, **{k: v for k, v in settings.items() if k != "format"})
+    else:
+        source = FileSource(address, **settings) if settings else address
+    return RenamedSource(source, names) if names else source
+
+
 # How a job's keyword parameter is given on the command line, by the parameter's type.
 _OPTION_STYLES = {
     bool: {"action": "store_true"},
@@ -88,20 +126,36 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
-        command.add_argument("--source", required=True, help="the folder of the input tables")
+        command.add_argument("--source", required=True, help=_SOURCE_HELP)
+        command.add_argument(
+            "--source-settings", type=_read_json, default={}, metavar="FILE", help=_SETTINGS_HELP
+        )
         command.add_argument("--target", required=True, help="the folder for the outputs")
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY:
                 flag = f"--{option.name.replace('_', '-')}"
                 style = _OPTION_STYLES.get(option.annotation, {})
                 command.add_argument(flag, default=option.default, **style)
+    listing = commands.add_parser(_LIST_SUPERSEDED, help="List the output folders that may expire.")
+    listing.add_argument("--target", required=True, help="the folder of the outputs")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Rows that it returns without storing them are written as CSV under its name."""
-    options = vars(_parser().parse_args(argv))
-    name, source, target = (options.pop(key) for key in ("job", "source", "target"))
+    parser = _parser()
+    options = vars(parser.parse_args(argv))
+    name, target = options.pop("job"), options.pop("target")
+    if name == _LIST_SUPERSEDED:
+        for path in Target(build_session(), target).superseded():
+            print(path)
+        return
+    try:
+        source = open_source(options.pop("source"), **options.pop("source_settings"))
+    except (TypeError, ValueError) as fault:
+        parser.error(f"--source-settings: {fault}")
+    if "pacing" in options and not isinstance(source, str):
+        parser.error("a stream follows a folder of Parquet tables with the declared names")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("aquagrade").setLevel(logging.INFO)
 

@@ -1,11 +1,12 @@
 """The grading run and the files that it delivers."""
 
+from collections.abc import Mapping
 from functools import partial
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
-from aquagrade.functions.text import import_header, import_record, parse_start_time
+from aquagrade.functions.text import import_header, import_record
 from aquagrade.operators.anomalies import review_columns
 from aquagrade.operators.members import attach_activities, pending_results
 from aquagrade.operators.relational import aggregate, derive, union_all
@@ -13,9 +14,10 @@ from aquagrade.operators.reports import grade_totals, reconcile, submission_summ
 from aquagrade.plans import listings
 from aquagrade.plans.grading import GradingRun
 from aquagrade.rules import DEFAULT_RULES, GradingRules
-from aquagrade.schemas import GRADING_COLUMNS, REVIEW, REVIEW_CARRY
+from aquagrade.schemas import GRADING_COLUMNS, REVIEW, REVIEW_CARRY, START_TEXT
+from aquagrade.session import in_parallel
 from aquagrade.sources.csv_files import read_csv, write_records
-from aquagrade.sources.readers import CsvSource, Source, read_table
+from aquagrade.sources.readers import CsvSource, RenamedSource, Source, read_table
 from aquagrade.sources.scratch import materialize
 from aquagrade.sources.target import Target
 
@@ -41,34 +43,60 @@ def grade_results_for_review(
     return review
 
 
+def grade_into_catalog(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    names: Mapping[str, str] | None = None,
+    *,
+    review_table: str = "graded_review",
+    rules: GradingRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Grade from a folder, catalog or database, and make the review rows a catalog table.
+
+    `names` says what the source calls its tables and columns, as for `RenamedSource`. Sampling
+    times may be timestamps or month/day/year text, and `start_text` shows them as they were given.
+    The files of `review_table` lie in `target`. Returns the rows as read from that table.
+    """
+    renamed = RenamedSource(source, names or {})
+    run = GradingRun(spark, renamed, rules, carry=(*REVIEW_CARRY, START_TEXT))
+    shown = [START_TEXT if name == "start_time" else name for name in REVIEW.names]
+    review = review_columns(run.graded, START_TEXT).select(shown)
+    return Target(spark, target).publish_in_catalog(review_table, review)
+
+
 def grade_csv_exports(
     spark: SparkSession,
-    source: str | CsvSource,
+    source: Source,
     target: str | None = None,
     *,
     rules: GradingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Grade from CSV exports whose sampling times are month/day/year text; write `review`.
 
-    Grading goes by the day and ignores any clock time. The review file shows the original text,
-    which is returned as `start_text`.
+    A plain path stands for a folder of CSV files here. Each is parsed once. Grading goes by the
+    day and ignores any clock time. The review file shows the original text, which is returned as
+    `start_text`.
     """
-    files = source if isinstance(source, CsvSource) else CsvSource(str(source))
-    as_text = StructType([StructField(x, StringType()) for x in GRADING_COLUMNS["activities"]])
-    activities = derive(files.load(spark, "activities", as_text), start_text="start_time")
-    run = GradingRun(
-        spark,
-        files,
-        rules,
-        carry=(*REVIEW_CARRY, "org_comment", "start_text"),
-        activities=activities.withColumn("start_time", parse_start_time("start_text")),
-    )
-    graded = materialize(review_columns(run.graded, "org_comment", "start_text"))
-    review = derive(graded, start_time="start_text").select(REVIEW.names)
+    files = CsvSource(str(source)) if isinstance(source, str | PathLike) else source
+    shown = (*REVIEW_CARRY, "org_comment")
+    further = {"results": shown, "activities": (START_TEXT,)}
+
+    def parse(name: str) -> DataFrame:
+        columns = (*GRADING_COLUMNS[name], *further.get(name, ()))
+        return materialize(read_table(spark, files, name, columns))
+
+    parsed = in_parallel(spark, *(partial(parse, name) for name in GRADING_COLUMNS))
+    tables = dict(zip(GRADING_COLUMNS, parsed, strict=True))
+    run = GradingRun(spark, None, rules, carry=(START_TEXT,), **tables)
+    # Columns that grading does not need join it last, when its rows lie by result id anyway.
+    graded = run.graded.join(tables["results"].select("result_id", *shown), "result_id")
+    graded = materialize(review_columns(graded, "org_comment", START_TEXT))
+    review = derive(graded, start_time=START_TEXT).select(REVIEW.names)
     Target(spark, target).publish_csv("review", review)
     return graded.select(
         "result_id",
-        "start_text",
+        START_TEXT,
         "result_value",
         "storet_qual",
         "org_comment",
@@ -144,10 +172,10 @@ def export_check_tables(
         "clean_group_results": listings.list_clean_results(run),
     }
     paths = Target(spark, target).publish_csvs(**tables)
-    written = {name: read_csv(spark, paths[name], table.schema) for name, table in tables.items()}
+    reads = (partial(read_csv, spark, paths[name], table.schema) for name, table in tables.items())
     return union_all(
         aggregate(records, [], table_name=f"'{name}'", row_count="count(*)")
-        for name, records in written.items()
+        for name, records in zip(tables, in_parallel(spark, *reads), strict=True)
     )
 
 

@@ -111,6 +111,9 @@ TABLES = {
     ),
 }
 
+# A column that readers add to the activities on request: the sampling time as it was given.
+START_TEXT = "start_text"
+
 # The columns that grading needs of each of its four tables.
 GRADING_COLUMNS = {
     "results": ("result_id", "activity_id", "char_id", "prec_grade", "rslt_status"),
@@ -142,8 +145,10 @@ REVIEW = _schema(
 
 def declared_schema(table: str, columns: Sequence[str] | None = None) -> StructType:
     """The schema of an input table, narrowed to `columns` if they are given."""
-    schema = TABLES[table]
-    return schema if columns is None else StructType([schema[name] for name in columns])
+    if columns is None:
+        return TABLES[table]
+    known = StructType([*TABLES[table], StructField(START_TEXT, _TEXT)])
+    return StructType([known[name] for name in columns])
 
 
 def require_columns(table: str, found: StructType, required: StructType) -> None:
@@ -151,7 +156,7 @@ def require_columns(table: str, found: StructType, required: StructType) -> None
     found_types = {field.name.lower(): field.dataType.simpleString() for field in found}
     faults = []
     for field in required:
-        expected, actual = field.dataType.simpleString(), found_types.get(field.name)
+        expected, actual = field.dataType.simpleString(), found_types.get(field.name.lower())
         if actual is None:
             faults.append(f"{field.name} is missing")
         elif actual != expected:

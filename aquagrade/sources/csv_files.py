@@ -1,13 +1,15 @@
 """CSV files in which null, the empty string and the text NA stay three different values."""
 
-import uuid
+import csv
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from aquagrade.functions.text import NULL_TEXT, plain_decimal
-from aquagrade.schemas import require_columns
+from aquagrade.functions.text import NULL_TEXT, csv_fields, csv_value, plain_decimal
+from aquagrade.operators.relational import aggregate, derive
+from aquagrade.schemas import SchemaError, require_columns
+from aquagrade.sources.scratch import materialize
 
 # Quotes are escaped by doubling, and white space belongs to the value.
 _DIALECT = {
@@ -21,14 +23,17 @@ _DIALECT = {
 # monotonically_increasing_id keeps a row's number within its partition in the lower 33 bits.
 _IDS_PER_PARTITION = 2**33
 
+_SPLIT = ["file", "start"]
+
 
 def write_csv(frame: DataFrame, path: str, null_text: str = NULL_TEXT) -> None:
     """Write CSV files with headers, a bare `null_text` for null and no scientific notation."""
-    fields = [_csv_field(field, null_text).alias(field.name) for field in frame.schema]
+    numbered = frame.toDF(*(f"c{place}" for place in range(len(frame.columns))))
+    fields = [_csv_field(field, null_text) for field in numbered.schema]
     options = {**_DIALECT, "lineSep": "\n"}
     if null_text:
         options["nullValue"] = f'"{null_text}"'
-    frame.select(fields).write.options(**options).csv(path)
+    numbered.select(fields).toDF(*frame.columns).write.options(**options).csv(path)
 
 
 def _csv_field(field: StructField, null_text: str) -> Column:
@@ -47,27 +52,83 @@ def _csv_field(field: StructField, null_text: str) -> Column:
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    null_text: str = NULL_TEXT,
-    line_end: str = "\n",
+    spark: SparkSession, path: str, schema: StructType, null_text: str = NULL_TEXT
 ) -> DataFrame:
     """Read the columns of `schema` by their header names, and fail on a malformed record.
 
-    Spark's reader takes a quoted `null_text` for null as well. Files that must come back
-    unchanged are therefore written and read with an empty `null_text`.
+    A field is null if it is empty or `null_text`, and not in quotes. Records may end in LF or
+    CRLF. Spark's own reader cannot tell a quoted `null_text` from a bare one, and gives a whole
+    file to one task if values may hold line breaks. So the files are read as lines of text.
     """
-    options = {**_DIALECT, "multiLine": True, "lineSep": line_end, "charToEscapeQuoteEscaping": '"'}
-    header = spark.read.options(**options).csv(path).columns
-    declared = {field.name: field for field in schema}
-    layout = StructType(
-        [declared.get(name.lower(), StructField(name, StringType())) for name in header]
+    header, records = _header_and_records(spark, path)
+    names = [name.lower() for name in next(csv.reader([header]))]
+    require_columns(path, StructType([own for own in schema if own.name.lower() in names]), schema)
+
+    is_whole = f"size(fields) = {len(names)} AND fields[{len(names) - 1}] != ''"
+    fault = "raise_error('malformed CSV record: ' || left(record, 200))"
+    split = records.withColumn("fields", csv_fields("record"))
+    checked = split.selectExpr(f"if({is_whole}, fields, {fault}) AS fields")
+    texts = checked.select(
+        *(
+            F.expr(csv_value(f"fields[{names.index(name.lower())}]", null_text)).alias(name)
+            for name in schema.names
+        )
     )
-    require_columns(path, layout, schema)
-    # An empty nullValue would swallow quoted empty strings too; one that never occurs does not.
-    options.update(nullValue=null_text or uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST")
-    return spark.read.schema(layout).options(**options).csv(path).select(schema.names)
+    return texts.select(*(_typed(texts[place], field) for place, field in enumerate(schema)))
+
+
+def _typed(text: Column, field: StructField) -> Column:
+    if isinstance(field.dataType, StringType):
+        return text
+    fault = F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), text)
+    refusal = F.when(text.isNotNull(), F.raise_error(fault))
+    return F.coalesce(text.try_cast(field.dataType), refusal).alias(field.name)
+
+
+def _header_and_records(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
+    """The header that all files share, and each `record` without its line end."""
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS start",
+        "value AS text",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+    )
+    record = F.rtrim("text", F.lit("\r")).alias("record")
+    (header,) = lines.where("start = 0").select(record).first() or ("",)
+
+    marked = lines.withColumn("is_header", record == header)
+    marked = derive(marked, n="monotonically_increasing_id()")
+    counts = {"n_odd": "sum(odd)", "n_headers": "count_if(is_header)"}
+    splits = materialize(aggregate(marked, _SPLIT, **counts, has_header="min_by(is_header, n)"))
+    files = aggregate(
+        splits,
+        ["file"],
+        unsound="if(min_by(has_header, start) AND sum(n_odd) % 2 = 0, NULL, file)",
+        is_plain="sum(n_odd) = 0 AND sum(n_headers) = 1",
+    )
+    unsound, all_plain = files.selectExpr("min(unsound)", "every(is_plain)").first()
+    if unsound:
+        raise SchemaError(f"{unsound} has an unclosed quote, or another header than {header!r}")
+    body = lines.where(record != header) if all_plain else _join_lines(marked, splits)
+    return header, body.select(record).where("record != ''")
+
+
+def _join_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The `text` of each record but the headers, where records may span lines and splits.
+
+    The lines with an `odd` number of quotes open and close such records in turn.
+    """
+    carried = "sum(n_odd) OVER (PARTITION BY file ORDER BY start) - n_odd AS carried"
+    in_split = "OVER (PARTITION BY file, start ORDER BY n)"
+    counted = derive(
+        lines.join(splits.selectExpr(*_SPLIT, carried), _SPLIT),
+        odd_before=f"carried + sum(odd) {in_split} - odd",
+        is_header=f"start = 0 AND row_number() {in_split} = 1",
+    ).where("NOT is_header")
+    parts = derive(counted.where("odd + odd_before % 2 > 0"), record_no="odd_before DIV 2")
+    in_order = "sort_array(collect_list(struct(start, n, text))).text"
+    joined = aggregate(parts, ["file", "record_no"], text=rf"array_join({in_order}, '\n')")
+    return counted.where("odd + odd_before % 2 = 0").select("text").union(joined.select("text"))
 
 
 def write_records(records: DataFrame, header: str, path: str, single_file: bool = False) -> None:

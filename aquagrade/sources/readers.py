@@ -6,17 +6,24 @@ from os import PathLike
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
-from aquagrade.schemas import declared_schema, require_columns
+from aquagrade.functions.text import parse_start_time
+from aquagrade.schemas import START_TEXT, TABLES, SchemaError, declared_schema, require_columns
 from aquagrade.sources.csv_files import read_csv
 
+# How a timestamp is spelled in a file that has no types.
+_WRITTEN_TIMESTAMP = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?\z"
+
 
 class TableSource(Protocol):
     """A place that holds the input tables under their names."""
 
+    has_types: bool
+
     def load(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-        """The table `name`. Formats that carry no types of their own take them from `schema`."""
+        """The table `name`. A source without types of its own takes them from `schema`."""
 
 
 # A plain path stands for a folder of Parquet tables.
@@ -29,6 +36,7 @@ class FileSource:
 
     folder: str
     format: str = "parquet"
+    has_types = True
 
     def load(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
         return spark.read.format(self.format).load(f"{self.folder}/{name}.{self.format}")
@@ -40,20 +48,21 @@ class CsvSource:
 
     folder: str
     null_text: str = ""
-    line_end: str = "\n"
+    has_types = False
 
     def load(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-        return read_csv(spark, f"{self.folder}/{name}.csv", schema, self.null_text, self.line_end)
+        return read_csv(spark, f"{self.folder}/{name}.csv", schema, self.null_text)
 
 
 @dataclass(frozen=True)
 class CatalogSource:
-    """A schema of the session's catalog, such as `lake.monitoring`."""
+    """A schema of the session's catalog, such as `lake.monitoring`, or else the current one."""
 
-    namespace: str
+    namespace: str = ""
+    has_types = True
 
     def load(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-        return spark.table(f"{self.namespace}.{name}")
+        return spark.table(f"{self.namespace}.{name}" if self.namespace else name)
 
 
 @dataclass(frozen=True)
@@ -67,6 +76,7 @@ class JdbcSource:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     slices: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    has_types = True
 
     def load(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
         return spark.read.jdbc(
@@ -77,13 +87,75 @@ class JdbcSource:
         )
 
 
+@dataclass(frozen=True)
+class RenamedSource:
+    """A source whose tables and columns have names of their own.
+
+    `names` maps a table such as `results`, a column such as `result_id`, or one table's column
+    such as `anomalies.result_id`, to the name that it has in the source. The rest keep theirs.
+    """
+
+    source: Source
+    names: Mapping[str, str]
+
+    def __post_init__(self) -> None:
+        columns = [(table, column) for table, schema in TABLES.items() for column in schema.names]
+        known = {name for pair in columns for name in (*pair, ".".join(pair))}
+        if unknown := sorted(self.names.keys() - known):
+            raise ValueError(f"no input table or column is called {', '.join(unknown)}")
+
+    @property
+    def has_types(self) -> bool:
+        return as_table_source(self.source).has_types
+
+    def load(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+        theirs = [self.names.get(f"{name}.{x}", self.names.get(x, x)) for x in schema.names]
+        their_table = self.names.get(name, name)
+        their_schema = StructType(list(map(StructField, theirs, (own.dataType for own in schema))))
+        table = as_table_source(self.source).load(spark, their_table, their_schema)
+
+        places = {column.lower(): place for place, column in enumerate(table.columns)}
+        if missing := [column for column in theirs if column.lower() not in places]:
+            raise SchemaError(f"{their_table}: {'; '.join(f'{x} is missing' for x in missing)}")
+        # Going by position spares the quoting of names with spaces or dots.
+        numbered = table.toDF(*(f"c{place}" for place in range(len(table.columns))))
+        return numbered.select([f"c{places[x.lower()]}" for x in theirs]).toDF(*schema.names)
+
+
+def as_table_source(source: Source) -> TableSource:
+    return FileSource(str(source)) if isinstance(source, str | PathLike) else source
+
+
 def read_table(
     spark: SparkSession, source: Source, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """The declared columns of a table, or some of them; a SchemaError if one is not as declared."""
-    if isinstance(source, str | PathLike):
-        source = FileSource(str(source))
-    schema = declared_schema(name, columns)
-    table = source.load(spark, name, schema)
+    """The declared columns of a table, or some of them; a SchemaError if one is not as declared.
+
+    Sampling times may also be month/day/year text, which stands for that day's midnight, or for
+    null if there is no such day. The activities' further column START_TEXT has them as given.
+    """
+    source, schema = as_table_source(source), declared_schema(name, columns)
+    if {"start_time", START_TEXT}.isdisjoint(schema.names):
+        table = source.load(spark, name, schema)
+    else:
+        others = StructType([own for own in schema if own.name not in ("start_time", START_TEXT)])
+        table = source.load(spark, name, others.add("start_time", StringType()))
+        table = _with_sampling_times(table, source.has_types)
     require_columns(name, table.schema, schema)
     return table.selectExpr(*schema.names)
+
+
+def _with_sampling_times(activities: DataFrame, has_types: bool) -> DataFrame:
+    given = F.col("start_time")
+    time, text = given.try_cast("timestamp_ntz"), given.cast("string")
+    match {own.name.lower(): own.dataType for own in activities.schema}.get("start_time"):
+        case StringType() if has_types:
+            time = parse_start_time("start_time")
+        case StringType():
+            is_timestamp = given.rlike(_WRITTEN_TIMESTAMP)
+            time = F.when(is_timestamp, time).otherwise(parse_start_time("start_time"))
+        case TimestampType() | TimestampNTZType():
+            pass
+        case _:
+            return activities
+    return activities.withColumns({"start_time": time, START_TEXT: text})

@@ -8,6 +8,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aquagrade.jobs import grading, stages
 from aquagrade.schemas import GRADING_COLUMNS, REVIEW, SchemaError
@@ -19,15 +20,51 @@ from tests.comparing import assert_same_rows, published_csv, published_texts, ro
 from tests.messy import AWKWARD_TEXT
 
 
-def test_awkward_text_survives_csv(spark, tmp_path):
+@pytest.fixture(scope="module")
+def small_splits(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    return session
+
+
+@pytest.mark.parametrize("null_text", [{}, {"null_text": ""}])
+def test_awkward_text_survives_csv(small_splits, tmp_path, null_text):
     tangles = map("".join, product(("", "a", " ", ",", '"', "\\", "\n", "\r", "\0"), repeat=4))
-    texts = [*AWKWARD_TEXT, *tangles, "\t", "\ufeff", "long," * 50_000]
-    frame = spark.createDataFrame([(text, text) for text in texts], "first string, last string")
-    write_csv(frame.repartition(3), str(tmp_path / "out"), null_text="")
-    back = read_csv(spark, str(tmp_path / "out"), frame.schema, null_text="")
+    texts = [*AWKWARD_TEXT, *tangles, "\t", "\ufeff", "long," * 50_000, "line\n" * 20_000]
+    rows = [*((text, text) for text in (None, "NA", *texts)), ("first", "last")]
+    frame = small_splits.createDataFrame(rows, "first string, last string")
+    write_csv(frame.repartition(3), str(tmp_path / "out"), **null_text)
+    back = read_csv(small_splits, str(tmp_path / "out"), frame.schema, **null_text)
     assert_same_rows(rows_of(back), rows_of(frame))
 
 
+def test_one_large_file_is_read_by_several_tasks_without_a_shuffle(small_splits, tmp_path):
+    frame = small_splits.range(20_000).selectExpr("id", "'a, \"b\"' AS text")
+    write_csv(frame.coalesce(1), str(tmp_path / "out"))
+    back = read_csv(small_splits, str(tmp_path / "out"), frame.schema)
+    assert back.select(F.spark_partition_id()).distinct().count() > 8
+    assert "Exchange" not in back._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(rows_of(back), rows_of(frame))
+
+
+@pytest.mark.parametrize(
+    ("second_file", "message"),
+    [
+        ("id,text\n2\n", "malformed CSV record: 2"),
+        ("id,text\n2,b,c\n", "malformed CSV record"),
+        ('id,text\n2,"b"c\n', "malformed CSV record"),
+        ("id,text\ntwo,b\n", "id is not a bigint: two"),
+        ('id,text\n2,"b\n', "unclosed quote"),
+        ("text,id\nb,2\n", "another header"),
+    ],
+)
+def test_a_faulty_file_is_refused(spark, tmp_path, second_file, message):
+    (tmp_path / "1.csv").write_text("\ufeffid,text\n1,a\n")
+    (tmp_path / "2.csv").write_text(second_file)
+    with pytest.raises(Exception, match=message):
+        rows_of(read_csv(spark, str(tmp_path), StructType.fromDDL("id long, text string")))
+
+
 def test_a_whole_table_survives_csv(spark, messy_dir, tmp_path):
     results = read_table(spark, messy_dir, "results")
     write_csv(results, str(tmp_path / "results.csv"), null_text="")
@@ -101,7 +138,7 @@ def write_exports(folder: Path, memberships_header: str = "activity_id,group_id"
     }
     for name, lines in files.items():
         (folder / f"{name}.csv").write_text("\r\n".join([*lines, ""]), newline="")
-    return CsvSource(str(folder), line_end="\r\n")
+    return CsvSource(str(folder))
 
 
 def test_exports_are_graded_by_the_day_and_keep_their_time_text(spark, tmp_path):

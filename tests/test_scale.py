@@ -5,9 +5,16 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from aquagrade.jobs.grading import final_grade_totals
+from aquagrade.jobs.diagnostics import inspect_group_timeline, inspect_results
+from aquagrade.jobs.grading import final_grade_totals, grade_csv_exports
+from aquagrade.jobs.stages import anomaly_counts
+from aquagrade.operators.integrity import find_faults
 from aquagrade.operators.relational import aggregate, join_on, repeat_rows, salt_hot_keys
 from aquagrade.plans.grading import GradingRun
+from aquagrade.rules import DEFAULT_RULES
+from aquagrade.schemas import GRADING_COLUMNS
+from aquagrade.sources.csv_files import write_csv
+from aquagrade.sources.readers import read_table
 from tests.building import Tables, day
 from tests.comparing import lookup, rows_of
 
@@ -17,6 +24,35 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffles(frame: DataFrame) -> list[tuple[str, int]]:
+    """The columns and the number of rows of each shuffle that computing `frame` takes."""
+    frame.collect()
+    found, nodes = [], [frame._jdf.queryExecution().executedPlan().finalPhysicalPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            n_rows = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((node.output().toString(), n_rows))
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += (node.children().apply(place) for place in range(node.children().size()))
+    return found
+
+
+@pytest.fixture
+def written(shuffling_spark, monkeypatch) -> list[DataFrame]:
+    """The frames that `shuffling_spark` writes during a test."""
+    frames, frame_type = [], type(shuffling_spark.range(0))
+    write = frame_type.write.fget
+
+    def note_and_write(frame: DataFrame):
+        if frame.sparkSession is shuffling_spark:
+            frames.append(frame)
+        return write(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(note_and_write))
+    return frames
+
+
 @pytest.fixture(scope="module")
 def shuffling_spark(spark):
     """A session that plans as if all tables were large."""
@@ -26,6 +62,7 @@ def shuffling_spark(spark):
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
         "spark.sql.maxMetadataStringLength": "1000",
     }.items():
         session.conf.set(name, value)
@@ -93,3 +130,59 @@ def test_null_ids_and_shared_groups_are_never_paired_up(spark, tmp_path):
         tables.add("memberships", group_id=f"lost{number}")
     totals = final_grade_totals(spark, tables.write(tmp_path))
     assert lookup(totals, "final_dql", "n_results") == {"A": n + n // 2, "B": n // 2, None: n}
+
+
+def test_an_activity_with_very_many_groups_is_expanded_by_several_tasks(shuffling_spark, tmp_path):
+    tables = Tables()
+    tables.add("results", result_id="lost", char_id="do", rslt_status="Preliminary")
+    for number in range(40_000):
+        tables.add("memberships", group_id=f"lost{number}")
+    run = GradingRun(shuffling_spark, tables.write(tmp_path))
+    for rows in (run.seat(run.placed), run.by_group(run.place())):
+        tasks = rows.selectExpr("group_id", "spark_partition_id() AS task").toArrow()["task"]
+        assert len(tasks) == 40_000
+        assert max(tasks.value_counts().field("counts").to_pylist()) < 15_000
+
+
+def test_flag_counts_take_one_shuffle_per_table(shuffling_spark, messy_dir):
+    assert len(shuffles(anomaly_counts(shuffling_spark, messy_dir))) == 2
+
+
+def test_inspection_filters_the_scan_yet_equal_keys_meet(shuffling_spark, written, tmp_path):
+    """Group `a-b` with `c` has the key of group `a` with `b-c`; a null characteristic is NA."""
+    tables = Tables()
+    tables.sample("c", "QLQD", "A", groups=("a-b",), name="first")
+    tables.sample("b-c", "QLQD", "C", groups=("a",), name="second", time=day(2))
+    tables.sample("c", groups=("a-b",), name="sought", time=day(3))
+    tables.sample(None, "QLQD", "B", name="nameless")
+    tables.sample("NA", name="sought too")
+    tables.sample("abc", "QLQD", "E", groups=("a",))
+    folder = tables.write(tmp_path)
+
+    for char_id, grades in (("c", ["A", "C"]), ("NA", ["B"])):
+        found = inspect_results(shuffling_spark, folder, id_pattern="sought", char_id=char_id)
+        assert [row["candidate_dql"] for row in rows_of(found)] == grades
+    assert "StringEndsWith(char_id,-c)" in final_plan(written[0])
+
+    written.clear()
+    timeline = inspect_group_timeline(shuffling_spark, folder, group_key="a-b-c")
+    assert [row["result_id"] for row in rows_of(timeline)] == ["first", "second"]
+    assert "StringEndsWith(char_id,-c)" in final_plan(written[0])
+
+
+def test_finding_faults_shuffles_the_comments_of_few_rows(shuffling_spark, data_dir):
+    folder = data_dir / "sf0.01"
+    tables = {name: read_table(shuffling_spark, folder, name) for name in GRADING_COLUMNS}
+    moved = shuffles(find_faults(tables, DEFAULT_RULES))
+    for name, comment in (("results", "org_comment"), ("memberships", "member_comment")):
+        n_moved = sum(n_rows for columns, n_rows in moved if comment in columns)
+        assert 0 < n_moved < 0.1 * tables[name].count()
+
+
+def test_comments_from_csv_stay_out_of_grading(shuffling_spark, written, messy_dir, tmp_path):
+    for name in GRADING_COLUMNS:
+        write_csv(read_table(shuffling_spark, messy_dir, name), f"{tmp_path}/{name}.csv", "")
+    grade_csv_exports(shuffling_spark, tmp_path)
+    grading_steps = [frame for frame in written if "group_set" in frame.columns]
+    assert len(grading_steps) >= 2
+    assert all("org_comment" not in final_plan(frame) for frame in grading_steps)
