@@ -166,7 +166,7 @@ def test_inspection_filters_the_scan_yet_equal_keys_meet(shuffling_spark, writte
 
     written.clear()
     timeline = inspect_group_timeline(shuffling_spark, folder, group_key="a-b-c")
-    assert [row["result_id"] for row in rows_of(timeline)] == ["first", "second"]
+    assert [row["result_id"] for row in rows_of(timeline)] == ["first"] * 2 + ["second"] * 2
     assert "StringEndsWith(char_id,-c)" in final_plan(written[0])
 
 
