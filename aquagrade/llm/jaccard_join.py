@@ -177,16 +177,17 @@ def _allocate_probes(matching: DataFrame) -> DataFrame:
         "array(struct(0 AS distance, key AS bucket, n_whole - 1 AS n_found), "
         "struct(1 AS distance, ~key AS bucket, n_deleted AS n_found))))",
     )
-    cost = f"sum(n_found + if(empty, {_EMPTY_SUBSET_COST}, 0))"
+    cost = f"sum(n_found + if(empty AND n_found > 0, {_EMPTY_SUBSET_COST}, 0))"
     costed = derive(
-        lookups.where("n_found > 0").repartition("set_id"),
+        lookups.repartition("set_id"),
         cost=f"{cost} OVER (PARTITION BY set_id, segment ORDER BY distance)",
     )
     ranked = derive(
         costed,
         place="dense_rank() OVER (PARTITION BY set_id ORDER BY cost DESC, distance DESC, segment)",
     )
-    probes = ranked.where("place > spare").selectExpr("set_id", "bucket", "true AS probing")
+    chosen = ranked.where("place > spare AND n_found > 0")
+    probes = chosen.selectExpr("set_id", "bucket", "true AS probing")
     return probes.union(matching.selectExpr("set_id", "if(deleted, ~key, key)", "false"))
 
 
