@@ -9,11 +9,19 @@ the words themselves. Equal lines are recognised beforehand, by a 128-bit hash.
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.llm.frames import pack, store, store_outcome, unpack
-from aquagrade.operators.relational import aggregate, derive, join_on, keep_matching, union_all
+from aquagrade.operators.relational import (
+    aggregate,
+    bit_array,
+    derive,
+    join_on,
+    probably_among,
+    union_all,
+)
 
 _DOCUMENT = ["doc_id", "variant"]
 _PLACE = "struct(doc_id IS NULL AS unnamed, doc_id, variant, line_no)"
@@ -21,8 +29,10 @@ _PLACE = "struct(doc_id IS NULL AS unnamed, doc_id, variant, line_no)"
 _OTHER_BLANKS = (r"\t", r"\u000B", r"\u000C", r"\r")
 _LINES = r"split(text, '\n')"
 _IS_BLANK = f"btrim(line, ' {''.join(_OTHER_BLANKS)}') = ''"
+_IS_IRREGULAR = " OR ".join(f"contains(line, '{blank}')" for blank in _OTHER_BLANKS)
 _SPACED = reduce(lambda text, blank: f"replace({text}, '{blank}', ' ')", _OTHER_BLANKS, "line")
-_WORDS = f"array_except(split({_SPACED}, ' '), array(''))"
+# A plain separator spares the regular expression engine. Empty pieces are removed later.
+_PIECES = f"split(if({_IS_IRREGULAR}, {_SPACED}, line), ' ')"
 
 _COUNTER_WORDS = 2**19
 # The least number of words for which each further 64 bits of a line's bitmap are worth carrying.
@@ -43,19 +53,19 @@ def drop_similar_lines(docs: DataFrame, min_percent: int = 75, n_waves: int = 3)
     """
     if not 0 < min_percent <= 100 or n_waves < 1:
         raise ValueError("need min_percent from 1 to 100 and n_waves >= 1")
-    spark = docs.sparkSession
     rows = pack(docs, doc_id=F.col("doc_id"), variant=F.xxhash64("text"), text=F.col("text"))
     texts = rows.drop("row")
-    lines = store_outcome(spark, lambda: _distinct_lines(texts, min_percent))
+    lines = _distinct_lines(texts, min_percent)
 
     def later_matches(pairs: DataFrame) -> DataFrame:
-        return store_outcome(spark, lambda: _verify(store(pairs), lines, texts, min_percent))
+        return store_outcome(
+            docs.sparkSession, lambda: _verify(store(pairs), lines, texts, min_percent)
+        )
 
     # Comparing each line with one likely match settles most of a large group of similar lines in
     # linear time. Settled lines need not meet each other in the join.
     settled = later_matches(_likely_pairs(lines, min_percent))
-    marked = lines.join(derive(settled, settled="true"), "line_id", "left")
-    marked = store(derive(marked, settled="settled IS NOT NULL").drop("variant", "line_no"))
+    marked = _mark_settled(lines, settled)
     pairs = union_all(
         store(_candidate_pairs(marked, min_percent, f"pmod(token, {n_waves}) = {wave}"))
         for wave in range(n_waves)
@@ -72,46 +82,48 @@ def drop_similar_lines(docs: DataFrame, min_percent: int = 75, n_waves: int = 3)
 def _distinct_lines(texts: DataFrame, percent: int) -> DataFrame:
     """The first of each set of equal lines, with `line_id`, `n_words`, `prefix` and its bitmap.
 
-    A token is a hash of a word. Words of one hash keep a token each, so collisions can only make
-    lines look more alike.
+    A token is a 32-bit hash. Different words keep a token each even if those are equal, so such
+    collisions can only make lines look more alike.
     """
-    lines = texts.selectExpr(*_DOCUMENT, f"posexplode({_LINES}) AS (line_no, line)")
-    tokenized = derive(
-        lines,
-        high="xxhash64(1, line)",
-        low="xxhash64(2, line)",
-        tokens=f"transform({_WORDS}, word -> hash(word))",
+    hashes = f"array_except(transform({_PIECES}, word -> xxhash64(word)), array(xxhash64('')))"
+    hashed = texts.selectExpr(*_DOCUMENT, f"posexplode({_LINES}) AS (line_no, line)").selectExpr(
+        "* EXCEPT (line)",
+        "xxhash64(1, line) AS high",
+        "xxhash64(2, line) AS low",
+        f"transform({hashes}, word -> hash(word)) AS tokens",
     )
-    tokenized = derive(store(tokenized.drop("line")), n_words="size(tokens)").where("n_words > 0")
+    tokenized = derive(hashed, n_words="size(tokens)").persist(StorageLevel.DISK_ONLY)
 
     # The top bits of a token make way for its frequency, so that sorting puts rare tokens first.
-    level = f"shiftright(levels[shiftright(token, 3) & {_COUNTER_WORDS - 1}], 8 * (token & 7)) & 63"
-    ranked = f"transform(tokens, token -> nvl(shiftleft({level}, 25) | token & {2**25 - 1}, 0))"
-    described = derive(
-        tokenized.withColumn("levels", _frequency_levels(tokenized)),
-        prefix=f"slice(sort_array({ranked}), 1, {_prefix_length(percent, 100)})",
-        **_bitmap(),
-    )
-    firsts = aggregate(
-        described, ["high", "low", "n_words", "prefix", *_BITMAP], first=f"min({_PLACE})"
-    )
-    numbered = firsts.selectExpr("monotonically_increasing_id() AS line_id", "first.*", "*")
-    return numbered.drop("first", "unnamed", "high", "low")
+    level = f"shiftright(levels[shiftright(token, 6) & {_COUNTER_WORDS - 1}], token & 56) & 63"
+    rank = f"int(shiftleft({level}, 25)) | token & {2**25 - 1}"
+    ranked = f"transform(tokens, token -> nvl({rank}, 0))"
+    try:
+        # `levels` must be the only computed column below this step. Only then does the optimizer
+        # put it into the lambda as a constant, instead of copying it into every row.
+        described = derive(
+            tokenized.where("n_words > 0").withColumn("levels", _frequency_levels(tokenized)),
+            prefix=f"slice(sort_array({ranked}), 1, {_prefix_length(percent, 100)})",
+            **_bitmap(),
+        )
+        facts = ", ".join([*_DOCUMENT, "line_no", "n_words", "prefix", *_BITMAP])
+        firsts = aggregate(described, ["high", "low"], first=f"min_by(struct({facts}), {_PLACE})")
+        return store(firsts.selectExpr("monotonically_increasing_id() AS line_id", "first.*"))
+    finally:
+        tokenized.unpersist()
 
 
 def _frequency_levels(tokenized: DataFrame) -> Column:
-    """An array of fixed size whose bytes hold, by a token's low bits, the log of its count.
+    """An array of fixed size whose bytes hold, by 22 bits of a token, the log of its count.
 
     Tokens that share a counter seem more frequent than they are. Any common order keeps the join
     exact, and this one saves shuffling every token of the corpus to its count and back.
     """
     slots = tokenized.selectExpr("explode(tokens) AS token")
-    slots = slots.selectExpr(f"token & {8 * _COUNTER_WORDS - 1} AS slot")
+    slots = slots.selectExpr(f"token & {64 * _COUNTER_WORDS - 8} AS slot")
     levels = aggregate(slots, ["slot"], level="least(63L, bigint(2 * log2(count(*))))")
-    placed = levels.selectExpr("slot div 8 AS place", "shiftleft(level, 8 * (slot & 7)) AS eight")
-    zeros = tokenized.sparkSession.range(_COUNTER_WORDS).selectExpr("id", "0L")
-    packed = store(aggregate(placed.union(zeros), ["place"], eight="bit_or(eight)"))
-    return packed.selectExpr("sort_array(collect_list(struct(place, eight))).eight").scalar()
+    marks = levels.selectExpr("slot DIV 64 AS place", "shiftleft(level, slot) AS bits")
+    return bit_array(marks.where("bits != 0"), _COUNTER_WORDS)
 
 
 def _prefix_length(numerator: int, denominator: int) -> str:
@@ -125,15 +137,15 @@ def _bitmap() -> dict[str, str]:
     def flipped(bit: str) -> str:
         return f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, token))"
 
-    quarters = {
-        f"bits{part}": f"if(n_words >= {least}, {flipped(f'bigint(token & 192 = {64 * part})')}, NULL)"
-        for part, least in enumerate(_WIDER_FROM, start=1)
-    }
-    return {"bits0": flipped("1L"), **quarters}
+    bitmap = {"bits0": flipped("1L")}
+    for part, least in enumerate(_WIDER_FROM, start=1):
+        in_quarter = f"bigint(token & 192 = {64 * part})"
+        bitmap[f"bits{part}"] = f"if(n_words >= {least}, {flipped(in_quarter)}, NULL)"
+    return bitmap
 
 
 def _may_be_similar(percent: int) -> str:
-    """The length and bitmap filters for lines `a` and `b`. Each differing bit is a differing word."""
+    """The length and bitmap filters for lines `a` and `b`. A differing bit is a differing word."""
     quarters = [f"nvl(a.{name} ^ b.{name}, 0)" for name in _BITMAP[1:]]
     other_tokens = " ^ ".join(["a.bits0", "b.bits0", *quarters])
     differing = " + ".join(f"bit_count({bits})" for bits in [other_tokens, *quarters])
@@ -148,34 +160,53 @@ def _likely_pairs(lines: DataFrame, percent: int) -> DataFrame:
     facts = ["line_id", "n_words", *_BITMAP]
     ending = "xxhash64(try_element_at(prefix, -2), try_element_at(prefix, -1)) AS ending"
     keyed = lines.selectExpr(ending, "doc_id", *facts)
-    earliest = aggregate(
-        keyed, ["ending"], n_lines="count(*)", first=f"min_by(struct({', '.join(facts)}), doc_id)"
-    )
-    shared = store(earliest.where("n_lines > 1").select("ending", "first.*"))
-    return _pairs(keyed, shared, "a.ending = b.ending AND a.line_id != b.line_id", percent)
+    shared = store(aggregate(keyed, ["ending"], n_lines="count(*)").where("n_lines > 1"))
+    alike = store(keyed.where(probably_among(shared, ["ending"])))
+    earliest = aggregate(alike, ["ending"], first=f"min_by(struct({', '.join(facts)}), doc_id)")
+    earliest = store(earliest.select("ending", "first.*"))
+    return _pairs(alike, earliest, "a.ending = b.ending AND a.line_id != b.line_id", percent)
+
+
+def _mark_settled(lines: DataFrame, settled: DataFrame) -> DataFrame:
+    """Add `settled`. Only the lines that may be so are shuffled to find out."""
+    maybe = probably_among(settled, ["line_id"])
+    doubtful = lines.where(maybe).join(derive(settled, settled="true"), "line_id", "left")
+    doubtful = store(derive(doubtful, settled="settled IS NOT NULL"))
+    return derive(lines.where(~maybe), settled="false").unionByName(doubtful)
 
 
 def _candidate_pairs(marked: DataFrame, percent: int, in_wave: str) -> DataFrame:
     """The pairs that share a prefix token and pass all filters.
 
     Two open lines meet with the smaller as `b`. Its overlap with a larger line is a greater share
-    of it, so a shorter prefix will do. A settled line matters only to open lines after it.
+    of it, so a shorter prefix will do. A settled line matters only to open lines after it. Tokens
+    are listed by the size band of `a`, so that lines of very different lengths never meet.
     """
 
-    def postings(lines: DataFrame, prefix: str, doc_id: str) -> DataFrame:
+    def postings(lines: DataFrame, prefix: str) -> DataFrame:
         entries = lines.selectExpr("*", f"posexplode({prefix}) AS (position, token)").where(in_wave)
-        return derive(entries, tokens_left="n_words - position", doc_id=doc_id)
+        return derive(entries, tokens_left="n_words - position")
 
+    def band(n_words: str) -> str:
+        return f"int(log2({n_words} + 0.5D))"
+
+    probes = postings(marked.where("NOT settled"), "prefix")
     short_prefix = f"slice(prefix, 1, {_prefix_length(2 * percent, 100 + percent)})"
-    probes = postings(marked.where("NOT settled"), "prefix", "doc_id")
-    index = postings(marked, f"if(settled, prefix, {short_prefix})", "if(settled, doc_id, NULL)")
+    least_partner = f"if(settled, {percent}L * n_words DIV 100, n_words)"
+    greatest_partner = f"greatest({100 + percent}L * tokens_left DIV {percent} - n_words, 1)"
+    index = derive(
+        postings(marked, f"if(settled, prefix, {short_prefix})"),
+        band=f"explode(sequence({band(least_partner)}, {band(greatest_partner)}))",
+        settled_at=f"if(settled, nvl(doc_id, {2**63 - 1}L), NULL)",
+    )
     condition = (
-        f"a.token = b.token AND {100 + percent}L * least(a.tokens_left, b.tokens_left) "
+        f"a.list = b.list AND {100 + percent}L * least(a.tokens_left, b.tokens_left) "
         f">= {percent}L * (a.n_words + b.n_words) "
-        "AND if(b.settled, nvl(b.doc_id <= a.doc_id, true), "
+        "AND if(settled_at IS NOT NULL, nvl(settled_at <= a.doc_id, true), "
         "b.n_words < a.n_words OR b.n_words = a.n_words AND b.line_id < a.line_id)"
     )
-    return _pairs(probes, index, condition, percent).distinct()
+    probes = derive(probes, list=f"hash(token, {band('n_words')})")
+    return _pairs(probes, derive(index, list="hash(token, band)"), condition, percent).distinct()
 
 
 def _pairs(left: DataFrame, right: DataFrame, condition: str, percent: int) -> DataFrame:
@@ -188,24 +219,20 @@ def _pairs(left: DataFrame, right: DataFrame, condition: str, percent: int) -> D
 def _verify(pairs: DataFrame, lines: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The `line_id` of the later line of each pair whose words are similar."""
     involved = pairs.selectExpr("explode(array(line_id, other_id)) AS line_id")
-    wanted = aggregate(
-        keep_matching(lines, involved, ["line_id"]),
-        _DOCUMENT,
-        wanted="collect_list(struct(line_id, line_no))",
-    )
+    wanted = lines.where(probably_among(involved, ["line_id"]))
+    wanted = store(aggregate(wanted, _DOCUMENT, wanted="collect_list(struct(line_id, line_no))"))
+    holders = join_on(texts.where(probably_among(wanted, ["doc_id"])), wanted, _DOCUMENT, "inner")
     # The outer transform binds the split text to a name, so that it is split once per document.
     picked = "transform(wanted, one -> struct(one.line_id, one.line_no, cut[one.line_no] AS line))"
-    fetched = join_on(texts, wanted, _DOCUMENT, "inner").selectExpr(
-        *_DOCUMENT, f"inline(transform(array({_LINES}), cut -> {picked})[0])"
-    )
+    picked = f"transform(array({_LINES}), cut -> {picked})[0]"
+    fetched = holders.selectExpr(*_DOCUMENT, f"inline({picked})")
     fetched = store(fetched.selectExpr("line_id", f"{_PLACE} AS place", "line").distinct())
 
     others = fetched.selectExpr("line_id other_id", "place other_place", "line other_line")
     both = pairs.join(fetched, "line_id").join(others, "other_id")
-    both = derive(derive(both, words=_WORDS, line="other_line"), other_words=_WORDS)
-    similar = both.where(
-        f"{100 + percent}L * size(array_intersect(words, other_words)) >= {percent}L * both_sizes"
-    )
+    both = derive(derive(both, words=_PIECES, line="other_line"), other_words=_PIECES)
+    overlap = "size(array_remove(array_intersect(words, other_words), ''))"
+    similar = both.where(f"{100 + percent}L * {overlap} >= {percent}L * both_sizes")
     return similar.selectExpr("if(place > other_place, line_id, other_id) AS line_id").distinct()
 
 
