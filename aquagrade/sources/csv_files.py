@@ -68,13 +68,9 @@ def read_csv(
     fault = "raise_error('malformed CSV record: ' || left(record, 200))"
     split = records.withColumn("fields", csv_fields("record"))
     checked = split.selectExpr(f"if({is_whole}, fields, {fault}) AS fields")
-    texts = checked.select(
-        *(
-            F.expr(csv_value(f"fields[{names.index(name.lower())}]", null_text)).alias(name)
-            for name in schema.names
-        )
-    )
-    return texts.select(*(_typed(texts[place], field) for place, field in enumerate(schema)))
+    places = [names.index(name.lower()) for name in schema.names]
+    texts = [F.expr(csv_value(f"fields[{place}]", null_text)) for place in places]
+    return checked.select(*map(_typed, texts, schema)).toDF(*schema.names)
 
 
 def _typed(text: Column, field: StructField) -> Column:
@@ -82,7 +78,7 @@ def _typed(text: Column, field: StructField) -> Column:
         return text
     fault = F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), text)
     refusal = F.when(text.isNotNull(), F.raise_error(fault))
-    return F.coalesce(text.try_cast(field.dataType), refusal).alias(field.name)
+    return F.coalesce(text.try_cast(field.dataType), refusal)
 
 
 def _header_and_records(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
