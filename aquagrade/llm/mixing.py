@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquagrade.llm.frames import pack, store, uniform_draw, unpack, whole_text
+from aquagrade.llm.frames import store, uniform_draw, whole_text
 from aquagrade.operators.relational import derive, join_on
 from aquagrade.session import shuffle_partitions
 
@@ -29,11 +29,10 @@ def mix_sources(
     spark = docs.sparkSession
     rates = repetition_rates(docs, weights, exponent=exponent, epochs=epochs)
     identity = F.xxhash64(F.lit(seed), "doc_id", whole_text())
-    rated = join_on(
-        pack(docs, source=F.col("source"), identity=identity),
-        rates.select("source", "rate"),
-        ["source"],
-    )
+    # The columns travel under numbers: Spark fails to prune a struct below two explosions.
+    numbered = {f"c{place}": name for place, name in enumerate(docs.columns)}
+    rows = docs.select("*", "source", identity).toDF(*numbered, "source", "identity")
+    rated = join_on(rows, rates.select("source", "rate"), ["source"])
     drawn = rated.withColumn("copies", poisson_quantile(uniform_draw("identity"), F.col("rate")))
 
     n_partitions = shuffle_partitions(spark)
@@ -48,11 +47,10 @@ def mix_sources(
 
     # The keys are uniform, so equal ranges of them sort globally without a sampling pass.
     key_range = F.floor(F.col("shuffle_key") * n_partitions).cast("int")
-    return (
-        unpack(copies, "copy_no", "shuffle_key")
-        .repartitionById(n_partitions, key_range)
-        .sortWithinPartitions("shuffle_key")
-    )
+    added = ("copy_no", "shuffle_key")
+    kept = [F.col(own).alias(name) for own, name in numbered.items() if name.lower() not in added]
+    mixed = copies.select(*kept, *added).repartitionById(n_partitions, key_range)
+    return mixed.sortWithinPartitions("shuffle_key")
 
 
 def repetition_rates(
