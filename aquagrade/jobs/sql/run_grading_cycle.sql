@@ -13,6 +13,6 @@ SELECT result_id, sub_id, prelim_dql, final_dql,
             ELSE 'pending' END AS outcome,
        CASE outcome WHEN 'reviewer' THEN verdict WHEN 'rules' THEN final_dql END AS released_dql
 FROM ${stream_review_table with input_activities=upsert_activities}
-LEFT JOIN ${upsert_activities} USING (activity_id)
+LEFT JOIN (SELECT activity_id, sub_id FROM ${upsert_activities}) USING (activity_id)
 LEFT JOIN verdicts USING (result_id)
 LEFT JOIN last_changes USING (result_id)
