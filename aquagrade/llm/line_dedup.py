@@ -35,6 +35,7 @@ _SPACED = reduce(lambda text, blank: f"replace({text}, '{blank}', ' ')", _OTHER_
 _PIECES = f"split(if({_IS_IRREGULAR}, {_SPACED}, line), ' ')"
 
 _COUNTER_WORDS = 2**19
+_N_ANCHORS = 4
 # The least number of words for which each further 64 bits of a line's bitmap are worth carrying.
 _WIDER_FROM = (56, 112, 168)
 _BITMAP = [f"bits{part}" for part in range(len(_WIDER_FROM) + 1)]
@@ -62,8 +63,8 @@ def drop_similar_lines(docs: DataFrame, min_percent: int = 75, n_waves: int = 3)
             docs.sparkSession, lambda: _verify(store(pairs), lines, texts, min_percent)
         )
 
-    # Comparing each line with one likely match settles most of a large group of similar lines in
-    # linear time. Settled lines need not meet each other in the join.
+    # Comparing each line with a few likely matches settles most of a large group of similar lines
+    # in linear time. Settled lines need not meet each other in the join.
     settled = later_matches(_likely_pairs(lines, min_percent))
     marked = _mark_settled(lines, settled)
     pairs = union_all(
@@ -156,15 +157,24 @@ def _may_be_similar(percent: int) -> str:
 
 
 def _likely_pairs(lines: DataFrame, percent: int) -> DataFrame:
-    """Each line with the earliest line whose prefix ends in the same two tokens."""
+    """Each line with the earliest line that has an anchor of it: two neighbours late in its prefix.
+
+    An edit spoils one anchor at most, so hardly any line of a similar group is left without a pair.
+    """
     facts = ["line_id", "n_words", *_BITMAP]
-    ending = "xxhash64(try_element_at(prefix, -2), try_element_at(prefix, -1)) AS ending"
-    keyed = lines.selectExpr(ending, "doc_id", *facts)
-    shared = store(aggregate(keyed, ["ending"], n_lines="count(*)").where("n_lines > 1"))
-    alike = store(keyed.where(probably_among(shared, ["ending"])))
-    earliest = aggregate(alike, ["ending"], first=f"min_by(struct({', '.join(facts)}), doc_id)")
-    earliest = store(earliest.select("ending", "first.*"))
-    return _pairs(alike, earliest, "a.ending = b.ending AND a.line_id != b.line_id", percent)
+    anchors = ", ".join(
+        f"if(size(prefix) >= {back}, "
+        f"xxhash64(try_element_at(prefix, -{back + 1}), element_at(prefix, -{back})), NULL)"
+        for back in range(1, 2 * _N_ANCHORS, 2)
+    )
+    keyed = lines.selectExpr(f"explode(array({anchors})) AS anchor", "doc_id", *facts)
+    keyed = keyed.where("anchor IS NOT NULL")
+    shared = store(aggregate(keyed, ["anchor"], n_lines="count(*)").where("n_lines > 1"))
+    alike = store(keyed.where(probably_among(shared, ["anchor"])))
+    earliest = aggregate(alike, ["anchor"], first=f"min_by(struct({', '.join(facts)}), doc_id)")
+    earliest = store(earliest.select("anchor", "first.*"))
+    pairs = _pairs(alike, earliest, "a.anchor = b.anchor AND a.line_id != b.line_id", percent)
+    return pairs.distinct()
 
 
 def _mark_settled(lines: DataFrame, settled: DataFrame) -> DataFrame:
