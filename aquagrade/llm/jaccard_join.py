@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from aquagrade.llm.frames import pack, store, store_outcome, unpack, whole_text
 from aquagrade.llm.shingles import SIGNATURES, Similarity, shingle_sets, signatures, verify_visits
-from aquagrade.llm.texts import list_array, map_texts
+from aquagrade.llm.texts import list_array, map_texts, struct_array
 from aquagrade.operators.graph import connected_components
-from aquagrade.operators.relational import aggregate, derive, join_on, keep_matching
+from aquagrade.operators.relational import aggregate, derive, join_on, keep_matching, probably_among
 
 BLOCK_SHINGLES = 100_000
 
@@ -87,7 +87,7 @@ class _Index(NamedTuple):
     """The outcome of probing.
 
     Attributes:
-        sets: Each distinct text that may link: `set_id`, `digest`, `text` and least `doc_id`.
+        sets: Each text left by the first screen: `set_id`, `digest`, `n_shingles`, least `doc_id`.
         seats: Each set that is `probing` or listed in a probed `bucket`, with the `block` that it
             lives in, and whether it `is_pivot`, the bucket's most ordinary prober.
         homes: The `block` and `text` of each set that has a seat.
@@ -99,65 +99,86 @@ class _Index(NamedTuple):
 
 
 def _count_own_shingles(
-    texts: DataFrame, keys: Sequence[str], similarity: Similarity, percent: int
+    texts: DataFrame, key: str, similarity: Similarity, percent: int
 ) -> DataFrame:
-    """Per text, as `n_own`: its shingles that no other row has, within `percent` of all hashes."""
+    """The texts with shingles that no other row has, among `percent` of all possible hashes.
 
-    def chosen_shingles(block: pa.Array) -> pa.ListArray:
-        limit = (2**64 - 1) * percent // 100
-        sets = [hashes[hashes <= limit] for hashes in shingle_sets(block, similarity)]
-        return list_array(np.array([*map(len, sets)]), np.concatenate(sets).view(np.int64))
+    Each comes with its `key`, its `variant`, the number of those as `n_own`, and `n_shingles`.
+    """
+
+    def choose_shingles(block: pa.Array) -> pa.StructArray:
+        sets = shingle_sets(block, similarity)
+        chosen = [hashes[hashes <= (2**64 - 1) * percent // 100] for hashes in sets]
+        return struct_array(
+            size=np.array([*map(len, sets)]),
+            hashes=list_array(np.array([*map(len, chosen)]), np.concatenate(chosen).view(np.int64)),
+        )
 
-    hashes = map_texts(texts.sparkSession, chosen_shingles, "array<long>")
-    shingles = texts.withColumn("hashes", hashes).selectExpr(*keys, "explode(hashes) AS shingle")
-    holders = aggregate(shingles, ["shingle"], n="count(*)", **{key: f"max({key})" for key in keys})
-    return aggregate(holders.where("n = 1"), keys, n_own="count(*)")
+    found = map_texts(texts.sparkSession, choose_shingles, "size long, hashes array<long>")
+    # This is the widest shuffle of all, so the size and the variant share one number in it.
+    shingles = texts.withColumn("found", found).selectExpr(
+        key, "shiftleft(found.size, 32) + variant AS facts", "explode(found.hashes) AS shingle"
+    )
+    holders = aggregate(shingles, ["shingle"], n="count(*)", id=f"max({key})", facts="max(facts)")
+    return aggregate(holders.where("n = 1"), ["id", "facts"], n_own="count(*)").selectExpr(
+        f"id AS {key}", f"facts % {2**32} AS variant", f"facts DIV {2**32} AS n_shingles", "n_own"
+    )
 
 
-def _may_link(similarity: Similarity) -> str:
-    shared = "n_shingles - coalesce(n_own, 0)"
-    return f"n_shingles > 0 AND 100 * ({shared}) >= {similarity.min_percent} * n_shingles"
+def _is_alone(similarity: Similarity) -> str:
+    """SQL for whether a text has too many shingles of its own to link with any other."""
+    return f"100 * n_own > {100 - similarity.min_percent} * n_shingles"
 
 
 def _screen_rows(docs: DataFrame, carried: Sequence[str], similarity: Similarity) -> DataFrame:
-    """Each `row` with `doc_id` and `n_shingles`, and with `text` and `digest` if it may link.
+    """Each `row` with `doc_id`, and with `text` and `digest` if it may link, else `n_shingles`.
 
     Own shingles found in a part of the universe are a lower bound, so no link is lost. A part
-    twice as large as the share that rules a text out suffices for most texts.
+    somewhat larger than the share that rules a text out suffices for most texts.
     """
+    variant = F.shiftrightunsigned(F.xxhash64("text"), 32)
+    rows = pack(docs, *carried, doc_id=F.col("doc_id"), variant=variant, text=whole_text())
+    own = _count_own_shingles(rows, "doc_id", similarity, min(100, 115 - similarity.min_percent))
+    alone = store(own.where(_is_alone(similarity)).drop("n_own"))
+    sized = derive(
+        join_on(rows, alone, ["doc_id", "variant"]),
+        n_shingles=r"if(text RLIKE r'[^\x20\x09-\x0D]', n_shingles, 0)",
+    )
+    screened = derive(sized, text="if(n_shingles IS NULL, text, NULL)")
+    return store(derive(screened, digest="unhex(sha2(text, 256))").drop("variant"))
 
-    def sizes(block: pa.Array) -> pa.Array:
-        return pa.array(map(len, shingle_sets(block, similarity)), pa.int64())
 
-    keys = ["doc_id", "variant"]
-    rows = pack(docs, *carried, doc_id=F.col("doc_id"), variant=F.hash("text"), text=whole_text())
-    percent = min(100, max(10, 2 * (100 - similarity.min_percent)))
-    own = store(_count_own_shingles(rows, keys, similarity, percent))
-    sized = rows.withColumn("n_shingles", map_texts(docs.sparkSession, sizes, "long"))
-    screened = derive(join_on(sized, own, keys), text=f"if({_may_link(similarity)}, text, NULL)")
-    return store(derive(screened, digest="unhex(sha2(text, 256))").drop("variant", "n_own"))
+def _distinct_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each distinct text, screened again among these alone, and null if that rules it out.
 
+    `oddness` is its share of own shingles.
+    """
 
-def _distinct_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct texts that may still link, each with its share of own shingles as `oddness`."""
-    texts = aggregate(
-        rows.where("digest IS NOT NULL"), ["digest", "n_shingles", "text"], doc_id="min(doc_id)"
-    )
+    def sizes(block: pa.Array) -> pa.Array:
+        return pa.array(map(len, shingle_sets(block, similarity)), pa.int64())
+
+    texts = aggregate(rows.where("digest IS NOT NULL"), ["digest", "text"], doc_id="min(doc_id)")
+    texts = texts.withColumn("n_shingles", map_texts(rows.sparkSession, sizes, "long"))
     texts = store(derive(texts, set_id="monotonically_increasing_id()"))
-    own = _count_own_shingles(texts, ["set_id"], similarity, 100)
-    sets = texts.join(own, "set_id", "left").where(_may_link(similarity))
+    own = _count_own_shingles(derive(texts, variant="0"), "set_id", similarity, 100)
     tie_break = "pmod(hash(digest), 1000000) / 1000000"
-    return derive(sets, oddness=f"float((coalesce(n_own, 0) + {tie_break}) / n_shingles)")
+    return derive(
+        texts.join(own.select("set_id", "n_own"), "set_id", "left"),
+        text=f"if({_is_alone(similarity)}, NULL, text)",
+        oddness=f"float((coalesce(n_own, 0) + {tie_break}) / n_shingles)",
+    )
 
 
 def _matching_signatures(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The signatures that another set has too, with their key's `n_whole` and `n_deleted`."""
     listed = map_texts(sets.sparkSession, lambda block: signatures(block, similarity), SIGNATURES)
-    entries = store(sets.withColumn("entries", listed).select("set_id", F.inline("entries")))
+    entries = sets.withColumn("entries", listed).select("set_id", "oddness", F.inline("entries"))
+    entries = store(entries)
     lists = aggregate(
         entries, ["key"], n_whole="count_if(NOT deleted)", n_deleted="count_if(deleted)"
     )
-    return entries.join(store(lists.where("n_whole > 0 AND n_whole + n_deleted > 1")), "key")
+    shared = store(lists.where("n_whole > 0 AND n_whole + n_deleted > 1"))
+    return entries.where(probably_among(shared, ["key"])).join(shared, "key")
 
 
 def _allocate_probes(matching: DataFrame) -> DataFrame:
@@ -169,6 +190,7 @@ def _allocate_probes(matching: DataFrame) -> DataFrame:
     """
     lookups = matching.where("segment >= 0").selectExpr(
         "set_id",
+        "oddness",
         "segment",
         "spare",
         "empty",
@@ -187,8 +209,8 @@ def _allocate_probes(matching: DataFrame) -> DataFrame:
         place="dense_rank() OVER (PARTITION BY set_id ORDER BY cost DESC, distance DESC, segment)",
     )
     chosen = ranked.where("place > spare AND n_found > 0")
-    probes = chosen.selectExpr("set_id", "bucket", "true AS probing")
-    return probes.union(matching.selectExpr("set_id", "if(deleted, ~key, key)", "false"))
+    probes = chosen.selectExpr("set_id", "oddness", "bucket", "true AS probing")
+    return probes.union(matching.selectExpr("set_id", "oddness", "if(deleted, ~key, key)", "false"))
 
 
 def _probed_seats(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -199,7 +221,7 @@ def _probed_seats(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """
     spark = sets.sparkSession
     matching = store_outcome(spark, lambda: _matching_signatures(sets, similarity))
-    seats = store(_allocate_probes(matching).join(sets.select("set_id", "oddness"), "set_id"))
+    seats = store(_allocate_probes(matching))
     buckets = aggregate(
         seats,
         ["bucket"],
@@ -216,7 +238,7 @@ def _probed_seats(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _build_index(rows: DataFrame, similarity: Similarity, block_shingles: int) -> _Index:
     spark = rows.sparkSession
     sets = store_outcome(spark, lambda: _distinct_sets(rows, similarity))
-    seats = store_outcome(spark, lambda: _probed_seats(sets, similarity))
+    seats = store_outcome(spark, lambda: _probed_seats(sets.where("text IS NOT NULL"), similarity))
 
     # Sets with the same most ordinary pivot tend to have the same candidates and so live together.
     anchors = aggregate(seats, ["set_id"], anchor="min_by(pivot, oddness)")
@@ -286,6 +308,6 @@ def _with_components(rows: DataFrame, similarity: Similarity, block_shingles: in
     strays = join_on(seats, commonest, ["bucket"], "inner", where="component != commonest")
     links = first_links.union(_visit(index, strays, so_far, similarity))
 
-    by_text = _attach_components(index.sets.select("set_id", "digest"), _components_of(links))
-    grouped = join_on(rows.where("digest IS NOT NULL").drop("text"), by_text, ["digest"])
-    return store(derive(grouped, component="coalesce(string(component), hex(digest))"))
+    by_text = _attach_components(index.sets.drop("doc_id", "text"), _components_of(links))
+    linkable = rows.where("digest IS NOT NULL").drop("text", "n_shingles")
+    return store(join_on(linkable, by_text, ["digest"], "inner"))
