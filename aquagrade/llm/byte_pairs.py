@@ -35,8 +35,8 @@ from aquagrade.llm.texts import (
 # The published pattern that cuts a text into the words within which tokens merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Larger blocks repeat fewer words and merges, but take more memory: some 20 times their size.
-_BLOCK_BYTES = BATCH_BYTES // 2
+# Every block repeats the common words and merges, so a batch is normally encoded as a single one.
+_BLOCK_BYTES = 3 * BATCH_BYTES // 2
 _PAIRS_AT_A_TIME = 2**17
 _NONE = -1
 

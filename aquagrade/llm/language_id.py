@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aquagrade.llm.crf import ChainModel, Sequences, forward_backward, train_chain
 from aquagrade.llm.frames import uniform_draw, with_fields
 from aquagrade.llm.texts import (
-    BATCH_BYTES,
+    BLOCK_BYTES,
     Words,
     extend_hashes,
     list_array,
@@ -97,7 +97,7 @@ def tag_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
         "spans array<struct<lang: string, first_word: long, n_words: long>>"
     )
     # Inference holds a few numbers per word and language.
-    block_bytes = BATCH_BYTES // max(len(tagger.languages), 4)
+    block_bytes = 4 * BLOCK_BYTES // max(len(tagger.languages), 4)
     tags = map_texts(docs.sparkSession, lambda texts: _tag(texts, tagger), layout, block_bytes)
     return with_fields(docs, tags)
 

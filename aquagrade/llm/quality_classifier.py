@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from aquagrade.llm.frames import store, uniform_draw
 from aquagrade.llm.texts import (
-    BATCH_BYTES,
     blocks,
     extend_hashes,
     hash_strings,
@@ -29,6 +28,7 @@ from aquagrade.sources.scratch import scratch_scope
 FEATURE_BITS = 20
 MAX_SAMPLE_SIZE = 2_000_000
 
+_SHARD_BYTES = 8 * 2**20
 _BIAS = 2**FEATURE_BITS
 _BIAS_VALUE = 0.1
 _SAME_WORD_AGAIN = 0
@@ -60,7 +60,8 @@ def train_quality_classifier(
 
     with scratch_scope():
         examples = store(docs.select("doc_id", valid_text().alias("text")).join(sample, "doc_id"))
-        n_shards = (examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BATCH_BYTES + 1
+        (n_bytes,) = examples.agg(F.sum(F.octet_length("text"))).first()
+        n_shards = (n_bytes or 0) // _SHARD_BYTES + 1
         averaged = (
             examples.withColumn("turn", F.xxhash64("doc_id", "text"))
             .withColumn("shard", F.pmod("turn", F.lit(n_shards)))

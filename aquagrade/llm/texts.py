@@ -15,7 +15,7 @@ from aquagrade.llm.frames import whole_text
 from aquagrade.session import fill_in_settings
 
 BLOCK_BYTES = 2 * 2**20
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 4 * 2**20
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
