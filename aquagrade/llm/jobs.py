@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from aquagrade.llm.byte_pairs import Vocabulary, encode_and_decode
 from aquagrade.llm.exact_copies import mark_exact_copies
-from aquagrade.llm.frames import whole_text
+from aquagrade.llm.frames import store, whole_text
 from aquagrade.llm.jaccard_join import near_duplicate_groups
 from aquagrade.llm.language_id import tag_languages, train_language_tagger
 from aquagrade.llm.line_dedup import drop_similar_lines
 from aquagrade.llm.mixing import mix_sources
-from aquagrade.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
+from aquagrade.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model, with_slots
 from aquagrade.llm.quality_classifier import score_quality, train_quality_classifier
 from aquagrade.llm.quality_rules import judge_documents
 from aquagrade.llm.sharding import assign_shards
@@ -101,8 +101,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def pseudo_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How well a masked model of the whole corpus predicts the words of each document."""
-    docs = read_documents(spark, folder)
-    scored = score_pseudo_likelihood(docs, train_masked_model(docs))
+    corpus = store(with_slots(read_documents(spark, folder)).select("doc_id", "slots"))
+    scored = score_pseudo_likelihood(corpus, train_masked_model(corpus))
     return scored.select("doc_id", "n_tokens", "log_probability", "pseudo_perplexity")
 
 

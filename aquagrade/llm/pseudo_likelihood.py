@@ -26,7 +26,6 @@ from aquagrade.llm.texts import (
     struct_array,
 )
 from aquagrade.llm.window_network import BOUNDARY, N_SYMBOLS, N_WEIGHTS, REACH, WindowNetwork
-from aquagrade.sources.scratch import scratch_scope
 
 _N_SHAPES = 384
 _SLOTS_PER_SHAPE = 4096
@@ -45,55 +44,58 @@ class MaskedModel(NamedTuple):
     weights: np.ndarray
 
 
-def train_masked_model(docs: DataFrame, shard_tokens: int = 1_300_000) -> MaskedModel:
-    """Train on every document by local steps and model averaging.
-
-    Documents are dealt by hash into shards of about `shard_tokens`, and the shards into waves that
-    grow eightfold. Each task of a wave trains a copy of the current network on one shard, and the
-    copies are averaged by their numbers of tokens. Repeated rows count each time. Without any word
-    to learn from, all symbols are equally likely.
-    """
+def with_slots(docs: DataFrame) -> DataFrame:
+    """Every row with the tokens of its text, packed into the binary column `slots`."""
 
     def pack_slots(texts: pa.Array) -> pa.BinaryArray:
         words = split_words(texts)
         parts = np.split(_slots(words), offsets_of(words.counts)[1:-1])
         return pa.array([part.tobytes() for part in parts], pa.binary())
 
-    slots = map_texts(docs.sparkSession, pack_slots, "binary").alias("slots")
-    with scratch_scope():
-        corpus = store(docs.select(slots, F.xxhash64("doc_id", "text").alias("turn")))
-        counts = _count_slots(corpus.select("slots"))
-        model, n_shards = _unigram_model(counts), int(counts.sum()) // shard_tokens + 1
-
-        dealt = corpus.withColumn("shard", F.pmod("turn", F.lit(n_shards)))
-        first, size = 0, 1
-        while first < n_shards:
-            model = _train_wave(dealt.where(F.col("shard").between(first, first + size - 1)), model)
-            first, size = first + size, size * _WAVE_GROWTH
+    return docs.withColumn("slots", map_texts(docs.sparkSession, pack_slots, "binary"))
+
+
+def train_masked_model(corpus: DataFrame, shard_tokens: int = 1_300_000) -> MaskedModel:
+    """Train on all rows of `with_slots`, which are read several times and so best stored first.
+
+    Documents are dealt by hash into shards of about `shard_tokens`, and the shards into waves that
+    grow eightfold. Each task of a wave trains a copy of the current network on one shard, and the
+    copies are averaged by their numbers of tokens. Repeated rows count each time. Without any word
+    to learn from, all symbols are equally likely.
+    """
+    counts = _count_slots(corpus.select("slots"))
+    model, n_shards = _unigram_model(counts), int(counts.sum()) // shard_tokens + 1
+    dealt = corpus.selectExpr("slots", "xxhash64(doc_id, slots) AS turn")
+    dealt = dealt.withColumn("shard", F.pmod("turn", F.lit(n_shards)))
+    first, size = 0, 1
+    while first < n_shards:
+        model = _train_wave(dealt.where(F.col("shard").between(first, first + size - 1)), model)
+        first, size = first + size, size * _WAVE_GROWTH
     return model
 
 
-def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Every row with `n_tokens`, their summed `log_probability` in nats, and `pseudo_perplexity`.
+def score_pseudo_likelihood(corpus: DataFrame, model: MaskedModel) -> DataFrame:
+    """Every row of `with_slots` with `n_tokens`, `log_probability` and `pseudo_perplexity`.
 
-    A null text or one without words has no tokens, log probability 0 and a null perplexity.
+    The log probability is the sum over all tokens, in nats. A null text or one without words has
+    no tokens, log probability 0 and a null perplexity.
     """
 
-    def score(texts: pa.Array) -> pa.StructArray:
-        words = split_words(texts)
-        slots = _slots(words)
-        stream, places = spaced(model.symbol[slots], words.counts, REACH, BOUNDARY)
+    def score(packed: pa.Array) -> pa.Array:
+        slots, lengths = _unpack_slots(packed)
+        stream, places = spaced(model.symbol[slots], lengths, REACH, BOUNDARY)
         predicted = WindowNetwork(model.weights).log_probabilities(stream, places)
-        total = words.total(predicted + model.log_share[slots])
-        perplexity = np.exp(-total / np.maximum(words.counts, 1))
+        owners = np.repeat(np.arange(len(lengths)), lengths)
+        total = np.bincount(owners, predicted + model.log_share[slots], len(lengths)).astype(float)
+        perplexity = np.exp(-total / np.maximum(lengths, 1))
         return struct_array(
-            n_tokens=words.counts,
+            n_tokens=lengths,
             log_probability=total,
-            pseudo_perplexity=pa.array(perplexity, mask=words.counts == 0),
+            pseudo_perplexity=pa.array(perplexity, mask=lengths == 0),
         )
 
     layout = "n_tokens long, log_probability double, pseudo_perplexity double"
-    return with_fields(docs, map_texts(docs.sparkSession, score, layout))
+    return with_fields(corpus, F.arrow_udf(score, layout).asNondeterministic()("slots"))
 
 
 def _slots(words: Words) -> np.ndarray:
@@ -108,7 +110,7 @@ def _slots(words: Words) -> np.ndarray:
 
 def _unpack_slots(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The slots of the running words, and how many each document has."""
-    lengths = pc.binary_length(packed).to_numpy() // _SLOT.itemsize
+    lengths = pc.binary_length(packed).to_numpy().astype(np.int64) // _SLOT.itemsize
     return np.frombuffer(b"".join(packed.to_pylist()), _SLOT), lengths
 
 

@@ -61,11 +61,9 @@ class WindowNetwork:
         """For each of the `places`, the log probability of its symbol given its neighbours."""
         found = np.empty(len(stream), np.float32)
         for batch in _batches(stream, places):
-            *_, groups, members = self._forward(stream, batch)
+            groups, members = self._forward(stream, batch)[-2:]
             group, member = np.divmod(stream[batch], GROUP_SIZE)
-            columns = np.arange(len(batch))
-            both = groups[group, columns].astype(float) * members[member, columns]
-            found[batch] = np.log(np.maximum(both, np.finfo(np.float32).tiny))
+            found[batch] = _log_softmax_at(groups, group) + _log_softmax_at(members, member)
         return found[places]
 
     def train(self, stream: np.ndarray, places: np.ndarray) -> None:
@@ -90,8 +88,8 @@ class WindowNetwork:
         """The gradient of the summed negative log probability of a batch sorted by group."""
         context, inputs, hidden, by_group, groups, members = self._forward(stream, batch)
         group, member = np.divmod(stream[batch], GROUP_SIZE)
-        groups[group, np.arange(len(batch))] -= 1
-        members[member, np.arange(len(batch))] -= 1
+        _softmax(groups)[group, np.arange(len(batch))] -= 1
+        _softmax(members)[member, np.arange(len(batch))] -= 1
 
         slope = WindowNetwork(np.zeros_like(self.weights))
         np.matmul(groups, hidden.T, out=slope.to_group)
@@ -111,6 +109,7 @@ class WindowNetwork:
         return slope.weights
 
     def _forward(self, stream: np.ndarray, batch: np.ndarray) -> tuple:
+        """All activations, and last the logits of the groups and of the right group's members."""
         context = stream[batch[:, None] + _NEIGHBOURS]
         inputs = self.embeddings.take(context, axis=0).reshape(len(batch), -1)
         hidden = np.ones((_HIDDEN + 1, len(batch)), np.float32)
@@ -121,8 +120,7 @@ class WindowNetwork:
         members = np.empty((GROUP_SIZE, len(batch)), np.float32)
         for number, columns in enumerate(by_group):
             np.matmul(self.to_member[number], hidden[:, columns], out=members[:, columns])
-        groups = self.to_group @ hidden
-        return context, inputs, hidden, by_group, _softmax(groups), _softmax(members)
+        return context, inputs, hidden, by_group, self.to_group @ hidden, members
 
 
 def _batches(stream: np.ndarray, places: np.ndarray) -> Iterator[np.ndarray]:
@@ -132,7 +130,15 @@ def _batches(stream: np.ndarray, places: np.ndarray) -> Iterator[np.ndarray]:
         yield batch[np.argsort(stream[batch] // GROUP_SIZE, kind="stable")]
 
 
+def _log_softmax_at(logits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The log probability of one row in each column. The logits are used up."""
+    logits -= logits.max(axis=0)
+    chosen = logits[rows, np.arange(len(rows))]
+    return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
+    """Turn each column into probabilities, in place."""
     logits -= logits.max(axis=0)
     np.exp(logits, out=logits)
     logits *= 1 / logits.sum(axis=0)
