@@ -1,29 +1,24 @@
 """Removal of lines that nearly repeat an earlier one, by an exact set-similarity join.
 
-The join is PPJoin (Xiao and others, 2008), in built-in functions only. Each line's words are put
-in order of rarity, so that two similar lines share one of their first few words. Lines meet on
-those prefixes and must pass the length filter, the positional filter and a bitmap filter (Sandes
-and others, 2017), none of which can reject a similar pair. Jaccard similarity is then verified on
-the words themselves. Equal lines are recognised beforehand, by a 128-bit hash.
+The join is PPJoin (Xiao and others, 2008). Each line's words are put in order of rarity, so that
+two similar lines share one of their first few words. Lines meet on those prefixes and must pass the
+length filter, the positional filter and a bitmap filter (Sandes and others, 2017), none of which
+can reject a similar pair. Jaccard similarity is then verified on the words themselves. Lines with
+equal sets of words are recognised beforehand, by a 128-bit sum of their words' hashes.
 """
 
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.llm.frames import pack, store, store_outcome, unpack
-from aquagrade.operators.relational import (
-    aggregate,
-    bit_array,
-    derive,
-    join_on,
-    probably_among,
-    union_all,
-)
+from aquagrade.llm.line_index import candidate_pairs, likely_pairs
+from aquagrade.llm.line_tokens import describe_lines
+from aquagrade.operators.relational import aggregate, derive, join_on, probably_among, union_all
 
 _DOCUMENT = ["doc_id", "variant"]
+_LINE = [*_DOCUMENT, "line_no"]
 _PLACE = "struct(doc_id IS NULL AS unnamed, doc_id, variant, line_no)"
 
 _OTHER_BLANKS = (r"\t", r"\u000B", r"\u000C", r"\r")
@@ -34,12 +29,6 @@ _SPACED = reduce(lambda text, blank: f"replace({text}, '{blank}', ' ')", _OTHER_
 # A plain separator spares the regular expression engine. Empty pieces are removed later.
 _PIECES = f"split(if({_IS_IRREGULAR}, {_SPACED}, line), ' ')"
 
-_COUNTER_WORDS = 2**19
-_N_ANCHORS = 4
-# The least number of words for which each further 64 bits of a line's bitmap are worth carrying.
-_WIDER_FROM = (56, 112, 168)
-_BITMAP = [f"bits{part}" for part in range(len(_WIDER_FROM) + 1)]
-
 
 def drop_similar_lines(docs: DataFrame, min_percent: int = 75, n_waves: int = 3) -> DataFrame:
     """Every row, without the lines of its `text` that resemble an earlier line of the corpus.
@@ -54,7 +43,8 @@ def drop_similar_lines(docs: DataFrame, min_percent: int = 75, n_waves: int = 3)
     """
     if not 0 < min_percent <= 100 or n_waves < 1:
         raise ValueError("need min_percent from 1 to 100 and n_waves >= 1")
-    rows = pack(docs, doc_id=F.col("doc_id"), variant=F.xxhash64("text"), text=F.col("text"))
+    doc_id = F.col("doc_id").cast("long")
+    rows = pack(docs, doc_id=doc_id, variant=F.xxhash64("text"), text=F.col("text"))
     texts = rows.drop("row")
     lines = _distinct_lines(texts, min_percent)
 
@@ -65,12 +55,9 @@ def drop_similar_lines(docs: DataFrame, min_percent: int = 75, n_waves: int = 3)
 
     # Comparing each line with a few likely matches settles most of a large group of similar lines
     # in linear time. Settled lines need not meet each other in the join.
-    settled = later_matches(_likely_pairs(lines, min_percent))
+    settled = later_matches(likely_pairs(lines, min_percent))
     marked = _mark_settled(lines, settled)
-    pairs = union_all(
-        store(_candidate_pairs(marked, min_percent, f"pmod(token, {n_waves}) = {wave}"))
-        for wave in range(n_waves)
-    )
+    pairs = union_all(map(store, candidate_pairs(marked, min_percent, n_waves)))
     removed = settled.union(later_matches(pairs.distinct()))
 
     staying = aggregate(
@@ -81,100 +68,12 @@ def drop_similar_lines(docs: DataFrame, min_percent: int = 75, n_waves: int = 3)
 
 
 def _distinct_lines(texts: DataFrame, percent: int) -> DataFrame:
-    """The first of each set of equal lines, with `line_id`, `n_words`, `prefix` and its bitmap.
-
-    A token is a 32-bit hash. Different words keep a token each even if those are equal, so such
-    collisions can only make lines look more alike.
-    """
-    hashes = f"array_except(transform({_PIECES}, word -> xxhash64(word)), array(xxhash64('')))"
-    hashed = texts.selectExpr(*_DOCUMENT, f"posexplode({_LINES}) AS (line_no, line)").selectExpr(
-        "* EXCEPT (line)",
-        "xxhash64(1, line) AS high",
-        "xxhash64(2, line) AS low",
-        f"transform({hashes}, word -> hash(word)) AS tokens",
-    )
-    tokenized = derive(hashed, n_words="size(tokens)").persist(StorageLevel.DISK_ONLY)
-
-    # The top bits of a token make way for its frequency, so that sorting puts rare tokens first.
-    level = f"shiftright(levels[shiftright(token, 6) & {_COUNTER_WORDS - 1}], token & 56) & 63"
-    rank = f"int(shiftleft({level}, 25)) | token & {2**25 - 1}"
-    ranked = f"transform(tokens, token -> nvl({rank}, 0))"
-    try:
-        # `levels` must be the only computed column below this step. Only then does the optimizer
-        # put it into the lambda as a constant, instead of copying it into every row.
-        described = derive(
-            tokenized.where("n_words > 0").withColumn("levels", _frequency_levels(tokenized)),
-            prefix=f"slice(sort_array({ranked}), 1, {_prefix_length(percent, 100)})",
-            **_bitmap(),
-        )
-        facts = ", ".join([*_DOCUMENT, "line_no", "n_words", "prefix", *_BITMAP])
-        firsts = aggregate(described, ["high", "low"], first=f"min_by(struct({facts}), {_PLACE})")
-        return store(firsts.selectExpr("monotonically_increasing_id() AS line_id", "first.*"))
-    finally:
-        tokenized.unpersist()
-
-
-def _frequency_levels(tokenized: DataFrame) -> Column:
-    """An array of fixed size whose bytes hold, by 22 bits of a token, the log of its count.
-
-    Tokens that share a counter seem more frequent than they are. Any common order keeps the join
-    exact, and this one saves shuffling every token of the corpus to its count and back.
-    """
-    slots = tokenized.selectExpr("explode(tokens) AS token")
-    slots = slots.selectExpr(f"token & {64 * _COUNTER_WORDS - 8} AS slot")
-    levels = aggregate(slots, ["slot"], level="least(63L, bigint(2 * log2(count(*))))")
-    marks = levels.selectExpr("slot DIV 64 AS place", "shiftleft(level, slot) AS bits")
-    return bit_array(marks.where("bits != 0"), _COUNTER_WORDS)
-
-
-def _prefix_length(numerator: int, denominator: int) -> str:
-    """Enough tokens to include one of any overlap of at least this share of the line."""
-    return f"int(n_words * {denominator - numerator}L div {denominator}) + 1"
-
-
-def _bitmap() -> dict[str, str]:
-    """Each token flips one bit of `bits0`; a quarter of the tokens each flip a further word too."""
-
-    def flipped(bit: str) -> str:
-        return f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, token))"
-
-    bitmap = {"bits0": flipped("1L")}
-    for part, least in enumerate(_WIDER_FROM, start=1):
-        in_quarter = f"bigint(token & 192 = {64 * part})"
-        bitmap[f"bits{part}"] = f"if(n_words >= {least}, {flipped(in_quarter)}, NULL)"
-    return bitmap
-
-
-def _may_be_similar(percent: int) -> str:
-    """The length and bitmap filters for lines `a` and `b`. A differing bit is a differing word."""
-    quarters = [f"nvl(a.{name} ^ b.{name}, 0)" for name in _BITMAP[1:]]
-    other_tokens = " ^ ".join(["a.bits0", "b.bits0", *quarters])
-    differing = " + ".join(f"bit_count({bits})" for bits in [other_tokens, *quarters])
-    return (
-        f"100L * least(a.n_words, b.n_words) >= {percent}L * greatest(a.n_words, b.n_words) "
-        f"AND {100 + percent}L * ({differing}) <= {100 - percent}L * (a.n_words + b.n_words)"
+    """The first line with each set of words, with `line_id`, `n_words`, `prefix` and `bitmap`."""
+    facts = ", ".join([*_DOCUMENT, "line_no", "n_words", "prefix", "bitmap"])
+    firsts = aggregate(
+        describe_lines(texts, percent), ["high", "low"], first=f"min_by(struct({facts}), {_PLACE})"
     )
-
-
-def _likely_pairs(lines: DataFrame, percent: int) -> DataFrame:
-    """Each line with the earliest line that has an anchor of it: two neighbours late in its prefix.
-
-    An edit spoils one anchor at most, so hardly any line of a similar group is left without a pair.
-    """
-    facts = ["line_id", "n_words", *_BITMAP]
-    anchors = ", ".join(
-        f"if(size(prefix) >= {back}, "
-        f"xxhash64(try_element_at(prefix, -{back + 1}), element_at(prefix, -{back})), NULL)"
-        for back in range(1, 2 * _N_ANCHORS, 2)
-    )
-    keyed = lines.selectExpr(f"explode(array({anchors})) AS anchor", "doc_id", *facts)
-    keyed = keyed.where("anchor IS NOT NULL")
-    shared = store(aggregate(keyed, ["anchor"], n_lines="count(*)").where("n_lines > 1"))
-    alike = store(keyed.where(probably_among(shared, ["anchor"])))
-    earliest = aggregate(alike, ["anchor"], first=f"min_by(struct({', '.join(facts)}), doc_id)")
-    earliest = store(earliest.select("anchor", "first.*"))
-    pairs = _pairs(alike, earliest, "a.anchor = b.anchor AND a.line_id != b.line_id", percent)
-    return pairs.distinct()
+    return store(firsts.selectExpr("monotonically_increasing_id() AS line_id", "first.*"))
 
 
 def _mark_settled(lines: DataFrame, settled: DataFrame) -> DataFrame:
@@ -185,57 +84,13 @@ def _mark_settled(lines: DataFrame, settled: DataFrame) -> DataFrame:
     return derive(lines.where(~maybe), settled="false").unionByName(doubtful)
 
 
-def _candidate_pairs(marked: DataFrame, percent: int, in_wave: str) -> DataFrame:
-    """The pairs that share a prefix token and pass all filters.
-
-    Two open lines meet with the smaller as `b`. Its overlap with a larger line is a greater share
-    of it, so a shorter prefix will do. A settled line matters only to open lines after it. Tokens
-    are listed by the size band of `a`, so that lines of very different lengths never meet.
-    """
-
-    def postings(lines: DataFrame, prefix: str) -> DataFrame:
-        entries = lines.selectExpr("*", f"posexplode({prefix}) AS (position, token)").where(in_wave)
-        return derive(entries, tokens_left="n_words - position")
-
-    def band(n_words: str) -> str:
-        return f"int(log2({n_words} + 0.5D))"
-
-    probes = postings(marked.where("NOT settled"), "prefix")
-    short_prefix = f"slice(prefix, 1, {_prefix_length(2 * percent, 100 + percent)})"
-    least_partner = f"if(settled, {percent}L * n_words DIV 100, n_words)"
-    greatest_partner = f"greatest({100 + percent}L * tokens_left DIV {percent} - n_words, 1)"
-    index = derive(
-        postings(marked, f"if(settled, prefix, {short_prefix})"),
-        band=f"explode(sequence({band(least_partner)}, {band(greatest_partner)}))",
-        settled_at=f"if(settled, nvl(doc_id, {2**63 - 1}L), NULL)",
-    )
-    condition = (
-        f"a.list = b.list AND {100 + percent}L * least(a.tokens_left, b.tokens_left) "
-        f">= {percent}L * (a.n_words + b.n_words) "
-        "AND if(settled_at IS NOT NULL, nvl(settled_at <= a.doc_id, true), "
-        "b.n_words < a.n_words OR b.n_words = a.n_words AND b.line_id < a.line_id)"
-    )
-    probes = derive(probes, list=f"hash(token, {band('n_words')})")
-    return _pairs(probes, derive(index, list="hash(token, band)"), condition, percent).distinct()
-
-
-def _pairs(left: DataFrame, right: DataFrame, condition: str, percent: int) -> DataFrame:
-    joined = left.alias("a").join(
-        right.alias("b"), F.expr(f"{condition} AND {_may_be_similar(percent)}")
-    )
-    return joined.selectExpr("a.line_id", "b.line_id other_id", "a.n_words + b.n_words both_sizes")
-
-
 def _verify(pairs: DataFrame, lines: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The `line_id` of the later line of each pair whose words are similar."""
     involved = pairs.selectExpr("explode(array(line_id, other_id)) AS line_id")
-    wanted = lines.where(probably_among(involved, ["line_id"]))
-    wanted = store(aggregate(wanted, _DOCUMENT, wanted="collect_list(struct(line_id, line_no))"))
-    holders = join_on(texts.where(probably_among(wanted, ["doc_id"])), wanted, _DOCUMENT, "inner")
-    # The outer transform binds the split text to a name, so that it is split once per document.
-    picked = "transform(wanted, one -> struct(one.line_id, one.line_no, cut[one.line_no] AS line))"
-    picked = f"transform(array({_LINES}), cut -> {picked})[0]"
-    fetched = holders.selectExpr(*_DOCUMENT, f"inline({picked})")
+    wanted = store(lines.where(probably_among(involved, ["line_id"])).select("line_id", *_LINE))
+    holders = texts.where(probably_among(wanted, ["doc_id"]))
+    held = holders.selectExpr(*_DOCUMENT, f"posexplode({_LINES}) AS (line_no, line)")
+    fetched = join_on(held.where(probably_among(wanted, _LINE)), wanted, _LINE, "inner")
     fetched = store(fetched.selectExpr("line_id", f"{_PLACE} AS place", "line").distinct())
 
     others = fetched.selectExpr("line_id other_id", "place other_place", "line other_line")
