@@ -1,71 +1,80 @@
 """Scoring by masked pseudo-likelihood: every token is predicted from both of its sides.
 
-A token is a word, hashed to one of N_SLOTS slots, so the model keeps its size however large the
-vocabulary gets. The network predicts symbols. Each of the most frequent slots is a symbol; any
-other word is known to it by its shape, a hash of its first and last character, and is predicted
-within that shape by its count. Counting and training both cover all documents.
+A token is the 64-bit hash of a word. The network predicts symbols. Each of the most frequent
+words is a symbol; any other word is known to it by its shape, a hash of its first and last
+character, and is predicted within that shape by its own count. Those counts stay in a table that
+grows with the corpus. Counting and training both cover all documents.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquagrade.llm.frames import store, with_fields
+from aquagrade.llm.frames import pack, store, unpack
 from aquagrade.llm.texts import (
     Words,
     hash_strings,
+    list_array,
     map_texts,
     offsets_of,
     spaced,
     split_words,
-    struct_array,
 )
 from aquagrade.llm.window_network import BOUNDARY, N_SYMBOLS, N_WEIGHTS, REACH, WindowNetwork
 
 _N_SHAPES = 384
-_SLOTS_PER_SHAPE = 4096
-N_SLOTS = _N_SHAPES * _SLOTS_PER_SHAPE
+_SHAPE_MASK = 511
 
-_SLOT = np.dtype("<i4")
+_TOKEN = np.dtype("<i8")
 _UNSEEN_COUNT = 0.01
+_BATCHES_PER_COUNT = 8
 _WAVE_GROWTH = 8
 
 
 class MaskedModel(NamedTuple):
-    """Per slot its `symbol` and its `log_share` of that symbol, and the network's `weights`."""
+    """What a corpus says about its words. The symbols are the vocabulary, then the shapes.
 
-    symbol: np.ndarray
-    log_share: np.ndarray
+    Attributes:
+        vocabulary: The tokens that are symbols of their own, the most frequent first.
+        rare_counts: Every other `token` of the corpus, with its count `n`.
+        shape_totals: Per shape the sum of these counts, plus one that is left to unseen words.
+        weights: Those of the network.
+    """
+
+    vocabulary: np.ndarray
+    rare_counts: DataFrame
+    shape_totals: np.ndarray
     weights: np.ndarray
 
 
-def with_slots(docs: DataFrame) -> DataFrame:
-    """Every row with the tokens of its text, packed into the binary column `slots`."""
+def with_tokens(docs: DataFrame) -> DataFrame:
+    """Every row with the tokens of its text, packed into the binary column `tokens`."""
 
-    def pack_slots(texts: pa.Array) -> pa.BinaryArray:
+    def pack_tokens(texts: pa.Array) -> pa.BinaryArray:
         words = split_words(texts)
-        parts = np.split(_slots(words), offsets_of(words.counts)[1:-1])
+        parts = np.split(_tokens(words), offsets_of(words.counts)[1:-1])
         return pa.array([part.tobytes() for part in parts], pa.binary())
 
-    return docs.withColumn("slots", map_texts(docs.sparkSession, pack_slots, "binary"))
+    return docs.withColumn("tokens", map_texts(docs.sparkSession, pack_tokens, "binary"))
 
 
 def train_masked_model(corpus: DataFrame, shard_tokens: int = 1_300_000) -> MaskedModel:
-    """Train on all rows of `with_slots`, which are read several times and so best stored first.
+    """Train on all rows of `with_tokens`, which are read several times and so best stored first.
 
     Documents are dealt by hash into shards of about `shard_tokens`, and the shards into waves that
     grow eightfold. Each task of a wave trains a copy of the current network on one shard, and the
     copies are averaged by their numbers of tokens. Repeated rows count each time. Without any word
     to learn from, all symbols are equally likely.
     """
-    counts = _count_slots(corpus.select("slots"))
-    model, n_shards = _unigram_model(counts), int(counts.sum()) // shard_tokens + 1
-    dealt = corpus.selectExpr("slots", "xxhash64(doc_id, slots) AS turn")
+    model, n_tokens = _unigram_model(_count_tokens(corpus.select("tokens")))
+    n_shards = n_tokens // shard_tokens + 1
+    dealt = corpus.selectExpr("tokens", "xxhash64(doc_id, tokens) AS turn")
     dealt = dealt.withColumn("shard", F.pmod("turn", F.lit(n_shards)))
     first, size = 0, 1
     while first < n_shards:
@@ -75,73 +84,114 @@ def train_masked_model(corpus: DataFrame, shard_tokens: int = 1_300_000) -> Mask
 
 
 def score_pseudo_likelihood(corpus: DataFrame, model: MaskedModel) -> DataFrame:
-    """Every row of `with_slots` with `n_tokens`, `log_probability` and `pseudo_perplexity`.
+    """Every row of `with_tokens` with `n_tokens`, `log_probability` and `pseudo_perplexity`.
 
     The log probability is the sum over all tokens, in nats. A null text or one without words has
-    no tokens, log probability 0 and a null perplexity.
+    no tokens, log probability 0 and a null perplexity. The rows are read twice.
     """
+    vocabulary, weights, log_totals = model.vocabulary, model.weights, np.log(model.shape_totals)
 
     def score(packed: pa.Array) -> pa.Array:
-        slots, lengths = _unpack_slots(packed)
-        stream, places = spaced(model.symbol[slots], lengths, REACH, BOUNDARY)
-        predicted = WindowNetwork(model.weights).log_probabilities(stream, places)
+        """The log probabilities if each word outside the vocabulary had a count of one."""
+        tokens, lengths = _unpack_tokens(packed)
+        symbols = _symbols(tokens, vocabulary)
+        stream, places = spaced(symbols, lengths, REACH, BOUNDARY)
+        predicted = WindowNetwork(weights).log_probabilities(stream, places)
+        is_rare = symbols >= len(vocabulary)
+        predicted[is_rare] -= log_totals[tokens[is_rare] & _SHAPE_MASK]
         owners = np.repeat(np.arange(len(lengths)), lengths)
-        total = np.bincount(owners, predicted + model.log_share[slots], len(lengths)).astype(float)
-        perplexity = np.exp(-total / np.maximum(lengths, 1))
-        return struct_array(
-            n_tokens=lengths,
-            log_probability=total,
-            pseudo_perplexity=pa.array(perplexity, mask=lengths == 0),
-        )
-
-    layout = "n_tokens long, log_probability double, pseudo_perplexity double"
-    return with_fields(corpus, F.arrow_udf(score, layout).asNondeterministic()("slots"))
-
-
-def _slots(words: Words) -> np.ndarray:
-    """The slot of each running word, which lies in the range of slots of its shape."""
+        return pa.array(np.bincount(owners, predicted, len(lengths)).astype(float))
+
+    scored = pack(
+        corpus,
+        text_key=_text_key(),
+        n_tokens=F.expr(f"length(tokens) DIV {_TOKEN.itemsize}"),
+        predicted=F.arrow_udf(score, "double").asNondeterministic()("tokens"),
+    )
+    scored = (
+        scored.join(_sum_rare_log_counts(corpus, model), "text_key", "left")
+        .withColumn("log_probability", F.expr("predicted + nvl(log_counts, 0)"))
+        .withColumn("pseudo_perplexity", F.expr("exp(-log_probability / nullif(n_tokens, 0))"))
+    )
+    return unpack(scored, "n_tokens", "log_probability", "pseudo_perplexity")
+
+
+def _tokens(words: Words) -> np.ndarray:
+    """The hash of each running word, whose lowest bits are its shape."""
     first = pc.utf8_slice_codeunits(words.distinct, 0, 1)
     last = pc.utf8_slice_codeunits(words.distinct, -1)
     ends = pc.binary_join_element_wise(first, last, pa.scalar("", first.type)).dictionary_encode()
     shapes = (hash_strings(ends.dictionary) % _N_SHAPES)[ends.indices.to_numpy()]
-    slots = shapes * _SLOTS_PER_SHAPE + hash_strings(words.distinct) % _SLOTS_PER_SHAPE
-    return slots.astype(_SLOT)[words.codes]
+    tokens = (hash_strings(words.distinct) & ~np.uint64(_SHAPE_MASK)) | shapes
+    return tokens.astype(_TOKEN)[words.codes]
 
 
-def _unpack_slots(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of the running words, and how many each document has."""
-    lengths = pc.binary_length(packed).to_numpy().astype(np.int64) // _SLOT.itemsize
-    return np.frombuffer(b"".join(packed.to_pylist()), _SLOT), lengths
+def _unpack_tokens(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of the running words, and how many each document has."""
+    lengths = pc.binary_length(packed).to_numpy().astype(np.int64) // _TOKEN.itemsize
+    return np.frombuffer(b"".join(packed.to_pylist()), _TOKEN), lengths
 
 
-def _count_slots(corpus: DataFrame) -> np.ndarray:
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(N_SLOTS, np.int64)
-        for batch in batches:
-            np.add.at(counts, _unpack_slots(batch["slots"])[0], 1)
-        yield pa.record_batch({"slot": np.flatnonzero(counts), "n": counts[counts > 0]})
+def _symbols(tokens: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    ranks = pc.index_in(tokens, pa.array(vocabulary)).fill_null(-1).to_numpy()
+    return np.where(ranks < 0, len(vocabulary) + (tokens & _SHAPE_MASK), ranks).astype(np.int32)
 
-    partial = corpus.mapInArrow(count_partition, "slot long, n long")
-    summed = store(partial.groupBy("slot").agg(F.sum("n").alias("n"))).toArrow()
-    return np.bincount(summed["slot"].to_numpy(), summed["n"].to_numpy(), N_SLOTS)
 
+def _text_key() -> Column:
+    """Tells texts apart by their words, since ids may be null or repeated."""
+    return F.unhex(F.md5("tokens"))
 
-def _unigram_model(counts: np.ndarray) -> MaskedModel:
-    n_frequent = N_SYMBOLS - _N_SHAPES
-    symbol = (n_frequent + np.arange(N_SLOTS) // _SLOTS_PER_SHAPE).astype(np.int16)
-    symbol[np.argsort(-counts, kind="stable")[:n_frequent]] = np.arange(n_frequent)
-    smoothed = counts + _UNSEEN_COUNT
-    log_share = np.log(smoothed / np.bincount(symbol, smoothed)[symbol]).astype(np.float32)
-    network = WindowNetwork.from_frequencies(np.bincount(symbol, counts))
-    return MaskedModel(symbol, log_share, network.weights)
+
+def _count_tokens(corpus: DataFrame) -> DataFrame:
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacked = (_unpack_tokens(batch["tokens"])[0] for batch in batches)
+        for several in batched(unpacked, _BATCHES_PER_COUNT):
+            tokens, counts = np.unique(np.concatenate(several), return_counts=True)
+            yield pa.record_batch({"token": tokens, "n": counts})
+
+    partial = corpus.mapInArrow(count_partition, "token long, n long")
+    return store(partial.groupBy("token").agg(F.sum("n").alias("n")))
+
+
+def _sum_rare_log_counts(corpus: DataFrame, model: MaskedModel) -> DataFrame:
+    """Per `text_key`, the summed `log_counts` of its running words outside the vocabulary."""
+    vocabulary = model.vocabulary
+
+    def list_rare(packed: pa.Array) -> pa.Array:
+        tokens, lengths = _unpack_tokens(packed)
+        places = np.flatnonzero(_symbols(tokens, vocabulary) >= len(vocabulary))
+        return list_array(np.diff(np.searchsorted(places, offsets_of(lengths))), tokens[places])
+
+    rare = F.arrow_udf(list_rare, "array<long>").asNondeterministic()("tokens")
+    return (
+        corpus.select(_text_key().alias("text_key"), rare.alias("rare"))
+        .dropDuplicates(["text_key"])
+        .select("text_key", F.explode("rare").alias("token"))
+        .join(model.rare_counts, "token", "left")
+        .groupBy("text_key")
+        .agg(F.sum(F.log(F.coalesce("n", F.lit(_UNSEEN_COUNT)))).alias("log_counts"))
+    )
+
+
+def _unigram_model(counts: DataFrame) -> tuple[MaskedModel, int]:
+    """The model that goes by the counts alone, and their sum."""
+    frequent = counts.orderBy(F.desc("n"), "token").limit(N_SYMBOLS - _N_SHAPES).toArrow()
+    rare = counts.where(~F.col("token").isin(frequent["token"].to_pylist()))
+    shape = F.col("token").bitwiseAND(_SHAPE_MASK).alias("shape")
+    shapes = rare.groupBy(shape).agg(F.sum("n").alias("n")).toArrow()
+    per_shape = np.bincount(shapes["shape"].to_numpy(), shapes["n"].to_numpy(), _N_SHAPES)
+    per_symbol = np.concatenate([frequent["n"].to_numpy(), per_shape])
+    network = WindowNetwork.from_frequencies(np.pad(per_symbol, (0, N_SYMBOLS - len(per_symbol))))
+    model = MaskedModel(frequent["token"].to_numpy(), rare, per_shape + 1, network.weights)
+    return model, int(per_symbol.sum())
 
 
 def _train_wave(wave: DataFrame, model: MaskedModel) -> MaskedModel:
-    symbol, start = model.symbol, model.weights
+    vocabulary, start = model.vocabulary, model.weights
 
     def train_shard(shard: pa.Table) -> pa.Table:
-        slots, lengths = _unpack_slots(shard.sort_by("turn")["slots"])
-        stream, places = spaced(symbol[slots], lengths, REACH, BOUNDARY)
+        tokens, lengths = _unpack_tokens(shard.sort_by("turn")["tokens"])
+        stream, places = spaced(_symbols(tokens, vocabulary), lengths, REACH, BOUNDARY)
         network = WindowNetwork(start)
         network.train(stream, places)
         n_tokens = np.full(N_WEIGHTS, len(places))

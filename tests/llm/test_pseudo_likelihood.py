@@ -5,14 +5,16 @@ import numpy as np
 import pytest
 
 from aquagrade.llm.jobs import pseudo_likelihood
-from aquagrade.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model, with_slots
+from aquagrade.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model, with_tokens
 from aquagrade.llm.window_network import BOUNDARY, N_SYMBOLS, N_WEIGHTS, WindowNetwork
 from tests.comparing import lookup, rows_of
 from tests.llm.corpus import AWKWARD_TEXTS, doc, is_held_out, numbered, table, words_of
 
+COMMON_TEXTS = [" ".join(f"b{k}y" for k in range(700))] * 20
+
 
 def tokenized(session, rows, clashing=()):
-    return with_slots(table(session, rows, clashing))
+    return with_tokens(table(session, rows, clashing))
 
 
 def patterned(draw: random.Random, n_phrases: int = 30) -> str:
@@ -59,8 +61,27 @@ def test_the_gradient_matches_finite_differences(network):
         assert (below - above) / 0.006 == pytest.approx(np.linalg.norm(slope), rel=0.02)
 
 
-def test_the_words_of_each_symbol_share_all_its_probability(model):
-    assert np.allclose(np.bincount(model.symbol, np.exp(model.log_share)), 1, atol=1e-4)
+def test_the_words_of_each_symbol_share_all_its_probability(session):
+    """Unseen words have one occurrence between them, of which each is credited a hundredth."""
+    texts = ["a1z a2z a2z", "a3z a3z a3z", *COMMON_TEXTS]
+    model = train_masked_model(tokenized(session, numbered(texts)))
+    docs = tokenized(session, numbered(["a1z", "a2z", "a3z", "a4z"]))
+    scores = lookup(score_pseudo_likelihood(docs, model), "doc_id", "log_probability")
+    symbol = len(model.vocabulary) + model.shape_totals.tolist().index(1 + 2 + 3 + 1)
+    alone = np.array([BOUNDARY, BOUNDARY, symbol, BOUNDARY, BOUNDARY])
+    of_shape = WindowNetwork(model.weights).log_probabilities(alone, np.array([2]))[0]
+    shares = np.exp([scores[n] - of_shape for n in range(4)])
+    assert shares @ [1, 1, 1, 100] == pytest.approx(1, abs=1e-4)
+
+
+def test_many_words_of_one_shape_keep_their_own_counts(session):
+    counts = {f"a{k}z": 1 + k % 3 for k in range(6000)}
+    texts = [*(word for word, n in counts.items() for _ in range(n)), *COMMON_TEXTS]
+    docs = tokenized(session, [doc(None, text) for text in texts])
+    scored = rows_of(score_pseudo_likelihood(docs, train_masked_model(docs)))
+    assert len(scored) == len(texts)
+    alone = [row for row in scored if row["text"] in counts]
+    assert np.ptp([row["log_probability"] - math.log(counts[row["text"]]) for row in alone]) < 1e-4
 
 
 def test_held_out_text_is_predicted_from_both_sides(session, model):
@@ -82,7 +103,7 @@ def test_training_does_not_depend_on_the_partitions(corpus, model):
 def test_odd_rows_and_a_very_long_text(session, model):
     texts = [*AWKWARD_TEXTS, patterned(random.Random(2), 150_000)]
     rows = [*numbered(texts), *[doc(None, "one", None, None)] * 2]
-    docs = tokenized(session, rows, ["n_tokens", "slots"])
+    docs = tokenized(session, rows, ["n_tokens", "tokens"])
     scored = rows_of(score_pseudo_likelihood(docs, model))
     assert len(scored) == len(rows)
     assert len({round(row["log_probability"], 3) for row in scored if row["text"] == "one"}) == 1
