@@ -1,13 +1,15 @@
 """Scoring by masked pseudo-likelihood: every token is predicted from both of its sides.
 
-A token is the 64-bit hash of a word. The network predicts symbols. Each of the most frequent
-words is a symbol; any other word is known to it by its shape, a hash of its first and last
-character, and is predicted within that shape by its own count. Those counts stay in a table that
-grows with the corpus. Counting and training both cover all documents.
+A token is the 64-bit hash of a word. The network predicts symbols. Every word that reaches a
+minimum count is a symbol, so the network grows with the vocabulary. A rarer word, with too few
+contexts to learn from, is known to it by its shape, a hash of its first and last character, and is
+predicted within that shape by its own count. Those counts stay in a table that grows with the
+corpus. Counting and training both cover all documents.
 """
 
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +28,7 @@ from aquagrade.llm.texts import (
     spaced,
     split_words,
 )
-from aquagrade.llm.window_network import BOUNDARY, N_SYMBOLS, N_WEIGHTS, REACH, WindowNetwork
+from aquagrade.llm.window_network import BOUNDARY, REACH, WindowNetwork
 
 _N_SHAPES = 384
 _SHAPE_MASK = 511
@@ -35,6 +37,7 @@ _TOKEN = np.dtype("<i8")
 _UNSEEN_COUNT = 0.01
 _BATCHES_PER_COUNT = 8
 _WAVE_GROWTH = 8
+_WEIGHTS_PER_ROW = 2**14
 
 
 class MaskedModel(NamedTuple):
@@ -44,12 +47,14 @@ class MaskedModel(NamedTuple):
         vocabulary: The tokens that are symbols of their own, the most frequent first.
         rare_counts: Every other `token` of the corpus, with its count `n`.
         shape_totals: Per shape the sum of these counts, plus one that is left to unseen words.
+        group_bounds: Where the network's groups of symbols begin, and where the last one ends.
         weights: Those of the network.
     """
 
     vocabulary: np.ndarray
     rare_counts: DataFrame
     shape_totals: np.ndarray
+    group_bounds: np.ndarray
     weights: np.ndarray
 
 
@@ -64,21 +69,25 @@ def with_tokens(docs: DataFrame) -> DataFrame:
     return docs.withColumn("tokens", map_texts(docs.sparkSession, pack_tokens, "binary"))
 
 
-def train_masked_model(corpus: DataFrame, shard_tokens: int = 1_300_000) -> MaskedModel:
+def train_masked_model(
+    corpus: DataFrame, shard_tokens: int = 1_300_000, min_count: int = 20
+) -> MaskedModel:
     """Train on all rows of `with_tokens`, which are read several times and so best stored first.
 
-    Documents are dealt by hash into shards of about `shard_tokens`, and the shards into waves that
-    grow eightfold. Each task of a wave trains a copy of the current network on one shard, and the
-    copies are averaged by their numbers of tokens. Repeated rows count each time. Without any word
-    to learn from, all symbols are equally likely.
+    The vocabulary is every word seen `min_count` times or more. Documents are dealt by hash into
+    shards of about `shard_tokens`, and the shards into waves that grow eightfold. Each shard of a
+    wave trains a copy of the current network, and the copies are averaged by their numbers of
+    tokens. Repeated rows count each time. Without any word to learn from, all symbols are equally
+    likely.
     """
-    model, n_tokens = _unigram_model(_count_tokens(corpus.select("tokens")))
+    model, n_tokens = _unigram_model(_count_tokens(corpus.select("tokens")), min_count)
     n_shards = n_tokens // shard_tokens + 1
     dealt = corpus.selectExpr("tokens", "xxhash64(doc_id, tokens) AS turn")
     dealt = dealt.withColumn("shard", F.pmod("turn", F.lit(n_shards)))
     first, size = 0, 1
     while first < n_shards:
-        model = _train_wave(dealt.where(F.col("shard").between(first, first + size - 1)), model)
+        wave = dealt.where(F.col("shard").between(first, first + size - 1))
+        model = _train_wave(wave, min(size, n_shards - first), model)
         first, size = first + size, size * _WAVE_GROWTH
     return model
 
@@ -89,14 +98,15 @@ def score_pseudo_likelihood(corpus: DataFrame, model: MaskedModel) -> DataFrame:
     The log probability is the sum over all tokens, in nats. A null text or one without words has
     no tokens, log probability 0 and a null perplexity. The rows are read twice.
     """
-    vocabulary, weights, log_totals = model.vocabulary, model.weights, np.log(model.shape_totals)
+    vocabulary, log_totals = model.vocabulary, np.log(model.shape_totals)
+    network = corpus.sparkSession.sparkContext.broadcast((model.group_bounds, model.weights))
 
     def score(packed: pa.Array) -> pa.Array:
         """The log probabilities if each word outside the vocabulary had a count of one."""
         tokens, lengths = _unpack_tokens(packed)
         symbols = _symbols(tokens, vocabulary)
         stream, places = spaced(symbols, lengths, REACH, BOUNDARY)
-        predicted = WindowNetwork(weights).log_probabilities(stream, places)
+        predicted = WindowNetwork(*network.value).log_probabilities(stream, places)
         is_rare = symbols >= len(vocabulary)
         predicted[is_rare] -= log_totals[tokens[is_rare] & _SHAPE_MASK]
         owners = np.repeat(np.arange(len(lengths)), lengths)
@@ -126,7 +136,7 @@ def _tokens(words: Words) -> np.ndarray:
     return tokens.astype(_TOKEN)[words.codes]
 
 
-def _unpack_tokens(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _unpack_tokens(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of the running words, and how many each document has."""
     lengths = pc.binary_length(packed).to_numpy().astype(np.int64) // _TOKEN.itemsize
     return np.frombuffer(b"".join(packed.to_pylist()), _TOKEN), lengths
@@ -173,33 +183,59 @@ def _sum_rare_log_counts(corpus: DataFrame, model: MaskedModel) -> DataFrame:
     )
 
 
-def _unigram_model(counts: DataFrame) -> tuple[MaskedModel, int]:
+def _unigram_model(counts: DataFrame, min_count: int) -> tuple[MaskedModel, int]:
     """The model that goes by the counts alone, and their sum."""
-    frequent = counts.orderBy(F.desc("n"), "token").limit(N_SYMBOLS - _N_SHAPES).toArrow()
-    rare = counts.where(~F.col("token").isin(frequent["token"].to_pylist()))
+    frequent = counts.where(F.col("n") >= min_count).toArrow()
+    frequent = frequent.sort_by([("n", "descending"), ("token", "ascending")])
+    rare = counts.where(F.col("n") < min_count)
     shape = F.col("token").bitwiseAND(_SHAPE_MASK).alias("shape")
     shapes = rare.groupBy(shape).agg(F.sum("n").alias("n")).toArrow()
     per_shape = np.bincount(shapes["shape"].to_numpy(), shapes["n"].to_numpy(), _N_SHAPES)
     per_symbol = np.concatenate([frequent["n"].to_numpy(), per_shape])
-    network = WindowNetwork.from_frequencies(np.pad(per_symbol, (0, N_SYMBOLS - len(per_symbol))))
-    model = MaskedModel(frequent["token"].to_numpy(), rare, per_shape + 1, network.weights)
+    vocabulary, network = frequent["token"].to_numpy(), WindowNetwork.from_frequencies(per_symbol)
+    model = MaskedModel(vocabulary, rare, per_shape + 1, network.group_bounds, network.weights)
     return model, int(per_symbol.sum())
 
 
-def _train_wave(wave: DataFrame, model: MaskedModel) -> MaskedModel:
-    vocabulary, start = model.vocabulary, model.weights
-
-    def train_shard(shard: pa.Table) -> pa.Table:
-        tokens, lengths = _unpack_tokens(shard.sort_by("turn")["tokens"])
-        stream, places = spaced(_symbols(tokens, vocabulary), lengths, REACH, BOUNDARY)
-        network = WindowNetwork(start)
-        network.train(stream, places)
-        n_tokens = np.full(N_WEIGHTS, len(places))
-        change = network.weights - start
-        return pa.table({"position": np.arange(N_WEIGHTS), "change": change, "n": n_tokens})
-
-    changes = wave.groupBy("shard").applyInArrow(train_shard, "position long, change float, n long")
-    mean = F.expr("sum(double(change) * n) / greatest(sum(n), 1) AS change")
-    averaged = store(changes.groupBy("position").agg(mean)).toArrow()
-    change = np.bincount(averaged["position"].to_numpy(), averaged["change"].to_numpy(), N_WEIGHTS)
-    return model._replace(weights=(start + change).astype(np.float32))
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """`_unpack_tokens` for each shard of the sorted rows."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, shard in groupby(rows, itemgetter("shard")):
+        yield _unpack_tokens(pa.array([row["tokens"] for row in shard], pa.large_binary()))
+
+
+def _train_wave(wave: DataFrame, n_shards: int, model: MaskedModel) -> MaskedModel:
+    """A task sums the changes of its shards, since one change can be larger than its shard."""
+    context = wave.sparkSession.sparkContext
+    vocabulary, group_bounds = model.vocabulary, model.group_bounds
+    start = context.broadcast(model.weights)
+
+    def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = WindowNetwork(group_bounds, np.empty_like(start.value))
+        summed, n_tokens = np.zeros_like(start.value), 0
+        for tokens, lengths in _shards(batches):
+            network.weights[:] = start.value
+            network.train(*spaced(_symbols(tokens, vocabulary), lengths, REACH, BOUNDARY))
+            summed += len(tokens) * (network.weights - start.value)
+            n_tokens += len(tokens)
+        for first in range(0, len(summed), _WEIGHTS_PER_ROW):
+            change = summed[first : first + _WEIGHTS_PER_ROW].tobytes()
+            yield pa.record_batch({"first": [first], "change": [change], "n": [n_tokens]})
+
+    def average(sums: pa.Table) -> pa.Table:
+        changes = (np.frombuffer(change.as_py(), np.float32) for change in sums["change"])
+        mean = sum(changes) / max(pc.sum(sums["n"]).as_py(), 1)
+        return pa.table({"first": sums["first"][:1], "change": [mean.tobytes()]})
+
+    averaged = store(
+        wave.repartitionById(min(n_shards, context.defaultParallelism), F.col("shard").cast("int"))
+        .sortWithinPartitions("shard", "turn")
+        .mapInArrow(train_shards, "first long, change binary, n long")
+        .groupBy("first")
+        .applyInArrow(average, "first long, change binary")
+    )
+    start.unpersist()
+    weights = model.weights.copy()
+    for first, change in averaged.toLocalIterator():
+        weights[first : first + _WEIGHTS_PER_ROW] += np.frombuffer(change, np.float32)
+    return model._replace(weights=weights)

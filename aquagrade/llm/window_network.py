@@ -1,8 +1,9 @@
 """A feed-forward network that predicts a symbol from the symbols on both sides of it.
 
 The output is a two-level softmax, first over groups of symbols and then within the right group,
-which costs two small softmaxes in place of one large one. All weights lie in one vector, so that
-networks can be averaged. Activations have one column per example.
+which costs two small softmaxes in place of one large one. Both levels and the embeddings are sized
+from the symbols' counts. All weights lie in one vector, so that networks can be averaged.
+Activations have one row per example.
 """
 
 import math
@@ -11,135 +12,201 @@ from itertools import pairwise
 
 import numpy as np
 
-from aquagrade.llm.texts import offsets_of
+from aquagrade.llm.texts import offsets_of, ranges, run_starts
 
 REACH = 2
-N_GROUPS = GROUP_SIZE = 32
-N_SYMBOLS = N_GROUPS * GROUP_SIZE
-BOUNDARY = N_SYMBOLS
+BOUNDARY = -1
 
 _EMBEDDING, _HIDDEN = 8, 32
 _NEIGHBOURS = np.array([step for step in range(-REACH, REACH + 1) if step])
-_SHAPES = (
-    (N_SYMBOLS + 1, _EMBEDDING),
-    (_HIDDEN, len(_NEIGHBOURS) * _EMBEDDING),
-    (N_GROUPS, _HIDDEN + 1),
-    (N_GROUPS, GROUP_SIZE, _HIDDEN + 1),
-)
-_BOUNDS = offsets_of(np.array([math.prod(shape) for shape in _SHAPES]))
-N_WEIGHTS = int(_BOUNDS[-1])
-
-# Not a power of two, whose rows would compete for the same cache lines.
+
 _BATCH = 4000
 _MIN_STEPS = 100
 _LEARNING_RATE, _MOMENTUM, _MEMORY = 0.01, 0.9, 0.99
+_LOGITS_IN_CACHE = 2**17
 
+# Some positions in the weights, and the gradient at them.
+Slope = tuple[slice | np.ndarray, np.ndarray]
 
-class WindowNetwork:
-    """Views of the `weights` by layer. The last hidden unit is always 1 and carries the biases."""
 
-    def __init__(self, weights: np.ndarray) -> None:
-        self.weights = np.array(weights, np.float32)
-        parts = zip(np.split(self.weights, _BOUNDS[1:-1]), _SHAPES, strict=True)
-        self.embeddings, self.mixer, self.to_group, self.to_member = (
+class WindowNetwork:
+    """Views of the `weights` by layer, for the groups of symbols between `group_bounds`.
+
+    The last hidden unit is always 1 and carries the biases. The last embedding is the BOUNDARY's.
+    """
+
+    def __init__(self, group_bounds: np.ndarray, weights: np.ndarray | None = None) -> None:
+        n_groups, n_symbols = len(group_bounds) - 1, int(group_bounds[-1])
+        shapes = (
+            (_HIDDEN, len(_NEIGHBOURS) * _EMBEDDING),
+            (n_groups, _HIDDEN + 1),
+            (n_symbols, _HIDDEN + 1),
+            (n_symbols + 1, _EMBEDDING),
+        )
+        offsets = offsets_of(np.array([math.prod(shape) for shape in shapes])).tolist()
+        self._members_at, self._embeddings_at, n_weights = offsets[2:]
+        self.group_bounds = group_bounds
+        self.group_of = np.repeat(np.arange(n_groups, dtype=np.int32), np.diff(group_bounds))
+        self.weights = np.asarray(np.zeros(n_weights) if weights is None else weights, np.float32)
+        parts = zip(np.split(self.weights, offsets[1:-1]), shapes, strict=True)
+        self.mixer, self.to_group, self.to_member, self.embeddings = (
             part.reshape(shape) for part, shape in parts
         )
 
     @classmethod
     def from_frequencies(cls, counts: np.ndarray) -> "WindowNetwork":
         """An untrained network that predicts each symbol by its frequency alone."""
-        network, random = cls(np.zeros(N_WEIGHTS)), np.random.default_rng(0)
+        smoothed = counts + 1.0
+        network, random = cls(_group_bounds(smoothed)), np.random.default_rng(0)
         network.embeddings[:] = random.normal(0, 0.3, network.embeddings.shape)
         network.mixer[:] = random.normal(0, 0.3, network.mixer.shape)
-        smoothed = counts.reshape(N_GROUPS, GROUP_SIZE) + 1.0
-        per_group = smoothed.sum(axis=1, keepdims=True)
-        network.to_group[:, -1:] = np.log(per_group / per_group.sum())
-        network.to_member[:, :, -1] = np.log(smoothed / per_group)
+        per_group = np.bincount(network.group_of, smoothed)
+        network.to_group[:, -1] = np.log(per_group / per_group.sum())
+        network.to_member[:, -1] = np.log(smoothed / per_group[network.group_of])
         return network
 
     def log_probabilities(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
         """For each of the `places`, the log probability of its symbol given its neighbours."""
         found = np.empty(len(stream), np.float32)
-        for batch in _batches(stream, places):
-            groups, members = self._forward(stream, batch)[-2:]
-            group, member = np.divmod(stream[batch], GROUP_SIZE)
-            found[batch] = _log_softmax_at(groups, group) + _log_softmax_at(members, member)
+        for batch in _batches(stream, places[np.argsort(stream[places])]):
+            symbols, hidden = stream[batch], self._forward(stream, batch)[-1]
+            total = _log_softmax_at(self.to_group, hidden, self.group_of[symbols])
+            for rows, first, end in self._by_group(symbols):
+                layer = self.to_member[first:end]
+                total[rows] += _log_softmax_at(layer, hidden[rows], symbols[rows] - first)
+            found[batch] = total
         return found[places]
 
     def train(self, stream: np.ndarray, places: np.ndarray) -> None:
-        """One shuffled pass of Adam over the places, or more if that is under _MIN_STEPS steps."""
+        """One shuffled pass of Adam over the places, or more if that is under _MIN_STEPS steps.
+
+        The weights of single symbols move only in the steps that use them, and so have no momentum.
+        """
         if not len(places):
             return
         random = np.random.default_rng(0)
         steps_per_pass = math.ceil(len(places) / _BATCH)
         n_passes = math.ceil(_MIN_STEPS / steps_per_pass)
-        passes = (_batches(stream, random.permutation(places)) for _ in range(n_passes))
+        passes = (_batches(stream, self._shuffled(stream, places, random)) for _ in range(n_passes))
 
-        mean, square = np.zeros_like(self.weights), np.zeros_like(self.weights)
+        mean, squares = np.zeros(self._members_at, np.float32), np.zeros_like(self.weights)
         for step, batch in enumerate(batch for one_pass in passes for batch in one_pass):
-            gradient = self.gradient(stream, batch)
+            rate = _LEARNING_RATE * (1 - step / (n_passes * steps_per_pass))
+            rate *= math.sqrt(1 - _MEMORY ** (step + 1))
+            (shared, gradient), *own = self.gradient(stream, batch)
             mean += (1 - _MOMENTUM) * (gradient - mean)
-            square += (1 - _MEMORY) * (gradient * gradient - square)
-            unbias = math.sqrt(1 - _MEMORY ** (step + 1)) / (1 - _MOMENTUM ** (step + 1))
-            rate = _LEARNING_RATE * unbias * (1 - step / (n_passes * steps_per_pass))
-            self.weights -= rate * mean / (np.sqrt(square) + 0.1)
-
-    def gradient(self, stream: np.ndarray, batch: np.ndarray) -> np.ndarray:
-        """The gradient of the summed negative log probability of a batch sorted by group."""
-        context, inputs, hidden, by_group, groups, members = self._forward(stream, batch)
-        group, member = np.divmod(stream[batch], GROUP_SIZE)
-        _softmax(groups)[group, np.arange(len(batch))] -= 1
-        _softmax(members)[member, np.arange(len(batch))] -= 1
-
-        slope = WindowNetwork(np.zeros_like(self.weights))
-        np.matmul(groups, hidden.T, out=slope.to_group)
-        at_hidden = np.empty_like(hidden)
-        for number, columns in enumerate(by_group):
-            np.matmul(members[:, columns], hidden[:, columns].T, out=slope.to_member[number])
-            np.matmul(self.to_member[number].T, members[:, columns], out=at_hidden[:, columns])
-        at_hidden += self.to_group.T @ groups
-        at_hidden *= hidden > 0
-        np.matmul(at_hidden[:-1], inputs, out=slope.mixer)
-
+            unbiased = mean / (1 - _MOMENTUM ** (step + 1))
+            self.weights[shared] -= rate * unbiased / _track_scale(squares, shared, gradient)
+            for used, gradient in own:
+                self.weights[used] -= rate * gradient / _track_scale(squares, used, gradient)
+
+    def gradient(self, stream: np.ndarray, batch: np.ndarray) -> list[Slope]:
+        """The gradient of the summed negative log probability of a batch sorted by symbol.
+
+        First come the layers that all symbols share, then only those weights that the batch uses.
+        """
+        symbols = stream[batch]
+        context, inputs, hidden = self._forward(stream, batch)
+        at_groups, at_hidden = _softmax_slopes(self.to_group, hidden, self.group_of[symbols])
+        own = []
+        for rows, first, end in self._by_group(symbols):
+            layer = self.to_member[first:end]
+            at_members, at_rows = _softmax_slopes(layer, hidden[rows], symbols[rows] - first)
+            at_hidden[rows] += at_rows
+            start = self._members_at + first * (_HIDDEN + 1)
+            own.append((slice(start, start + layer.size), at_members.ravel()))
+        at_hidden = (at_hidden * (hidden > 0))[:, :-1]
+        shared = np.concatenate([(at_hidden.T @ inputs).ravel(), at_groups.ravel()])
+
+        seen, codes = np.unique(context.ravel() % len(self.embeddings), return_inverse=True)
+        at_seen = np.zeros((len(seen), _EMBEDDING), np.float32)
         # Seen as complex numbers, two coordinates are scattered at a time.
-        at_inputs = (at_hidden[:-1].T @ self.mixer).reshape(-1, _EMBEDDING).view(np.complex64)
-        symbols = context.ravel().astype(np.intp)
-        for totals, values in zip(slope.embeddings.view(np.complex64).T, at_inputs.T, strict=True):
-            np.add.at(totals, symbols, values)
-        return slope.weights
+        at_inputs = (at_hidden @ self.mixer).reshape(-1, _EMBEDDING).view(np.complex64)
+        for totals, values in zip(at_seen.view(np.complex64).T, at_inputs.T, strict=True):
+            np.add.at(totals, codes, values)
+        starts = self._embeddings_at + seen.astype(np.intp) * _EMBEDDING
+        own.append(((starts[:, None] + np.arange(_EMBEDDING)).ravel(), at_seen.ravel()))
+        return [(slice(0, self._members_at), shared), *own]
 
     def _forward(self, stream: np.ndarray, batch: np.ndarray) -> tuple:
-        """All activations, and last the logits of the groups and of the right group's members."""
+        """The neighbouring symbols, their embeddings and the hidden layer."""
         context = stream[batch[:, None] + _NEIGHBOURS]
         inputs = self.embeddings.take(context, axis=0).reshape(len(batch), -1)
-        hidden = np.ones((_HIDDEN + 1, len(batch)), np.float32)
-        np.maximum(self.mixer @ inputs.T, 0, out=hidden[:-1])
-
-        sizes = np.bincount(stream[batch] // GROUP_SIZE, minlength=N_GROUPS)
-        by_group = [slice(*bounds) for bounds in pairwise(offsets_of(sizes).tolist())]
-        members = np.empty((GROUP_SIZE, len(batch)), np.float32)
-        for number, columns in enumerate(by_group):
-            np.matmul(self.to_member[number], hidden[:, columns], out=members[:, columns])
-        return context, inputs, hidden, by_group, self.to_group @ hidden, members
+        hidden = np.ones((len(batch), _HIDDEN + 1), np.float32)
+        np.maximum(inputs @ self.mixer.T, 0, out=hidden[:, :-1])
+        return context, inputs, hidden
+
+    def _by_group(self, symbols: np.ndarray) -> Iterator[tuple[slice, int, int]]:
+        """For each group among the sorted symbols, their rows and the group's bounds."""
+        for group, (start, stop) in enumerate(
+            pairwise(np.searchsorted(symbols, self.group_bounds).tolist())
+        ):
+            if start < stop:
+                yield slice(start, stop), *self.group_bounds[group : group + 2].tolist()
+
+    def _shuffled(
+        self, stream: np.ndarray, places: np.ndarray, random: np.random.Generator
+    ) -> np.ndarray:
+        """All places in shuffled runs of one group, whose weights are then read once per run.
+
+        The runs grow with the symbols, since each step would otherwise go through all weights.
+        """
+        places = random.permutation(places)
+        run = math.ceil(len(self.group_of) / _BATCH)
+        if run == 1:
+            return places
+        places = places[np.argsort(self.group_of[stream[places]], kind="stable")]
+        starts = random.permutation(np.arange(0, len(places), run))
+        return places[ranges(starts, np.minimum(run, len(places) - starts))]
+
+
+def _group_bounds(counts: np.ndarray) -> np.ndarray:
+    """Groups whose roots of the frequencies sum to about 1, which needs the fewest logits."""
+    roots = np.sqrt(counts / counts.sum())
+    return np.append(run_starts(np.floor(np.cumsum(roots) - roots)), len(counts))
 
 
 def _batches(stream: np.ndarray, places: np.ndarray) -> Iterator[np.ndarray]:
-    """The places in batches, each sorted by the group of its symbols."""
+    """The places in batches, each sorted by its symbols."""
     for start in range(0, len(places), _BATCH):
         batch = places[start : start + _BATCH]
-        yield batch[np.argsort(stream[batch] // GROUP_SIZE, kind="stable")]
-
-
-def _log_softmax_at(logits: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The log probability of one row in each column. The logits are used up."""
-    logits -= logits.max(axis=0)
-    chosen = logits[rows, np.arange(len(rows))]
-    return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Turn each column into probabilities, in place."""
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+        yield batch[np.argsort(stream[batch], kind="stable")]
+
+
+def _track_scale(squares: np.ndarray, used: slice | np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Bring the running `squares` of the gradient up to date, and return the step's divisor."""
+    squares[used] = square = _MEMORY * squares[used] + (1 - _MEMORY) * gradient * gradient
+    return np.sqrt(square) + 0.1
+
+
+def _logits(layer: np.ndarray, hidden: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Blocks of rows that fit the cache, and their logits less the largest of each row."""
+    n_rows = math.ceil(_LOGITS_IN_CACHE / len(layer))
+    for start in range(0, len(hidden), n_rows):
+        rows = slice(start, start + n_rows)
+        logits = hidden[rows] @ layer.T
+        logits -= logits.max(axis=1, keepdims=True)
+        yield rows, logits
+
+
+def _log_softmax_at(layer: np.ndarray, hidden: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log probability of the `chosen` output of each row."""
+    found = np.empty(len(hidden), np.float32)
+    for rows, logits in _logits(layer, hidden):
+        found[rows] = logits[np.arange(len(logits)), chosen[rows]]
+        found[rows] -= np.log(np.exp(logits, out=logits).sum(axis=1))
+    return found
+
+
+def _softmax_slopes(
+    layer: np.ndarray, hidden: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The gradients of the negative sum of `_log_softmax_at`, at `layer` and at `hidden`."""
+    at_layer, at_hidden = np.zeros_like(layer), np.empty_like(hidden)
+    for rows, logits in _logits(layer, hidden):
+        errors = np.exp(logits, out=logits)
+        totals = errors.sum(axis=1, keepdims=True)
+        errors[np.arange(len(errors)), chosen[rows]] -= totals[:, 0]
+        at_layer += errors.T @ (hidden[rows] / totals)
+        at_hidden[rows] = errors @ layer / totals
+    return at_layer, at_hidden

@@ -6,10 +6,11 @@ import pytest
 
 from aquagrade.llm.jobs import pseudo_likelihood
 from aquagrade.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model, with_tokens
-from aquagrade.llm.window_network import BOUNDARY, N_SYMBOLS, N_WEIGHTS, WindowNetwork
+from aquagrade.llm.window_network import BOUNDARY, WindowNetwork
 from tests.comparing import lookup, rows_of
 from tests.llm.corpus import AWKWARD_TEXTS, doc, is_held_out, numbered, table, words_of
 
+N_SYMBOLS = 5000
 COMMON_TEXTS = [" ".join(f"b{k}y" for k in range(700))] * 20
 
 
@@ -36,7 +37,9 @@ def model(corpus):
 
 @pytest.fixture
 def network() -> WindowNetwork:
-    return WindowNetwork(np.random.default_rng(0).normal(0, 0.3, N_WEIGHTS))
+    sized = WindowNetwork.from_frequencies(100_000 // np.arange(1, N_SYMBOLS + 1))
+    sized.weights[:] = np.random.default_rng(0).normal(0, 0.3, len(sized.weights))
+    return sized
 
 
 def test_the_masked_symbol_is_hidden_and_its_probabilities_sum_to_one(network):
@@ -50,12 +53,15 @@ def test_the_gradient_matches_finite_differences(network):
     draw = np.random.default_rng(1)
     stream = draw.integers(0, N_SYMBOLS, 44).astype(np.int16)
     batch = 2 + np.argsort(stream[2:-2])
-    gradient = WindowNetwork(network.gradient(stream, batch))
+    bounds = network.group_bounds
+    gradient = WindowNetwork(bounds)
+    for used, values in network.gradient(stream, batch):
+        gradient.weights[used] += values
     for layer in ("embeddings", "mixer", "to_group", "to_member"):
-        slope, step = getattr(gradient, layer), WindowNetwork(np.zeros(N_WEIGHTS))
+        slope, step = getattr(gradient, layer), WindowNetwork(bounds)
         getattr(step, layer)[:] = 0.003 * slope / np.linalg.norm(slope)
         below, above = (
-            WindowNetwork(weights).log_probabilities(stream, batch).sum(dtype=float)
+            WindowNetwork(bounds, weights).log_probabilities(stream, batch).sum(dtype=float)
             for weights in (network.weights - step.weights, network.weights + step.weights)
         )
         assert (below - above) / 0.006 == pytest.approx(np.linalg.norm(slope), rel=0.02)
@@ -69,7 +75,8 @@ def test_the_words_of_each_symbol_share_all_its_probability(session):
     scores = lookup(score_pseudo_likelihood(docs, model), "doc_id", "log_probability")
     symbol = len(model.vocabulary) + model.shape_totals.tolist().index(1 + 2 + 3 + 1)
     alone = np.array([BOUNDARY, BOUNDARY, symbol, BOUNDARY, BOUNDARY])
-    of_shape = WindowNetwork(model.weights).log_probabilities(alone, np.array([2]))[0]
+    network = WindowNetwork(model.group_bounds, model.weights)
+    of_shape = network.log_probabilities(alone, np.array([2]))[0]
     shares = np.exp([scores[n] - of_shape for n in range(4)])
     assert shares @ [1, 1, 1, 100] == pytest.approx(1, abs=1e-4)
 
@@ -84,6 +91,18 @@ def test_many_words_of_one_shape_keep_their_own_counts(session):
     assert np.ptp([row["log_probability"] - math.log(counts[row["text"]]) for row in alone]) < 1e-4
 
 
+def test_thousands_of_words_of_one_shape_are_told_apart_by_their_neighbours(session):
+    n_pairs = 2000
+    pairs = [f"a{k}z b{k}y" for k in range(n_pairs)]
+    # Made up for the test: each second word is exchanged for one of the same shape and count.
+    exchanged = [f"a{k}z b{(k + 1) % n_pairs}y" for k in range(n_pairs)]
+    model = train_masked_model(tokenized(session, numbered(pairs * 20 + ["seldom"] * 19)))
+    scored = score_pseudo_likelihood(tokenized(session, numbered(pairs + exchanged)), model)
+    scores = lookup(scored, "doc_id", "log_probability")
+    assert np.mean([scores[k] > scores[n_pairs + k] + 1 for k in range(n_pairs)]) > 0.95
+    assert len(model.vocabulary) == 2 * n_pairs
+
+
 def test_held_out_text_is_predicted_from_both_sides(session, model):
     """From one side alone, a word in four is one of twenty, and perplexity is at least 2.1."""
     draw = random.Random(1)
