@@ -18,7 +18,10 @@ JOBS = (
     jobs.deduplicated_lines,
     jobs.source_mixture,
     jobs.token_round_trip,
+    jobs.token_alignment,
+    jobs.packed_pieces,
     jobs.balanced_shards,
+    jobs.hard_negatives,
 )
 
 
@@ -29,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     for job in JOBS:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.split("\n")[0], description=about)
-        command.add_argument("--source", required=True, help="the folder of documents.parquet")
+        command.add_argument("--source", required=True, help="the folder of the input tables")
         command.add_argument("--target", required=True, help="the folder for the output")
         command.set_defaults(job=job)
     options = parser.parse_args(argv)

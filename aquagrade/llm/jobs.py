@@ -1,6 +1,8 @@
 """The corpus operators with their production settings, applied to a folder of tables.
 
-The folder holds `documents.parquet` and, for the quality classifier, `labels.parquet`.
+The folder holds `documents.parquet`, `labels.parquet` for the quality classifier, and
+`embeddings.parquet` for hard negatives. Tokenizer files are read from a `tokenizer_dir`, by default
+the one named in the variable TOKENIZER_DIR.
 """
 
 import os
@@ -8,13 +10,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aquagrade.llm.alignment import align_tokens, count_links, tokenize_twice
 from aquagrade.llm.byte_pairs import Vocabulary, encode_and_decode
+from aquagrade.llm.cached_tokenizers import CACHE_BYTES, CachedTokenizer
 from aquagrade.llm.exact_copies import mark_exact_copies
 from aquagrade.llm.frames import store, whole_text
+from aquagrade.llm.hard_negatives import mine_hard_negatives
 from aquagrade.llm.jaccard_join import near_duplicate_groups
 from aquagrade.llm.language_id import tag_languages, train_language_tagger
 from aquagrade.llm.line_dedup import drop_similar_lines
 from aquagrade.llm.mixing import mix_sources
+from aquagrade.llm.packing import cut_into_pieces, pack_pieces
 from aquagrade.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model, with_tokens
 from aquagrade.llm.quality_classifier import score_quality, train_quality_classifier
 from aquagrade.llm.quality_rules import judge_documents
@@ -22,21 +28,28 @@ from aquagrade.llm.sharding import assign_shards
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
 N_SHARDS = 24
 QUALITY_THRESHOLD = 0.3
 
 # A fifth of the documents, and any without an id, are kept out of training to measure accuracy.
 HELD_OUT = "nvl(crc32(string(doc_id)) % 5 = 0, true)"
+IS_ANCHOR = "vec_id % 100 = 0"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet").select(*DOCUMENT_COLUMNS)
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def multilingual_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
-    """The RANK_FILE of a folder, by default the one named in the variable TOKENIZER_DIR."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return Vocabulary.from_rank_file(os.path.join(folder, RANK_FILE))
+    return Vocabulary.from_rank_file(tokenizer_file(RANK_FILE, tokenizer_dir))
 
 
 def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,3 +135,40 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without lines whose words are 0.75 or more like those of an earlier line."""
     shortened = drop_similar_lines(read_documents(spark, folder))
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Triplets of every hundredth vector, its five best positives, and five negatives for each."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return mine_hard_negatives(embeddings, F.expr(IS_ANCHOR))
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
+    tokenizer = CachedTokenizer.from_json(spark, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
+    docs = read_documents(spark, folder)
+    pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    checked = pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32")
+    return pack_pieces(checked, SEQUENCE_TOKENS)
+
+
+def token_alignment(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual those links are."""
+    a_file, b_file = (tokenizer_file(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS)
+    cache_bytes = CACHE_BYTES // 2
+    a = CachedTokenizer.from_json(spark, a_file, specials_are_text=True, cache_bytes=cache_bytes)
+    b = CachedTokenizer.from_sentencepiece(spark, b_file, cache_bytes)
+    tokenized = tokenize_twice(read_documents(spark, folder), a, b)
+    tokenized = store(tokenized.select("doc_id", "a_ids", "b_ids"))
+    return align_tokens(tokenized, a, b, count_links(tokenized, a, b)).selectExpr(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "n_groups",
+        "n_groups AS n_links",
+        "n_best",
+        "count_sum",
+        "if(n_groups = 0, '', sha2(alignment, 256)) AS groups_sha256",
+    )

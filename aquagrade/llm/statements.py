@@ -1,4 +1,4 @@
-"""What two of the corpus jobs return, stated by brute force in DuckDB SQL over `documents`."""
+"""What some corpus jobs return, stated by brute force in DuckDB SQL over the input tables."""
 
 EXACT_COPIES_SQL = """
 SELECT doc_id,
@@ -43,3 +43,29 @@ SELECT doc_id, n_shingles, min(reached) AS component_id
 FROM sizes JOIN reach USING (doc_id)
 GROUP BY ALL
 """
+
+HARD_NEGATIVES_SQL = """
+WITH usable AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL
+      AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS same_label,
+           list_inner_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM usable anchor JOIN usable other ON anchor.vec_id != other.vec_id
+    WHERE anchor.vec_id % 100 = 0
+), positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score
+    FROM scored
+    WHERE same_label
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+       (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INT
+           AS rank,
+       vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scored USING (anchor_id)
+WHERE NOT same_label AND 100 * score BETWEEN 80 * positive_score AND 100 * positive_score
+QUALIFY rank <= 5
+"""

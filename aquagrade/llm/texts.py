@@ -19,6 +19,8 @@ BATCH_BYTES = 4 * 2**20
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def valid_text() -> Column:
     """The whole text, with the replacement character for any bytes that are not UTF-8."""
@@ -66,6 +68,35 @@ def list_array(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def to_binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of values, each as one string of bytes."""
+    offsets = offsets_of(lengths) * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+
+
+def from_binary(strings: pa.Array, dtype: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    """The values in all strings of bytes, and how many each of them holds."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return values, np.diff(offsets) // values.itemsize
+
+
+def join_runs(strings: pa.LargeBinaryArray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of strings, each joined into one without copying a byte."""
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    buffers = [None, pa.py_buffer(offsets[offsets_of(lengths)]), data]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+
+
+def sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The exact sum of each consecutive run of integers; 0 for an empty run."""
+    return np.diff(offsets_of(values)[offsets_of(lengths)])
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

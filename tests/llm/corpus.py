@@ -76,7 +76,11 @@ def is_held_out(doc_id: int) -> bool:
 
 
 def query_documents(folder: str, sql: str) -> list[dict]:
+    return query_table(folder, "documents", sql)
+
+
+def query_table(folder: str, name: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
-        connection.from_arrow(pq.read_table(f"{folder}/documents.parquet")).create("documents")
+        connection.from_arrow(pq.read_table(f"{folder}/{name}.parquet")).create(name)
         found = connection.sql(sql)
         return [dict(zip(found.columns, row, strict=True)) for row in found.fetchall()]
