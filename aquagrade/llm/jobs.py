@@ -21,7 +21,11 @@ from aquagrade.llm.language_id import tag_languages, train_language_tagger
 from aquagrade.llm.line_dedup import drop_similar_lines
 from aquagrade.llm.mixing import mix_sources
 from aquagrade.llm.packing import cut_into_pieces, pack_pieces
-from aquagrade.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model, with_tokens
+from aquagrade.llm.pseudo_likelihood import (
+    score_pseudo_likelihood,
+    shard_corpus,
+    train_masked_model,
+)
 from aquagrade.llm.quality_classifier import score_quality, train_quality_classifier
 from aquagrade.llm.quality_rules import judge_documents
 from aquagrade.llm.sharding import assign_shards
@@ -114,7 +118,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def pseudo_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How well a masked model of the whole corpus predicts the words of each document."""
-    corpus = store(with_tokens(read_documents(spark, folder)).select("doc_id", "tokens"))
+    corpus = shard_corpus(read_documents(spark, folder))
     scored = score_pseudo_likelihood(corpus, train_masked_model(corpus))
     return scored.select("doc_id", "n_tokens", "log_probability", "pseudo_perplexity")
 

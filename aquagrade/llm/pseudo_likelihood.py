@@ -3,13 +3,14 @@
 A token is the 64-bit hash of a word. The network predicts symbols. Every word that reaches a
 minimum count is a symbol, so the network grows with the vocabulary. A rarer word, with too few
 contexts to learn from, is known to it by its shape, a hash of its first and last character, and is
-predicted within that shape by its own count. Those counts stay in a table that grows with the
-corpus. Counting and training both cover all documents.
+predicted within that shape by its own count. Counting and training both cover all documents.
+
+Documents are dealt into shards of bounded size, and a task works on one shard. The counts, the
+vocabulary and the weights are tables, of which a join hands each shard the rows for its own words.
+Nothing that grows with the corpus is collected or broadcast.
 """
 
-from collections.abc import Iterator
-from itertools import batched, groupby
-from operator import itemgetter
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -18,224 +19,272 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquagrade.llm.frames import pack, store, unpack
+from aquagrade.llm.frames import pack, store, unpack, whole_text
 from aquagrade.llm.texts import (
-    Words,
+    Batches,
+    blocks,
+    from_binary,
     hash_strings,
-    list_array,
-    map_texts,
+    limit_batches,
     offsets_of,
-    spaced,
     split_words,
+    to_binary,
+    valid_text,
 )
-from aquagrade.llm.window_network import BOUNDARY, REACH, WindowNetwork
+from aquagrade.llm.weight_tables import COPIES, average_copies, pack_rows, unpack_rows
+from aquagrade.llm.window_network import WindowNetwork, choices_made, rows_needed, untrained_rows
+from aquagrade.operators.ordered import number_rows
+from aquagrade.operators.relational import aggregate, derive, join_on
 
-_N_SHAPES = 384
-_SHAPE_MASK = 511
+SHARD_BYTES = 32 * 2**20
+N_SHAPES = 384
+UNSEEN_COUNT = 0.01
 
-_TOKEN = np.dtype("<i8")
-_UNSEEN_COUNT = 0.01
-_BATCHES_PER_COUNT = 8
+_SHAPE_MASK = 511
 _WAVE_GROWTH = 8
-_WEIGHTS_PER_ROW = 2**14
+# The old copy of a row takes part in its average, but matters only if no shard has used the row.
+_SHARE_OF_OLD_COPY = 1e-9
+_ROW_KEY = ["turn", "text_hash"]
+_SHARD_PARTS = "shard int, turn long, text_hash long, codes binary, code int, token long, n long"
 
 
-class MaskedModel(NamedTuple):
-    """What a corpus says about its words. The symbols are the vocabulary, then the shapes.
+class Corpus(NamedTuple):
+    """Documents, and their words in stored shards.
 
     Attributes:
-        vocabulary: The tokens that are symbols of their own, the most frequent first.
-        rare_counts: Every other `token` of the corpus, with its count `n`.
-        shape_totals: Per shape the sum of these counts, plus one that is left to unseen words.
-        group_bounds: Where the network's groups of symbols begin, and where the last one ends.
-        weights: Those of the network.
+        texts: Per distinct row with words: its `shard`, its key and the packed `codes` of those.
+        words: Per `shard` and `code`, that word's `token` and its count `n` in the shard.
     """
 
-    vocabulary: np.ndarray
-    rare_counts: DataFrame
+    docs: DataFrame
+    texts: DataFrame
+    words: DataFrame
+    shards: range
+
+
+class Vocabulary(NamedTuple):
+    """What a corpus says about single words.
+
+    Attributes:
+        words: Each `token` with its own `symbol`, or else with its count `n`.
+        shape_symbols: The symbol of each shape.
+        shape_totals: Per shape the sum of those counts, plus one that is left to unseen words.
+    """
+
+    words: DataFrame
+    shape_symbols: np.ndarray
     shape_totals: np.ndarray
-    group_bounds: np.ndarray
-    weights: np.ndarray
 
 
-def with_tokens(docs: DataFrame) -> DataFrame:
-    """Every row with the tokens of its text, packed into the binary column `tokens`."""
+class MaskedModel(NamedTuple):
+    """A vocabulary and the table of `weights`, with the `lexicons` of the `corpus` it learned."""
 
-    def pack_tokens(texts: pa.Array) -> pa.BinaryArray:
-        words = split_words(texts)
-        parts = np.split(_tokens(words), offsets_of(words.counts)[1:-1])
-        return pa.array([part.tobytes() for part in parts], pa.binary())
+    vocabulary: Vocabulary
+    weights: DataFrame
+    corpus: Corpus
+    lexicons: DataFrame
 
-    return docs.withColumn("tokens", map_texts(docs.sparkSession, pack_tokens, "binary"))
 
+class _Shard(NamedTuple):
+    """A shard's `texts` and its part of the `network`, and per code its symbol and log share."""
 
-def train_masked_model(
-    corpus: DataFrame, shard_tokens: int = 1_300_000, min_count: int = 20
-) -> MaskedModel:
-    """Train on all rows of `with_tokens`, which are read several times and so best stored first.
+    texts: pa.RecordBatch
+    network: WindowNetwork
+    symbols: np.ndarray
+    log_shares: np.ndarray
 
-    The vocabulary is every word seen `min_count` times or more. Documents are dealt by hash into
-    shards of about `shard_tokens`, and the shards into waves that grow eightfold. Each shard of a
-    wave trains a copy of the current network, and the copies are averaged by their numbers of
-    tokens. Repeated rows count each time. Without any word to learn from, all symbols are equally
-    likely.
+
+def shard_corpus(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Corpus:
+    """Deal the rows by a hash of id and text into shards of about `shard_bytes`, split in words."""
+    limit_batches(docs.sparkSession)
+    (n_bytes,) = docs.agg(F.sum(F.octet_length(whole_text()) + 16)).first()
+    shards = range((n_bytes or 0) // shard_bytes + 1)
+    rows = pack(docs, **_row_key(), text=valid_text()).drop("row")
+    dealt = _one_task_each(derive(rows, shard=f"int(pmod(turn, {len(shards)}))"), shards)
+    distinct = aggregate(dealt, ["shard", *_ROW_KEY, "text"], copies="count(*)")
+    parts = store(_map_shards(distinct, _code_words, _SHARD_PARTS))
+    texts = parts.where("length(codes) > 0").select("shard", *_ROW_KEY, "codes")
+    return Corpus(docs, texts, parts.where("n > 0").select("shard", "code", "token", "n"), shards)
+
+
+def train_masked_model(corpus: Corpus, min_count: int = 20, n_passes: int = 1) -> MaskedModel:
+    """Learn from all rows, with a symbol for every word that is seen `min_count` times or more.
+
+    The shards come in waves that grow eightfold. Each shard of a wave makes `n_passes` over its
+    words, whatever its size, and the copies of a row of weights are averaged by their uses. Rows
+    that repeat both id and text count each time, but the network is trained on one of them.
+    Without any word to learn from, the network stays untrained.
     """
-    model, n_tokens = _unigram_model(_count_tokens(corpus.select("tokens")), min_count)
-    n_shards = n_tokens // shard_tokens + 1
-    dealt = corpus.selectExpr("tokens", "xxhash64(doc_id, tokens) AS turn")
-    dealt = dealt.withColumn("shard", F.pmod("turn", F.lit(n_shards)))
-    first, size = 0, 1
-    while first < n_shards:
-        wave = dealt.where(F.col("shard").between(first, first + size - 1))
-        model = _train_wave(wave, min(size, n_shards - first), model)
-        first, size = first + size, size * _WAVE_GROWTH
+
+    def train(parts: pa.Table) -> Batches:
+        texts, network, symbols, _ = _open_shard(parts)
+        codes, lengths = from_binary(texts["codes"], np.int32)
+        uses = network.train(network.lay_out(symbols[codes], lengths), n_passes)
+        yield pack_rows(network.row_ids, network.rows(), uses)
+
+    vocabulary, symbols = _count_words(corpus, min_count)
+    model = MaskedModel(vocabulary, _untrained(symbols), corpus, _lexicons(corpus, vocabulary))
+    wave = corpus.shards[:1]
+    while wave:
+        trained = _map_shards(_gather(corpus, model.lexicons, model.weights, wave), train, COPIES)
+        old = derive(model.weights, share=f"{_SHARE_OF_OLD_COPY}D")
+        model = model._replace(weights=average_copies(trained.unionByName(old)))
+        wave = corpus.shards[wave.stop :][: _WAVE_GROWTH * len(wave)]
     return model
 
 
-def score_pseudo_likelihood(corpus: DataFrame, model: MaskedModel) -> DataFrame:
-    """Every row of `with_tokens` with `n_tokens`, `log_probability` and `pseudo_perplexity`.
+def score_pseudo_likelihood(corpus: Corpus, model: MaskedModel) -> DataFrame:
+    """Every row of the corpus with `n_tokens`, `log_probability` and `pseudo_perplexity`.
 
     The log probability is the sum over all tokens, in nats. A null text or one without words has
-    no tokens, log probability 0 and a null perplexity. The rows are read twice.
+    no tokens, log probability 0 and a null perplexity.
     """
-    vocabulary, log_totals = model.vocabulary, np.log(model.shape_totals)
-    network = corpus.sparkSession.sparkContext.broadcast((model.group_bounds, model.weights))
-
-    def score(packed: pa.Array) -> pa.Array:
-        """The log probabilities if each word outside the vocabulary had a count of one."""
-        tokens, lengths = _unpack_tokens(packed)
-        symbols = _symbols(tokens, vocabulary)
-        stream, places = spaced(symbols, lengths, REACH, BOUNDARY)
-        predicted = WindowNetwork(*network.value).log_probabilities(stream, places)
-        is_rare = symbols >= len(vocabulary)
-        predicted[is_rare] -= log_totals[tokens[is_rare] & _SHAPE_MASK]
-        owners = np.repeat(np.arange(len(lengths)), lengths)
-        return pa.array(np.bincount(owners, predicted, len(lengths)).astype(float))
-
-    scored = pack(
-        corpus,
-        text_key=_text_key(),
-        n_tokens=F.expr(f"length(tokens) DIV {_TOKEN.itemsize}"),
-        predicted=F.arrow_udf(score, "double").asNondeterministic()("tokens"),
-    )
-    scored = (
-        scored.join(_sum_rare_log_counts(corpus, model), "text_key", "left")
-        .withColumn("log_probability", F.expr("predicted + nvl(log_counts, 0)"))
-        .withColumn("pseudo_perplexity", F.expr("exp(-log_probability / nullif(n_tokens, 0))"))
+
+    def score(parts: pa.Table) -> Batches:
+        texts, network, symbols, log_shares = _open_shard(parts)
+        for block in (texts[rows] for rows in blocks(texts["codes"])):
+            codes, lengths = from_binary(block["codes"], np.int32)
+            found = network.log_probabilities(network.lay_out(symbols[codes], lengths))
+            owners = np.arange(len(block)).repeat(lengths)
+            sums = np.bincount(owners, found + log_shares[codes], len(block)).astype(float)
+            keys = {name: block[name] for name in _ROW_KEY}
+            yield pa.record_batch(keys | {"n_tokens": lengths, "log_probability": sums})
+
+    lexicons = model.lexicons if corpus is model.corpus else _lexicons(corpus, model.vocabulary)
+    gathered = _gather(corpus, lexicons, model.weights, corpus.shards)
+    layout = "turn long, text_hash long, n_tokens long, log_probability double"
+    scores = store(_map_shards(gathered, score, layout))
+    scored = derive(
+        join_on(pack(corpus.docs, **_row_key()), scores, _ROW_KEY),
+        n_tokens="nvl(n_tokens, 0)",
+        log_probability="nvl(log_probability, 0)",
+        pseudo_perplexity="exp(-log_probability / n_tokens)",
     )
     return unpack(scored, "n_tokens", "log_probability", "pseudo_perplexity")
 
 
-def _tokens(words: Words) -> np.ndarray:
-    """The hash of each running word, whose lowest bits are its shape."""
-    first = pc.utf8_slice_codeunits(words.distinct, 0, 1)
-    last = pc.utf8_slice_codeunits(words.distinct, -1)
+def tokens_of(words: pa.Array) -> np.ndarray:
+    """The hash of each word, whose lowest bits are its shape."""
+    first, last = pc.utf8_slice_codeunits(words, 0, 1), pc.utf8_slice_codeunits(words, -1)
     ends = pc.binary_join_element_wise(first, last, pa.scalar("", first.type)).dictionary_encode()
-    shapes = (hash_strings(ends.dictionary) % _N_SHAPES)[ends.indices.to_numpy()]
-    tokens = (hash_strings(words.distinct) & ~np.uint64(_SHAPE_MASK)) | shapes
-    return tokens.astype(_TOKEN)[words.codes]
-
+    shapes = (hash_strings(ends.dictionary) % N_SHAPES)[ends.indices.to_numpy()]
+    return (hash_strings(words) & ~np.uint64(_SHAPE_MASK) | shapes).view(np.int64)
 
-def _unpack_tokens(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of the running words, and how many each document has."""
-    lengths = pc.binary_length(packed).to_numpy().astype(np.int64) // _TOKEN.itemsize
-    return np.frombuffer(b"".join(packed.to_pylist()), _TOKEN), lengths
 
+def _row_key() -> dict[str, Column]:
+    """Tells rows apart by id and text together, since ids may be null or repeated."""
+    return {"turn": F.xxhash64("doc_id", whole_text()), "text_hash": F.xxhash64(whole_text())}
 
-def _symbols(tokens: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    ranks = pc.index_in(tokens, pa.array(vocabulary)).fill_null(-1).to_numpy()
-    return np.where(ranks < 0, len(vocabulary) + (tokens & _SHAPE_MASK), ranks).astype(np.int32)
 
+def _one_task_each(rows: DataFrame, shards: range) -> DataFrame:
+    own = rows.where(F.col("shard").between(shards[0], shards[-1]))
+    return own.repartitionById(len(shards), F.col("shard"))
 
-def _text_key() -> Column:
-    """Tells texts apart by their words, since ids may be null or repeated."""
-    return F.unhex(F.md5("tokens"))
 
+def _map_shards(dealt: DataFrame, kernel: Callable[[pa.Table], Batches], layout: str) -> DataFrame:
+    def run(batches: Batches) -> Batches:
+        if held := list(batches):
+            yield from kernel(pa.Table.from_batches(held))
+        held.clear()
+        pa.default_memory_pool().release_unused()
 
-def _count_tokens(corpus: DataFrame) -> DataFrame:
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpacked = (_unpack_tokens(batch["tokens"])[0] for batch in batches)
-        for several in batched(unpacked, _BATCHES_PER_COUNT):
-            tokens, counts = np.unique(np.concatenate(several), return_counts=True)
-            yield pa.record_batch({"token": tokens, "n": counts})
+    return dealt.mapInArrow(run, layout)
 
-    partial = corpus.mapInArrow(count_partition, "token long, n long")
-    return store(partial.groupBy("token").agg(F.sum("n").alias("n")))
 
+def _code_words(rows: pa.Table) -> Batches:
+    """The _SHARD_PARTS of one shard: first its texts, then its words."""
+    coded = []
+    for batch in rows.to_batches():
+        for block in (batch[own] for own in blocks(batch["text"])):
+            words = split_words(block["text"])
+            counts = np.bincount(words.codes, block["copies"].to_numpy()[words.owners])
+            coded.append((block, words.codes, words.counts, tokens_of(words.distinct), counts))
+    *_, tokens, counts = zip(*coded, strict=True)
+    merged = pa.array(np.concatenate(tokens)).dictionary_encode()
+    code_of, firsts = merged.indices.to_numpy(), offsets_of([*map(len, tokens)])
 
-def _sum_rare_log_counts(corpus: DataFrame, model: MaskedModel) -> DataFrame:
-    """Per `text_key`, the summed `log_counts` of its running words outside the vocabulary."""
-    vocabulary = model.vocabulary
+    def parts(n_rows: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+        shard = {"shard": pa.repeat(rows["shard"][0], n_rows)}
+        types = {"codes": pa.binary(), "code": pa.int32()}
+        names = (*_ROW_KEY, "codes", "code", "token", "n")
+        nulls = {name: pa.nulls(n_rows, types.get(name, pa.int64())) for name in names}
+        return pa.record_batch(shard | nulls | columns)
 
-    def list_rare(packed: pa.Array) -> pa.Array:
-        tokens, lengths = _unpack_tokens(packed)
-        places = np.flatnonzero(_symbols(tokens, vocabulary) >= len(vocabulary))
-        return list_array(np.diff(np.searchsorted(places, offsets_of(lengths))), tokens[places])
-
-    rare = F.arrow_udf(list_rare, "array<long>").asNondeterministic()("tokens")
-    return (
-        corpus.select(_text_key().alias("text_key"), rare.alias("rare"))
-        .dropDuplicates(["text_key"])
-        .select("text_key", F.explode("rare").alias("token"))
-        .join(model.rare_counts, "token", "left")
-        .groupBy("text_key")
-        .agg(F.sum(F.log(F.coalesce("n", F.lit(_UNSEEN_COUNT)))).alias("log_counts"))
-    )
+    for (block, codes, lengths, _, _), first in zip(coded, firsts[:-1], strict=True):
+        keys = {name: block[name] for name in _ROW_KEY}
+        yield parts(len(block), **keys, codes=to_binary(code_of[first:].take(codes), lengths))
+    totals = np.bincount(code_of, np.concatenate(counts)).astype(np.int64)
+    codes = np.arange(len(totals), dtype=np.int32)
+    yield parts(len(totals), code=codes, token=merged.dictionary, n=totals)
 
 
-def _unigram_model(counts: DataFrame, min_count: int) -> tuple[MaskedModel, int]:
-    """The model that goes by the counts alone, and their sum."""
-    frequent = counts.where(F.col("n") >= min_count).toArrow()
-    frequent = frequent.sort_by([("n", "descending"), ("token", "ascending")])
+def _count_words(corpus: Corpus, min_count: int) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary, and each `symbol` with its count `n`, numbered by falling count."""
+    counts = store(aggregate(corpus.words, ["token"], n="sum(n)"))
     rare = counts.where(F.col("n") < min_count)
-    shape = F.col("token").bitwiseAND(_SHAPE_MASK).alias("shape")
-    shapes = rare.groupBy(shape).agg(F.sum("n").alias("n")).toArrow()
-    per_shape = np.bincount(shapes["shape"].to_numpy(), shapes["n"].to_numpy(), _N_SHAPES)
-    per_symbol = np.concatenate([frequent["n"].to_numpy(), per_shape])
-    vocabulary, network = frequent["token"].to_numpy(), WindowNetwork.from_frequencies(per_symbol)
-    model = MaskedModel(vocabulary, rare, per_shape + 1, network.group_bounds, network.weights)
-    return model, int(per_symbol.sum())
-
-
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """`_unpack_tokens` for each shard of the sorted rows."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for _, shard in groupby(rows, itemgetter("shard")):
-        yield _unpack_tokens(pa.array([row["tokens"] for row in shard], pa.large_binary()))
-
-
-def _train_wave(wave: DataFrame, n_shards: int, model: MaskedModel) -> MaskedModel:
-    """A task sums the changes of its shards, since one change can be larger than its shard."""
-    context = wave.sparkSession.sparkContext
-    vocabulary, group_bounds = model.vocabulary, model.group_bounds
-    start = context.broadcast(model.weights)
-
-    def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = WindowNetwork(group_bounds, np.empty_like(start.value))
-        summed, n_tokens = np.zeros_like(start.value), 0
-        for tokens, lengths in _shards(batches):
-            network.weights[:] = start.value
-            network.train(*spaced(_symbols(tokens, vocabulary), lengths, REACH, BOUNDARY))
-            summed += len(tokens) * (network.weights - start.value)
-            n_tokens += len(tokens)
-        for first in range(0, len(summed), _WEIGHTS_PER_ROW):
-            change = summed[first : first + _WEIGHTS_PER_ROW].tobytes()
-            yield pa.record_batch({"first": [first], "change": [change], "n": [n_tokens]})
-
-    def average(sums: pa.Table) -> pa.Table:
-        changes = (np.frombuffer(change.as_py(), np.float32) for change in sums["change"])
-        mean = sum(changes) / max(pc.sum(sums["n"]).as_py(), 1)
-        return pa.table({"first": sums["first"][:1], "change": [mean.tobytes()]})
-
-    averaged = store(
-        wave.repartitionById(min(n_shards, context.defaultParallelism), F.col("shard").cast("int"))
-        .sortWithinPartitions("shard", "turn")
-        .mapInArrow(train_shards, "first long, change binary, n long")
-        .groupBy("first")
-        .applyInArrow(average, "first long, change binary")
+    unseen = counts.sparkSession.range(N_SHAPES).selectExpr("id AS token", "1L AS n")
+    by_shape = unseen.union(rare.selectExpr(f"token & {_SHAPE_MASK}", "n"))
+    shapes = derive(aggregate(by_shape, ["token"], n="sum(n)"), is_shape="true")
+    units = derive(counts.where(F.col("n") >= min_count), is_shape="false").unionByName(shapes)
+    ranked = number_rows(units, [], ["-n", "token", "is_shape"], "symbol")
+    symbols = store(derive(ranked, symbol="symbol - 1"))
+
+    shapes = symbols.where("is_shape").toArrow().sort_by("token")
+    frequent = symbols.where("NOT is_shape").select("token", "symbol")
+    words = frequent.unionByName(rare, allowMissingColumns=True)
+    return Vocabulary(words, shapes["symbol"].to_numpy(), shapes["n"].to_numpy()), symbols
+
+
+def _untrained(symbols: DataFrame) -> DataFrame:
+    def count_choices(batches: Batches) -> Batches:
+        for batch in batches:
+            row_ids, made = choices_made(batch["symbol"].to_numpy(), batch["n"].to_numpy())
+            yield pack_rows(row_ids, made, np.ones(len(made)))
+
+    return average_copies(symbols.mapInArrow(count_choices, COPIES), untrained_rows)
+
+
+def _lexicons(corpus: Corpus, vocabulary: Vocabulary) -> DataFrame:
+    """Per shard: by code the packed `symbols` and `log_shares` in them, and the `rows` it needs."""
+    shape_symbols, log_totals = vocabulary.shape_symbols, np.log(vocabulary.shape_totals)
+
+    def describe(words: pa.Table) -> Batches:
+        shapes, is_rare = words["token"].to_numpy() & _SHAPE_MASK, words["symbol"].is_null()
+        log_counts = np.log(words["n"].cast(pa.float64()).fill_null(UNSEEN_COUNT).to_numpy())
+        by_code = np.argsort(words["code"].to_numpy())
+        symbols = np.where(is_rare, shape_symbols[shapes], words["symbol"].fill_null(0))[by_code]
+        log_shares = np.where(is_rare, log_counts - log_totals[shapes], 0)[by_code]
+        yield pa.record_batch(
+            {
+                "shard": pa.repeat(words["shard"][0], 1),
+                "symbols": [symbols.tobytes()],
+                "log_shares": [log_shares.astype(np.float32).tobytes()],
+                "rows": [rows_needed(symbols)],
+            }
+        )
+
+    known = corpus.words.drop("n").join(vocabulary.words, "token", "left")
+    layout = "shard int, symbols binary, log_shares binary, rows array<long>"
+    return store(_map_shards(_one_task_each(known, corpus.shards), describe, layout))
+
+
+def _gather(corpus: Corpus, lexicons: DataFrame, weights: DataFrame, shards: range) -> DataFrame:
+    """The texts, the lexicon and the rows of weights of each of the shards, in its own task."""
+    asking = lexicons.where(F.col("shard").between(shards[0], shards[-1]))
+    fetched = asking.select("shard", F.explode("rows").alias("row")).join(weights, "row")
+    parts = corpus.texts.unionByName(lexicons.drop("rows"), allowMissingColumns=True)
+    return _one_task_each(parts.unionByName(fetched, allowMissingColumns=True), shards)
+
+
+def _open_shard(parts: pa.Table) -> _Shard:
+    def having(*columns: str) -> pa.RecordBatch:
+        own = parts.select(columns).drop_null()
+        return own.take(pc.sort_indices(own[0])).combine_chunks().to_batches()[0]
+
+    lexicon = having("symbols", "log_shares")
+    return _Shard(
+        having(*_ROW_KEY, "codes"),
+        WindowNetwork(*unpack_rows(having("row", "weights"))),
+        from_binary(lexicon["symbols"], np.int64)[0],
+        from_binary(lexicon["log_shares"], np.float32)[0],
     )
-    start.unpersist()
-    weights = model.weights.copy()
-    for first, change in averaged.toLocalIterator():
-        weights[first : first + _WEIGHTS_PER_ROW] += np.frombuffer(change, np.float32)
-    return model._replace(weights=weights)

@@ -1,212 +1,292 @@
 """A feed-forward network that predicts a symbol from the symbols on both sides of it.
 
-The output is a two-level softmax, first over groups of symbols and then within the right group,
-which costs two small softmaxes in place of one large one. Both levels and the embeddings are sized
-from the symbols' counts. All weights lie in one vector, so that networks can be averaged.
-Activations have one row per example.
+Symbols are numbered by falling frequency and form groups of GROUP. The groups hang in a tree whose
+nodes each hold FAN groups and FAN further nodes, so a path follows from a number and frequent
+symbols have short ones. A probability is a product of small softmaxes: one at each node on the
+path, and one within the group. Its cost grows with the logarithm of the vocabulary.
+
+The weights are rows of ROW_WIDTH numbers. A group's row holds a vector for each of its symbols,
+which stands for it both as a neighbour and as a target. A node's row holds a gate on the hidden
+layer. Both end in fixed priors, the log frequencies of their choices. A fixed number of further
+rows hold the layers that all symbols share. A text needs only the rows of its own symbols.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from aquagrade.llm.texts import offsets_of, ranges, run_starts
+from aquagrade.llm.texts import offsets_of, run_starts, scramble
 
 REACH = 2
-BOUNDARY = -1
-
-_EMBEDDING, _HIDDEN = 8, 32
+GROUP = 16
+FAN = 16
+
+_VECTOR, _HIDDEN, _CHOICES = 8, 16, 2 * FAN
+ROW_WIDTH = GROUP * (_VECTOR + 1)
+# Products with these repeat values along a group's vectors, far faster than broadcasting does.
+_EACH_MEMBER = np.eye(GROUP, dtype=np.float32).repeat(_VECTOR, axis=1)
+_EACH_COORDINATE = np.tile(np.eye(_VECTOR, dtype=np.float32), GROUP)
 _NEIGHBOURS = np.array([step for step in range(-REACH, REACH + 1) if step])
 
-_BATCH = 4000
-_MIN_STEPS = 100
-_LEARNING_RATE, _MOMENTUM, _MEMORY = 0.01, 0.9, 0.99
-_LOGITS_IN_CACHE = 2**17
-
-# Some positions in the weights, and the gradient at them.
-Slope = tuple[slice | np.ndarray, np.ndarray]
+# Eight levels hold 73 billion symbols.
+_SHARED_SHAPES = ((len(_NEIGHBOURS) * _VECTOR, _HIDDEN), (_HIDDEN, _VECTOR), (8, _HIDDEN, _CHOICES))
+_SHARED_ENDS = np.cumsum([math.prod(shape) for shape in _SHARED_SHAPES])
+# Groups have the row ids from 0 up, the shared layers those just below 0, and nodes the rest.
+_ROOT_ROW = -1 - math.ceil(_SHARED_ENDS[-1] / ROW_WIDTH)
+
+STEPS_PER_PASS = 2048
+_SHARED_RATE, _MOMENTUM, _MEMORY = 0.02, 0.9, 0.99
+# A row's learning rate is _ROW_RATE over the root of its uses plus _ROW_DAMPING.
+_ROW_RATE, _ROW_DAMPING = 1.0, 30
+_SCORING_BATCH = 2048
+_MAX_LOGIT = 30
+
+
+def paths_of(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By level and group, the row id of the node on its path and the choice there, or else -1."""
+    nodes, choices = np.divmod(groups, FAN)
+    upwards = [(nodes, choices)]
+    while (nodes > 0).any():
+        nodes, choices = (nodes - 1) // FAN, np.where(nodes > 0, FAN + (nodes - 1) % FAN, -1)
+        upwards.append((nodes, choices))
+    nodes, choices = map(np.array, zip(*upwards, strict=True))
+    downwards = (choices >= 0).sum(axis=0) - 1 - np.arange(len(upwards))[:, None]
+    nodes, choices = (np.take_along_axis(steps, downwards, 0) for steps in (nodes, choices))
+    return _ROOT_ROW - nodes, choices
+
+
+def rows_needed(symbols: np.ndarray) -> np.ndarray:
+    """The sorted ids of all rows that texts of these symbols use."""
+    groups = np.unique(symbols // GROUP)
+    nodes, choices = paths_of(groups)
+    return np.concatenate([np.unique(nodes[choices >= 0]), np.arange(_ROOT_ROW + 1, 0), groups])
+
+
+def choices_made(symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`rows_needed`, and in the place of each prior how often these symbols make that choice."""
+    row_ids, (groups, members) = rows_needed(symbols), np.divmod(symbols, GROUP)
+    made = np.zeros((len(row_ids), ROW_WIDTH))
+    np.add.at(made, (np.searchsorted(row_ids, groups), members - GROUP), counts)
+    for nodes, choices in zip(*paths_of(groups), strict=True):
+        there = choices >= 0
+        places = np.searchsorted(row_ids, nodes[there]), choices[there] - _CHOICES
+        np.add.at(made, places, counts[there])
+    return row_ids, made
+
+
+def untrained_rows(row_ids: np.ndarray, made: np.ndarray) -> np.ndarray:
+    """Weights that predict by frequency alone, from any multiple of all `choices_made`."""
+    cells = (row_ids[:, None] * ROW_WIDTH + np.arange(ROW_WIDTH)).view(np.uint64)
+    noise = scramble(cells) / 2.0**63 - 1
+    shares = made / np.maximum(made.sum(axis=1, keepdims=True), 1e-30)
+    priors = np.log(shares, out=np.full(made.shape, -np.inf), where=shares > 0)
+    is_group, is_node = row_ids >= 0, row_ids <= _ROOT_ROW
+    rows = 0.3 * noise
+    rows[is_group] = np.hstack([0.1 * noise[is_group, :-GROUP], priors[is_group, -GROUP:]])
+    rows[is_node, :-_CHOICES], rows[is_node, -_CHOICES:] = 0.3, priors[is_node, -_CHOICES:]
+    return rows.astype(np.float32)
+
+
+class Slopes(NamedTuple):
+    """Part of a gradient: the `values` at some `rows`, which may repeat, of a table of weights."""
+
+    table: np.ndarray
+    rows: np.ndarray
+    values: np.ndarray
+
+    def descend(self, rates: np.ndarray) -> None:
+        """Move the table against the slopes, at a rate for each of them."""
+        # Seen as complex numbers, two weights are scattered at a time.
+        pairs = np.multiply(self.values, -rates[:, None], out=self.values).view(np.complex64)
+        places = self.rows[:, None] * pairs.shape[1] + np.arange(pairs.shape[1])
+        np.add.at(self.table.reshape(-1).view(np.complex64), places.ravel(), pairs.ravel())
 
 
 class WindowNetwork:
-    """Views of the `weights` by layer, for the groups of symbols between `group_bounds`.
+    """The part of the network in the `rows` with these sorted `row_ids`, from `rows_needed`.
 
-    The last hidden unit is always 1 and carries the biases. The last embedding is the BOUNDARY's.
+    A symbol's address is the place of its vector. The vectors of a last, constant group stand for
+    the ends of a text. Activations have one row per example.
     """
 
-    def __init__(self, group_bounds: np.ndarray, weights: np.ndarray | None = None) -> None:
-        n_groups, n_symbols = len(group_bounds) - 1, int(group_bounds[-1])
-        shapes = (
-            (_HIDDEN, len(_NEIGHBOURS) * _EMBEDDING),
-            (n_groups, _HIDDEN + 1),
-            (n_symbols, _HIDDEN + 1),
-            (n_symbols + 1, _EMBEDDING),
-        )
-        offsets = offsets_of(np.array([math.prod(shape) for shape in shapes])).tolist()
-        self._members_at, self._embeddings_at, n_weights = offsets[2:]
-        self.group_bounds = group_bounds
-        self.group_of = np.repeat(np.arange(n_groups, dtype=np.int32), np.diff(group_bounds))
-        self.weights = np.asarray(np.zeros(n_weights) if weights is None else weights, np.float32)
-        parts = zip(np.split(self.weights, offsets[1:-1]), shapes, strict=True)
-        self.mixer, self.to_group, self.to_member, self.embeddings = (
-            part.reshape(shape) for part, shape in parts
-        )
-
-    @classmethod
-    def from_frequencies(cls, counts: np.ndarray) -> "WindowNetwork":
-        """An untrained network that predicts each symbol by its frequency alone."""
-        smoothed = counts + 1.0
-        network, random = cls(_group_bounds(smoothed)), np.random.default_rng(0)
-        network.embeddings[:] = random.normal(0, 0.3, network.embeddings.shape)
-        network.mixer[:] = random.normal(0, 0.3, network.mixer.shape)
-        per_group = np.bincount(network.group_of, smoothed)
-        network.to_group[:, -1] = np.log(per_group / per_group.sum())
-        network.to_member[:, -1] = np.log(smoothed / per_group[network.group_of])
-        return network
-
-    def log_probabilities(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """For each of the `places`, the log probability of its symbol given its neighbours."""
+    def __init__(self, row_ids: np.ndarray, rows: np.ndarray) -> None:
+        self.row_ids, self._rows = row_ids, rows
+        self._kinds = np.searchsorted(row_ids, [_ROOT_ROW + 1, 0])
+        of_nodes, shared, of_groups = np.split(rows, self._kinds)
+        self.shared = shared.flatten()
+        self._mixer, self._to_query, self._to_choice = _layers(self.shared)
+        self.gates, self._node_priors = of_nodes[:, :_HIDDEN].copy(), of_nodes[:, -_CHOICES:].copy()
+        self._by_group = np.pad(of_groups[:, :-GROUP], ((0, 1), (0, 0)), constant_values=0.5)
+        self.vectors = self._by_group.reshape(-1, _VECTOR)
+        self._group_priors = of_groups[:, -GROUP:].copy()
+        self._group_ids = row_ids[self._kinds[1] :]
+        self._end_of_text = GROUP * len(self._group_ids)
+        nodes, self._choices = paths_of(self._group_ids)
+        self._nodes = np.searchsorted(row_ids, nodes)
+        self._first_at_level = (self._choices < 0).sum(axis=1)
+
+    def rows(self) -> np.ndarray:
+        """The weights as they are now."""
+        rows = self._rows.copy()
+        of_nodes, shared, of_groups = np.split(rows, self._kinds)
+        of_nodes[:, :_HIDDEN], shared[:] = self.gates, self.shared.reshape(shared.shape)
+        of_groups[:, :-GROUP] = self._by_group[:-1]
+        return rows
+
+    def lay_out(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The stream of addresses for texts with these running symbols and numbers of them."""
+        groups = pc.index_in(symbols // GROUP, pa.array(self._group_ids)).to_numpy()
+        addresses = (groups * GROUP + symbols % GROUP).astype(np.int32)
+        return np.insert(addresses, offsets_of(lengths).repeat(REACH), self._end_of_text)
+
+    def places(self, stream: np.ndarray) -> np.ndarray:
+        """Where the running words of a stream are."""
+        return np.flatnonzero(stream != self._end_of_text)
+
+    def log_probabilities(self, stream: np.ndarray) -> np.ndarray:
+        """For each running word of the stream, the log probability of its symbol."""
+        places = self.places(stream)
         found = np.empty(len(stream), np.float32)
-        for batch in _batches(stream, places[np.argsort(stream[places])]):
-            symbols, hidden = stream[batch], self._forward(stream, batch)[-1]
-            total = _log_softmax_at(self.to_group, hidden, self.group_of[symbols])
-            for rows, first, end in self._by_group(symbols):
-                layer = self.to_member[first:end]
-                total[rows] += _log_softmax_at(layer, hidden[rows], symbols[rows] - first)
+        for start in range(0, len(places), _SCORING_BATCH):
+            batch, groups, members = _by_address(stream, places[start : start + _SCORING_BATCH])
+            hidden = self._forward(stream, batch)[-1]
+            total = _log_share(self._within_groups(groups, hidden @ self._to_query)[-1], members)
+            for level, rows, nodes, choices in self._decisions(groups):
+                total[rows] += _log_share(self._at_nodes(level, nodes, hidden[rows])[-1], choices)
             found[batch] = total
         return found[places]
 
-    def train(self, stream: np.ndarray, places: np.ndarray) -> None:
-        """One shuffled pass of Adam over the places, or more if that is under _MIN_STEPS steps.
+    def train(self, stream: np.ndarray, n_passes: int) -> np.ndarray:
+        """Make shuffled passes of STEPS_PER_PASS equal batches; return how often each row is used.
 
-        The weights of single symbols move only in the steps that use them, and so have no momentum.
+        The shared layers follow Adam. The other rows move only in the steps that use them, at a
+        rate that falls with their number of uses. All rates fall to 0 at the last step.
         """
-        if not len(places):
-            return
-        random = np.random.default_rng(0)
-        steps_per_pass = math.ceil(len(places) / _BATCH)
-        n_passes = math.ceil(_MIN_STEPS / steps_per_pass)
-        passes = (_batches(stream, self._shuffled(stream, places, random)) for _ in range(n_passes))
-
-        mean, squares = np.zeros(self._members_at, np.float32), np.zeros_like(self.weights)
-        for step, batch in enumerate(batch for one_pass in passes for batch in one_pass):
-            rate = _LEARNING_RATE * (1 - step / (n_passes * steps_per_pass))
-            rate *= math.sqrt(1 - _MEMORY ** (step + 1))
-            (shared, gradient), *own = self.gradient(stream, batch)
-            mean += (1 - _MOMENTUM) * (gradient - mean)
-            unbiased = mean / (1 - _MOMENTUM ** (step + 1))
-            self.weights[shared] -= rate * unbiased / _track_scale(squares, shared, gradient)
-            for used, gradient in own:
-                self.weights[used] -= rate * gradient / _track_scale(squares, used, gradient)
-
-    def gradient(self, stream: np.ndarray, batch: np.ndarray) -> list[Slope]:
-        """The gradient of the summed negative log probability of a batch sorted by symbol.
-
-        First come the layers that all symbols share, then only those weights that the batch uses.
+        random, places, uses = np.random.default_rng(0), self.places(stream), self._uses(stream)
+        rates = np.append(_ROW_RATE / np.sqrt(uses + _ROW_DAMPING), 0).astype(np.float32)
+        node_rates, _, group_rates = np.split(rates, self._kinds)
+        mean, squares = np.zeros_like(self.shared), np.zeros_like(self.shared)
+        n_steps = n_passes * STEPS_PER_PASS
+        for step in range(n_steps):
+            if not step % STEPS_PER_PASS:
+                random.shuffle(places)
+                batches = iter(np.array_split(places, STEPS_PER_PASS))
+            if not len(batch := next(batches)):
+                continue
+            at_shared, (as_targets, as_neighbours, *at_gates) = self.gradient(stream, batch)
+            cooling = 1 - step / n_steps
+            mean += (1 - _MOMENTUM) * (at_shared - mean)
+            squares += (1 - _MEMORY) * (at_shared**2 - squares)
+            unbias = math.sqrt(1 - _MEMORY ** (step + 1)) / (1 - _MOMENTUM ** (step + 1))
+            self.shared -= _SHARED_RATE * cooling * unbias * mean / (np.sqrt(squares) + 1e-6)
+            as_targets.descend(cooling * group_rates[as_targets.rows])
+            as_neighbours.descend(cooling * group_rates[as_neighbours.rows // GROUP])
+            for slopes in at_gates:
+                slopes.descend(cooling * node_rates[slopes.rows])
+        return uses
+
+    def gradient(self, stream: np.ndarray, batch: np.ndarray) -> tuple[np.ndarray, list[Slopes]]:
+        """The gradient of the summed negative log probability of some places of the stream.
+
+        It comes for `shared`, and then for the targets' vectors, the neighbours' and the gates.
         """
-        symbols = stream[batch]
+        batch, groups, members = _by_address(stream, batch)
         context, inputs, hidden = self._forward(stream, batch)
-        at_groups, at_hidden = _softmax_slopes(self.to_group, hidden, self.group_of[symbols])
-        own = []
-        for rows, first, end in self._by_group(symbols):
-            layer = self.to_member[first:end]
-            at_members, at_rows = _softmax_slopes(layer, hidden[rows], symbols[rows] - first)
-            at_hidden[rows] += at_rows
-            start = self._members_at + first * (_HIDDEN + 1)
-            own.append((slice(start, start + layer.size), at_members.ravel()))
-        at_hidden = (at_hidden * (hidden > 0))[:, :-1]
-        shared = np.concatenate([(at_hidden.T @ inputs).ravel(), at_groups.ravel()])
-
-        seen, codes = np.unique(context.ravel() % len(self.embeddings), return_inverse=True)
-        at_seen = np.zeros((len(seen), _EMBEDDING), np.float32)
-        # Seen as complex numbers, two coordinates are scattered at a time.
-        at_inputs = (at_hidden @ self.mixer).reshape(-1, _EMBEDDING).view(np.complex64)
-        for totals, values in zip(at_seen.view(np.complex64).T, at_inputs.T, strict=True):
-            np.add.at(totals, codes, values)
-        starts = self._embeddings_at + seen.astype(np.intp) * _EMBEDDING
-        own.append(((starts[:, None] + np.arange(_EMBEDDING)).ravel(), at_seen.ravel()))
-        return [(slice(0, self._members_at), shared), *own]
+        at_shared = np.zeros_like(self.shared)
+        at_mixer, at_to_query, at_to_choice = _layers(at_shared)
+
+        query = hidden @ self._to_query
+        vectors, odds = self._within_groups(groups, query)
+        errors = _errors(odds, members)
+        at_members = errors @ _EACH_MEMBER
+        at_query = np.multiply(vectors, at_members, out=vectors) @ _EACH_COORDINATE.T
+        at_to_query[:], at_hidden = hidden.T @ at_query, at_query @ self._to_query.T
+        at_members *= query @ _EACH_COORDINATE
+
+        at_gates = []
+        for level, rows, nodes, choices in self._decisions(groups):
+            gates, gated, odds = self._at_nodes(level, nodes, hidden[rows])
+            errors = _errors(odds, choices)
+            at_to_choice[level], at_gated = gated.T @ errors, errors @ self._to_choice[level].T
+            at_hidden[rows] += np.multiply(at_gated, gates, out=gates)
+            at_gated *= hidden[rows]
+            starts = run_starts(nodes)
+            at_gates.append(Slopes(self.gates, nodes[starts], np.add.reduceat(at_gated, starts)))
+
+        at_hidden *= 1 - hidden * hidden
+        at_mixer[:] = inputs.T @ at_hidden
+        at_inputs = (at_hidden @ self._mixer.T).reshape(-1, _VECTOR)
+        as_neighbours = Slopes(self.vectors, context.ravel(), at_inputs)
+        return at_shared, [Slopes(self.vectors, groups, at_members), as_neighbours, *at_gates]
+
+    def _uses(self, stream: np.ndarray) -> np.ndarray:
+        uses = np.zeros(len(self.row_ids), np.int64)
+        of_nodes, of_shared, of_groups = np.split(uses, self._kinds)
+        of_groups[:] = np.bincount(stream // GROUP)[:-1]
+        of_shared[:] = of_groups.sum()
+        for nodes, first in zip(self._nodes, self._first_at_level, strict=True):
+            np.add.at(of_nodes, nodes[first:], of_groups[first:])
+        return uses
 
     def _forward(self, stream: np.ndarray, batch: np.ndarray) -> tuple:
-        """The neighbouring symbols, their embeddings and the hidden layer."""
-        context = stream[batch[:, None] + _NEIGHBOURS]
-        inputs = self.embeddings.take(context, axis=0).reshape(len(batch), -1)
-        hidden = np.ones((len(batch), _HIDDEN + 1), np.float32)
-        np.maximum(inputs @ self.mixer.T, 0, out=hidden[:, :-1])
-        return context, inputs, hidden
-
-    def _by_group(self, symbols: np.ndarray) -> Iterator[tuple[slice, int, int]]:
-        """For each group among the sorted symbols, their rows and the group's bounds."""
-        for group, (start, stop) in enumerate(
-            pairwise(np.searchsorted(symbols, self.group_bounds).tolist())
-        ):
-            if start < stop:
-                yield slice(start, stop), *self.group_bounds[group : group + 2].tolist()
-
-    def _shuffled(
-        self, stream: np.ndarray, places: np.ndarray, random: np.random.Generator
-    ) -> np.ndarray:
-        """All places in shuffled runs of one group, whose weights are then read once per run.
-
-        The runs grow with the symbols, since each step would otherwise go through all weights.
-        """
-        places = random.permutation(places)
-        run = math.ceil(len(self.group_of) / _BATCH)
-        if run == 1:
-            return places
-        places = places[np.argsort(self.group_of[stream[places]], kind="stable")]
-        starts = random.permutation(np.arange(0, len(places), run))
-        return places[ranges(starts, np.minimum(run, len(places) - starts))]
-
-
-def _group_bounds(counts: np.ndarray) -> np.ndarray:
-    """Groups whose roots of the frequencies sum to about 1, which needs the fewest logits."""
-    roots = np.sqrt(counts / counts.sum())
-    return np.append(run_starts(np.floor(np.cumsum(roots) - roots)), len(counts))
-
-
-def _batches(stream: np.ndarray, places: np.ndarray) -> Iterator[np.ndarray]:
-    """The places in batches, each sorted by its symbols."""
-    for start in range(0, len(places), _BATCH):
-        batch = places[start : start + _BATCH]
-        yield batch[np.argsort(stream[batch], kind="stable")]
-
-
-def _track_scale(squares: np.ndarray, used: slice | np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    """Bring the running `squares` of the gradient up to date, and return the step's divisor."""
-    squares[used] = square = _MEMORY * squares[used] + (1 - _MEMORY) * gradient * gradient
-    return np.sqrt(square) + 0.1
-
-
-def _logits(layer: np.ndarray, hidden: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Blocks of rows that fit the cache, and their logits less the largest of each row."""
-    n_rows = math.ceil(_LOGITS_IN_CACHE / len(layer))
-    for start in range(0, len(hidden), n_rows):
-        rows = slice(start, start + n_rows)
-        logits = hidden[rows] @ layer.T
-        logits -= logits.max(axis=1, keepdims=True)
-        yield rows, logits
-
-
-def _log_softmax_at(layer: np.ndarray, hidden: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The log probability of the `chosen` output of each row."""
-    found = np.empty(len(hidden), np.float32)
-    for rows, logits in _logits(layer, hidden):
-        found[rows] = logits[np.arange(len(logits)), chosen[rows]]
-        found[rows] -= np.log(np.exp(logits, out=logits).sum(axis=1))
-    return found
-
-
-def _softmax_slopes(
-    layer: np.ndarray, hidden: np.ndarray, chosen: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The gradients of the negative sum of `_log_softmax_at`, at `layer` and at `hidden`."""
-    at_layer, at_hidden = np.zeros_like(layer), np.empty_like(hidden)
-    for rows, logits in _logits(layer, hidden):
-        errors = np.exp(logits, out=logits)
-        totals = errors.sum(axis=1, keepdims=True)
-        errors[np.arange(len(errors)), chosen[rows]] -= totals[:, 0]
-        at_layer += errors.T @ (hidden[rows] / totals)
-        at_hidden[rows] = errors @ layer / totals
-    return at_layer, at_hidden
+        """The neighbours' addresses, their vectors and the hidden layer."""
+        context = stream.take(batch + _NEIGHBOURS[:, None]).T.astype(np.intp, order="C")
+        inputs = self.vectors.take(context, axis=0).reshape(len(batch), -1)
+        hidden = inputs @ self._mixer
+        return context, inputs, np.tanh(hidden, out=hidden)
+
+    def _within_groups(self, groups: np.ndarray, query: np.ndarray) -> tuple:
+        """The vectors of each example's group, and the odds of its members."""
+        vectors = self._by_group.take(groups, axis=0)
+        products = query @ _EACH_COORDINATE
+        products *= vectors
+        return vectors, _odds(products @ _EACH_MEMBER.T, self._group_priors.take(groups, axis=0))
+
+    def _at_nodes(self, level: int, nodes: np.ndarray, hidden: np.ndarray) -> tuple:
+        """The gate of each example's node, the gated hidden layer, and the odds of the choices."""
+        gates, priors = self.gates.take(nodes, axis=0), self._node_priors.take(nodes, axis=0)
+        gated = hidden * gates
+        return gates, gated, _odds(gated @ self._to_choice[level], priors)
+
+    def _decisions(self, groups: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
+        """Per level, which of the sorted examples get that deep, and their nodes and choices."""
+        for level, first in enumerate(np.searchsorted(groups, self._first_at_level).tolist()):
+            if len(own := groups[first:]):
+                yield level, slice(first, None), self._nodes[level][own], self._choices[level][own]
+
+
+def _layers(shared: np.ndarray) -> list[np.ndarray]:
+    parts = np.split(shared, _SHARED_ENDS)[:-1]
+    return [part.reshape(shape) for part, shape in zip(parts, _SHARED_SHAPES, strict=True)]
+
+
+def _by_address(stream: np.ndarray, batch: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The places in order of their addresses, with each one's group and its place in that."""
+    keys = np.sort(stream.take(batch).astype(np.int64) << 32 | batch)
+    return keys & 0xFFFFFFFF, (keys >> 32) // GROUP, keys >> 32 & GROUP - 1
+
+
+def _odds(logits: np.ndarray, priors: np.ndarray) -> np.ndarray:
+    """A softmax before its division. Clipping spares the search for each row's largest logit."""
+    logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    logits += priors
+    return np.exp(logits, out=logits)
+
+
+def _totals(odds: np.ndarray) -> np.ndarray:
+    return odds @ np.ones(odds.shape[1], np.float32)
+
+
+def _log_share(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    return np.log(odds[np.arange(len(odds)), chosen]) - np.log(_totals(odds))
+
+
+def _errors(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The gradient of the negative `_log_share` at the logits, in the place of the odds."""
+    odds *= 1 / _totals(odds)[:, None]
+    odds[np.arange(len(odds)), chosen] -= 1
+    return odds

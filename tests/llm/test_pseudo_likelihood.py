@@ -1,21 +1,32 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from aquagrade.llm import pseudo_likelihood as scoring
+from aquagrade.llm import window_network
 from aquagrade.llm.jobs import pseudo_likelihood
-from aquagrade.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model, with_tokens
-from aquagrade.llm.window_network import BOUNDARY, WindowNetwork
+from aquagrade.llm.pseudo_likelihood import (
+    MaskedModel,
+    score_pseudo_likelihood,
+    shard_corpus,
+    tokens_of,
+    train_masked_model,
+)
+from aquagrade.llm.weight_tables import average_copies, pack_rows, unpack_rows
+from aquagrade.llm.window_network import FAN, GROUP, WindowNetwork, choices_made, untrained_rows
 from tests.comparing import lookup, rows_of
 from tests.llm.corpus import AWKWARD_TEXTS, doc, is_held_out, numbered, table, words_of
 
-N_SYMBOLS = 5000
+N_SYMBOLS = 5003
 COMMON_TEXTS = [" ".join(f"b{k}y" for k in range(700))] * 20
 
 
-def tokenized(session, rows, clashing=()):
-    return with_tokens(table(session, rows, clashing))
+def sharded(session, rows, clashing=()):
+    return shard_corpus(table(session, rows, clashing))
 
 
 def patterned(draw: random.Random, n_phrases: int = 30) -> str:
@@ -23,60 +34,152 @@ def patterned(draw: random.Random, n_phrases: int = 30) -> str:
     return " ".join(f"open{k} shut{k} and then" for k in draw.choices(range(20), k=n_phrases))
 
 
+def all_rows(weights) -> tuple[np.ndarray, np.ndarray]:
+    return unpack_rows(weights.toArrow().sort_by("row").combine_chunks().to_batches()[0])
+
+
 @pytest.fixture(scope="module")
-def corpus(session):
+def patterned_docs(session):
     draw = random.Random(0)
     texts = [*(patterned(draw) for _ in range(200)), None, ""]
-    return tokenized(session, numbered(texts), ["turn"])
+    return table(session, numbered(texts), ["turn"])
+
+
+@pytest.fixture(scope="module")
+def model(patterned_docs):
+    return train_masked_model(shard_corpus(patterned_docs, shard_bytes=11_000))
 
 
 @pytest.fixture(scope="module")
-def model(corpus):
-    return train_masked_model(corpus, shard_tokens=2000)
-
-
-@pytest.fixture
-def network() -> WindowNetwork:
-    sized = WindowNetwork.from_frequencies(100_000 // np.arange(1, N_SYMBOLS + 1))
-    sized.weights[:] = np.random.default_rng(0).normal(0, 0.3, len(sized.weights))
-    return sized
-
-
-def test_the_masked_symbol_is_hidden_and_its_probabilities_sum_to_one(network):
-    windows = np.tile(np.int16([BOUNDARY, 7, 0, 900, 33]), (N_SYMBOLS, 1))
-    windows[:, 2] = range(N_SYMBOLS)
-    predicted = network.log_probabilities(windows.ravel(), np.arange(N_SYMBOLS) * 5 + 2)
-    assert np.exp(predicted).sum() == pytest.approx(1, abs=1e-4)
-
-
-def test_the_gradient_matches_finite_differences(network):
-    draw = np.random.default_rng(1)
-    stream = draw.integers(0, N_SYMBOLS, 44).astype(np.int16)
-    batch = 2 + np.argsort(stream[2:-2])
-    bounds = network.group_bounds
-    gradient = WindowNetwork(bounds)
-    for used, values in network.gradient(stream, batch):
-        gradient.weights[used] += values
-    for layer in ("embeddings", "mixer", "to_group", "to_member"):
-        slope, step = getattr(gradient, layer), WindowNetwork(bounds)
-        getattr(step, layer)[:] = 0.003 * slope / np.linalg.norm(slope)
-        below, above = (
-            WindowNetwork(bounds, weights).log_probabilities(stream, batch).sum(dtype=float)
-            for weights in (network.weights - step.weights, network.weights + step.weights)
-        )
-        assert (below - above) / 0.006 == pytest.approx(np.linalg.norm(slope), rel=0.02)
+def prose_model(session, supplied_docs):
+    known = [row for key, row in supplied_docs.items() if not is_held_out(key)]
+    return train_masked_model(sharded(session, known))
+
+
+def untrained(noise: float) -> WindowNetwork:
+    row_ids, made = choices_made(np.arange(N_SYMBOLS), 100_000 // np.arange(1, N_SYMBOLS + 1))
+    rows = untrained_rows(row_ids, made)
+    rows += np.random.default_rng(0).normal(0, noise, rows.shape)
+    return WindowNetwork(row_ids, rows)
+
+
+def scorer_by_hand(model: MaskedModel, counts: Counter):
+    """A function that sums a text's log probabilities word by word, in double precision."""
+    row_ids, weights = all_rows(model.weights)
+    rows = dict(zip(row_ids.tolist(), weights.astype(float), strict=True))
+    root = window_network._ROOT_ROW
+    shared = np.concatenate([rows[row] for row in range(root + 1, 0)])
+    mixer, to_query, to_choice = window_network._layers(shared)
+    own_symbols = lookup(model.vocabulary.words, "token", "symbol")
+    in_shape = Counter()
+    for token, n in zip(tokens_of(pa.array(counts)).tolist(), counts.values(), strict=True):
+        in_shape[token % 512] += n * (n < 20)
+
+    def symbol_and_share(word: str) -> tuple[int, float]:
+        (token,) = tokens_of(pa.array([word])).tolist()
+        if counts[word] >= 20:
+            return own_symbols[token], 1.0
+        shape = token % 512
+        return model.vocabulary.shape_symbols[shape], (counts[word] or 0.01) / (in_shape[shape] + 1)
+
+    def vectors_of(symbol: int) -> np.ndarray:
+        return rows[symbol // GROUP][:-GROUP].reshape(GROUP, -1)
+
+    def softmax(logits: np.ndarray) -> np.ndarray:
+        return np.exp(logits) / np.exp(logits).sum()
+
+    def score(text: str) -> float:
+        words, total = [symbol_and_share(word) for word in words_of(text)], 0.0
+        ends = [np.full(to_query.shape[1], 0.5)] * 2
+        vectors = [*ends, *(vectors_of(symbol)[symbol % GROUP] for symbol, _ in words), *ends]
+        for at, (symbol, chance) in enumerate(words):
+            hidden = np.tanh(np.hstack([vectors[at + step] for step in (0, 1, 3, 4)]) @ mixer)
+            logits = vectors_of(symbol) @ (hidden @ to_query) + rows[symbol // GROUP][-GROUP:]
+            chance *= softmax(logits)[symbol % GROUP]
+            path = [divmod(symbol // GROUP, FAN)]
+            while node := path[0][0]:
+                path.insert(0, ((node - 1) // FAN, FAN + (node - 1) % FAN))
+            for layer, (node, choice) in zip(to_choice, path, strict=False):
+                gate, priors = rows[root - node][: len(hidden)], rows[root - node][-2 * FAN :]
+                chance *= softmax(hidden * gate @ layer + priors)[choice]
+            total += math.log(chance)
+        return total
+
+    return score
+
+
+def test_the_masked_symbol_is_hidden_and_its_probabilities_sum_to_one():
+    network = untrained(noise=0.3)
+    windows = np.tile([7, 0, 900, 33], (N_SYMBOLS, 1))
+    windows[:, 1] = range(N_SYMBOLS)
+    predicted = network.log_probabilities(network.lay_out(windows.ravel(), np.full(N_SYMBOLS, 4)))
+    assert np.exp(predicted[1::4]).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_without_its_shared_layers_the_network_predicts_by_frequency():
+    network, counts = untrained(noise=0), 100_000 // np.arange(1, N_SYMBOLS + 1)
+    network.shared[:] = 0
+    predicted = network.log_probabilities(network.lay_out(np.arange(N_SYMBOLS), [N_SYMBOLS]))
+    assert np.allclose(predicted, np.log(counts / counts.sum()), atol=1e-4)
+
+
+def test_the_gradient_matches_finite_differences():
+    network = untrained(noise=0.3)
+    stream = network.lay_out(np.random.default_rng(1).integers(0, N_SYMBOLS, 44), [20, 24])
+    layers = (network.shared, network.vectors, network.gates)
+    before = [layer.copy() for layer in layers]
+    at_shared, sparse_parts = network.gradient(stream, network.places(stream))
+    network.shared -= at_shared
+    for slopes in sparse_parts:
+        slopes.descend(np.ones(len(slopes.rows), np.float32))
+    gradient = [old - layer for old, layer in zip(before, layers, strict=True)]
+
+    def loss_after(moved: int, distance: float) -> float:
+        for layer, old in zip(layers, before, strict=True):
+            layer[:] = old
+        layers[moved][:] += distance * gradient[moved] / np.linalg.norm(gradient[moved])
+        return -network.log_probabilities(stream).sum(dtype=float)
+
+    for moved, slope in enumerate(gradient):
+        rise = loss_after(moved, 0.003) - loss_after(moved, -0.003)
+        assert rise / 0.006 == pytest.approx(np.linalg.norm(slope), rel=0.02)
+
+
+def test_copies_of_a_row_are_averaged_across_batches(session):
+    row_ids = np.array([5] * 25_000 + [-3, 8, 8])
+    values, shares = np.random.default_rng(0).random((2, len(row_ids)))
+    copies = session.createDataFrame(pa.table(pack_rows(row_ids, values[:, None], shares)))
+    ids, means = all_rows(average_copies(copies))
+    expected = [np.average(values[row_ids == row], weights=shares[row_ids == row]) for row in ids]
+    assert (ids.tolist(), means[:, 0].tolist()) == ([-3, 5, 8], pytest.approx(expected))
+
+
+def test_sums_equal_those_made_word_by_word(session, prose_model, supplied_docs):
+    known = (row["text"] for key, row in supplied_docs.items() if not is_held_out(key))
+    score = scorer_by_hand(prose_model, Counter(word for text in known for word in words_of(text)))
+    texts = [*AWKWARD_TEXTS, *(row["text"] for row in list(supplied_docs.values())[:25])]
+    scored = score_pseudo_likelihood(sharded(session, numbered(texts)), prose_model)
+    expected = dict(enumerate(map(score, texts)))
+    assert lookup(scored, "doc_id", "log_probability") == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_task_is_handed_only_the_weights_of_its_own_words(session, prose_model):
+    corpus = sharded(session, numbered(["the and of"]))
+    lexicons = scoring._lexicons(corpus, prose_model.vocabulary)
+    handed = scoring._gather(corpus, lexicons, prose_model.weights, corpus.shards)
+    assert handed.where("row >= 0").count() <= 3
+    assert prose_model.weights.where("row >= 0").count() > 50
 
 
 def test_the_words_of_each_symbol_share_all_its_probability(session):
     """Unseen words have one occurrence between them, of which each is credited a hundredth."""
     texts = ["a1z a2z a2z", "a3z a3z a3z", *COMMON_TEXTS]
-    model = train_masked_model(tokenized(session, numbered(texts)))
-    docs = tokenized(session, numbered(["a1z", "a2z", "a3z", "a4z"]))
-    scores = lookup(score_pseudo_likelihood(docs, model), "doc_id", "log_probability")
-    symbol = len(model.vocabulary) + model.shape_totals.tolist().index(1 + 2 + 3 + 1)
-    alone = np.array([BOUNDARY, BOUNDARY, symbol, BOUNDARY, BOUNDARY])
-    network = WindowNetwork(model.group_bounds, model.weights)
-    of_shape = network.log_probabilities(alone, np.array([2]))[0]
+    model = train_masked_model(sharded(session, numbered(texts)))
+    corpus = sharded(session, numbered(["a1z", "a2z", "a3z", "a4z"]))
+    scores = lookup(score_pseudo_likelihood(corpus, model), "doc_id", "log_probability")
+    symbol = model.vocabulary.shape_symbols[model.vocabulary.shape_totals == 1 + 2 + 3 + 1]
+    network = WindowNetwork(*all_rows(model.weights))
+    (of_shape,) = network.log_probabilities(network.lay_out(symbol, [1]))
     shares = np.exp([scores[n] - of_shape for n in range(4)])
     assert shares @ [1, 1, 1, 100] == pytest.approx(1, abs=1e-4)
 
@@ -84,8 +187,8 @@ def test_the_words_of_each_symbol_share_all_its_probability(session):
 def test_many_words_of_one_shape_keep_their_own_counts(session):
     counts = {f"a{k}z": 1 + k % 3 for k in range(6000)}
     texts = [*(word for word, n in counts.items() for _ in range(n)), *COMMON_TEXTS]
-    docs = tokenized(session, [doc(None, text) for text in texts])
-    scored = rows_of(score_pseudo_likelihood(docs, train_masked_model(docs)))
+    corpus = sharded(session, [doc(None, text) for text in texts])
+    scored = rows_of(score_pseudo_likelihood(corpus, train_masked_model(corpus)))
     assert len(scored) == len(texts)
     alone = [row for row in scored if row["text"] in counts]
     assert np.ptp([row["log_probability"] - math.log(counts[row["text"]]) for row in alone]) < 1e-4
@@ -96,11 +199,11 @@ def test_thousands_of_words_of_one_shape_are_told_apart_by_their_neighbours(sess
     pairs = [f"a{k}z b{k}y" for k in range(n_pairs)]
     # Made up for the test: each second word is exchanged for one of the same shape and count.
     exchanged = [f"a{k}z b{(k + 1) % n_pairs}y" for k in range(n_pairs)]
-    model = train_masked_model(tokenized(session, numbered(pairs * 20 + ["seldom"] * 19)))
-    scored = score_pseudo_likelihood(tokenized(session, numbered(pairs + exchanged)), model)
+    model = train_masked_model(sharded(session, numbered(pairs * 20 + ["seldom"] * 19)))
+    scored = score_pseudo_likelihood(sharded(session, numbered(pairs + exchanged)), model)
     scores = lookup(scored, "doc_id", "log_probability")
     assert np.mean([scores[k] > scores[n_pairs + k] + 1 for k in range(n_pairs)]) > 0.95
-    assert len(model.vocabulary) == 2 * n_pairs
+    assert model.vocabulary.words.where("symbol IS NOT NULL").count() == 2 * n_pairs
 
 
 def test_held_out_text_is_predicted_from_both_sides(session, model):
@@ -108,22 +211,23 @@ def test_held_out_text_is_predicted_from_both_sides(session, model):
     draw = random.Random(1)
     words = patterned(draw).split()
     texts = [" ".join(words), " ".join(draw.sample(words, len(words))), "wholly unseen words"]
-    scored = score_pseudo_likelihood(tokenized(session, numbered(texts)), model)
+    scored = score_pseudo_likelihood(sharded(session, numbered(texts)), model)
     perplexity = lookup(scored, "doc_id", "pseudo_perplexity")
     assert perplexity[0] < 1.3
     assert 20 < perplexity[1] < perplexity[2] < math.inf
 
 
-def test_training_does_not_depend_on_the_partitions(corpus, model):
-    again = train_masked_model(corpus.repartition(7), shard_tokens=2000)
-    assert np.allclose(again.weights, model.weights, atol=1e-3)
+def test_training_does_not_depend_on_the_partitions(patterned_docs, model):
+    again = train_masked_model(shard_corpus(patterned_docs.repartition(7), shard_bytes=11_000))
+    assert len(again.corpus.shards) > 1 + 8
+    assert np.allclose(all_rows(again.weights)[1], all_rows(model.weights)[1], atol=1e-3)
 
 
-def test_odd_rows_and_a_very_long_text(session, model):
+def test_odd_rows_and_a_very_long_text_are_learned_and_scored(session):
     texts = [*AWKWARD_TEXTS, patterned(random.Random(2), 150_000)]
     rows = [*numbered(texts), *[doc(None, "one", None, None)] * 2]
-    docs = tokenized(session, rows, ["n_tokens", "tokens"])
-    scored = rows_of(score_pseudo_likelihood(docs, model))
+    corpus = sharded(session, rows, ["n_tokens", "shard", "row", "text_hash"])
+    scored = rows_of(score_pseudo_likelihood(corpus, train_masked_model(corpus)))
     assert len(scored) == len(rows)
     assert len({round(row["log_probability"], 3) for row in scored if row["text"] == "one"}) == 1
     for row in scored:
@@ -131,14 +235,15 @@ def test_odd_rows_and_a_very_long_text(session, model):
         if row["n_tokens"]:
             mean = row["log_probability"] / row["n_tokens"]
             assert 1 < row["pseudo_perplexity"] == pytest.approx(math.exp(-mean))
+            assert (row["pseudo_perplexity"] < 1.3) == (row["text"] == texts[-1])
         else:
             assert (row["log_probability"], row["pseudo_perplexity"]) == (0, None)
 
 
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_no_words_to_learn_from(session, texts):
-    docs = tokenized(session, numbered(texts))
-    scored = score_pseudo_likelihood(docs, train_masked_model(docs))
+    corpus = sharded(session, numbered(texts))
+    scored = score_pseudo_likelihood(corpus, train_masked_model(corpus))
     assert [row["n_tokens"] for row in rows_of(scored)] == [0] * len(texts)
 
 
@@ -147,13 +252,11 @@ def test_every_supplied_document_is_scored_whole(session, supplied, supplied_doc
     assert n_tokens == {key: len(words_of(row["text"])) for key, row in supplied_docs.items()}
 
 
-def test_held_out_prose_is_likelier_than_its_shuffled_words(session, supplied_docs):
+def test_held_out_prose_is_likelier_than_its_shuffled_words(session, supplied_docs, prose_model):
     draw = random.Random(3)
-    known = [row for key, row in supplied_docs.items() if not is_held_out(key)]
     unseen = [words_of(row["text"]) for key, row in supplied_docs.items() if is_held_out(key)]
     unseen = [words for words in unseen if len(words) >= 20]
     orders = [own for words in unseen for own in (words, draw.sample(words, len(words)))]
-    model = train_masked_model(tokenized(session, known))
-    scored = score_pseudo_likelihood(tokenized(session, numbered(map(" ".join, orders))), model)
-    scores = lookup(scored, "doc_id", "log_probability")
+    corpus = sharded(session, numbered(map(" ".join, orders)))
+    scores = lookup(score_pseudo_likelihood(corpus, prose_model), "doc_id", "log_probability")
     assert np.mean([scores[n] > scores[n + 1] for n in range(0, len(orders), 2)]) > 0.95
