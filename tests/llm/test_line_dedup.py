@@ -4,12 +4,14 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from aquagrade.llm import line_dedup, line_index
+from aquagrade.llm import line_dedup
 from aquagrade.llm.jobs import deduplicated_lines
 from aquagrade.llm.line_dedup import drop_similar_lines
 from tests.comparing import assert_same_rows, lookup, rows_of
 from tests.llm.corpus import AWKWARD_TEXTS, doc, edited, numbered, prose, table, words_of
 
+pytestmark = pytest.mark.usefixtures("python_is_refused")
+
 
 def shortened_by_hand(texts: dict[int, str | None], percent: int = 75) -> dict[int, str | None]:
     """Hold each line against all earlier ones, with overlaps counted over all of its words."""
@@ -29,12 +31,8 @@ def shortened_by_hand(texts: dict[int, str | None], percent: int = 75) -> dict[i
     return {key: text and "\n".join(filter(stays, text.split("\n"))) for key, text in in_order}
 
 
-@pytest.mark.parametrize(
-    ("percent", "n_waves", "bucket_postings"),
-    [(75, 3, 100_000), (75, 2, 8), (50, 1, 100_000), (100, 1, 100_000)],
-)
-def test_removal_equals_brute_force(session, monkeypatch, percent, n_waves, bucket_postings):
-    monkeypatch.setattr(line_index, "BUCKET_POSTINGS", bucket_postings)
+@pytest.mark.parametrize(("percent", "n_waves"), [(75, 3), (75, 2), (50, 1), (100, 1)])
+def test_removal_equals_brute_force(session, percent, n_waves):
     draw, lines = random.Random(percent), ["", " ", "a b c", "c\tb a a\r", "a b c d", "A B C"]
     for n_words in (2, 4, 7, 12, 30, 70, 140, 220, 500):
         base = prose(draw, n_words)

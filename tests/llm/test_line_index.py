@@ -1,46 +1,58 @@
 import random
+from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame
 
-from aquagrade.llm import line_index, line_tokens
-from aquagrade.llm.line_tokens import from_binary, to_binary
+from aquagrade.llm.frames import store
+from aquagrade.llm.line_index import candidate_pairs
+from aquagrade.llm.line_tokens import describe_lines
+from aquagrade.operators.relational import derive
+from tests.comparing import rows_of
+from tests.llm.corpus import numbered, table, words_of
 
 
-def test_runs_of_values_survive_packing_and_slicing():
-    packed = to_binary(np.arange(6, dtype=np.uint32), np.array([1, 0, 3, 2]))
-    values, lengths = from_binary(packed[1:3], np.uint32)
-    assert (values.tolist(), lengths.tolist()) == ([1, 2, 3], [0, 3])
+def described(session, texts: list[str], percent: int = 75) -> DataFrame:
+    lines = describe_lines(derive(table(session, numbered(texts)), variant="0L"), percent)
+    return store(derive(lines, line_id="doc_id", settled="false"))
 
 
-def test_words_have_equal_hashes_exactly_when_they_have_equal_bytes():
+@pytest.fixture
+def eager_session(session):
+    """A session in which adaptive execution splits even tiny partitions that stand out."""
+    own = session.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    own.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    own.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    return own
+
+
+def test_lines_have_equal_hashes_exactly_when_they_have_equal_sets_of_words(session):
     draw = random.Random(1)
-    # Made-up bytes from a tiny alphabet, so that many words differ in one byte or in length only.
-    noise = bytes(draw.choices(b"a\0\xff \t\n\x0b\x0c\r", [40, 10, 2, 1, 1, 1, 1, 1, 1], k=200_000))
-    texts = [noise, b"", b"12345678abcdefgh abcdefgh12345678", b"x" * 100_000, b"x" * 100_001]
-    hashes, _ = line_tokens._hash_words(line_tokens._joined(pa.array(texts))[0])
-    words = [word for text in texts for word in text.split()]
-    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
-
-
-def test_words_are_ordered_by_level_and_then_by_their_whole_hash():
-    levels = np.zeros(line_tokens._N_COUNTERS, np.uint8)
-    levels[1] = 5
-    hashes = np.array([3, 1, 2, 3, 2, 1, 1], np.uint64)
-    words, starts = line_tokens._rarest_first(hashes, np.array([5, 2]), levels)
-    assert (words.tolist(), starts.tolist()) == ([2, 3, 1, 1], [0, 3])
-
-
-def test_a_hot_list_is_split_and_each_open_line_still_meets_all_others():
-    postings = np.zeros(1200, line_index._POSTING)
-    postings["line_id"] = np.arange(1200)
-    postings["settled"] = postings["line_id"] >= 300
-    cells = line_index._deal_to_cells(postings, np.tile([7, 3, 12], (1200, 1)))
-    assert cells["key"].to_pylist() == list(range(7, 7 + 3 * 12))
-
-    meetings = np.zeros((1200, 1200), bool)
-    for cell in range(len(cells)):
-        ids = from_binary(cells["records"][cell : cell + 1], line_index._POSTING)[0]["line_id"]
-        assert len(set(ids)) == len(ids) < 250
-        meetings[np.ix_(ids, ids)] = True
-    assert meetings[:300].all()
+    # Made-up text from a tiny alphabet, so that many words differ in one byte or in length only.
+    texts = ["".join(draw.choices("aaa\0ÿ \t\x0b\x0c\r", k=8)) for _ in range(5000)]
+    texts += ["12345678abcdefgh", "abcdefgh12345678", "x" * 100_000, "x" * 100_001]
+    sets = {number: frozenset(words_of(text)) for number, text in enumerate(texts)}
+    lines = rows_of(described(session, texts))
+    assert {row["doc_id"]: row["n_words"] for row in lines} == {
+        number: len(words) for number, words in sets.items() if words
+    }
+    known = {(sets[row["doc_id"]], row["high"], row["low"]) for row in lines}
+    assert [len(set(values)) for values in zip(*known, strict=True)] == [len(known)] * 3
+
+
+def test_words_are_ordered_by_rarity(session):
+    texts = ["rare", "usual", "common", "common rare usual", "usual " * 20 + "common " * 400]
+    prefixes = {row["doc_id"]: row["prefix"] for row in rows_of(described(session, texts, 1))}
+    assert prefixes[3] == prefixes[0] + prefixes[1] + prefixes[2]
+
+
+def test_a_hot_list_is_split_and_each_line_still_meets_all_others(eager_session):
+    """Any seven of eight frequent words and a rarer one make lines that are 0.75 alike or more."""
+    frequent = [f"word{number}" for number in range(8)]
+    texts = [" ".join(["hot", *own]) for own in combinations(frequent, 7)] * 40
+    lines = described(eager_session, [*texts, " ".join(frequent * 5000)])
+    pairs = candidate_pairs(lines.where(f"doc_id < {len(texts)}"), 75, 0, 1)
+    found = {(row["other_id"], row["line_id"]) for row in rows_of(pairs)}
+    assert found == set(combinations(range(len(texts)), 2))
+    assert "skew=true" in pairs._jdf.queryExecution().executedPlan().toString()
