@@ -1,7 +1,5 @@
 """A linear-chain conditional random field over hashed word features."""
 
-import math
-from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -9,10 +7,6 @@ import numpy as np
 
 from aquagrade.llm.texts import offsets_of, ranges
 
-_LEARNING_RATE = 0.1
-_TRANSITION_RATE = 1.0
-_L2_PENALTY = 0.05
-
 
 class Sequences(NamedTuple):
     """Sequences of words, with the features of each distinct word listed once.
@@ -44,6 +38,11 @@ class ChainModel(NamedTuple):
     weights: np.ndarray
     transitions: np.ndarray
 
+    @classmethod
+    def view_of(cls, by_label: np.ndarray) -> "ChainModel":
+        """The model in a matrix that has each label's weights, and then its transitions."""
+        return cls(*np.hsplit(by_label, [-len(by_label)]))
+
     def scores(self, batch: Sequences) -> np.ndarray:
         """For each running word and label, the sum of the weights of the word's features."""
         by_label = [
@@ -90,47 +89,33 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
     return Posterior((forward * backward).take(place, axis=0), passage * pairs, log_partition)
 
 
-def train_chain(
-    batches: Sequence[tuple[Sequences, np.ndarray]],
-    n_labels: int,
-    n_features: int,
-    tolerance: float,
-) -> ChainModel:
-    """Maximise the conditional likelihood of each batch's word labels with AdaGrad.
+def add_slopes(
+    model: ChainModel,
+    batch: Sequences,
+    labels: np.ndarray,
+    gradient: ChainModel,
+    curvature: ChainModel,
+) -> float:
+    """The negative log likelihood of the words' labels.
 
-    Training ends with the first pass that gains less than `tolerance` nats per word.
+    Its derivatives are added to `gradient`, and estimates of the second ones to `curvature`.
     """
-    model = ChainModel(np.zeros((n_labels, n_features), np.float32), np.zeros((n_labels, n_labels)))
-    weight_history, transition_history = (np.ones_like(part) for part in model)
-    compacted = [np.unique(batch.features, return_inverse=True) for batch, _ in batches]
-    n_words = sum(len(labels) for _, labels in batches)
-
-    last_loss = math.inf
-    while n_words:
-        loss = 0.0
-        for (batch, labels), (used, entry_of) in zip(batches, compacted, strict=True):
-            scores, words = model.scores(batch), np.arange(len(labels))
-            errors, expected, log_partition = forward_backward(
-                scores, batch.lengths, model.transitions
-            )
-            follows = np.flatnonzero(ranges(0, batch.lengths))
-            observed = np.zeros_like(model.transitions)
-            np.add.at(observed, (labels[follows - 1], labels[follows]), 1)
-            loss += log_partition - scores[words, labels].sum(dtype=float)
-            loss -= (observed * model.transitions).sum()
-
-            errors[words, labels] -= 1
-            gradient = _L2_PENALTY * model.weights[:, used]
-            for label in range(n_labels):
-                per_word = np.bincount(batch.codes, errors[:, label], batch.n_distinct)
-                gradient[label] += np.bincount(entry_of, per_word[batch.holders], len(used))
-            weight_history[:, used] += gradient**2
-            model.weights[:, used] -= _LEARNING_RATE * gradient / np.sqrt(weight_history[:, used])
-
-            gradient = expected - observed
-            transition_history += gradient**2
-            model.transitions[:] -= _TRANSITION_RATE * gradient / np.sqrt(transition_history)
-        if not last_loss - loss >= tolerance * n_words:
-            break
-        last_loss = loss
-    return model
+    scores, words = model.scores(batch), np.arange(len(labels))
+    marginals, expected, log_partition = forward_backward(scores, batch.lengths, model.transitions)
+    follows = np.flatnonzero(ranges(0, batch.lengths))
+    observed = np.zeros(model.transitions.shape)
+    np.add.at(observed, (labels[follows - 1], labels[follows]), 1)
+    gradient.transitions[:] += expected - observed
+    # A word's many features all move at once, so a transition may take far longer steps than they.
+    curvature.transitions[:] += (np.abs(expected - observed) + np.sqrt(observed)) / 10
+
+    def per_feature(per_word: np.ndarray) -> np.ndarray:
+        per_distinct = np.bincount(batch.codes, per_word, batch.n_distinct)
+        return np.bincount(batch.features, per_distinct[batch.holders], model.weights.shape[1])
+
+    for label, probability in enumerate(marginals.T):
+        errors = probability - (labels == label)
+        gradient.weights[label] += per_feature(errors)
+        curvature.weights[label] += per_feature(np.abs(errors))
+    of_labels = scores[words, labels].sum(dtype=float) + (observed * model.transitions).sum()
+    return log_partition - of_labels

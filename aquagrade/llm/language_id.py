@@ -5,9 +5,7 @@ from different documents. A word's features are its affixes, its character n-gra
 language whose lexicon lists it; the transitions learn how readily the language changes.
 """
 
-from collections import Counter
-from collections.abc import Sequence
-from itertools import batched
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquagrade.llm.crf import ChainModel, Sequences, forward_backward, train_chain
-from aquagrade.llm.frames import uniform_draw, with_fields
+from aquagrade.llm.crf import ChainModel, Sequences, forward_backward
+from aquagrade.llm.crf_training import STORED_BATCH, pack_batch, train_chain
+from aquagrade.llm.frames import store, uniform_draw, with_fields
 from aquagrade.llm.texts import (
     BLOCK_BYTES,
+    Batches,
     Words,
+    blocks,
     extend_hashes,
+    limit_batches,
     list_array,
     map_texts,
     offsets_of,
@@ -31,9 +33,12 @@ from aquagrade.llm.texts import (
     struct_array,
     valid_text,
 )
+from aquagrade.operators.relational import aggregate
+from aquagrade.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
+MAX_LEXICON_BYTES = 256 * 2**20
 
 _FEATURE_BITS = 18
 _LONGEST_NGRAM = 3
@@ -41,7 +46,7 @@ _LONGEST_AFFIX = 4
 _LEXICON_MIN_COUNT = 3
 _MEAN_RUN_WORDS = 30
 _RUNS_PER_SEQUENCE = 3
-_SEQUENCES_PER_BATCH = 64
+_BYTES_PER_TASK = 2**20
 
 
 class Lexicon(NamedTuple):
@@ -58,30 +63,32 @@ class LanguageTagger(NamedTuple):
 
 
 def train_language_tagger(
-    docs: DataFrame, sample_size: int = 2000, excerpt_chars: int = 600, tolerance: float = 1e-3
+    docs: DataFrame, sample_size: int = 2000, tolerance: float = 1e-3
 ) -> LanguageTagger:
-    """Learn from the rows that have both a text and a `lang`, until a pass gains under `tolerance`.
+    """Learn from the rows that have both a text and a `lang`, until a step gains under `tolerance`.
 
-    The fit uses a bounded sample: about `sample_size` documents, shared equally among the
-    languages, and of each an excerpt of `excerpt_chars` characters from a random place. The sample
-    depends on the rows alone, not on their order. There may be MAX_LANGUAGES languages at most.
+    The fit uses the whole texts of a bounded sample: about `sample_size` documents, shared equally
+    among the languages. The sample depends on the rows alone, not on their order, and repeated rows
+    count once. There may be MAX_LANGUAGES languages at most.
     """
     labelled = docs.where("lang IS NOT NULL AND text != ''").select("doc_id", "text", "lang")
-    sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
-    languages = sorted(sizes)
+    sizes = sizes or {UNDETERMINED: 0}
 
-    excerpts = _sample_excerpts(labelled, sizes, sample_size, excerpt_chars) if sizes else []
-    words = split_words(pa.array([text for _, text in excerpts], pa.string()))
-    labels = np.array([languages.index(lang) for lang, _ in excerpts], int)[words.owners]
-    lexicon = _build_lexicon(words, labels)
-    batches = [
-        (_describe(spliced, lexicon)[0], spliced_labels)
-        for spliced, spliced_labels in _splice(words, labels)
-    ]
-    chain = train_chain(batches, len(languages) or 1, 2**_FEATURE_BITS, tolerance)
-    return LanguageTagger(languages or [UNDETERMINED], lexicon, chain)
+    def describe(batches: Batches) -> Batches:
+        for words, labels in _labelled_words(batches):
+            spliced, labels = _splice(words, labels)
+            yield pack_batch(_describe(spliced, lexicon)[0], labels)
+
+    limit_batches(docs.sparkSession)
+    with scratch_scope():
+        sample = _draw_sample(labelled, sizes, sample_size)
+        lexicon = _build_lexicon(sample)
+        stored = store(sample.mapInArrow(describe, STORED_BATCH))
+        chain = train_chain(stored, len(sizes), 2**_FEATURE_BITS, tolerance)
+    return LanguageTagger(list(sizes), lexicon, chain)
 
 
 def tag_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
@@ -102,47 +109,57 @@ def tag_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
     return with_fields(docs, tags)
 
 
-def _sample_excerpts(
-    labelled: DataFrame, sizes: dict[str, int], sample_size: int, excerpt_chars: int
-) -> Sequence[tuple[str, str]]:
-    size_of = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))
-    turn = uniform_draw("doc_id", "text") * size_of[F.col("lang")]
-    last_start = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
-    start = F.pmod(F.hash("doc_id"), last_start + 1) + 1
-    sample = labelled.where(turn < sample_size / len(sizes)).select(
-        turn.alias("turn"), "lang", valid_text().substr(start, F.lit(excerpt_chars)).alias("text")
+def _draw_sample(labelled: DataFrame, sizes: dict[str, int], sample_size: int) -> DataFrame:
+    """Each sampled `text` with its `label`, in random order and partitions of bounded size."""
+    label = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
+    draw = uniform_draw("doc_id", "text") * F.get(F.lit(list(sizes.values())), label)
+    drawn = labelled.where(draw < sample_size / len(sizes)).select(
+        F.hash("doc_id", "text").alias("turn"), label.alias("label"), valid_text().alias("text")
     )
-    return [(lang, text) for _, lang, text in sample.orderBy("turn", "lang").take(2 * sample_size)]
+    sample = store(drawn.distinct())
+    n_tasks = (sample.selectExpr("sum(octet_length(text))").first()[0] or 0) // _BYTES_PER_TASK + 1
+    return sample.repartitionById(n_tasks, F.col("turn")).sortWithinPartitions(*sample.columns)
+
+
+def _labelled_words(batches: Batches) -> Iterator[tuple[Words, np.ndarray]]:
+    """Each block of the sample that has words, with the label of every running word."""
+    for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
+        if len((words := split_words(block["text"])).codes):
+            yield words, block["label"].to_numpy()[words.owners]
 
 
 def _spellings(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM]+", "")
 
 
-def _build_lexicon(words: Words, labels: np.ndarray) -> Lexicon:
-    running = _spellings(words.distinct).take(words.codes).to_pylist()
-    counts, totals = Counter(zip(running, labels.tolist(), strict=True)), np.bincount(labels)
-    usual = [entry for entry, count in counts.items() if entry[0] and count >= _LEXICON_MIN_COUNT]
-    listed = dict(sorted(usual, key=lambda entry: counts[entry] / totals[entry[1]]))
-    return Lexicon(pa.array(listed.keys(), pa.string()), np.fromiter(listed.values(), np.uint64))
+def _build_lexicon(sample: DataFrame) -> Lexicon:
+    def count(batches: Batches) -> Batches:
+        for words, labels in _labelled_words(batches):
+            entries, n = np.unique(words.codes.astype(int) << 32 | labels, return_counts=True)
+            spellings = _spellings(words.distinct).take(entries >> 32)
+            yield pa.record_batch({"spelling": spellings, "label": entries % 2**32, "n": n})
+
+    counts = sample.mapInArrow(count, "spelling string, label long, n long")
+    counts = store(aggregate(counts, ["spelling", "label"], n="sum(n)"))
+    totals = F.broadcast(aggregate(counts, ["label"], total="sum(n)"))
+    usual = counts.where(f"spelling != '' AND n >= {_LEXICON_MIN_COUNT}").join(totals, "label")
+    listed = store(aggregate(usual, ["spelling"], label="max_by(label, (n / total, -label))"))
+    if listed.selectExpr(f"sum(octet_length(spelling) + 12) > {MAX_LEXICON_BYTES}").first()[0]:
+        raise ValueError("the lexicon of this sample is too large; choose a smaller sample_size")
+    listed = listed.toArrow()
+    return Lexicon(listed["spelling"].combine_chunks(), listed["label"].to_numpy().view(np.uint64))
 
 
-def _splice(words: Words, labels: np.ndarray) -> list[tuple[Words, np.ndarray]]:
-    """Batches of code-switched sequences, from texts cut into random runs and shuffled."""
+def _splice(words: Words, labels: np.ndarray) -> tuple[Words, np.ndarray]:
+    """Code-switched sequences of all the words, from texts cut into random runs and shuffled."""
     random = np.random.default_rng(0)
     cuts = np.cumsum(random.random(len(labels)) < 1 / _MEAN_RUN_WORDS)
     starts = run_starts(words.owners, cuts)
-    lengths = np.diff(starts, append=len(labels))
-
-    batches = []
-    for runs in batched(random.permutation(len(starts)), _RUNS_PER_SEQUENCE * _SEQUENCES_PER_BATCH):
-        runs = np.array(runs)
-        taken = ranges(starts[runs], lengths[runs])
-        owners = np.repeat(np.arange(len(runs)) // _RUNS_PER_SEQUENCE, lengths[runs])
-        used, codes = np.unique(words.codes[taken], return_inverse=True)
-        spliced = Words(words.distinct.take(used), codes, owners, np.bincount(owners))
-        batches.append((spliced, labels[taken]))
-    return batches
+    runs = random.permutation(len(starts))
+    lengths = np.diff(starts, append=len(labels))[runs]
+    taken = ranges(starts[runs], lengths)
+    owners = np.repeat(np.arange(len(runs)) // _RUNS_PER_SEQUENCE, lengths)
+    return Words(words.distinct, words.codes[taken], owners, np.bincount(owners)), labels[taken]
 
 
 def _describe(words: Words, lexicon: Lexicon) -> tuple[Sequences, np.ndarray]:

@@ -1,14 +1,18 @@
 import random
+import unicodedata
+from functools import reduce
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from aquagrade.llm.crf import forward_backward
+from aquagrade.llm.crf import ChainModel, Sequences, forward_backward
+from aquagrade.llm.crf_training import L2_PENALTY, pack_batch, summed_objective
 from aquagrade.llm.jobs import document_languages
 from aquagrade.llm.language_id import tag_languages, train_language_tagger
 from tests.comparing import lookup, rows_of
-from tests.llm.corpus import SYLLABLES, doc, is_held_out, numbered, prose, table
+from tests.llm.corpus import SYLLABLES, doc, is_held_out, numbered, prose, table, words_of
 
 LANGUAGES = {
     "aa": SYLLABLES,
@@ -53,6 +57,79 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     assert posterior.log_partition == pytest.approx(log_partition)
 
 
+def all_labellings(scores: list[np.ndarray], transitions: np.ndarray) -> dict[tuple, float]:
+    """The probability of every way to label words that have these scores by label."""
+    paths = list(product(range(len(transitions)), repeat=len(scores)))
+    of_words = [sum(own[label] for own, label in zip(scores, path, strict=True)) for path in paths]
+    of_steps = [sum(transitions[step] for step in pairwise(path)) for path in paths]
+    weights = np.exp(np.add(of_words, of_steps, dtype=float))
+    return dict(zip(paths, weights / weights.sum(), strict=True))
+
+
+def test_the_summed_gradient_is_that_of_the_likelihood_over_all_labellings(session):
+    draw = np.random.default_rng(1)
+    features, labels = draw.integers(0, 6, (5, 4, 2)), draw.integers(0, 3, (5, 4))
+    words = np.arange(4)
+    packed = [
+        pack_batch(Sequences(np.array([4]), words, 4, words.repeat(2), own.ravel()), path)
+        for own, path in zip(features, labels, strict=True)
+    ]
+
+    def loss_by_hand(weights: np.ndarray) -> float:
+        model, loss = ChainModel.view_of(weights), L2_PENALTY * (weights**2).sum() / 2
+        for own, path in zip(features, labels, strict=True):
+            scores = [model.weights[:, of_word].sum(axis=1) for of_word in own]
+            loss -= np.log(all_labellings(scores, model.transitions)[tuple(path)])
+        return loss
+
+    weights = draw.normal(size=(3, 6 + 3))
+    stored = session.createDataFrame(pa.Table.from_batches(packed)).repartition(3)
+    loss, gradient, _ = summed_objective(stored, weights)
+    rises = [loss_by_hand(weights + nudge) for nudge in 1e-6 * np.eye(27).reshape(27, 3, 9)]
+    assert loss == pytest.approx(loss_by_hand(weights))
+    assert np.allclose(gradient.ravel(), (rises - loss_by_hand(weights)) / 1e-6, atol=1e-4)
+
+
+def test_a_score_equals_the_expected_share_of_letters_worked_out_by_hand(session, tagger):
+    listed = dict(zip(*(own.tolist() for own in tagger.lexicon), strict=True))
+
+    def features(word: str) -> list[int]:
+        kinds = [[chr(listed[word])] if word in listed else []]
+        for size in range(1, 5):
+            grams = [word[start : start + size] for start in range(len(word) - size + 1)]
+            kinds += [grams[:1], grams[-1:], grams][: 3 if size < 4 else 2]
+        parts = ([*map(ord, gram), kind, 0] for kind, own in enumerate(kinds) for gram in own)
+        return [reduce(lambda a, b: a * 0x9E3779B97F4A7C15 + b, own) % 2**64 >> 46 for own in parts]
+
+    texts = ["Kalo, 12 ei ново", "ka", "lo-ka sa ü schung ti"]
+    for row in rows_of(tag_languages(table(session, numbered(texts)), tagger)):
+        spellings = [
+            "".join(own for own in word.lower() if unicodedata.category(own)[0] in "LM")
+            for word in words_of(row["text"])
+        ]
+        scores = [tagger.chain.weights[:, features(word)].sum(axis=1) for word in spellings]
+        letters = np.zeros(len(tagger.languages))
+        for path, chance in all_labellings(scores, tagger.chain.transitions).items():
+            np.add.at(letters, list(path), [chance * len(word) for word in spellings])
+        assert row["lang_pred"] == tagger.languages[letters.argmax()]
+        assert row["score"] == pytest.approx(letters.max() / letters.sum(), abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(session, tagger):
+    undecided = tagger._replace(chain=ChainModel(*map(np.zeros_like, tagger.chain)))
+    tagged = tag_languages(table(session, numbered(["schung eiber"])), undecided)
+    assert lookup(tagged, "lang_pred", "score") == {"aa": pytest.approx(1 / 3)}
+
+
+def test_evidence_that_lies_only_deep_in_long_texts_is_learned(session):
+    draw, figures = random.Random(5), "1234567890" * 20_000
+    texts = {lang: f"{figures} {prose(draw, 80, own)} {figures}" for lang, own in LANGUAGES.items()}
+    tagger = train_language_tagger(table(session, [doc(1, texts[lang], lang) for lang in texts]))
+    unseen = [doc(2, prose(draw, 30, own), lang) for lang, own in LANGUAGES.items()]
+    tagged = tag_languages(table(session, unseen), tagger)
+    assert lookup(tagged, "lang", "lang_pred") == {lang: lang for lang in LANGUAGES}
+
+
 def test_code_switched_text_is_labelled_word_by_word(session, tagger):
     draw, parts = random.Random(2), [("aa", 20), ("bb", 50), ("cc", 6), ("aa", 12)]
     text = " ".join(prose(draw, n_words, LANGUAGES[lang]) for lang, n_words in parts)
