@@ -1,11 +1,13 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained with FTRL-Proximal.
 
-The update is that of McMahan and others (2013). Spark deals the labelled documents into shards of
-bounded size, each task trains on one shard until it converges, and Spark averages their weights.
-A score is then one sparse dot product.
+The update is that of McMahan and others (2013). All tasks turn the labelled sample into sparse
+vectors, which are stored in one random order and cut into shards. The learner's state, of fixed
+size, is handed from each shard's task to the next. The model is therefore exactly that of plain
+FTRL, however many shards there are. A score is one sparse dot product.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +17,21 @@ from pyspark.sql import functions as F
 
 from aquagrade.llm.frames import store, uniform_draw
 from aquagrade.llm.texts import (
-    blocks,
+    Batches,
     extend_hashes,
     hash_strings,
     map_texts,
     run_starts,
     split_words,
-    valid_text,
+    struct_array,
+    to_binary,
 )
 from aquagrade.sources.scratch import scratch_scope
 
 FEATURE_BITS = 20
 MAX_SAMPLE_SIZE = 2_000_000
+SHARD_ENTRIES = 2**23
 
-_SHARD_BYTES = 8 * 2**20
 _BIAS = 2**FEATURE_BITS
 _BIAS_VALUE = 0.1
 _SAME_WORD_AGAIN = 0
@@ -37,15 +40,40 @@ _ALPHA, _BETA = 20.0, 1.0
 _L1, _L2 = 0.1, 0.001
 
 
+class _Learner(NamedTuple):
+    """Per feature: the sum of adjusted gradients, and the root of the sum of squared gradients."""
+
+    pull: np.ndarray
+    history: np.ndarray
+
+    def weights(self) -> np.ndarray:
+        return (self.pull.clip(-_L1, _L1) - self.pull) / ((_BETA + self.history) / _ALPHA + _L2)
+
+    def learn(self, features: np.ndarray, values: np.ndarray, label: int) -> float:
+        """Take in one example, and return the log loss that it had before."""
+        own = _Learner(self.pull[features], self.history[features])
+        weights = own.weights()
+        margin = weights @ values
+        gradient = (_logistic(margin) - label) * values
+        self.history[features] = grown = np.sqrt(own.history**2 + gradient**2)
+        self.pull[features] = own.pull + gradient - (grown - own.history) / _ALPHA * weights
+        return np.logaddexp(0, -margin if label else margin)
+
+
 def train_quality_classifier(
-    docs: DataFrame, labels: DataFrame, sample_size: int = 40_000, tolerance: float = 1e-3
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_size: int = 40_000,
+    tolerance: float = 1e-3,
+    shard_entries: int = SHARD_ENTRIES,
 ) -> np.ndarray:
     """The feature weights that predict the column `quality` of `labels`, 0 or 1, from the text.
 
     The fit uses the whole texts of a bounded sample of about `sample_size` labels, chosen by a
     hash of their ids. Labels with another or no value, or without a document, are ignored; with
-    none left, all weights are 0. Repeated rows count each time. A shard's training ends with the
-    first pass that lowers its mean log loss by less than `tolerance`.
+    none left, all weights are 0. Repeated rows count each time. Training ends with the first pass
+    that lowers the whole sample's mean log loss by less than `tolerance`. `shard_entries` bounds
+    the work that a lost task repeats, and has no effect on the weights.
     """
     if not 0 < sample_size <= MAX_SAMPLE_SIZE:
         raise ValueError(f"sample_size must be between 1 and {MAX_SAMPLE_SIZE}")
@@ -53,27 +81,20 @@ def train_quality_classifier(
     drawn = usable.where(uniform_draw("doc_id") * usable.count() < sample_size)
     sample = F.broadcast(drawn.orderBy("doc_id", "quality").limit(2 * sample_size))
 
-    def fit_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("turn", "ascending"), ("quality", "ascending")])
-        weights = _fit(shard["text"].combine_chunks(), shard["quality"].to_pylist(), tolerance)
-        return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
-
+    state, last_loss = np.zeros((2, _BIAS + 1)), math.inf
     with scratch_scope():
-        examples = store(docs.select("doc_id", valid_text().alias("text")).join(sample, "doc_id"))
-        (n_bytes,) = examples.agg(F.sum(F.octet_length("text"))).first()
-        n_shards = (n_bytes or 0) // _SHARD_BYTES + 1
-        averaged = (
-            examples.withColumn("turn", F.xxhash64("doc_id", "text"))
-            .withColumn("shard", F.pmod("turn", F.lit(n_shards)))
-            .groupBy("shard")
-            .applyInArrow(fit_shard, "feature long, weight double")
-            .groupBy("feature")
-            .agg((F.sum("weight") / n_shards).alias("weight"))
-            .toArrow()
-        )
-    weights = np.zeros(_BIAS + 1, np.float32)
-    weights[averaged["feature"].to_numpy()] = averaged["weight"].to_numpy()
-    return weights
+        examples = _stored_examples(docs.select("doc_id", "text").join(sample, "doc_id"))
+        n_examples, n_entries = examples.selectExpr("count(*)", "nvl(sum(n_entries), 0)").first()
+        n_shards = math.ceil(n_entries / shard_entries)
+        shards = [examples.where(f"floor(turn * {n_shards}) = {own}") for own in range(n_shards)]
+        while shards:
+            loss = 0.0
+            for shard in shards:
+                state, loss = _learn_from(shard, state, loss)
+            if not last_loss - loss >= tolerance * n_examples:
+                break
+            last_loss = loss
+    return _Learner(*state).weights().astype(np.float32)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -120,31 +141,38 @@ def _sparse_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return owners, features, values
 
 
-def _fit(texts: pa.Array, labels: list[int], tolerance: float) -> np.ndarray:
-    examples = []
-    for rows in blocks(texts):
-        owners, features, values = _sparse_vectors(texts[rows])
-        cuts = run_starts(owners)[1:]
-        examples += zip(np.split(features, cuts), np.split(values, cuts), labels[rows], strict=True)
-
-    # Per feature: the sum of adjusted gradients, and the root of the sum of squared gradients.
-    pull, history = np.zeros(_BIAS + 1), np.zeros(_BIAS + 1)
-
-    def leader(pull: np.ndarray, history: np.ndarray) -> np.ndarray:
-        return (pull.clip(-_L1, _L1) - pull) / ((_BETA + history) / _ALPHA + _L2)
-
-    last_loss = math.inf
-    while True:
-        loss = 0.0
-        for features, values, label in examples:
-            own_pull, own_history = pull[features], history[features]
-            weights = leader(own_pull, own_history)
-            margin = weights @ values
-            loss += np.logaddexp(0, -margin if label else margin)
-
-            gradient = (_logistic(margin) - label) * values
-            history[features] = grown = np.sqrt(own_history**2 + gradient**2)
-            pull[features] = own_pull + gradient - (grown - own_history) / _ALPHA * weights
-        if not last_loss - loss >= tolerance * len(examples):
-            return leader(pull, history)
-        last_loss = loss
+def _stored_examples(labelled: DataFrame) -> DataFrame:
+    """Each row's `turn` from 0 to 1, its `quality`, and its `n_entries` `features` and `values`."""
+
+    def vectorise(texts: pa.Array) -> pa.StructArray:
+        owners, features, values = _sparse_vectors(texts)
+        n_entries = np.bincount(owners)
+        return struct_array(
+            n_entries=n_entries,
+            features=to_binary(features.astype(np.int32), n_entries),
+            values=to_binary(values.astype(np.float32), n_entries),
+        )
+
+    layout = "n_entries long, features binary, values binary"
+    vector = map_texts(labelled.sparkSession, vectorise, layout).alias("vector")
+    examples = labelled.select(uniform_draw("doc_id", "text").alias("turn"), "quality", vector)
+    return store(examples.select("turn", "quality", "vector.*"))
+
+
+def _learn_from(shard: DataFrame, state: np.ndarray, loss: float) -> tuple[np.ndarray, float]:
+    """The learner's state and its summed loss after one task has taken in a shard's examples."""
+    before = shard.sparkSession.sparkContext.broadcast(state)
+
+    def learn(batches: Batches) -> Batches:
+        after, total = before.value.copy(), loss
+        learner = _Learner(*after)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            features = np.frombuffer(row["features"], np.int32).astype(int)
+            values = np.frombuffer(row["values"], np.float32).astype(float)
+            total += learner.learn(features, values, row["quality"])
+        yield pa.record_batch({"state": [after.tobytes()], "loss": [total]})
+
+    in_order = shard.coalesce(1).sortWithinPartitions("turn", "quality")
+    (outcome,) = in_order.mapInArrow(learn, "state binary, loss double").toArrow().to_pylist()
+    before.destroy()
+    return np.frombuffer(outcome["state"]).reshape(state.shape), outcome["loss"]

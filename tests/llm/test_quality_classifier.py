@@ -1,13 +1,19 @@
 import math
 import random
+import re
+import string
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
+from aquagrade.llm.frames import uniform_draw
 from aquagrade.llm.jobs import quality_scores
 from aquagrade.llm.quality_classifier import score_quality, train_quality_classifier
 from tests.comparing import lookup, rows_of
-from tests.llm.corpus import AWKWARD_TEXTS, doc, is_held_out, numbered, prose, table
+from tests.llm.corpus import AWKWARD_TEXTS, doc, is_held_out, numbered, prose, table, words_of
 
 LABELS = "doc_id long, quality int"
 
@@ -22,6 +28,64 @@ def weights(session):
     return train_quality_classifier(docs, session.createDataFrame(labels, LABELS), sample_size=600)
 
 
+def vector_by_hand(text: str | None) -> dict[int, float]:
+    spaced = re.sub(f"[{re.escape(string.punctuation)}]+", r" \g<0> ", text or "")
+    singles = [xxh3_64_intdigest(word.encode()) for word in words_of(spaced)]
+    pairs = [(a != b) * (a * 0x9E3779B97F4A7C15 + b) % 2**64 for a, b in pairwise(singles)]
+    counts = Counter(own >> 44 for own in singles + pairs)
+    return {feature: math.sqrt(n / counts.total()) for feature, n in counts.items()} | {2**20: 0.1}
+
+
+def plain_ftrl(examples: list[tuple[dict[int, float], int]], tolerance: float) -> dict[int, float]:
+    z, n, losses = defaultdict(float), defaultdict(float), []
+
+    def weight(i: int) -> float:
+        shrunk = math.copysign(max(abs(z[i]) - 0.1, 0), -z[i])
+        return shrunk / ((1 + math.sqrt(n[i])) / 20 + 0.001)
+
+    while len(losses) < 2 or losses[-2] - losses[-1] >= tolerance * len(examples):
+        losses.append(0.0)
+        for vector, label in examples:
+            chance = 1 / (1 + math.exp(-sum(weight(i) * x for i, x in vector.items())))
+            losses[-1] -= math.log(chance if label else 1 - chance)
+            for i, x in vector.items():
+                gradient = (chance - label) * x
+                sigma = (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / 20
+                z[i] += gradient - sigma * weight(i)
+                n[i] += gradient**2
+    return {i: weight(i) for i in z}
+
+
+@pytest.mark.parametrize("shard_entries", [10**9, 4000])
+def test_one_shard_and_several_give_the_model_of_plain_ftrl(session, shard_entries):
+    draw = random.Random(2)
+    texts = [*AWKWARD_TEXTS, *(f"{prose(draw, 20)}, ka ka!" for _ in range(300))]
+    labels = [(number, int(draw.random() < 0.4)) for number in range(len(texts))]
+    docs = table(session, numbered(texts))
+    turns = lookup(docs.withColumn("turn", uniform_draw("doc_id", "text")), "doc_id", "turn")
+    examples = [(vector_by_hand(texts[n]), labels[n][1]) for n in sorted(turns, key=turns.get)]
+    assert sum(len(vector) for vector, _ in examples) > 3 * 4000
+    plain, expected = plain_ftrl(examples, tolerance=0.1), np.zeros(2**20 + 1)
+    expected[list(plain)] = list(plain.values())
+
+    labels = session.createDataFrame(labels, LABELS)
+    weights = train_quality_classifier(docs, labels, tolerance=0.1, shard_entries=shard_entries)
+    assert np.allclose(weights, expected, atol=1e-4)
+    margins = [sum(plain[i] * x for i, x in vector_by_hand(text).items()) for text in texts]
+    chances = {key: 1 / (1 + math.exp(-margin)) for key, margin in enumerate(margins)}
+    assert lookup(score_quality(docs, weights), "doc_id", "score") == pytest.approx(chances, 1e-4)
+
+
+def test_the_far_ends_of_very_long_texts_are_learned(session):
+    texts = ["same " * 200_000 + ending * 100_000 for ending in ("poor ", "fine ")]
+    labels = session.createDataFrame([(0, 0), (1, 1)], LABELS)
+    docs = table(session, numbered(texts))
+    weights = train_quality_classifier(docs, labels, tolerance=0.1, shard_entries=3)
+    scored = score_quality(table(session, numbered(["poor", "fine"])), weights)
+    scores = lookup(scored, "text", "score")
+    assert scores["poor"] < 0.1 < 0.9 < scores["fine"]
+
+
 def test_word_pairs_decide_and_the_weights_are_sparse(session, weights):
     draw = random.Random(1)
     texts = [f"{('well said', 'said well')[n % 2]} now {prose(draw, 8)}" for n in range(100)]
