@@ -43,7 +43,7 @@ _SHARED_RATE, _MOMENTUM, _MEMORY = 0.02, 0.9, 0.99
 # A row's learning rate is _ROW_RATE over the root of its uses plus _ROW_DAMPING.
 _ROW_RATE, _ROW_DAMPING = 1.0, 30
 _SCORING_BATCH = 2048
-_MAX_LOGIT = 30
+_SAFE_LOGIT, _LEAST_LOGIT = 30, -60
 
 
 def paths_of(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -271,9 +271,12 @@ def _by_address(stream: np.ndarray, batch: np.ndarray) -> tuple[np.ndarray, ...]
 
 
 def _odds(logits: np.ndarray, priors: np.ndarray) -> np.ndarray:
-    """A softmax before its division. Clipping spares the search for each row's largest logit."""
-    logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    """A softmax before its division. Rows are shifted only if they could overflow or vanish."""
+    is_extreme = max(logits.max(), -logits.min()) > _SAFE_LOGIT
     logits += priors
+    if is_extreme:
+        logits -= logits.max(axis=1, keepdims=True)
+        np.maximum(logits, _LEAST_LOGIT, out=logits)
     return np.exp(logits, out=logits)
 
 
