@@ -13,6 +13,7 @@ rows hold the layers that all symbols share. A text needs only the rows of its o
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +23,8 @@ import pyarrow.compute as pc
 from aquagrade.llm.texts import offsets_of, run_starts, scramble
 
 REACH = 2
-GROUP = 16
-FAN = 16
+GROUP = 8
+FAN = 8
 
 _VECTOR, _HIDDEN, _CHOICES = 8, 16, 2 * FAN
 ROW_WIDTH = GROUP * (_VECTOR + 1)
@@ -32,17 +33,19 @@ _EACH_MEMBER = np.eye(GROUP, dtype=np.float32).repeat(_VECTOR, axis=1)
 _EACH_COORDINATE = np.tile(np.eye(_VECTOR, dtype=np.float32), GROUP)
 _NEIGHBOURS = np.array([step for step in range(-REACH, REACH + 1) if step])
 
-# Eight levels hold 73 billion symbols.
-_SHARED_SHAPES = ((len(_NEIGHBOURS) * _VECTOR, _HIDDEN), (_HIDDEN, _VECTOR), (8, _HIDDEN, _CHOICES))
+# So many levels hold 78 billion symbols.
+_LEVELS = 11
+_SHARED_SHAPES = ((2 * REACH * _VECTOR, _HIDDEN), (_HIDDEN, _VECTOR), (_LEVELS, _HIDDEN, _CHOICES))
 _SHARED_ENDS = np.cumsum([math.prod(shape) for shape in _SHARED_SHAPES])
 # Groups have the row ids from 0 up, the shared layers those just below 0, and nodes the rest.
 _ROOT_ROW = -1 - math.ceil(_SHARED_ENDS[-1] / ROW_WIDTH)
 
-STEPS_PER_PASS = 2048
+STEPS_PER_PASS = 1500
 _SHARED_RATE, _MOMENTUM, _MEMORY = 0.02, 0.9, 0.99
 # A row's learning rate is _ROW_RATE over the root of its uses plus _ROW_DAMPING.
 _ROW_RATE, _ROW_DAMPING = 1.0, 30
-_SCORING_BATCH = 2048
+_SCORING_BATCH = 3000
+_FREQUENT_GROUPS = 12
 _SAFE_LOGIT, _LEAST_LOGIT = 30, -60
 
 
@@ -92,17 +95,21 @@ def untrained_rows(row_ids: np.ndarray, made: np.ndarray) -> np.ndarray:
 
 
 class Slopes(NamedTuple):
-    """Part of a gradient: the `values` at some `rows`, which may repeat, of a table of weights."""
+    """Part of a gradient: the `values` at some `entries`, which may repeat, of a table of weights.
+
+    `owners` tells for each entry which of the network's rows it belongs to.
+    """
 
     table: np.ndarray
-    rows: np.ndarray
+    entries: np.ndarray
     values: np.ndarray
+    owners: np.ndarray
 
     def descend(self, rates: np.ndarray) -> None:
         """Move the table against the slopes, at a rate for each of them."""
         # Seen as complex numbers, two weights are scattered at a time.
         pairs = np.multiply(self.values, -rates[:, None], out=self.values).view(np.complex64)
-        places = self.rows[:, None] * pairs.shape[1] + np.arange(pairs.shape[1])
+        places = self.entries[:, None] * pairs.shape[1] + np.arange(pairs.shape[1])
         np.add.at(self.table.reshape(-1).view(np.complex64), places.ravel(), pairs.ravel())
 
 
@@ -168,7 +175,6 @@ class WindowNetwork:
         """
         random, places, uses = np.random.default_rng(0), self.places(stream), self._uses(stream)
         rates = np.append(_ROW_RATE / np.sqrt(uses + _ROW_DAMPING), 0).astype(np.float32)
-        node_rates, _, group_rates = np.split(rates, self._kinds)
         mean, squares = np.zeros_like(self.shared), np.zeros_like(self.shared)
         n_steps = n_passes * STEPS_PER_PASS
         for step in range(n_steps):
@@ -177,22 +183,20 @@ class WindowNetwork:
                 batches = iter(np.array_split(places, STEPS_PER_PASS))
             if not len(batch := next(batches)):
                 continue
-            at_shared, (as_targets, as_neighbours, *at_gates) = self.gradient(stream, batch)
+            at_shared, sparse_parts = self.gradient(stream, batch)
             cooling = 1 - step / n_steps
             mean += (1 - _MOMENTUM) * (at_shared - mean)
             squares += (1 - _MEMORY) * (at_shared**2 - squares)
             unbias = math.sqrt(1 - _MEMORY ** (step + 1)) / (1 - _MOMENTUM ** (step + 1))
             self.shared -= _SHARED_RATE * cooling * unbias * mean / (np.sqrt(squares) + 1e-6)
-            as_targets.descend(cooling * group_rates[as_targets.rows])
-            as_neighbours.descend(cooling * group_rates[as_neighbours.rows // GROUP])
-            for slopes in at_gates:
-                slopes.descend(cooling * node_rates[slopes.rows])
+            for slopes in sparse_parts:
+                slopes.descend(cooling * rates.take(slopes.owners))
         return uses
 
     def gradient(self, stream: np.ndarray, batch: np.ndarray) -> tuple[np.ndarray, list[Slopes]]:
         """The gradient of the summed negative log probability of some places of the stream.
 
-        It comes for `shared`, and then for the targets' vectors, the neighbours' and the gates.
+        It comes for `shared`, and then in parts for the vectors and gates that are used.
         """
         batch, groups, members = _by_address(stream, batch)
         context, inputs, hidden = self._forward(stream, batch)
@@ -201,13 +205,9 @@ class WindowNetwork:
 
         query = hidden @ self._to_query
         vectors, odds = self._within_groups(groups, query)
-        errors = _errors(odds, members)
-        at_members = errors @ _EACH_MEMBER
-        at_query = np.multiply(vectors, at_members, out=vectors) @ _EACH_COORDINATE.T
+        at_query, parts = self._back_from_groups(groups, query, vectors, _errors(odds, members))
         at_to_query[:], at_hidden = hidden.T @ at_query, at_query @ self._to_query.T
-        at_members *= query @ _EACH_COORDINATE
 
-        at_gates = []
         for level, rows, nodes, choices in self._decisions(groups):
             gates, gated, odds = self._at_nodes(level, nodes, hidden[rows])
             errors = _errors(odds, choices)
@@ -215,13 +215,14 @@ class WindowNetwork:
             at_hidden[rows] += np.multiply(at_gated, gates, out=gates)
             at_gated *= hidden[rows]
             starts = run_starts(nodes)
-            at_gates.append(Slopes(self.gates, nodes[starts], np.add.reduceat(at_gated, starts)))
+            at_gates = np.add.reduceat(at_gated, starts)
+            parts.append(Slopes(self.gates, nodes[starts], at_gates, nodes[starts]))
 
         at_hidden *= 1 - hidden * hidden
         at_mixer[:] = inputs.T @ at_hidden
         at_inputs = (at_hidden @ self._mixer.T).reshape(-1, _VECTOR)
-        as_neighbours = Slopes(self.vectors, context.ravel(), at_inputs)
-        return at_shared, [Slopes(self.vectors, groups, at_members), as_neighbours, *at_gates]
+        owners = self._kinds[1] + context.ravel() // GROUP
+        return at_shared, [*parts, Slopes(self.vectors, context.ravel(), at_inputs, owners)]
 
     def _uses(self, stream: np.ndarray) -> np.ndarray:
         uses = np.zeros(len(self.row_ids), np.int64)
@@ -240,11 +241,31 @@ class WindowNetwork:
         return context, inputs, np.tanh(hidden, out=hidden)
 
     def _within_groups(self, groups: np.ndarray, query: np.ndarray) -> tuple:
-        """The vectors of each example's group, and the odds of its members."""
-        vectors = self._by_group.take(groups, axis=0)
-        products = query @ _EACH_COORDINATE
+        """The vectors that had to be gathered for single examples, and the odds of all members."""
+        (runs, rest), logits = _long_runs(groups), np.empty((len(groups), GROUP), np.float32)
+        for group, rows in runs.items():
+            np.matmul(query[rows], self._by_group[group].reshape(GROUP, -1).T, out=logits[rows])
+        vectors = self._by_group.take(groups[rest], axis=0)
+        products = query[rest] @ _EACH_COORDINATE
         products *= vectors
-        return vectors, _odds(products @ _EACH_MEMBER.T, self._group_priors.take(groups, axis=0))
+        np.matmul(products, _EACH_MEMBER.T, out=logits[rest])
+        return vectors, _odds(logits, self._group_priors.take(groups, axis=0))
+
+    def _back_from_groups(
+        self, groups: np.ndarray, query: np.ndarray, vectors: np.ndarray, errors: np.ndarray
+    ) -> tuple[np.ndarray, list[Slopes]]:
+        """From the `errors` at the members' logits, the gradient at the query and the vectors."""
+        (runs, rest), at_query = _long_runs(groups), np.empty_like(query)
+        used = np.concatenate([np.fromiter(runs, int), groups[rest]])
+        at_groups = np.empty((len(used), GROUP * _VECTOR), np.float32)
+        for at_group, (group, rows) in zip(at_groups, runs.items(), strict=False):
+            np.matmul(errors[rows], self._by_group[group].reshape(GROUP, -1), out=at_query[rows])
+            np.matmul(errors[rows].T, query[rows], out=at_group.reshape(GROUP, -1))
+        repeated = np.matmul(errors[rest], _EACH_MEMBER, out=at_groups[len(runs) :])
+        vectors *= repeated
+        np.matmul(vectors, _EACH_COORDINATE.T, out=at_query[rest])
+        repeated *= np.matmul(query[rest], _EACH_COORDINATE, out=vectors)
+        return at_query, [Slopes(self.vectors, used, at_groups, self._kinds[1] + used)]
 
     def _at_nodes(self, level: int, nodes: np.ndarray, hidden: np.ndarray) -> tuple:
         """The gate of each example's node, the gated hidden layer, and the odds of the choices."""
@@ -270,6 +291,13 @@ def _by_address(stream: np.ndarray, batch: np.ndarray) -> tuple[np.ndarray, ...]
     return keys & 0xFFFFFFFF, (keys >> 32) // GROUP, keys >> 32 & GROUP - 1
 
 
+def _long_runs(groups: np.ndarray) -> tuple[dict[int, slice], slice]:
+    """The examples of each of the most frequent groups, which share one product, and the rest."""
+    bounds = np.searchsorted(groups, np.arange(_FREQUENT_GROUPS + 1)).tolist()
+    runs = {group: slice(*own) for group, own in enumerate(pairwise(bounds)) if own[0] < own[1]}
+    return runs, slice(bounds[-1], None)
+
+
 def _odds(logits: np.ndarray, priors: np.ndarray) -> np.ndarray:
     """A softmax before its division. Rows are shifted only if they could overflow or vanish."""
     is_extreme = max(logits.max(), -logits.min()) > _SAFE_LOGIT

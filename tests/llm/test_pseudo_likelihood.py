@@ -131,7 +131,7 @@ def test_the_gradient_matches_finite_differences():
     at_shared, sparse_parts = network.gradient(stream, network.places(stream))
     network.shared -= at_shared
     for slopes in sparse_parts:
-        slopes.descend(np.ones(len(slopes.rows), np.float32))
+        slopes.descend(np.ones(len(slopes.entries), np.float32))
     gradient = [old - layer for old, layer in zip(before, layers, strict=True)]
 
     def loss_after(moved: int, distance: float) -> float:
