@@ -12,12 +12,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aquagrade.llm.line_tokens import BITMAP_WORDS, packed_by_key
+from aquagrade.llm.line_tokens import BITMAP_WORDS
 from aquagrade.llm.texts import (
     Batches,
     extend_hashes,
     from_binary,
     offsets_of,
+    packed_by_key,
     ranges,
     run_starts,
     scramble,

@@ -17,6 +17,7 @@ from aquagrade.llm.texts import (
     from_binary,
     limit_batches,
     offsets_of,
+    packed_by_key,
     ranges,
     run_starts,
     scramble,
@@ -56,13 +57,6 @@ def describe_lines(texts: DataFrame, percent: int) -> DataFrame:
     return encoded.mapInArrow(describe, _LINE_SCHEMA)
 
 
-def packed_by_key(keys: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """One row of `key` and `records` for each run of equal keys, to be shuffled as a whole."""
-    starts = run_starts(keys)
-    packs = to_binary(records, np.diff(starts, append=len(keys)))
-    return pa.record_batch({"key": keys[starts].astype(np.int64), "records": packs})
-
-
 def _frequency_levels(texts: DataFrame) -> np.ndarray:
     """For each counter, the logarithm of its count as a level from 0 to 31."""
 

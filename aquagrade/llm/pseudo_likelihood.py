@@ -6,7 +6,8 @@ contexts to learn from, is known to it by its shape, a hash of its first and las
 predicted within that shape by its own count. Counting and training both cover all documents.
 
 Documents are dealt into shards of bounded size, and a task works on one shard. The counts, the
-vocabulary and the weights are tables, of which a join hands each shard the rows for its own words.
+vocabulary and the weights are tables, of which each shard is handed the rows for its own words.
+Words are counted and looked up in pages: ranges of their hashes, as many as there are shards.
 Nothing that grows with the corpus is collected or broadcast.
 """
 
@@ -27,6 +28,7 @@ from aquagrade.llm.texts import (
     hash_strings,
     limit_batches,
     offsets_of,
+    packed_by_key,
     split_words,
     to_binary,
     valid_text,
@@ -45,7 +47,10 @@ _WAVE_GROWTH = 8
 # The old copy of a row takes part in its average, but matters only if no shard has used the row.
 _SHARE_OF_OLD_COPY = 1e-9
 _ROW_KEY = ["turn", "text_hash"]
-_SHARD_PARTS = "shard int, turn long, text_hash long, codes binary, code int, token long, n long"
+_SHARD_PARTS = "shard int, turn long, text_hash long, codes binary, words binary"
+_WORD = np.dtype([("token", "i8"), ("n", "i8"), ("shard", "i4"), ("code", "i4")])
+_MEANING = np.dtype([("symbol", "i8"), ("code", "i4"), ("log_share", "f4")])
+_PACKS = "key long, records binary"
 
 
 class Corpus(NamedTuple):
@@ -53,7 +58,7 @@ class Corpus(NamedTuple):
 
     Attributes:
         texts: Per distinct row with words: its `shard`, its key and the packed `codes` of those.
-        words: Per `shard` and `code`, that word's `token` and its count `n` in the shard.
+        words: Per shard, the token, count and code of each of its distinct words, packed.
     """
 
     docs: DataFrame
@@ -69,11 +74,13 @@ class Vocabulary(NamedTuple):
         words: Each `token` with its own `symbol`, or else with its count `n`.
         shape_symbols: The symbol of each shape.
         shape_totals: Per shape the sum of those counts, plus one that is left to unseen words.
+        pages: Enough pages that the words of one fit into a task.
     """
 
     words: DataFrame
     shape_symbols: np.ndarray
     shape_totals: np.ndarray
+    pages: range
 
 
 class MaskedModel(NamedTuple):
@@ -100,11 +107,11 @@ def shard_corpus(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Corpus:
     (n_bytes,) = docs.agg(F.sum(F.octet_length(whole_text()) + 16)).first()
     shards = range((n_bytes or 0) // shard_bytes + 1)
     rows = pack(docs, **_row_key(), text=valid_text()).drop("row")
-    dealt = _one_task_each(derive(rows, shard=f"int(pmod(turn, {len(shards)}))"), shards)
+    dealt = _one_task_each(derive(rows, shard=f"int(pmod(turn, {len(shards)}))"), "shard", shards)
     distinct = aggregate(dealt, ["shard", *_ROW_KEY, "text"], copies="count(*)")
-    parts = store(_map_shards(distinct, _code_words, _SHARD_PARTS))
+    parts = store(_map_tasks(distinct, _code_words, _SHARD_PARTS))
     texts = parts.where("length(codes) > 0").select("shard", *_ROW_KEY, "codes")
-    return Corpus(docs, texts, parts.where("n > 0").select("shard", "code", "token", "n"), shards)
+    return Corpus(docs, texts, parts.where("turn IS NULL").select("words"), shards)
 
 
 def train_masked_model(corpus: Corpus, min_count: int = 20, n_passes: int = 1) -> MaskedModel:
@@ -126,7 +133,7 @@ def train_masked_model(corpus: Corpus, min_count: int = 20, n_passes: int = 1) -
     model = MaskedModel(vocabulary, _untrained(symbols), corpus, _lexicons(corpus, vocabulary))
     wave = corpus.shards[:1]
     while wave:
-        trained = _map_shards(_gather(corpus, model.lexicons, model.weights, wave), train, COPIES)
+        trained = _map_tasks(_gather(corpus, model.lexicons, model.weights, wave), train, COPIES)
         old = derive(model.weights, share=f"{_SHARE_OF_OLD_COPY}D")
         model = model._replace(weights=average_copies(trained.unionByName(old)))
         wave = corpus.shards[wave.stop :][: _WAVE_GROWTH * len(wave)]
@@ -153,7 +160,7 @@ def score_pseudo_likelihood(corpus: Corpus, model: MaskedModel) -> DataFrame:
     lexicons = model.lexicons if corpus is model.corpus else _lexicons(corpus, model.vocabulary)
     gathered = _gather(corpus, lexicons, model.weights, corpus.shards)
     layout = "turn long, text_hash long, n_tokens long, log_probability double"
-    scores = store(_map_shards(gathered, score, layout))
+    scores = store(_map_tasks(gathered, score, layout))
     scored = derive(
         join_on(pack(corpus.docs, **_row_key()), scores, _ROW_KEY),
         n_tokens="nvl(n_tokens, 0)",
@@ -176,12 +183,12 @@ def _row_key() -> dict[str, Column]:
     return {"turn": F.xxhash64("doc_id", whole_text()), "text_hash": F.xxhash64(whole_text())}
 
 
-def _one_task_each(rows: DataFrame, shards: range) -> DataFrame:
-    own = rows.where(F.col("shard").between(shards[0], shards[-1]))
-    return own.repartitionById(len(shards), F.col("shard"))
+def _one_task_each(rows: DataFrame, key: str, values: range) -> DataFrame:
+    own = rows.where(F.col(key).between(values[0], values[-1]))
+    return own.repartitionById(len(values), F.col(key).cast("int"))
 
 
-def _map_shards(dealt: DataFrame, kernel: Callable[[pa.Table], Batches], layout: str) -> DataFrame:
+def _map_tasks(dealt: DataFrame, kernel: Callable[[pa.Table], Batches], layout: str) -> DataFrame:
     def run(batches: Batches) -> Batches:
         if held := list(batches):
             yield from kernel(pa.Table.from_batches(held))
@@ -202,25 +209,46 @@ def _code_words(rows: pa.Table) -> Batches:
     *_, tokens, counts = zip(*coded, strict=True)
     merged = pa.array(np.concatenate(tokens)).dictionary_encode()
     code_of, firsts = merged.indices.to_numpy(), offsets_of([*map(len, tokens)])
-
-    def parts(n_rows: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-        shard = {"shard": pa.repeat(rows["shard"][0], n_rows)}
-        types = {"codes": pa.binary(), "code": pa.int32()}
-        names = (*_ROW_KEY, "codes", "code", "token", "n")
-        nulls = {name: pa.nulls(n_rows, types.get(name, pa.int64())) for name in names}
-        return pa.record_batch(shard | nulls | columns)
+    words = np.empty(len(merged.dictionary), _WORD)
+    words["token"], words["n"] = merged.dictionary, np.bincount(code_of, np.concatenate(counts))
+    words["shard"], words["code"] = rows["shard"][0].as_py(), np.arange(len(words))
 
     for (block, codes, lengths, _, _), first in zip(coded, firsts[:-1], strict=True):
-        keys = {name: block[name] for name in _ROW_KEY}
-        yield parts(len(block), **keys, codes=to_binary(code_of[first:].take(codes), lengths))
-    totals = np.bincount(code_of, np.concatenate(counts)).astype(np.int64)
-    codes = np.arange(len(totals), dtype=np.int32)
-    yield parts(len(totals), code=codes, token=merged.dictionary, n=totals)
+        part = {name: block[name] for name in ("shard", *_ROW_KEY)}
+        part["codes"] = to_binary(code_of[first:].take(codes), lengths)
+        yield (texts := pa.record_batch(part | {"words": pa.nulls(len(block), pa.binary())}))
+    yield pa.RecordBatch.from_pylist([{"words": words.tobytes()}], texts.schema)
+
+
+def _packs(keys: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """The records in _PACKS, one for each key, which are far cheaper to shuffle than rows."""
+    order = np.argsort(keys)
+    return packed_by_key(keys[order], records.take(order))
+
+
+def _unpacked(packs: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+    return from_binary(packs.drop_null().combine_chunks(), layout)[0]
+
+
+def _words_by_page(corpus: Corpus, pages: range) -> DataFrame:
+    def deal(batches: Batches) -> Batches:
+        for batch in batches:
+            words, _ = from_binary(batch["words"], _WORD)
+            yield _packs((words["token"] >> 32) % len(pages), words)
+
+    return corpus.words.mapInArrow(deal, _PACKS)
 
 
 def _count_words(corpus: Corpus, min_count: int) -> tuple[Vocabulary, DataFrame]:
     """The vocabulary, and each `symbol` with its count `n`, numbered by falling count."""
-    counts = store(aggregate(corpus.words, ["token"], n="sum(n)"))
+
+    def add_up(packs: pa.Table) -> Batches:
+        words = _unpacked(packs["records"], _WORD)
+        tokens, token_of = np.unique(words["token"], return_inverse=True)
+        yield pa.record_batch({"token": tokens, "n": np.bincount(token_of, words["n"]).astype(int)})
+
+    pages = _one_task_each(_words_by_page(corpus, corpus.shards), "key", corpus.shards)
+    counts = store(_map_tasks(pages, add_up, "token long, n long"))
     rare = counts.where(F.col("n") < min_count)
     unseen = counts.sparkSession.range(N_SHAPES).selectExpr("id AS token", "1L AS n")
     by_shape = unseen.union(rare.selectExpr(f"token & {_SHAPE_MASK}", "n"))
@@ -232,7 +260,8 @@ def _count_words(corpus: Corpus, min_count: int) -> tuple[Vocabulary, DataFrame]
     shapes = symbols.where("is_shape").toArrow().sort_by("token")
     frequent = symbols.where("NOT is_shape").select("token", "symbol")
     words = frequent.unionByName(rare, allowMissingColumns=True)
-    return Vocabulary(words, shapes["symbol"].to_numpy(), shapes["n"].to_numpy()), symbols
+    shape_symbols, shape_totals = shapes["symbol"].to_numpy(), shapes["n"].to_numpy()
+    return Vocabulary(words, shape_symbols, shape_totals, corpus.shards), symbols
 
 
 def _untrained(symbols: DataFrame) -> DataFrame:
@@ -245,27 +274,36 @@ def _untrained(symbols: DataFrame) -> DataFrame:
 
 
 def _lexicons(corpus: Corpus, vocabulary: Vocabulary) -> DataFrame:
-    """Per shard: by code the packed `symbols` and `log_shares` in them, and the `rows` it needs."""
+    """Per shard: the packed `meanings` of its codes in order, and the `rows` that it needs."""
     shape_symbols, log_totals = vocabulary.shape_symbols, np.log(vocabulary.shape_totals)
 
-    def describe(words: pa.Table) -> Batches:
-        shapes, is_rare = words["token"].to_numpy() & _SHAPE_MASK, words["symbol"].is_null()
-        log_counts = np.log(words["n"].cast(pa.float64()).fill_null(UNSEEN_COUNT).to_numpy())
-        by_code = np.argsort(words["code"].to_numpy())
-        symbols = np.where(is_rare, shape_symbols[shapes], words["symbol"].fill_null(0))[by_code]
-        log_shares = np.where(is_rare, log_counts - log_totals[shapes], 0)[by_code]
+    def look_up(page: pa.Table) -> Batches:
+        words = _unpacked(page["records"], _WORD)
+        known = page.select(["symbol", "n"]).take(pc.index_in(words["token"], page["token"]))
+        shapes, is_rare = words["token"] & _SHAPE_MASK, known["symbol"].is_null()
+        log_counts = np.log(known["n"].cast(pa.float64()).fill_null(UNSEEN_COUNT).to_numpy())
+        meanings = np.empty(len(words), _MEANING)
+        meanings["code"] = words["code"]
+        meanings["symbol"] = np.where(is_rare, shape_symbols[shapes], known["symbol"].fill_null(0))
+        meanings["log_share"] = np.where(is_rare, log_counts - log_totals[shapes], 0)
+        yield _packs(words["shard"], meanings)
+
+    def assemble(packs: pa.Table) -> Batches:
+        meanings = _unpacked(packs["records"], _MEANING)
         yield pa.record_batch(
             {
-                "shard": pa.repeat(words["shard"][0], 1),
-                "symbols": [symbols.tobytes()],
-                "log_shares": [log_shares.astype(np.float32).tobytes()],
-                "rows": [rows_needed(symbols)],
+                "shard": pa.repeat(packs["key"][0], 1).cast(pa.int32()),
+                "meanings": [meanings.take(np.argsort(meanings["code"])).tobytes()],
+                "rows": [rows_needed(meanings["symbol"])],
             }
         )
 
-    known = corpus.words.drop("n").join(vocabulary.words, "token", "left")
-    layout = "shard int, symbols binary, log_shares binary, rows array<long>"
-    return store(_map_shards(_one_task_each(known, corpus.shards), describe, layout))
+    pages = max(corpus.shards, vocabulary.pages, key=len)
+    entries = derive(vocabulary.words, key=f"pmod(token >> 32, {len(pages)})")
+    asked = _words_by_page(corpus, pages).unionByName(entries, allowMissingColumns=True)
+    answers = _map_tasks(_one_task_each(asked, "key", pages), look_up, _PACKS)
+    layout = "shard int, meanings binary, rows array<long>"
+    return store(_map_tasks(_one_task_each(answers, "key", corpus.shards), assemble, layout))
 
 
 def _gather(corpus: Corpus, lexicons: DataFrame, weights: DataFrame, shards: range) -> DataFrame:
@@ -273,7 +311,7 @@ def _gather(corpus: Corpus, lexicons: DataFrame, weights: DataFrame, shards: ran
     asking = lexicons.where(F.col("shard").between(shards[0], shards[-1]))
     fetched = asking.select("shard", F.explode("rows").alias("row")).join(weights, "row")
     parts = corpus.texts.unionByName(lexicons.drop("rows"), allowMissingColumns=True)
-    return _one_task_each(parts.unionByName(fetched, allowMissingColumns=True), shards)
+    return _one_task_each(parts.unionByName(fetched, allowMissingColumns=True), "shard", shards)
 
 
 def _open_shard(parts: pa.Table) -> _Shard:
@@ -281,10 +319,6 @@ def _open_shard(parts: pa.Table) -> _Shard:
         own = parts.select(columns).drop_null()
         return own.take(pc.sort_indices(own[0])).combine_chunks().to_batches()[0]
 
-    lexicon = having("symbols", "log_shares")
-    return _Shard(
-        having(*_ROW_KEY, "codes"),
-        WindowNetwork(*unpack_rows(having("row", "weights"))),
-        from_binary(lexicon["symbols"], np.int64)[0],
-        from_binary(lexicon["log_shares"], np.float32)[0],
-    )
+    network = WindowNetwork(*unpack_rows(having("row", "weights")))
+    meanings = _unpacked(parts["meanings"], _MEANING)
+    return _Shard(having(*_ROW_KEY, "codes"), network, meanings["symbol"], meanings["log_share"])
