@@ -39,10 +39,10 @@ from aquagrade.operators.ordered import number_rows
 from aquagrade.operators.relational import aggregate, derive, join_on
 
 SHARD_BYTES = 32 * 2**20
-N_SHAPES = 384
+N_SHAPES = 2**11
 UNSEEN_COUNT = 0.01
 
-_SHAPE_MASK = 511
+_SHAPE_MASK = N_SHAPES - 1
 _WAVE_GROWTH = 8
 # The old copy of a row takes part in its average, but matters only if no shard has used the row.
 _SHARE_OF_OLD_COPY = 1e-9

@@ -43,7 +43,7 @@ _ROOT_ROW = -1 - math.ceil(_SHARED_ENDS[-1] / ROW_WIDTH)
 STEPS_PER_PASS = 1500
 _SHARED_RATE, _MOMENTUM, _MEMORY = 0.02, 0.9, 0.99
 # A row's learning rate is _ROW_RATE over the root of its uses plus _ROW_DAMPING.
-_ROW_RATE, _ROW_DAMPING = 1.0, 30
+_ROW_RATE, _ROW_DAMPING = 1.6, 30
 _SCORING_BATCH = 3000
 _FREQUENT_GROUPS = 12
 _SAFE_LOGIT, _LEAST_LOGIT = 30, -60

@@ -10,6 +10,7 @@ from aquagrade.llm import pseudo_likelihood as scoring
 from aquagrade.llm import window_network
 from aquagrade.llm.jobs import pseudo_likelihood
 from aquagrade.llm.pseudo_likelihood import (
+    N_SHAPES,
     MaskedModel,
     score_pseudo_likelihood,
     shard_corpus,
@@ -73,13 +74,13 @@ def scorer_by_hand(model: MaskedModel, counts: Counter):
     own_symbols = lookup(model.vocabulary.words, "token", "symbol")
     in_shape = Counter()
     for token, n in zip(tokens_of(pa.array(counts)).tolist(), counts.values(), strict=True):
-        in_shape[token % 512] += n * (n < 20)
+        in_shape[token % N_SHAPES] += n * (n < 20)
 
     def symbol_and_share(word: str) -> tuple[int, float]:
         (token,) = tokens_of(pa.array([word])).tolist()
         if counts[word] >= 20:
             return own_symbols[token], 1.0
-        shape = token % 512
+        shape = token % N_SHAPES
         return model.vocabulary.shape_symbols[shape], (counts[word] or 0.01) / (in_shape[shape] + 1)
 
     def vectors_of(symbol: int) -> np.ndarray:
