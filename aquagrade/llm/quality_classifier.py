@@ -7,6 +7,7 @@ FTRL, however many shards there are. A score is one sparse dot product.
 """
 
 import math
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,7 @@ from aquagrade.llm.texts import (
     struct_array,
     to_binary,
 )
+from aquagrade.session import shuffle_partitions
 from aquagrade.sources.scratch import scratch_scope
 
 FEATURE_BITS = 20
@@ -85,8 +87,8 @@ def train_quality_classifier(
     with scratch_scope():
         examples = _stored_examples(docs.select("doc_id", "text").join(sample, "doc_id"))
         n_examples, n_entries = examples.selectExpr("count(*)", "nvl(sum(n_entries), 0)").first()
-        n_shards = math.ceil(n_entries / shard_entries)
-        shards = [examples.where(f"floor(turn * {n_shards}) = {own}") for own in range(n_shards)]
+        spans = pairwise(np.linspace(0, 1, math.ceil(n_entries / shard_entries) + 1))
+        shards = [examples.where(f"turn >= {start}D AND turn < {end}D") for start, end in spans]
         while shards:
             loss = 0.0
             for shard in shards:
@@ -155,8 +157,11 @@ def _stored_examples(labelled: DataFrame) -> DataFrame:
 
     layout = "n_entries long, features binary, values binary"
     vector = map_texts(labelled.sparkSession, vectorise, layout).alias("vector")
-    examples = labelled.select(uniform_draw("doc_id", "text").alias("turn"), "quality", vector)
-    return store(examples.select("turn", "quality", "vector.*"))
+    # Each file holds one range of turns, so a shard's task skips the files of the others.
+    n_ranges = shuffle_partitions(labelled.sparkSession)
+    drawn = labelled.withColumn("turn", uniform_draw("doc_id", "text"))
+    ranged = drawn.repartitionById(n_ranges, F.expr(f"int(turn * {n_ranges})"))
+    return store(ranged.select("turn", "quality", vector).select("turn", "quality", "vector.*"))
 
 
 def _learn_from(shard: DataFrame, state: np.ndarray, loss: float) -> tuple[np.ndarray, float]:
