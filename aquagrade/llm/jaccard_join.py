@@ -7,8 +7,9 @@ deletion apart (Deng and others, 2015). The steps:
 1. Set aside the texts that have too many shingles of their own to link, and merge equal texts.
 2. Index the segment subsets and their one-deletion neighbourhoods, and count each index list.
 3. Let each set spend the probes that it needs on the shortest lists.
-4. Verify. Sets live in blocks of bounded size, and a set is sent once to each block that holds a
-   candidate of it, so the pairs of a list are never spelled out as rows.
+4. Verify. Sets live in blocks of bounded size, and a set visits each block that holds a candidate
+   of a fitting size, so the pairs of a list are never spelled out as rows. A block with many
+   visitors is cut into a grid of cells, so no task gets more than a bounded part of either side.
 
 A null text links with nothing. Rows are told apart by their texts, so rows with a null or repeated
 id are documents like any others.
@@ -27,12 +28,15 @@ from aquagrade.llm.frames import pack, store, store_outcome, unpack, whole_text
 from aquagrade.llm.shingles import SIGNATURES, Similarity, shingle_sets, signatures, verify_visits
 from aquagrade.llm.texts import list_array, map_texts, struct_array
 from aquagrade.operators.graph import connected_components
-from aquagrade.operators.relational import aggregate, derive, join_on, keep_matching, probably_among
+from aquagrade.operators.relational import aggregate, derive, join_on, probably_among
+from aquagrade.session import shuffle_partitions
 
 BLOCK_SHINGLES = 100_000
 
 _LINK_COLUMNS = ("visitor", "resident", "n_shared", "n_union")
 _LINKS_PER_BATCH = 10_000
+# Residents are held in memory and visitors only stream past, so a cell takes more of those.
+_VISITORS_PER_RESIDENT = 2
 # All sets of a band that lack a segment share its empty subset, so that list is the last resort.
 _EMPTY_SUBSET_COST = 2**40
 
@@ -89,13 +93,16 @@ class _Index(NamedTuple):
     Attributes:
         sets: Each text left by the first screen: `set_id`, `digest`, `n_shingles`, least `doc_id`.
         seats: Each set that is `probing` or listed in a probed `bucket`, with the `block` that it
-            lives in, and whether it `is_pivot`, the bucket's most ordinary prober.
-        homes: The `block` and `text` of each set that has a seat.
+            lives in, its `n_shingles` and `reach`, and whether it `is_pivot`, the bucket's most
+            ordinary prober.
+        homes: The `block`, `n_shingles` and `text` of each set that has a seat.
+        cell_shingles: About how many shingles the residents of one cell may have.
     """
 
     sets: DataFrame
     seats: DataFrame
     homes: DataFrame
+    cell_shingles: int
 
 
 def _count_own_shingles(
@@ -151,7 +158,8 @@ def _screen_rows(docs: DataFrame, carried: Sequence[str], similarity: Similarity
 def _distinct_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Each distinct text, screened again among these alone, and null if that rules it out.
 
-    `oddness` is its share of own shingles.
+    `oddness` is its share of own shingles. Its other shingles bound any overlap, and with that the
+    size of a partner: its `reach`.
     """
 
     def sizes(block: pa.Array) -> pa.Array:
@@ -162,10 +170,12 @@ def _distinct_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
     texts = store(derive(texts, set_id="monotonically_increasing_id()"))
     own = _count_own_shingles(derive(texts, variant="0"), "set_id", similarity, 100)
     tie_break = "pmod(hash(digest), 1000000) / 1000000"
+    percent = similarity.min_percent
     return derive(
         texts.join(own.select("set_id", "n_own"), "set_id", "left"),
         text=f"if({_is_alone(similarity)}, NULL, text)",
         oddness=f"float((coalesce(n_own, 0) + {tie_break}) / n_shingles)",
+        reach=f"{100 + percent} * (n_shingles - coalesce(n_own, 0)) DIV {percent} - n_shingles",
     )
 
 
@@ -242,16 +252,19 @@ def _build_index(rows: DataFrame, similarity: Similarity, block_shingles: int) -
 
     # Sets with the same most ordinary pivot tend to have the same candidates and so live together.
     anchors = aggregate(seats, ["set_id"], anchor="min_by(pivot, oddness)")
-    anchored = store(sets.select("set_id", "n_shingles").join(anchors, "set_id"))
+    anchored = store(sets.select("set_id", "n_shingles", "reach").join(anchors, "set_id"))
     crowds = aggregate(anchored, ["anchor"], n_blocks=f"ceil(sum(n_shingles) / {block_shingles})")
-    blocks = store(
-        join_on(anchored, crowds, ["anchor"], "inner").selectExpr(
-            "set_id", "xxhash64(anchor, pmod(xxhash64(set_id), n_blocks)) AS block"
-        )
+    blocks = derive(
+        join_on(anchored, crowds, ["anchor"], "inner"),
+        block="xxhash64(anchor, pmod(xxhash64(set_id), n_blocks))",
     )
+    blocks = store(blocks.drop("anchor", "n_blocks"))
     seats = derive(seats, is_pivot="probing AND set_id = pivot").drop("pivot", "oddness")
-    homes = sets.select("set_id", "text").join(blocks, "set_id")
-    return _Index(sets, store(seats.join(blocks, "set_id")), store(homes))
+    homes = sets.select("set_id", "text").join(blocks.drop("reach"), "set_id")
+    # Blocks vary around their size, and are cut only if far larger, or above a task's fair share.
+    (n_shingles,) = blocks.selectExpr("nvl(sum(n_shingles), 0)").first()
+    cell_shingles = min(2 * block_shingles, n_shingles // shuffle_partitions(spark) + 1)
+    return _Index(sets, store(seats.join(blocks, "set_id")), store(homes), cell_shingles)
 
 
 def _visit(
@@ -267,16 +280,47 @@ def _visit(
         for links in batched(verify_visits(batches, similarity, spanning), _LINKS_PER_BATCH):
             yield pa.record_batch(list(np.array(links).T), _LINK_COLUMNS)
 
-    sought = index.seats.selectExpr("bucket", "NOT probing AS probing", "block").distinct()
-    visits = seekers.select("set_id", "bucket", "probing").join(sought, ["bucket", "probing"])
-    visits = store(visits.select("set_id", "block").distinct())
+    sought = aggregate(
+        derive(index.seats, probing="NOT probing"),
+        ["bucket", "probing", "block"],
+        smallest="min(n_shingles)",
+        farthest="max(reach)",
+    )
+    visits = seekers.drop("block").join(sought, ["bucket", "probing"])
+    visits = visits.where("reach >= smallest AND n_shingles <= farthest")
+    visits = store(visits.select("set_id", "n_shingles", "block").distinct())
+
+    met = _deal_to_cells(_attach_components(index.homes, components), visits, index.cell_shingles)
+    met = met.repartition("cell").sortWithinPartitions("cell", "visiting")
+    return store(met.mapInArrow(verify, ", ".join(f"{name} long" for name in _LINK_COLUMNS)))
+
+
+def _deal_to_cells(homes: DataFrame, visits: DataFrame, cell_shingles: int) -> DataFrame:
+    """Each set, `visiting` or not, in every `cell` of a visited block's grid that it belongs to.
 
-    homes = _attach_components(index.homes, components)
-    residents = derive(keep_matching(homes, visits, ["block"]), visiting="false")
-    visitors = derive(visits.join(homes.drop("block"), "set_id"), visiting="true")
-    met = residents.unionByName(visitors).repartition("block")
-    layout = ", ".join(f"{name} long" for name in _LINK_COLUMNS)
-    return store(met.sortWithinPartitions("block", "visiting").mapInArrow(verify, layout))
+    A resident goes along one row of the grid and a visitor down one column, so the two meet once.
+    """
+
+    def n_parts(shingles_each: int) -> str:
+        return f"least(ceil(sum(n_shingles) / {shingles_each}), count(*))"
+
+    widths = aggregate(visits, ["block"], width=n_parts(_VISITORS_PER_RESIDENT * cell_shingles))
+    grids = store(widths.join(aggregate(homes, ["block"], height=n_parts(cell_shingles)), "block"))
+    residents = derive(
+        homes.join(grids, "block"),
+        row_no="pmod(hash(set_id), height)",
+        column_no="explode(sequence(0, width - 1))",
+        visiting="false",
+    )
+    places = derive(
+        visits.drop("n_shingles").join(grids, "block"),
+        row_no="explode(sequence(0, height - 1))",
+        column_no="pmod(hash(set_id), width)",
+        visiting="true",
+    )
+    met = residents.unionByName(places.join(homes.drop("block"), "set_id"))
+    cell = "xxhash64(block, row_no, column_no) AS cell"
+    return met.selectExpr(cell, "visiting", "set_id", "component", "text")
 
 
 def _attach_components(sets: DataFrame, components: DataFrame | None) -> DataFrame:

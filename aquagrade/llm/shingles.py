@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby, pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +112,7 @@ def signatures(texts: pa.Array, similarity: Similarity) -> pa.ListArray:
 
 @dataclass
 class _Member:
-    block: int
+    cell: int
     visiting: bool
     set_id: int
     component: int
@@ -128,9 +129,9 @@ class _Member:
 def verify_visits(
     batches: Iterator[pa.RecordBatch], similarity: Similarity, spanning: bool
 ) -> Iterator[tuple[int, int, int, int]]:
-    """The links of the sets that visit a block with those that live in it.
+    """The links of the sets that visit a cell with those that live in it.
 
-    Rows arrive sorted by `block` and `visiting`, so only one block's residents are held at a time.
+    Rows arrive sorted by `cell` and `visiting`, so only one cell's residents are held at a time.
     A link is (visitor, resident, intersection size, union size), confirmed on the words themselves.
     If `spanning`, links between sets that are already known to be connected are left out.
     """
@@ -139,20 +140,21 @@ def verify_visits(
         for batch in batches:
             for rows in blocks(batch["text"]):
                 part = batch[rows]
-                facts = part.select(["block", "visiting", "set_id", "component"]).to_pydict()
+                facts = part.select(["cell", "visiting", "set_id", "component"]).to_pydict()
                 sets = shingle_sets(part["text"], similarity)
                 for fields in zip(*facts.values(), part["text"], sets, strict=True):
                     yield _Member(*fields, similarity.shingle_words)
 
-    residents: list[_Member] = []
-    for (_, visiting), group in groupby(members(), lambda member: (member.block, member.visiting)):
-        if visiting:
-            yield from _verify_block(residents, group, similarity, spanning)
-        else:
-            residents = list(group)
+    for _, of_cell in groupby(members(), attrgetter("cell")):
+        residents: list[_Member] = []
+        for visiting, group in groupby(of_cell, attrgetter("visiting")):
+            if not visiting:
+                residents = list(group)
+            elif residents:
+                yield from _verify_cell(residents, group, similarity, spanning)
 
 
-def _verify_block(
+def _verify_cell(
     residents: list[_Member], visitors: Iterable[_Member], similarity: Similarity, spanning: bool
 ) -> Iterator[tuple[int, int, int, int]]:
     sizes = np.array([len(resident.hashes) for resident in residents])

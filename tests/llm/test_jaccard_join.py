@@ -108,6 +108,41 @@ def test_a_large_group_of_near_copies_takes_a_linear_number_of_links(session, mo
     assert max(n_links) < 4 * 1500
 
 
+@pytest.fixture
+def cells(monkeypatch) -> list[dict]:
+    """The number of residents and of visitors in each cell that is verified during the test."""
+    counted, deal = [], jaccard_join._deal_to_cells
+
+    def counting(*arguments):
+        met = deal(*arguments)
+        counted.extend(rows_of(met.groupBy("cell", "visiting").count()))
+        return met
+
+    monkeypatch.setattr(jaccard_join, "_deal_to_cells", counting)
+    return counted
+
+
+def test_a_templated_group_is_verified_in_cells_of_bounded_size(session, cells):
+    """Texts link if they share a filling. Each filling recurs, so sizes rule no visit out."""
+    draw = random.Random(7)
+    template = prose(draw, 80)
+    fillings = [prose(draw, 20) for _ in range(300)]
+    texts = [f"{template} {filling} end{copy}" for filling in fillings for copy in range(2)]
+    groups = near_duplicate_groups(table(session, numbered(texts)), block_shingles=1500)
+    assert_same_rows(rows_of(groups), groups_by_hand(texts, Similarity()))
+    assert sum(cell["count"] for cell in cells if cell["visiting"]) > 2 * len(texts)
+    assert max(cell["count"] for cell in cells) < 100
+
+
+def test_texts_whose_own_shingles_keep_them_apart_are_not_sent_to_each_other(session, cells):
+    draw = random.Random(8)
+    template = prose(draw, 80)
+    texts = [f"{template} {prose(draw, 20)}" for _ in range(600)]
+    groups = near_duplicate_groups(table(session, numbered(texts)), block_shingles=3000)
+    assert_same_rows(rows_of(groups), groups_by_hand(texts, Similarity()))
+    assert cells == []
+
+
 def test_one_unchanged_row_of_each_group_stays(session):
     draw = random.Random(6)
     text, other, long_text = prose(draw, 100), prose(draw, 100), prose(draw, 150_000)
