@@ -98,30 +98,57 @@ def voiding_results(placed: DataFrame, seats: DataFrame, rules: GradingRules) ->
 def count_neighbours(seats: DataFrame) -> DataFrame:
     """Per cohort that `is_asked`: `n_groups`, and as `n_affected` the distinct results in them.
 
-    Among cohorts with few groups, inclusion and exclusion give the count from the number of
-    results that each subset of groups has in common. Only the rare cohorts with more than
-    _FEW_GROUPS are paired with their neighbours.
+    A cohort's _FEW_GROUPS most crowded groups are its `main` ones. Neighbours that share a main
+    group are counted whole, by inclusion and exclusion over the subsets of those groups. Only the
+    neighbours that meet in a lesser group and in no main one are listed.
     """
-    sizes = aggregate(seats, COHORT, n_groups="count(*)")
-    seats = seats.select(*COHORT, "actgrp_char", "n_results", "is_asked")
-    seats = materialize(join_on(seats, sizes, COHORT, "inner"))
-    narrow, wide = (seats.where(f"n_groups {sign} {_FEW_GROUPS}") for sign in ("<=", ">"))
     cohort = [*COHORT, "n_groups"]
+    seats = materialize(_with_main_groups(seats))
+    listed = seats.where("actgrp_char = main[0]")
+    choices = derive(listed, choice="explode(sequence(1, shiftleft(1, size(main)) - 1))")
+    subsets = derive(choices, subset="filter(main, (key, place) -> getbit(choice, place) = 1)")
+    in_common = aggregate(subsets, ["subset"], n="sum(n_results) * if(size(subset) % 2 = 1, 1, -1)")
+    in_main_groups = join_on(subsets.where("is_asked"), in_common, ["subset"], "inner")
+    elsewhere = _meetings_in_lesser_groups(seats).select(*cohort, "other", "n").distinct()
+    terms = union_all(own.select(*cohort, "n") for own in (in_main_groups, elsewhere))
+    return aggregate(terms, cohort, n_affected="sum(n)")
 
-    listed = aggregate(
-        narrow, [*cohort, "n_results", "is_asked"], own="sort_array(collect_list(actgrp_char))"
+
+def _with_main_groups(seats: DataFrame) -> DataFrame:
+    seats = seats.select(*COHORT, "actgrp_char", "n_results", "is_asked")
+    crowds = aggregate(seats, ["actgrp_char"], n_cohorts="count(*)")
+    by_crowd = f"PARTITION BY {', '.join(COHORT)} ORDER BY n_cohorts DESC, actgrp_char"
+    ranked = derive(
+        join_on(seats, crowds, ["actgrp_char"], "inner"), place=f"row_number() OVER ({by_crowd})"
     )
-    choices = derive(listed, choice="explode(sequence(1, shiftleft(1, size(own)) - 1))")
-    subsets = derive(choices, subset="filter(own, (key, place) -> getbit(choice, place) = 1)")
-    in_common = aggregate(subsets, ["subset"], n="sum(n_results) * if(size(subset) % 2 = 1, 1, -1)")
-    terms = [join_on(subsets.where("is_asked"), in_common, ["subset"], "inner")]
+    leading = ranked.where(f"place <= {_FEW_GROUPS}")
+    mains = aggregate(leading, COHORT, main="sort_array(collect_list(actgrp_char))")
+    sized = join_on(mains, aggregate(seats, COHORT, n_groups="count(*)"), COHORT, "inner")
+    return join_on(seats, sized, COHORT, "inner")
 
-    for askers, others in ((seats, wide), (wide, narrow)):
-        named = others.selectExpr("actgrp_char", f"({', '.join(COHORT)}) other", "n_results n")
-        met = join_on(askers.where("is_asked"), named, ["actgrp_char"], "inner")
-        terms.append(met.select(*cohort, "other", "n").distinct())
-    terms = union_all(own.select(*cohort, "n") for own in terms)
-    return aggregate(terms, cohort, n_affected="sum(n)")
+
+def _meetings_in_lesser_groups(seats: DataFrame) -> DataFrame:
+    """Asked seats with each `other` cohort of their group, of `n` results, but of no main group.
+
+    The seats of a group that have the same main groups are held against others as one.
+    """
+    is_lesser = "NOT array_contains(main, actgrp_char)"
+    kinds = materialize(aggregate(seats, ["actgrp_char", "main"], is_asked="any(is_asked)"))
+    strangers = union_all(
+        join_on(
+            kinds.where(f"is_asked AND {ours}").drop("is_asked"),
+            kinds.where(theirs).selectExpr("actgrp_char", "main AS other_main"),
+            ["actgrp_char"],
+            "inner",
+            where="NOT arrays_overlap(main, other_main)",
+        )
+        for ours, theirs in ((is_lesser, "true"), (f"NOT {is_lesser}", is_lesser))
+    )
+    others = seats.selectExpr(
+        "actgrp_char", "main AS other_main", f"({', '.join(COHORT)}) AS other", "n_results AS n"
+    )
+    askers = join_on(seats.where("is_asked"), strangers, ["actgrp_char", "main"], "inner")
+    return join_on(askers, others, ["actgrp_char", "other_main"], "inner")
 
 
 def heavy_keys(seats: DataFrame, min_share: float) -> DataFrame:

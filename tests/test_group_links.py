@@ -5,12 +5,12 @@ from collections import defaultdict
 from itertools import combinations, pairwise
 
 from aquagrade.jobs.diagnostics import failed_duplicate_reach, voiding_samples
-from aquagrade.operators import graph
+from aquagrade.operators import graph, group_links
 from aquagrade.operators.graph import connected_components, nearest_sources
 from aquagrade.operators.relational import keep_matching
 from aquagrade.statements import statement
 from tests.building import Tables
-from tests.comparing import lookup, rows_of, run_sql
+from tests.comparing import assert_same_rows, lookup, rows_of, run_sql
 
 
 def search(edges, sources) -> dict[str, tuple[int, str]]:
@@ -101,6 +101,33 @@ def test_a_voiding_sample_affects_each_neighbour_once(either_spark, tmp_path):
     ]
 
 
+def test_cohorts_in_many_random_groups_have_the_stated_neighbours(spark, tmp_path):
+    tables, draw = Tables(), random.Random(0)
+    for _ in range(300):
+        groups = draw.choices(range(400), weights=range(400), k=draw.randint(1, 12))
+        tables.sample(kind=draw.choice([None, "FM"]), groups=tuple(map(str, groups)))
+    folder = tables.write(tmp_path)
+    expected = run_sql(folder, statement("voiding_samples"))
+    assert_same_rows(rows_of(voiding_samples(spark, folder)), expected)
+
+
+def test_thousands_of_wide_cohorts_in_hot_groups_are_not_paired(spark, tmp_path, monkeypatch):
+    tables, n_meetings, meet = Tables(), [], group_links._meetings_in_lesser_groups
+    for number in range(3000):
+        hot = [f"hot{own}" for own in range(7 if number % 2 else 1)]
+        tables.sample(kind=None, groups=(*hot, *(f"{number}.{own}" for own in range(6))))
+    tables.sample(groups=("1.5",))
+
+    def counting(seats):
+        n_meetings.append((met := meet(seats)).count())
+        return met
+
+    monkeypatch.setattr(group_links, "_meetings_in_lesser_groups", counting)
+    affected = lookup(voiding_samples(spark, tables.write(tmp_path)), "result_id", "n_affected")
+    assert affected == {f"r{number:06d}": 3000 + (number == 1) for number in range(3000)}
+    assert 1 in n_meetings
+
+
 def check_reach(spark, folder: str) -> None:
     keys_of, results_of, sources = defaultdict(set), defaultdict(set), set()
     for row in run_sql(folder, statement("member_rows")):
