@@ -24,14 +24,8 @@ from aquagrade.jobs import (
 )
 from aquagrade.rules import GradingRules
 from aquagrade.session import build_session
-from aquagrade.sources.readers import (
-    CatalogSource,
-    CsvSource,
-    FileSource,
-    JdbcSource,
-    RenamedSource,
-    Source,
-)
+from aquagrade.sources.databases import JdbcSource
+from aquagrade.sources.readers import CatalogSource, CsvSource, FileSource, RenamedSource, Source
 from aquagrade.sources.target import Target
 from aquagrade.streaming import activities, grades
 from aquagrade.streaming.runner import Pacing
@@ -72,7 +66,7 @@ _LIST_SUPERSEDED = "superseded_versions"
 _SOURCE_HELP = "a folder of input tables, catalog:NAMESPACE, or the jdbc: address of a database"
 _SETTINGS_HELP = (
     "JSON with the source's own table and column `names`; for a folder its `format` (parquet, orc "
-    "or csv) and `null_text`; for a database its `properties` and `slices`"
+    "or csv) and `null_text`; for a database its `properties`, and `rows_per_slice` or `slices`"
 )
 
 
@@ -111,6 +105,7 @@ _OPTION_STYLES = {
     float: {"type": float},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[str]: {"nargs": "+"},
     GradingRules: {"type": _read_rules, "metavar": "FILE", "help": "JSON with the rules to change"},
     Pacing: {
         "type": lambda interval: Pacing(interval=interval),

@@ -99,16 +99,28 @@ def _header_and_records(spark: SparkSession, path: str) -> tuple[str, DataFrame]
     files = aggregate(
         splits,
         ["file"],
-        unsound="if(min_by(has_header, start) AND sum(n_odd) % 2 = 0, NULL, file)",
+        headless="if(min_by(has_header, start), NULL, file)",
+        unclosed="if(sum(n_odd) % 2 = 0, NULL, file)",
         is_plain="sum(n_odd) = 0 AND sum(n_headers) = 1",
     )
-    unsound, all_plain = files.selectExpr("min(unsound)", "every(is_plain)").first()
-    if unsound:
-        raise SchemaError(f"{unsound} has an unclosed quote, or another header than {header!r}")
+    found = files.selectExpr("min(headless)", "min(unclosed)", "every(is_plain)")
+    headless, unclosed, all_plain = found.first()
+    if headless:
+        raise SchemaError(f"{headless} has another header than {header!r}")
+    if unclosed:
+        raise SchemaError(f"{unclosed} {_describe_lone_quote(lines.where(lines.file == unclosed))}")
     body = lines.where(record != header) if all_plain else _join_lines(marked, splits)
     return header, body.select(record).where("record != ''")
 
 
+def _describe_lone_quote(lines: DataFrame) -> str:
+    """Name the line of a file that most likely holds its unpaired quote."""
+    is_bare = F.col("text").rlike('^("[^"]*",|[^",]*,)*[^",]+"[^",]')
+    suspects = lines.where("odd = 1").select(is_bare.alias("is_bare"), "start", "text")
+    (text,) = suspects.selectExpr("left(max_by(text, (is_bare, start)), 200)").first()
+    return f"has an unclosed quote, or one in a value that is not in quotes, probably in {text!r}"
+
+
 def _join_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """The `text` of each record but the headers, where records may span lines and splits.
 

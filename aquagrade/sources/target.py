@@ -1,15 +1,15 @@
 """The folder that a job writes its named outputs to."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aquagrade.rules import GradingRules
-from aquagrade.schemas import SchemaError
 from aquagrade.session import in_parallel
+from aquagrade.sources.catalog import point_table_at, require_replaceable
 from aquagrade.sources.csv_files import write_csv
 from aquagrade.sources.files import Location
 from aquagrade.sources.scratch import fresh_folder
@@ -49,18 +49,12 @@ class Target:
     def publish_in_catalog(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the output `name`, point the catalog table of that name at it, and read that.
 
-        The table changes in one step, after all files are written. One with other columns is
-        someone else's, and is refused.
+        The table changes in one step, after all files are written. A name that stands for anything
+        but such an output is refused before that.
         """
-        catalog, columns = self.spark.catalog, rows.schema.simpleString()
-        exists = catalog.tableExists(name)
-        if exists and self.spark.table(name).schema.simpleString() != columns:
-            raise SchemaError(f"{name} is a table with other columns than {columns}")
-        path = Location(self.spark, self.folder(name).publish(rows.write.parquet)).in_full()
-        if exists:
-            self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, path])
-        else:
-            catalog.createTable(name, path, "parquet")
+        require_replaceable(self.spark, name, rows.schema)
+        path = self.folder(name).publish(rows.write.parquet)
+        point_table_at(self.spark, name, Location(self.spark, path).in_full())
         return self.spark.table(name)
 
     def note(self, name: str, facts: Mapping) -> None:
@@ -72,6 +66,18 @@ class Target:
         notes = [self._note_in(version.path).read() for version in self.folder(name).current()]
         return notes == [json.dumps(facts)]
 
+    def ensure(self, name: str, facts: Mapping, build: Callable[[], object]) -> None:
+        """Have `build` bring the `facts` about, unless the note `name` says that they hold."""
+        if not self.has_note(name, facts):
+            self.retract(name)
+            build()
+            self.note(name, facts)
+
+    def retract(self, name: str) -> None:
+        """Withdraw the note `name`, if there is one, before what it vouches for is changed."""
+        if self.folder(name).current() and not self.has_note(name, {}):
+            self.note(name, {})
+
     def _note_in(self, folder: str) -> Location:
         return Location(self.spark, f"{folder}/note.json")
 

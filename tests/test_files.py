@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from aquagrade.jobs import grading, stages
 from aquagrade.schemas import GRADING_COLUMNS, REVIEW, SchemaError
 from aquagrade.sources.csv_files import read_csv, write_csv, write_records
-from aquagrade.sources.readers import CatalogSource, CsvSource, FileSource, JdbcSource, read_table
+from aquagrade.sources.databases import JdbcSource
+from aquagrade.sources.readers import CatalogSource, CsvSource, FileSource, read_table
 from aquagrade.statements import statement
 from tests.building import Tables
 from tests.comparing import assert_same_rows, published_csv, published_texts, rows_of, run_sql
@@ -55,6 +56,7 @@ def test_one_large_file_is_read_by_several_tasks_without_a_shuffle(small_splits,
         ('id,text\n2,"b"c\n', "malformed CSV record"),
         ("id,text\ntwo,b\n", "id is not a bigint: two"),
         ('id,text\n2,"b\n', "unclosed quote"),
+        ('id,text\n2,5" pipe\n3,"b\nc"\n', r'2\.csv .* not in quotes, .*2,5" pipe'),
         ("text,id\nb,2\n", "another header"),
     ],
 )

@@ -1,6 +1,7 @@
 """Grading from folders, a catalog or a database that have their own names and text times."""
 
 import json
+from collections.abc import Iterator
 from unittest.mock import patch
 
 import pytest
@@ -9,9 +10,12 @@ from pyspark.sql import DataFrameReader
 
 from aquagrade.cli import main
 from aquagrade.jobs.grading import grade_into_catalog
+from aquagrade.operators.relational import union_all
 from aquagrade.schemas import GRADING_COLUMNS, SchemaError
 from aquagrade.sources.csv_files import write_csv
+from aquagrade.sources.databases import JdbcSource
 from aquagrade.sources.readers import CatalogSource, CsvSource, RenamedSource, read_table
+from aquagrade.sources.target import Target
 from tests.building import Tables, day
 from tests.comparing import assert_same_rows, lookup, published_csv, rows_of
 
@@ -54,6 +58,21 @@ def catalog(spark, their_tables):
     return session
 
 
+@pytest.fixture
+def slices_read(catalog) -> Iterator[list[int]]:
+    """Answer JDBC reads from the views of `catalog`, and note the rows of each slice asked for."""
+    catalog.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
+
+    def answer(_reader, _url, table, predicates, properties):
+        parts = [catalog.sql(f"SELECT * FROM {table} WHERE {own}") for own in predicates or [True]]
+        sizes.extend(part.count() for part in parts if predicates)
+        return union_all(parts)
+
+    sizes = []
+    with patch.object(DataFrameReader, "jdbc", answer):
+        yield sizes
+
+
 def test_catalog_tables_are_graded_into_a_catalog_table_that_a_rerun_replaces(catalog, tmp_path):
     earlier = Tables()
     earlier.sample(time=day(1.5))
@@ -88,7 +107,50 @@ def test_a_source_table_is_never_taken_for_the_output(catalog, tmp_path):
         grade_into_catalog(catalog, CatalogSource(), tmp_path, NAMES, review_table="visits")
 
 
+@pytest.mark.parametrize(
+    ("definition", "reason"),
+    [
+        ("TABLE {name} USING parquet PARTITIONED BY (day) {place} {marked}", "partitioned"),
+        ("TABLE {name} USING parquet CLUSTERED BY (day) INTO 2 BUCKETS {place}", "bucketed"),
+        ("TABLE {name} USING orc {place} {marked}", "not stored as Parquet"),
+        ("TABLE {name} USING parquet {place}", "lacks the property"),
+        ("VIEW {name} {marked}", "is a view"),
+        ("TEMPORARY VIEW {name}", "is a view"),
+    ],
+)
+def test_a_table_of_someone_else_is_refused_unchanged(catalog, tmp_path, definition, reason):
+    name, marked = tmp_path.name, "TBLPROPERTIES ('aquagrade.output' = 'true')"
+    created = definition.format(name=name, place=f"LOCATION '{tmp_path}/theirs'", marked=marked)
+    catalog.sql(f"CREATE {created} AS SELECT 'old' AS grade, 1 AS day")
+    with pytest.raises(SchemaError, match=reason):
+        rows = catalog.sql("SELECT 'new' AS grade, 1 AS day")
+        Target(catalog, tmp_path / "out").publish_in_catalog(name, rows)
+    assert rows_of(catalog.table(name)) == [{"grade": "old", "day": 1}]
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_cached_output_shows_the_new_rows(catalog, tmp_path):
+    for grade in ("old", "new"):
+        rows = catalog.sql(f"SELECT '{grade}' AS grade")
+        shown = Target(catalog, tmp_path / grade).publish_in_catalog("cached_output", rows)
+        assert rows_of(shown.cache()) == [{"grade": grade}]
+
+
+def test_a_database_table_is_read_in_even_ranges_of_its_key(catalog, slices_read):
+    keys = [*(f"0050-{n}" for n in range(700)), *(f"{n}-x" for n in range(200)), None, "", "é"]
+    keys += ["0050-5"] * 47 + ["9' OR 'a' = 'a"] * 50
+    catalog.createDataFrame(zip(keys), "`Visit No` string").createTempView("batches")
+    # The address is made up, and the patched reader stands in for the database.
+    database = JdbcSource("jdbc:example:lab", rows_per_slice=100)
+    source = RenamedSource(database, {"memberships": "batches", "activity_id": "visit no"})
+    read = rows_of(read_table(catalog, source, "memberships", ["activity_id"]))
+    assert_same_rows(read, [{"activity_id": key} for key in keys])
+    assert len(slices_read) >= 9
+    assert max(slices_read) <= 200
+
+
 @pytest.mark.parametrize("kind", ["parquet", "csv", "catalog", "database"])
+@pytest.mark.usefixtures("slices_read")
 def test_the_command_line_reads_every_kind_of_source(spark, their_tables, tmp_path, kind):
     for name, table in their_tables.items():
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
@@ -102,13 +164,12 @@ def test_the_command_line_reads_every_kind_of_source(spark, their_tables, tmp_pa
         "parquet": (tmp_path, {}),
         "csv": (tmp_path, {"format": "csv", "null_text": "NA"}),
         "catalog": ("catalog:global_temp", {"names": NAMES | in_catalog}),
-        "database": ("jdbc:example:monitoring", {"properties": {"user": "grader"}}),
+        "database": ("jdbc:example:lab", {"properties": {"user": "grader"}, "rows_per_slice": 2}),
     }[kind]
     (tmp_path / "source.json").write_text(json.dumps({"names": NAMES} | settings))
 
     options = [f"--source={source}", f"--source-settings={tmp_path / 'source.json'}"]
-    with patch.object(DataFrameReader, "jdbc", lambda _, url, name, **rest: their_tables[name]):
-        main(["grade_results_for_review", *options, f"--target={tmp_path / 'out'}"])
+    main(["grade_results_for_review", *options, f"--target={tmp_path / 'out'}"])
     records = published_csv(spark, tmp_path / "out/review")
     records.sort(key=lambda record: record["result_id"])
     assert [record["final_dql"] for record in records] == GRADES
