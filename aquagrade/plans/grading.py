@@ -17,7 +17,7 @@ from aquagrade.operators.members import (
     place_results,
 )
 from aquagrade.operators.quality_control import cell_evidence, grade_cells, tally_cohorts
-from aquagrade.operators.relational import keep_matching, salt_hot_keys
+from aquagrade.operators.relational import salt_hot_keys
 from aquagrade.operators.resolution import cast_ballots, decide, group_offers
 from aquagrade.operators.timeline import duplicate_runs, grade_periods, mixed_seats
 from aquagrade.rules import DEFAULT_RULES, GradingRules
@@ -71,23 +71,13 @@ class GradingRun:
         for step in steps:
             setattr(self, step, materialize(getattr(self, step)))
 
-    def for_activities(self, rows: DataFrame, **tables: DataFrame) -> "GradingRun":
-        """A run that knows only the activities of some stored rows.
-
-        When those rows are few, the full tables are then scanned but never shuffled.
-        """
-        for name in ("activities", "memberships"):
-            tables[name] = keep_matching(self.table(name), rows, ["activity_id"])
-        return GradingRun(self.spark, self.source, self.rules, self.carry, **tables)
-
-    def for_results(self, results: DataFrame) -> "GradingRun":
-        """A run on a stored batch of results in place of the source's."""
-        return self.for_activities(results, results=results)
+    def with_tables(self, **tables: DataFrame) -> "GradingRun":
+        """A run like this one, with frames in place of some of its tables."""
+        return GradingRun(self.spark, self.source, self.rules, self.carry, **self._tables | tables)
 
     def around(self, key: str) -> "GradingRun":
         """A run on just the results that bear on the grades of one characteristic or group key."""
-        tables = self._tables | {"results": self.table("results").where(may_share_keys(key))}
-        return GradingRun(self.spark, self.source, self.rules, self.carry, **tables)
+        return self.with_tables(results=self.table("results").where(may_share_keys(key)))
 
     @cached_property
     def pending(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """A stored review table that is kept equal to a full regrading while results change."""
 
 from dataclasses import asdict
-from functools import partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -9,24 +9,23 @@ from aquagrade.operators.anomalies import finalize_grades, review_columns
 from aquagrade.operators.changes import invalid_changes, winning_changes
 from aquagrade.operators.members import COHORT, WHOLE_COHORT, per_group_set
 from aquagrade.operators.quality_control import CELL, only_mixed, tally_cells, tally_cohorts
-from aquagrade.operators.relational import (
-    content_digest,
-    derive,
-    join_on,
-    keep_matching,
-    salt_hot_keys,
-)
+from aquagrade.operators.relational import derive, join_on, keep_matching, salt_hot_keys, union_all
 from aquagrade.operators.resolution import cast_ballots, decide, group_offers
 from aquagrade.operators.timeline import duplicate_runs, grade_periods, mixed_seats
 from aquagrade.plans.grading import GradingRun
 from aquagrade.plans.live_cells import LiveCells
+from aquagrade.plans.standing_inputs import StandingInputs
 from aquagrade.schemas import GRADING_COLUMNS
 from aquagrade.session import in_parallel
 from aquagrade.sources.scratch import materialize
 from aquagrade.sources.target import Target
 
 _RESULT, _GROUP = ["result_id"], ["actgrp_char"]
-_BASIS = "review_basis"
+_BASIS, _LOOKUPS = "review_basis", "review_lookups"
+
+# A batch with more changes than this, and than this share of all results, reaches most groups.
+FEW_CHANGES = 500
+FEW_CHANGES_SHARE = 0.01
 
 
 class LiveReview:
@@ -35,7 +34,10 @@ class LiveReview:
     An update recounts the cohorts that changed results leave or join, and then their cells. It
     regrades the results that a change can reach: those that share a group key with it, or with a
     cell that falls back on its submission key. Every stored table is looked up by the keys
-    concerned, and takes only the rows that differ.
+    concerned, and takes only the rows that differ. The inputs are looked up in keyed copies.
+
+    A batch that would reach most groups is settled by grading everything, which is then cheaper and
+    gives the same rows. The tables for lookups are built when a small batch next needs them.
     """
 
     def __init__(self, run: GradingRun, target: Target) -> None:
@@ -44,7 +46,7 @@ class LiveReview:
         If they do not rest on the rules and the inputs of `run`, as in a new target, they are
         rebuilt from those, together with all changes that were applied before.
         """
-        self.run = run
+        self.run, self.target = run, target
         self.review = target.table("review_table", _RESULT, [_RESULT])
         self.first_grades = target.table("first_grades", _RESULT)
         self.placed = target.table("placed_results", _RESULT, [_RESULT, WHOLE_COHORT])
@@ -54,25 +56,16 @@ class LiveReview:
         self.quarantine = target.table("quarantined_changes", ["change_id"])
 
         run.check_inputs()
-        digests = (partial(content_digest, run.table(name)) for name in GRADING_COLUMNS)
-        basis = {"rules": asdict(run.rules), "inputs": in_parallel(run.spark, *digests)}
-        if not target.has_note(_BASIS, basis):
-            target.note(_BASIS, {"unfinished": basis})
-            self._rebuild()
-            target.note(_BASIS, basis)
+        self.inputs = StandingInputs(run, target, list(GRADING_COLUMNS))
+        basis = {"rules": asdict(run.rules), "inputs": self.inputs.digests}
+        target.ensure(_BASIS, basis, self._rebuild)
 
     def _rebuild(self) -> None:
-        review, seats = self.run.review, self.run.seats
-        grades = ("result_id", "prelim_dql", "final_dql")
-        in_parallel(
-            self.run.spark,
-            lambda: self.first_grades.replace(self.review.replace(review).select(*grades)),
-            lambda: self.placed.replace(self.run.placed),
-            lambda: self.seats.replace(seats),
-            lambda: self.grades.fill(materialize(tally_cells(seats))),
-        )
+        self.target.retract(_LOOKUPS)
+        review = self.review.replace(self.run.review)
+        self.first_grades.replace(review.select("result_id", "prelim_dql", "final_dql"))
         if self.applied.exists():
-            self._update_grades(self.applied.read())
+            self.review.amend_to(self._run_after().review)
 
     def apply(self, changes: DataFrame) -> None:
         """Apply any part of the log. Repeated changes and those older than applied ones do nothing.
@@ -85,10 +78,40 @@ class LiveReview:
             lambda: materialize(self._unapplied(winning_changes(changes))),
             lambda: self.quarantine.upsert(invalid_changes(changes)),
         )
-        if not winners.isEmpty():
+        n_changes = winners.count()
+        if n_changes > FEW_CHANGES and n_changes > FEW_CHANGES_SHARE * self._n_results:
+            self.target.retract(_LOOKUPS)
+            self.review.amend_to(self._run_after(winners).review)
+        elif n_changes:
+            self.target.ensure(_LOOKUPS, {"current": True}, self._build_lookups)
             self._update_grades(winners)
         self.applied.upsert(winners)
 
+    @cached_property
+    def _n_results(self) -> int:
+        return self.run.table("results").count()
+
+    def _run_after(self, *unapplied: DataFrame) -> GradingRun:
+        """A run on the results as they are after the applied changes and these further ones."""
+        logs = [*unapplied, self.applied.read()] if self.applied.exists() else unapplied
+        if not logs:
+            return self.run
+        results = self.run.table("results")
+        winners = logs[0] if len(logs) == 1 else winning_changes(union_all(logs))
+        surviving = winners.where("change_op != 'D'").select(results.columns)
+        untouched = results.join(winners, _RESULT, "left_anti")
+        return self.run.with_tables(results=untouched.unionByName(surviving))
+
+    def _build_lookups(self) -> None:
+        run = self._run_after()
+        seats = run.seats
+        in_parallel(
+            run.spark,
+            lambda: self.placed.replace(run.placed),
+            lambda: self.seats.replace(seats),
+            lambda: self.grades.fill(materialize(tally_cells(seats))),
+        )
+
     def _unapplied(self, winners: DataFrame) -> DataFrame:
         if not self.applied.exists():
             return winners
@@ -103,7 +126,7 @@ class LiveReview:
         departed, arrived = in_parallel(
             self.run.spark,
             lambda: materialize(self.placed.matching(edited, _RESULT)),
-            lambda: materialize(self.run.for_results(surviving).place()),
+            lambda: materialize(self.inputs.run_for(surviving, results=surviving).place()),
         )
         moved = departed.unionByName(arrived)
         touched, members = in_parallel(
@@ -118,7 +141,7 @@ class LiveReview:
 
     def _seats_of(self, moved: DataFrame) -> DataFrame:
         """The seats, without their tallies, of the cohorts that the `moved` rows belong to."""
-        return self.run.for_activities(moved).by_group(per_group_set(moved, WHOLE_COHORT))
+        return self.inputs.run_for(moved).by_group(per_group_set(moved, WHOLE_COHORT))
 
     def _members_after(self, moved: DataFrame, edited: DataFrame, arrived: DataFrame) -> DataFrame:
         """All results that are now in the cohorts of the `moved` rows.
@@ -159,5 +182,5 @@ class LiveReview:
         reached, ballots = in_parallel(
             spark, lambda: materialize(placed_now(cohorts)), lambda: ballots_of(cohorts)
         )
-        flags = join_on(self.run.table("anomalies"), reached, _RESULT, "left_semi")
+        flags = self.inputs.matching("anomalies", reached)
         return review_columns(finalize_grades(decide(reached, ballots), flags))

@@ -79,6 +79,11 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.aquagrade.hotGroupRows", "50000"))
 
 
+def bucket_bytes(spark: SparkSession) -> int:
+    """About how much of a stored table is read to look up one key."""
+    return int(spark.conf.get("spark.aquagrade.bucketBytes", str(16 * 2**20)))
+
+
 def rows_per_piece(spark: SparkSession, n_rows: int) -> int:
     """The size of the pieces that the hot groups among `n_rows` rows are split into.
 

@@ -1,9 +1,11 @@
 """A keyed Parquet table that takes upserts and deletes without being rewritten each time."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from aquagrade.operators.relational import (
     derive,
@@ -13,17 +15,13 @@ from aquagrade.operators.relational import (
     latest_per_key,
     union_all,
 )
+from aquagrade.sources.buckets import BucketedFolder, write_bucketed
+from aquagrade.sources.scratch import materialize
 from aquagrade.sources.versions import Version, VersionedFolder
 
 MAX_DELTAS = 12
 MAX_DELTA_SHARE = 0.25
 
-# Below this size, scanning a table is quicker than finding out which parts of it to skip.
-SKIPPING_FROM_BYTES = 64 * 2**20
-
-_BUCKET_BITS = 16
-_MAX_SOUGHT_BUCKETS = 2000
-
 
 class StoredTable:
     """A full version plus the deltas since. All writes are atomic and safe to repeat.
@@ -33,8 +31,8 @@ class StoredTable:
     MAX_DELTA_SHARE of its size.
 
     Args:
-        lookups: The lists of columns by which rows are sought. Full versions are clustered by a
-            hash bucket of each, so that Parquet statistics let `matching` skip the other buckets.
+        lookups: The lists of columns by which rows are sought. Large versions, full or not, are
+            bucketed by each, so that `matching` reads only the buckets of the rows it seeks.
     """
 
     def __init__(
@@ -42,30 +40,35 @@ class StoredTable:
     ) -> None:
         self.folder = folder
         self.keys = list(keys)
-        self._lookups = {f"_bucket{number}": list(own) for number, own in enumerate(lookups)}
+        self._lookups = lookups
+        self._schema_by_path: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         return bool(self.folder.current())
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
-        return self._merge(self._versions(), "true")
+        return self._merge(*(part.read() for part in self._parts()))
 
     def matching(self, sought: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The rows that equal any of the stored rows `sought` in these columns."""
-        versions = self._versions()
-        is_large = versions[0].n_bytes >= SKIPPING_FROM_BYTES
-        in_buckets = self._in_buckets_of(sought, columns) if is_large else "true"
-        return keep_matching(self._merge(versions, in_buckets), sought, columns)
+        full, *deltas = self._parts()
+        near = full.read_around(sought, columns)
+        edited, by = sought, [name for name in columns if name in self.keys]
+        if any(own.lookup_within(self.keys) and not own.lookup_within(by) for own in deltas):
+            # An edit may have moved a row out of the sought buckets, so edits are found by key.
+            ever_near = [near, *(own.read_around(sought, columns) for own in deltas)]
+            found = (keep_matching(rows, sought, columns).select(self.keys) for rows in ever_near)
+            edited, by = materialize(union_all(found)), self.keys
+        merged = self._merge(near, *(own.read_around(edited, by) for own in deltas))
+        return keep_matching(merged, sought, columns)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        laid_out = rows
-        if buckets := {name: self._bucket(name) for name in self._lookups}:
-            laid_out = derive(rows, **buckets).hint("rebalance", *buckets)
-            laid_out = laid_out.sortWithinPartitions(*buckets)
-        path = self.folder.publish(laid_out.write.parquet)
-        return self.folder.spark.read.schema(rows.schema).parquet(path)
+        path = self._publish(rows)
+        stored = self.folder.spark.read.schema(rows.schema).parquet(path)
+        self._schema_by_path = {path: stored.schema}
+        return stored
 
     def upsert(self, rows: DataFrame) -> None:
         """Store `rows`, one per key, in place of the rows that have their keys."""
@@ -84,46 +87,50 @@ class StoredTable:
         else:
             self.replace(rows)
 
+    def amend_to(self, rows: DataFrame) -> None:
+        """Make `rows` the whole of an existing table, writing only the differences."""
+        self._add_delta(differences(self.read(), rows, self.keys))
+
     def _versions(self) -> list[Version]:
         if not (versions := self.folder.current()):
             raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
         return versions
 
-    def _merge(self, versions: Sequence[Version], in_buckets: str) -> DataFrame:
-        full = self.folder.spark.read.parquet(versions[0].path)
-        full = full.where(in_buckets).select(full.colRegex(r"`(?!_bucket\d).*`"))
-        if len(versions) == 1:
+    def _parts(self) -> list[BucketedFolder]:
+        """The full version, and then the deltas."""
+        spark, (full, *deltas) = self.folder.spark, self._versions()
+        if full.path not in self._schema_by_path:
+            stored = spark.read.parquet(full.path).schema
+            visible = StructType([own for own in stored if not own.name.startswith("_")])
+            self._schema_by_path = {full.path: visible}
+        schema = self._schema_by_path[full.path]
+        of_edits = StructType([*schema, StructField("_removed", BooleanType())])
+        edits = (BucketedFolder(spark, own.path, of_edits) for own in deltas)
+        return [BucketedFolder(spark, full.path, schema), *edits]
+
+    def _merge(self, full: DataFrame, *deltas: DataFrame) -> DataFrame:
+        if not deltas:
             return full
-        edits = self._edits(full, versions[1:])
+        edits = self._latest_edits(deltas)
         untouched = join_on(full, edits.select(self.keys), self.keys, "left_anti")
         return untouched.unionByName(edits.where("NOT _removed").select(full.columns))
 
-    def _edits(self, full: DataFrame, deltas: Sequence[Version]) -> DataFrame:
-        reader = self.folder.spark.read.schema(derive(full, _removed="true").schema)
+    def _latest_edits(self, deltas: Sequence[DataFrame]) -> DataFrame:
         if len(deltas) == 1:
-            return reader.parquet(deltas[0].path)
-        numbered = (derive(reader.parquet(own.path), _delta=str(own.number)) for own in deltas)
+            return deltas[0]
+        numbered = (derive(own, _delta=str(number)) for number, own in enumerate(deltas))
         return latest_per_key(union_all(numbered), self.keys, ["_delta"]).drop("_delta")
 
+    def _publish(self, rows: DataFrame, amends: int | None = None) -> str:
+        return self.folder.publish(partial(write_bucketed, rows, self._lookups), amends=amends)
+
     def _add_delta(self, edits: DataFrame) -> None:
-        self.folder.publish(edits.write.parquet, amends=self._versions()[-1].number)
+        self._publish(edits, amends=self._versions()[-1].number)
         full, *deltas = self._versions()
         if len(deltas) < MAX_DELTAS:
             return
         if sum(delta.n_bytes for delta in deltas) >= MAX_DELTA_SHARE * full.n_bytes:
             self.replace(self.read())
         else:
-            merged = self._edits(self._merge([full], "true"), deltas)
-            self.folder.publish(merged.write.parquet, amends=full.number)
-
-    def _bucket(self, name: str) -> str:
-        n_buckets = 2 ** (_BUCKET_BITS // len(self._lookups))
-        return f"pmod(hash({', '.join(self._lookups[name])}), {n_buckets})"
-
-    def _in_buckets_of(self, sought: DataFrame, columns: Sequence[str]) -> str:
-        for name, lookup in self._lookups.items():
-            if set(lookup) <= set(columns):
-                found = sought.selectExpr(self._bucket(name)).distinct().take(_MAX_SOUGHT_BUCKETS)
-                if len(found) < _MAX_SOUGHT_BUCKETS:
-                    return f"{name} IN ({', '.join(str(row[0]) for row in found) or 'NULL'})"
-        return "true"
+            merged = self._latest_edits([own.read() for own in self._parts()[1:]])
+            self._publish(merged, amends=full.number)

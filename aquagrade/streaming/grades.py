@@ -11,6 +11,7 @@ from aquagrade.operators.relational import derive
 from aquagrade.plans.grading import GradingRun
 from aquagrade.plans.live_cells import LiveCells
 from aquagrade.plans.regrading import LiveReview
+from aquagrade.plans.standing_inputs import StandingInputs
 from aquagrade.rules import ANOMALY_CODES, ANOMALY_COUNTS, DEFAULT_RULES, GradingRules
 from aquagrade.schemas import GRADING_COLUMNS, REVIEW_CARRY
 from aquagrade.sources.readers import read_table
@@ -56,13 +57,14 @@ def stream_group_grades(
     outputs = Target(spark, target)
     outputs.insist_on_rules("group_grades", rules)
     live = LiveCells(outputs, "running", rules)
+    standing = StandingInputs(run, outputs, ["activities", "memberships"])
     grades = outputs.table("group_grades", CELL, [["actgrp_char"]])
 
     def regrade(arrived: DataFrame, batch_no: int) -> None:
         def tallies_of(seats: DataFrame) -> DataFrame:
             return materialize(derive(tally_cells(seats), batch_no=f"{batch_no}L"))
 
-        batch = run.for_results(arrived)
+        batch = standing.run_for(arrived, results=arrived)
         added = tallies_of(batch.seat(batch.place()))
         if live.cells.exists():
             before = materialize(live.cells.matching(added, CELL).select(added.columns))

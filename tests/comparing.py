@@ -4,6 +4,7 @@ import csv
 import io
 import math
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow.parquet as pq
@@ -21,6 +22,11 @@ def lookup(frame: DataFrame, key: str, value: str) -> dict:
     return {row[key]: row[value] for row in rows_of(frame)}
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all files that a frame may read."""
+    return sum(Path(unquote(urlparse(file).path)).stat().st_size for file in frame.inputFiles())
+
+
 def published_texts(spark: SparkSession, output: Path) -> list[str]:
     """The content of each file in the current version of an output."""
     (version,) = VersionedFolder(spark, str(output)).current()

@@ -11,7 +11,7 @@ from aquagrade.sources.files import Location
 from aquagrade.sources.scratch import materialize, scratch_scope, shared_folder
 from aquagrade.sources.target import Target
 from aquagrade.sources.versions import DamagedOutputError
-from tests.comparing import lookup, rows_of
+from tests.comparing import input_bytes, lookup, rows_of
 
 
 @pytest.fixture
@@ -82,15 +82,29 @@ def test_a_table_that_has_lost_files_is_refused(spark, table, tmp_path, lost):
             action()
 
 
-def test_a_lookup_skips_the_other_buckets_and_sees_rows_that_moved(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "SKIPPING_FROM_BYTES", 2**20)
-    table = Target(spark, tmp_path).table("table", ["day"], [["site"]])
-    rows = spark.range(1_000_000).selectExpr("string(id DIV 2) site", "int(id) day", "'' grade")
-    table.replace(rows)
-    table.upsert(frame(spark, "('elsewhere', 10, 'left'), ('5', 99, 'came')"))
-    found = table.matching(spark.sql("SELECT '5' AS site"), ["site"])
-    assert lookup(found, "day", "grade") == {11: "", 99: "came"}
-    assert "EqualTo(_bucket0" in found._jdf.queryExecution().executedPlan().toString()
+@pytest.fixture
+def bucketing_spark(spark):
+    session = spark.newSession()
+    session.conf.set("spark.aquagrade.bucketBytes", "20000")
+    return session
+
+
+def test_a_lookup_skips_the_other_buckets_and_sees_rows_that_moved(bucketing_spark, tmp_path):
+    spark, n_bytes = bucketing_spark, []
+    for n_rows in (20_000, 80_000):
+        table = Target(spark, tmp_path).table(f"of_{n_rows}", ["day"], [["site"], ["day"]])
+        rows = spark.range(n_rows).selectExpr("string(id DIV 3) site", "int(id) day", "'' grade")
+        table.replace(rows)
+        moves = frame(spark, "('elsewhere', 15, 'left'), ('5', 98, 'came'), ('5', 99, 'came')")
+        table.upsert(rows.where("day > 100").union(moves))
+        table.replace_within(spark.sql("SELECT explode(array(16, 98)) AS day"), moves.limit(0))
+
+        found = table.matching(spark.sql("SELECT '5' AS site"), ["site"])
+        assert lookup(found, "day", "grade") == {17: "", 99: "came"}
+        assert rows_of(table.matching(rows.limit(0), ["day"])) == []
+        n_bytes.append(input_bytes(found))
+    assert n_bytes[1] < 1.5 * n_bytes[0]
+    assert n_bytes[1] < input_bytes(table.read()) / 5
 
 
 def test_replacing_a_part_writes_only_its_differences(spark, table):

@@ -1,5 +1,6 @@
 """Stored tables end the same when loads come in pieces, in any order or repeated."""
 
+import random
 from functools import partial
 
 import pytest
@@ -8,14 +9,17 @@ from aquagrade.cli import JOBS
 from aquagrade.jobs.diagnostics import input_integrity_report
 from aquagrade.jobs.review import load_review_returns, write_back_final_grades
 from aquagrade.jobs.updates import regrade_after_changes, run_grading_cycle
+from aquagrade.plans import regrading
+from aquagrade.plans.grading import GradingRun
 from aquagrade.rules import GradingRules
-from aquagrade.schemas import TABLES
+from aquagrade.schemas import REVIEW_CARRY, TABLES
 from aquagrade.session import in_parallel
+from aquagrade.sources.readers import read_table
 from aquagrade.sources.target import Target
 from aquagrade.statements import statement
 from aquagrade.streaming.grades import stream_group_grades
 from tests.building import Tables, add_file, day
-from tests.comparing import assert_same_rows, lookup, published_csv, rows_of, run_sql
+from tests.comparing import assert_same_rows, input_bytes, lookup, published_csv, rows_of, run_sql
 from tests.messy import messy_tables
 
 FEEDS = {
@@ -216,6 +220,55 @@ def test_one_streamed_result_writes_only_the_keys_that_it_reaches(spark, tmp_pat
     assert written("group_grades", "actgrp_char") == ["g7-ec"]
 
 
+def test_the_bytes_read_for_one_change_do_not_grow_with_the_tables(spark, tmp_path, monkeypatch):
+    def prepared(n_groups: int) -> tuple[regrading.LiveReview, str]:
+        session, tables, draw = spark.newSession(), Tables(), random.Random(0)
+        session.conf.set("spark.aquagrade.bucketBytes", "60000")
+        for _ in range(n_groups):
+            name = draw.randbytes(8).hex()
+            place = {"groups": (name,), "sub": name, "flags": ("BelowLOQ",)}
+            tables.sample("ec", "QLQD", "A", name=name, **place)
+        for row in tables.rows["results"][:2]:
+            change(tables, row["result_id"], 9, prec_grade="C")
+        source = tables.write(tmp_path / f"source{n_groups}")
+        run = GradingRun(session, source, carry=REVIEW_CARRY)
+        live = regrading.LiveReview(run, Target(session, tmp_path / f"target{n_groups}"))
+        live.apply(read_table(session, source, "result_changes").where("change_id = 0"))
+        return live, source
+
+    small, large = in_parallel(spark, partial(prepared, 10_000), partial(prepared, 50_000))
+    frame_type, n_bytes = type(spark.range(0)), {small[0].run.spark: [], large[0].run.spark: []}
+    write = frame_type.write.fget
+
+    def counting_write(frame):
+        if frame.sparkSession in n_bytes:
+            n_bytes[frame.sparkSession].append(input_bytes(frame))
+        return write(frame)
+
+    def apply_second_change(live: regrading.LiveReview, source: str) -> int:
+        live.apply(read_table(live.run.spark, source, "result_changes").where("change_id = 1"))
+        assert live.review.read().where("final_dql = 'C' AND anom_below_loq = 1").count() == 2
+        return sum(n_bytes[live.run.spark])
+
+    monkeypatch.setattr(frame_type, "write", property(counting_write))
+    few, many = in_parallel(spark, *(partial(apply_second_change, *own) for own in (small, large)))
+    assert 0 < many < 1.2 * few
+
+
+def test_large_and_small_batches_in_turn_end_in_a_full_regrading(spark, tmp_path, monkeypatch):
+    tables = messy_tables(seed=1)
+    log = tables.rows["result_changes"]
+    for number, few_changes in enumerate((0, len(log), 0, len(log))):
+        monkeypatch.setattr(regrading, "FEW_CHANGES", few_changes)
+        tables.rows["result_changes"] = [row for at, row in enumerate(log) if at % 4 <= number]
+        source = tables.write(tmp_path / str(number))
+        regrade_after_changes(spark, source, tmp_path / "target")
+        target = Target(spark, tmp_path / "target")
+        stored = rows_of(target.table("review_table", ["result_id"]).read())
+        assert_same_rows(stored, run_sql(source, statement("stream_review_table")))
+        assert target.has_note("review_lookups", {"current": True}) == (few_changes > 0)
+
+
 def test_a_cohort_that_grows_through_changes_is_split(splitting_spark, tmp_path):
     tables = Tables()
     original = tables.sample("ec", "QLQD", "A")
