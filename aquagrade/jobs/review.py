@@ -1,7 +1,10 @@
 """Human review: what is waiting for it, what comes back, and storing the outcome."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from aquagrade.operators import publication
 from aquagrade.operators.relational import latest_per_key
 from aquagrade.operators.verdicts import (
     check_returns,
@@ -11,7 +14,8 @@ from aquagrade.operators.verdicts import (
     settle_grades,
 )
 from aquagrade.plans.grading import GradingRun
-from aquagrade.rules import DEFAULT_RULES, GradingRules
+from aquagrade.rules import DEFAULT_RULES, PUBLISHED_CHARACTERISTICS, GradingRules
+from aquagrade.schemas import GRADING_COLUMNS
 from aquagrade.sources.readers import Source, read_table
 from aquagrade.sources.scratch import materialize
 from aquagrade.sources.target import Target
@@ -83,3 +87,31 @@ def write_back_final_grades(
     graded = GradingRun(spark, source, rules, results=results).graded
     merged = table.replace(settle_grades(results, graded, verdicts))
     return merged.select("result_id", "rslt_status", "agency_dql", "graded_by")
+
+
+def publish_usable_measurements(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    characteristics: Sequence[str] = PUBLISHED_CHARACTERISTICS,
+    rules: GradingRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Publish what passed grading and review in `usable_measurements`, a row per station and day.
+
+    Ordinary samples count if a verdict, the rules or an earlier settlement graded them A or B, and
+    never while they await review. Each of the `characteristics` has a column `v_<id>` with the
+    day's median, in the units given. `n_results` counts the values, and `worst_dql` is their worst
+    grade. Every run replaces the whole table, and returns it as stored.
+    """
+    publication.check_characteristics(characteristics)
+    further = {"results": ("result_value", "agency_dql"), "activities": ("station_id",)}
+    results, activities = (
+        read_table(spark, source, name, GRADING_COLUMNS[name] + further[name]) for name in further
+    )
+    verdicts = _verdicts(spark, source)
+    graded = GradingRun(spark, source, rules, results=results, activities=activities).graded
+    settled = settle_grades(results, graded, verdicts)
+    usable = publication.publishable_measurements(settled, activities, rules)
+    table = Target(spark, target).table("usable_measurements", publication.STATION_DAY)
+    return table.replace(publication.station_days(usable, characteristics))

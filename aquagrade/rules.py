@@ -14,6 +14,12 @@ NEEDS_REVIEW = "Anom"
 # The status of results whose grade is settled.
 SETTLED_STATUS = "Final"
 
+# The ids of the characteristics that analysts get a column for, unless others are named.
+PUBLISHED_CHARACTERISTICS = (
+    *"t do ph sc tb dos at q dep sal clr orp stg".split(),
+    *"ec tc ent tp op no3 nh3 orn tn tss tds bod chl alk hrd cl so4 toc cu zn pb hg cyn".split(),
+)
+
 # The anomaly codes, each with the screening flag types that it stands for.
 ANOMALY_CODES = {
     "ambient_99": ("Highest99%AmbientValues", "Lowest1%AmbientValues"),
