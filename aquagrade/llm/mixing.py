@@ -24,7 +24,8 @@ def mix_sources(
 
     The mean is its source's rate from `repetition_rates`. Copies are numbered from 1 in `copy_no`
     and sorted by `shuffle_key`. Both depend only on the rate, the seed, the id and the text, so
-    reruns and retried tasks agree, and a repeated row is drawn the same way each time.
+    reruns and retried tasks agree, and a repeated row is drawn the same way each time. The copies
+    of rows with the same id and text tie, and lie next to each other in any order.
     """
     spark = docs.sparkSession
     rates = repetition_rates(docs, weights, exponent=exponent, epochs=epochs)

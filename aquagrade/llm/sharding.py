@@ -18,6 +18,7 @@ from aquagrade.llm.frames import pack, store, unpack
 from aquagrade.operators.ordered import number_rows
 from aquagrade.operators.relational import aggregate, derive, join_on, repeat_rows
 from aquagrade.session import shuffle_partitions
+from aquagrade.sources.versions import VersionedFolder
 
 _QUOTAS_PER_BATCH = 10_000
 
@@ -30,7 +31,8 @@ def assign_shards(
     Rows of equal `group`, null included, get consecutive slots of one shard, sorted by `order`. A
     null or negative `size` counts as 0. Repeated rows count each time and get a slot each. Of
     equally loaded shards, the one with the lowest number is filled first. The heaviest shard
-    exceeds the lightest by no more than its own smallest group that has a size.
+    exceeds the lightest by no more than its own smallest group that has a size. Rows that tie on
+    `group` and `order` take consecutive slots in any order.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
@@ -50,10 +52,15 @@ def assign_shards(
     return unpack(derive(numbered, slot="slot - 1"), "shard", "slot")
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the rows of `assign_shards` to a new folder, as Parquet files in slot order."""
+def write_shards(sharded: DataFrame, path: str) -> str:
+    """Publish the rows of `assign_shards` as a new version of `path`, and return its folder.
+
+    Each shard with rows is a subfolder of Parquet files in slot order. A version counts only once
+    it is whole, so a stopped write can simply be repeated.
+    """
     ranged = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ranged.write.partitionBy("shard").parquet(path)
+    write = ranged.write.partitionBy("shard").parquet
+    return VersionedFolder(sharded.sparkSession, path).publish(write)
 
 
 def _schedule(sizes: DataFrame, n_shards: int) -> DataFrame:

@@ -1,10 +1,13 @@
 import math
+import struct
 from collections import Counter
+from functools import reduce
 from itertools import count, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from aquagrade.llm.jobs import source_mixture
 from aquagrade.llm.mixing import mix_sources, poisson_quantile, repetition_rates
@@ -49,6 +52,29 @@ def test_sources_reach_their_weights_with_poisson_counts(session):
     ]
 
 
+def test_copies_and_their_order_equal_those_drawn_by_hand(session):
+    def spark_hash(*parts: bytes) -> int:
+        return reduce(lambda seed, part: xxh64_intdigest(part, seed), parts, 42)
+
+    def uniform(*parts: bytes) -> float:
+        return ((spark_hash(*parts) >> 12) + 0.5) / 2**52
+
+    rows = [doc(n, "x" * (n % 9), source="large" if n % 10 else "small") for n in range(300)]
+    rows += [row | {"lang": "tied"} for row in rows[:40]]
+    n_bytes, expected = Counter(row["source"] for row in rows for _ in row["text"]), []
+    for row in rows:
+        share = n_bytes[row["source"]] ** 0.5 / sum(size**0.5 for size in n_bytes.values())
+        rate = share * n_bytes.total() / n_bytes[row["source"]]
+        seeds = struct.pack("<i", 7), struct.pack("<q", row["doc_id"]), row["text"].encode()
+        identity = struct.pack("<Q", spark_hash(*seeds))
+        copies = range(1, quantile_by_hand(uniform(identity), rate) + 1)
+        expected += [(uniform(identity, struct.pack("<q", n)), row["doc_id"], n) for n in copies]
+
+    mixed = rows_of(mix_sources(table(session, rows), seed=7))
+    drawn = [(row["shuffle_key"], row["doc_id"], row["copy_no"]) for row in mixed]
+    assert drawn == sorted(expected)
+
+
 def test_the_order_is_global_and_depends_on_the_seed_alone(session):
     docs = table(session, uneven_sources())
     rows = rows_of(mix_sources(docs))

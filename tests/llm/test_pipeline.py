@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from aquagrade.llm.frames import store
 from aquagrade.llm.jobs import DOCUMENT_COLUMNS
+from aquagrade.llm.mixing import mix_sources
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import AWKWARD_TEXTS, doc, edited, numbered, prose, table
 
@@ -37,8 +38,9 @@ def test_a_stage_on_its_own_takes_odd_rows(session, name, stage):
     rows = [*numbered(AWKWARD_TEXTS), unnamed, unnamed]
     kept = stage(session, table(session, rows, ["row", "token_ids", "copy_no"]), "unused")
     n_kept = {"quality_rules": 2, "exact_dedup": 8, "ngram_jaccard_join": 9, "byte_bpe": 10}
-    if name in n_kept:
-        assert kept.count() == n_kept[name]
+    if name == "mix_sources":
+        n_kept[name] = mix_sources(table(session, rows)).count()
+    assert kept.count() == n_kept[name] > 0
     if name != "byte_bpe":
         assert tuple(kept.columns) == DOCUMENT_COLUMNS
         assert all(row in rows for row in rows_of(kept))

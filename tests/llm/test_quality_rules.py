@@ -70,6 +70,38 @@ def test_supplied_documents_are_counted_and_sorted_like_their_labels(
     assert np.mean(kept[0]) < 0.25
 
 
+def test_distances_and_verdicts_equal_those_of_an_exhaustive_search(session):
+    def vector(text: str) -> np.ndarray:
+        n_words, chars, symbols, dup_lines, repeats, _ = counts_by_hand(text).values()
+        shares = n_words / chars, symbols / chars, dup_lines / 4, repeats / n_words
+        return np.arcsin(np.sqrt(shares)) / [0.03, 0.04, 0.16, 0.16]
+
+    def covariance(points: np.ndarray, widen: float = 1.0) -> np.ndarray:
+        return widen * np.cov(points.T, bias=True) + np.eye(4)
+
+    def squared_distances(points: np.ndarray, core: np.ndarray, share: float) -> np.ndarray:
+        half = quantiles[share] / 2
+        spread = covariance(core, share / (1 - math.exp(-half) * (1 + half + half**2 / 2)))
+        return np.array([own @ np.linalg.solve(spread, own) for own in points - core.mean(axis=0)])
+
+    # Of the chi-square distribution with four degrees of freedom.
+    quantiles = {0.75: 5.385269, 0.975: 11.143287, 0.9999: 23.512742}
+    draw = random.Random(9)
+    endings = [""] * 6 + ["#" * n for n in (1, 2, 3, 8, 40, 200)]
+    texts = ["\n".join(prose(draw, 50) for _ in range(4)) + ending for ending in endings]
+    vectors = np.array([vector(text) for text in texts])
+    grid = np.rint(2 * vectors) / 2
+    subsets = (grid[list(chosen)] for chosen in combinations(range(12), 9))
+    tightest = min(subsets, key=lambda points: np.linalg.det(covariance(points)))
+    inside = grid[squared_distances(grid, tightest, 0.75) <= quantiles[0.975]]
+    expected = squared_distances(vectors, inside, 0.975)
+
+    judged = rows_of(judge_documents(table(session, numbered(texts))).orderBy("doc_id"))
+    assert [row["distance"] ** 2 for row in judged] == pytest.approx(expected, rel=1e-5)
+    assert [row["kept"] for row in judged] == (expected <= quantiles[0.9999]).tolist()
+    assert {row["kept"] for row in judged} == {True, False}
+
+
 def test_outliers_are_relative_to_their_group_and_do_not_mask_each_other(session):
     draw = random.Random(2)
 

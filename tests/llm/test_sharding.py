@@ -2,6 +2,7 @@ import heapq
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -80,13 +81,22 @@ def test_documents_are_sharded_by_bytes(session, supplied_docs, tmp_path, corpus
     assert_scheduled(rows, lambda row: contents[row["doc_id"]], 24)
 
 
-def test_shards_are_written_in_slot_order(session, tmp_path):
+def test_shards_are_written_in_slot_order_also_after_a_stop(session, tmp_path):
     docs = table(session, [doc(number, "x" * (number % 17)) for number in range(90)])
     sharded = assign_shards(docs, 3, F.length("text"), F.col("text"), F.col("doc_id"))
-    write_shards(sharded, str(tmp_path / "shards"))
+    # Made up for the test: what a stopped write left behind.
+    (tmp_path / "v000001/shard=0").mkdir(parents=True)
+    written = Path(write_shards(sharded, str(tmp_path)))
     slots = [
         [slot for file in sorted(folder.glob("*.parquet")) for slot in pq.read_table(file)["slot"]]
-        for folder in tmp_path.glob("shards/shard=*")
+        for folder in written.glob("shard=*")
     ]
     assert (len(slots), sum(map(len, slots))) == (3, 90)
     assert all([slot.as_py() for slot in own] == list(range(len(own))) for own in slots)
+    assert not any(Path(write_shards(sharded.limit(0), str(tmp_path))).glob("shard=*"))
+
+
+def test_rows_that_tie_on_group_and_order_take_consecutive_slots(session):
+    rows = session.range(12).selectExpr("id", "id % 3 AS rank")
+    sharded = rows_of(assign_shards(rows, 2, F.lit(1), F.lit("one group"), F.col("rank")))
+    assert sorted((row["slot"], row["rank"]) for row in sharded) == [(n, n // 4) for n in range(12)]
