@@ -4,6 +4,9 @@ Each stage takes all that the one before it kept. All but the last return the co
 documents table and leave out any others. Rows with a null or empty text go in the first stage,
 repeated rows in the second, and an empty table stays empty. The operators say what they do with
 such rows when a stage is run on its own.
+
+The rows of the result are shuffled across its files, but Parquet keeps no order between files, so
+no particular order is promised. `mix_sources` itself returns the `shuffle_key` that fixes one.
 """
 
 from functools import partial
