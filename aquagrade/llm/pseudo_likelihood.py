@@ -28,12 +28,19 @@ from aquagrade.llm.texts import (
     hash_strings,
     limit_batches,
     offsets_of,
-    packed_by_key,
+    ranges,
     split_words,
     to_binary,
     valid_text,
 )
-from aquagrade.llm.weight_tables import COPIES, average_copies, pack_rows, unpack_rows
+from aquagrade.llm.weight_tables import (
+    PACKS,
+    average_copies,
+    fetch_rows,
+    pack_rows,
+    packs,
+    unpack_rows,
+)
 from aquagrade.llm.window_network import WindowNetwork, choices_made, rows_needed, untrained_rows
 from aquagrade.operators.ordered import number_rows
 from aquagrade.operators.relational import aggregate, derive, join_on
@@ -44,13 +51,10 @@ UNSEEN_COUNT = 0.01
 
 _SHAPE_MASK = N_SHAPES - 1
 _WAVE_GROWTH = 8
-# The old copy of a row takes part in its average, but matters only if no shard has used the row.
-_SHARE_OF_OLD_COPY = 1e-9
 _ROW_KEY = ["turn", "text_hash"]
 _SHARD_PARTS = "shard int, turn long, text_hash long, codes binary, words binary"
 _WORD = np.dtype([("token", "i8"), ("n", "i8"), ("shard", "i4"), ("code", "i4")])
 _MEANING = np.dtype([("symbol", "i8"), ("code", "i4"), ("log_share", "f4")])
-_PACKS = "key long, records binary"
 
 
 class Corpus(NamedTuple):
@@ -58,7 +62,7 @@ class Corpus(NamedTuple):
 
     Attributes:
         texts: Per distinct row with words: its `shard`, its key and the packed `codes` of those.
-        words: Per shard, the token, count and code of each of its distinct words, packed.
+        words: Per shard, the token and the count of each of its codes in order, packed.
     """
 
     docs: DataFrame
@@ -127,15 +131,15 @@ def train_masked_model(corpus: Corpus, min_count: int = 20, n_passes: int = 1) -
         texts, network, symbols, _ = _open_shard(parts)
         codes, lengths = from_binary(texts["codes"], np.int32)
         uses = network.train(network.lay_out(symbols[codes], lengths), n_passes)
-        yield pack_rows(network.row_ids, network.rows(), uses)
+        yield pack_rows(network.row_ids, network.rows(), uses, n_pages)
 
     vocabulary, symbols = _count_words(corpus, min_count)
-    model = MaskedModel(vocabulary, _untrained(symbols), corpus, _lexicons(corpus, vocabulary))
+    n_pages, lexicons = len(vocabulary.pages), _lexicons(corpus, vocabulary)
+    model = MaskedModel(vocabulary, _untrained(symbols, n_pages), corpus, lexicons)
     wave = corpus.shards[:1]
     while wave:
-        trained = _map_tasks(_gather(corpus, model.lexicons, model.weights, wave), train, COPIES)
-        old = derive(model.weights, share=f"{_SHARE_OF_OLD_COPY}D")
-        model = model._replace(weights=average_copies(trained.unionByName(old)))
+        trained = _map_tasks(_gather(corpus, lexicons, model, wave), train, PACKS)
+        model = model._replace(weights=average_copies(trained.union(model.weights), n_pages))
         wave = corpus.shards[wave.stop :][: _WAVE_GROWTH * len(wave)]
     return model
 
@@ -158,7 +162,7 @@ def score_pseudo_likelihood(corpus: Corpus, model: MaskedModel) -> DataFrame:
             yield pa.record_batch(keys | {"n_tokens": lengths, "log_probability": sums})
 
     lexicons = model.lexicons if corpus is model.corpus else _lexicons(corpus, model.vocabulary)
-    gathered = _gather(corpus, lexicons, model.weights, corpus.shards)
+    gathered = _gather(corpus, lexicons, model, corpus.shards)
     layout = "turn long, text_hash long, n_tokens long, log_probability double"
     scores = store(_map_tasks(gathered, score, layout))
     scored = derive(
@@ -209,9 +213,9 @@ def _code_words(rows: pa.Table) -> Batches:
     *_, tokens, counts = zip(*coded, strict=True)
     merged = pa.array(np.concatenate(tokens)).dictionary_encode()
     code_of, firsts = merged.indices.to_numpy(), offsets_of([*map(len, tokens)])
-    words = np.empty(len(merged.dictionary), _WORD)
+    words = np.zeros(len(merged.dictionary), _WORD)
     words["token"], words["n"] = merged.dictionary, np.bincount(code_of, np.concatenate(counts))
-    words["shard"], words["code"] = rows["shard"][0].as_py(), np.arange(len(words))
+    words["shard"] = rows["shard"][0].as_py()
 
     for (block, codes, lengths, _, _), first in zip(coded, firsts[:-1], strict=True):
         part = {name: block[name] for name in ("shard", *_ROW_KEY)}
@@ -220,30 +224,26 @@ def _code_words(rows: pa.Table) -> Batches:
     yield pa.RecordBatch.from_pylist([{"words": words.tobytes()}], texts.schema)
 
 
-def _packs(keys: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """The records in _PACKS, one for each key, which are far cheaper to shuffle than rows."""
-    order = np.argsort(keys)
-    return packed_by_key(keys[order], records.take(order))
-
-
-def _unpacked(packs: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
-    return from_binary(packs.drop_null().combine_chunks(), layout)[0]
+def _unpacked(held: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+    return from_binary(held.drop_null().combine_chunks(), layout)[0]
 
 
 def _words_by_page(corpus: Corpus, pages: range) -> DataFrame:
     def deal(batches: Batches) -> Batches:
         for batch in batches:
-            words, _ = from_binary(batch["words"], _WORD)
-            yield _packs((words["token"] >> 32) % len(pages), words)
+            stored, n_words = from_binary(batch["words"], _WORD)
+            words = stored.copy()
+            words["code"] = ranges(0, n_words)
+            yield packs((words["token"] >> 32) % len(pages), words)
 
-    return corpus.words.mapInArrow(deal, _PACKS)
+    return corpus.words.mapInArrow(deal, PACKS)
 
 
 def _count_words(corpus: Corpus, min_count: int) -> tuple[Vocabulary, DataFrame]:
     """The vocabulary, and each `symbol` with its count `n`, numbered by falling count."""
 
-    def add_up(packs: pa.Table) -> Batches:
-        words = _unpacked(packs["records"], _WORD)
+    def add_up(held: pa.Table) -> Batches:
+        words = _unpacked(held["records"], _WORD)
         tokens, token_of = np.unique(words["token"], return_inverse=True)
         yield pa.record_batch({"token": tokens, "n": np.bincount(token_of, words["n"]).astype(int)})
 
@@ -264,13 +264,13 @@ def _count_words(corpus: Corpus, min_count: int) -> tuple[Vocabulary, DataFrame]
     return Vocabulary(words, shape_symbols, shape_totals, corpus.shards), symbols
 
 
-def _untrained(symbols: DataFrame) -> DataFrame:
+def _untrained(symbols: DataFrame, n_pages: int) -> DataFrame:
     def count_choices(batches: Batches) -> Batches:
         for batch in batches:
             row_ids, made = choices_made(batch["symbol"].to_numpy(), batch["n"].to_numpy())
-            yield pack_rows(row_ids, made, np.ones(len(made)))
+            yield pack_rows(row_ids, made, 1.0, n_pages)
 
-    return average_copies(symbols.mapInArrow(count_choices, COPIES), untrained_rows)
+    return average_copies(symbols.mapInArrow(count_choices, PACKS), n_pages, untrained_rows)
 
 
 def _lexicons(corpus: Corpus, vocabulary: Vocabulary) -> DataFrame:
@@ -286,14 +286,17 @@ def _lexicons(corpus: Corpus, vocabulary: Vocabulary) -> DataFrame:
         meanings["code"] = words["code"]
         meanings["symbol"] = np.where(is_rare, shape_symbols[shapes], known["symbol"].fill_null(0))
         meanings["log_share"] = np.where(is_rare, log_counts - log_totals[shapes], 0)
-        yield _packs(words["shard"], meanings)
+        yield packs(words["shard"], meanings)
 
-    def assemble(packs: pa.Table) -> Batches:
-        meanings = _unpacked(packs["records"], _MEANING)
+    def assemble(held: pa.Table) -> Batches:
+        meanings = _unpacked(held["records"], _MEANING)
+        meanings = meanings.take(np.argsort(meanings["code"]))
+        # Their places now tell the codes, and zeros take no room on disk.
+        meanings["code"] = 0
         yield pa.record_batch(
             {
-                "shard": pa.repeat(packs["key"][0], 1).cast(pa.int32()),
-                "meanings": [meanings.take(np.argsort(meanings["code"])).tobytes()],
+                "shard": pa.repeat(held["key"][0], 1).cast(pa.int32()),
+                "meanings": [meanings.tobytes()],
                 "rows": [rows_needed(meanings["symbol"])],
             }
         )
@@ -301,24 +304,23 @@ def _lexicons(corpus: Corpus, vocabulary: Vocabulary) -> DataFrame:
     pages = max(corpus.shards, vocabulary.pages, key=len)
     entries = derive(vocabulary.words, key=f"pmod(token >> 32, {len(pages)})")
     asked = _words_by_page(corpus, pages).unionByName(entries, allowMissingColumns=True)
-    answers = _map_tasks(_one_task_each(asked, "key", pages), look_up, _PACKS)
+    answers = _map_tasks(_one_task_each(asked, "key", pages), look_up, PACKS)
     layout = "shard int, meanings binary, rows array<long>"
     return store(_map_tasks(_one_task_each(answers, "key", corpus.shards), assemble, layout))
 
 
-def _gather(corpus: Corpus, lexicons: DataFrame, weights: DataFrame, shards: range) -> DataFrame:
+def _gather(corpus: Corpus, lexicons: DataFrame, model: MaskedModel, shards: range) -> DataFrame:
     """The texts, the lexicon and the rows of weights of each of the shards, in its own task."""
     asking = lexicons.where(F.col("shard").between(shards[0], shards[-1]))
-    fetched = asking.select("shard", F.explode("rows").alias("row")).join(weights, "row")
+    fetched = fetch_rows(model.weights, len(model.vocabulary.pages), asking)
+    fetched = fetched.selectExpr("int(key) AS shard", "records AS weights")
     parts = corpus.texts.unionByName(lexicons.drop("rows"), allowMissingColumns=True)
     return _one_task_each(parts.unionByName(fetched, allowMissingColumns=True), "shard", shards)
 
 
 def _open_shard(parts: pa.Table) -> _Shard:
-    def having(*columns: str) -> pa.RecordBatch:
-        own = parts.select(columns).drop_null()
-        return own.take(pc.sort_indices(own[0])).combine_chunks().to_batches()[0]
-
-    network = WindowNetwork(*unpack_rows(having("row", "weights")))
+    texts = parts.select([*_ROW_KEY, "codes"]).drop_null().sort_by("turn").combine_chunks()
+    rows = unpack_rows(parts["weights"].drop_null().combine_chunks())
+    network = WindowNetwork(rows["id"].copy(), rows["weights"])
     meanings = _unpacked(parts["meanings"], _MEANING)
-    return _Shard(having(*_ROW_KEY, "codes"), network, meanings["symbol"], meanings["log_share"])
+    return _Shard(texts.to_batches()[0], network, meanings["symbol"], meanings["log_share"])

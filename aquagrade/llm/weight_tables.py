@@ -1,6 +1,7 @@
-"""A model's weights as a table of rows, which tasks fetch and Spark averages by their ids.
+"""The network's weights as a table, from which tasks fetch rows and in which Spark averages them.
 
-The table has one `row` id and its packed `weights`. Copies of a row also have their `share`.
+Rows are dealt to pages by their ids, and a task works on one page. Rows travel in PACKS: all that
+one task has for one `key`, a page or a shard, as a single string of bytes.
 """
 
 from collections.abc import Callable
@@ -8,48 +9,93 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aquagrade.llm.frames import store
-from aquagrade.llm.texts import Batches, from_binary, limit_batches, run_starts, to_binary
+from aquagrade.llm.texts import Batches, from_binary, limit_batches, packed_by_key, run_starts
+from aquagrade.llm.window_network import ROW_WIDTH
+from aquagrade.operators.relational import derive
 
-COPIES = "row long, weights binary, share double"
+PACKS = "key long, records binary"
+# A copy of a row counts by its share when copies are averaged.
+ROW = np.dtype([("id", "i8"), ("share", "f8"), ("weights", "f4", ROW_WIDTH)])
 
+_REQUEST = np.dtype([("id", "i8"), ("shard", "i8")])
+# A stored row takes part in the next average, but matters only if there is no other copy of it.
+_SHARE_WHEN_STORED = 1e-9
 
-def pack_rows(row_ids: np.ndarray, rows: np.ndarray, shares: np.ndarray) -> pa.RecordBatch:
-    """Rows as COPIES."""
-    packed = to_binary(rows.astype(np.float32).ravel(), np.full(len(rows), rows.shape[1]))
-    return pa.record_batch({"row": row_ids, "weights": packed, "share": shares.astype(float)})
 
+def packs(keys: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """The records in PACKS, one for each key."""
+    order = np.argsort(keys)
+    return packed_by_key(keys[order], records.take(order))
 
-def unpack_rows(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The ids, and the weights as a matrix."""
-    weights, _ = from_binary(rows["weights"], np.float32)
-    return rows["row"].to_numpy(), weights.reshape(len(rows), -1)
+
+def pack_rows(
+    row_ids: np.ndarray, weights: np.ndarray, shares: np.ndarray | float, n_pages: int
+) -> pa.RecordBatch:
+    """Copies of rows, in PACKS by page."""
+    rows = np.empty(len(row_ids), ROW)
+    rows["id"], rows["share"], rows["weights"] = row_ids, shares, weights
+    return packs(row_ids % n_pages, rows)
+
+
+def unpack_rows(records: pa.Array) -> np.ndarray:
+    """All ROW records in some packs, sorted by id."""
+    rows, _ = from_binary(records, ROW)
+    return rows.take(np.argsort(rows["id"]))
 
 
 def average_copies(
-    copies: DataFrame, finish: Callable[[np.ndarray, np.ndarray], np.ndarray] = lambda _, rows: rows
+    copies: DataFrame,
+    n_pages: int,
+    finish: Callable[[np.ndarray, np.ndarray], np.ndarray] = lambda _, means: means,
 ) -> DataFrame:
-    """Store for each row what `finish` makes of its id and the mean of its COPIES by their shares.
+    """Store, by page, what `finish` makes of the ids and the mean weights of all rows.
 
-    The copies of a row stream past in order, so there may be any number of them.
+    The copies of a page stream past, so there may be any number of them.
     """
 
-    def averaged(row_ids: np.ndarray, sums: np.ndarray, shares: np.ndarray) -> pa.RecordBatch:
-        return pack_rows(row_ids, finish(row_ids, sums / shares[:, None]), shares)
-
     def average(batches: Batches) -> Batches:
-        unfinished = []
+        ids, shares, sums = np.empty(0, np.int64), np.empty(0), np.empty((0, ROW_WIDTH))
         for batch in batches:
-            (row_ids, rows), shares = unpack_rows(batch), batch["share"].to_numpy()
-            parts = zip(*unfinished, (row_ids, rows * shares[:, None], shares), strict=True)
-            row_ids, sums, shares = map(np.concatenate, parts)
-            starts = run_starts(row_ids)
-            runs = row_ids[starts], np.add.reduceat(sums, starts), np.add.reduceat(shares, starts)
-            yield averaged(*(values[:-1] for values in runs))
-            unfinished = [[values[-1:] for values in runs]]
-        yield from (averaged(*last) for last in unfinished)
+            rows, _ = from_binary(batch["records"], ROW)
+            ids, shares = np.append(ids, rows["id"]), np.append(shares, rows["share"])
+            sums = np.vstack([sums, rows["weights"] * rows["share"][:, None]])
+            order = np.argsort(ids)
+            starts = run_starts(ids[order])
+            shares, sums = (np.add.reduceat(values[order], starts) for values in (shares, sums))
+            ids = ids[order[starts]]
+        yield pack_rows(ids, finish(ids, sums / shares[:, None]), _SHARE_WHEN_STORED, n_pages)
 
     limit_batches(copies.sparkSession)
-    in_order = copies.repartition("row").sortWithinPartitions("row")
-    return store(in_order.mapInArrow(average, COPIES).drop("share"))
+    return store(_by_page(copies, n_pages).mapInArrow(average, PACKS))
+
+
+def fetch_rows(table: DataFrame, n_pages: int, wishes: DataFrame) -> DataFrame:
+    """For each `shard` of the wishes, PACKS with the rows whose ids it lists in `rows`."""
+
+    def ask(batches: Batches) -> Batches:
+        for batch in batches:
+            requests = np.empty(len(ids := batch["rows"].flatten()), _REQUEST)
+            requests["id"] = ids
+            requests["shard"] = batch["shard"].take(batch["rows"].value_parent_indices())
+            yield packs(requests["id"] % n_pages, requests)
+
+    def answer(batches: Batches) -> Batches:
+        for number, batch in enumerate(batches):
+            records = batch["records"]
+            if number == 0:
+                page, records = unpack_rows(records[:1]), records[1:]
+            for pack in records:
+                requests = np.frombuffer(pack.as_buffer(), _REQUEST)
+                found = page.take(np.searchsorted(page["id"], requests["id"]))
+                yield packed_by_key(requests["shard"], found)
+
+    requests = derive(wishes.select("shard", "rows").mapInArrow(ask, PACKS), is_request="true")
+    both = _by_page(derive(table, is_request="false").unionByName(requests), n_pages)
+    return both.sortWithinPartitions("is_request").mapInArrow(answer, PACKS)
+
+
+def _by_page(keyed: DataFrame, n_pages: int) -> DataFrame:
+    return keyed.repartitionById(n_pages, F.col("key").cast("int"))

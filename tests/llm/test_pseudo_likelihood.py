@@ -18,7 +18,14 @@ from aquagrade.llm.pseudo_likelihood import (
     train_masked_model,
 )
 from aquagrade.llm.weight_tables import average_copies, pack_rows, unpack_rows
-from aquagrade.llm.window_network import FAN, GROUP, WindowNetwork, choices_made, untrained_rows
+from aquagrade.llm.window_network import (
+    FAN,
+    GROUP,
+    ROW_WIDTH,
+    WindowNetwork,
+    choices_made,
+    untrained_rows,
+)
 from tests.comparing import lookup, rows_of
 from tests.llm.corpus import AWKWARD_TEXTS, doc, is_held_out, numbered, table, words_of
 
@@ -35,8 +42,9 @@ def patterned(draw: random.Random, n_phrases: int = 30) -> str:
     return " ".join(f"open{k} shut{k} and then" for k in draw.choices(range(20), k=n_phrases))
 
 
-def all_rows(weights) -> tuple[np.ndarray, np.ndarray]:
-    return unpack_rows(weights.toArrow().sort_by("row").combine_chunks().to_batches()[0])
+def all_rows(packs) -> tuple[np.ndarray, np.ndarray]:
+    rows = unpack_rows(packs.toArrow()["records"].combine_chunks())
+    return rows["id"], rows["weights"]
 
 
 @pytest.fixture(scope="module")
@@ -148,11 +156,14 @@ def test_the_gradient_matches_finite_differences():
 
 def test_copies_of_a_row_are_averaged_across_batches(session):
     row_ids = np.array([5] * 25_000 + [-3, 8, 8])
-    values, shares = np.random.default_rng(0).random((2, len(row_ids)))
-    copies = session.createDataFrame(pa.table(pack_rows(row_ids, values[:, None], shares)))
-    ids, means = all_rows(average_copies(copies))
-    expected = [np.average(values[row_ids == row], weights=shares[row_ids == row]) for row in ids]
-    assert (ids.tolist(), means[:, 0].tolist()) == ([-3, 5, 8], pytest.approx(expected))
+    draw = np.random.default_rng(0)
+    values, shares = draw.random((len(row_ids), ROW_WIDTH)), draw.random(len(row_ids))
+    parts = np.array_split(np.arange(len(row_ids)), 50)
+    packs = [pack_rows(row_ids[own], values[own], shares[own], 4) for own in parts]
+    ids, means = all_rows(average_copies(session.createDataFrame(pa.Table.from_batches(packs)), 4))
+    expected = [np.average(values[row_ids == row], 0, shares[row_ids == row]) for row in ids]
+    assert ids.tolist() == [-3, 5, 8]
+    assert np.allclose(means, expected)
 
 
 def test_sums_equal_those_made_word_by_word(session, prose_model, supplied_docs):
@@ -167,9 +178,10 @@ def test_sums_equal_those_made_word_by_word(session, prose_model, supplied_docs)
 def test_a_task_is_handed_only_the_weights_of_its_own_words(session, prose_model):
     corpus = sharded(session, numbered(["the and of"]))
     lexicons = scoring._lexicons(corpus, prose_model.vocabulary)
-    handed = scoring._gather(corpus, lexicons, prose_model.weights, corpus.shards)
-    assert handed.where("row >= 0").count() <= 3
-    assert prose_model.weights.where("row >= 0").count() > 50
+    handed = scoring._gather(corpus, lexicons, prose_model, corpus.shards)
+    handed_ids, _ = all_rows(handed.selectExpr("weights AS records").dropna())
+    all_ids, _ = all_rows(prose_model.weights)
+    assert 0 < sum(handed_ids >= 0) <= 3 < 50 < sum(all_ids >= 0)
 
 
 def test_the_words_of_each_symbol_share_all_its_probability(session):
