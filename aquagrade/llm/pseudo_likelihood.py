@@ -97,11 +97,11 @@ class MaskedModel(NamedTuple):
 
 
 class _Shard(NamedTuple):
-    """A shard's `texts` and its part of the `network`, and per code its symbol and log share."""
+    """A shard's `texts` and its part of the `network`, and per code its address and log share."""
 
     texts: pa.RecordBatch
     network: WindowNetwork
-    symbols: np.ndarray
+    addresses: np.ndarray
     log_shares: np.ndarray
 
 
@@ -128,9 +128,9 @@ def train_masked_model(corpus: Corpus, min_count: int = 20, n_passes: int = 1) -
     """
 
     def train(parts: pa.Table) -> Batches:
-        texts, network, symbols, _ = _open_shard(parts)
+        texts, network, addresses, _ = _open_shard(parts)
         codes, lengths = from_binary(texts["codes"], np.int32)
-        uses = network.train(network.lay_out(symbols[codes], lengths), n_passes)
+        uses = network.train(network.lay_out(addresses.take(codes), lengths), n_passes)
         yield pack_rows(network.row_ids, network.rows(), uses, n_pages)
 
     vocabulary, symbols = _count_words(corpus, min_count)
@@ -152,12 +152,12 @@ def score_pseudo_likelihood(corpus: Corpus, model: MaskedModel) -> DataFrame:
     """
 
     def score(parts: pa.Table) -> Batches:
-        texts, network, symbols, log_shares = _open_shard(parts)
+        texts, network, addresses, log_shares = _open_shard(parts)
         for block in (texts[rows] for rows in blocks(texts["codes"])):
             codes, lengths = from_binary(block["codes"], np.int32)
-            found = network.log_probabilities(network.lay_out(symbols[codes], lengths))
+            found = network.log_probabilities(network.lay_out(addresses.take(codes), lengths))
             owners = np.arange(len(block)).repeat(lengths)
-            sums = np.bincount(owners, found + log_shares[codes], len(block)).astype(float)
+            sums = np.bincount(owners, found + log_shares.take(codes), len(block)).astype(float)
             keys = {name: block[name] for name in _ROW_KEY}
             yield pa.record_batch(keys | {"n_tokens": lengths, "log_probability": sums})
 
@@ -323,4 +323,5 @@ def _open_shard(parts: pa.Table) -> _Shard:
     rows = unpack_rows(parts["weights"].drop_null().combine_chunks())
     network = WindowNetwork(rows["id"].copy(), rows["weights"])
     meanings = _unpacked(parts["meanings"], _MEANING)
-    return _Shard(texts.to_batches()[0], network, meanings["symbol"], meanings["log_share"])
+    addresses, log_shares = network.addresses(meanings["symbol"]), meanings["log_share"].copy()
+    return _Shard(texts.to_batches()[0], network, addresses, log_shares)

@@ -31,7 +31,7 @@ ROW_WIDTH = GROUP * (_VECTOR + 1)
 # Products with these repeat values along a group's vectors, far faster than broadcasting does.
 _EACH_MEMBER = np.eye(GROUP, dtype=np.float32).repeat(_VECTOR, axis=1)
 _EACH_COORDINATE = np.tile(np.eye(_VECTOR, dtype=np.float32), GROUP)
-_NEIGHBOURS = np.array([step for step in range(-REACH, REACH + 1) if step])
+_NEIGHBOURS = np.delete(np.arange(2 * REACH + 1), REACH)
 
 # So many levels hold 78 billion symbols.
 _LEVELS = 11
@@ -108,9 +108,19 @@ class Slopes(NamedTuple):
     def descend(self, rates: np.ndarray) -> None:
         """Move the table against the slopes, at a rate for each of them."""
         # Seen as complex numbers, two weights are scattered at a time.
-        pairs = np.multiply(self.values, -rates[:, None], out=self.values).view(np.complex64)
-        places = self.entries[:, None] * pairs.shape[1] + np.arange(pairs.shape[1])
-        np.add.at(self.table.reshape(-1).view(np.complex64), places.ravel(), pairs.ravel())
+        pairs = self.values.view(np.complex64).T
+        changes = np.multiply(pairs, (-rates).astype(np.complex64), order="C")
+        places = self.entries * len(pairs) + np.arange(len(pairs))[:, None]
+        np.add.at(self.table.reshape(-1).view(np.complex64), places.ravel(), changes.ravel())
+
+
+class _Examples(NamedTuple):
+    """Windows in order of their middle words' addresses, with the neighbours' as `context`."""
+
+    places: np.ndarray
+    groups: np.ndarray
+    members: np.ndarray
+    context: np.ndarray
 
 
 class WindowNetwork:
@@ -144,62 +154,57 @@ class WindowNetwork:
         of_groups[:, :-GROUP] = self._by_group[:-1]
         return rows
 
-    def lay_out(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The stream of addresses for texts with these running symbols and numbers of them."""
+    def addresses(self, symbols: np.ndarray) -> np.ndarray:
         groups = pc.index_in(symbols // GROUP, pa.array(self._group_ids)).to_numpy()
-        addresses = (groups * GROUP + symbols % GROUP).astype(np.int32)
-        return np.insert(addresses, offsets_of(lengths).repeat(REACH), self._end_of_text)
-
-    def places(self, stream: np.ndarray) -> np.ndarray:
-        """Where the running words of a stream are."""
-        return np.flatnonzero(stream != self._end_of_text)
-
-    def log_probabilities(self, stream: np.ndarray) -> np.ndarray:
-        """For each running word of the stream, the log probability of its symbol."""
-        places = self.places(stream)
-        found = np.empty(len(stream), np.float32)
-        for start in range(0, len(places), _SCORING_BATCH):
-            batch, groups, members = _by_address(stream, places[start : start + _SCORING_BATCH])
-            hidden = self._forward(stream, batch)[-1]
-            total = _log_share(self._within_groups(groups, hidden @ self._to_query)[-1], members)
-            for level, rows, nodes, choices in self._decisions(groups):
+        return (groups * GROUP + symbols % GROUP).astype(np.int32)
+
+    def lay_out(self, addresses: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """A view of all windows over texts of these lengths, with REACH ends around each text."""
+        stream = np.insert(addresses, offsets_of(lengths).repeat(REACH), self._end_of_text)
+        return np.lib.stride_tricks.sliding_window_view(stream, 2 * REACH + 1)
+
+    def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
+        """For each window with a word in its middle, the log probability of that word's symbol."""
+        found = np.empty(len(windows), np.float32)
+        for start in range(0, len(windows), _SCORING_BATCH):
+            batch = self._examples(windows[start : start + _SCORING_BATCH])
+            _, hidden = self._forward(batch.context)
+            _, odds = self._within_groups(batch.groups, hidden @ self._to_query)
+            total = _log_share(odds, batch.members)
+            for level, rows, nodes, choices in self._decisions(batch.groups):
                 total[rows] += _log_share(self._at_nodes(level, nodes, hidden[rows])[-1], choices)
-            found[batch] = total
-        return found[places]
+            found[start + batch.places] = total
+        return found[windows[:, REACH] != self._end_of_text]
 
-    def train(self, stream: np.ndarray, n_passes: int) -> np.ndarray:
-        """Make shuffled passes of STEPS_PER_PASS equal batches; return how often each row is used.
+    def train(self, windows: np.ndarray, n_passes: int) -> np.ndarray:
+        """Make passes of STEPS_PER_PASS shuffled batches; return how often each row is used.
 
-        The shared layers follow Adam. The other rows move only in the steps that use them, at a
-        rate that falls with their number of uses. All rates fall to 0 at the last step.
+        A batch takes every STEPS_PER_PASS-th window, and so mixes all texts. The shared layers
+        follow Adam. The other rows move only in the steps that use them, at a rate that falls with
+        their number of uses. All rates fall to 0 at the last step.
         """
-        random, places, uses = np.random.default_rng(0), self.places(stream), self._uses(stream)
+        uses = self._uses(windows[:, REACH])
         rates = np.append(_ROW_RATE / np.sqrt(uses + _ROW_DAMPING), 0).astype(np.float32)
         mean, squares = np.zeros_like(self.shared), np.zeros_like(self.shared)
-        n_steps = n_passes * STEPS_PER_PASS
-        for step in range(n_steps):
-            if not step % STEPS_PER_PASS:
-                random.shuffle(places)
-                batches = iter(np.array_split(places, STEPS_PER_PASS))
-            if not len(batch := next(batches)):
-                continue
-            at_shared, sparse_parts = self.gradient(stream, batch)
-            cooling = 1 - step / n_steps
+        starts = np.tile(np.random.default_rng(0).permutation(STEPS_PER_PASS), n_passes)
+        for step, start in enumerate(starts):
+            at_shared, parts = self.gradient(windows[start::STEPS_PER_PASS])
+            cooling = 1 - step / len(starts)
             mean += (1 - _MOMENTUM) * (at_shared - mean)
             squares += (1 - _MEMORY) * (at_shared**2 - squares)
             unbias = math.sqrt(1 - _MEMORY ** (step + 1)) / (1 - _MOMENTUM ** (step + 1))
             self.shared -= _SHARED_RATE * cooling * unbias * mean / (np.sqrt(squares) + 1e-6)
-            for slopes in sparse_parts:
+            for slopes in parts:
                 slopes.descend(cooling * rates.take(slopes.owners))
         return uses
 
-    def gradient(self, stream: np.ndarray, batch: np.ndarray) -> tuple[np.ndarray, list[Slopes]]:
-        """The gradient of the summed negative log probability of some places of the stream.
+    def gradient(self, windows: np.ndarray) -> tuple[np.ndarray, list[Slopes]]:
+        """The gradient of the summed negative `log_probabilities` of some windows.
 
         It comes for `shared`, and then in parts for the vectors and gates that are used.
         """
-        batch, groups, members = _by_address(stream, batch)
-        context, inputs, hidden = self._forward(stream, batch)
+        _, groups, members, context = self._examples(windows)
+        inputs, hidden = self._forward(context)
         at_shared = np.zeros_like(self.shared)
         at_mixer, at_to_query, at_to_choice = _layers(at_shared)
 
@@ -212,6 +217,9 @@ class WindowNetwork:
             gates, gated, odds = self._at_nodes(level, nodes, hidden[rows])
             errors = _errors(odds, choices)
             at_to_choice[level], at_gated = gated.T @ errors, errors @ self._to_choice[level].T
+            if level == 0:
+                at_hidden += at_gated
+                continue
             at_hidden[rows] += np.multiply(at_gated, gates, out=gates)
             at_gated *= hidden[rows]
             starts = run_starts(nodes)
@@ -224,21 +232,28 @@ class WindowNetwork:
         owners = self._kinds[1] + context.ravel() // GROUP
         return at_shared, [*parts, Slopes(self.vectors, context.ravel(), at_inputs, owners)]
 
-    def _uses(self, stream: np.ndarray) -> np.ndarray:
+    def _uses(self, addresses: np.ndarray) -> np.ndarray:
         uses = np.zeros(len(self.row_ids), np.int64)
         of_nodes, of_shared, of_groups = np.split(uses, self._kinds)
-        of_groups[:] = np.bincount(stream // GROUP)[:-1]
+        of_groups[:] = np.bincount(addresses // GROUP, minlength=len(self._by_group))[:-1]
         of_shared[:] = of_groups.sum()
         for nodes, first in zip(self._nodes, self._first_at_level, strict=True):
             np.add.at(of_nodes, nodes[first:], of_groups[first:])
         return uses
 
-    def _forward(self, stream: np.ndarray, batch: np.ndarray) -> tuple:
-        """The neighbours' addresses, their vectors and the hidden layer."""
-        context = stream.take(batch + _NEIGHBOURS[:, None]).T.astype(np.intp, order="C")
-        inputs = self.vectors.take(context, axis=0).reshape(len(batch), -1)
+    def _examples(self, windows: np.ndarray) -> _Examples:
+        windows = np.ascontiguousarray(windows)
+        keys = np.sort(windows[:, REACH].astype(np.int64) << 32 | np.arange(len(windows)))
+        keys = keys[: np.searchsorted(keys, self._end_of_text << 32)]
+        places, addresses = keys & 0xFFFFFFFF, keys >> 32
+        context = windows.take(places, axis=0).take(_NEIGHBOURS, axis=1).astype(np.intp)
+        return _Examples(places, addresses // GROUP, addresses & GROUP - 1, context)
+
+    def _forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The neighbours' vectors and the hidden layer."""
+        inputs = self.vectors.take(context, axis=0).reshape(-1, len(self._mixer))
         hidden = inputs @ self._mixer
-        return context, inputs, np.tanh(hidden, out=hidden)
+        return inputs, np.tanh(hidden, out=hidden)
 
     def _within_groups(self, groups: np.ndarray, query: np.ndarray) -> tuple:
         """The vectors that had to be gathered for single examples, and the odds of all members."""
@@ -269,28 +284,24 @@ class WindowNetwork:
 
     def _at_nodes(self, level: int, nodes: np.ndarray, hidden: np.ndarray) -> tuple:
         """The gate of each example's node, the gated hidden layer, and the odds of the choices."""
-        gates, priors = self.gates.take(nodes, axis=0), self._node_priors.take(nodes, axis=0)
-        gated = hidden * gates
+        # The root has its level's layer to itself, and so needs no gate.
+        gates = self.gates.take(nodes, axis=0) if level else None
+        gated, priors = hidden * gates if level else hidden, self._node_priors.take(nodes, axis=0)
         return gates, gated, _odds(gated @ self._to_choice[level], priors)
 
     def _decisions(self, groups: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
         """Per level, which of the sorted examples get that deep, and their nodes and choices."""
         for level, first in enumerate(np.searchsorted(groups, self._first_at_level).tolist()):
             if len(own := groups[first:]):
-                yield level, slice(first, None), self._nodes[level][own], self._choices[level][own]
+                nodes, choices = self._nodes[level].take(own), self._choices[level].take(own)
+                yield level, slice(first, None), nodes, choices
 
 
 def _layers(shared: np.ndarray) -> list[np.ndarray]:
-    parts = np.split(shared, _SHARED_ENDS)[:-1]
+    parts = (shared[start:end] for start, end in pairwise([0, *_SHARED_ENDS]))
     return [part.reshape(shape) for part, shape in zip(parts, _SHARED_SHAPES, strict=True)]
 
 
-def _by_address(stream: np.ndarray, batch: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The places in order of their addresses, with each one's group and its place in that."""
-    keys = np.sort(stream.take(batch).astype(np.int64) << 32 | batch)
-    return keys & 0xFFFFFFFF, (keys >> 32) // GROUP, keys >> 32 & GROUP - 1
-
-
 def _long_runs(groups: np.ndarray) -> tuple[dict[int, slice], slice]:
     """The examples of each of the most frequent groups, which share one product, and the rest."""
     bounds = np.searchsorted(groups, np.arange(_FREQUENT_GROUPS + 1)).tolist()
@@ -300,7 +311,7 @@ def _long_runs(groups: np.ndarray) -> tuple[dict[int, slice], slice]:
 
 def _odds(logits: np.ndarray, priors: np.ndarray) -> np.ndarray:
     """A softmax before its division. Rows are shifted only if they could overflow or vanish."""
-    is_extreme = max(logits.max(), -logits.min()) > _SAFE_LOGIT
+    is_extreme = max(logits.max(initial=0), -logits.min(initial=0)) > _SAFE_LOGIT
     logits += priors
     if is_extreme:
         logits -= logits.max(axis=1, keepdims=True)
@@ -308,16 +319,16 @@ def _odds(logits: np.ndarray, priors: np.ndarray) -> np.ndarray:
     return np.exp(logits, out=logits)
 
 
-def _totals(odds: np.ndarray) -> np.ndarray:
-    return odds @ np.ones(odds.shape[1], np.float32)
+def _cells(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    return np.arange(0, odds.size, odds.shape[1]) + chosen
 
 
 def _log_share(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    return np.log(odds[np.arange(len(odds)), chosen]) - np.log(_totals(odds))
+    return np.log(odds.take(_cells(odds, chosen))) - np.log(odds @ np.ones(odds.shape[1], "f4"))
 
 
 def _errors(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The gradient of the negative `_log_share` at the logits, in the place of the odds."""
-    odds *= 1 / _totals(odds)[:, None]
-    odds[np.arange(len(odds)), chosen] -= 1
+    odds /= odds @ np.ones((odds.shape[1],) * 2, np.float32)
+    odds.reshape(-1)[_cells(odds, chosen)] -= 1
     return odds

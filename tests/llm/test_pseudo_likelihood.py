@@ -110,7 +110,7 @@ def scorer_by_hand(model: MaskedModel, counts: Counter):
                 path.insert(0, ((node - 1) // FAN, FAN + (node - 1) % FAN))
             for layer, (node, choice) in zip(to_choice, path, strict=False):
                 gate, priors = rows[root - node][: len(hidden)], rows[root - node][-2 * FAN :]
-                chance *= softmax(hidden * gate @ layer + priors)[choice]
+                chance *= softmax(hidden * (gate if node else 1) @ layer + priors)[choice]
             total += math.log(chance)
         return total
 
@@ -134,10 +134,10 @@ def test_without_its_shared_layers_the_network_predicts_by_frequency():
 
 def test_the_gradient_matches_finite_differences():
     network = untrained(noise=0.3)
-    stream = network.lay_out(np.random.default_rng(1).integers(0, N_SYMBOLS, 44), [20, 24])
+    windows = network.lay_out(np.random.default_rng(1).integers(0, N_SYMBOLS, 44), [20, 24])
     layers = (network.shared, network.vectors, network.gates)
     before = [layer.copy() for layer in layers]
-    at_shared, sparse_parts = network.gradient(stream, network.places(stream))
+    at_shared, sparse_parts = network.gradient(windows)
     network.shared -= at_shared
     for slopes in sparse_parts:
         slopes.descend(np.ones(len(slopes.entries), np.float32))
@@ -147,7 +147,7 @@ def test_the_gradient_matches_finite_differences():
         for layer, old in zip(layers, before, strict=True):
             layer[:] = old
         layers[moved][:] += distance * gradient[moved] / np.linalg.norm(gradient[moved])
-        return -network.log_probabilities(stream).sum(dtype=float)
+        return -network.log_probabilities(windows).sum(dtype=float)
 
     for moved, slope in enumerate(gradient):
         rise = loss_after(moved, 0.003) - loss_after(moved, -0.003)
