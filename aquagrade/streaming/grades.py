@@ -64,9 +64,11 @@ def stream_group_grades(
         def tallies_of(seats: DataFrame) -> DataFrame:
             return materialize(derive(tally_cells(seats), batch_no=f"{batch_no}L"))
 
-        batch = standing.run_for(arrived, results=arrived)
+        # The first batch is the whole backlog, for which lookups would save nothing.
+        has_begun = live.cells.exists()
+        batch = (standing.run_for(arrived) if has_begun else run).with_tables(results=arrived)
         added = tallies_of(batch.seat(batch.place()))
-        if live.cells.exists():
+        if has_begun:
             before = materialize(live.cells.matching(added, CELL).select(added.columns))
             uncounted = added.join(before, [*CELL, "batch_no"], "left_anti")
             regraded = live.update(added, tallies_of(before.unionByName(uncounted)))
