@@ -90,7 +90,7 @@ def fetch_rows(table: DataFrame, n_pages: int, wishes: DataFrame) -> DataFrame:
             for pack in records:
                 requests = np.frombuffer(pack.as_buffer(), _REQUEST)
                 found = page.take(np.searchsorted(page["id"], requests["id"]))
-                yield packed_by_key(requests["shard"], found)
+                yield packs(requests["shard"], found)
 
     requests = derive(wishes.select("shard", "rows").mapInArrow(ask, PACKS), is_request="true")
     both = _by_page(derive(table, is_request="false").unionByName(requests), n_pages)
