@@ -106,7 +106,7 @@ def regrade_after_changes(
     log = read_table(spark, source, "result_changes")
     live = LiveReview(GradingRun(spark, source, rules, carry=REVIEW_CARRY), Target(spark, target))
     live.apply(log)
-    return changes.moved_grades(live.first_grades.read(), live.review.read(), live.applied.read())
+    return live.moved_grades()
 
 
 def result_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Screening flags, and the final grade that follows from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from aquagrade.functions.grades import anomaly_code, final_grade, review_reason
-from aquagrade.operators.relational import aggregate, derive, join_on
+from aquagrade.operators.relational import aggregate, derive, join_on, join_screened
 from aquagrade.rules import ANOMALY_COUNTS, NEEDS_REVIEW
 from aquagrade.schemas import REVIEW
 
@@ -42,15 +42,22 @@ def void_unknown(tallies: DataFrame) -> DataFrame:
     return derive(tallies, **{name: f"if(unknown_flags = 0, {name}, 0)" for name in ANOMALY_COUNTS})
 
 
-def attach_flags(results: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Add the columns of `tally_flags` to the results, with 0 for those without flags."""
+def attach_flags(results: DataFrame, tallies: DataFrame, near: Column | None = None) -> DataFrame:
+    """Add the columns of `tally_flags` to the results, with 0 for those without flags.
+
+    With `near`, the `join_screen` of the flags, most results without any are not shuffled.
+    """
     counts = [name for name in tallies.columns if name != "result_id"]
-    return results.join(tallies, "result_id", "left").fillna(0, counts)
+    if near is None:
+        return results.join(tallies, "result_id", "left").fillna(0, counts)
+    return join_screened(results, tallies, "result_id", near).fillna(0, counts)
 
 
-def finalize_grades(preliminary: DataFrame, anomalies: DataFrame) -> DataFrame:
+def finalize_grades(
+    preliminary: DataFrame, anomalies: DataFrame, near: Column | None = None
+) -> DataFrame:
     """Add the flag counts and `final_dql` to results that have their `prelim_dql`."""
-    flagged = attach_flags(preliminary, void_unknown(tally_flags(anomalies)))
+    flagged = attach_flags(preliminary, void_unknown(tally_flags(anomalies)), near)
     return flagged.withColumn("final_dql", final_grade())
 
 

@@ -5,6 +5,9 @@ results with the same group set, characteristic and submission: they count towar
 groups and are offered the same grades. Grading works on cohorts, so results are multiplied by
 their groups only in listings that ask for it. A *member* is a result in one of its groups, and a
 *seat* is a cohort in one of its groups; `copies` counts repeated memberships in both.
+
+The cohorts that differ only in their characteristic are a *family*. Rows are shuffled by family,
+because the results of one activity then stay side by side and compress to about half the bytes.
 """
 
 from collections.abc import Sequence
@@ -19,7 +22,10 @@ from aquagrade.rules import GradingRules
 # A very large cohort can be split into several by `salt`, which keeps every join on cohorts even.
 WHOLE_COHORT = ("group_set", "char_id", "sub_id")
 COHORT = (*WHOLE_COHORT, "salt")
+WHOLE_FAMILY = ("group_set", "sub_id")
+FAMILY = (*WHOLE_FAMILY, "salt")
 
+_MAX_GATHERED_GROUPS = 1000
 _KEYS = {"actgrp_char": ("group_id", "char_id"), "sub_char": ("sub_id", "char_id")}
 
 
@@ -30,7 +36,7 @@ def pending_results(results: DataFrame, rules: GradingRules) -> DataFrame:
 
 def attach_activities(results: DataFrame, activities: DataFrame, how: str = "left") -> DataFrame:
     """Add the columns of each result's activity; `inner` leaves out results without one."""
-    return join_on(results, activities, ["activity_id"], how)
+    return join_on(results, activities, ["activity_id"], how, dealt_by="{activity_id}")
 
 
 def activity_sets(memberships: DataFrame) -> DataFrame:
@@ -63,6 +69,42 @@ def place_results(results: DataFrame, placed_activities: DataFrame) -> DataFrame
     return derive(placed, group_count="coalesce(group_count, 1)", salt="0")
 
 
+def gather_families(rows: DataFrame) -> DataFrame:
+    """Salted rows dealt out by family, so that aggregates per cohort need no further shuffle."""
+    return rows.repartition(*FAMILY)
+
+
+def gather_seats(rows: DataFrame, seats: DataFrame) -> DataFrame:
+    """`gather_families` for rows made from the stored `seats`.
+
+    If a cohort has very many groups, the rows stay where they are, to be reduced there first.
+    """
+    crowded = seats.where(f"group_count > {_MAX_GATHERED_GROUPS}")
+    return gather_families(rows) if crowded.count() == 0 else rows
+
+
+def join_cohorts(
+    left: DataFrame,
+    right: DataFrame,
+    how: str = "left",
+    where: str | None = None,
+    further_keys: Sequence[str] = (),
+) -> DataFrame:
+    """A `join_on` the cohort that shuffles by family."""
+    family = ", ".join(f"{{{key}}}" for key in FAMILY)
+    return join_on(left, right, [*COHORT, *further_keys], how, where, dealt_by=family)
+
+
+def join_groups(left: DataFrame, per_group: DataFrame, how: str = "left") -> DataFrame:
+    """A `join_on` the group key that keeps the characteristics of a group together.
+
+    `per_group` should have only a few rows for each key.
+    """
+    last_piece = "substring_index({actgrp_char}, '-', -1)"
+    stem = f"left({{actgrp_char}}, length({{actgrp_char}}) - length({last_piece}))"
+    return join_on(left, per_group, ["actgrp_char"], how, dealt_by=stem)
+
+
 def per_group_set(placed: DataFrame, keys: Sequence[str], **figures: str) -> DataFrame:
     """Aggregate placed results by group set and `keys`, ready for `attach_groups`.
 
@@ -89,7 +131,8 @@ def attach_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
         rows, is_grouped="group_set IS NOT NULL", member="nvl2(group_set, activity_id, NULL)"
     )
     links = links.withColumnRenamed("activity_id", "member")
-    return join_on(keyed, links, ["is_grouped", "member"], "inner").drop("is_grouped", "member")
+    keys = ["is_grouped", "member"]
+    return join_on(keyed, links, keys, "inner", dealt_by="{is_grouped}, {member}").drop(*keys)
 
 
 def add_keys(grouped: DataFrame) -> DataFrame:

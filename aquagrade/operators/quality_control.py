@@ -112,8 +112,8 @@ def cell_evidence(seats: DataFrame, submissions: DataFrame | None = None) -> Dat
     if submissions is None:
         submissions = submission_profile(seats)
     groups = group_profile(seats).drop(*(f"n_{x}" for x in _LETTERS))
-    with_groups = join_on(cell_coverage(seats), groups, ["actgrp_char"])
-    return join_on(with_groups, submissions, ["sub_char"]).fillna(0)
+    with_groups = join_on(cell_coverage(seats), groups, ["actgrp_char"], dealt_by="{actgrp_char}")
+    return join_on(with_groups, submissions, ["sub_char"], dealt_by="{sub_char}").fillna(0)
 
 
 def grade_cells(

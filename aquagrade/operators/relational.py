@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquagrade.session import MAX_PIECES, rows_per_piece, shuffle_partitions
+from aquagrade.session import MAX_PIECES, broadcast_bytes, rows_per_piece, shuffle_partitions
 from aquagrade.sources.scratch import materialize
 
 COPIES_PER_CHUNK = 1000
 _SAMPLES_PER_PIECE = 20
 _MAX_BITMAP_WORDS = 2**21
+_TYPICAL_ROW_BYTES = 64
 
 
 def join_on(
@@ -20,6 +21,7 @@ def join_on(
     keys: Sequence[str],
     how: str = "left",
     where: str | None = None,
+    dealt_by: str | None = None,
 ) -> DataFrame:
     """An equi-join in which null matches null and Spark can split a hot key of the left side.
 
@@ -29,23 +31,31 @@ def join_on(
     skewed partition: a side that was just aggregated by the keys would otherwise have none.
 
     The keys must have the same types on both sides. `where` is a further SQL join condition.
+
+    `dealt_by` makes a large shuffle smaller. It is SQL of all or some `{key}`s, whose hash is
+    computed where it is needed instead of travelling with each row. Neighbours that agree in it
+    stay together and compress well, but each is compared with all right rows that agree in it.
     """
     if unlike := [key for key in keys if left.schema[key].dataType != right.schema[key].dataType]:
         raise TypeError(f"keys of different types would hash differently: {', '.join(unlike)}")
-    key_hash = f"xxhash64({', '.join(keys)})"
     renamed = {key: f"_right_{key}" for key in keys}
     right = right.selectExpr(
-        f"{key_hash} AS _right_hash",
-        *(f"{name} AS {renamed[name]}" if name in renamed else name for name in right.columns),
+        *(f"{name} AS {renamed[name]}" if name in renamed else name for name in right.columns)
     )
+    sides = ({key: key for key in keys}, renamed)
+    if dealt_by:
+        equal_hashes = " = ".join(f"xxhash64({dealt_by.format_map(names)})" for names in sides)
+    else:
+        left_hash, right_hash = (f"xxhash64({', '.join(names.values())})" for names in sides)
+        left = left.selectExpr("*", f"{left_hash} AS _hash")
+        right = right.selectExpr(f"{right_hash} AS _right_hash", "*")
+        equal_hashes = "_hash = _right_hash"
     # least() is an AND that the optimizer does not take apart into further sort keys.
     equal_keys = ", ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    conditions = ["_hash = _right_hash", f"least({equal_keys}, true)"]
+    conditions = [equal_hashes, f"least({equal_keys}, true)"]
     if where:
         conditions.append(f"({where})")
-    joined = left.selectExpr("*", f"{key_hash} AS _hash").join(
-        right, F.expr(" AND ".join(conditions)), how
-    )
+    joined = left.join(right, F.expr(" AND ".join(conditions)), how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
     return joined.drop("_hash", "_right_hash", *renamed.values())
@@ -69,6 +79,34 @@ def probably_among(stored: DataFrame, keys: Sequence[str]) -> Column:
     return F.getbit(word, F.expr(f"int({slot} % 64)")) == 1
 
 
+def join_screen(stored: DataFrame, keys: Sequence[str]) -> Column:
+    """A test that keeps most rows without a partner in `stored` out of the shuffle of a join.
+
+    It lets all rows through if `stored` is small enough to broadcast, which needs no shuffle.
+    """
+    if stored.count() * _TYPICAL_ROW_BYTES <= broadcast_bytes(stored.sparkSession):
+        return F.lit(True)
+    return probably_among(stored, keys)
+
+
+def keep_few(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in `stored`. Few of the others are shuffled."""
+    return keep_matching(rows.where(join_screen(stored, keys)), stored, keys)
+
+
+def drop_few(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur in `stored`, mostly unshuffled. `rows` is read twice."""
+    near = join_screen(stored, keys)
+    spared = join_on(rows.where(near), stored.select(*keys), keys, "left_anti")
+    return rows.where(~near).unionByName(spared)
+
+
+def join_screened(rows: DataFrame, others: DataFrame, key: str, near: Column) -> DataFrame:
+    """A left join that shuffles only the rows that pass a `join_screen`. `rows` is read twice."""
+    joined = rows.where(near).join(others, key, "left")
+    return joined.unionByName(rows.where(~near), allowMissingColumns=True)
+
+
 def bit_array(marks: DataFrame, n_words: int) -> Column:
     """A constant array of `n_words` numbers, with all the `bits` marked at each `place`."""
     zeros = marks.sparkSession.range(n_words).selectExpr("id AS place", "0L AS bits")
@@ -84,8 +122,10 @@ def salt_hot_keys(stored: DataFrame, keys: Sequence[str], row_id: str) -> DataFr
     """
     n_rows = stored.count()
     piece_rows = rows_per_piece(stored.sparkSession, n_rows)
+    # Spark drops a literal from grouping keys, and would then shuffle rows that lie by it again.
+    in_one_piece = derive(stored, salt=f"pmod(hash({keys[0]}), 1)")
     if n_rows <= piece_rows:
-        return derive(stored, salt="0")
+        return in_one_piece
 
     key_hash = f"xxhash64({', '.join(keys)})"
     per_piece = min(_SAMPLES_PER_PIECE, piece_rows)
@@ -93,7 +133,7 @@ def salt_hot_keys(stored: DataFrame, keys: Sequence[str], row_id: str) -> DataFr
     sizes = aggregate(sample, ["key"], pieces=f"ceil(count(*) / {per_piece})")
     hot = sizes.where("pieces > 1").orderBy(F.desc("pieces")).take(MAX_PIECES)
     if not hot:
-        return derive(stored, salt="0")
+        return in_one_piece
     is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key, _ in hot)})"
     pieces = f"map({', '.join(f'{key}L, {n}' for key, n in hot)})[{key_hash}]"
     return derive(stored, salt=f"if({is_hot}, pmod(hash({row_id}), {pieces}), 0)")

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from aquagrade.operators.members import COHORT
-from aquagrade.operators.relational import aggregate, derive, join_on
+from aquagrade.operators.members import COHORT, gather_seats, join_cohorts, join_groups
+from aquagrade.operators.relational import aggregate, derive
 
 # The result's own precision grade, where it has one.
 OWN_GRADE = "nullif(prec_grade, '')"
@@ -20,10 +20,10 @@ OWN_GRADE = "nullif(prec_grade, '')"
 def push_group_grades(placed: DataFrame, seats: DataFrame, cell_grades: DataFrame) -> DataFrame:
     """One row per member and distinct grade of its group; `copies` says how often it arrives."""
     grades = aggregate(cell_grades, ["actgrp_char", "group_dql"], n_cells="count(*)")
-    received = join_on(seats, grades, ["actgrp_char"]).selectExpr(
+    received = join_groups(seats, grades).selectExpr(
         *COHORT, "actgrp_char", "group_dql", "copies * n_cells AS copies"
     )
-    return join_on(placed, received, COHORT)
+    return join_cohorts(placed, received)
 
 
 def group_offers(
@@ -49,7 +49,7 @@ def cast_ballots(seats: DataFrame, offers: DataFrame, scenario: Sequence[str] =
     """
     cohort = [*COHORT, "group_count", *scenario]
     merged = aggregate(
-        join_on(seats, offers, ["actgrp_char"]),
+        gather_seats(join_groups(seats, offers), seats),
         [*cohort, "basis", "grade"],
         votes="sum(copies * n_cells)",
         applies_until="max(applies_until)",
@@ -83,6 +83,13 @@ def cast_ballots(seats: DataFrame, offers: DataFrame, scenario: Sequence[str] =
     )
 
 
+def changed_ballots(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The cohorts that have a ballot on both sides, and not the same."""
+    ballot = f"struct({', '.join(name for name in new.columns if name not in COHORT)})"
+    old, new = old.selectExpr(*COHORT, f"{ballot} old"), new.selectExpr(*COHORT, f"{ballot} new")
+    return join_cohorts(old, new, "inner", where="NOT (old <=> new)").select(*COHORT)
+
+
 def decide(placed: DataFrame, ballots: DataFrame) -> DataFrame:
     """Add `prelim_dql`, its `basis`, and the `candidates` that competed on that basis.
 
@@ -90,7 +97,7 @@ def decide(placed: DataFrame, ballots: DataFrame) -> DataFrame:
     those of all its groups: the second worst for a result in one group, else the best.
     """
     reached = derive(
-        join_on(placed, ballots, COHORT),
+        join_cohorts(placed, ballots),
         spread_dqls="""
             filter(periods, period ->
                 start_time <= period.applies_until OR start_time > period.applies_after).grade""",

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from aquagrade.functions.grades import is_duplicate
-from aquagrade.operators.members import COHORT
+from aquagrade.operators.members import COHORT, join_cohorts, join_groups
 from aquagrade.operators.ordered import (
     following,
     nulls_last,
@@ -32,7 +32,7 @@ def mixed_seats(
     """The seats in groups that have a mixed cell, with the group's number of `mixed_cells`."""
     groups = aggregate(only_mixed(cell_grades), ["actgrp_char", *scenario], mixed_cells="count(*)")
     needed = seats.select(*COHORT, "actgrp_char", "copies", "n_duplicates")
-    return join_on(needed, groups, ["actgrp_char"], "inner")
+    return join_groups(needed, groups, "inner")
 
 
 def longest_timeline(seats: DataFrame) -> Column:
@@ -46,8 +46,8 @@ def duplicate_runs(
 ) -> DataFrame:
     """The runs of the groups in `mixed_seats`, with their neighbours and the latest time."""
     group = ["actgrp_char", *scenario]
-    duplicates = join_on(
-        placed.where(is_duplicate(rules)), seats.where("n_duplicates > 0"), COHORT, "inner"
+    duplicates = join_cohorts(
+        placed.where(is_duplicate(rules)), seats.where("n_duplicates > 0"), "inner"
     )
     runs = duplicates.selectExpr(
         *group,
@@ -134,6 +134,6 @@ def grade_periods(runs: DataFrame, rules: GradingRules, scenario: Sequence[str]
 
 def spread_over_results(placed: DataFrame, seats: DataFrame, periods: DataFrame) -> DataFrame:
     """One row per member and grade that is spread to it. Periods may overlap or leave gaps."""
-    offered = join_on(seats.select(*COHORT, "actgrp_char"), periods, ["actgrp_char"], "inner")
+    offered = join_groups(seats.select(*COHORT, "actgrp_char"), periods, "inner")
     in_period = "start_time <= applies_until OR start_time > applies_after"
-    return join_on(placed, offered, COHORT, "inner", where=in_period)
+    return join_cohorts(placed, offered, "inner", where=in_period)

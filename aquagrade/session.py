@@ -1,6 +1,7 @@
 """The Spark session, and how work is sized to it. The jobs run on any session."""
 
 import math
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -84,6 +85,13 @@ def bucket_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.aquagrade.bucketBytes", str(16 * 2**20)))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which Spark broadcasts one side of a join; negative if it never does."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)
+
+
 def rows_per_piece(spark: SparkSession, n_rows: int) -> int:
     """The size of the pieces that the hot groups among `n_rows` rows are split into.
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from aquagrade.operators.relational import derive
 from aquagrade.session import MAX_PIECES, bucket_bytes
 from aquagrade.sources.files import Location
+from aquagrade.sources.scratch import PARQUET_CODEC
 
 _LAYOUT = "_buckets.json"
 
@@ -23,14 +24,14 @@ _LAYOUT = "_buckets.json"
 def write_bucketed(rows: DataFrame, lookups: Sequence[Sequence[str]], path: str) -> None:
     """Write rows to a new folder, to be looked up by each of these lists of columns."""
     spark = rows.sparkSession
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=PARQUET_CODEC)
     n_buckets = math.ceil(Location(spark, path).n_bytes() / bucket_bytes(spark)) if lookups else 1
     if n_buckets < 2:
         return
     written = spark.read.schema(rows.schema).parquet(path)
     for columns in lookups:
         dealt = derive(written, _bucket=_bucket(columns, n_buckets)).hint("rebalance", "_bucket")
-        dealt.write.partitionBy("_bucket").parquet(_copy(path, columns))
+        dealt.write.partitionBy("_bucket").parquet(_copy(path, columns), compression=PARQUET_CODEC)
     layout = {"n_buckets": n_buckets, "lookups": lookups}
     Location(spark, f"{path}/{_LAYOUT}").create(json.dumps(layout))
 

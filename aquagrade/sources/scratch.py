@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from aquagrade.session import is_local
 from aquagrade.sources.files import Location
 
+# For scratch and stored tables. Ids take far less room in it than in Spark's default.
+PARQUET_CODEC = "zstd"
+
 _scoped_folders: ContextVar[list[Location] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -49,7 +52,9 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """Compute `frame` once into a `scratch_folder` and return that table, read with `spark`."""
     spark = spark or frame.sparkSession
     path = scratch_folder(spark)
-    frame.write.parquet(path, mode="append")
+    # Version 2 stores only the part of an id that differs from the one before.
+    writer = frame.write.option("parquet.writer.version", "v2")
+    writer.parquet(path, mode="append", compression=PARQUET_CODEC)
     return spark.read.schema(frame.schema).parquet(path)
 
 

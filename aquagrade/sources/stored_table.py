@@ -11,10 +11,12 @@ from aquagrade.operators.relational import (
     derive,
     differences,
     join_on,
+    keep_few,
     keep_matching,
     latest_per_key,
     union_all,
 )
+from aquagrade.session import bucket_bytes
 from aquagrade.sources.buckets import BucketedFolder, write_bucketed
 from aquagrade.sources.scratch import materialize
 from aquagrade.sources.versions import Version, VersionedFolder
@@ -50,6 +52,21 @@ class StoredTable:
         """The table as it is now; later writes do not change the returned frame."""
         return self._merge(*(part.read() for part in self._parts()))
 
+    def keys_edited_since(self, full: Version | None) -> DataFrame | None:
+        """The keys written or removed since a full version; None unless the table rests on that."""
+        if self._versions()[0] != full:
+            return None
+        whole, *deltas = (part.read().select(self.keys) for part in self._parts())
+        return union_all([whole.limit(0), *deltas])
+
+    def prepare_lookups(self) -> None:
+        """Store the table anew if it is large and was written without its `lookups`."""
+        for version, part in zip(self._versions(), self._parts(), strict=True):
+            is_large = version.n_bytes > bucket_bytes(self.folder.spark)
+            if is_large and not all(map(part.lookup_within, self._lookups)):
+                self.replace(self.read())
+                return
+
     def matching(self, sought: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The rows that equal any of the stored rows `sought` in these columns."""
         full, *deltas = self._parts()
@@ -87,9 +104,13 @@ class StoredTable:
         else:
             self.replace(rows)
 
-    def amend_to(self, rows: DataFrame) -> None:
-        """Make `rows` the whole of an existing table, writing only the differences."""
-        self._add_delta(differences(self.read(), rows, self.keys))
+    def amend_to(self, rows: DataFrame, within: DataFrame | None = None) -> None:
+        """Make `rows` the whole of an existing table, writing only the differences.
+
+        With the stored keys `within`, they become only the part that has those keys.
+        """
+        old = self.read() if within is None else keep_few(self.read(), within, self.keys)
+        self._add_delta(differences(old, rows, self.keys))
 
     def _versions(self) -> list[Version]:
         if not (versions := self.folder.current()):
