@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from aquagrade.operators.relational import (
     derive,
     differences,
+    drop_few,
     join_on,
     keep_few,
     keep_matching,
@@ -50,7 +51,12 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
-        return self._merge(*(part.read() for part in self._parts()))
+        full, *deltas = (part.read() for part in self._parts())
+        if not deltas:
+            return full
+        untouched = drop_few(full, union_all(deltas), self.keys)
+        standing = self._latest_edits(deltas).where("NOT _removed")
+        return untouched.unionByName(standing.select(full.columns))
 
     def keys_edited_since(self, full: Version | None) -> DataFrame | None:
         """The keys written or removed since a full version; None unless the table rests on that."""
