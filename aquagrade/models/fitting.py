@@ -12,6 +12,8 @@ log = logging.getLogger(__name__)
 # Spark ML needs some limit on iterations. A fit that reaches it is an error, never a result.
 SAFETY_LIMIT = 5000
 
+MAX_PARTITION_ROWS = 2_000_000
+
 
 class ConvergenceError(RuntimeError):
     """A fit was cut off before it met its tolerance."""
@@ -24,6 +26,13 @@ def require_convergence(model: str, n_iterations: int, safety_limit: int) -> Non
 
 
 def in_fixed_order(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
-    """The rows, which `keys` tell apart, laid out the same way however they arrive."""
-    n_partitions = n_rows // rows_per_piece(rows.sparkSession, n_rows) + 1
+    """The rows, which `keys` tell apart, laid out the same way however they arrive.
+
+    In every step of a fit, each partition sends a summary as large as the model. So there are no
+    more partitions than cores, unless they would then exceed MAX_PARTITION_ROWS.
+    """
+    spark = rows.sparkSession
+    n_pieces = n_rows // rows_per_piece(spark, n_rows) + 1
+    enough = max(spark.sparkContext.defaultParallelism, n_rows // MAX_PARTITION_ROWS + 1)
+    n_partitions = min(n_pieces, enough)
     return rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
