@@ -79,7 +79,7 @@ def run_grading_cycle(
         partial(feeds.take_in_uploads, tables["activities"], lines, outputs),
         partial(feeds.take_in_changes, tables["results"], log, outputs),
     )
-    run = GradingRun(spark, None, rules, carry=REVIEW_CARRY, **tables)
+    run = GradingRun(spark, None, rules, carry=REVIEW_CARRY, carry_late=True, **tables)
     review, verdicts = in_parallel(
         spark,
         lambda: review_columns(run.graded, "sub_id"),

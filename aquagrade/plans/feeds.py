@@ -8,7 +8,7 @@ any order or again.
 from pyspark.sql import DataFrame
 
 from aquagrade.operators import changes, uploads
-from aquagrade.operators.relational import union_all
+from aquagrade.operators.relational import join_screen, union_all
 from aquagrade.operators.verdicts import check_returns, latest_verdicts
 from aquagrade.session import in_parallel
 from aquagrade.sources.scratch import materialize
@@ -47,7 +47,8 @@ def recheck_returns(results: DataFrame, returns: DataFrame, target: Target) -> D
     seen = target.table("all_returns", ["return_id"])
     delivered = union_all([returns, seen.read()] if seen.exists() else [returns])
     delivered = seen.replace(delivered.dropDuplicates(["return_id"]))
-    checked = materialize(check_returns(delivered, results))
+    named = results.where(join_screen(delivered, ["result_id"]))
+    checked = materialize(check_returns(delivered, named))
     verdicts, _ = in_parallel(
         target.spark,
         lambda: target.table("verdicts", ["result_id"]).replace(latest_verdicts(checked)),
