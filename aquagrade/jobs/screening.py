@@ -74,7 +74,7 @@ def screen_and_grade(
 
     Returns each result's final grade under the stored flags and under the fresh ones.
     """
-    run = GradingRun(spark, source, rules, carry=REVIEW_CARRY)
+    run = GradingRun(spark, source, rules, carry=REVIEW_CARRY, carry_late=True)
     run.check_inputs()
     limited = _pending_with_limits(spark, source, rules)
     review, *found = in_parallel(

@@ -65,8 +65,9 @@ def _flag_extremes(
             f"if(result_value < low_{percent}, '{low_type}', NULL)",
         ]
     cutoffs = materialize(order_statistics(population, keys, "result_value", **ranks))
+    all_keys = ", ".join(f"{{{key}}}" for key in keys)
     return (
-        join_on(screened, cutoffs, keys, "inner")
+        join_on(screened, cutoffs, keys, "inner", dealt_by=all_keys)
         .selectExpr("result_id", f"explode(array({', '.join(flags)})) anomaly_type", "population")
         .where("anomaly_type IS NOT NULL")
     )
