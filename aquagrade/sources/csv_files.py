@@ -1,7 +1,10 @@
 """CSV files in which null, the empty string and the text NA stay three different values."""
 
 import csv
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -23,14 +26,23 @@ _DIALECT = {
 # monotonically_increasing_id keeps a row's number within its partition in the lower 33 bits.
 _IDS_PER_PARTITION = 2**33
 
+_RECORDS_PER_COMPRESSED_FILE = 500_000
+
 _SPLIT = ["file", "start"]
 
 
-def write_csv(frame: DataFrame, path: str, null_text: str = NULL_TEXT) -> None:
-    """Write CSV files with headers, a bare `null_text` for null and no scientific notation."""
+def write_csv(
+    frame: DataFrame, path: str, null_text: str = NULL_TEXT, *, compressed: bool = False
+) -> None:
+    """Write CSV files with headers, a bare `null_text` for null and no scientific notation.
+
+    `compressed` files are gzipped. One task has to read such a file, so they are kept short.
+    """
     numbered = frame.toDF(*(f"c{place}" for place in range(len(frame.columns))))
     fields = [_csv_field(field, null_text) for field in numbered.schema]
     options = {**_DIALECT, "lineSep": "\n"}
+    if compressed:
+        options |= {"compression": "gzip", "maxRecordsPerFile": _RECORDS_PER_COMPRESSED_FILE}
     if null_text:
         options["nullValue"] = f'"{null_text}"'
     numbered.select(fields).toDF(*frame.columns).write.options(**options).csv(path)
@@ -127,18 +139,44 @@ def _join_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
     The lines with an `odd` number of quotes open and close such records in turn.
     """
     carried = "sum(n_odd) OVER (PARTITION BY file ORDER BY start) - n_odd AS carried"
-    in_split = "OVER (PARTITION BY file, start ORDER BY n)"
+    # There is one row for each split, of which Spark's driver holds a list in any case.
+    before = F.broadcast(splits.selectExpr(*_SPLIT, carried))
     counted = derive(
-        lines.join(splits.selectExpr(*_SPLIT, carried), _SPLIT),
-        odd_before=f"carried + sum(odd) {in_split} - odd",
-        is_header=f"start = 0 AND row_number() {in_split} = 1",
-    ).where("NOT is_header")
+        _count_within_splits(lines).join(before, _SPLIT), odd_before="carried + odd_in_split"
+    ).where("NOT (start = 0 AND opens_split)")
     parts = derive(counted.where("odd + odd_before % 2 > 0"), record_no="odd_before DIV 2")
     in_order = "sort_array(collect_list(struct(start, n, text))).text"
     joined = aggregate(parts, ["file", "record_no"], text=rf"array_join({in_order}, '\n')")
     return counted.where("odd + odd_before % 2 = 0").select("text").union(joined.select("text"))
 
 
+def _count_within_splits(lines: DataFrame) -> DataFrame:
+    """Add `opens_split`, and in `odd_in_split` the number of the split's earlier `odd` lines.
+
+    A task reads each of its splits in order, so it can count along. A window would shuffle them.
+    """
+
+    def count_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, n_odd = None, 0
+        for batch in filter(len, batches):
+            files = batch["file"].dictionary_encode().indices.to_numpy()
+            turns = np.flatnonzero(np.diff(files) | np.diff(batch["start"].to_numpy())) + 1
+            for first, end in zip([0, *turns], [*turns, len(batch)], strict=True):
+                part = batch.slice(first, end - first)
+                opens = np.zeros(len(part), bool)
+                if (own := (part["file"][0].as_py(), part["start"][0].as_py())) != split:
+                    split, n_odd, opens[0] = own, 0, True
+                odd = part["odd"].to_numpy()
+                through = n_odd + np.cumsum(odd, dtype=np.int64)
+                n_odd = through[-1]
+                part = part.append_column("opens_split", pa.array(opens))
+                yield part.append_column("odd_in_split", pa.array(through - odd))
+
+    needed = lines.select(*_SPLIT, "n", "text", "odd")
+    schema = f"{needed.schema.toDDL()}, opens_split BOOLEAN, odd_in_split BIGINT"
+    return needed.mapInArrow(count_along, schema)
+
+
 def write_records(records: DataFrame, header: str, path: str, single_file: bool = False) -> None:
     """Write one column of ready-made records verbatim, with `header` at the top of each file.
 
