@@ -120,7 +120,7 @@ def explain_grades(
     spark: SparkSession, source: Source, *, rules: GradingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Say in words which group, duplicate, other submission and flags decided each grade."""
-    run = GradingRun(spark, source, rules)
+    run = GradingRun(spark, source, rules, screen_flags=True)
     run.check_inputs()
     run.store("offers")
     return explain(run.graded, run.seats, run.cell_grades, run.offers)

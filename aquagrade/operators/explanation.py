@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.functions.grades import review_reason
-from aquagrade.operators.members import COHORT
+from aquagrade.operators.members import COHORT, gather_seats, join_cohorts, join_groups
 from aquagrade.operators.quality_control import CELL
 from aquagrade.operators.relational import aggregate, derive, join_on
 from aquagrade.rules import MIXED
@@ -46,7 +46,7 @@ def explain(
 ) -> DataFrame:
     """Per result: the group, duplicate, submission and flags behind its grade, and a sentence."""
     witnesses = _witnesses(seats, cell_grades, offers)
-    traced = join_on(graded, witnesses, [*COHORT, "basis", "prelim_dql"])
+    traced = join_cohorts(graded, witnesses, further_keys=["basis", "prelim_dql"])
     covering = "if(start_time <= up_to.bound, up_to, past)"
     named = derive(
         traced.withColumn("review_reason", review_reason()),
@@ -98,12 +98,12 @@ def _witnesses(seats: DataFrame, cell_grades: DataFrame, offers: DataFrame) -> D
     )
     sourced = join_on(offers, examples, ["actgrp_char", "basis", "grade"])
     offered = derive(
-        join_on(join_on(seats, cells, CELL), sourced, ["actgrp_char"]),
+        join_groups(join_on(seats, cells, CELL), sourced),
         prelim_dql="grade",
         is_own="group_dql <=> grade",
     )
     return aggregate(
-        offered,
+        gather_seats(offered, seats),
         [*COHORT, "basis", "prelim_dql"],
         earned="""min_by(struct(group_id, is_own, if(is_own, cell, example) AS cell),
                          struct(NOT is_own, group_id)) FILTER (WHERE basis = 'group')""",
