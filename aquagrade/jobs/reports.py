@@ -52,7 +52,7 @@ def clean_group_results(
     rules: GradingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Release as CSV the results of all groups in which nothing is ungraded or needs review."""
-    run = GradingRun(spark, source, rules, carry=("result_value", "unit"))
+    run = GradingRun(spark, source, rules, carry=("result_value", "unit"), screen_flags=True)
     run.store("graded")
     released = list_clean_results(run)
     Target(spark, target).publish_csv("clean_group_results", released)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aquagrade.operators.members import COHORT, attach_groups
 from aquagrade.operators.quality_control import mark_quality_control
-from aquagrade.operators.relational import join_on, repeat_rows
+from aquagrade.operators.relational import join_on, join_screen, repeat_rows
 from aquagrade.operators.reports import count_by_group_set, group_summary
 from aquagrade.operators.resolution import push_group_grades
 from aquagrade.operators.timeline import add_worst_same_time, spell_out_runs, spread_over_results
@@ -99,7 +99,9 @@ def list_clean_results(run: GradingRun) -> DataFrame:
     """
     summary = group_summary(run.by_group(count_by_group_set(run.graded)))
     clean_links = join_on(run.links, summary.where("is_clean"), ["group_id"], "left_semi")
-    return _once_per_membership(attach_groups(run.graded, clean_links), _RELEASED_COLUMNS)
+    clean_links = materialize(clean_links)
+    linked = run.graded.where(F.isnull("group_set") | join_screen(clean_links, ["activity_id"]))
+    return _once_per_membership(attach_groups(linked, clean_links), _RELEASED_COLUMNS)
 
 
 def _once_per_membership(members: DataFrame, columns: Sequence[str]) -> DataFrame:
