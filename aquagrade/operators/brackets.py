@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.functions.grades import is_duplicate
-from aquagrade.operators.members import COHORT
+from aquagrade.operators.members import COHORT, join_cohorts
 from aquagrade.operators.ordered import surrounding_marks
 from aquagrade.operators.quality_control import CELL
 from aquagrade.operators.relational import aggregate, derive, join_on
@@ -14,7 +14,7 @@ from aquagrade.rules import LETTER_GRADES, MIXED, GradingRules
 
 def bracket_grades(placed: DataFrame, mixed_seats: DataFrame, rules: GradingRules) -> DataFrame:
     """Per mixed group and result without an own grade: the nearest duplicates on either side."""
-    members = join_on(placed, mixed_seats, COHORT, "inner")
+    members = join_cohorts(placed, mixed_seats, "inner")
     checks = members.where(
         is_duplicate(rules) & F.col("prec_grade").isin(*LETTER_GRADES)
     ).where("start_time IS NOT NULL")
@@ -44,9 +44,10 @@ def worst_offers(
     graded_seats = join_on(
         seats.select(*COHORT, *CELL), cell_grades.where("group_dql IS NOT NULL"), CELL, "inner"
     )
-    members = join_on(placed.where(f"{OWN_GRADE} IS NULL"), graded_seats, COHORT, "inner")
-    offers = derive(
-        join_on(members, brackets, ["actgrp_char", "result_id"]),
-        offer=f"coalesce(if(group_dql = '{MIXED}', bracket_dql, NULL), group_dql)",
+    members = join_cohorts(placed.where(f"{OWN_GRADE} IS NULL"), graded_seats, "inner")
+    is_mixed = F.col("group_dql") == MIXED
+    bracketed = join_on(members.where(is_mixed), brackets, ["actgrp_char", "result_id"])
+    offers = bracketed.selectExpr("result_id", "coalesce(bracket_dql, group_dql) AS offer").union(
+        members.where(~is_mixed).select("result_id", "group_dql")
     )
     return aggregate(offers, ["result_id"], worst_offer="coalesce(max(nullif(offer, 'E')), 'E')")
