@@ -130,8 +130,8 @@ def review_file_lines(
     Text is always quoted, null is a bare NA, times have whole seconds and values 15 significant
     digits. Returns each result's record as `csv_line`.
     """
-    review = GradingRun(spark, source, rules, carry=REVIEW_CARRY).review
-    lines = materialize(review.select("result_id", import_record(REVIEW).alias("csv_line")))
+    review = GradingRun(spark, source, rules, carry=REVIEW_CARRY, carry_late=True).review
+    lines = materialize(review).select("result_id", import_record(REVIEW).alias("csv_line"))
     Target(spark, target).folder("review_import").publish(
         partial(
             write_records, lines.select("csv_line"), import_header(REVIEW), single_file=single_file
