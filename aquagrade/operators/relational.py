@@ -175,11 +175,13 @@ def pair_for_merge(stored: DataFrame, edits: DataFrame, key: str) -> DataFrame:
     """A full join on a unique key, as the stored columns, the struct `edit` and `is_new`.
 
     It is made of two one-sided joins, so that Spark can broadcast a small set of edits and leave
-    the stored table unshuffled. `edits` is read twice.
+    the stored table unshuffled. A larger set shuffles little more than the rows that it edits.
+    Both tables are read several times.
     """
     packed = edits.selectExpr(key, "struct(*) AS edit")
-    known = derive(stored.join(packed, key, "left"), is_new="false")
-    matched = stored.select(key).join(packed, key, "left_semi")
+    near = join_screen(edits, [key])
+    known = derive(join_screened(stored, packed, key, near), is_new="false")
+    matched = stored.where(near).select(key).join(packed, key, "left_semi")
     new = derive(packed.join(matched, key, "left_anti"), is_new="true")
     return known.unionByName(new, allowMissingColumns=True)
 
