@@ -20,7 +20,7 @@ def final_grades_by_membership(
     spark: SparkSession, source: Source, *, rules: GradingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Show each result's final grade under every group that it belongs to."""
-    return list_graded_members(GradingRun(spark, source, rules))
+    return list_graded_members(GradingRun(spark, source, rules, screen_flags=True))
 
 
 def group_review_summary(
