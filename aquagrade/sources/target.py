@@ -12,7 +12,7 @@ from aquagrade.session import in_parallel
 from aquagrade.sources.catalog import point_table_at, require_replaceable
 from aquagrade.sources.csv_files import write_csv
 from aquagrade.sources.files import Location
-from aquagrade.sources.scratch import fresh_folder
+from aquagrade.sources.scratch import PARQUET_CODEC, fresh_folder
 from aquagrade.sources.stored_table import StoredTable
 from aquagrade.sources.versions import VersionedFolder
 
@@ -53,7 +53,7 @@ class Target:
         but such an output is refused before that.
         """
         require_replaceable(self.spark, name, rows.schema)
-        path = self.folder(name).publish(rows.write.parquet)
+        path = self.folder(name).publish(partial(rows.write.parquet, compression=PARQUET_CODEC))
         point_table_at(self.spark, name, Location(self.spark, path).in_full())
         return self.spark.table(name)
 
