@@ -16,6 +16,9 @@ from aquagrade.sources.target import Target
 
 HASHED_FEATURES = 2**16
 
+# A partition shuffles 8 bytes per feature in every step, so this is half a byte per example.
+EXAMPLES_PER_GRADIENT = 16 * HASHED_FEATURES
+
 # A fit ends when its loss and gradient have settled to within this relative tolerance.
 TOLERANCE = 1e-6
 
@@ -43,13 +46,19 @@ def train(
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS outcome")
     padded = examples.unionByName(prior, allowMissingColumns=True)
     n_rows = padded.count()
-    labelled = derive(in_fixed_order(padded, n_rows, ["result_id"]), label="double(outcome)")
+    ordered = in_fixed_order(padded, n_rows, ["result_id"], EXAMPLES_PER_GRADIENT)
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(
         maxIter=safety_limit, tol=TOLERANCE, regParam=PENALTY / n_rows, standardization=False
     )
-    model = Pipeline(stages=[hasher, regression]).fit(labelled)
-    require_convergence("the classifier", model.stages[-1].summary.totalIterations, safety_limit)
+    # Spark ML plans its input anew for each use, which would shuffle the examples four times.
+    labelled = derive(ordered, label="double(outcome)").persist()
+    try:
+        model = Pipeline(stages=[hasher, regression]).fit(labelled)
+        n_iterations = model.stages[-1].summary.totalIterations
+    finally:
+        labelled.unpersist()
+    require_convergence("the classifier", n_iterations, safety_limit)
     return model
 
 

@@ -25,14 +25,17 @@ def require_convergence(model: str, n_iterations: int, safety_limit: int) -> Non
     log.info("%s converged after %d iterations", model, n_iterations)
 
 
-def in_fixed_order(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
+def in_fixed_order(
+    rows: DataFrame, n_rows: int, keys: Sequence[str], unsplit_rows: int = 0
+) -> DataFrame:
     """The rows, which `keys` tell apart, laid out the same way however they arrive.
 
     In every step of a fit, each partition sends a summary as large as the model. So there are no
-    more partitions than cores, unless they would then exceed MAX_PARTITION_ROWS.
+    more partitions than cores, unless they would then exceed MAX_PARTITION_ROWS. A large model can
+    also ask that it take `unsplit_rows` rows to add a partition.
     """
     spark = rows.sparkSession
-    n_pieces = n_rows // rows_per_piece(spark, n_rows) + 1
+    n_pieces = n_rows // max(rows_per_piece(spark, n_rows), unsplit_rows) + 1
     enough = max(spark.sparkContext.defaultParallelism, n_rows // MAX_PARTITION_ROWS + 1)
     n_partitions = min(n_pieces, enough)
     return rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
