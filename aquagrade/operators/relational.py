@@ -107,6 +107,27 @@ def join_screened(rows: DataFrame, others: DataFrame, key: str, near: Column) ->
     return joined.unionByName(rows.where(~near), allowMissingColumns=True)
 
 
+def join_mostly_alike(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """A left join with `partners` that hold every key of `rows`, and few distinct values besides.
+
+    The most usual values are filled in without a shuffle, and little more than the rows that get
+    others take part in the join. This pays for wide rows. `rows` is read twice.
+    """
+    values = [name for name in partners.columns if name != key]
+    packed = f"struct({', '.join(values)}) AS _partner"
+    is_single = f"count({key}) OVER (PARTITION BY {key}) = 1 AS _is_single"
+    stored = materialize(partners.selectExpr(key, packed, is_single))
+    top = stored.groupBy("_partner").count().orderBy(F.desc("count"), "_partner").first()
+    usual = F.struct(*map(F.lit, top["_partner"] if top else [None] * len(values)))
+    usual = usual.cast(stored.schema["_partner"].dataType)
+
+    is_usual = F.col("_is_single") & F.col("_partner").eqNullSafe(usual)
+    unusual = stored.where(~is_usual).drop("_is_single")
+    joined = join_screened(rows, unusual, key, join_screen(unusual, [key]))
+    partner = F.coalesce("_partner", F.when(F.col(key).isNotNull(), usual))
+    return joined.withColumns({name: partner[name] for name in values}).drop("_partner")
+
+
 def bit_array(marks: DataFrame, n_words: int) -> Column:
     """A constant array of `n_words` numbers, with all the `bits` marked at each `place`."""
     zeros = marks.sparkSession.range(n_words).selectExpr("id AS place", "0L AS bits")
