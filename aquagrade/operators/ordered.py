@@ -6,18 +6,20 @@ a one-row summary of every slice carries sums and neighbours across the cuts. Th
 only how the work is divided, never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from aquagrade.operators.relational import aggregate, derive, join_on
-from aquagrade.session import MAX_PIECES, rows_per_piece
+from aquagrade.operators.relational import aggregate, derive, hot_keys, join_on
+from aquagrade.session import MAX_PIECES, rows_per_piece, shuffle_partitions
 from aquagrade.sources.scratch import materialize
 
 _SAMPLES_PER_SLICE = 8
+# So many narrow rows can be counted, sorted and summed up in one task without spilling.
+_ROWS_PER_TASK = 1_000_000
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -76,20 +78,37 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return derive(counted, **{name: f"{name} + 1"})
 
 
-def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, **ranks: str) -> DataFrame:
+def order_statistics(
+    rows: DataFrame, keys: Sequence[str], value: str, dealt_by: Sequence[str] = (), **ranks: str
+) -> DataFrame:
     """Per group: its `population`, and exactly the `value` at each named rank, counting from 1.
 
     A rank is SQL in terms of `population`. Equal values are counted before they are sorted.
+
+    Small groups hardly shrink by that, and would be shuffled three times. For stored rows of such
+    groups, name some of the keys in `dealt_by`. The rows are then shuffled once, by those, and only
+    where they are `hot_keys` are the groups counted first and sliced.
     """
-    counted = aggregate(rows, [*keys, value], _equal="count(*)")
-    scanned = scan_groups(
-        counted, keys, [value], _below=sum_before("_equal"), population=whole_group("sum", "_equal")
-    )
+    scans = {"_below": sum_before("_equal"), "population": whole_group("sum", "_equal")}
     at_rank = {
         name: f"max(if(({rank}) - _below BETWEEN 1 AND _equal, {value}, NULL))"
         for name, rank in ranks.items()
     }
-    return aggregate(scanned, keys, population="max(population)", **at_rank)
+
+    def ranked(part: DataFrame, scan: Callable[..., DataFrame]) -> DataFrame:
+        scanned = scan(aggregate(part, [*keys, value], _equal="count(*)"), keys, [value], **scans)
+        return aggregate(scanned, keys, population="max(population)", **at_rank)
+
+    def ranked_whole(part: DataFrame) -> DataFrame:
+        n_tasks = max(shuffle_partitions(rows.sparkSession), rows.count() // _ROWS_PER_TASK + 1)
+        return ranked(part.repartition(n_tasks, *dealt_by), _scan_whole_groups)
+
+    if not dealt_by:
+        return ranked(rows, scan_groups)
+    if not (hot := hot_keys(rows, dealt_by)):
+        return ranked_whole(rows)
+    is_hot = F.expr(f"xxhash64({', '.join(dealt_by)}) IN ({', '.join(f'{key}L' for key in hot)})")
+    return ranked_whole(rows.where(~is_hot)).unionByName(ranked(rows.where(is_hot), scan_groups))
 
 
 def surrounding_marks(
@@ -138,6 +157,15 @@ def scan_groups(
     return stitched.drop("_slice", *(f"_{name}" for name in scans))
 
 
+def _scan_whole_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
+) -> DataFrame:
+    """`scan_groups` for groups that are known to be small."""
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    columns = {name: s.over.format(value=s.value, window=window) for name, s in scans.items()}
+    return derive(rows, **columns)
+
+
 class _Cuts(NamedTuple):
     places: Column
     count: int

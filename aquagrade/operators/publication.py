@@ -39,6 +39,7 @@ def station_days(measurements: DataFrame, characteristics: Sequence[str]) -> Dat
         values,
         [*STATION_DAY, "char_id"],
         "result_value",
+        dealt_by=STATION_DAY,
         lower="(population + 1) DIV 2",
         upper="population DIV 2 + 1",
     )

@@ -136,27 +136,30 @@ def bit_array(marks: DataFrame, n_words: int) -> Column:
     return materialize(words.selectExpr(in_order)).scalar()
 
 
-def salt_hot_keys(stored: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Set `salt` so that it splits the hot keys into even pieces, and is 0 for all other keys.
+def hot_keys(stored: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By the `xxhash64` of each key that is too much for one task: the pieces that it would fill.
 
-    The hot keys are found in a sample of bounded size, so `stored` is read more than once.
+    They are found in a sample of bounded size, so `stored` is read more than once.
     """
     n_rows = stored.count()
     piece_rows = rows_per_piece(stored.sparkSession, n_rows)
-    # Spark drops a literal from grouping keys, and would then shuffle rows that lie by it again.
-    in_one_piece = derive(stored, salt=f"pmod(hash({keys[0]}), 1)")
     if n_rows <= piece_rows:
-        return in_one_piece
-
+        return {}
     key_hash = f"xxhash64({', '.join(keys)})"
     per_piece = min(_SAMPLES_PER_PIECE, piece_rows)
     sample = stored.sample(per_piece / piece_rows, seed=0).selectExpr(f"{key_hash} AS key")
     sizes = aggregate(sample, ["key"], pieces=f"ceil(count(*) / {per_piece})")
-    hot = sizes.where("pieces > 1").orderBy(F.desc("pieces")).take(MAX_PIECES)
-    if not hot:
-        return in_one_piece
-    is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key, _ in hot)})"
-    pieces = f"map({', '.join(f'{key}L, {n}' for key, n in hot)})[{key_hash}]"
+    return dict(sizes.where("pieces > 1").orderBy(F.desc("pieces")).take(MAX_PIECES))
+
+
+def salt_hot_keys(stored: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Set `salt` so that it splits the `hot_keys` into even pieces, and is 0 for all other keys."""
+    if not (hot := hot_keys(stored, keys)):
+        # Spark drops a literal from grouping keys, and would shuffle rows that lie by it again.
+        return derive(stored, salt=f"pmod(hash({keys[0]}), 1)")
+    key_hash = f"xxhash64({', '.join(keys)})"
+    is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
+    pieces = f"map({', '.join(f'{key}L, {n}' for key, n in hot.items())})[{key_hash}]"
     return derive(stored, salt=f"if({is_hot}, pmod(hash({row_id}), {pieces}), 0)")
 
 
