@@ -3,6 +3,9 @@
 Texts are cut before each space or line break that follows something other than white space. No
 token of the usual tokenizers spans such a place, which is tried out when a file is opened. Each
 Python worker remembers the ids of the words that it has met, up to a bound in bytes.
+
+The `tokenizers` library takes longer to set up a text than to encode a word, so it is given new
+words many to a text, with a separating word after each.
 """
 
 import os
@@ -13,16 +16,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from aquagrade.llm.texts import from_binary, join_runs, offsets_of, to_binary
+from aquagrade.llm.texts import from_binary, hash_strings, join_runs, offsets_of, ranges, to_binary
 
 CACHE_BYTES = 128 * 2**20
 
-_BYTES_PER_ENTRY = 130
-_WORDS_PER_CALL = 500
+_BYTES_PER_ENTRY = 28
+_TEXTS_PER_CALL = 64
+_WORDS_PER_TEXT = 32
+_MARK = b"\x7f"
+_SEPARATOR = b" " + _MARK
 _TRIAL_TEXT = " It's of the  first\tline. \n\nOf the\nsecond, 12 é  　 漢 ;\r\n "
 
 Encode = Callable[[Sequence[str]], list[list[int]]]
@@ -43,16 +50,20 @@ class CachedTokenizer:
         load: Callable[[bytes], Encode],
         token_bytes: list[bytes],
         cache_bytes: int,
+        joins_words: bool = False,
     ) -> None:
         words, _ = _cut_into_words(pa.array([_TRIAL_TEXT]))
-        whole, *by_word = load(definition)([_TRIAL_TEXT, *words.cast(pa.string()).to_pylist()])
+        trials = [_SEPARATOR.decode(), _TRIAL_TEXT, *words.cast(pa.string()).to_pylist()]
+        separator, whole, *by_word = load(definition)(trials)
         if whole != list(chain.from_iterable(by_word)):
             raise ValueError("this tokenizer does not encode a text word by word")
         self.token_bytes = pa.array(token_bytes, pa.large_binary())
         self.id_type = np.dtype("<u2" if len(token_bytes) <= 2**16 else "<u4")
         self._load, self._cache_bytes = load, cache_bytes
+        is_marked = separator and _MARK in token_bytes[separator[-1]]
+        self._separator = separator if joins_words and is_marked else None
         # A worker keeps the value of a broadcast from one task to the next, and with it the cache.
-        self._state = spark.sparkContext.broadcast({"file": definition, "ids": {}, "n_bytes": 0})
+        self._state = spark.sparkContext.broadcast({"file": definition})
 
     @classmethod
     def from_json(
@@ -71,7 +82,7 @@ class CachedTokenizer:
             for token in range(library.get_vocab_size())
         ]
         load = partial(_load_json, specials_are_text=specials_are_text)
-        return cls(spark, definition, load, token_bytes, cache_bytes)
+        return cls(spark, definition, load, token_bytes, cache_bytes, joins_words=True)
 
     @classmethod
     def from_sentencepiece(
@@ -93,31 +104,80 @@ class CachedTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and how many each text has."""
+        state = self._state.value
+        if "encode" not in state:
+            state |= {"encode": self._load(state["file"]), "cache": _WordCache(self._cache_bytes)}
         words, n_words = _cut_into_words(texts)
         coded = words.dictionary_encode()
-        packed = pa.array(self._look_up(coded.dictionary.to_numpy(False)), pa.large_binary())
+        packed = state["cache"].look_up(coded.dictionary, self._encode_words)
         return from_binary(join_runs(packed.take(coded.indices), n_words), self.id_type)
 
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
-        state = self._state.value
-        if "encode" not in state:
-            state["encode"] = self._load(state["file"])
-        cache = state["ids"]
-        packed = np.fromiter(map(cache.get, words), object, len(words))
-        for places in batched(np.flatnonzero(np.equal(packed, None)).tolist(), _WORDS_PER_CALL):
-            new_words = words[list(places)]
-            encoded = state["encode"]([word.decode() for word in new_words])
-            ids = np.fromiter(chain.from_iterable(encoded), self.id_type)
-            found = to_binary(ids, np.fromiter(map(len, encoded), int)).to_numpy(False)
-            packed[list(places)] = found
-            cache.update(zip(new_words, found, strict=True))
-            state["n_bytes"] += sum(map(len, new_words)) + ids.nbytes
-            state["n_bytes"] += _BYTES_PER_ENTRY * len(places)
-
-        # The words that were met first tend to be the frequent ones, so the latest make way.
-        while state["n_bytes"] > self._cache_bytes:
-            state["n_bytes"] -= sum(map(len, cache.popitem())) + _BYTES_PER_ENTRY
-        return packed
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as one string of bytes."""
+        if self._separator is None:
+            return to_binary(*self._call_library(words))
+        # The first or last word of a text may run together with a separator.
+        _, n_parts = _cut_into_words(pc.binary_join_element_wise(_SEPARATOR, _SEPARATOR, words))
+        alone = (n_parts != 3) | pc.match_substring(words, _MARK).to_numpy(False)
+        singly = to_binary(*self._call_library(words.filter(alone)))
+        return _interleave(alone, singly, self._encode_joined(words.filter(~alone)))
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        separated = pc.binary_join_element_wise(words, _SEPARATOR, b"").cast(pa.large_binary())
+        n_words = np.diff(np.arange(0, len(words), _WORDS_PER_TEXT), append=len(words))
+        ids, _ = self._call_library(join_runs(separated, n_words))
+        spans = np.diff(np.flatnonzero(ids == self._separator[-1]), prepend=-1)
+        lengths = spans - len(self._separator)
+        return to_binary(ids[ranges(offsets_of(spans)[:-1], lengths)], lengths)
+
+    def _call_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode, ids, lengths = self._state.value["encode"], [np.empty(0, self.id_type)], []
+        for batch in batched(texts.cast(pa.string()).to_numpy(False), _TEXTS_PER_CALL):
+            encoded = encode(batch)
+            ids.append(np.fromiter(chain.from_iterable(encoded), self.id_type))
+            lengths += map(len, encoded)
+        return np.concatenate(ids), np.array(lengths, np.int64)
+
+
+class _WordCache:
+    """Words and their ids in flat arrays, which take far less time and room than a dictionary."""
+
+    def __init__(self, max_bytes: int) -> None:
+        self._free_bytes = max_bytes
+        # The empty word has the greatest hash, so that every search ends at some entry.
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words. They are sought by hash, and then compared byte by byte."""
+        hashes = hash_strings(words)
+        order, entries = np.argsort(hashes), np.empty(len(words), np.int32)
+        entries[order] = self._entries[np.searchsorted(self._hashes, hashes[order])]
+        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(False)
+        new_words = words.filter(is_new)
+        new_ids = encode(new_words).cast(pa.large_binary())
+        self._remember(new_words.cast(pa.large_binary()), new_ids, hashes[is_new])
+        return _interleave(is_new, new_ids, self._ids.take(entries[~is_new]))
+
+    def _remember(self, words: pa.Array, ids: pa.Array, hashes: np.ndarray) -> None:
+        """The words that are met first tend to be the frequent ones, so a full cache stays so."""
+        sizes = sum(pc.binary_length(own).to_numpy() for own in (words, ids)) + _BYTES_PER_ENTRY
+        n_fitting = np.searchsorted(np.cumsum(sizes), self._free_bytes, "right")
+        if n_fitting == 0:
+            return
+        self._free_bytes -= sizes[:n_fitting].sum()
+        order = np.argsort(hashes[:n_fitting])
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._entries = np.insert(self._entries, places, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words[:n_fitting]])
+        self._ids = pa.concat_arrays([self._ids, ids[:n_fitting]])
+
+
+def _interleave(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The values of `first` in the places that are marked, and those of `second` in the others."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

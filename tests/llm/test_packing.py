@@ -4,10 +4,11 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from aquagrade.llm import configurations
+from aquagrade.llm import cached_tokenizers, configurations
 from aquagrade.llm.cached_tokenizers import CachedTokenizer
 from aquagrade.llm.configurations import load_of, pack_histogram, seat_by_best_fit
 from aquagrade.llm.jobs import PACKING_TOKENIZER, packed_pieces, tokenizer_file
@@ -143,3 +144,30 @@ def test_the_supplied_documents_fill_the_fewest_sequences(session, supplied, sup
         for number, ids in enumerate(pieces_by_hand(row["text"], 4096))
     ]
     assert count_sequences(rows, 4096) == -(-sum(row["length"] for row in rows) // 4096)
+
+
+def test_new_words_reach_the_library_in_few_texts_and_only_once(session):
+    path, sent = tokenizer_file(PACKING_TOKENIZER), []
+
+    def encode(texts):
+        sent.extend(texts)
+        return [library().encode(text, add_special_tokens=False).ids for text in texts]
+
+    tokenizer = CachedTokenizer.from_json(session, path, cache_bytes=200_000)
+    tokenizer._load = lambda _: encode
+    text = " ".join(f"Word{number}," for number in range(3000)) + " \x7f a\x7fb "
+    expected = library().encode(text, add_special_tokens=False).ids
+    for most_texts in (150, 0):
+        sent.clear()
+        assert tokenizer.encode(pa.array([text]))[0].tolist() == expected
+        assert len(sent) <= most_texts
+
+
+@pytest.mark.parametrize("cache_bytes", [0, 100, 10_000])
+def test_words_with_equal_hashes_keep_their_own_ids(session, monkeypatch, cache_bytes):
+    monkeypatch.setattr(cached_tokenizers, "hash_strings", lambda words: np.zeros(len(words), "u8"))
+    path = tokenizer_file(PACKING_TOKENIZER)
+    tokenizer = CachedTokenizer.from_json(session, path, cache_bytes=cache_bytes)
+    for text in ("one two three", "", "three two one four", "one two three"):
+        expected = library().encode(text, add_special_tokens=False).ids
+        assert tokenizer.encode(pa.array([text]))[0].tolist() == expected
