@@ -1,33 +1,32 @@
 """Removal of lines that nearly repeat an earlier one, by an exact set-similarity join.
 
-The join is PPJoin (Xiao and others, 2008). Each line's words are put in order of rarity, so that
-two similar lines share one of their first few words. Lines meet on those prefixes and must pass the
-length filter, the positional filter and a bitmap filter (Sandes and others, 2017), none of which
-can reject a similar pair. Jaccard similarity is then verified on the words themselves. Lines with
-equal sets of words are recognised beforehand, by a 128-bit sum of their words' hashes.
+The join is PPJoin (Xiao and others, 2008), in built-in functions only. Each line's words are put in
+order of rarity, so that two similar lines share one of their first few words. Lines meet on those
+prefixes and must pass the length filter, the positional filter and a bitmap filter (Sandes and
+others, 2017), none of which can reject a similar pair. Jaccard similarity is then verified on the
+words themselves. Equal lines are recognised beforehand, by a 128-bit hash.
 """
 
-from functools import reduce
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.llm.frames import pack, store, store_outcome, unpack
 from aquagrade.llm.line_index import candidate_pairs, likely_pairs
-from aquagrade.llm.line_tokens import describe_lines
+from aquagrade.llm.line_tokens import (
+    BITMAP,
+    DOCUMENT,
+    LINE,
+    LINES,
+    OTHER_BLANKS,
+    describe_lines,
+    hash_words,
+    pieces_of,
+)
 from aquagrade.operators.relational import aggregate, derive, join_on, probably_among, union_all
 
-_DOCUMENT = ["doc_id", "variant"]
-_LINE = [*_DOCUMENT, "line_no"]
 _PLACE = "struct(doc_id IS NULL AS unnamed, doc_id, variant, line_no)"
-
-_OTHER_BLANKS = (r"\t", r"\u000B", r"\u000C", r"\r")
-_LINES = r"split(text, '\n')"
-_IS_BLANK = f"btrim(line, ' {''.join(_OTHER_BLANKS)}') = ''"
-_IS_IRREGULAR = " OR ".join(f"contains(line, '{blank}')" for blank in _OTHER_BLANKS)
-_SPACED = reduce(lambda text, blank: f"replace({text}, '{blank}', ' ')", _OTHER_BLANKS, "line")
-# A plain separator spares the regular expression engine. Empty pieces are removed later.
-_PIECES = f"split(if({_IS_IRREGULAR}, {_SPACED}, line), ' ')"
+_IS_BLANK = f"btrim(line, ' {''.join(OTHER_BLANKS)}') = ''"
 
 
 def drop_similar_lines(docs: DataFrame, min_percent: int = 75, n_waves: int = 3) -> DataFrame:
@@ -61,19 +60,25 @@ def drop_similar_lines(docs: DataFrame, min_percent: int = 75, n_waves: int = 3)
     removed = settled.union(later_matches(pairs.distinct()))
 
     staying = aggregate(
-        lines.join(removed, "line_id", "left_anti"), _DOCUMENT, staying="collect_list(line_no)"
+        lines.join(removed, "line_id", "left_anti"), DOCUMENT, staying="collect_list(line_no)"
     )
     slim = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
-    return _rebuild(join_on(slim, staying, _DOCUMENT))
+    return _rebuild(join_on(slim, staying, DOCUMENT))
 
 
 def _distinct_lines(texts: DataFrame, percent: int) -> DataFrame:
-    """The first line with each set of words, with `line_id`, `n_words`, `prefix` and `bitmap`."""
-    facts = ", ".join([*_DOCUMENT, "line_no", "n_words", "prefix", "bitmap"])
-    firsts = aggregate(
-        describe_lines(texts, percent), ["high", "low"], first=f"min_by(struct({facts}), {_PLACE})"
-    )
-    return store(firsts.selectExpr("monotonically_increasing_id() AS line_id", "first.*"))
+    """The first of equal lines with a word, with `line_id`, `n_words`, `prefix` and BITMAP."""
+    hashed = hash_words(texts).persist(StorageLevel.DISK_ONLY)
+
+    def firsts() -> DataFrame:
+        first = f"min_by(struct({', '.join([*LINE, 'n_words', 'prefix', *BITMAP])}), {_PLACE})"
+        found = aggregate(describe_lines(hashed, percent), ["high", "low"], first=first)
+        return found.selectExpr("monotonically_increasing_id() AS line_id", "first.*")
+
+    try:
+        return store_outcome(texts.sparkSession, firsts)
+    finally:
+        hashed.unpersist(blocking=True)
 
 
 def _mark_settled(lines: DataFrame, settled: DataFrame) -> DataFrame:
@@ -87,15 +92,15 @@ def _mark_settled(lines: DataFrame, settled: DataFrame) -> DataFrame:
 def _verify(pairs: DataFrame, lines: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The `line_id` of the later line of each pair whose words are similar."""
     involved = pairs.selectExpr("explode(array(line_id, other_id)) AS line_id")
-    wanted = store(lines.where(probably_among(involved, ["line_id"])).select("line_id", *_LINE))
+    wanted = store(lines.where(probably_among(involved, ["line_id"])).select("line_id", *LINE))
     holders = texts.where(probably_among(wanted, ["doc_id"]))
-    held = holders.selectExpr(*_DOCUMENT, f"posexplode({_LINES}) AS (line_no, line)")
-    fetched = join_on(held.where(probably_among(wanted, _LINE)), wanted, _LINE, "inner")
+    held = holders.selectExpr(*DOCUMENT, f"posexplode({LINES}) AS (line_no, line)")
+    fetched = join_on(held.where(probably_among(wanted, LINE)), wanted, LINE, "inner")
     fetched = store(fetched.selectExpr("line_id", f"{_PLACE} AS place", "line").distinct())
 
     others = fetched.selectExpr("line_id other_id", "place other_place", "line other_line")
     both = pairs.join(fetched, "line_id").join(others, "other_id")
-    both = derive(derive(both, words=_PIECES, line="other_line"), other_words=_PIECES)
+    both = derive(both, words=pieces_of("line"), other_words=pieces_of("other_line"))
     overlap = "size(array_remove(array_intersect(words, other_words), ''))"
     similar = both.where(f"{100 + percent}L * {overlap} >= {percent}L * both_sizes")
     return similar.selectExpr("if(place > other_place, line_id, other_id) AS line_id").distinct()
@@ -103,7 +108,7 @@ def _verify(pairs: DataFrame, lines: DataFrame, texts: DataFrame, percent: int)
 
 def _rebuild(rows: DataFrame) -> DataFrame:
     blank = f"array_compact(transform(lines, (line, line_no) -> if({_IS_BLANK}, line_no, NULL)))"
-    rows = derive(rows, lines=f"coalesce({_LINES}, array())")
+    rows = derive(rows, lines=f"coalesce({LINES}, array())")
     rows = derive(rows, staying=f"sort_array(concat(coalesce(staying, array()), {blank}))")
     rows = derive(rows, n_lines="size(lines)", n_removed="size(lines) - size(staying)")
     text = r"if(text IS NULL, NULL, array_join(transform(staying, n -> lines[n]), '\n'))"

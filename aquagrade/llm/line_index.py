@@ -1,243 +1,126 @@
 """An inverted index from prefix tokens to lines, and the filters that pick pairs from its lists.
 
-Lists are hashed to buckets, and Spark brings the postings of a bucket together in a cell. A bucket
-that a frequent token makes too large becomes a grid of cells, so no task holds a whole hot list.
+Lines meet in an equi-join on the list. The filters are conditions of that join, so a pair that
+fails them never becomes a row. A list that a frequent token makes too long becomes a grid of cells,
+so no task holds a whole hot list.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from aquagrade.llm.line_tokens import BITMAP_WORDS
-from aquagrade.llm.texts import (
-    Batches,
-    extend_hashes,
-    from_binary,
-    offsets_of,
-    packed_by_key,
-    ranges,
-    run_starts,
-    scramble,
-)
-from aquagrade.operators.relational import aggregate, derive
+from aquagrade.llm.frames import store
+from aquagrade.llm.line_tokens import BITMAP, least_token, may_be_similar
+from aquagrade.operators.relational import aggregate, derive, probably_among
 
 BUCKET_POSTINGS = 100_000
-_MAX_BUCKETS = 2**20
-_COMPARISONS_AT_ONCE = 2**16
 _N_ANCHORS = 4
 _TRIES_PER_ANCHOR = 16
-_POSTING = np.dtype(
-    [
-        ("token", "u4"),
-        ("position", "i4"),
-        ("n_words", "i4"),
-        ("settled", "?"),
-        ("line_id", "i8"),
-        ("doc_id", "i8"),
-        ("bitmap", "u8", BITMAP_WORDS),
-    ],
-    align=True,
-)
-
-
-class _Entries(NamedTuple):
-    """For each posting of a batch of lines: its line's row, its token and that token's position."""
-
-    rows: np.ndarray
-    tokens: np.ndarray
-    positions: np.ndarray
-
-
-_Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+_FACTS = ["doc_id", "line_id", "n_words", *BITMAP]
+_PAIR = ["a.line_id AS line_id", "b.line_id AS other_id", "a.n_words + b.n_words AS both_sizes"]
+_NULL_LAST = f"nvl(doc_id, {2**63 - 1}L)"
 
 
 def likely_pairs(lines: DataFrame, percent: int) -> DataFrame:
     """Each line with an early line that has an anchor of it: two neighbours late in its prefix.
 
     An edit spoils one anchor at most, so hardly any line of a similar group is left without a pair.
+    A short line also has its bitmap as an anchor, which brings equal sets of words together.
     """
-    # Marked as settled, the lines of a hot list are only divided, and its parts do not meet.
-    [pairs] = _search(derive(lines, settled="true"), _anchors, _pair_with_earliest, percent, 1)
-    return pairs
+    spare = [*["NULL"] * (_N_ANCHORS - 1), "xxhash64(bits0)"]
+    anchors = ", ".join(
+        f"if(size(prefix) > {2 * n}, xxhash64(get(prefix, size(prefix) - {2 * n + 2}), "
+        f"get(prefix, size(prefix) - {2 * n + 1})), {otherwise})"
+        for n, otherwise in enumerate(spare)
+    )
+    keyed = lines.selectExpr(*_FACTS, f"explode(array({anchors})) AS anchor")
+    keyed = derive(keyed.where("anchor IS NOT NULL"), doc_id=_NULL_LAST)
+    sizes = aggregate(keyed, ["anchor"], n_lines="count(*)")
+    shared = store(sizes.where("n_lines > 1"))
+    alike = store(keyed.where(probably_among(shared, ["anchor"])))
+    return _pair_with_earliest(alike, percent)
 
 
 def candidate_pairs(marked: DataFrame, percent: int, n_waves: int) -> list[DataFrame]:
     """All pairs that share a prefix token and pass the filters, in waves that may repeat a pair.
 
-    A `settled` line is known to go, and so is paired only with open lines that may follow it.
+    Two open lines meet with the smaller as `b`. Its overlap with a larger line is a greater share
+    of it, so a shorter prefix will do. A `settled` line is known to go, and so is paired only with
+    open lines that may follow it. Each token has a list for each band of sizes of `a`.
     """
-    return _search(marked, _prefix_tokens, _pair_within_reach, percent, n_waves)
-
-
-def _prefix_tokens(lines: pa.RecordBatch) -> _Entries:
-    tokens, lengths = from_binary(lines["prefix"], np.uint32)
-    return _Entries(np.repeat(np.arange(len(lengths)), lengths), tokens, ranges(0, lengths))
-
-
-def _anchors(lines: pa.RecordBatch) -> _Entries:
-    tokens, lengths = from_binary(lines["prefix"], np.uint32)
-    n_anchors = np.minimum((lengths + 1) // 2, _N_ANCHORS)
-    rows = np.repeat(np.arange(len(lengths)), n_anchors)
-    positions = lengths[rows] - 1 - 2 * ranges(0, n_anchors)
-    places = offsets_of(lengths)[rows] + positions
-    before = np.where(positions > 0, tokens[places - 1], 0).astype(np.uint64)
-    return _Entries(rows, extend_hashes(before, tokens[places]).astype(np.uint32), positions)
-
-
-def _search(
-    marked: DataFrame,
-    entries_of: Callable[[pa.RecordBatch], _Entries],
-    pair_up: Callable[[np.ndarray, int], _Pairs],
-    percent: int,
-    n_waves: int,
-) -> list[DataFrame]:
-    """For each wave of buckets, the distinct pairs that `pair_up` finds in its cells."""
-    grids = marked.sparkSession.sparkContext.broadcast(_plan_grids(marked, entries_of))
-    lines = marked.selectExpr(
-        "line_id", f"nvl(doc_id, {2**63 - 1}L) AS doc_id", "n_words", "prefix", "bitmap", "settled"
+    lines = derive(marked, doc_id=_NULL_LAST)
+    postings = lines.selectExpr("*", "posexplode(prefix) AS (position, token)")
+    # The tokens from a position on bound the overlap, and so the size of a partner: its reach.
+    postings = derive(
+        postings,
+        reach=f"{100 + percent}L * (n_words - position) DIV {percent} - n_words",
+        previous="get(prefix, position - 1)",
+    )
+    grids = _plan_grids(postings)
+
+    probes = derive(postings.where("NOT settled"), band=_band("n_words"))
+    listed = derive(postings, smallest=f"if(settled, ({percent}L * n_words + 99) DIV 100, n_words)")
+    bands = f"explode(sequence({_band('smallest')}, {_band('reach')}))"
+    listed = derive(listed.where("smallest <= reach"), band=bands)
+    # Lines that also agree in the previous token have met there.
+    condition = (
+        "a.cell = b.cell AND a.n_words <= b.reach AND b.n_words <= a.reach "
+        "AND if(b.settled, b.doc_id <= a.doc_id, "
+        "b.n_words < a.n_words OR b.n_words = a.n_words AND b.line_id < a.line_id) "
+        f"AND nvl(a.previous != b.previous, true) AND {may_be_similar(percent)}"
     )
-
-    def search_cell(packs: pa.Table) -> pa.Table:
-        postings, _ = from_binary(packs["records"].combine_chunks(), _POSTING)
-        found = np.hstack([np.empty((2, 0), int), *map(np.stack, pair_up(postings, percent))])
-        ids, sizes = postings["line_id"][found], postings["n_words"][found]
-        return pa.table({"line_id": ids.min(0), "other_id": ids.max(0), "both_sizes": sizes.sum(0)})
 
     def search_wave(wave: int) -> DataFrame:
-        def post(batches: Batches) -> Batches:
-            for batch in batches:
-                entries = entries_of(batch)
-                buckets = entries.tokens % len(grids.value)
-                due = np.flatnonzero(buckets % n_waves == wave)
-                postings = _postings(batch, _Entries(*(values[due] for values in entries)))
-                yield _deal_to_cells(postings, grids.value[buckets[due]])
-
-        cells = lines.mapInArrow(post, "key long, records binary").groupBy("key")
-        return cells.applyInArrow(search_cell, "line_id long, other_id long, both_sizes long")
-
-    return [search_wave(wave).distinct() for wave in range(min(n_waves, len(grids.value)))]
-
-
-def _plan_grids(marked: DataFrame, entries_of: Callable[[pa.RecordBatch], _Entries]) -> np.ndarray:
-    """For each bucket, the number of its first cell and the height and width of its grid."""
-    n_tokens = marked.selectExpr("sum(length(prefix)) DIV 4").first()[0] or 0
-    n_buckets = min(n_tokens // BUCKET_POSTINGS + 1, _MAX_BUCKETS)
-
-    def count(batches: Batches) -> Batches:
-        n_all, n_open = np.zeros((2, n_buckets), int)
-        for batch in batches:
-            rows, tokens, _ = entries_of(batch)
-            is_open = ~batch["settled"].to_numpy(zero_copy_only=False)[rows]
-            np.add.at(n_all, buckets := tokens % n_buckets, 1)
-            np.add.at(n_open, buckets[is_open], 1)
-        used = np.flatnonzero(n_all)
-        yield pa.record_batch({"bucket": used, "n_all": n_all[used], "n_open": n_open[used]})
-
-    counts = marked.select("prefix", "settled").mapInArrow(
-        count, "bucket long, n_all long, n_open long"
-    )
-    split = aggregate(
-        counts,
-        ["bucket"],
-        height=f"sum(n_open) DIV {2 * BUCKET_POSTINGS} + 1",
-        width=f"sum(n_all) DIV {2 * BUCKET_POSTINGS} + 1",
-    )
-    split = split.where("width > 1").toArrow()
-    heights, widths = np.ones((2, n_buckets), int)
-    heights[split["bucket"].to_numpy()] = split["height"].to_numpy()
-    widths[split["bucket"].to_numpy()] = split["width"].to_numpy()
-    return np.column_stack([offsets_of(heights * widths)[:-1], heights, widths])
+        due = f"pmod(token, {n_waves}) = {wave}"
+        a, b = _deal_to_cells(probes.where(due), listed.where(due), grids)
+        return a.alias("a").join(b.alias("b"), F.expr(condition)).selectExpr(*_PAIR)
 
+    return [search_wave(wave).distinct() for wave in range(n_waves)]
 
-def _postings(lines: pa.RecordBatch, entries: _Entries) -> np.ndarray:
-    facts = np.zeros(len(lines), _POSTING)
-    for name in ("n_words", "settled", "line_id", "doc_id"):
-        facts[name] = lines[name].to_numpy(zero_copy_only=False)
-    facts["bitmap"] = from_binary(lines["bitmap"], np.uint64)[0].reshape(-1, BITMAP_WORDS)
-    postings = facts.take(entries.rows)
-    postings["token"], postings["position"] = entries.tokens, entries.positions
-    return postings
 
+def _band(n_words: str) -> str:
+    return f"int(log2({n_words} + 0.5D))"
 
-def _deal_to_cells(postings: np.ndarray, grids: np.ndarray) -> pa.RecordBatch:
-    """Send each posting down one column of its grid, and an open one also along one row.
 
-    An open posting thus meets every other one of its bucket, where its row crosses their column.
-    """
-    firsts, heights, widths = grids.T
-    draws = (scramble(postings["line_id"].astype(np.uint64)) >> 32).view(np.int64)
-    row, column = draws % heights, draws % widths
-    n_along = np.where(postings["settled"], 0, widths - 1)
-    down, along = (np.repeat(np.arange(len(postings)), n) for n in (heights, n_along))
-    in_column = ranges(0, heights) * widths[down] + column[down]
-    in_row = row[along] * widths[along] + (column[along] + ranges(1, n_along)) % widths[along]
-    sent = np.concatenate([down, along])
-    cells = firsts[sent] + np.concatenate([in_column, in_row])
-    order = np.argsort(cells)
-    return packed_by_key(cells[order], postings.take(sent[order]))
-
-
-def _pair_with_earliest(postings: np.ndarray, percent: int) -> _Pairs:
-    """Each posting with the first at the head of its list that passes the bitmap filter."""
-    order = np.lexsort((postings["line_id"], postings["doc_id"], postings["token"]))
-    starts = run_starts(postings["token"][order])
-    waiting = np.arange(len(order))
-    tried = np.repeat(starts, np.diff(starts, append=len(order)))
-    may_be_similar = _bitmap_filter(postings, percent)
-    for _ in range(_TRIES_PER_ANCHOR):
-        waiting, tried = waiting[tried < waiting], tried[tried < waiting]
-        close = may_be_similar(order[waiting], order[tried])
-        yield order[waiting[close]], order[tried[close]]
-        waiting, tried = waiting[~close], tried[~close] + 1
-
-
-def _pair_within_reach(postings: np.ndarray, percent: int) -> _Pairs:
-    """The postings of one token that pass the length, positional and bitmap filters.
-
-    The tokens from a position on bound the overlap, and so the size of a partner: its reach. Lists
-    are sorted by size, which makes the partners from a line's own size to its reach one range.
+def _plan_grids(postings: DataFrame) -> DataFrame | None:
+    """The `height` and `width` of a grid for each token with BUCKET_POSTINGS or more, if any."""
+    grids = aggregate(
+        postings.where(f"token >= {least_token(BUCKET_POSTINGS)}"),
+        ["token"],
+        height=f"int(count_if(NOT settled) DIV {BUCKET_POSTINGS}) + 1",
+        width=f"int(count(*) DIV {BUCKET_POSTINGS}) + 1",
+    )
+    grids = store(grids.where("width > 1"))
+    return None if grids.isEmpty() else grids
+
+
+def _deal_to_cells(
+    probes: DataFrame, listed: DataFrame, grids: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """Send each probe along one row of its token's grid, and each listed posting down one column.
+
+    A probe thus meets every posting of its list once, in the `cell` where the two cross.
     """
-    sizes, settled = postings["n_words"].astype(np.int64), postings["settled"].copy()
-    reach = (100 + percent) * (sizes - postings["position"]) // percent - sizes
-    lists = postings["token"].astype(np.int64) << 31
-    keys, last_keys = lists | sizes, lists | np.clip(reach, 0, 2**31 - 1)
-    order = np.argsort(keys)
-    reaching = order[(reach >= sizes)[order]]
-    may_be_similar = _bitmap_filter(postings, percent)
-
-    for smaller, larger in (
-        (reaching, order[~settled[order]]),
-        (reaching[~settled[reaching]], order[settled[order]]),
-    ):
-        starts = np.searchsorted(keys[larger], keys[smaller])
-        counts = np.searchsorted(keys[larger], last_keys[smaller], side="right") - starts
-        cuts = run_starts(offsets_of(counts)[:-1] // _COMPARISONS_AT_ONCE)
-        for part in (slice(*bounds) for bounds in pairwise([*cuts, len(counts)])):
-            a = np.repeat(smaller[part], counts[part])
-            b = larger[ranges(starts[part], counts[part])]
-            fits = np.flatnonzero((reach[b] >= sizes[a]) & (a != b))
-            close = fits[may_be_similar(a[fits], b[fits])]
-            a, b = a[close], b[close]
-            doc_a, doc_b = postings["doc_id"][a], postings["doc_id"][b]
-            needless = settled[a] & (doc_a > doc_b) | settled[b] & (doc_b > doc_a)
-            # Two words of one line may have the same token.
-            needless |= postings["line_id"][a] == postings["line_id"][b]
-            yield a[~needless], b[~needless]
-
-
-def _bitmap_filter(
-    postings: np.ndarray, percent: int
-) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A test that all similar pairs pass, since each differing bit is a differing word."""
-    bitmaps, sizes = postings["bitmap"].copy(), postings["n_words"].astype(np.int64)
-
-    def may_be_similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        bits = np.bitwise_count(bitmaps.take(a, axis=0) ^ bitmaps.take(b, axis=0))
-        differing = sum(bits.T, np.zeros(len(a), np.int64))
-        return (100 + percent) * differing <= (100 - percent) * (sizes[a] + sizes[b])
-
-    return may_be_similar
+    if grids is None:
+        return tuple(derive(side, cell="64L * token + band") for side in (probes, listed))
+
+    def deal(postings: DataFrame, **places: str) -> DataFrame:
+        sized = postings.join(F.broadcast(grids), "token", "left").fillna(1, ["height", "width"])
+        return derive(derive(sized, **places), cell="xxhash64(token, band, grid_row, grid_column)")
+
+    one, every = "pmod(hash(line_id), {})".format, "explode(sequence(0, {} - 1))".format
+    return (
+        deal(probes, grid_row=one("height"), grid_column=every("width")),
+        deal(listed, grid_row=every("height"), grid_column=one("width")),
+    )
+
+
+def _pair_with_earliest(keyed: DataFrame, percent: int) -> DataFrame:
+    """Each line with the first at the head of its anchor's list that passes the bitmap filter."""
+    lines = keyed.selectExpr("anchor", f"struct({', '.join(_FACTS)}) AS a")
+    rank = "row_number() OVER (PARTITION BY anchor ORDER BY a.doc_id, a.line_id)"
+    early = derive(lines, rank=rank).where(f"rank <= {_TRIES_PER_ANCHOR}")
+    heads = aggregate(early, ["anchor"], head="sort_array(collect_list(a))")
+    heads = store(heads.where("size(head) > 1"))
+    is_close = f"(b.doc_id, b.line_id) < (a.doc_id, a.line_id) AND {may_be_similar(percent)}"
+    met = derive(lines.join(heads, "anchor"), b=f"get(filter(head, b -> {is_close}), 0)")
+    return met.where("b IS NOT NULL").selectExpr(*_PAIR).distinct()

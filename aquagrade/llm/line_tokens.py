@@ -1,168 +1,132 @@
 """Each line of a corpus as a set of words, summed up by its size, its rarest words and a bitmap.
 
-Words are known by a 64-bit hash of their bytes. Their rarity is read from a fixed number of hashed
-counters over the whole corpus. Words that share a counter seem more frequent than they are, but any
-common order keeps a prefix filter exact, and this one needs no shuffle of the running words.
+A line's words are told apart by their bytes and only then hashed, so words with one hash still
+count as two. Their rarity is read from a fixed number of hashed counters over the whole corpus.
+Words that share a counter seem more frequent than they are, but any common order keeps a prefix
+filter exact, and this one needs no shuffle of the running words.
+
+Spark interprets lambdas and their arguments instead of compiling them, so both are kept tiny.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from aquagrade.llm.frames import whole_text
-from aquagrade.llm.texts import (
-    Batches,
-    blocks,
-    extend_hashes,
-    from_binary,
-    limit_batches,
-    offsets_of,
-    packed_by_key,
-    ranges,
-    run_starts,
-    scramble,
-    to_binary,
-    valid_text,
-)
-
-BITMAP_WORDS = 4
+from functools import reduce
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+
+from aquagrade.llm.frames import store
+from aquagrade.operators.relational import aggregate, derive
+
+DOCUMENT = ["doc_id", "variant"]
+LINE = [*DOCUMENT, "line_no"]
+LINES = r"split(text, '\n')"
+OTHER_BLANKS = (r"\t", r"\u000B", r"\u000C", r"\r")
+BITMAP = ["bits0", "bits1", "bits2", "bits3"]
 
 _N_COUNTERS = 2**21
-_COUNTERS_PER_PART = 2**12
-_TALLY = np.dtype([("counter", "u4"), ("count", "f4")])
-# Small enough for the arrays of a block to stay in the processor's cache.
-_BLOCK_BYTES = 2**18
-_LINE_SCHEMA = (
-    "doc_id long, variant long, line_no int, high long, low long, "
-    "n_words int, prefix binary, bitmap binary"
-)
+_COUNTERS_PER_PAGE = 2**15
+_COUNTER = f"word & {_N_COUNTERS - 1}"
+# A token is a level from -32 to 31, followed by so many bits of the word's hash.
+_HASH_BITS = 26
+# The hashes are cut into quarters. A line of so many words carries each further quarter's bits.
+_FENCES = (-(2**30), 0, 2**30)
+_WIDER_FROM = (48, 96, 144)
+
+
+def pieces_of(line: str) -> str:
+    """SQL for the words of a line, with empty pieces among them where blanks follow each other."""
+    is_irregular = " OR ".join(f"contains({line}, '{blank}')" for blank in OTHER_BLANKS)
+    spaced = reduce(lambda text, blank: f"replace({text}, '{blank}', ' ')", OTHER_BLANKS, line)
+    # A plain separator spares the regular expression engine.
+    return f"split(if({is_irregular}, {spaced}, {line}), ' ')"
+
+
+def hash_words(texts: DataFrame) -> DataFrame:
+    """Each LINE with a hash for each of its distinct `words`, and its own as `high` and `low`."""
+    lines = texts.selectExpr(*DOCUMENT, f"posexplode({LINES}) AS (line_no, line)")
+    words = f"array_except({pieces_of('line')}, array(''))"
+    return lines.where("line != ''").selectExpr(
+        *LINE,
+        "xxhash64(1, line) AS high",
+        "xxhash64(2, line) AS low",
+        f"transform({words}, word -> hash(word)) AS words",
+    )
 
 
-def describe_lines(texts: DataFrame, percent: int) -> DataFrame:
-    """One row for each line with a word, with the `doc_id` and `variant` of its text.
+def describe_lines(hashed: DataFrame, percent: int) -> DataFrame:
+    """The lines of `hash_words` that have a word, with `n_words`, `prefix` and BITMAP.
 
-    `high` and `low` are a hash of its set of `n_words` words. `prefix` holds 32-bit tokens for so
-    many of the rarest that one is among any `percent` of them. Each word flips a bit of `bitmap`.
+    `prefix` holds tokens for so many of the rarest words that one is among any `percent` of them.
+    Each word flips a bit of `bits0`, and in a long line a quarter of the words flip one in each
+    further part too. `hashed` is read twice.
     """
-    spark = texts.sparkSession
-    limit_batches(spark)
-    levels = spark.sparkContext.broadcast(_frequency_levels(texts))
-    encoded = texts.select("doc_id", "variant", valid_text().cast("binary").alias("text"))
-
-    def describe(batches: Batches) -> Batches:
-        for batch in batches:
-            parts = blocks(batch["text"], _BLOCK_BYTES)
-            yield pa.concat_batches([_describe(batch[at], levels.value, percent) for at in parts])
-
-    return encoded.mapInArrow(describe, _LINE_SCHEMA)
-
-
-def _frequency_levels(texts: DataFrame) -> np.ndarray:
-    """For each counter, the logarithm of its count as a level from 0 to 31."""
-
-    def tallies(counts: np.ndarray) -> pa.RecordBatch:
-        used = np.flatnonzero(counts)
-        records = np.empty(len(used), _TALLY)
-        records["counter"], records["count"] = used, counts[used]
-        return packed_by_key(used // _COUNTERS_PER_PART, records)
-
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros(_N_COUNTERS)
-        for batch in batches:
-            for rows in blocks(batch["text"], _BLOCK_BYTES):
-                hashes, _ = _hash_words(_joined(batch["text"][rows])[0])
-                np.add.at(counts, _counter(hashes), 1.0)
-        yield tallies(counts)
-
-    def add_up(batches: Batches) -> Batches:
-        counts = np.zeros(_N_COUNTERS)
-        for batch in batches:
-            records, _ = from_binary(batch["records"], _TALLY)
-            np.add.at(counts, records["counter"], records["count"].astype(float))
-        yield tallies(counts)
-
-    packs = "key long, records binary"
-    encoded = texts.select(whole_text().cast("binary").alias("text"))
-    totals = encoded.mapInArrow(count, packs).repartition("key").mapInArrow(add_up, packs)
-    levels = np.zeros(_N_COUNTERS, np.uint8)
-    for part in filter(len, totals.toArrow()["records"].chunks):
-        records, _ = from_binary(part, _TALLY)
-        levels[records["counter"]] = np.minimum(np.log2(records["count"]), 31)
-    return levels
-
-
-def _counter(hashes: np.ndarray) -> np.ndarray:
-    return hashes.view(np.int64) & (_N_COUNTERS - 1)
-
-
-def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts with a line break before each, and the places of those breaks."""
-    data, lengths = from_binary(texts, np.uint8)
-    starts = offsets_of(lengths)[:-1]
-    return np.insert(data, starts, ord("\n")), starts + np.arange(len(starts))
-
-
-def _hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the place of each running word in bytes that begin with white space."""
-    data = np.concatenate([data, np.full(8, ord(" "), np.uint8)])
-    blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
-    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=1)
-
-    def hash_pieces(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
-        spare_bits = (8 * np.maximum(8 - bytes_left, 0)).view(np.uint64)
-        pieces = scramble(eight_bytes_at[places] << spare_bits)
-        return scramble(extend_hashes(pieces, bytes_left.view(np.uint64)))
-
-    hashes = hash_pieces(starts, lengths)
-    long = np.flatnonzero(lengths > 8)
-    n_further = (lengths[long] - 1) // 8
-    words, skipped = np.repeat(long, n_further), 8 * ranges(1, n_further)
-    np.add.at(hashes, words, hash_pieces(starts[words] + skipped, lengths[words] - skipped))
-    return hashes, starts
-
-
-def _rarest_first(
-    hashes: np.ndarray, n_running: np.ndarray, levels: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words of each line in order of level and hash, and where each line begins."""
-    lines = np.repeat(np.arange(len(n_running), dtype=np.uint64), n_running)
-    keys = lines << 34 | levels[_counter(hashes)].astype(np.uint64) << 29 | hashes >> 35
-    order = np.argsort(keys)
-    keys, hashes = keys[order], hashes[order]
-    # The keys have room for only part of a hash, which now and then leaves two words tied.
-    if ((keys[1:] == keys[:-1]) & (hashes[1:] != hashes[:-1])).any():
-        hashes = hashes[np.lexsort((hashes, keys))]
-    distinct = run_starts(lines, hashes)
-    return hashes[distinct], run_starts(lines[distinct])
-
-
-def _describe(texts: pa.RecordBatch, levels: np.ndarray, percent: int) -> pa.RecordBatch:
-    data, text_starts = _joined(texts["text"])
-    hashes, word_starts = _hash_words(data)
-    breaks = np.flatnonzero(data == ord("\n"))
-    n_running = np.diff(np.searchsorted(word_starts, breaks), append=len(hashes))
-    worded = np.flatnonzero(n_running)
-    first_lines = np.searchsorted(breaks, text_starts)
-    owners = np.searchsorted(first_lines, worded, side="right") - 1
-
-    words, starts = _rarest_first(hashes, n_running[worded], levels)
-    n_words = np.diff(starts, append=len(words))
-    n_prefix = n_words * (100 - percent) // 100 + 1
-    bitmaps = np.zeros(BITMAP_WORDS * len(worded), np.uint64)
-    places = np.repeat(BITMAP_WORDS * np.arange(len(worded)), n_words)
-    places += words.view(np.int64) >> 6 & (BITMAP_WORDS - 1)
-    np.bitwise_xor.at(bitmaps, places, np.uint64(1) << (words & 63))
-    return pa.record_batch(
-        {
-            "doc_id": texts["doc_id"].take(owners),
-            "variant": texts["variant"].take(owners),
-            "line_no": (worded - first_lines[owners]).astype(np.int32),
-            "high": np.add.reduceat(words, starts).view(np.int64),
-            "low": np.add.reduceat(scramble(words), starts).view(np.int64),
-            "n_words": n_words.astype(np.int32),
-            "prefix": to_binary(words[ranges(starts, n_prefix)].astype(np.uint32), n_prefix),
-            "bitmap": to_binary(bitmaps, np.full(len(worded), BITMAP_WORDS)),
-        }
+    fenced = f"sort_array(concat(words, array{_FENCES}))"
+    lines = derive(hashed.where("size(words) > 0"), fenced=fenced)
+    cuts = ["0", *(f"int(array_position(fenced, {at}))" for at in _FENCES), "size(fenced) + 1"]
+    lines = derive(lines, **{f"cut{n}": cut for n, cut in enumerate(cuts)})
+    quarters = ", ".join(
+        f"slice(fenced, cut{n} + 1, cut{end} - cut{n} - 1)" for n, end in pairwise(range(len(cuts)))
+    )
+    # Behind a generator, the quarters are cut in compiled code.
+    carried = [*LINE, "high", "low"]
+    lines = lines.selectExpr(*carried, "words", f"stack(1, {quarters}) AS ({', '.join(BITMAP)})")
+
+    flip = "(bits, word) -> bits ^ shiftleft(1L, word)"
+    described = _rarest_first(lines, _frequency_levels(hashed)).selectExpr(
+        *carried,
+        "size(words) AS n_words",
+        f"slice(tokens, 1, int(size(words) * {100 - percent}L DIV 100) + 1) AS prefix",
+        *(f"aggregate({part}, 0L, {flip}) AS {part}" for part in BITMAP),
+    )
+    further = zip(BITMAP[1:], _WIDER_FROM, strict=True)
+    return derive(
+        described,
+        bits0=" ^ ".join(BITMAP),
+        **{part: f"if(n_words >= {least}, {part}, NULL)" for part, least in further},
+    )
+
+
+def may_be_similar(percent: int) -> str:
+    """The length and bitmap filters for lines `a` and `b`. A differing bit is a differing word."""
+    quarters = [f"nvl(a.{part} ^ b.{part}, 0)" for part in BITMAP[1:]]
+    other_words = " ^ ".join(["a.bits0", "b.bits0", *quarters])
+    differing = " + ".join(f"bit_count({bits})" for bits in [other_words, *quarters])
+    return (
+        f"{100 + percent}L * ({differing}) <= {100 - percent}L * (a.n_words + b.n_words) "
+        f"AND 100L * least(a.n_words, b.n_words) >= {percent}L * greatest(a.n_words, b.n_words)"
+    )
+
+
+def least_token(n_lines: int) -> str:
+    """SQL for the smallest token that a word in `n_lines` lines or more can have."""
+    return f"shiftleft({_level(str(n_lines))}, {_HASH_BITS})"
+
+
+def _level(n_lines: str) -> str:
+    return f"(least(int(2 * log2({n_lines} + 1)), 63) - 32)"
+
+
+def _frequency_levels(hashed: DataFrame) -> Column:
+    """A constant array with the logarithm of each counter, shifted to its place in a token."""
+    spark = hashed.sparkSession
+    # Each task sends nearly all counters, so there is one task for each core.
+    words = hashed.coalesce(spark.sparkContext.defaultParallelism).selectExpr("explode(words) word")
+    counted = words.selectExpr(f"{_COUNTER} AS counter")
+    every = spark.range(_N_COUNTERS).selectExpr("int(id)")
+    counts = aggregate(counted.union(every), ["counter"], level=_level("count(*) - 1"))
+    pages = aggregate(
+        derive(counts, page=f"counter DIV {_COUNTERS_PER_PAGE}"),
+        ["page"],
+        entries="sort_array(collect_list(64 * counter + (level & 63)))",
     )
+    in_order = "flatten(sort_array(collect_list(struct(page, entries))).entries)"
+    levels = f"transform({in_order}, entry -> shiftleft(entry, {_HASH_BITS})) AS levels"
+    return store(pages.selectExpr(levels)).scalar()
+
+
+def _rarest_first(lines: DataFrame, levels: Column) -> DataFrame:
+    """Add the `tokens` of the `words`, in order of level and hash."""
+    # An array that cannot hold a null is sorted much faster.
+    token = f"coalesce(levels[{_COUNTER}] | (word & {2**_HASH_BITS - 1}), 0)"
+    # Used just once, `levels` goes into the lambda as a constant instead of into every row.
+    lines = lines.withColumn("levels", levels)
+    return derive(lines, tokens=f"sort_array(transform(words, word -> {token}))").drop("levels")

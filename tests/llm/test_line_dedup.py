@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from aquagrade.llm import line_dedup, line_index
+from aquagrade.llm.frames import store
 from aquagrade.llm.jobs import deduplicated_lines
 from aquagrade.llm.line_dedup import drop_similar_lines
 from tests.comparing import assert_same_rows, lookup, rows_of
@@ -84,6 +85,21 @@ def test_a_large_group_of_similar_lines_takes_a_linear_number_of_pairs(session,
     assert sum(n_pairs) < 3 * 2000
 
 
+def test_no_python_runs_on_the_executors(session, python_is_refused):
+    texts = ["a b c d\nown line", "d c b a\na b c\nother line", "own line"]
+    shortened = store(drop_similar_lines(table(session, numbered(texts))))
+    assert lookup(shortened, "doc_id", "text") == {0: texts[0], 1: "other line", 2: ""}
+
+
+def test_words_with_one_hash_remain_different_words(session):
+    words = session.range(400_000).selectExpr("md5(string(id)) AS word")
+    alike = words.selectExpr("collect_list(word) OVER (PARTITION BY hash(word)) AS words")
+    one, other = alike.where("size(words) = 2").first().words
+    texts = [one, other, f"{one} {other} a", f"{one} {other} a b"]
+    shortened = drop_similar_lines(table(session, numbered(texts)))
+    assert lookup(shortened, "doc_id", "text") == dict(enumerate([*texts[:3], ""]))
+
+
 def test_documents_without_any_word_stay_as_they_are(session):
     texts = [None, "", " \t\n\n\r"]
     shortened = drop_similar_lines(table(session, numbered(texts)))

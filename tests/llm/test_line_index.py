@@ -1,7 +1,7 @@
 import random
 
 import numpy as np
-import pyarrow as pa
+from pyspark.sql import functions as F
 
 from aquagrade.llm import line_index, line_tokens
 from aquagrade.llm.texts import from_binary, to_binary
@@ -13,34 +13,42 @@ def test_runs_of_values_survive_packing_and_slicing():
     assert (values.tolist(), lengths.tolist()) == ([1, 2, 3], [0, 3])
 
 
-def test_words_have_equal_hashes_exactly_when_they_have_equal_bytes():
+def test_words_have_equal_hashes_exactly_when_they_have_equal_bytes(session):
     draw = random.Random(1)
     # Made-up bytes from a tiny alphabet, so that many words differ in one byte or in length only.
     noise = bytes(draw.choices(b"a\0\xff \t\n\x0b\x0c\r", [40, 10, 2, 1, 1, 1, 1, 1, 1], k=200_000))
     texts = [noise, b"", b"12345678abcdefgh abcdefgh12345678", b"x" * 100_000, b"x" * 100_001]
-    hashes, _ = line_tokens._hash_words(line_tokens._joined(pa.array(texts))[0])
-    words = [word for text in texts for word in text.split()]
+    encoded = session.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
+    hashed = line_tokens.hash_words(encoded.selectExpr("doc_id", "0 variant", "string(text) text"))
+    hashes = [word for line in hashed.orderBy("doc_id", "line_no").collect() for word in line.words]
+    lines = [line for text in texts for line in text.split(b"\n")]
+    words = [word for line in lines for word in dict.fromkeys(line.split())]
     assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
 
 
-def test_words_are_ordered_by_level_and_then_by_their_whole_hash():
-    levels = np.zeros(line_tokens._N_COUNTERS, np.uint8)
-    levels[1] = 5
-    hashes = np.array([3, 1, 2, 3, 2, 1, 1], np.uint64)
-    words, starts = line_tokens._rarest_first(hashes, np.array([5, 2]), levels)
-    assert (words.tolist(), starts.tolist()) == ([2, 3, 1, 1], [0, 3])
-
-
-def test_a_hot_list_is_split_and_each_open_line_still_meets_all_others():
-    postings = np.zeros(1200, line_index._POSTING)
-    postings["line_id"] = np.arange(1200)
-    postings["settled"] = postings["line_id"] >= 300
-    cells = line_index._deal_to_cells(postings, np.tile([7, 3, 12], (1200, 1)))
-    assert cells["key"].to_pylist() == list(range(7, 7 + 3 * 12))
-
-    meetings = np.zeros((1200, 1200), bool)
-    for cell in range(len(cells)):
-        ids = from_binary(cells["records"][cell : cell + 1], line_index._POSTING)[0]["line_id"]
-        assert len(set(ids)) == len(ids) < 250
-        meetings[np.ix_(ids, ids)] = True
-    assert meetings[:300].all()
+def test_words_are_ordered_by_level_and_then_by_their_whole_hash(session):
+    texts = session.createDataFrame([(0, 0, "3 1 2 3 2\n1 1")], ["doc_id", "variant", "text"])
+    as_spelled = "word -> int(array_position(array(hash('1'), hash('2'), hash('3')), word))"
+    lines = line_tokens.hash_words(texts)
+    lines = lines.withColumn("words", F.expr(f"transform(words, {as_spelled})"))
+    level = 2**line_tokens._HASH_BITS
+    ordered = line_tokens._rarest_first(lines, F.lit([0, 5 * level, 0, 0])).orderBy("line_no")
+    words = [[token % level for token in line.tokens] for line in ordered.collect()]
+    assert words == [[2, 3, 1], [1]]
+
+
+def test_a_hot_list_is_split_and_each_open_line_still_meets_all_others(session):
+    postings = session.range(1200).selectExpr("id AS line_id", "7 AS token", "0 AS band")
+    grids = session.createDataFrame([(7, 3, 12)], "token int, height int, width int")
+    probes, listed = (
+        dict(side.groupBy("cell").agg(F.collect_list("line_id")).collect())
+        for side in line_index._deal_to_cells(postings.where("line_id < 300"), postings, grids)
+    )
+    assert probes.keys() == listed.keys() and len(listed) == 3 * 12
+
+    meetings = np.zeros((1200, 1200), int)
+    for cell, ids in listed.items():
+        assert len(set(ids)) == len(ids) and len(set(probes[cell])) == len(probes[cell])
+        assert len(ids) + len(probes[cell]) < 250
+        meetings[np.ix_(probes[cell], ids)] += 1
+    assert (meetings[:300] == 1).all()
