@@ -7,26 +7,19 @@ others, 2017), none of which can reject a similar pair. Jaccard similarity is th
 words themselves. Equal lines are recognised beforehand, by a 128-bit hash.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquagrade.llm.frames import pack, store, store_outcome, unpack
 from aquagrade.llm.line_index import candidate_pairs, likely_pairs
-from aquagrade.llm.line_tokens import (
-    BITMAP,
-    DOCUMENT,
-    LINE,
-    LINES,
-    OTHER_BLANKS,
-    describe_lines,
-    hash_words,
-    pieces_of,
-)
+from aquagrade.llm.line_tokens import DOCUMENT, LINE, LINES, describe_lines, hash_words, pieces_of
 from aquagrade.operators.relational import aggregate, derive, join_on, probably_among, union_all
 
 _PLACE = "struct(doc_id IS NULL AS unnamed, doc_id, variant, line_no)"
-_IS_BLANK = f"btrim(line, ' {''.join(OTHER_BLANKS)}') = ''"
 
 
 def drop_similar_lines(docs: DataFrame, min_percent: int = 75, n_waves: int = 3) -> DataFrame:
@@ -45,40 +38,61 @@ def drop_similar_lines(docs: DataFrame, min_percent: int = 75, n_waves: int = 3)
     doc_id = F.col("doc_id").cast("long")
     rows = pack(docs, doc_id=doc_id, variant=F.xxhash64("text"), text=F.col("text"))
     texts = rows.drop("row")
-    lines = _distinct_lines(texts, min_percent)
 
-    def later_matches(pairs: DataFrame) -> DataFrame:
-        return store_outcome(
-            docs.sparkSession, lambda: _verify(store(pairs), lines, texts, min_percent)
-        )
-
-    # Comparing each line with a few likely matches settles most of a large group of similar lines
-    # in linear time. Settled lines need not meet each other in the join.
-    settled = later_matches(likely_pairs(lines, min_percent))
-    marked = _mark_settled(lines, settled)
-    pairs = union_all(map(store, candidate_pairs(marked, min_percent, n_waves)))
-    removed = settled.union(later_matches(pairs.distinct()))
+    def removed_by_document() -> DataFrame:
+        lines, copies = _lines_and_copies(texts, min_percent)
+        with _cached(lines) as cached:
+            similar = _similar_lines(cached, texts, min_percent, n_waves)
+        return aggregate(copies.unionByName(similar), DOCUMENT, removed="collect_set(line_no)")
 
-    staying = aggregate(
-        lines.join(removed, "line_id", "left_anti"), DOCUMENT, staying="collect_list(line_no)"
-    )
+    removed = store_outcome(docs.sparkSession, removed_by_document)
     slim = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
-    return _rebuild(join_on(slim, staying, DOCUMENT))
-
-
-def _distinct_lines(texts: DataFrame, percent: int) -> DataFrame:
-    """The first of equal lines with a word, with `line_id`, `n_words`, `prefix` and BITMAP."""
-    hashed = hash_words(texts).persist(StorageLevel.DISK_ONLY)
+    return _rebuild(join_on(slim, removed, DOCUMENT))
 
-    def firsts() -> DataFrame:
-        first = f"min_by(struct({', '.join([*LINE, 'n_words', 'prefix', *BITMAP])}), {_PLACE})"
-        found = aggregate(describe_lines(hashed, percent), ["high", "low"], first=first)
-        return found.selectExpr("monotonically_increasing_id() AS line_id", "first.*")
 
+@contextmanager
+def _cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """`frame` on the executors' disks, as one struct, which Spark neither encodes nor decodes."""
+    rows = frame.selectExpr("struct(*) AS row").persist(StorageLevel.DISK_ONLY)
     try:
-        return store_outcome(texts.sparkSession, firsts)
+        yield rows.select("row.*")
     finally:
-        hashed.unpersist(blocking=True)
+        rows.unpersist(blocking=True)
+
+
+def _lines_and_copies(texts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The first of equal lines with a word, described and with a `line_id`, and each later LINE.
+
+    Only lines whose hash may recur are shuffled, and a copy's words are never counted or ordered.
+    """
+    with _cached(hash_words(texts)) as hashed:
+        worded = hashed.where("size(words) > 0")
+        recurring = store(aggregate(worded, ["high"], n_lines="count(*)").where("n_lines > 1"))
+        may_recur = probably_among(recurring, ["high"])
+        doubtful = worded.where(may_recur)
+        first = f"min_by(struct({', '.join(LINE)}, words), {_PLACE})"
+        firsts = store(aggregate(doubtful, ["high", "low"], first=first).select("first.*"))
+        copies = store(join_on(doubtful.select(*LINE), firsts.select(*LINE), LINE, "left_anti"))
+
+        distinct = worded.where(~may_recur).select(*LINE, "words").unionByName(firsts)
+        lines = derive(describe_lines(distinct, percent), line_id="monotonically_increasing_id()")
+        return store(lines), copies
+
+
+def _similar_lines(lines: DataFrame, texts: DataFrame, percent: int, n_waves: int) -> DataFrame:
+    """The LINE of each of the distinct `lines` that resembles an earlier one."""
+
+    def later_matches(pairs: DataFrame) -> DataFrame:
+        return store_outcome(
+            lines.sparkSession, lambda: _verify(store(pairs), lines, texts, percent)
+        )
+
+    # Comparing each line with a few likely matches settles most of a large group of similar lines
+    # in linear time. Settled lines need not meet each other in the join.
+    settled = later_matches(likely_pairs(lines, percent))
+    marked = _mark_settled(lines, settled.select("line_id"))
+    pairs = union_all(map(store, candidate_pairs(marked, percent, n_waves)))
+    return settled.union(later_matches(pairs.distinct())).select(*LINE)
 
 
 def _mark_settled(lines: DataFrame, settled: DataFrame) -> DataFrame:
@@ -90,7 +104,7 @@ def _mark_settled(lines: DataFrame, settled: DataFrame) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, lines: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The `line_id` of the later line of each pair whose words are similar."""
+    """The `line_id` and LINE of the later line of each pair whose words are similar."""
     involved = pairs.selectExpr("explode(array(line_id, other_id)) AS line_id")
     wanted = store(lines.where(probably_among(involved, ["line_id"])).select("line_id", *LINE))
     holders = texts.where(probably_among(wanted, ["doc_id"]))
@@ -103,13 +117,17 @@ def _verify(pairs: DataFrame, lines: DataFrame, texts: DataFrame, percent: int)
     both = derive(both, words=pieces_of("line"), other_words=pieces_of("other_line"))
     overlap = "size(array_remove(array_intersect(words, other_words), ''))"
     similar = both.where(f"{100 + percent}L * {overlap} >= {percent}L * both_sizes")
-    return similar.selectExpr("if(place > other_place, line_id, other_id) AS line_id").distinct()
+    later = similar.selectExpr(
+        "if(place > other_place, line_id, other_id) AS line_id",
+        "greatest(place, other_place) AS place",
+    )
+    return later.select("line_id", *(f"place.{part}" for part in LINE)).distinct()
 
 
 def _rebuild(rows: DataFrame) -> DataFrame:
-    blank = f"array_compact(transform(lines, (line, line_no) -> if({_IS_BLANK}, line_no, NULL)))"
+    numbers = "if(text IS NULL, array(), sequence(0, size(lines) - 1))"
     rows = derive(rows, lines=f"coalesce({LINES}, array())")
-    rows = derive(rows, staying=f"sort_array(concat(coalesce(staying, array()), {blank}))")
+    rows = derive(rows, staying=f"array_except({numbers}, coalesce(removed, array()))")
     rows = derive(rows, n_lines="size(lines)", n_removed="size(lines) - size(staying)")
     text = r"if(text IS NULL, NULL, array_join(transform(staying, n -> lines[n]), '\n'))"
     rebuilt = rows.withColumn("row", F.col("row").withField("text", F.expr(text)))

@@ -14,6 +14,7 @@ from aquagrade.operators.relational import aggregate, derive, probably_among
 
 BUCKET_POSTINGS = 100_000
 _N_ANCHORS = 4
+_SMALL_GROUP = 8
 _TRIES_PER_ANCHOR = 16
 _FACTS = ["doc_id", "line_id", "n_words", *BITMAP]
 _PAIR = ["a.line_id AS line_id", "b.line_id AS other_id", "a.n_words + b.n_words AS both_sizes"]
@@ -25,6 +26,7 @@ def likely_pairs(lines: DataFrame, percent: int) -> DataFrame:
 
     An edit spoils one anchor at most, so hardly any line of a similar group is left without a pair.
     A short line also has its bitmap as an anchor, which brings equal sets of words together.
+    Anchors of a few lines are passed over: `candidate_pairs` finds their few pairs at less cost.
     """
     spare = [*["NULL"] * (_N_ANCHORS - 1), "xxhash64(bits0)"]
     anchors = ", ".join(
@@ -35,8 +37,10 @@ def likely_pairs(lines: DataFrame, percent: int) -> DataFrame:
     keyed = lines.selectExpr(*_FACTS, f"explode(array({anchors})) AS anchor")
     keyed = derive(keyed.where("anchor IS NOT NULL"), doc_id=_NULL_LAST)
     sizes = aggregate(keyed, ["anchor"], n_lines="count(*)")
-    shared = store(sizes.where("n_lines > 1"))
-    alike = store(keyed.where(probably_among(shared, ["anchor"])))
+    shared = store(sizes.where(f"n_lines > {_SMALL_GROUP}"))
+    # Far more anchors pass one screen by chance than are shared, so a second, salted one follows.
+    screens = probably_among(shared, ["anchor"]) & probably_among(shared, ["anchor", "1"])
+    alike = store(keyed.where(screens))
     return _pair_with_earliest(alike, percent)
 
 
@@ -49,6 +53,8 @@ def candidate_pairs(marked: DataFrame, percent: int, n_waves: int) -> list[DataF
     """
     lines = derive(marked, doc_id=_NULL_LAST)
     postings = lines.selectExpr("*", "posexplode(prefix) AS (position, token)")
+    # A word of one line only brings no pair together.
+    postings = postings.where(f"token >= {least_token(2)}")
     # The tokens from a position on bound the overlap, and so the size of a partner: its reach.
     postings = derive(
         postings,
@@ -78,7 +84,8 @@ def candidate_pairs(marked: DataFrame, percent: int, n_waves: int) -> list[DataF
 
 
 def _band(n_words: str) -> str:
-    return f"int(log2({n_words} + 0.5D))"
+    """SQL for the band of a size. Every posting needs it, and roots cost less than a logarithm."""
+    return f"int(4 * sqrt(sqrt({n_words})))"
 
 
 def _plan_grids(postings: DataFrame) -> DataFrame | None:
@@ -101,7 +108,7 @@ def _deal_to_cells(
     A probe thus meets every posting of its list once, in the `cell` where the two cross.
     """
     if grids is None:
-        return tuple(derive(side, cell="64L * token + band") for side in (probes, listed))
+        return tuple(derive(side, cell="1024L * token + band") for side in (probes, listed))
 
     def deal(postings: DataFrame, **places: str) -> DataFrame:
         sized = postings.join(F.broadcast(grids), "token", "left").fillna(1, ["height", "width"])

@@ -43,7 +43,7 @@ def pieces_of(line: str) -> str:
 def hash_words(texts: DataFrame) -> DataFrame:
     """Each LINE with a hash for each of its distinct `words`, and its own as `high` and `low`."""
     lines = texts.selectExpr(*DOCUMENT, f"posexplode({LINES}) AS (line_no, line)")
-    words = f"array_except({pieces_of('line')}, array(''))"
+    words = f"array_remove(array_distinct({pieces_of('line')}), '')"
     return lines.where("line != ''").selectExpr(
         *LINE,
         "xxhash64(1, line) AS high",
@@ -59,20 +59,25 @@ def describe_lines(hashed: DataFrame, percent: int) -> DataFrame:
     Each word flips a bit of `bits0`, and in a long line a quarter of the words flip one in each
     further part too. `hashed` is read twice.
     """
-    fenced = f"sort_array(concat(words, array{_FENCES}))"
-    lines = derive(hashed.where("size(words) > 0"), fenced=fenced)
-    cuts = ["0", *(f"int(array_position(fenced, {at}))" for at in _FENCES), "size(fenced) + 1"]
+    # A short line needs no quarters, so all its words stay in the first, unsorted.
+    is_short, fenced = f"size(words) < {_WIDER_FROM[0]}", f"concat(words, array{_FENCES})"
+    lines = hashed.where("size(words) > 0")
+    lines = derive(lines, fenced=f"if({is_short}, {fenced}, sort_array({fenced}))")
+    inner = [
+        f"if({is_short}, size(words) + {n}, int(array_position(fenced, {at})))"
+        for n, at in enumerate(_FENCES, 1)
+    ]
+    cuts = ["0", *inner, "size(fenced) + 1"]
     lines = derive(lines, **{f"cut{n}": cut for n, cut in enumerate(cuts)})
     quarters = ", ".join(
         f"slice(fenced, cut{n} + 1, cut{end} - cut{n} - 1)" for n, end in pairwise(range(len(cuts)))
     )
     # Behind a generator, the quarters are cut in compiled code.
-    carried = [*LINE, "high", "low"]
-    lines = lines.selectExpr(*carried, "words", f"stack(1, {quarters}) AS ({', '.join(BITMAP)})")
+    lines = lines.selectExpr(*LINE, "words", f"stack(1, {quarters}) AS ({', '.join(BITMAP)})")
 
     flip = "(bits, word) -> bits ^ shiftleft(1L, word)"
     described = _rarest_first(lines, _frequency_levels(hashed)).selectExpr(
-        *carried,
+        *LINE,
         "size(words) AS n_words",
         f"slice(tokens, 1, int(size(words) * {100 - percent}L DIV 100) + 1) AS prefix",
         *(f"aggregate({part}, 0L, {flip}) AS {part}" for part in BITMAP),

@@ -85,6 +85,21 @@ def test_a_large_group_of_similar_lines_takes_a_linear_number_of_pairs(session,
     assert sum(n_pairs) < 3 * 2000
 
 
+def test_the_words_of_copied_lines_are_ordered_only_once(session, monkeypatch):
+    n_lines, describe = [], line_dedup.describe_lines
+
+    def counting(hashed, percent):
+        n_lines.append(hashed.count())
+        return describe(hashed, percent)
+
+    monkeypatch.setattr(line_dedup, "describe_lines", counting)
+    texts = [f"own{number}\nthe same footer\n \nthe same footer" for number in range(50)]
+    shortened = drop_similar_lines(table(session, numbered(texts)))
+    expected = ["own0\nthe same footer\n ", *(f"own{number}\n " for number in range(1, 50))]
+    assert lookup(shortened, "doc_id", "text") == dict(enumerate(expected))
+    assert n_lines == [51]
+
+
 def test_no_python_runs_on_the_executors(session, python_is_refused):
     texts = ["a b c d\nown line", "d c b a\na b c\nother line", "own line"]
     shortened = store(drop_similar_lines(table(session, numbered(texts))))

@@ -37,6 +37,16 @@ def test_words_are_ordered_by_level_and_then_by_their_whole_hash(session):
     assert words == [[2, 3, 1], [1]]
 
 
+def test_only_large_groups_of_similar_lines_are_paired_ahead_of_the_join(session):
+    large = [f"a b c d e f g h i j k l m n o p own{number}" for number in range(30)]
+    small = ["q r s t", "t s r q"]
+    texts = session.createDataFrame(list(enumerate([*large, *small])), ["doc_id", "text"])
+    hashed = line_tokens.hash_words(texts.withColumn("variant", F.lit(0)))
+    lines = line_tokens.describe_lines(hashed, 75).withColumn("line_id", F.col("doc_id"))
+    pairs = line_index.likely_pairs(lines, 75).select("line_id", "other_id").collect()
+    assert sorted(map(tuple, pairs)) == [(number, 0) for number in range(1, 30)]
+
+
 def test_a_hot_list_is_split_and_each_open_line_still_meets_all_others(session):
     postings = session.range(1200).selectExpr("id AS line_id", "7 AS token", "0 AS band")
     grids = session.createDataFrame([(7, 3, 12)], "token int, height int, width int")
